@@ -1,21 +1,27 @@
-"""The command line: collect an estate, or run any single query."""
+"""Take inventory of an estate of SQL Server instances."""
 
 from __future__ import annotations
 
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StringType
 
 from cadastre.operators.catalog.scope import Scope, split_list
+from cadastre.operators.secrets import unredacted_columns
 from cadastre.plans.estate import JOBS, collect_estate
+from cadastre.plans.landing import LandingZone
+from cadastre.plans.snapshots import save_snapshot
 from cadastre.queries import catalog, collection, etl, packages, secrets, streams, warehouse
 from cadastre.session import build_session
+from cadastre.sinks import scratch
 from cadastre.sinks.delivery import Delivery
 from cadastre.sources.folders import Mount, read_folders
+from cadastre.sources.live import odbc, read_live
 from cadastre.sources.snapshot import Snapshot
 
 QUERY_MODULES = (collection, catalog, etl, packages, secrets, streams, warehouse)
@@ -43,6 +49,27 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="cadastre", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
+    take = commands.add_parser("snapshot", help="take a snapshot of live instances, a landing zone or folder trees")
+    take.add_argument("output", help="the folder to write the snapshot to")
+    catalogs = take.add_mutually_exclusive_group()
+    catalogs.add_argument(
+        "--live",
+        nargs=2,
+        metavar=("SERVERS", "ODBC_FILE"),
+        help="a CSV file of instance_id and server_name, and a local file of ODBC connection attributes",
+    )
+    catalogs.add_argument("--landing-zone", help="the folder of a landing zone")
+    take.add_argument("--databases", help="comma-separated databases to read live, in place of discovery")
+    take.add_argument(
+        "--mount",
+        nargs=3,
+        action="append",
+        default=[],
+        metavar=("INSTANCE_ID", "WINDOWS_PATH", "LOCATION"),
+        help="read the files below LOCATION as that folder of that instance",
+    )
+    take.set_defaults(command=_snapshot, browsable=False)
+
     folders = argparse.ArgumentParser(add_help=False)
     folders.add_argument("source", help="the folder of a snapshot")
     folders.add_argument("output", help="the folder to write to; name it again to finish a stopped run")
@@ -53,14 +80,6 @@ def _parser() -> argparse.ArgumentParser:
     collect.add_argument("--databases", help="comma-separated databases, in place of discovery")
     collect.add_argument("--schemas", help="comma-separated schemas, in place of discovery")
     collect.add_argument("--scan-roots", help="comma-separated further folders to search for packages")
-    collect.add_argument(
-        "--mount",
-        nargs=3,
-        action="append",
-        default=[],
-        metavar=("INSTANCE_ID", "WINDOWS_PATH", "LOCATION"),
-        help="also read the files below LOCATION, as that folder of that instance",
-    )
     collect.set_defaults(command=_collect)
 
     run = commands.add_parser("run", parents=[folders], help="run one query and write its result, redacted")
@@ -72,37 +91,58 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _delivery(options: argparse.Namespace) -> Delivery:
-    """A delivery whose request is what shapes its results. The rest may change between runs."""
-    request = {name: value for name, value in vars(options).items() if name not in ("command", "output", "only", "browsable")}
-    return Delivery(build_session(), options.output, request, browsable=options.browsable)
+@contextmanager
+def _delivering(options: argparse.Namespace, *request: str) -> Iterator[Delivery]:
+    """One run into the output folder, which is tied to the options that shape its results."""
+    spark = build_session()
+    asked = {name: getattr(options, name) for name in request}
+    with scratch.temporary(spark), Delivery(spark, options.output, asked, browsable=options.browsable) as delivery:
+        yield delivery
+
+
+def _snapshot(options: argparse.Namespace) -> int:
+    with _delivering(options, "live", "landing_zone", "databases", "mount") as delivery:
+        spark = delivery.spark
+        snapshot = Snapshot.of(spark)
+        if options.landing_zone:
+            snapshot = LandingZone(spark, options.landing_zone).snapshot()
+        if options.live:
+            server_list, odbc_file = options.live
+            servers = spark.read.csv(server_list, "instance_id bigint, server_name string", header=True, mode="FAILFAST")
+            connect = odbc(Path(odbc_file).read_text(encoding="utf-8").strip())
+            snapshot, failed_reads = read_live(servers, connect, split_list(options.databases))
+            delivery.warnings("failed_reads", failed_reads)
+        if options.mount:
+            files = read_folders(spark, [Mount(int(instance_id), *paths) for instance_id, *paths in options.mount])
+            snapshot = snapshot.replacing(package_files=snapshot.package_files.unionByName(files))
+        save_snapshot(snapshot, delivery)
+    return 1 if delivery.failures else 0
 
 
 def _collect(options: argparse.Namespace) -> int:
-    with _delivery(options) as delivery:
+    jobs = [options.only] if options.only else JOBS
+    scope = Scope.parse(options.databases, options.schemas)
+    with _delivering(options, "source", "databases", "schemas", "scan_roots") as delivery:
         snapshot = Snapshot.open(delivery.spark, options.source)
-        if options.mount:
-            mounts = [Mount(int(instance_id), *paths) for instance_id, *paths in options.mount]
-            snapshot = snapshot.replacing(package_files=snapshot.package_files.union(read_folders(delivery.spark, mounts)))
-        jobs = [options.only] if options.only else JOBS
-        collect_estate(snapshot, delivery, jobs, Scope.parse(options.databases, options.schemas), split_list(options.scan_roots))
+        collect_estate(snapshot, delivery, jobs, scope, split_list(options.scan_roots))
     return 1 if delivery.failures else 0
 
 
 def _run(options: argparse.Namespace) -> int:
     query = named_queries()[options.query]
-    settings = {name: value for name, _, value in (setting.partition("=") for setting in options.settings)}
-    if unknown := settings.keys() - _parameters(query):
-        raise SystemExit(f"{options.query} has no parameter {', '.join(sorted(unknown))}")
+    defaults, settings = _parameters(query), {}
+    for name, _, value in (setting.partition("=") for setting in options.settings):
+        if name not in defaults:
+            raise SystemExit(f"{options.query} has no parameter {name}")
+        settings[name] = int(value) if isinstance(defaults[name], int) else value
 
     def write_result() -> None:
         if "output" in inspect.signature(query).parameters:
             settings["output"] = delivery.path("tables")
         result = query(delivery.spark, options.source, **settings)
-        texts = [field.name for field in result.schema if isinstance(field.dataType, StringType)]
-        delivery.report(f"{delivery.run_folder}/result", result, free_text=[name for name in texts if name != "xml"])
+        delivery.report(f"{delivery.run_folder}/result", result, free_text=unredacted_columns(result))
 
-    with _delivery(options) as delivery:
+    with _delivering(options, "query") as delivery:
         delivery.run({options.query: write_result})
     return 1 if delivery.failures else 0
 
@@ -114,5 +154,7 @@ def _list(_options: argparse.Namespace) -> int:
     return 0
 
 
-def _parameters(query: Callable[..., DataFrame]) -> list[str]:
-    return [name for name in inspect.signature(query).parameters if name not in ("spark", "source", "output")]
+def _parameters(query: Callable[..., DataFrame]) -> dict[str, object]:
+    """A query's own parameters with their defaults."""
+    parameters = inspect.signature(query).parameters
+    return {name: given.default for name, given in parameters.items() if name not in ("spark", "source", "output")}
