@@ -13,11 +13,15 @@ from pyspark.sql import functions as F
 from cadastre.functions.evaluation import let
 from cadastre.functions.text import ColumnOrName, non_empty
 
+# What stands between tokens, between the parts of a qualified name and between statements.
 GAP = "\x1f"
+DOT = "\x1e"
+BREAK = "\x1d"
 
-IDENTIFIER = r'\[(?:[^\]]++|\]\])*+\]|"[^"]*+"|[\p{L}_@#][\p{L}\p{N}_@#$]*+'
-IGNORED = r"--[^\r\n]*+|/\*.*?(?:\*/|\z)|N?'[^']*+'?|\d\w*+"
-TOKEN = rf"(?s){IGNORED}|((?:{IDENTIFIER})(?:\s*+\.++\s*+(?:{IDENTIFIER}))*+|[(),;=])"
+IDENTIFIER = r'[\p{L}_@#][\p{L}\p{N}_@#$]*+|\[(?:[^\]]++|\]\])*+\]?|"[^"]*+"?'
+QUOTES = r'\A[\["]|[\]"]\z'
+IGNORED = r"--[^\r\n]*+|/\*.*?(?:\*/|\z)|N?'[^']*+'?|\d[\w.]*+"
+TOKEN = rf"(?s){IGNORED}|({IDENTIFIER}|\.++|[(),;=*])"
 
 # In the patterns below a space stands for the separator, and these words for kinds of token.
 NOT_AN_ALIAS = (
@@ -25,14 +29,14 @@ NOT_AN_ALIAS = (
     "using|when|output|values|select|from|into|as|for|pivot|unpivot|begin|end|if|else|while|return|go"
 )
 TOKEN_KINDS = {
-    "NAME": rf"(?!(?:{NOT_AN_ALIAS}) )[^ (),;=][^ ]*+",
+    "NAME": rf"(?!(?:{NOT_AN_ALIAS}) )[^ (),;=*][^ ]*+",
     "TOP": r"(?:top (?:\( (?:@[^ ]*+ )?\) )?(?:percent )?)?+",
 }
 
 # A statement ends before the next one's verb, except for a subquery or an action of a MERGE.
 STATEMENT_END = (
-    r"(?<= ;) |(?<! \(| then| after| for| of| ,) "
-    r"(?=(?:select|insert|update|delete|merge|truncate|exec|execute|create|alter|drop|declare|fetch) )"
+    r" (?:(?<= ; )|(?=(?:select|insert|update|delete|merge|truncate|exec|execute|create|alter|drop|declare|fetch) )"
+    r"(?<! \( | then | after | for | of | , ))"
 )
 WRITTEN_TABLE = (
     r"(?:\A (?:insert TOP(?:into )?+|update TOP|delete TOP(?:from )?+|merge TOP(?:into )?+|truncate table )| into )(NAME)"
@@ -43,12 +47,16 @@ READ_TABLES = (
 )
 INSERTED_COLUMNS = r" insert (?:into )?+(?:NAME )?\( (NAME(?: , NAME)*+) \)"
 ASSIGNED_COLUMN = r" (?:set|,) (NAME) =(?= )"
+LAST_PART = rf'[ {DOT}][\["]?+([^ {DOT}(),;=*][^ {DOT}]*?)[\]"]?(?= )'
 
 
 def statements(sql: ColumnOrName) -> Column:
     """The statements of a script, in lower case, in the form that the other functions take."""
     tokens = F.lower(F.array_join(F.array_remove(F.regexp_extract_all(sql, F.lit(TOKEN)), ""), GAP))
-    return F.transform(F.split(tokens, _pattern(STATEMENT_END)), lambda text: F.concat(F.lit(GAP), text, F.lit(GAP)))
+    for written, held in ((f"{GAP}.{GAP}", DOT), (f"{GAP}..{GAP}", DOT * 2), ("]]", "]")):
+        tokens = F.replace(tokens, F.lit(written), F.lit(held))
+    broken = F.regexp_replace(tokens, _pattern(STATEMENT_END), GAP + BREAK + GAP)
+    return F.split(F.concat(F.lit(GAP), broken, F.lit(GAP)), BREAK)
 
 
 def table_mentions(statement: Column) -> Column:
@@ -70,14 +78,15 @@ def table_mentions(statement: Column) -> Column:
             F.transform(_matches(statement, WRITTEN_TABLE), lambda target: mention(behind_alias(target), True)),
         )
 
-    sources = F.transform(_list_entries(statement, READ_TABLES), lambda source: F.split(source, GAP))
+    listed = F.replace(F.array_join(_matches(statement, READ_TABLES), BREAK), F.lit(_pattern(" , ")), F.lit(BREAK))
+    sources = F.transform(F.array_remove(F.split(listed, BREAK), ""), lambda source: F.split(source, GAP))
     return F.array_distinct(F.filter(let(sources, mentions), lambda mention: ~mention["name"].rlike(r"\A\[?[@#]")))
 
 
 def written_columns(statement: Column) -> Column:
     """The names in a statement's INSERT list and on the left of its UPDATE assignments."""
     assigned = F.when(statement.contains(_pattern(" update ")), _matches(statement, ASSIGNED_COLUMN))
-    return _last_parts(F.concat(_list_entries(statement, INSERTED_COLUMNS), assigned.otherwise(F.array())))
+    return _last_parts(F.concat_ws(GAP, F.lit(""), _matches(statement, INSERTED_COLUMNS), assigned, F.lit("")))
 
 
 def other_names(statement: Column) -> Column:
@@ -85,17 +94,12 @@ def other_names(statement: Column) -> Column:
     unassigned = F.when(
         statement.contains(_pattern(" update ")), F.regexp_replace(statement, _pattern(ASSIGNED_COLUMN), "")
     ).otherwise(statement)
-    return _last_parts(_matches(F.regexp_replace(unassigned, _pattern(INSERTED_COLUMNS), ""), " (NAME)"))
+    return _last_parts(F.regexp_replace(unassigned, _pattern(INSERTED_COLUMNS), ""))
 
 
-def name_parts(name: Column) -> Column:
-    """The unquoted parts of a qualified name, last part first; an omitted part is null."""
-
-    def unquoted(part: Column) -> Column:
-        return non_empty(F.rtrim(F.replace(F.regexp_replace(part, r'\A[\["]|[\]"]\z', ""), F.lit("]]"), F.lit("]"))))
-
-    parts = F.regexp_extract_all(F.concat(name, F.lit(".")), F.lit(rf"\s*+((?:{IDENTIFIER})?)\s*+\."))
-    return F.reverse(F.transform(parts, unquoted))
+def name_part(name: ColumnOrName, from_end: int) -> Column:
+    """A part of a qualified name without its quotes, 1 being the last; null if it is omitted."""
+    return non_empty(F.rtrim(F.regexp_replace(F.split_part(name, F.lit(DOT), F.lit(-from_end)), QUOTES, "")))
 
 
 def _pattern(sketch: str) -> str:
@@ -108,12 +112,5 @@ def _matches(statement: Column, sketch: str) -> Column:
     return F.array_remove(F.regexp_extract_all(statement, F.lit(_pattern(sketch))), "")
 
 
-def _list_entries(statement: Column, sketch: str) -> Column:
-    return F.flatten(F.transform(_matches(statement, sketch), lambda entries: F.split(entries, _pattern(" , "))))
-
-
-def _last_parts(names: Column) -> Column:
-    def last_part(name: Column) -> Column:
-        return F.when(name.rlike(r'[.\["]'), name_parts(name)[0]).otherwise(name)
-
-    return F.array_distinct(F.transform(names, last_part))
+def _last_parts(tokens: Column) -> Column:
+    return F.array_distinct(_matches(tokens, LAST_PART))

@@ -1,7 +1,7 @@
 """Package XML as nested columns, so that all mining and rewriting is done by Spark expressions.
 
 Spark's ``xpath`` and ``from_xml`` lose prefixes and document order and fail on a bad document.
-These two Arrow functions run the standard library's parser instead. Both give null for text that
+These Arrow functions run the standard library's parser instead. Each gives null for text that
 is not well-formed, uses an undeclared prefix or has a DOCTYPE, through which entities could
 expand without bound.
 """
@@ -27,9 +27,9 @@ from cadastre.functions.text import ColumnOrName
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ELEMENTS_TYPE = """array<struct<
-    node_id bigint, parent_id bigint, last_descendant_id bigint, local_name string, ns_uri string,
-    attributes map<string, string>, object_name string, owner_name string, dataflow_id bigint,
-    dataflow_name string, source_text string>>"""
+    node_id bigint, parent_id bigint, local_name string, ns_uri string, attributes map<string, string>,
+    object_name string, owner_name string, dataflow_id bigint, dataflow_name string,
+    last_descendant_id bigint, source_text string>>"""
 PIECES_TYPE = "array<struct<kind string, name string, value string>>"
 
 # The creation names of data flow tasks, and the elements that hold a script's source file.
@@ -54,6 +54,11 @@ def xml_elements(text: ColumnOrName) -> Column:
     return _per_document(_elements, ELEMENTS_TYPE, text)
 
 
+def xml_element_count(text: ColumnOrName) -> Column:
+    """The number of a document's elements; the cheap way to learn whether it parses."""
+    return _per_document(_element_count, "bigint", text)
+
+
 def xml_pieces(text: ColumnOrName) -> Column:
     """A document cut into pieces from which it can be written again.
 
@@ -64,11 +69,11 @@ def xml_pieces(text: ColumnOrName) -> Column:
     return _per_document(_pieces, PIECES_TYPE, text)
 
 
-def _per_document(read: Callable[[str], list], result_type: str, text: ColumnOrName) -> Column:
+def _per_document(read: Callable[[str], object], result_type: str, text: ColumnOrName) -> Column:
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
-    def read_or_null(document: str | None) -> list | None:
+    def read_or_null(document: str | None) -> object:
         # The parser would take NUL characters for a sign of UTF-16 and accept them.
         if document is None or "\0" in document:
             return None
@@ -104,39 +109,36 @@ def _split_name(name: str) -> tuple[str | None, str, str]:
     return namespace, local_name, ":".join([*prefix, local_name])
 
 
-def _elements(text: str) -> list[dict]:
-    elements: list[dict] = []
+def _element_count(text: str) -> int:
+    names: list[str] = []
+    parser = _strict_parser()
+    parser.EndElementHandler = names.append
+    parser.Parse(text, True)
+    return len(names)
+
+
+def _elements(text: str) -> list[tuple]:
+    elements: list[tuple] = []
     characters: list[str] = []
-    # For each open element: the element, what its children inherit and where its text begins.
-    stack: list[tuple[dict, dict, int]] = [({}, {}, 0)]
+    # For each open element: its id, the owner and data flow of its children, where its text begins.
+    stack: list[tuple] = [(None, None, (None, None), 0)]
     split_name = cache(_split_name)
 
     def start(name: str, parsed_attributes: dict[str, str]) -> None:
         namespace, local_name, _ = split_name(name)
         attributes = {split_name(key)[2]: value for key, value in parsed_attributes.items()}
         object_name = attributes.get("DTS:ObjectName") or attributes.get("ObjectName") or None
-        node_id, inherited = len(elements), stack[-1][1]
-        element = dict(
-            inherited,
-            node_id=node_id,
-            local_name=local_name,
-            ns_uri=namespace,
-            attributes=attributes,
-            object_name=object_name,
-        )
-        passed_on = dict(inherited, parent_id=node_id)
-        if object_name:
-            passed_on["owner_name"] = object_name
-        if DATAFLOW_TASK.search(attributes.get("DTS:CreationName", "")):
-            passed_on.update(dataflow_id=node_id, dataflow_name=object_name)
-        elements.append(element)
-        stack.append((element, passed_on, len(characters)))
-
-    def end(_name: str) -> None:
-        element, _, text_start = stack.pop()
-        element["last_descendant_id"] = len(elements) - 1
-        if element["local_name"] in SOURCE_FILE_ELEMENTS:
-            element["source_text"] = "".join(characters[text_start:])
+        node_id = len(elements)
+        parent_id, owner, dataflow, _ = stack[-1]
+        elements.append((node_id, parent_id, local_name, namespace, attributes, object_name, owner, *dataflow))
+        if "DTS:CreationName" in attributes and DATAFLOW_TASK.search(attributes["DTS:CreationName"]):
+            dataflow = node_id, object_name
+        stack.append((node_id, object_name or owner, dataflow, len(characters)))
+
+    def end(name: str) -> None:
+        node_id, _, _, text_start = stack.pop()
+        is_source_file = split_name(name)[1] in SOURCE_FILE_ELEMENTS
+        elements[node_id] += len(elements) - 1, "".join(characters[text_start:]) if is_source_file else None
 
     parser = _strict_parser()
     parser.buffer_text = True

@@ -62,11 +62,9 @@ def principal_permissions(catalog: Catalog) -> DataFrame:
     together with ``class_desc``.
     """
     principals = _reported_principals(catalog.databases)
-    permissions = (
-        catalog.databases.select(*DATABASE_KEY, F.inline("permissions"))
-        .join(catalog.object_names("major_id", "obj_schema", "obj_name"), [*DATABASE_KEY, "major_id"], "left")
-        .withColumnRenamed("grantee_principal_id", "principal_id")
-    )
+    permissions = catalog.databases.select(*DATABASE_KEY, F.inline("permissions"))
+    permissions = catalog.with_object_name(permissions, "major_id", "obj_schema", "obj_name")
+    permissions = permissions.withColumnRenamed("grantee_principal_id", "principal_id")
     return principals.join(permissions, [*DATABASE_KEY, "principal_id"], "left").select(
         *IN_DATABASE,
         F.col("name").alias("principal"),

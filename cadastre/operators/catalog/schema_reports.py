@@ -93,10 +93,8 @@ def primary_keys(catalog: Catalog) -> DataFrame:
     entries = catalog.snapshot.indexes.where("is_primary_key").select(
         *OBJECT_KEY, F.col("name").alias("pk_name"), F.inline("index_columns")
     )
-    return (
-        entries.join(catalog.column_names(), COLUMN_KEY)
-        .join(catalog.owners(), OBJECT_KEY)
-        .select(*IN_TABLE, "pk_name", "index_column_id", "column_name", F.col("key_ordinal").alias("position"))
+    return catalog.with_owner(entries.join(catalog.column_names(), COLUMN_KEY)).select(
+        *IN_TABLE, "pk_name", "index_column_id", "column_name", F.col("key_ordinal").alias("position")
     )
 
 
@@ -121,11 +119,10 @@ def foreign_keys(catalog: Catalog) -> DataFrame:
     pairs = children_of_owners(catalog, FOREIGN_KEY).select("*", F.inline("fk_columns"))
     child_column = ["parent_object_id", "parent_column_id"]
     parent_column = ["referenced_object_id", "referenced_column_id"]
-    parents = catalog.object_names("referenced_object_id", "parent_schema", "parent_table")
     return (
-        pairs.join(catalog.column_names(*child_column, "fk_column"), [*DATABASE_KEY, *child_column])
+        catalog.with_object_name(pairs, "referenced_object_id", "parent_schema", "parent_table")
+        .join(catalog.column_names(*child_column, "fk_column"), [*DATABASE_KEY, *child_column])
         .join(catalog.column_names(*parent_column, "parent_column"), [*DATABASE_KEY, *parent_column])
-        .join(parents, [*DATABASE_KEY, "referenced_object_id"], "left")
         .select(
             *IN_SCHEMA,
             F.col("table_name").alias("child_table"),
@@ -158,16 +155,15 @@ def index_definitions(catalog: Catalog) -> DataFrame:
         .where(F.col("index_name").isNotNull() & (F.col("object_id") > LAST_SYSTEM_OBJECT_ID))
         .select(*OBJECT_KEY, *details, F.inline_outer("index_columns"))
     )
-    return (
+    indexes = (
         entries.join(catalog.column_names(), COLUMN_KEY, "left")
         .groupBy(*OBJECT_KEY, *details)
         .agg(
             column_list("NOT is_included_column").alias("key_columns"),
             column_list("is_included_column").alias("included_columns"),
         )
-        .join(catalog.owners(), OBJECT_KEY)
-        .select(*IN_TABLE, *details, "key_columns", "included_columns")
     )
+    return catalog.with_owner(indexes).select(*IN_TABLE, *details, "key_columns", "included_columns")
 
 
 def check_constraints(catalog: Catalog) -> DataFrame:
@@ -258,15 +254,11 @@ def object_dependencies(catalog: Catalog) -> DataFrame:
     A reference between two schemas appears under both. It enters the schema whose name was
     recorded with it, whatever server or database it names. Recorded names win over looked-up ones.
     """
-    sources = catalog.object_names("referencing_id", "referencing_schema", "referencing_object")
-    targets = catalog.object_names("referenced_id", "target_schema", "target_object")
+    recorded = catalog.snapshot.dependencies
     lacks_name = F.col("referenced_schema_name").isNull() | F.col("referenced_entity_name").isNull()
-    references = look_up_where(
-        catalog.snapshot.dependencies,
-        lacks_name & F.col("referenced_id").isNotNull(),
-        targets,
-        [*DATABASE_KEY, "referenced_id"],
-    ).join(sources, [*DATABASE_KEY, "referencing_id"], "left")
+    completed = catalog.with_object_name(recorded.where(lacks_name), "referenced_id", "target_schema", "target_object")
+    references = completed.unionByName(recorded.where(~lacks_name), allowMissingColumns=True)
+    references = catalog.with_object_name(references, "referencing_id", "referencing_schema", "referencing_object")
 
     ends = F.array_distinct(F.array(folded("referencing_schema"), folded("referenced_schema_name")))
     schemas = catalog.schemas.withColumn("folded_schema", folded("schema_name"))
@@ -310,8 +302,8 @@ def user_types(catalog: Catalog) -> DataFrame:
 
 def children_of_owners(catalog: Catalog, child_type: str) -> DataFrame:
     """Constraints or triggers whose owner is in scope, with its schema and its ``table_name``."""
-    owners = catalog.owners().withColumnRenamed("object_id", "parent_object_id")
-    return of_type(catalog.snapshot.objects, child_type).join(owners, [*DATABASE_KEY, "parent_object_id"])
+    children = of_type(catalog.snapshot.objects, child_type).drop("schema_id")
+    return catalog.with_owner(children, "parent_object_id")
 
 
 def _table_partitions(indexes: DataFrame) -> DataFrame:

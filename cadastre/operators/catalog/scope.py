@@ -142,19 +142,20 @@ class Catalog:
         """The tables in scope, identified as in schema reports, with the columns in ``keep``."""
         return self.objects(TABLE).select(*IN_SCHEMA, "object_id", F.col("name").alias("table_name"), *keep)
 
-    def owners(self) -> DataFrame:
-        """Like :meth:`tables` for objects of any type: views own indexes and triggers too."""
-        return self.objects().select(*IN_SCHEMA, "object_id", F.col("name").alias("table_name"))
+    def with_owner(self, rows: DataFrame, id_column: str = "object_id") -> DataFrame:
+        """The rows whose owning table or view is in scope, with its schema and ``table_name``.
 
-    def object_names(self, id_as: str, schema_as: str, name_as: str) -> DataFrame:
-        """A lookup from object id to schema and name, for every schema of a collected database."""
-        objects = self.snapshot.objects.select(*OBJECT_KEY, "schema_id", "name")
-        return objects.join(schema_names(self.databases), SCHEMA_KEY, "left").select(
-            *DATABASE_KEY,
-            F.col("object_id").alias(id_as),
-            F.col("schema_name").alias(schema_as),
-            F.col("name").alias(name_as),
-        )
+        Like :meth:`with_object_name` this finds the object first, so only the rows that are wanted
+        go through the join by schema, in which one database can be a hot key.
+        """
+        owned = rows.join(self._identities(id_column, "table_name"), [*DATABASE_KEY, id_column])
+        return attach(owned, self.schemas, SCHEMA_KEY).drop("schema_id")
+
+    def with_object_name(self, rows: DataFrame, id_column: str, schema_as: str, name_as: str) -> DataFrame:
+        """The rows with the schema and name of an object in any schema; null if it is unknown."""
+        named = rows.join(self._identities(id_column, name_as), [*DATABASE_KEY, id_column], "left")
+        schemas = schema_names(self.databases).withColumnRenamed("schema_name", schema_as)
+        return named.join(schemas, SCHEMA_KEY, "left").drop("schema_id")
 
     def column_names(
         self, object_as: str = "object_id", id_as: str = "column_id", name_as: str = "column_name"
@@ -173,6 +174,10 @@ class Catalog:
             *DATABASE_KEY, F.col("user_type_id").alias(id_as), F.col("name").alias(name_as)
         )
 
+    def _identities(self, id_as: str, name_as: str) -> DataFrame:
+        objects = self.snapshot.objects.select(*OBJECT_KEY, "schema_id", "name")
+        return objects.withColumnsRenamed({"object_id": id_as, "name": name_as})
+
 
 def scope_listing(catalog: Catalog) -> DataFrame:
     """One row per collected schema; a database without any has one with an empty schema name."""

@@ -19,6 +19,11 @@ from cadastre.sinks.scratch import materialize, materialize_counting, write_coun
 # A traversal merges its step tables once it has this many, to keep file listings short.
 MAX_STEP_TABLES = 24
 
+# Once a large traversal is down to few graphs, their keys are broadcast so that the rows of finished
+# graphs are no longer shuffled.
+MAX_BROADCAST_GRAPHS = 200_000
+MIN_ROWS_TO_PRUNE = 1_000_000
+
 # A set of nodes is stored as 64-bit words: the low six bits of a node's number pick the bit.
 WORD_SHIFT = 6
 WORD_BITS = 1 << WORD_SHIFT
@@ -61,19 +66,14 @@ def nearest_roots(edges: DataFrame) -> DataFrame:
     edges = materialize(edges)
     ends = F.array(*(F.struct(F.col(end).alias("node"), F.lit(end).alias("end")) for end in ("src", "dst")))
     nodes = edges.select(F.inline(ends)).groupBy("node").agg(F.bool_and(F.col("end") == "src").alias("is_root"))
+    best = [F.min("root").alias("root"), (F.max("depth") + 1).alias("depth"), F.bool_or("is_known").alias("is_known")]
 
     def advance(latest: DataFrame, known: DataFrame) -> DataFrame:
-        return (
-            _follow(latest, edges, [])
-            .unionByName(known)
-            .groupBy("node")
-            .agg(F.min(F.struct("depth", "root")).alias("best"), F.max("is_known").alias("is_known"))
-            .where(~F.col("is_known"))
-            .select("node", "best.root", (F.col("best.depth") + 1).alias("depth"))
-        )
+        offers = _follow(latest, edges, []).unionByName(known)
+        return offers.groupBy("node").agg(*best).where("NOT is_known").drop("is_known")
 
     roots = nodes.where("is_root").select("node", F.col("node").alias("root"), F.lit(0).alias("depth"))
-    return nodes.select("node").join(_expand(roots, advance), "node", "left")
+    return nodes.select("node").join(_expand(roots, advance, []), "node", "left")
 
 
 def layers(nodes: DataFrame, edges: DataFrame, graph: Sequence[str]) -> DataFrame:
@@ -86,26 +86,20 @@ def layers(nodes: DataFrame, edges: DataFrame, graph: Sequence[str]) -> DataFram
     degrees = edges.groupBy(*graph, "src").agg(F.count("*").alias("successors"))
     edges = materialize(attach(edges, degrees, [*graph, "src"]))
     degrees = edges.select(*graph, F.col("src").alias("node"), "successors").distinct()
+    progress = [
+        F.count_if("is_known").alias("placed"),
+        F.count_if(~F.col("is_known")).alias("just_placed"),
+        (F.max("layer") + 1).alias("layer"),
+    ]
 
     def advance(latest: DataFrame, known: DataFrame) -> DataFrame:
-        # A node is placed in the step after its last successor.
-        return (
-            known.unionByName(latest)
-            .withColumnRenamed("node", "dst")
-            .join(edges, [*graph, "dst"])
-            .groupBy(*graph, F.col("src").alias("node"), "successors")
-            .agg(
-                F.count_if("is_known").alias("placed"),
-                F.count_if(~F.col("is_known")).alias("just_placed"),
-                (F.max("layer") + 1).alias("layer"),
-            )
-            .where((F.col("placed") == F.col("successors")) & (F.col("just_placed") > 0))
-            .select(*node, "layer")
-        )
+        successors = known.unionByName(latest).withColumnRenamed("node", "dst").join(edges, [*graph, "dst"])
+        waiting = successors.withColumnRenamed("src", "node").groupBy(*node, "successors").agg(*progress)
+        return waiting.where("placed = successors AND just_placed > 0").select(*node, "layer")
 
     sinks = edges.select(*graph, F.col("dst").alias("node")).distinct().join(degrees, node, "left")
     sinks = sinks.where(F.col("successors").isNull()).select(*node, F.lit(0).alias("layer"))
-    inner_nodes = degrees.join(_expand(sinks, advance), node, "left")
+    inner_nodes = degrees.join(_expand(sinks, advance, graph), node, "left")
     return (
         nodes.join(inner_nodes, node, "left")
         .withColumn("layer", F.when(F.col("successors").isNull(), 0).otherwise(F.col("layer")))
@@ -168,7 +162,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("src").alias("node"), F.col("dst").alias("component"))
 
 
-def _expand(start: DataFrame, advance: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+def _expand(start: DataFrame, advance: Callable[[DataFrame, DataFrame], DataFrame], graph: Sequence[str]) -> DataFrame:
     """All rows found by applying ``advance`` to ``start`` until it finds nothing new.
 
     ``advance`` receives the rows of the latest step and those of all steps so far. So that it can
@@ -176,14 +170,17 @@ def _expand(start: DataFrame, advance: Callable[[DataFrame, DataFrame], DataFram
     """
     reader = start.sparkSession.read.schema(start.schema)
     path, count = write_counting(start)
-    paths = [path]
+    paths, total = [path], count
     while count:
         if len(paths) > MAX_STEP_TABLES:
             paths = [write_counting(reader.parquet(*paths))[0]]
         latest = reader.parquet(path).withColumn("is_known", F.lit(False))
         known = reader.parquet(*paths).withColumn("is_known", F.lit(True))
+        if graph and count <= MAX_BROADCAST_GRAPHS and total >= MIN_ROWS_TO_PRUNE:
+            known = known.join(F.broadcast(latest.select(*graph)), list(graph), "left_semi")
         path, count = write_counting(advance(latest, known))
         paths.append(path)
+        total += count
     return reader.parquet(*paths)
 
 
@@ -203,16 +200,12 @@ def _reach(edges: DataFrame, sources: DataFrame, graph: Sequence[str]) -> DataFr
     A row says that the sources in the ``bits`` of a ``word`` first reach ``node`` at ``depth``. See
     Then et al., "The More the Merrier: Efficient Multi-Source Graph Traversal" (VLDB 2014).
     """
+    new_bits = F.bit_or("bits").bitwiseXOR(F.coalesce(F.bit_or(_if_known("bits")), F.lit(0))).alias("bits")
+    next_depth = (F.max("depth") + 1).alias("depth")
 
     def advance(latest: DataFrame, known: DataFrame) -> DataFrame:
-        seen = F.coalesce(F.bit_or(_if_known("bits")), F.lit(0))
-        return (
-            _follow(latest, edges, graph)
-            .unionByName(known)
-            .groupBy(*graph, "node", "word")
-            .agg(F.bit_or("bits").bitwiseXOR(seen).alias("bits"), (F.max("depth") + 1).alias("depth"))
-            .where(F.col("bits") != 0)
-        )
+        offers = _follow(latest, edges, graph).unionByName(known)
+        return offers.groupBy(*graph, "node", "word").agg(new_bits, next_depth).where("bits != 0")
 
     bit = F.pmod("number", F.lit(WORD_BITS)).cast("int")
     start = sources.select(
@@ -222,7 +215,7 @@ def _reach(edges: DataFrame, sources: DataFrame, graph: Sequence[str]) -> DataFr
         F.call_function("shiftleft", F.lit(1).cast("bigint"), bit).alias("bits"),
         F.lit(0).alias("depth"),
     )
-    return _expand(start, advance).where(F.col("depth") > 0)
+    return _expand(start, advance, graph).where(F.col("depth") > 0)
 
 
 def _without_dead_ends(edges: DataFrame, count: int, graph: Sequence[str]) -> DataFrame:
@@ -243,21 +236,16 @@ def _smallest_relatives(edges: DataFrame, graph: Sequence[str]) -> DataFrame:
     either = [*graph, "forward"]
     mirrored = edges.select(*graph, F.col("dst").alias("src"), F.col("src").alias("dst"))
     both = edges.withColumn("forward", F.lit(True)).unionByName(mirrored.withColumn("forward", F.lit(False)))
+    labels = [F.min("label").alias("label"), F.min(_if_known("label")).alias("so_far")]
 
     def advance(latest: DataFrame, known: DataFrame) -> DataFrame:
-        return (
-            _follow(latest, both, either)
-            .unionByName(known)
-            .groupBy(*either, "node")
-            .agg(F.min("label").alias("label"), F.min(_if_known("label")).alias("so_far"))
-            .where(F.col("label") < F.col("so_far"))
-            .drop("so_far")
-        )
+        offers = _follow(latest, both, either).unionByName(known)
+        return offers.groupBy(*either, "node").agg(*labels).where("label < so_far").drop("so_far")
 
     nodes = both.select(*graph, F.col("src").alias("node")).distinct()
     start = nodes.select("*", F.explode(F.lit([True, False])).alias("forward"), F.col("node").alias("label"))
     return (
-        _expand(start, advance)
+        _expand(start, advance, graph)
         .groupBy(*graph, "node")
         .agg(
             F.min(F.when(F.col("forward"), F.col("label"))).alias("ancestor"),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cadastre.functions.evaluation import evaluated_once
 from cadastre.operators.catalog.scope import FOREIGN_KEY, Catalog, of_type
-from cadastre.operators.skew import attach
+from cadastre.operators.skew import attach, spread
 from cadastre.sinks.scratch import materialize
 from cadastre.sources.schemas import COLUMN_KEY, DATABASE_KEY, OBJECT_KEY
 
@@ -23,7 +23,7 @@ WORD = r"\p{Lu}+(?!\p{Ll})|\p{Lu}?[\p{L}&&[^\p{Lu}]]+|\d+"
 EDITION = r"_[^_]*\d[^_]*\z"
 
 # How many words before and after the table's handle a column name may have.
-AFFIX_WORDS = ((0, 0), (0, 1), (0, 2), (1, 0), (1, 1), (1, 2))
+AFFIX_WORDS = [[0, 0], [0, 1], [0, 2], [1, 0], [1, 1], [1, 2]]
 
 # What is assumed of a pattern before any evidence, and how many candidates that counts for.
 KEY_PATTERN = r"\*(?:id|key|ref|fk)#?\z|\A(?:id|fk)\*"
@@ -73,7 +73,7 @@ def suggest_foreign_keys(catalog: Catalog, min_score: float = 0.25) -> DataFrame
 
 
 def _words(name: Column) -> Column:
-    return F.transform(F.regexp_extract_all(name, F.lit(WORD), 0), lambda word: F.lower(word))
+    return F.split(F.lower(F.array_join(F.regexp_extract_all(name, F.lit(WORD), 0), " ")), " ")
 
 
 def _tables(catalog: Catalog) -> DataFrame:
@@ -114,24 +114,24 @@ def _handles(tables: DataFrame) -> DataFrame:
 
 def _candidates(columns: DataFrame, tables: DataFrame) -> DataFrame:
     """Each column with the tables that its name could mean, and the evidence for each."""
-    count = F.array_size("words")
 
-    def reading(before: int, after: int) -> Column:
-        def span(first: Column | int, length: Column | int) -> Column:
-            return F.array_join(F.slice("words", first, length), "")
-
-        pattern = F.regexp_replace(F.concat(span(1, before), F.lit("*"), span(count - after + 1, after)), r"\d+", "#")
-        handle = span(before + 1, count - before - after)
-        return F.when(count > before + after, F.struct(handle.alias("handle"), pattern.alias("pattern")))
+    def span(first: Column, length: Column) -> Column:
+        return F.array_join(F.slice("words", first, length), "")
 
+    count, before, after = F.array_size("words"), F.col("affixes")[0], F.col("affixes")[1]
     return (
-        columns.join(tables.select(*OBJECT_KEY, "edition", "key_column_id"), OBJECT_KEY)
+        spread(columns)
+        .join(tables.select(*OBJECT_KEY, "edition", "key_column_id"), OBJECT_KEY)
         .withColumn("words", evaluated_once(_words(F.col("name"))))
-        .select("*", F.inline(F.array_compact(F.array(*(reading(*affixes) for affixes in AFFIX_WORDS)))))
+        .withColumn("affixes", F.explode(F.lit(AFFIX_WORDS)))
+        .where(count > before + after)
+        .withColumn("handle", span(before + 1, count - before - after))
+        .withColumn("pattern", F.concat(span(F.lit(1), before), F.lit("*"), span(count - after + 1, after)))
         .withColumn("target_edition", F.explode(F.array_distinct(F.array("edition", F.lit("")))))
         .join(_handles(tables).hint("rebalance"), [*DATABASE_KEY, "target_edition", "handle"])
         .withColumns(
             {
+                "pattern": F.regexp_replace("pattern", r"\d+", "#"),
                 "is_same_type": F.col("user_type_id").eqNullSafe(F.col("key_type_id")),
                 "is_same_table": F.col("object_id") == F.col("referenced_object_id"),
                 "is_own_key": F.col("column_id").eqNullSafe(F.col("key_column_id")),

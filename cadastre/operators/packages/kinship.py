@@ -16,27 +16,28 @@ from cadastre.operators.skew import attach
 from cadastre.sinks.scratch import materialize
 from cadastre.sources.schemas import ARTIFACT_KEY
 
-TASK_KINDS = (
-    "ExecuteSQLTask",
-    "ScriptTask",
-    "ExecutePackageTask",
-    "ExecuteProcess",
-    "FileSystemTask",
-    "BulkInsertTask",
-    "FtpTask",
-    "SendMailTask",
-    "ForEachLoop",
-    "ForLoop",
-)
-COMPONENT_KINDS = tuple(kind for kinds in mining.COMPONENT_CLASSES.values() for kind in kinds)
-SCRIPT_EXTENSIONS = {"C#": "cs", "VB": "vb"}
-
-# What a migration template has to provide for: each trait's name, where it shows and how. A
-# package's traits are the bits of one 64-bit number, its *profile*.
+# What a migration template has to provide for: each trait's name, and the list of a package's
+# classes, statements or script files in which a pattern shows it. A package's traits are the bits
+# of one number, its *profile*.
 TRAITS = (
-    *((kind, "classes", f"(?i){kind}") for kind in (*TASK_KINDS, *COMPONENT_KINDS)),
-    *((word, "statements", rf"(?i)\b{word}\b") for word in mining.SQL_WORDS),
-    *((language, "script_files", rf"(?im)\.{extension}$") for language, extension in SCRIPT_EXTENSIONS.items()),
+    ("reads a database", "classes", "(OLEDB|ADONET|ODBC)Source"),
+    ("reads files", "classes", "(FlatFile|Excel|XML)Source|BulkInsert"),
+    ("writes a database", "classes", "(OLEDB|ADONET|ODBC|Sql)Dest|BulkInsert"),
+    ("writes files", "classes", "(FlatFile|Excel)Dest"),
+    ("derives columns", "classes", "DerivedColumn|DataConversion"),
+    ("splits rows", "classes", "ConditionalSplit"),
+    ("combines inputs", "classes", "Lookup|Merge|UnionAll"),
+    ("sorts or aggregates", "classes", "Sort|Aggregate|Pivot"),
+    ("scripts rows", "classes", "ScriptComp"),
+    ("loops", "classes", "ForEachLoop|ForLoop|RecordsetDest"),
+    ("calls packages or programs", "classes", "ExecutePackage|ExecuteProcess"),
+    ("moves files or mail", "classes", "FileSystemTask|FtpTask|SendMail"),
+    ("queries in SQL", "statements", r"\bSELECT\b"),
+    ("changes rows in SQL", "statements", r"\b(INSERT|UPDATE|DELETE|MERGE|TRUNCATE)\b"),
+    ("changes schemas", "statements", r"\b(CREATE|ALTER|DROP)\b"),
+    ("calls procedures", "statements", r"\bEXEC(UTE)?\b"),
+    ("runs C#", "script_files", r"\.cs$"),
+    ("runs Visual Basic", "script_files", r"\.vb$"),
 )
 
 # How many of the commonest unserved profiles are considered as templates at a time.
@@ -59,7 +60,7 @@ def duplicate_packages(packages: DataFrame) -> DataFrame:
     )
 
 
-def package_families(packages: DataFrame, min_similarity: float = 0.5) -> DataFrame:
+def package_families(packages: DataFrame, min_similarity: float = 0.6) -> DataFrame:
     """Each parsed package with the family whose template it resembles most.
 
     Resemblance is the Jaccard index of traits: the kinds of tasks, components, statements and
@@ -102,7 +103,7 @@ def _with_profile(packages: DataFrame) -> DataFrame:
     }
     texts = F.struct(*(F.array_join(entries, "\n").alias(name) for name, entries in lists.items()))
     bits = (
-        F.col("texts")[place].rlike(pattern).cast("bigint") * (1 << bit) for bit, (_, place, pattern) in enumerate(TRAITS)
+        F.col("texts")[place].rlike(f"(?im){pattern}").cast("bigint") * (1 << bit) for bit, (_, place, pattern) in enumerate(TRAITS)
     )
     with_texts = packages.select(*ARTIFACT_KEY, evaluated_once(texts).alias("texts"))
     return with_texts.select(*ARTIFACT_KEY, reduce(lambda some, more: some.bitwiseOR(more), bits).alias("profile"))

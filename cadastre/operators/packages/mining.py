@@ -10,6 +10,8 @@ text of a child ``property`` element is not found.
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -76,6 +78,7 @@ def package_nodes(packages: DataFrame) -> DataFrame:
     )
 
 
+@cache
 def connections() -> Column:
     """The connection managers, with the settings found below their first ``ObjectData`` child.
 
@@ -108,6 +111,7 @@ def connections() -> Column:
     return F.transform(let(managers, preferred), entry)
 
 
+@cache
 def embedded_sql() -> Column:
     """The statements, queries and table names held in attributes, with the task that owns each."""
 
@@ -134,6 +138,7 @@ def embedded_sql() -> Column:
     return F.flatten(F.transform("elements", candidates))
 
 
+@cache
 def cdata_sql() -> Column:
     """The CDATA sections that hold SQL. The raw text is searched, so comments count too."""
     word_character = r"[\p{L}\p{N}_]"
@@ -145,6 +150,7 @@ def cdata_sql() -> Column:
     )
 
 
+@cache
 def scripts() -> Column:
     """The source files of script tasks and script projects, decoded where base64 hides code.
 
@@ -187,6 +193,7 @@ def scripts() -> Column:
     return let(F.flatten(F.transform(F.filter("elements", is_container), files)), numbered)
 
 
+@cache
 def components() -> Column:
     """The named sources, destinations and transformations, with their data flow and their table."""
 

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from cadastre.operators.catalog.scope import Catalog
 from cadastre.operators.skew import attach
 from cadastre.sinks.scratch import materialize
 from cadastre.sources import logs
-from cadastre.sources.schemas import LINE_KEY, RUN_KEY
+from cadastre.sources.schemas import INSTANCE_KEY, LINE_KEY, RUN_KEY
 
 # Where an extract belongs; in listings of extracts, a level that does not apply is empty.
 PLACE = ["instance_id", "database_name", "schema_name"]
@@ -37,6 +38,10 @@ ALL_FOLDERS = "*"
 # The instance reports without which a collection is useless.
 REQUIRED_REPORTS = ("Server Config", "Database Summary")
 
+# The kinds of item that a run must deliver, and the columns that identify one.
+KINDS = ("file", "database", "schema")
+ITEM = ["instance_id", "kind", "database", "schema", "report"]
+
 
 def is_denial(message: ColumnOrName) -> Column:
     """Whether an error message speaks of missing rights rather than of a fault."""
@@ -104,8 +109,7 @@ def expected_extracts(
         (catalog.schemas.select(*PLACE), per_schema),
     )
     extracts = (places.withColumn("report", F.explode(F.lit(list(reports)))) for places, reports in levels)
-    everywhere = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), extracts)
-    return everywhere.select(*PLACE, "report").fillna("")
+    return _stacked(extracts).select(*PLACE, "report")
 
 
 def pending_extracts(catalog: Catalog) -> DataFrame:
@@ -128,82 +132,80 @@ def pending_extracts(catalog: Catalog) -> DataFrame:
     )
 
 
-class Verification:
-    """Compares what each run delivered with what the catalog says that its instance holds.
-
-    The required *items* of a run are two instance files, its collected databases and their schemas.
+class Verification(NamedTuple):
+    """How the logged runs compare with what the catalogs say that their instances hold.
 
     Attributes:
-        verdicts: per run, how many items of each kind are missing and whether it passed.
-        missing_items: each missing item with its ``severity``; a missing schema only warns.
+        verdicts: per run, how many files, databases and schemas are missing and whether it passed.
+        missing_items: each of those items with its ``severity``; a missing schema only warns.
     """
 
-    KINDS = ("file", "database", "schema")
-    ITEM = ("instance_id", "kind", "database", "schema", "report")
-
-    def __init__(self, catalog: Catalog) -> None:
-        log = catalog.snapshot.run_log
-        required = materialize(self._required(catalog))
-        delivered = materialize(self._delivered(log).join(required, list(self.ITEM), "left_semi"))
-        self.verdicts = materialize(self._verdicts(log, required, delivered))
-
-        # Only runs with a gap meet their instance's items, and every such pair is either a
-        # delivered or a missing item. So this join is no larger than the log plus its own result.
-        gaps = sum(F.col(f"missing_{kind}s") for kind in self.KINDS)
-        self.missing_items = (
-            self.verdicts.where(gaps > 0)
-            .join(required, "instance_id")
-            .join(delivered, ["run_id", *self.ITEM], "left_anti")
-            .select(
-                *RUN_KEY,
-                F.when(F.col("kind") == "schema", "warning").otherwise("failure").alias("severity"),
-                "kind",
-                *LABEL_PARTS,
-            )
-        )
+    verdicts: DataFrame
+    missing_items: DataFrame
 
-    @staticmethod
-    def _required(catalog: Catalog) -> DataFrame:
-        items = expected_extracts(catalog, REQUIRED_REPORTS, ["database"], ["schema"])
-        is_file = F.col("report").isin(*REQUIRED_REPORTS)
-        return _with_folded_place(items).withColumns(
-            {
-                "kind": F.when(is_file, "file").otherwise(F.col("report")),
-                "report": F.when(is_file, F.col("report")).otherwise(""),
-            }
-        )
 
-    @classmethod
-    def _delivered(cls, log: DataFrame) -> DataFrame:
-        # A schema's extract also shows that its database was reached.
-        kinds = (
-            F.when(F.col("schema_name").isNotNull(), F.lit(["database", "schema"]))
-            .when(F.col("database_name").isNotNull(), F.lit(["database"]))
-            .otherwise(F.lit(["file"]))
-        )
-        return (
-            _with_folded_place(logs.extract_lines(log, logs.SUCCESS))
-            .withColumn("kind", F.explode(kinds))
-            .withColumn("schema", F.when(F.col("kind") == "schema", F.col("schema")).otherwise(""))
-            .withColumn("report", F.when(F.col("kind") == "file", F.col("report")).otherwise(""))
-            .select("run_id", *cls.ITEM)
-            .distinct()
-        )
+def verify_runs(catalog: Catalog) -> Verification:
+    """Check each run for the required instance files and for every collected database and schema."""
+    log = catalog.snapshot.run_log
+    required = materialize(_required_items(catalog))
+    delivered = materialize(_delivered_items(log).join(required, ITEM, "left_semi"))
+
+    def counted(items: DataFrame, prefix: str, key: list[str]) -> DataFrame:
+        return items.groupBy(*key).agg(*(F.count_if(F.col("kind") == kind).alias(f"{prefix}_{kind}") for kind in KINDS))
+
+    runs = log.groupBy(*RUN_KEY).agg(F.bool_or(logs.is_completion_line()).alias("finished"))
+    runs = runs.join(counted(delivered, "delivered", RUN_KEY), RUN_KEY, "left")
+    missing = {f"missing_{kind}s": F.col(f"required_{kind}") - F.col(f"delivered_{kind}") for kind in KINDS}
+    verdicts = materialize(
+        attach(runs, counted(required, "required", INSTANCE_KEY), INSTANCE_KEY)
+        .fillna(0)
+        .withColumns(missing)
+        .select(*RUN_KEY, *missing, "finished", F.expr("missing_files + missing_databases = 0").alias("passed"))
+    )
 
-    @classmethod
-    def _verdicts(cls, log: DataFrame, required: DataFrame, delivered: DataFrame) -> DataFrame:
-        def counts(prefix: str) -> list[Column]:
-            return [F.count_if(F.col("kind") == kind).alias(f"{prefix}_{kind}s") for kind in cls.KINDS]
-
-        runs = log.groupBy(*RUN_KEY).agg(F.bool_or(logs.is_completion_line()).alias("finished"))
-        runs = runs.join(delivered.groupBy(*RUN_KEY).agg(*counts("delivered")), RUN_KEY, "left")
-        missing = [(F.col(f"required_{kind}s") - F.col(f"delivered_{kind}s")).alias(f"missing_{kind}s") for kind in cls.KINDS]
-        return (
-            attach(runs, required.groupBy("instance_id").agg(*counts("required")), ["instance_id"], "left")
-            .fillna(0)
-            .select(*RUN_KEY, *missing, "finished")
-            .withColumn("passed", F.col("missing_files") + F.col("missing_databases") == 0)
-        )
+    # Only runs with a gap meet their instance's items, and every such pair is either a delivered
+    # or a missing item. So this join is no larger than the log plus its own result.
+    severity = F.when(F.col("kind") == "schema", "warning").otherwise("failure")
+    missing_items = (
+        verdicts.where(F.greatest(*missing) > 0)
+        .join(required, INSTANCE_KEY)
+        .join(delivered, ["run_id", *ITEM], "left_anti")
+        .select(*RUN_KEY, severity.alias("severity"), "kind", *LABEL_PARTS)
+    )
+    return Verification(verdicts, missing_items)
+
+
+def _required_items(catalog: Catalog) -> DataFrame:
+    """The files are required of every instance that logged a run, even one without a catalog."""
+    instances = catalog.snapshot.run_log.select("instance_id").distinct()
+    items = (
+        instances.withColumn("report", F.explode(F.lit(list(REQUIRED_REPORTS)))),
+        catalog.databases.select(*PLACE[:2]),
+        catalog.schemas.select(*PLACE),
+    )
+    return _with_folded_place(_stacked(rows.withColumn("kind", F.lit(kind)) for kind, rows in zip(KINDS, items)))
+
+
+def _delivered_items(log: DataFrame) -> DataFrame:
+    """A schema's extract also shows that its database was reached."""
+    kinds = (
+        F.when(F.col("schema_name").isNotNull(), F.lit(["database", "schema"]))
+        .when(F.col("database_name").isNotNull(), F.lit(["database"]))
+        .otherwise(F.lit(["file"]))
+    )
+    return (
+        _with_folded_place(logs.extract_lines(log, logs.SUCCESS))
+        .withColumn("kind", F.explode(kinds))
+        .withColumn("schema", F.when(F.col("kind") == "schema", F.col("schema")).otherwise(""))
+        .withColumn("report", F.when(F.col("kind") == "file", F.col("report")).otherwise(""))
+        .select("run_id", *ITEM)
+        .distinct()
+    )
+
+
+def _stacked(levels: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all levels, with the empty string in the columns that a level lacks."""
+    return reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), levels).fillna("")
 
 
 def _with_folded_place(extracts: DataFrame) -> DataFrame:

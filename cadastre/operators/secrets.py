@@ -7,6 +7,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from cadastre.functions.evaluation import let
 from cadastre.functions.redaction import REDACTED, SECRET_KEYS, STANDARD_RULES, STRICT_RULES, Rule, redacted
@@ -18,6 +19,9 @@ from cadastre.sources.artifacts import all_artifacts
 from cadastre.sources.schemas import ARTIFACT_KEY
 from cadastre.sources.snapshot import Snapshot
 
+# Column metadata that keeps the plain rules away from a text that they could break.
+IS_REDACTED = "is_redacted"
+
 XML_DECLARATION = '<?xml version="1.0" encoding="utf-8"?>\n'
 
 # What a parser would misread or normalise away if it were written as it is.
@@ -30,6 +34,12 @@ def redact_columns(table: DataFrame, columns: Iterable[str], rules: tuple[Rule,
     return table.withColumns({column: redacted(column, rules) for column in columns})
 
 
+def unredacted_columns(table: DataFrame) -> list[str]:
+    """The text columns of a table that are not marked as redacted."""
+    texts = (column for column in table.schema if isinstance(column.dataType, StringType))
+    return [column.name for column in texts if not column.metadata.get(IS_REDACTED)]
+
+
 def fingerprint(redacted_text: ColumnOrName) -> Column:
     """What identifies a redacted text, and so a file whatever its encoding and its secrets."""
     return F.sha2(redacted_text, 256)
@@ -70,7 +80,7 @@ def redact_packages_safely(packages: DataFrame) -> DataFrame:
         .withColumn("rewritten", F.transform("pieces", rewrite))
         .select(
             *ARTIFACT_KEY,
-            F.concat(F.lit(XML_DECLARATION), F.array_join("rewritten.xml", "")).alias("xml"),
+            F.concat(F.lit(XML_DECLARATION), F.array_join("rewritten.xml", "")).alias("xml", metadata={IS_REDACTED: True}),
             count(F.transform("pieces.kind", lambda kind: kind == "element")).alias("elements"),
             count(F.col("rewritten.changed")).alias("changed_attributes"),
         )

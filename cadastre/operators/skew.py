@@ -32,6 +32,15 @@ def look_up_where(rows: DataFrame, condition: Column, table: DataFrame, keys: Se
     return looked_up.unionByName(rows.where(~condition), allowMissingColumns=True)
 
 
+def spread(table: DataFrame) -> DataFrame:
+    """A stored table in at least one partition per core, ahead of costly work on each row.
+
+    A table that is read in enough partitions anyway is not shuffled.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table if table.rdd.getNumPartitions() >= cores else table.repartition(cores)
+
+
 @dataclass(frozen=True)
 class OrderedGroups:
     """Window functions over groups of any size.

@@ -6,14 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadastre.functions import sql_text
-from cadastre.functions.evaluation import evaluated_once, let
+from cadastre.functions.evaluation import let
 from cadastre.functions.text import folded, is_one_of
 from cadastre.operators.catalog.dependencies import DEFAULT_SCHEMA, server_links
 from cadastre.operators.catalog.scope import FUNCTIONS, MODULES, TABLE, VIEW, of_type, schema_names
 from cadastre.operators.etl.jobs import SQL_SUBSYSTEM, job_steps
 from cadastre.operators.packages import mining
 from cadastre.operators.packages.lineage import connection_named
-from cadastre.operators.skew import attach
+from cadastre.operators.skew import attach, spread
 from cadastre.sinks.scratch import materialize
 from cadastre.sources.artifacts import parsed_packages
 from cadastre.sources.schemas import DATABASE_KEY, OBJECT_KEY, SCHEMA_KEY
@@ -63,7 +63,7 @@ def _scripts(snapshot: Snapshot) -> DataFrame:
 
     own_server = {"home_server": F.lit(None).cast("string")}
     databases = snapshot.databases.select(*DATABASE_KEY, F.col("name").alias("database_name"))
-    modules = of_type(snapshot.objects, *MODULES).join(databases, DATABASE_KEY, "left")
+    modules = of_type(spread(snapshot.objects), *MODULES).join(databases, DATABASE_KEY, "left")
     steps = job_steps(snapshot.jobs).where(is_one_of("subsystem", [SQL_SUBSYSTEM]))
     return (
         scripts("module", modules.withColumns(own_server | {"sql": F.col("definition")}), "database_id", "object_id", "name")
@@ -118,13 +118,12 @@ def _mentions(scripts: DataFrame) -> DataFrame:
         scripts.withColumn("statement", F.explode(sql_text.statements("sql")))
         .select(*SCRIPT, "home_server", "home_database", F.inline(F.array(names)))
         .select("*", F.inline("tables"))
-        .withColumn("parts", evaluated_once(sql_text.name_parts(F.col("name"))))
         .withColumns(
             {
-                "table_name": F.get("parts", 0),
-                "schema_name": F.coalesce(F.get("parts", 1), F.lit(DEFAULT_SCHEMA)),
-                "database_name": F.coalesce(F.get("parts", 2), "home_database"),
-                "linked_server": F.get("parts", 3),
+                "table_name": sql_text.name_part("name", 1),
+                "schema_name": F.coalesce(sql_text.name_part("name", 2), F.lit(DEFAULT_SCHEMA)),
+                "database_name": F.coalesce(sql_text.name_part("name", 3), "home_database"),
+                "linked_server": sql_text.name_part("name", 4),
             }
         )
     )
@@ -152,7 +151,7 @@ def _resolved(mentions: DataFrame, snapshot: Snapshot) -> DataFrame:
         .join(links.toDF("home_instance_id", "linked_server", TARGET[0]), ["home_instance_id", "linked_server"], "left")
         .withColumn(TARGET[0], unless_named("linked_server", "home_instance_id", TARGET[0]))
         .join(relations, [TARGET[0], *TABLE_NAME], "left")
-        .where(F.col("target_object_id").isNotNull() | (F.array_size("parts") > 1))
+        .where(F.col("target_object_id").isNotNull() | F.col("name").contains(sql_text.DOT))
         .select(
             *SCRIPT,
             F.coalesce("linked_server", "home_server").alias("server_name"),

@@ -26,6 +26,8 @@ EMAIL_LENGTH = 255
 AUDITED_COLUMN = "Status"
 AUDIT_ACTION = "Order Status Changed"
 
+MONTHS = "January February March April May June July August September October November December".split()
+
 FACT_KEY = ["date_key", "customer_key", "product_id"]
 
 
@@ -99,11 +101,11 @@ def unloaded_facts(facts: DataFrame, loaded: DataFrame) -> DataFrame:
 
 def sales_dashboard(facts: DataFrame) -> DataFrame:
     """Each dated fact with its calendar attributes, which follow from the key without a join."""
-    day = F.make_date(F.expr("date_key div 10000"), F.expr("date_key div 100 % 100"), F.col("date_key") % 100)
+    year, month = F.expr("date_key div 10000").cast("int"), F.expr("date_key div 100 % 100").cast("int")
     return facts.where(F.col("date_key").isNotNull()).select(
-        day.alias("full_date"),
-        F.year(day).alias("year"),
-        F.date_format(day, "MMMM").alias("month_name"),
+        F.make_date(year, month, F.col("date_key") % 100).alias("full_date"),
+        year.alias("year"),
+        F.element_at(F.lit(MONTHS), month).alias("month_name"),
         F.col("full_name").alias("customer"),
         "quantity",
         "amount",
@@ -121,11 +123,11 @@ def mark_processed(buffer: DataFrame, feed: str | None = None) -> DataFrame:
     return buffer.withColumn("status", F.when(in_batch, PROCESSED).otherwise(F.col("status")))
 
 
-def screen_customers(buffer: DataFrame) -> DataFrame:
+def screen_customers(buffer: DataFrame, customers: DataFrame) -> DataFrame:
     """Each new customer record with the first ``reject_reason`` that applies; null if it is fine.
 
     The reasons are "bad_json", "missing_name", "too_long" and "duplicate_email". An email belongs
-    to the records already processed, or else to the first new record that is otherwise sound.
+    to an existing customer or a processed record, or else to the first new record that is sound.
     """
     too_long = (F.greatest(F.length("first_name"), F.length("last_name")) > NAME_LENGTH) | (
         F.length("email") > EMAIL_LENGTH
@@ -136,13 +138,15 @@ def screen_customers(buffer: DataFrame) -> DataFrame:
         .when(too_long, "too_long")
     )
     records = _customer_records(buffer).withColumns({"flaw": flaw, "address": folded("email")})
+    claims = records.where(has_status(NEW, PROCESSED)).select(
+        "address",
+        has_status(PROCESSED).alias("is_taken"),
+        F.when(F.col("flaw").isNull(), F.col("buffer_id")).alias("claim"),
+    )
     owners = (
-        records.where(has_status(NEW, PROCESSED) & F.col("address").isNotNull())
+        claims.union(customers.select(folded("email"), F.lit(True), F.lit(None)))
         .groupBy("address")
-        .agg(
-            F.bool_or(has_status(PROCESSED)).alias("is_taken"),
-            F.min(F.when(F.col("flaw").isNull(), F.col("buffer_id"))).alias("first_claim"),
-        )
+        .agg(F.bool_or("is_taken").alias("is_taken"), F.min("claim").alias("first_claim"))
     )
     is_duplicate = F.col("is_taken") | (F.col("first_claim") < F.col("buffer_id"))
     return attach(records.where(has_status(NEW)), owners, ["address"], "left").select(

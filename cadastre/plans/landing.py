@@ -114,17 +114,17 @@ def validated(extracts: Snapshot, relation: str) -> DataFrame:
     no owner is.
     """
     rows = extracts.table(relation)
-    distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
-    if relation not in OWNERS:
-        return distinct.withColumns({"quarantine_reason": F.lit(None), "is_quarantined": F.lit(False)})
-    owner = OWNERS[relation]
-    present = _readable(extracts, owner.relation).select(*owner.key).toDF(*owner.held_in).distinct()
-    is_orphan = F.col("has_owner").isNull()
+    marked = rows.withColumn("quarantine_reason", F.lit(None).cast("string"))
+    if owner := OWNERS.get(relation):
+        present = _readable(extracts, owner.relation).select(*owner.key).toDF(*owner.held_in).distinct()
+        reason = F.when(F.col("has_owner").isNull(), f"its owner is not in {owner.relation}")
+        marked = attach(rows, present.withColumn("has_owner", F.lit(True)), owner.held_in, "left")
+        marked = marked.withColumn("quarantine_reason", reason)
+    # Copies have the same owner, so this grouping can use the partitions of the join.
     return (
-        attach(distinct, present.withColumn("has_owner", F.lit(True)), owner.held_in, "left")
-        .withColumn("quarantine_reason", F.when(is_orphan, f"its owner is not in {owner.relation}"))
-        .withColumn("is_quarantined", is_orphan)
-        .drop("has_owner")
+        marked.groupBy(*rows.columns, "quarantine_reason")
+        .agg(F.count("*").alias("copies"))
+        .withColumn("is_quarantined", F.col("quarantine_reason").isNotNull())
     )
 
 

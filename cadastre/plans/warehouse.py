@@ -70,9 +70,9 @@ class CustomerLoads:
         """
 
         def fill(write: Writer) -> None:
-            earlier = self.screened().select("buffer_id", F.lit(PROCESSED).alias("known_status"))
-            current = buffer.join(earlier, "buffer_id", "left").withColumn("status", F.coalesce("known_status", "status"))
-            screened = materialize(warehouse.screen_customers(current))
+            earlier = self.screened().select("buffer_id", F.lit(PROCESSED).alias("known"))
+            current = buffer.join(earlier, "buffer_id", "left").withColumn("status", F.coalesce("known", "status"))
+            screened = materialize(warehouse.screen_customers(current, self.customers()))
             write(self.CUSTOMERS, screened.where(F.col("reject_reason").isNull()))
             write(self.REJECTS, screened.where(F.col("reject_reason").isNotNull()))
             write(BUFFER, warehouse.mark_processed(buffer, CUSTOMER_FEED))

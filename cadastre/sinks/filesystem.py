@@ -7,7 +7,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from py4j.java_gateway import JavaClass, JavaObject
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 ARROW_SCHEMES = {"s3a": "s3"}
@@ -16,7 +16,7 @@ join = posixpath.join
 
 
 def _hadoop_path(spark: SparkSession, path: str) -> JavaObject:
-    return JavaClass("org.apache.hadoop.fs.Path", spark._jsc._gateway_client)(path)
+    return spark._jvm.org.apache.hadoop.fs.Path(path)
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -39,6 +39,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run has made under a random name. Nothing else is ever removed."""
+    system, location = _resolve(spark, path)
+    system.delete(location, True)
+
+
 def arrow_uri(spark: SparkSession, path: str) -> str:
     """The absolute URI under which ``pyarrow.fs`` finds a path of Spark's."""
     system, location = _resolve(spark, path)
@@ -91,13 +97,12 @@ def publishing(spark: SparkSession, path: str) -> Iterator[str]:
     """
     system, target = _resolve(spark, path)
     pending = join(target.getParent().toString(), f"pending-{uuid.uuid4().hex}")
-    draft = _hadoop_path(spark, pending)
     try:
         yield pending
         if system.exists(target):
             raise FileExistsError(f"{path} exists already and is not replaced")
-        if not system.rename(draft, target):
+        if not system.rename(_hadoop_path(spark, pending), target):
             raise OSError(f"could not rename {pending} to {path}")
     except Exception:
-        system.delete(draft, True)
+        remove_own_folder(spark, pending)
         raise

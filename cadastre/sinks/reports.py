@@ -27,6 +27,7 @@ CSV_DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "multiLine": True,
     "ignoreLeadingWhiteSpace": False,
@@ -35,6 +36,8 @@ CSV_DIALECT = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
+BLOCKS_PER_PART = 100_000
+
 SEPARATORS = {"comma": ",", "tab": "\t"}
 
 
@@ -102,12 +105,20 @@ def write_delimited(rows: DataFrame, path: str, separator: str) -> None:
 def write_scripts(blocks: DataFrame, path: str) -> None:
     """Write each instance's ``block`` texts in ``position`` order into a folder of its own.
 
-    A long script is written by several tasks. Its parts are to be read in the order of their names.
+    A very long script is written by several tasks, in parts whose names sort in reading order.
     """
-    order = ["instance_id", "position"]
-    heading = F.when(F.col("position") == 1, F.concat(F.lit("-- SQL job steps of instance "), "instance_id", F.lit(CRLF)))
-    ranges = blocks.select(*order, F.concat_ws(CRLF, heading, "block").alias("text")).repartitionByRange(*order)
-    ranges.sortWithinPartitions(*order).drop("position").write.partitionBy("instance_id").text(path, lineSep=CRLF * 2)
+    spark = blocks.sparkSession
+    heading = F.concat(F.lit("-- SQL job steps of instance "), "instance_id", F.lit(CRLF))
+    text = F.concat_ws(CRLF, F.when(F.col("position") == 1, heading), "block")
+    # The cost lies in creating files rather than in bytes, so the tasks must not be coalesced.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (
+        blocks.repartitionByRange(tasks, "instance_id", floor_to("position", BLOCKS_PER_PART))
+        .sortWithinPartitions("instance_id", "position")
+        .select("instance_id", text)
+        .write.partitionBy("instance_id")
+        .text(path, lineSep=CRLF * 2)
+    )
 
 
 def _place_of(rows: DataFrame) -> list[str]:

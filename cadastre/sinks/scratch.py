@@ -9,7 +9,10 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -18,16 +21,20 @@ from cadastre.sinks import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_temporary_roots: list[str] = []
+
 
 @cache
 def _own_folder(shared_folder: str | None) -> str:
-    """The folder of this process below the shared one, or a temporary one without it."""
+    """The folder of this process below the shared one; without that, a local temporary one."""
     if shared_folder is None:
-        return tempfile.mkdtemp(prefix="cadastre-")
+        return Path(tempfile.mkdtemp(prefix="cadastre-")).as_uri()
     return filesystem.join(shared_folder, f"cadastre-{uuid.uuid4().hex}")
 
 
 def _root(spark: SparkSession) -> str:
+    if _temporary_roots:
+        return _temporary_roots[-1]
     shared_folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if shared_folder is None and not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
@@ -39,6 +46,21 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return filesystem.join(_root(spark), f"{purpose}-{uuid.uuid4().hex}")
 
 
+@contextmanager
+def temporary(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables that the process makes during the block, when the block ends.
+
+    Results are lazy and may read those tables, so they have to be written out within the block.
+    """
+    folder = new_folder(spark, "run")
+    _temporary_roots.append(folder)
+    try:
+        yield
+    finally:
+        _temporary_roots.remove(folder)
+        filesystem.remove_own_folder(spark, folder)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, now, and return them as a table read from scratch space."""
     path = new_folder(rows.sparkSession, "table")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cadastre.functions.decoding import decoded, has_text
 from cadastre.functions.paths import SEPARATOR
 from cadastre.functions.text import folded, or_empty
-from cadastre.functions.xml_documents import xml_elements
+from cadastre.functions.xml_documents import xml_element_count, xml_elements
 from cadastre.sources.archives import deployed_members
 from cadastre.sources.schemas import ARTIFACT_KEY
 from cadastre.sources.snapshot import Snapshot
@@ -77,3 +77,9 @@ def with_elements(artifacts: DataFrame) -> DataFrame:
 def parsed_packages(snapshot: Snapshot) -> DataFrame:
     """The packages that parse, with their ``text`` and ``elements``."""
     return with_elements(all_packages(snapshot)).where(F.col("elements").isNotNull())
+
+
+def well_formed_packages(snapshot: Snapshot) -> DataFrame:
+    """The packages that parse, for work that needs only their ``text``."""
+    counted = all_packages(snapshot).withColumn("element_count", xml_element_count("text"))
+    return counted.where(F.col("element_count").isNotNull())

@@ -8,10 +8,14 @@ repeats or shuffles, so all of them accept a stream.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cadastre.functions.text import any_of, non_empty
+from cadastre.functions.evaluation import evaluated_once
+from cadastre.functions.text import non_empty
 from cadastre.sources.schemas import LINE_KEY
 
 # The names under which collections log their reports.
@@ -39,18 +43,18 @@ START, SUCCESS, FAILURE = "start", "success", "failure"
 # The wording of the log's messages.
 NUMBER = r"(\d+(?:\.\d+)?)"
 OUTCOMES = {
-    START: r"ejecutando\.\.\.",
+    START: r"(ejecutando)\.\.\.",
     SUCCESS: rf"OK \((\d+) filas, {NUMBER} MB, {NUMBER}s\)",
     FAILURE: r"ERROR: (.*)",
 }
+OUTCOME_WORDS = {START: "] ejecutando", SUCCESS: "] OK (", FAILURE: "] ERROR: "}
 SKIPPED_DATABASE = r"\[ACCESO DENEGADO\] BD '(.*?)' omitida"
 COMPLETED = "RECOLECCION COMPLETADA"
 
 HEADER = r"(?s)\A\[\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\] \[[A-Z]+\] ++"
-NAME = r"\[[^\[\]]++\]"
-LABEL = "|".join(
-    [rf"{NAME}\.{NAME} {any_of(SCHEMA_REPORTS)}", f"{NAME} {any_of(DATABASE_REPORTS)}", any_of(INSTANCE_REPORTS)]
-)
+NAME = r"([^\[\]]++)"
+EXTRACT_LINE = rf"{HEADER}\[(?:\[{NAME}\](?:\.\[{NAME}\])? )?{NAME}\] (?:{'|'.join(OUTCOMES.values())})\z"
+EXTRACT_GROUPS = ("database_name", "schema_name", "report", START, "row_count", "size_mb", "elapsed_s", "message")
 
 
 def extract_lines(log: DataFrame, *events: str) -> DataFrame:
@@ -59,27 +63,39 @@ def extract_lines(log: DataFrame, *events: str) -> DataFrame:
     Levels that the label lacks are null. Successes have ``row_count``, and ``size_mb`` and
     ``elapsed_s`` as logged digits; failures have a ``message``.
     """
-    outcomes = "|".join(OUTCOMES[event] for event in events or OUTCOMES)
-    lines = log.where(_says(rf"\[(?:{LABEL})\] (?:{outcomes})\z"))
-
-    # The lines are known to be valid now, so loose patterns suffice to take them apart.
-    def part(pattern: str) -> Column:
-        return F.regexp_extract("line", rf"(?s)\A.{{22}}[^ ]++ ++\[{pattern}", 1)
-
-    any_label = rf"(?:{NAME}[. ])*+[^\]]++"
-    outcome = F.col("outcome")
-    return lines.withColumn("outcome", part(rf"{any_label}\] (.*)")).select(
-        *LINE_KEY,
-        _logged_at().alias("logged_at"),
-        part(f"({any_label})").alias("label"),
-        non_empty(part(r"\[([^\]]++)")).alias("database_name"),
-        non_empty(part(rf"{NAME}\.\[([^\]]++)")).alias("schema_name"),
-        part(rf"(?:{NAME}[. ])*+([^\]]++)").alias("report"),
-        F.when(outcome.startswith("OK"), SUCCESS).when(outcome.startswith("ERROR"), FAILURE).otherwise(START).alias("event"),
-        F.regexp_extract(outcome, rf"\A{OUTCOMES[SUCCESS]}", 1).try_cast("bigint").alias("row_count"),
-        non_empty(F.regexp_extract(outcome, rf"\A{OUTCOMES[SUCCESS]}", 2)).alias("size_mb"),
-        non_empty(F.regexp_extract(outcome, rf"\A{OUTCOMES[SUCCESS]}", 3)).alias("elapsed_s"),
-        F.when(outcome.startswith("ERROR"), F.regexp_extract(outcome, f"(?s){OUTCOMES[FAILURE]}", 1)).alias("message"),
+    events = events or tuple(OUTCOMES)
+    plausible = log.where(reduce(or_, (F.col("line").contains(OUTCOME_WORDS[event]) for event in events)))
+
+    # One pass of the pattern yields all its groups, joined by a bracket, which only the last can
+    # hold. A line that does not match yields empty groups.
+    template = "[".join(f"${number}" for number, _ in enumerate(EXTRACT_GROUPS, start=1))
+    groups = F.split(F.regexp_replace("line", rf"{EXTRACT_LINE}|\A.*", template), r"\[", len(EXTRACT_GROUPS))
+    group = {name: F.col("groups")[place] for place, name in enumerate(EXTRACT_GROUPS)}
+
+    database, schema, report = non_empty(group["database_name"]), non_empty(group["schema_name"]), group["report"]
+    is_known_report = (
+        F.when(schema.isNotNull(), report.isin(*SCHEMA_REPORTS))
+        .when(database.isNotNull(), report.isin(*DATABASE_REPORTS))
+        .otherwise(report.isin(*INSTANCE_REPORTS))
+    )
+    place = F.concat(F.lit("["), non_empty(F.concat_ws("].[", database, schema)), F.lit("] "))
+    event = F.when(group[START] != "", START).when(group["row_count"] != "", SUCCESS).otherwise(FAILURE)
+    return (
+        plausible.withColumn("groups", evaluated_once(groups))
+        .where(is_known_report & event.isin(*events) & _logged_at().isNotNull())
+        .select(
+            *LINE_KEY,
+            _logged_at().alias("logged_at"),
+            F.concat_ws("", place, report).alias("label"),
+            database.alias("database_name"),
+            schema.alias("schema_name"),
+            report.alias("report"),
+            event.alias("event"),
+            non_empty(group["row_count"]).try_cast("bigint").alias("row_count"),
+            non_empty(group["size_mb"]).alias("size_mb"),
+            non_empty(group["elapsed_s"]).alias("elapsed_s"),
+            F.when(event == FAILURE, group["message"]).alias("message"),
+        )
     )
 
 

@@ -83,6 +83,8 @@ class MergingStream(Stream):
 
     def take_in(self, rows: DataFrame, batch: int) -> None:
         """Merge one micro-batch. One that is replayed after a restart is skipped."""
+        if batch < (self.store.last_batch() or 0):
+            raise RuntimeError(f"the checkpoint in {self.checkpoint_folder} is older than the tables")
         self.store.commit(batch, lambda write: self.merge(rows, write))
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:

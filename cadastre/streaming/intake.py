@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from cadastre.functions.decoding import decoded
 from cadastre.functions.redaction import redacted
+from cadastre.functions.xml_documents import xml_element_count
 from cadastre.operators.secrets import fingerprint
 from cadastre.operators.warehouse import audit_order_updates
-from cadastre.sources.artifacts import is_package, stored_files, with_elements
+from cadastre.sources.artifacts import is_package, stored_files
 from cadastre.sources.schemas import ARTIFACT_KEY
 from cadastre.streaming.base import AppendingStream
 
@@ -36,15 +37,9 @@ class PackageIntake(AppendingStream):
             .otherwise("parsed")
         )
         return (
-            with_elements(files)
+            files.withColumn("elements", xml_element_count(F.when(is_package(), F.col("text"))))
             .withColumn("text", redacted("text"))
-            .select(
-                *ARTIFACT_KEY,
-                fingerprint("text").alias("fingerprint"),
-                F.array_size("elements").cast("bigint").alias("elements"),
-                "text",
-                status.alias("status"),
-            )
+            .select(*ARTIFACT_KEY, fingerprint("text").alias("fingerprint"), "elements", "text", status.alias("status"))
         )
 
     def result(self) -> DataFrame:
