@@ -58,7 +58,8 @@ def parse(text):
         document = minidom.parseString(text)
     except ExpatError:
         return None
-    return None if document.doctype else document
+    # XML has no NUL character, but the parser takes one for a sign of UTF-16.
+    return None if document.doctype or "\0" in text else document
 
 
 def attribute(element, *names):
