@@ -20,11 +20,12 @@ from cadastre.queries import catalog, collection, etl, packages, secrets, stream
 from cadastre.session import build_session
 from cadastre.sinks import scratch
 from cadastre.sinks.delivery import Delivery
-from cadastre.sources.folders import Mount, read_folders
+from cadastre.sources.folders import Mount, with_folders
 from cadastre.sources.live import odbc, read_live
 from cadastre.sources.snapshot import Snapshot
 
 QUERY_MODULES = (collection, catalog, etl, packages, secrets, streams, warehouse)
+SERVER_LIST_SCHEMA = "instance_id bigint, server_name string"
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
@@ -108,13 +109,13 @@ def _snapshot(options: argparse.Namespace) -> int:
             snapshot = LandingZone(spark, options.landing_zone).snapshot()
         if options.live:
             server_list, odbc_file = options.live
-            servers = spark.read.csv(server_list, "instance_id bigint, server_name string", header=True, mode="FAILFAST")
+            servers = spark.read.csv(server_list, SERVER_LIST_SCHEMA, header=True, mode="FAILFAST")
             connect = odbc(Path(odbc_file).read_text(encoding="utf-8").strip())
             snapshot, failed_reads = read_live(servers, connect, split_list(options.databases))
             delivery.warnings("failed_reads", failed_reads)
         if options.mount:
-            files = read_folders(spark, [Mount(int(instance_id), *paths) for instance_id, *paths in options.mount])
-            snapshot = snapshot.replacing(package_files=snapshot.package_files.unionByName(files))
+            mounts = [Mount(int(instance_id), *paths) for instance_id, *paths in options.mount]
+            snapshot = with_folders(snapshot, mounts)
         save_snapshot(snapshot, delivery)
     return 1 if delivery.failures else 0
 

@@ -39,7 +39,8 @@ STATEMENT_END = (
     r"(?<! \( | then | after | for | of | , ))"
 )
 WRITTEN_TABLE = (
-    r"(?:\A (?:insert TOP(?:into )?+|update TOP|delete TOP(?:from )?+|merge TOP(?:into )?+|truncate table )| into )(NAME)"
+    r"(?:\A (?:insert TOP(?:into )?+|update TOP|delete TOP(?:from )?+|merge TOP(?:into )?+|truncate table )"
+    r"| into )(NAME)"
 )
 READ_TABLES = (
     r"\A (?:delete TOPfrom|fetch .*)|"

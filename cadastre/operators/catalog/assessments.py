@@ -147,8 +147,8 @@ def near_duplicate_modules(objects: DataFrame, threshold: Fraction = Fraction(4,
     Modules with the same words count as one text, named by their SHA-256. The similarity of two
     texts is the Jaccard index of their three-word sequences. No qualifying pair is missed.
     """
-    # Case is dropped last, because some letters outside ASCII have an ASCII lower case.
-    words = F.lower(F.trim(F.regexp_replace("definition", "[^A-Za-z0-9_]+", " ")))
+    # Words are ASCII. Case is dropped last, because some other letters have an ASCII lower case.
+    words = F.lower(F.trim(F.regexp_replace("definition", r"\W+", " ")))
     texts = (
         of_type(objects, *MODULES)
         .where(F.col("definition").isNotNull())

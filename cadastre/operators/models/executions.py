@@ -21,11 +21,16 @@ from cadastre.sinks.scratch import materialize
 from cadastre.sources.schemas import EXECUTION_KEY
 
 PACKAGE = ["instance_id", *PACKAGE_NAMES]
+FEATURES = ["log_odds", "last_outcome"]
 
 # A package without history is treated as if it had this many runs with this failure rate.
 ASSUMED_RUNS = 8
 ASSUMED_FAILURE_RATE = 0.1
 
+# Half a success after a good history and half a failure after a bad one keep the regression defined
+# when there are no runs to learn from, or only runs with one outcome.
+ASSUMED_CELLS = "VALUES (-2.0, -1, 0, 0.5), (0.0, 1, 1, 0.5)"
+
 # Log-odds are learned in steps of this size, which bounds the number of distinct training rows.
 LOG_ODDS_STEP = 0.125
 
@@ -45,24 +50,9 @@ def predict_failures(polls: DataFrame, cutoff: datetime) -> DataFrame:
     so far and the outcome of its last run.
     """
     runs = materialize(_with_history(latest_polls(polls)))
-    features = [F.col("log_odds"), F.col("last_outcome")]
     is_training = F.col("start_time") < F.lit(cutoff)
-
-    # Runs with equal features collapse to a few hundred weighted rows, however many runs there are.
-    # Two light rows keep the fit defined when an outcome never occurs.
-    cells = (
-        runs.where(is_training)
-        .groupBy(F.round(F.col("log_odds") / LOG_ODDS_STEP) * LOG_ODDS_STEP, "last_outcome", F.col("failed").cast("int"))
-        .count()
-        .union(polls.sparkSession.sql("VALUES (-2.0, -1, 0, 0.5), (0.0, 1, 1, 0.5)"))
-        .toDF("log_odds", "last_outcome", "label", "weight")
-    )
-    training = cells.repartition(1).sortWithinPartitions(*cells.columns)
-    model = LogisticRegression(weightCol="weight", regParam=1e-3, maxIter=25).fit(
-        training.withColumn("features", array_to_vector(F.array(*features)))
-    )
-
-    margin = sum((float(weight) * feature for weight, feature in zip(model.coefficients, features)), F.lit(model.intercept))
+    model = LogisticRegression(weightCol="weight", regParam=1e-3, maxIter=25).fit(_cells(runs.where(is_training)))
+    margin = model.intercept + sum(F.col(name) * float(weight) for name, weight in zip(FEATURES, model.coefficients))
     probability = 1 / (1 + F.exp(-margin))
     return runs.where(~is_training).select(*EXECUTION_KEY, "failed", probability.alias("failure_probability"))
 
@@ -98,6 +88,7 @@ def predict_durations(polls: DataFrame, cutoff: datetime) -> DataFrame:
         blend = (F.col("level_total") + wider * WIDER_LEVEL_RUNS) / (F.col("level_runs") + WIDER_LEVEL_RUNS)
         return F.coalesce(blend, wider)
 
+    # At most seven rows, so these can be broadcast.
     excess = F.col("total") - (F.col("runs") * (F.col("level_total") / F.col("level_runs"))).cast("bigint")
     weekdays = (
         cells.join(totals(*PACKAGE), PACKAGE)
@@ -110,7 +101,8 @@ def predict_durations(polls: DataFrame, cutoff: datetime) -> DataFrame:
     estate = totals().select(leaning_on(F.log(F.lit(ASSUMED_SECONDS)) * LOG_SCALE)).scalar()
     packages = to_score.select(*PACKAGE).distinct().withColumn("typical", estate)
     for level in (PACKAGE[:1], PACKAGE[:3], PACKAGE):
-        packages = attach(packages, totals(*level), level, "left").select(*PACKAGE, leaning_on(F.col("typical")).alias("typical"))
+        packages = attach(packages, totals(*level), level, "left")
+        packages = packages.select(*PACKAGE, leaning_on(F.col("typical")).alias("typical"))
 
     logarithm = (F.col("typical") + F.coalesce("weekday_effect", F.lit(0))) / LOG_SCALE
     return (
@@ -120,6 +112,15 @@ def predict_durations(polls: DataFrame, cutoff: datetime) -> DataFrame:
     )
 
 
+def _cells(runs: DataFrame) -> DataFrame:
+    """The runs as a few hundred weighted training rows, however many there are, in a fixed order."""
+    log_odds = F.round(F.col("log_odds") / LOG_ODDS_STEP) * LOG_ODDS_STEP
+    counts = runs.groupBy(log_odds, "last_outcome", F.col("failed").cast("int")).count()
+    cells = counts.union(runs.sparkSession.sql(ASSUMED_CELLS)).toDF(*FEATURES, "label", "weight")
+    ordered = cells.repartition(1).sortWithinPartitions(*cells.columns)
+    return ordered.withColumn("features", array_to_vector(F.array(*FEATURES)))
+
+
 def _folded_names() -> list[Column]:
     return [folded(name).alias(name) for name in PACKAGE_NAMES]
 

@@ -55,23 +55,27 @@ def suggest_foreign_keys(catalog: Catalog, min_score: float = 0.25) -> DataFrame
         .join(declared.withColumn("is_declared", F.lit(True)), LINK, "left")
         .fillna(False, ["is_declared"])
     )
-
-    own = candidates.groupBy("instance_id", *EVIDENCE).agg(F.count("*").alias("seen"), F.count_if("is_declared").alias("hits"))
-    everywhere = own.groupBy(*EVIDENCE).agg(F.sum("seen").alias("all_seen"), F.sum("hits").alias("all_hits"))
-    names_itself = F.col("is_same_table") & F.col("is_own_key")
-    assumed = F.when(F.col("pattern").rlike(KEY_PATTERN) & ~names_itself, ASSUMED_KEY_SCORE).otherwise(ASSUMED_OTHER_SCORE)
-    score = (F.col("all_hits") - F.col("hits") + ASSUMED_CANDIDATES * assumed) / (
-        F.col("all_seen") - F.col("seen") + ASSUMED_CANDIDATES
-    )
-    scores = attach(own, everywhere, EVIDENCE).select("instance_id", *EVIDENCE, score.alias("score"))
     return (
-        attach(candidates, scores.where(F.col("score") >= min_score), ["instance_id", *EVIDENCE])
+        attach(candidates, _scores(candidates).where(F.col("score") >= min_score), ["instance_id", *EVIDENCE])
         .groupBy(*COLUMN_KEY)
         .agg(F.max(F.struct("score", "referenced_object_id", "is_declared")).alias("best"))
         .select(*COLUMN_KEY, "best.referenced_object_id", "best.score", "best.is_declared")
     )
 
 
+def _scores(candidates: DataFrame) -> DataFrame:
+    """Per instance and evidence, the declared share among such candidates on all other instances."""
+    counts = F.count("*").alias("seen"), F.count_if("is_declared").alias("hits")
+    own = candidates.groupBy("instance_id", *EVIDENCE).agg(*counts)
+    everywhere = own.groupBy(*EVIDENCE).agg(F.sum("seen").alias("all_seen"), F.sum("hits").alias("all_hits"))
+    seen, hits = F.col("all_seen") - F.col("seen"), F.col("all_hits") - F.col("hits")
+
+    looks_like_key = F.col("pattern").rlike(KEY_PATTERN) & ~(F.col("is_same_table") & F.col("is_own_key"))
+    assumed = F.when(looks_like_key, ASSUMED_KEY_SCORE).otherwise(ASSUMED_OTHER_SCORE)
+    score = (hits + ASSUMED_CANDIDATES * assumed) / (seen + ASSUMED_CANDIDATES)
+    return attach(own, everywhere, EVIDENCE).select("instance_id", *EVIDENCE, score.alias("score"))
+
+
 def _words(name: Column) -> Column:
     return F.split(F.lower(F.array_join(F.regexp_extract_all(name, F.lit(WORD), 0), " ")), " ")
 

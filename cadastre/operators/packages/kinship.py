@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -102,11 +101,9 @@ def _with_profile(packages: DataFrame) -> DataFrame:
         "script_files": mining.scripts()["file_name"],
     }
     texts = F.struct(*(F.array_join(entries, "\n").alias(name) for name, entries in lists.items()))
-    bits = (
-        F.col("texts")[place].rlike(f"(?im){pattern}").cast("bigint") * (1 << bit) for bit, (_, place, pattern) in enumerate(TRAITS)
-    )
-    with_texts = packages.select(*ARTIFACT_KEY, evaluated_once(texts).alias("texts"))
-    return with_texts.select(*ARTIFACT_KEY, reduce(lambda some, more: some.bitwiseOR(more), bits).alias("profile"))
+    shown = [F.col("texts")[place].rlike(f"(?im){pattern}").cast("bigint") for _, place, pattern in TRAITS]
+    profile = sum(F.shiftleft(trait, bit) for bit, trait in enumerate(shown))
+    return packages.withColumn("texts", evaluated_once(texts)).select(*ARTIFACT_KEY, profile.alias("profile"))
 
 
 def _nearest(templates: list[int]) -> Column:

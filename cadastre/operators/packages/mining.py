@@ -176,16 +176,18 @@ def scripts() -> Column:
         )
 
     def code(text: Column) -> Column:
-        return let(from_base64(text), lambda reading: F.when(contains_any(reading, CODE_WORDS), reading).otherwise(text))
+        decoded = let(from_base64(text), lambda reading: F.when(contains_any(reading, CODE_WORDS), reading))
+        return let(F.coalesce(decoded, text), redacted)
 
     def numbered(all_files: Column) -> Column:
         def entry(file: Column, ordinal: Column) -> Column:
             first_ordinal = F.array_position(all_files["container_id"], file["container_id"]) - 1
+            name = F.coalesce(file["container_name"], F.format_string("ScriptTask_%d", first_ordinal))
             return F.struct(
                 ordinal.alias("ordinal"),
-                F.coalesce(file["container_name"], F.format_string("ScriptTask_%d", first_ordinal)).alias("script_name"),
+                name.alias("script_name"),
                 file["name"].alias("file_name"),
-                redacted(code(file["text"])).alias("code"),
+                code(file["text"]).alias("code"),
             )
 
         return F.transform(all_files, entry)

@@ -91,8 +91,9 @@ def output_summary(log: DataFrame) -> DataFrame:
     per_schema = files.withColumn("files", F.lit(1)).groupBy(*RUN_KEY, "database", "schema").agg(*totals)
     per_database = per_schema.groupBy(*RUN_KEY, "database").agg(*totals, F.count("schema").alias("schemas"))
     folder = F.translate("database", UNSAFE_IN_FOLDERS, "_" * len(UNSAFE_IN_FOLDERS))
+    counted_under = F.array(F.coalesce(folder, F.lit(INSTANCE_FOLDER)), F.lit(ALL_FOLDERS))
     return (
-        per_database.withColumn("top_dir", F.explode(F.array(F.coalesce(folder, F.lit(INSTANCE_FOLDER)), F.lit(ALL_FOLDERS))))
+        per_database.withColumn("top_dir", F.explode(counted_under))
         .groupBy(*RUN_KEY, "top_dir")
         .agg(*totals, F.count("database").alias("databases"), F.sum("schemas").alias("schemas"))
         .withColumn("size_mb", two_places("size_mb"))

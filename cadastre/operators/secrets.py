@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from cadastre.functions.evaluation import let
-from cadastre.functions.redaction import REDACTED, SECRET_KEYS, STANDARD_RULES, STRICT_RULES, Rule, redacted
+from cadastre.functions.redaction import ANY_SECRET_KEY, REDACTED, STANDARD_RULES, STRICT_RULES, Rule, redacted
 from cadastre.functions.text import ColumnOrName
 from cadastre.functions.xml_documents import xml_pieces
 from cadastre.operators.catalog.scope import MODULES, of_type
@@ -75,12 +75,13 @@ def redact_packages_safely(packages: DataFrame) -> DataFrame:
     def count(flags: Column) -> Column:
         return F.array_size(F.array_remove(flags, False)).cast("bigint")
 
+    xml = F.concat(F.lit(XML_DECLARATION), F.array_join("rewritten.xml", ""))
     return (
         packages.select(*ARTIFACT_KEY, xml_pieces("text").alias("pieces"))
         .withColumn("rewritten", F.transform("pieces", rewrite))
         .select(
             *ARTIFACT_KEY,
-            F.concat(F.lit(XML_DECLARATION), F.array_join("rewritten.xml", "")).alias("xml", metadata={IS_REDACTED: True}),
+            xml.alias("xml", metadata={IS_REDACTED: True}),
             count(F.transform("pieces.kind", lambda kind: kind == "element")).alias("elements"),
             count(F.col("rewritten.changed")).alias("changed_attributes"),
         )
@@ -128,7 +129,7 @@ def _cleaned(piece: Column) -> Column:
     is_structure = piece["kind"].isin("element", "markup") | piece["name"].rlike(r"\Axmlns(:|\z)")
     return (
         F.when(is_structure, piece["value"])
-        .when(piece["name"].rlike(rf"(?i)(?:{SECRET_KEYS})\z"), REDACTED)
+        .when(piece["name"].rlike(rf"(?i)(?:{ANY_SECRET_KEY})\z"), REDACTED)
         .when(piece["value"].contains("="), redacted(piece["value"], STRICT_RULES))
         .otherwise(piece["value"])
     )

@@ -61,13 +61,15 @@ def _scripts(snapshot: Snapshot) -> DataFrame:
         located = rows.withColumns({"source": F.lit(source), "location": F.to_json(F.struct(*location))})
         return located.select(*SCRIPT, "sql", "home_server", folded("database_name").alias("home_database"))
 
-    own_server = {"home_server": F.lit(None).cast("string")}
+    def on_own_server(rows: DataFrame, sql_column: str) -> DataFrame:
+        return rows.withColumns({"sql": F.col(sql_column), "home_server": F.lit(None).cast("string")})
+
     databases = snapshot.databases.select(*DATABASE_KEY, F.col("name").alias("database_name"))
     modules = of_type(spread(snapshot.objects), *MODULES).join(databases, DATABASE_KEY, "left")
     steps = job_steps(snapshot.jobs).where(is_one_of("subsystem", [SQL_SUBSYSTEM]))
     return (
-        scripts("module", modules.withColumns(own_server | {"sql": F.col("definition")}), "database_id", "object_id", "name")
-        .union(scripts("job_step", steps.withColumns(own_server | {"sql": F.col("command")}), "job_id", "step_id"))
+        scripts("module", on_own_server(modules, "definition"), "database_id", "object_id", "name")
+        .union(scripts("job_step", on_own_server(steps, "command"), "job_id", "step_id"))
         .union(scripts("package", mining.findings(parsed_packages(snapshot), _package_sql()), "origin", "path"))
         .where(F.col("sql").isNotNull())
     )

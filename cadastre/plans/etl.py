@@ -24,7 +24,10 @@ from cadastre.sinks.reports import write_scripts
 from cadastre.sinks.scratch import materialize
 from cadastre.sources.artifacts import CATALOG, LEGACY, as_artifacts, catalog_files, stored_files
 from cadastre.sources.schemas import ARTIFACT_KEY, PROJECT_KEY
-from cadastre.sources.snapshot import Snapshot
+from cadastre.sources.snapshot import Snapshot, empty_table
+
+# The kind of a configuration file from the standard places, next to those of copies and documents.
+CONFIG = "config"
 
 
 class Export(NamedTuple):
@@ -37,16 +40,17 @@ class Export(NamedTuple):
 def export_etl(snapshot: Snapshot, delivery: Delivery, extra_roots: Sequence[str] = ()) -> DataFrame:
     """Run all phases and return, per instance, the numbers of artifacts, packages and documents.
 
-    A phase that fails is logged and counts nothing; the others go on.
+    ``files`` and ``text_bytes`` total the written copies and documents. A phase that fails is logged
+    and counts nothing; the others go on.
     """
     file_phases = {
         "catalog": lambda: export_catalog_projects(snapshot, delivery).files,
         "legacy": lambda: export_legacy_packages(snapshot, delivery).files,
         "disk": lambda: export_disk_files(snapshot, delivery, extra_roots).files,
+        "configs": lambda: export_configs(snapshot, delivery).files,
     }
     other_phases = {
         "jobs": partial(export_job_steps, snapshot, delivery),
-        "configs": lambda: export_configs(snapshot, delivery).files,
         "settings": partial(export_settings, snapshot, delivery),
         "execution_history": lambda: delivery.report(
             "execution_history", execution_history(snapshot.execution_polls), ["-start_time", "-execution_id"]
@@ -54,31 +58,8 @@ def export_etl(snapshot: Snapshot, delivery: Delivery, extra_roots: Sequence[str
         "etl_presence": lambda: delivery.report("etl_presence", inventory.etl_presence(snapshot)),
     }
     results = delivery.run(file_phases | other_phases)
-
-    is_copy = F.col("kind") == COPY
-    tallies = [snapshot.instances.select("instance_id", F.lit("instance").alias("kind"), F.lit(None).alias("parsed"))]
-    tallies += [results[phase].select(*tallies[0].columns) for phase in file_phases if phase in results]
-    if "configs" in results:
-        tallies.append(results["configs"].select("instance_id", F.lit("config"), F.lit(None)))
-    counted = {
-        "artifacts": is_copy,
-        "packages": is_copy & F.col("parsed").isNotNull(),
-        "unparsed_packages": is_copy & F.col("parsed").eqNullSafe(False),
-        "sql_files": F.col("kind") == "sql",
-        "connection_files": F.col("kind") == "connections",
-        "dataflow_files": F.col("kind") == "dataflows",
-        "script_files": F.col("kind") == "scripts",
-        "config_files": F.col("kind") == "config",
-    }
-    summary = (
-        reduce(DataFrame.union, tallies)
-        .groupBy("instance_id")
-        .agg(
-            F.bool_or(F.col("kind") == "instance").alias("is_known"),
-            *(F.count_if(condition).alias(name) for name, condition in counted.items()),
-        )
-    )
-    return delivery.record("summary", summary.where("is_known").drop("is_known"))
+    written = [results[phase] for phase in file_phases if phase in results]
+    return delivery.record("summary", _summary(snapshot, written))
 
 
 def export_settings(snapshot: Snapshot, delivery: Delivery) -> None:
@@ -108,7 +89,7 @@ def export_catalog_projects(snapshot: Snapshot, delivery: Delivery) -> Export:
 
     The listing has one row per project. The archive decides its numbers, not the catalog's list.
     """
-    files = delivery.files("catalog_files", exported_files(as_artifacts(catalog_files(snapshot.projects))))
+    files = _deliver_files(delivery, "catalog_files", exported_files(as_artifacts(catalog_files(snapshot.projects))))
     contents = (
         _copies(files)
         .groupBy("instance_id", parent_folder("path").alias("path"))
@@ -138,22 +119,27 @@ def export_catalog_projects(snapshot: Snapshot, delivery: Delivery) -> Export:
 def export_legacy_packages(snapshot: Snapshot, delivery: Delivery) -> Export:
     """Export the legacy store. The listing is its inventory with each package's redacted ``xml``."""
     stored = stored_files(snapshot.package_files, LEGACY)
-    files = delivery.files("legacy_files", exported_files(as_artifacts(stored)))
+    files = _deliver_files(delivery, "legacy_files", exported_files(as_artifacts(stored)))
     packages = inventory.legacy_inventory(snapshot.package_files)
     delivery.report("legacy_inventory", packages, ["folder", "package_name"], free_text=["description"])
     delivery.warnings("legacy_problems", _unparsed(files).union(_without_text(stored)))
 
-    copies = _copies(files).select("instance_id", F.col("path").alias("package_path"), F.col("text").alias("xml"), "parsed")
-    return Export(files, packages.join(copies, ["instance_id", "package_path"], "left").fillna(False, ["parsed"]))
+    key = ["instance_id", "package_path"]
+    copies = _copies(files).select("instance_id", "path", "text", "parsed").toDF(*key, "xml", "parsed")
+    return Export(files, packages.join(copies, key, "left").fillna(False, ["parsed"]))
 
 
 def export_disk_files(snapshot: Snapshot, delivery: Delivery, extra_roots: Sequence[str] = ()) -> Export:
-    """Export the files below the default roots, the given ones and the folders that jobs use."""
+    """Export the files below the default roots, the given ones and the folders that jobs use.
+
+    To search real folder trees, add them to the snapshot with ``sources.folders.with_folders``.
+    """
     configured = [*disks.DEFAULT_SCAN_ROOTS, *(root.rstrip(SEPARATOR) for root in extra_roots)]
     # A root cut from a shell command can hold a secret, so the roots are not part of the delivery.
     roots = materialize(disks.scan_roots(snapshot.instances, snapshot.jobs, configured))
     found = disks.files_below_roots(snapshot.package_files, roots)
-    files = delivery.files("disk_files", exported_files(as_artifacts(found)).withColumn("rel_path", without_drive("path")))
+    files = exported_files(as_artifacts(found)).withColumn("rel_path", without_drive("path"))
+    files = _deliver_files(delivery, "disk_files", files)
     delivery.warnings("disk_problems", _unparsed(files).union(_without_text(found)))
     listing = _copies(files).select(
         "instance_id", "path", "rel_path", extension("path").alias("extension"), "size_bytes", "text", "parsed"
@@ -163,12 +149,17 @@ def export_disk_files(snapshot: Snapshot, delivery: Delivery, extra_roots: Seque
 
 def export_configs(snapshot: Snapshot, delivery: Delivery) -> Export:
     """Export the ETL-related configuration files of the standard places."""
-    copies = disks.etl_configs(snapshot.package_files).select(
-        *ARTIFACT_KEY, file_name("path").alias("file_name"), "size_bytes", redacted("text").alias("text")
+    copies = disks.etl_configs(snapshot.package_files).withColumns(
+        {
+            "kind": F.lit(CONFIG),
+            "file_name": file_name("path"),
+            "parsed": F.lit(None).cast("boolean"),
+            "text": redacted("text"),
+        }
     )
-    files = delivery.files("config_files", copies)
+    files = _deliver_files(delivery, "config_files", copies)
     delivery.warnings("config_problems", _without_text(disks.config_candidates(snapshot.package_files)))
-    return Export(files, files.drop("origin"))
+    return Export(files, files.select("instance_id", "path", "file_name", "size_bytes", "text"))
 
 
 def export_job_steps(snapshot: Snapshot, delivery: Delivery) -> DataFrame:
@@ -192,6 +183,30 @@ def export_sql_scripts(snapshot: Snapshot, delivery: Delivery) -> DataFrame:
     return blocks
 
 
+def _deliver_files(delivery: Delivery, name: str, files: DataFrame) -> DataFrame:
+    return delivery.files(name, files.withColumn("text_bytes", F.octet_length("text")))
+
+
+def _summary(snapshot: Snapshot, file_tables: Sequence[DataFrame]) -> DataFrame:
+    files = empty_table(snapshot.spark, "instance_id bigint, kind string, parsed boolean, text_bytes int")
+    files = reduce(DataFrame.union, (table.select(*files.columns) for table in file_tables), files)
+    is_copy = F.col("kind") == COPY
+    figures = {
+        "artifacts": F.count_if(is_copy),
+        "packages": F.count_if(is_copy & F.col("parsed").isNotNull()),
+        "unparsed_packages": F.count_if(is_copy & ~F.col("parsed")),
+        "sql_files": F.count_if(F.col("kind") == "sql"),
+        "connection_files": F.count_if(F.col("kind") == "connections"),
+        "dataflow_files": F.count_if(F.col("kind") == "dataflows"),
+        "script_files": F.count_if(F.col("kind") == "scripts"),
+        "config_files": F.count_if(F.col("kind") == CONFIG),
+        "files": F.count("*"),
+        "text_bytes": F.sum("text_bytes"),
+    }
+    per_instance = files.groupBy("instance_id").agg(*(figure.alias(name) for name, figure in figures.items()))
+    return snapshot.instances.select("instance_id").join(per_instance, "instance_id", "left").fillna(0)
+
+
 def _copies(files: DataFrame) -> DataFrame:
     return files.where(F.col("kind") == COPY)
 

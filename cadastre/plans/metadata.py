@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from enum import IntEnum
 from functools import partial, reduce
 
@@ -20,6 +20,7 @@ from cadastre.sinks import filesystem
 from cadastre.sinks.delivery import Delivery
 from cadastre.sinks.scratch import materialize
 from cadastre.sinks.store import Store, Table
+from cadastre.sources.schemas import DATABASE_KEY
 from cadastre.sources.snapshot import Snapshot
 
 EXTRACT = [*PLACE, "report"]
@@ -57,107 +58,153 @@ class Report:
 
 
 VERSION = Report(
-    "version_census", "Version", Level.INSTANCE,
+    "version_census",
+    "Version",
+    Level.INSTANCE,
     lambda catalog: instance_reports.version_census(catalog.snapshot.instances),
 )
 
 REPORTS = (
     Report(
-        "server_config", "Server Config", Level.INSTANCE,
+        "server_config",
+        "Server Config",
+        Level.INSTANCE,
         lambda catalog: instance_reports.server_config(catalog.snapshot.instances, catalog.snapshot.databases),
     ),
     Report(
-        "linked_servers", "Linked Servers", Level.INSTANCE,
+        "linked_servers",
+        "Linked Servers",
+        Level.INSTANCE,
         lambda catalog: instance_reports.linked_servers(catalog.snapshot.instances),
-        order=["name"], free_text=["data_source"],
+        order=["name"],
+        free_text=["data_source"],
     ),
     Report(
-        "job_step_schedules", "SQL Agent Jobs", Level.INSTANCE,
+        "job_step_schedules",
+        "SQL Agent Jobs",
+        Level.INSTANCE,
         lambda catalog: job_step_schedules(catalog.snapshot.jobs),
-        order=["job_name", "step_id"], free_text=["job_description", "step_command"],
+        order=["job_name", "step_id"],
+        free_text=["job_description", "step_command"],
     ),
     Report(
-        "server_logins", "Server Logins", Level.INSTANCE,
+        "server_logins",
+        "Server Logins",
+        Level.INSTANCE,
         lambda catalog: instance_reports.server_logins(catalog.snapshot.instances),
         order=["name"],
     ),
     Report(
-        "database_summary", "Database Summary", Level.INSTANCE,
+        "database_summary",
+        "Database Summary",
+        Level.INSTANCE,
         lambda catalog: instance_reports.database_summary(catalog.snapshot.databases),
         order=["database_name"],
     ),
     Report(
-        "database_principals", "DB Principals", Level.DATABASE, database_reports.database_principals,
+        "database_principals",
+        "DB Principals",
+        Level.DATABASE,
+        database_reports.database_principals,
         order=["type_desc", "name"],
     ),
     Report(
-        "role_members", "Role Members", Level.DATABASE, database_reports.role_members,
+        "role_members",
+        "Role Members",
+        Level.DATABASE,
+        database_reports.role_members,
         order=["role_name", "member_name"],
     ),
     Report(
-        "principal_permissions", "Permissions", Level.DATABASE, database_reports.principal_permissions,
+        "principal_permissions",
+        "Permissions",
+        Level.DATABASE,
+        database_reports.principal_permissions,
         order=["principal", "permission_name"],
     ),
+    Report("object_summary", "Object Summary", Level.DATABASE, database_reports.object_summary, order=["type_desc"]),
     Report(
-        "object_summary", "Object Summary", Level.DATABASE, database_reports.object_summary,
-        order=["type_desc"],
-    ),
-    Report(
-        "data_dictionary", "Tables+Columns", Level.SCHEMA, schema_reports.data_dictionary,
-        order=["table_name", "column_id"], free_text=["default_value", "column_description"],
+        "data_dictionary",
+        "Tables+Columns",
+        Level.SCHEMA,
+        schema_reports.data_dictionary,
+        order=["table_name", "column_id"],
+        free_text=["default_value", "column_description"],
     ),
+    Report("primary_keys", "Primary Keys", Level.SCHEMA, schema_reports.primary_keys, order=["table_name", "position"]),
+    Report("tables_without_pk", "No-PK Tables", Level.SCHEMA, schema_reports.tables_without_pk, order=["-row_count"]),
     Report(
-        "primary_keys", "Primary Keys", Level.SCHEMA, schema_reports.primary_keys,
-        order=["table_name", "position"],
-    ),
-    Report(
-        "tables_without_pk", "No-PK Tables", Level.SCHEMA, schema_reports.tables_without_pk,
-        order=["-row_count"],
-    ),
-    Report(
-        "foreign_keys", "Foreign Keys", Level.SCHEMA, schema_reports.foreign_keys,
+        "foreign_keys",
+        "Foreign Keys",
+        Level.SCHEMA,
+        schema_reports.foreign_keys,
         order=["child_table", "fk_name", "position"],
     ),
     Report(
-        "index_definitions", "Indexes", Level.SCHEMA, schema_reports.index_definitions,
-        order=["table_name", "index_name"], free_text=["filter_definition"],
-    ),
-    Report(
-        "check_constraints", "Check Constraints", Level.SCHEMA, schema_reports.check_constraints,
-        order=["table_name", "constraint_name"], free_text=["definition"],
+        "index_definitions",
+        "Indexes",
+        Level.SCHEMA,
+        schema_reports.index_definitions,
+        order=["table_name", "index_name"],
+        free_text=["filter_definition"],
     ),
     Report(
-        "procedure_code", "SP Code", Level.SCHEMA, partial(schema_reports.module_code, types=[PROCEDURE]),
-        order=["object_name"], free_text=["definition"],
+        "check_constraints",
+        "Check Constraints",
+        Level.SCHEMA,
+        schema_reports.check_constraints,
+        order=["table_name", "constraint_name"],
+        free_text=["definition"],
     ),
     Report(
-        "function_code", "Function Code", Level.SCHEMA, partial(schema_reports.module_code, types=FUNCTIONS),
-        order=["object_name"], free_text=["definition"],
+        "procedure_code",
+        "SP Code",
+        Level.SCHEMA,
+        partial(schema_reports.module_code, types=[PROCEDURE]),
+        order=["object_name"],
+        free_text=["definition"],
     ),
     Report(
-        "trigger_code", "Trigger Code", Level.SCHEMA, schema_reports.trigger_code,
-        order=["table_name", "trigger_name"], free_text=["definition"],
+        "function_code",
+        "Function Code",
+        Level.SCHEMA,
+        partial(schema_reports.module_code, types=FUNCTIONS),
+        order=["object_name"],
+        free_text=["definition"],
     ),
     Report(
-        "view_code", "View Code", Level.SCHEMA, partial(schema_reports.module_code, types=[VIEW]),
-        order=["object_name"], free_text=["definition"],
+        "trigger_code",
+        "Trigger Code",
+        Level.SCHEMA,
+        schema_reports.trigger_code,
+        order=["table_name", "trigger_name"],
+        free_text=["definition"],
     ),
     Report(
-        "table_sizes", "Table Sizes", Level.SCHEMA, schema_reports.table_sizes,
-        order=["-total_mb"],
+        "view_code",
+        "View Code",
+        Level.SCHEMA,
+        partial(schema_reports.module_code, types=[VIEW]),
+        order=["object_name"],
+        free_text=["definition"],
     ),
+    Report("table_sizes", "Table Sizes", Level.SCHEMA, schema_reports.table_sizes, order=["-total_mb"]),
     Report(
-        "extended_properties", "Extended Properties", Level.SCHEMA, schema_reports.extended_properties,
-        order=["object_name", "minor_id"], free_text=["property_value"],
+        "extended_properties",
+        "Extended Properties",
+        Level.SCHEMA,
+        schema_reports.extended_properties,
+        order=["object_name", "minor_id"],
+        free_text=["property_value"],
     ),
     Report(
-        "object_dependencies", "Dependencies", Level.SCHEMA, schema_reports.object_dependencies,
+        "object_dependencies",
+        "Dependencies",
+        Level.SCHEMA,
+        schema_reports.object_dependencies,
         order=["referencing_schema", "referencing_object", "referenced_schema", "referenced_object"],
     ),
-    Report(
-        "user_types", "User Types", Level.SCHEMA, schema_reports.user_types,
-        order=["type_name"],
-    ),
+    Report("user_types", "User Types", Level.SCHEMA, schema_reports.user_types, order=["type_name"]),
 )
 
 
@@ -209,17 +256,16 @@ def _deliver(report: Report, catalog: Catalog, delivery: Delivery, extracts: Dat
 
 def _narrowed(catalog: Catalog, extracts: DataFrame) -> Catalog:
     """The catalog without the databases and schemas for which no extract is due."""
-    due = materialize(catalog.databases.join(extracts, Level.DATABASE.place, "left_semi").select("instance_id", "database_id"))
+    due = materialize(catalog.databases.join(extracts, Level.DATABASE.place, "left_semi").select(*DATABASE_KEY))
 
     def read_table(name: str) -> DataFrame:
         table = catalog.snapshot.table(name)
-        return table.join(due, due.columns, "left_semi") if name.startswith("db_") else table
+        return table.join(due, DATABASE_KEY, "left_semi") if name.startswith("db_") else table
 
     schemas = materialize(catalog.schemas.join(extracts, Level.SCHEMA.place, "left_semi"))
-    return replace(
-        catalog,
+    return Catalog(
         snapshot=Snapshot(catalog.snapshot.spark, read_table),
-        databases=catalog.databases.join(due, due.columns, "left_semi"),
+        databases=catalog.databases.join(due, DATABASE_KEY, "left_semi"),
         schemas=schemas,
         candidate_schemas=schemas,
     )

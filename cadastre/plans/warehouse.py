@@ -91,7 +91,9 @@ class CustomerLoads:
 class CustomerDimension:
     """Keeps every version of every customer, with the period in which it was valid."""
 
-    CHANGES = Table("changes", "buffer_id bigint, customer_id bigint, load_date timestamp_ntz, full_name string, email string")
+    CHANGES = Table(
+        "changes", "buffer_id bigint, customer_id bigint, load_date timestamp_ntz, full_name string, email string"
+    )
     VERSIONS = Table(
         "versions",
         "customer_id bigint, version_no int, full_name string, email string, "

@@ -11,7 +11,9 @@ from cadastre.queries.common import open_catalog
 from cadastre.sources.snapshot import Snapshot
 
 
-def discover_scope(spark: SparkSession, source: str, databases: str | None = None, schemas: str | None = None) -> DataFrame:
+def discover_scope(
+    spark: SparkSession, source: str, databases: str | None = None, schemas: str | None = None
+) -> DataFrame:
     """The databases and schemas that a collection covers, by discovery or by comma-separated lists."""
     return scope_listing(open_catalog(spark, source, Scope.parse(databases, schemas)))
 

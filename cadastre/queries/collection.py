@@ -55,7 +55,8 @@ def resume_collection(spark: SparkSession, source: str, output: str | None = Non
 def export_etl(spark: SparkSession, source: str, output: str | None = None, scan_roots: str | None = None) -> DataFrame:
     """Export the settings, jobs and packages of all three stores, and count them per instance."""
     with delivering(spark, "export_etl", source, output, scan_roots=scan_roots) as delivery:
-        return etl.export_etl(Snapshot.open(spark, source), delivery, split_list(scan_roots))
+        summary = etl.export_etl(Snapshot.open(spark, source), delivery, split_list(scan_roots))
+        return summary.drop("files", "text_bytes")
 
 
 def export_catalog_projects(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

@@ -17,8 +17,9 @@ BY_PATH = ("origin", "path")
 
 def redact_artifacts(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Write every artifact redacted by the standard rules, and count what they replaced."""
+    artifacts = secrets.redact_artifacts(all_artifacts(Snapshot.open(spark, source)))
     with delivering(spark, "redact_artifacts", source, output) as delivery:
-        return delivery.table("artifacts", secrets.redact_artifacts(all_artifacts(Snapshot.open(spark, source))), BY_PATH)
+        return delivery.table("artifacts", artifacts, BY_PATH)
 
 
 def redact_packages_safely(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

@@ -1,7 +1,8 @@
 """The queries restated in DuckDB's SQL, as an independent check of their results.
 
 A file is named for the query that it restates. It reads the snapshot's tables by their names, and
-may read any other file here or in ``shared/`` by its name, like a view.
+may read any other file here or in ``shared/`` by its name, like a view. A comment of the form
+``-- Reads A in place of B.`` exchanges one such file for another throughout the statement.
 """
 
 from __future__ import annotations
@@ -21,7 +22,8 @@ def names() -> list[str]:
 
 def statement(name: str) -> str:
     """A query's SQL, with the files that it reads as common table expressions."""
-    texts = _texts()
+    exchanges = re.findall(r"-- Reads (\w+) in place of (\w+)\.", _texts()[name])
+    texts = _texts() | {usual: _texts()[other] for other, usual in exchanges}
     reads: dict[str, list[str]] = {}
     unvisited = [name]
     while unvisited:

@@ -7,4 +7,5 @@ SELECT instance_id, job_id, coalesce(t.step_id, 0) AS step_id, coalesce(s.schedu
        freq_interval, freq_subday_type, freq_subday_interval, active_start_time
 FROM agent_jobs j
 LEFT JOIN steps_of_jobs t USING (instance_id, job_id)
-LEFT JOIN (SELECT instance_id, job_id, unnest(schedules, recursive := true) FROM agent_jobs) s USING (instance_id, job_id)
+LEFT JOIN (SELECT instance_id, job_id, unnest(schedules, recursive := true) FROM agent_jobs) s
+    USING (instance_id, job_id)

@@ -67,7 +67,9 @@ def load_staging_buffer(spark: SparkSession, source: str, output: str | None = N
     return loads.import_log()
 
 
-def customer_dimension_merge(spark: SparkSession, source: str, output: str | None = None, load_no: int = 1) -> DataFrame:
+def customer_dimension_merge(
+    spark: SparkSession, source: str, output: str | None = None, load_no: int = 1
+) -> DataFrame:
     """Build the versioned customer dimension from the processed records, then merge the new ones."""
     buffer = Snapshot.open(spark, source).staging_buffer
     dimension = CustomerDimension(spark, output_folder(spark, output))

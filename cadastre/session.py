@@ -24,6 +24,7 @@ def build_session(app_name: str = "cadastre") -> SparkSession:
     builder = (
         SparkSession.builder.appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
     )
     return apply_defaults(builder.getOrCreate())

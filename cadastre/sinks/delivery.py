@@ -15,6 +15,7 @@ from cadastre.functions.redaction import STRICT_RULES, redacted
 from cadastre.sinks import filesystem, reports
 from cadastre.sinks.loose_files import write_loose_files
 from cadastre.sinks.steps import Outcome, Step, StepsFailed, describe, run_steps
+from cadastre.sources.snapshot import empty_table
 
 logger = logging.getLogger(__name__)
 
@@ -87,8 +88,14 @@ class Delivery:
 
     def table(self, name: str, rows: DataFrame, order: Sequence[str] = ()) -> DataFrame:
         """Write a table and return it as read back."""
-        path = self.publish(name, lambda pending: reports.write_table(rows, pending, order))
-        return reports.read_table(self.spark, path, rows.schema)
+
+        def write(pending: str) -> None:
+            reports.write_table(rows, pending, order)
+            if all(entry.startswith("_") for entry in filesystem.list_names(self.spark, pending)):
+                # Without a file, readers could not learn the columns of an empty table.
+                empty_table(self.spark, rows.schema).write.mode("append").parquet(pending)
+
+        return reports.read_table(self.spark, self.publish(name, write), rows.schema)
 
     def report(self, name: str, rows: DataFrame, order: Sequence[str] = (), free_text: Iterable[str] = ()) -> DataFrame:
         """Like :meth:`table`, with the ``free_text`` columns redacted and, if browsable, as CSV too."""

@@ -39,12 +39,6 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Remove a folder that this run has made under a random name. Nothing else is ever removed."""
-    system, location = _resolve(spark, path)
-    system.delete(location, True)
-
-
 def arrow_uri(spark: SparkSession, path: str) -> str:
     """The absolute URI under which ``pyarrow.fs`` finds a path of Spark's."""
     system, location = _resolve(spark, path)
@@ -88,21 +82,30 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+@contextmanager
+def own_path(spark: SparkSession, folder: str, purpose: str) -> Iterator[str]:
+    """Yield a new, randomly named path in a folder, and remove whatever is at it afterwards.
+
+    This is the only way in which the library removes anything.
+    """
+    path = join(folder, f"{purpose}-{uuid.uuid4().hex}")
+    system, location = _resolve(spark, path)
+    try:
+        yield path
+    finally:
+        system.delete(location, True)
+
+
 @contextmanager
 def publishing(spark: SparkSession, path: str) -> Iterator[str]:
     """Yield a new sibling of ``path`` to write to, and rename it to ``path`` on success.
 
-    Readers thus see an output whole or not at all, and nothing that exists is replaced. After a
-    failure only the sibling made here is removed.
+    Readers thus see an output whole or not at all, and nothing that exists is replaced.
     """
     system, target = _resolve(spark, path)
-    pending = join(target.getParent().toString(), f"pending-{uuid.uuid4().hex}")
-    try:
+    with own_path(spark, target.getParent().toString(), "pending") as pending:
         yield pending
         if system.exists(target):
             raise FileExistsError(f"{path} exists already and is not replaced")
         if not system.rename(_hadoop_path(spark, pending), target):
             raise OSError(f"could not rename {pending} to {path}")
-    except Exception:
-        remove_own_folder(spark, pending)
-        raise

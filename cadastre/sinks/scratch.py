@@ -52,13 +52,12 @@ def temporary(spark: SparkSession) -> Iterator[None]:
 
     Results are lazy and may read those tables, so they have to be written out within the block.
     """
-    folder = new_folder(spark, "run")
-    _temporary_roots.append(folder)
-    try:
-        yield
-    finally:
-        _temporary_roots.remove(folder)
-        filesystem.remove_own_folder(spark, folder)
+    with filesystem.own_path(spark, _root(spark), "run") as folder:
+        _temporary_roots.append(folder)
+        try:
+            yield
+        finally:
+            _temporary_roots.pop()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

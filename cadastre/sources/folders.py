@@ -8,12 +8,14 @@ trees at a time, so that no single task has to walk a whole tree.
 from __future__ import annotations
 
 import logging
+import sys
 from collections.abc import Iterable, Iterator
 from functools import reduce
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,9 +24,12 @@ from cadastre.sinks import filesystem
 from cadastre.sinks.scratch import materialize_counting
 from cadastre.sources.artifacts import DISK
 from cadastre.sources.schemas import TABLES
-from cadastre.sources.snapshot import empty_table
+from cadastre.sources.snapshot import Snapshot, empty_table
 
-log = logging.getLogger(__name__)
+# Tasks carry this module's code with them, so executors need not have the library installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+logger = logging.getLogger(__name__)
 
 ETL_EXTENSIONS = ("dtsx", "dtsconfig", "params", "config")
 ENTRY_SCHEMA = "instance_id bigint, uri string, windows_path string, relative_path string, kind string"
@@ -38,66 +43,41 @@ class Mount(NamedTuple):
     location: str
 
 
+def with_folders(snapshot: Snapshot, mounts: Iterable[Mount]) -> Snapshot:
+    """The snapshot with the files below the mounts among its ``package_files``."""
+    return snapshot.replacing(package_files=snapshot.package_files.unionByName(read_folders(snapshot.spark, mounts)))
+
+
 def read_folders(spark: SparkSession, mounts: Iterable[Mount]) -> DataFrame:
     """The ETL files below the mounts. A file that cannot be read has null content.
 
     Missing mounts and folders that cannot be listed are logged and skipped.
     """
-
-    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for folder in batch.to_pylist():
-                system, root = FileSystem.from_uri(folder["uri"])
-                try:
-                    entries = [
-                        dict(
-                            folder,
-                            relative_path=f"{folder['relative_path']}/{entry.base_name}",
-                            kind="folder" if entry.type == FileType.Directory else "file",
-                        )
-                        for entry in system.get_file_info(FileSelector(root + folder["relative_path"]))
-                    ]
-                except OSError:
-                    entries = [dict(folder, kind="unlistable")]
-                yield pa.RecordBatch.from_pylist(entries, batch.schema)
-
-    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            systems = {uri: FileSystem.from_uri(uri) for uri in batch["uri"].unique().to_pylist()}
-            for row, file in enumerate(batch.to_pylist()):
-                system, root = systems[file["uri"]]
-                try:
-                    with system.open_input_stream(root + file["relative_path"], compression=None) as stream:
-                        content = stream.read()
-                except OSError:
-                    content = None
-                yield batch.slice(row, 1).append_column("content", pa.array([content], pa.binary()))
-
     roots = []
     for mount in mounts:
         if filesystem.is_folder(spark, mount.location):
             uri = filesystem.arrow_uri(spark, mount.location)
             roots.append((mount.instance_id, uri, mount.windows_path.rstrip(SEPARATOR), "", "folder"))
         else:
-            log.warning("Skipping %s: no such folder", mount.location)
+            logger.warning("Skipping %s: no such folder", mount.location)
 
     # Rows are tiny and their work is not, so tasks are counted by cores rather than by bytes.
     tasks = spark.sparkContext.defaultParallelism
     is_folder = F.col("kind") == "folder"
     levels, folders_left = [spark.createDataFrame(roots, ENTRY_SCHEMA)], len(roots)
     while folders_left:
-        listing = levels[-1].where(is_folder).repartition(tasks).mapInArrow(list_folders, ENTRY_SCHEMA)
+        listing = levels[-1].where(is_folder).repartition(tasks).mapInArrow(_list_folders, ENTRY_SCHEMA)
         level, folders_left = materialize_counting(listing, is_folder)
         levels.append(level)
     entries = reduce(DataFrame.unionByName, levels)
     if unlistable := entries.where(F.col("kind") == "unlistable").count():
-        log.warning("Skipping %d folders that cannot be listed", unlistable)
+        logger.warning("Skipping %d folders that cannot be listed", unlistable)
 
     path = F.concat("windows_path", F.translate("relative_path", "/", SEPARATOR))
     files = (
         entries.where((F.col("kind") == "file") & extension(path).isin(*ETL_EXTENSIONS))
         .repartition(tasks)
-        .mapInArrow(read_files, f"{ENTRY_SCHEMA}, content binary")
+        .mapInArrow(_read_files, f"{ENTRY_SCHEMA}, content binary")
         .select(
             "instance_id",
             F.lit(DISK).alias("store"),
@@ -107,3 +87,34 @@ def read_folders(spark: SparkSession, mounts: Iterable[Mount]) -> DataFrame:
         )
     )
     return empty_table(spark, TABLES["package_files"]).unionByName(files, allowMissingColumns=True)
+
+
+def _list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for folder in batch.to_pylist():
+            system, root = FileSystem.from_uri(folder["uri"])
+            try:
+                entries = [
+                    dict(
+                        folder,
+                        relative_path=f"{folder['relative_path']}/{entry.base_name}",
+                        kind="folder" if entry.type == FileType.Directory else "file",
+                    )
+                    for entry in system.get_file_info(FileSelector(root + folder["relative_path"]))
+                ]
+            except OSError:
+                entries = [dict(folder, kind="unlistable")]
+            yield pa.RecordBatch.from_pylist(entries, batch.schema)
+
+
+def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        systems = {uri: FileSystem.from_uri(uri) for uri in batch["uri"].unique().to_pylist()}
+        for row, file in enumerate(batch.to_pylist()):
+            system, root = systems[file["uri"]]
+            try:
+                with system.open_input_stream(root + file["relative_path"], compression=None) as stream:
+                    content = stream.read()
+            except OSError:
+                content = None
+            yield batch.slice(row, 1).append_column("content", pa.array([content], pa.binary()))

@@ -6,13 +6,14 @@ from collections.abc import Callable
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from cadastre.session import apply_defaults
 from cadastre.sinks import filesystem
 from cadastre.sources.schemas import TABLES
 
 
-def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table without rows that Catalyst knows to be empty, so that joins with it vanish."""
     return spark.createDataFrame([], schema).limit(0)
 

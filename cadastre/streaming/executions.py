@@ -52,7 +52,9 @@ class LoadSessions(MergingStream):
         # Starts within one half hour of the clock are always in one session. Merging those first
         # leaves at most 48 rows per day and instance, however busy the instance is.
         half_hours = fresh.groupBy("instance_id", floor_to(F.unix_micros("start_time"), SESSION_GAP_MICROS)).agg(
-            F.min("start_time").alias("first_start"), F.max("start_time").alias("last_start"), F.count("*").alias("starts")
+            F.min("start_time").alias("first_start"),
+            F.max("start_time").alias("last_start"),
+            F.count("*").alias("starts"),
         )
         stored = self.store.read(self.SESSIONS, among=fresh.select("instance_id"))
         write(self.SESSIONS, _united(stored.unionByName(half_hours.select(*stored.columns))))
@@ -65,8 +67,9 @@ def _united(bursts: DataFrame) -> DataFrame:
     """Bursts that overlap or follow each other within the gap, as one."""
     in_time = Window.partitionBy("instance_id").orderBy("first_start", "last_start")
     busy_until = F.max("last_start").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    pause = F.unix_micros("first_start") - F.unix_micros(busy_until)
     return (
-        bursts.withColumn("follows_pause", F.unix_micros("first_start") - F.unix_micros(busy_until) > SESSION_GAP_MICROS)
+        bursts.withColumn("follows_pause", pause > SESSION_GAP_MICROS)
         .withColumn("session", F.count_if("follows_pause").over(in_time))
         .groupBy("instance_id", "session")
         .agg(

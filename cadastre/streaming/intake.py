@@ -24,7 +24,10 @@ class PackageIntake(AppendingStream):
     """
 
     source_table = "package_files"
-    schema = "instance_id bigint, origin string, path string, fingerprint string, elements bigint, text string, status string"
+    schema = (
+        "instance_id bigint, origin string, path string, fingerprint string, elements bigint, text string, "
+        "status string"
+    )
     split_by = "status"
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -47,7 +50,8 @@ class PackageIntake(AppendingStream):
 
     def artifacts(self) -> DataFrame:
         """The redacted copies of the files that were accepted."""
-        return self.appended().where(F.col("status").isin("parsed", "other")).select(*ARTIFACT_KEY, "fingerprint", "text")
+        accepted = self.appended().where(F.col("status").isin("parsed", "other"))
+        return accepted.select(*ARTIFACT_KEY, "fingerprint", "text")
 
     def quarantine(self) -> DataFrame:
         """The files that were set aside, with the ``reason`` and any text, redacted."""

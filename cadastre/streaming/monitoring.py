@@ -58,7 +58,9 @@ class StalledExtracts(MergingStream):
     EXTRACT = (*RUN_KEY, "label")
     LINES = Table("lines", f"{LINE_KEY_SCHEMA}, label string, event string, logged_at timestamp_ntz")
     ALERTS = Table(
-        "alerts", f"{LINE_KEY_SCHEMA}, label string, started_at timestamp_ntz, state string, seconds bigint", key=LINE_KEY
+        "alerts",
+        f"{LINE_KEY_SCHEMA}, label string, started_at timestamp_ntz, state string, seconds bigint",
+        key=LINE_KEY,
     )
 
     source_table = "run_log"
@@ -68,7 +70,7 @@ class StalledExtracts(MergingStream):
         lines = extract_lines(rows).select(*LINE_KEY, "label", "event", "logged_at")
         fresh = write(self.LINES, self.unseen(lines, self.LINES, LINE_KEY, "logged_at"))
         earlier = self.store.read(self.LINES, among=fresh.select(*self.EXTRACT))
-        history = earlier.withColumn("is_earlier", F.lit(True)).unionByName(fresh.withColumn("is_earlier", F.lit(False)))
+        history = earlier.withColumn("is_earlier", F.lit(True)).union(fresh.withColumn("is_earlier", F.lit(False)))
 
         outcome = F.when(F.col("event") != START, F.struct("event", "logged_at"))
         seconds = (F.col("outcome.logged_at") - F.col("logged_at")).cast("bigint")

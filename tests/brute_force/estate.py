@@ -21,6 +21,10 @@ def project_of(project):
     return values(project, "instance_id", "project_id", "folder_name", "name")
 
 
+def step_of(job, step):
+    return job["instance_id"], job["job_id"], step["step_id"]
+
+
 def object_of(row, id_column="object_id"):
     return values(row, "instance_id", "database_id", id_column)
 
@@ -70,7 +74,8 @@ class Inputs:
 
     @cached_property
     def artifacts(self):
-        return [file for file in self.stored_files if file.text] + [file for *_, files in self.projects for file in files]
+        deployed = [file for *_, files in self.projects for file in files]
+        return [file for file in self.stored_files if file.text] + deployed
 
     @cached_property
     def packages(self):
@@ -187,11 +192,14 @@ class Expected(Inputs):
     def unexported_packages(self):
         for project, members, _ in self.projects:
             for entry in (project["packages"] or []) if members is None else []:
-                yield *project_of(project), *values(entry, "name", "package_format_version", "version_build", "description")
+                details = values(entry, "name", "package_format_version", "version_build", "description")
+                yield *project_of(project), *details
 
     def export_legacy_packages(self):
         files = {(file.instance_id, file.path): file for file in self.stored_files if file.origin == "legacy"}
-        return [(*row, redact(files[row[:2]].text), bool(files[row[:2]].ids)) for row in self.stated("legacy_inventory")]
+        return [
+            (*row, redact(files[row[:2]].text), bool(files[row[:2]].ids)) for row in self.stated("legacy_inventory")
+        ]
 
     def export_disk_files(self):
         for file in self.scanned_files:
@@ -226,19 +234,21 @@ class Expected(Inputs):
             report_rows[instance_id] += count
         for row, (instance_id, artifacts, packages, *_) in zip(self.rows("sql_instances"), self.export_etl()):
             databases, schemas = places[instance_id, 1], places[instance_id, 2]
-            reports = 5 + 4 * databases + 14 * schemas
-            yield instance_id, row["server_name"], databases, schemas, reports, report_rows[instance_id], artifacts, packages
+            reports = 5 + 4 * databases + 14 * schemas, report_rows[instance_id]
+            yield instance_id, row["server_name"], databases, schemas, *reports, artifacts, packages
 
     def tsql_job_script(self):
         positions, rule = Counter(), "-- " + "=" * 44
-        for job, step in sorted(self.steps, key=lambda pair: (fold(pair[0]["name"]), pair[0]["job_id"], pair[1]["step_id"])):
+        for job, step in sorted(
+            self.steps, key=lambda pair: (fold(pair[0]["name"]), pair[0]["job_id"], pair[1]["step_id"])
+        ):
             command = step["command"] or ""
             if fold(step["subsystem"]) == "tsql" and len(command.rstrip(" ")) > 10:
                 positions[job["instance_id"]] += 1
                 flat = re.sub("[\r\n]", " ", command).strip(SPACE)
                 names = f"-- Job: {job['name'].strip(SPACE)}", f"-- Step: {(step['step_name'] or '').strip(SPACE)}"
                 block = "\r\n".join([rule, *names, rule, redact(flat)])
-                yield job["instance_id"], job["job_id"], step["step_id"], positions[job["instance_id"]], command, flat, block
+                yield *step_of(job, step), positions[job["instance_id"]], command, flat, block
 
     def job_package_links(self):
         paths = defaultdict(list)
@@ -249,9 +259,10 @@ class Expected(Inputs):
             written = switch and argument(step["command"][switch.end() :])
             if written and fold(step["subsystem"]) in ("ssis", "cmdexec", "powershell"):
                 origin = {"file": "disk", "sql": "legacy", "isserver": "catalog"}[switch[1].lower()]
-                prefix = {"disk": "", "catalog": "\\ssisdb\\", "legacy": "\\" if written.count("\\") > 1 else ""}[origin]
+                legacy_prefix = "\\" if written.count("\\") > 1 else ""
+                prefix = {"disk": "", "catalog": "\\ssisdb\\", "legacy": legacy_prefix}[origin]
                 path = min(paths[job["instance_id"], origin, fold(written).removeprefix(prefix)], default=None)
-                yield job["instance_id"], job["job_id"], step["step_id"], job["name"], job["enabled"], origin, written, path
+                yield *step_of(job, step), job["name"], job["enabled"], origin, written, path
 
     def unused_packages(self):
         callers = defaultdict(dict)

@@ -132,7 +132,8 @@ class File:
     def ids(self):
         """Each element of a package that parses with its number; otherwise empty."""
         document = parse(self.text) if self.text and self.is_package else None
-        return {element: number for number, element in enumerate(document.getElementsByTagName("*"))} if document else {}
+        elements = document.getElementsByTagName("*") if document else []
+        return {element: number for number, element in enumerate(elements)}
 
     def nodes(self):
         for element, number in self.ids.items():
@@ -146,7 +147,9 @@ class File:
         managers = [element for element in self.ids if element.localName == "ConnectionManager"]
         for manager in [one for one in managers if (one.namespaceURI or "").endswith("/SqlServer/Dts")] or managers:
             data = [child for child in manager.childNodes if child.localName == "ObjectData"][:1]
-            pairs = [pair for one in data for below in one.getElementsByTagName("*") for pair in below.attributes.items()]
+            pairs = [
+                pair for one in data for below in one.getElementsByTagName("*") for pair in below.attributes.items()
+            ]
             text, server, database = (
                 next((value for name, value in pairs if name.lower().endswith(suffix)), None)
                 for suffix in ("connectionstring", "servername", "initialcatalog")
@@ -185,7 +188,8 @@ class File:
             classes = [name for name, pattern in CLASSES.items() if re.search(pattern, created_as, re.IGNORECASE)]
             if classes and object_name(element):
                 rowset, table, command, connection = (
-                    attribute(element, name) for name in ("OpenRowset", "TableOrViewName", "SqlCommand", "ConnectionName")
+                    attribute(element, name)
+                    for name in ("OpenRowset", "TableOrViewName", "SqlCommand", "ConnectionName")
                 )
                 names = object_name(element), object_name(dataflow(element))
                 yield number, classes[0], *names, rowset, table, redact(command), connection
@@ -207,7 +211,9 @@ class File:
             name = re.sub(r"[\[\]]", "", rowset or table or "").strip(SPACE).lower()
             where = next((row[3:] for row in self.connections() if connection and row[1] == connection), (None, None))
             if name and (flow := dataflow(elements[number])):
-                ends.append((flow, kind, (*(fold(part) or "" for part in where), name if "." in name else f"dbo.{name}")))
+                ends.append(
+                    (flow, kind, (*(fold(part) or "" for part in where), name if "." in name else f"dbo.{name}"))
+                )
         return {
             source + target
             for flow, kind, source in ends

@@ -10,7 +10,8 @@ SCHEMAS = {DBO: "dbo", GUEST: "guest", SYS: "sys", STAGING: "Staging", EMPTY: "e
 INT, TEXT, CODE = 56, 231, 257
 CUSTOMERS, ORDERS, AUDIT, RAW, GUEST_TABLE, ORDER_VIEW, LOAD = 101, 102, 103, 104, 105, 106, 107
 
-PACKAGE = """<DTS:Executable xmlns:DTS="www.vendor.example/SqlServer/Dts" xmlns:SQLTask="urn:t" DTS:ObjectName="Nightly">
+PACKAGE = """<DTS:Executable xmlns:DTS="www.vendor.example/SqlServer/Dts" xmlns:SQLTask="urn:t"
+    DTS:ObjectName="Nightly">
   <DTS:ConnectionManager DTS:ObjectName="Warehouse">
     <DTS:ObjectData>
       <DTS:ConnectionManager DTS:ConnectionString="Host=h1;Password=made-up;" ServerName="H1" InitialCatalog="Shop"/>
@@ -49,7 +50,13 @@ def database(instance_id, database_id, name, **fields):
             {"user_type_id": TEXT, "system_type_id": TEXT, "schema_id": SYS, "name": "nvarchar"},
             {"user_type_id": CODE, "system_type_id": TEXT, "schema_id": DBO, "name": "Code", "is_user_defined": True},
             {"user_type_id": 258, "system_type_id": 243, "schema_id": DBO, "name": "Ids", "is_user_defined": True},
-            {"user_type_id": 259, "system_type_id": INT, "schema_id": TYPES_ONLY, "name": "Far", "is_user_defined": True},
+            {
+                "user_type_id": 259,
+                "system_type_id": INT,
+                "schema_id": TYPES_ONLY,
+                "name": "Far",
+                "is_user_defined": True,
+            },
         ],
         **fields,
     }

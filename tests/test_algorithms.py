@@ -34,14 +34,18 @@ def sample(request, spark):
 
 def test_shortest_paths(sample):
     frame, edges = sample
-    paths = [(*a, b[1], depth) for a, found in brute_force.distances(edges).items() for b, depth in found.items() if depth]
+    paths = [
+        (*a, b[1], depth) for a, found in brute_force.distances(edges).items() for b, depth in found.items() if depth
+    ]
     assert_rows(graphs.shortest_paths(frame, ["graph"]), paths)
 
 
 def test_ancestor_counts_with_finished_graphs_pruned(sample, monkeypatch):
     monkeypatch.setattr(graphs, "MIN_ROWS_TO_PRUNE", 0)
     frame, edges = sample
-    counts = Counter((*b, depth) for found in brute_force.distances(edges).values() for b, depth in found.items() if depth)
+    counts = Counter(
+        (*b, depth) for found in brute_force.distances(edges).values() for b, depth in found.items() if depth
+    )
     result = graphs.ancestor_counts(frame, ["graph"]).groupBy("graph", "node", "depth").sum("ancestors")
     assert_rows(result, [(*key, count) for key, count in counts.items()])
 
@@ -94,8 +98,12 @@ def test_similar_pairs_misses_nothing(spark, monkeypatch, threshold):
     monkeypatch.setattr(similarity, "TILE_SETS", 3)
     chance = random.Random(5)
     originals = [set(chance.sample(range(60), chance.randint(0, 25))) for _ in range(25)]
-    sets = [original ^ set(chance.sample(range(300), chance.randint(0, 4))) for original in originals for _ in range(12)]
-    frame = spark.createDataFrame([(item, list(members)) for item, members in enumerate(sets)], "item int, members array<int>")
+    sets = [
+        original ^ set(chance.sample(range(300), chance.randint(0, 4))) for original in originals for _ in range(12)
+    ]
+    frame = spark.createDataFrame(
+        [(item, list(members)) for item, members in enumerate(sets)], "item int, members array<int>"
+    )
 
     indexes = [(a, b, Fraction(len(x & y), len(x | y))) for (a, x), (b, y) in combinations(enumerate(sets), 2) if x | y]
     assert any(index == threshold for *_, index in indexes)
@@ -113,7 +121,10 @@ def test_a_sliced_scan_equals_a_plain_window(spark):
     )
     with settings(spark, UNCOALESCED):
         scanned = OrderedGroups(["key"], ["tie", "id"]).scan(
-            rows, totals={"total": F.col("amount")}, previous={"before": F.col("value")}, following={"after": F.col("value")}
+            rows,
+            totals={"total": F.col("amount")},
+            previous={"before": F.col("value")},
+            following={"after": F.col("value")},
         )
     window = Window.partitionBy("key").orderBy("tie", "id")
     expected = rows.select(

@@ -51,7 +51,13 @@ def test_versions(spark):
 
     assert_rows(
         instance_reports.version_census(table(spark, "sql_instances", rows)),
-        [(11, "2012", False), (17, "Unknown", True), (10, "Unknown", False), (10, "Unknown", False), (14, "2017", True)],
+        [
+            (11, "2012", False),
+            (17, "Unknown", True),
+            (10, "Unknown", False),
+            (10, "Unknown", False),
+            (14, "2017", True),
+        ],
         *("major", "release", "has_string_agg"),
     )
 
@@ -113,7 +119,9 @@ def test_keys(catalog):
     keyless = [("Audit", 1, 10), ("Audit", 2, 10), ("Raw", 0, None), ("CUSTOMERS", 0, None)]
     assert_rows(schema_reports.tables_without_pk(catalog), keyless, "table_name", "partition_number", "row_count")
     pairs = [("Orders", "CustomerId", "Customers", "Id"), ("Audit", "OrderId", "Orders", "Id")]
-    assert_rows(schema_reports.foreign_keys(catalog), pairs, "child_table", "fk_column", "parent_table", "parent_column")
+    assert_rows(
+        schema_reports.foreign_keys(catalog), pairs, "child_table", "fk_column", "parent_table", "parent_column"
+    )
 
 
 def test_index_columns_are_listed_in_key_order(catalog):
@@ -133,7 +141,9 @@ def test_code_reports(catalog):
 
 def test_sizes_merge_partitions_with_equal_row_counts(catalog):
     one, two = Decimal("0.13"), Decimal("0.25")
-    expected = [("Customers", 3, one, None), ("Orders", 5, two, None), ("Orders", 7, one, None), ("Audit", 10, two, None)]
+    expected = [
+        ("Customers", 3, one, None), ("Orders", 5, two, None), ("Orders", 7, one, None), ("Audit", 10, two, None)
+    ]
     assert_rows(schema_reports.table_sizes(catalog), expected, "table_name", "row_count", "total_mb", "data_mb")
 
 
@@ -168,7 +178,9 @@ def test_dependencies_resolve_level_by_level(tables):
 
 def test_impact_order_and_groups(tables, catalog):
     impact = dependencies.change_impact(tables.dependencies, tables.objects)
-    assert_rows(impact, [("Orders", 2, 2), ("Recent", 1, 1), (None, 1, 1)], "object_name", "all_dependents", "max_depth")
+    assert_rows(
+        impact, [("Orders", 2, 2), ("Recent", 1, 1), (None, 1, 1)], "object_name", "all_dependents", "max_depth"
+    )
     waves = [("Customers", 0), ("Orders", 1), ("Audit", 2), ("Raw", 0), ("CUSTOMERS", 0)]
     assert_rows(dependencies.table_load_order(catalog), waves, "table_name", "wave")
     groups = [(1, 5, "Shop", 1, 5, 2, 2), (2, 5, "SHOP", 1, 5, 2, 2), (1, 7, "ssisdb", 1, 7, 1, 1)]
@@ -181,12 +193,16 @@ def test_readiness_for_change_data_capture(catalog):
 
 
 def test_an_index_on_part_of_a_foreign_key_does_not_support_it(catalog):
-    assert_rows(assessments.unindexed_foreign_keys(catalog), [("ToOrders", 2, 20)], "fk_name", "key_columns", "child_rows")
+    assert_rows(
+        assessments.unindexed_foreign_keys(catalog), [("ToOrders", 2, 20)], "fk_name", "key_columns", "child_rows"
+    )
 
 
 def test_drift_ignores_case_and_ids(catalog):
     expected = [(2, "id", 1, "changed"), (2, "email", 1, "missing"), (2, "phone", 1, "added")]
-    assert_rows(assessments.schema_drift(catalog), expected, "instance_id", "column_name", "baseline_instance_id", "change")
+    assert_rows(
+        assessments.schema_drift(catalog), expected, "instance_id", "column_name", "baseline_instance_id", "change"
+    )
 
 
 def test_a_name_exactly_at_the_share_is_common(tables):

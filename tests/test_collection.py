@@ -3,6 +3,7 @@
 import csv
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 from cadastre import cli
@@ -35,7 +36,10 @@ def delivered(source, tmp_path_factory):
 
 def test_the_summaries_count_what_the_estate_holds(spark, source, delivered):
     assert_rows(read_table(spark, str(delivered / "runs/0001/summary")), Expected(source).collect_estate())
-    assert_rows(read_table(spark, str(delivered / "etl/runs/0001/summary")), Expected(source).export_etl())
+    exported = read_table(spark, str(delivered / "etl/runs/0001/summary"))
+    assert_rows(exported.drop("files", "text_bytes"), Expected(source).export_etl())
+    sizes = [path.stat().st_size for path in delivered.glob("etl/browse/*_files/1/**/*") if path.is_file()]
+    assert_rows(exported.where("instance_id = 1"), [(len(sizes), sum(sizes))], "files", "text_bytes")
     manifest = read_table(spark, str(delivered / "metadata/runs/0001/manifest"))
     assert_rows(manifest, tuples(sql_result(source, "collect_metadata")), *metadata.EXTRACT, "row_count")
     assert manifest.where("row_count > 0 AND NOT (report_bytes > 0 AND elapsed_s > 0)").isEmpty()
@@ -48,17 +52,16 @@ def test_every_report_reads_back_with_its_manifest_count(spark, source, delivere
     assert {report: read_table(spark, str(delivered / "metadata" / report)).count() for report in counts} == counts
 
 
-def test_no_secret_is_delivered(spark, delivered):
-    texts = [path.read_text(encoding="utf-8") for path in delivered.rglob("*.*") if path.is_file() and path.suffix not in (".crc", ".parquet")]
+def test_no_secret_is_delivered(delivered):
+    files = [path for path in delivered.rglob("*") if path.is_file()]
+    texts = [str(pq.read_table(path).to_pylist() if path.suffix == ".parquet" else path.read_bytes()) for path in files]
     assert any("***REDACTED***" in text for text in texts)
-    assert not any("made-up" in text for text in texts)
-    tables = spark.read.option("recursiveFileLookup", True)
-    for folder in {path.parents[1] for path in delivered.rglob("*.parquet")}:
-        assert "made-up" not in str(tuples(tables.parquet(str(folder)))), folder
+    assert not [path for path, text in zip(files, texts) if "made-up" in text]
 
 
 def test_browsable_output_has_a_folder_per_schema_and_real_files(delivered):
-    (path,) = (delivered / "metadata/browse/tables_without_pk/instance_id=1/database_name=Shop/schema_name=Staging").glob("*.csv")
+    report = delivered / "metadata/browse/tables_without_pk"
+    (path,) = report.glob("instance_id=1/database_name=Shop/schema_name=Staging/*.csv")
     assert [row["table_name"] for row in csv.DictReader(path.read_text().splitlines())] == ["Raw"]
     names = {path.name for path in (delivered / "etl/browse/legacy_files/2/legacy/Old/Nightly").iterdir()}
     suffixes = (".dtsx", "_connections.txt", "_sql_tasks.sql", "_script_tasks.txt", "_dataflows.txt")
@@ -72,7 +75,9 @@ def test_a_failed_report_stops_no_other_and_a_rerun_completes_it(spark, tmp_path
 
     assert cli.main(command) == 1
     first = read_table(spark, str(output / "metadata/runs/0001/manifest"))
-    assert_rows(first.where("row_count IS NULL AND error IS NOT NULL").select("report").distinct(), [("object_dependencies",)])
+    assert_rows(
+        first.where("row_count IS NULL AND error IS NOT NULL").select("report").distinct(), [("object_dependencies",)]
+    )
     assert "object_dependencies: failed" in (output / "runs/0001/run.log").read_text()
 
     write_snapshot(tmp_path / "source", **ESTATE)
@@ -86,7 +91,13 @@ def test_the_export_runs_after_a_failed_metadata_job_and_takes_further_roots(spa
     monkeypatch.setattr("cadastre.plans.estate.collect_metadata", lambda *_: 1 / 0)
 
     assert cli.main(["collect", source, str(tmp_path), "--scan-roots", "g:\\elsewhere\\", "--databases", "none"]) == 1
-    assert_rows(read_table(spark, str(tmp_path / "runs/0001/summary")), [(0, 5, 4), (0, 1, 1)], "reports", "artifacts", "packages")
+    assert_rows(
+        read_table(spark, str(tmp_path / "runs/0001/summary")),
+        [(0, 5, 4), (0, 1, 1)],
+        "reports",
+        "artifacts",
+        "packages",
+    )
 
 
 def test_lists_reach_only_their_own_levels(spark, source):
@@ -96,19 +107,25 @@ def test_lists_reach_only_their_own_levels(spark, source):
     assert len(counts) == 2 * 5 + 3 * 4 + 6 * 14
     assert counts[1, "", "", "database_summary"] == 3
     assert counts[1, "msdb", "", "object_summary"] == 1
-    assert {key: count for key, count in counts.items() if key[2] and count} == {(1, "Shop", "GUEST", "tables_without_pk"): 1}
+    filled = {key: count for key, count in counts.items() if key[2] and count}
+    assert filled == {(1, "Shop", "GUEST", "tables_without_pk"): 1}
 
 
 def test_reports_and_logs_agree_on_labels():
     for level, labels in zip(metadata.Level, (logs.INSTANCE_REPORTS, logs.DATABASE_REPORTS, logs.SCHEMA_REPORTS)):
-        assert tuple(report.label for report in (metadata.VERSION, *metadata.REPORTS) if report.level == level) == labels
+        reports = [report for report in (metadata.VERSION, *metadata.REPORTS) if report.level == level]
+        assert tuple(report.label for report in reports) == labels
 
 
 def test_a_restart_collects_only_what_the_latest_run_left(spark, tmp_path):
     done = [*logs.INSTANCE_REPORTS]
     done += [f"[{name}] {report}" for name in ("shop", "SSISDB") for report in logs.DATABASE_REPORTS]
     done += [f"[shop].[{name}] {report}" for name in ("DBO", "staging") for report in logs.SCHEMA_REPORTS]
-    left = {"Version": [], "[shop] Role Members": ["ejecutando..."], "[shop].[staging] No-PK Tables": ["ejecutando...", "ERROR: x"]}
+    left = {
+        "Version": [],
+        "[shop] Role Members": ["ejecutando..."],
+        "[shop].[staging] No-PK Tables": ["ejecutando...", "ERROR: x"],
+    }
 
     def run(outcomes, **key):
         return log(*(logged(f"[{label}] {outcome}") for label in done for outcome in outcomes.get(label, [OK])), **key)
@@ -128,7 +145,7 @@ def test_a_restart_collects_only_what_the_latest_run_left(spark, tmp_path):
     assert_rows(read_table(spark, str(output / "restart-0001/version_census")), [(1,)], "instance_id")
 
     assert collection.resume_collection(spark, source, str(output)).isEmpty()
-    assert not list((output / "restart-0002").rglob("*.parquet"))
+    assert {path.parent.name for path in (output / "restart-0002").rglob("*.parquet")} == {"pending"}
 
 
 def test_landing_sets_orphans_aside_and_replaces_only_landed_instances(spark, tmp_path):
@@ -136,11 +153,17 @@ def test_landing_sets_orphans_aside_and_replaces_only_landed_instances(spark, tm
     lost = {"database_id": 99}
     first = {name: ESTATE[name] for name in CATALOG_TABLES} | {
         "db_objects": [*ESTATE["db_objects"], samples.db_object(1, "Lost", "U", **lost)],
-        "db_columns": [*ESTATE["db_columns"], samples.column(1, 1, "Kept", **lost), *[samples.column(2, 1, "Lost")] * 2],
+        "db_columns": [
+            *ESTATE["db_columns"], samples.column(1, 1, "Kept", **lost), *[samples.column(2, 1, "Lost")] * 2
+        ],
     }
     counts = zone.land(snapshot(spark, **first)).counts.where("instance_id = 1 AND landed < rows_read")
-    assert_rows(counts, [("db_objects", 1, 18, 0, 1, 17), ("db_columns", 1, 12, 1, 1, 10), ("db_dependencies", 1, 7, 1, 0, 6)])
-    assert_rows(zone.quarantine("db_columns"), [("Lost", "its owner is not in db_objects")], "name", "quarantine_reason")
+    assert_rows(
+        counts, [("db_objects", 1, 18, 0, 1, 17), ("db_columns", 1, 12, 1, 1, 10), ("db_dependencies", 1, 7, 1, 0, 6)]
+    )
+    assert_rows(
+        zone.quarantine("db_columns"), [("Lost", "its owner is not in db_objects")], "name", "quarantine_reason"
+    )
 
     # Instance 2 comes again without any objects, and its jobs cannot be read.
     source = write_snapshot(tmp_path / "again", sql_instances=[samples.instance(2, cpu_count=64)])

@@ -18,7 +18,9 @@ def test_steps_multiply_with_schedules_and_bare_jobs_stay(spark):
 
 
 def test_a_step_can_belong_to_no_report_or_to_several(spark):
-    steps = [("tsql ", "1234567890  "), ("TSQL", "1234567890\t"), ("PowerShell", "x.ISPAC"), ("SSIS", None), (None, None)]
+    steps = [
+        ("tsql ", "1234567890  "), ("TSQL", "1234567890\t"), ("PowerShell", "x.ISPAC"), ("SSIS", None), (None, None)
+    ]
     classified = jobs.classified_steps(table(spark, "agent_jobs", [job("a", *steps)]))
     assert_rows(classified, [(2, "tsql"), (3, "package"), (3, "shell"), (4, "package")], "step_id", "report")
 
@@ -35,8 +37,12 @@ def test_script_blocks_follow_folded_job_names(spark):
 
 
 def test_jobs_add_their_folders_to_the_roots(spark):
-    commands = [r"/FILE c:\etl\a.dtsx", r'/file " F:\x\b.dtsx"', r"run G:\y\c.DTSX", "/FILE bare.dtsx", r'/FILE "H:\cut.dtsx']
-    rows = table(spark, "agent_jobs", [job("a", *(("CmdExec", command) for command in commands), ("TSQL", r"/FILE I:\a"))])
+    commands = [
+        r"/FILE c:\etl\a.dtsx", r'/file " F:\x\b.dtsx"', r"run G:\y\c.DTSX", "/FILE bare.dtsx", r'/FILE "H:\cut.dtsx'
+    ]
+    rows = table(
+        spark, "agent_jobs", [job("a", *(("CmdExec", command) for command in commands), ("TSQL", r"/FILE I:\a"))]
+    )
     roots = disks.scan_roots(table(spark, "sql_instances", [instance(1)]), rows, [r"C:\ETL"])
     assert_rows(roots, [(1, r"C:\ETL", True), (1, r"F:\x", False), (1, r"run G:\y", False)])
 
@@ -48,7 +54,9 @@ def test_settings_presence_and_exposure(spark):
 
     examined = secrets.examined_texts(tables)
     assert "made-up" not in str(tuples(examined))
-    exposure = [(1, "module", 3, 1), (1, "job_step", 3, 3), (1, "variable", 1, 1), (1, "artifact", 6, 6), (2, "artifact", 1, 1)]
+    exposure = [
+        (1, "module", 3, 1), (1, "job_step", 3, 3), (1, "variable", 1, 1), (1, "artifact", 6, 6), (2, "artifact", 1, 1)
+    ]
     assert_rows(secrets.secret_exposure(examined), exposure)
 
 
@@ -70,10 +78,14 @@ def test_history_takes_the_latest_poll_and_counts_second_boundaries(spark):
 
 def test_only_a_success_ends_a_failure_streak(spark):
     statuses = [4, 7, 4, 3, 6, None, 4, 7, 4]
-    rows = [poll(day, status, f"2025-01-0{day}", f"2025-01-0{day} 00:00:0{day}") for day, status in enumerate(statuses, 1)]
+    rows = [
+        poll(day, status, f"2025-01-0{day}", f"2025-01-0{day} 00:00:0{day}") for day, status in enumerate(statuses, 1)
+    ]
     rows += [poll(20, 7, None, package_name="NIGHTLY.DTSX "), poll(21, 2, None, package_name="other")]
     assert_rows(
-        executions.package_reliability(table(spark, "etl_executions", rows)).drop("instance_id", "folder_name", "project_name"),
+        executions.package_reliability(table(spark, "etl_executions", rows)).drop(
+            "instance_id", "folder_name", "project_name"
+        ),
         [("nightly.dtsx", 10, 3, 5, 5 / 8, 3, 5.0, utc("2025-01-09")), ("other", 1, 0, 0, None, 0, None, None)],
     )
 

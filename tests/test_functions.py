@@ -69,7 +69,9 @@ def test_only_a_true_flag_masks(spark):
 
 
 def test_decoding_agrees_with_python_on_damaged_bytes(spark):
-    bodies = random_joins([bytes([byte]) for byte in b"A\x00\x80\xa0\xbf\xc3\xd8\xdb\xdc\xdf\xe0\xed\xf0\xf4"], 1500, b"")
+    bodies = random_joins(
+        [bytes([byte]) for byte in b"A\x00\x80\xa0\xbf\xc3\xd8\xdb\xdc\xdf\xe0\xed\xf0\xf4"], 1500, b""
+    )
     contents = [mark + body for body in bodies for mark in (b"", b"\xef\xbb\xbf", b"\xff\xfe", b"\xfe\xff")]
 
     assert evaluate(spark, decoded, contents, "binary") == [decode(content) for content in contents]
@@ -108,7 +110,9 @@ def test_path_parts(spark):
 
 
 def test_numbers(spark):
-    check(spark, two_places, {1.005: Decimal("1.01"), -2.675: Decimal("-2.68"), 1e16: None, float("inf"): None}, "double")
+    check(
+        spark, two_places, {1.005: Decimal("1.01"), -2.675: Decimal("-2.68"), 1e16: None, float("inf"): None}, "double"
+    )
     check(spark, lambda pages: two_places(pages_to_mb(pages)), {16: Decimal("0.13"), 2**63 - 1: None}, "bigint")
     check(spark, lambda number: floor_to(number, 10), {-1: -10, 19: 10}, "bigint")
 

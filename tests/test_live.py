@@ -68,7 +68,9 @@ class StandIn:
 @pytest.fixture(scope="module")
 def live(spark):
     statements = {statement: (view.path, view.fields().names) for view in VIEWS for statement in view.statements()}
-    servers = spark.createDataFrame(enumerate(["old", "slow", "down"], start=1), "instance_id bigint, server_name string")
+    servers = spark.createDataFrame(
+        enumerate(["old", "slow", "down"], start=1), "instance_id bigint, server_name string"
+    )
     return read_live(servers, lambda *address: StandIn(statements, *address))
 
 
@@ -80,7 +82,9 @@ def test_flat_views_are_nested_into_the_declared_tables(spark, live):
     partitions = [{"partition_number": 1, "rows": 2**40, "allocation_units": units}]
     indexes = live.snapshot.indexes.where("instance_id = 1").orderBy("index_id")
     assert indexes.toArrow()["partitions"].to_pylist() == [partitions, None]
-    assert_rows(live.snapshot.databases.where("schemas[0].name = 'dbo'"), [(1, "Shop"), (2, "Shop")], "instance_id", "name")
+    assert_rows(
+        live.snapshot.databases.where("schemas[0].name = 'dbo'"), [(1, "Shop"), (2, "Shop")], "instance_id", "name"
+    )
 
 
 def test_values_keep_their_types(live):
@@ -111,4 +115,5 @@ def test_odbc_quotes_names_and_sets_the_limit(monkeypatch):
 
     monkeypatch.setitem(sys.modules, "pyodbc", Module())
     connection = odbc("Trusted_Connection=yes")("H\\A", "x};UID=y", 600)
-    assert (connection.attributes, connection.timeout) == ("SERVER={H\\A};DATABASE={x}};UID=y};Trusted_Connection=yes", 600)
+    assert connection.attributes == "SERVER={H\\A};DATABASE={x}};UID=y};Trusted_Connection=yes"
+    assert connection.timeout == 600

@@ -26,7 +26,10 @@ def test_only_whole_lines_with_known_labels_are_extract_lines(spark):
     whole = [logged("[[a.b c].[$1] Indexes] ejecutando..."), logged(f"[[a] Permissions] ERROR:  [x] {OK}\n")]
     assert_rows(
         extract_lines(table(spark, "run_log", log(*damaged, *whole))),
-        [("[a.b c].[$1] Indexes", "a.b c", "$1", "start", None), ("[a] Permissions", "a", None, "failure", f" [x] {OK}\n")],
+        [
+            ("[a.b c].[$1] Indexes", "a.b c", "$1", "start", None),
+            ("[a] Permissions", "a", None, "failure", f" [x] {OK}\n"),
+        ],
         *("label", "database_name", "schema_name", "event", "message"),
     )
 
@@ -39,7 +42,9 @@ def test_numbers_that_do_not_fit_are_null(spark):
 
 
 def test_failure_classes(spark):
-    messages = ["[Version] ERROR: LOGIN FAILED", "[Version] ERROR: ", "[ACCESO DENEGADO] BD 'o'brien' omitida: 'x' omitida"]
+    messages = [
+        "[Version] ERROR: LOGIN FAILED", "[Version] ERROR: ", "[ACCESO DENEGADO] BD 'o'brien' omitida: 'x' omitida"
+    ]
     assert_rows(
         runs.classify_failures(table(spark, "run_log", log(*map(logged, messages)))),
         [(None, "permission_denied", "LOGIN FAILED"), (None, "error", ""), ("o'brien", "database_skipped", None)],
@@ -50,7 +55,9 @@ def test_failure_classes(spark):
 def test_databases_can_share_a_folder(spark):
     labels = ["Version", "[a/b] Permissions", "[A:B].[x] Indexes", "[a:b ].[X] SP Code"]
     summary = runs.output_summary(table(spark, "run_log", log(*(logged(f"[{label}] {OK}") for label in labels)) * 2))
-    expected = [("_instance", 1, Decimal("0.01"), 0, 0), ("a_b", 3, Decimal("0.02"), 2, 1), ("*", 4, Decimal("0.02"), 2, 1)]
+    expected = [
+        ("_instance", 1, Decimal("0.01"), 0, 0), ("a_b", 3, Decimal("0.02"), 2, 1), ("*", 4, Decimal("0.02"), 2, 1)
+    ]
     assert_rows(summary.drop("instance_id", "run_id"), expected)
 
 

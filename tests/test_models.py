@@ -48,8 +48,12 @@ def test_failures_score_above_successes(tables, runs):
     rows = tuples(predict_failures(tables.execution_polls, CUTOFF))
 
     held_out = [run for run in runs if run["status"] in (4, 6, 7) and run["start_time"] and run["start_time"] >= CUTOFF]
-    assert sorted(row[:3] for row in rows) == sorted((run["instance_id"], run["execution_id"], run["status"] != 7) for run in held_out)
-    failures, successes = (sorted(score for *_, failed, score in rows if failed == outcome) for outcome in (True, False))
+    assert sorted(row[:3] for row in rows) == sorted(
+        (run["instance_id"], run["execution_id"], run["status"] != 7) for run in held_out
+    )
+    failures, successes = (
+        sorted(score for *_, failed, score in rows if failed == outcome) for outcome in (True, False)
+    )
     wins = sum(bisect_left(successes, score) + bisect_right(successes, score) for score in failures) / 2
     assert wins >= 0.8 * len(failures) * len(successes)
     assert sum(failures + successes) == pytest.approx(len(failures), rel=0.25)
@@ -68,8 +72,14 @@ def test_durations_are_close_and_ignore_held_out_ends(tables, runs):
     polls = tables.execution_polls
     rows = tuples(predict_durations(polls, CUTOFF))
 
-    held_out = [run for run in runs if run["status"] == 7 and (run["duration_seconds"] or 0) >= 1 and run["start_time"] >= CUTOFF]
-    assert sorted(row[:3] for row in rows) == sorted((run["instance_id"], run["execution_id"], run["duration_seconds"]) for run in held_out)
+    held_out = [
+        run
+        for run in runs
+        if run["status"] == 7 and (run["duration_seconds"] or 0) >= 1 and run["start_time"] >= CUTOFF
+    ]
+    assert sorted(row[:3] for row in rows) == sorted(
+        (run["instance_id"], run["execution_id"], run["duration_seconds"]) for run in held_out
+    )
     assert median(max(true / predicted, predicted / true) for *_, true, predicted in rows) <= 1.3
 
     is_held_out = (F.col("start_time") >= CUTOFF) & (F.unix_seconds("end_time") > F.unix_seconds("start_time"))
@@ -81,13 +91,20 @@ def test_unseen_packages_lean_on_their_project_or_on_nothing(spark):
     unseen = poll(9, 7, "2025-03-04", "2025-03-04 00:00:01", package_name="new")
     history = [poll(day, 7, f"2025-01-0{day}", f"2025-01-0{day} 01:00") for day in range(1, 8)]
     for rows, seconds in (([unseen, *history], 3600), ([unseen], 60)):
-        assert predict_durations(table(spark, "etl_executions", rows), CUTOFF).first()[-1] == pytest.approx(seconds, rel=0.01)
+        (row,) = predict_durations(table(spark, "etl_executions", rows), CUTOFF).collect()
+        assert row.predicted_seconds == pytest.approx(seconds, rel=0.01)
 
 
 def test_suggestions_recover_keys_that_they_were_not_shown(estate, tables):
     in_scope = set(tuples(sql_result(estate, "scoped_objects"), "instance_id", "database_id", "object_id"))
     declared = {
-        (row["instance_id"], row["database_id"], row["parent_object_id"], entries[0]["parent_column_id"], row["referenced_object_id"])
+        (
+            row["instance_id"],
+            row["database_id"],
+            row["parent_object_id"],
+            entries[0]["parent_column_id"],
+            row["referenced_object_id"],
+        )
         for row in stored_rows(estate, "db_objects")
         if len(entries := row["fk_columns"] or []) == 1
     }
@@ -99,7 +116,10 @@ def test_suggestions_recover_keys_that_they_were_not_shown(estate, tables):
     assert sum(row[-1] for row in rows) >= 0.9 * len(examples)
 
     blind = tables.replacing(db_objects=tables.objects.where("instance_id != 1 OR fk_columns IS NULL"))
-    assert_rows(suggest_foreign_keys(Catalog.of(blind)).where("instance_id = 1"), [(*row[:-1], False) for row in rows if row[0] == 1])
+    assert_rows(
+        suggest_foreign_keys(Catalog.of(blind)).where("instance_id = 1"),
+        [(*row[:-1], False) for row in rows if row[0] == 1],
+    )
 
 
 def test_conventional_names_are_suggested_without_any_example(spark):

@@ -32,7 +32,8 @@ AWKWARD_PACKAGES = {
         <ObjectData ServerName="own"><y myservername="" ServerName="second"/><y InitialCatalog="a&amp;b"/></ObjectData>
         <ObjectData><y ConnectionString="later"/></ObjectData></ConnectionManager></a>""",
     "lengths": f"""<a {NAMESPACES} DTS:ObjectName="" ObjectName="bare" SqlCommand=" 12345 " OpenRowset="123456">
-        <b SQLTask:SqlStatementSource="" SqlStatementSource="x"/><b SQLTask:SqlStatementSource=" " SqlStatementSource="x"/>
+        <b SQLTask:SqlStatementSource="" SqlStatementSource="x"/>
+        <b SQLTask:SqlStatementSource=" " SqlStatementSource="x"/>
         <![CDATA[ SELECT 8901234567890 ]]><![CDATA[select 89012345678\r\n1]]><![CDATA[EXECUTE something long enough]]>
         <![CDATA[éSELECT something long enough]]><!-- <![CDATA[DELETE FROM somewhere -pwd=x]]> --></a>""",
     "scripts": f"""<a><ScriptProject><File>1234567890</File></ScriptProject>
@@ -56,7 +57,9 @@ def damaged(archive, place, bits):
 
 @pytest.fixture(scope="module")
 def awkward_estate(spark, tmp_path_factory):
-    whole = zipped({"A.DTSX": PACKAGE, "empty.dtsx": "", "p.params": "x", "sub/": "", "sub/b.dtsx": PACKAGE, "c.txt": "x"})
+    whole = zipped(
+        {"A.DTSX": PACKAGE, "empty.dtsx": "", "p.params": "x", "sub/": "", "sub/b.dtsx": PACKAGE, "c.txt": "x"}
+    )
     encrypted = damaged(whole, whole.index(b"PK\x01\x02") + 8, 1)
     archives = [whole, whole[:-9], damaged(whole, 80, 255), encrypted, b"", None, zipped({})]
     files = [file(f"C:\\ETL\\_all\\{name}.dtsx", content) for name, content in AWKWARD_PACKAGES.items()]
@@ -73,11 +76,18 @@ def awkward_estate(spark, tmp_path_factory):
         file("a\\b", None, "legacy"),
         file("\\a_b", "<a/>", "legacy"),
     ]
-    commands = [r'/SQL "\Root"', r"/sql \a\b /FILE x", r'/ISSERVER "\"\ssisdb\ops\p0\a.dtsx\""', r"/FILE C:\ETL\PLAIN.dtsx"]
-    jobs = [job("on", *(("SSIS", command) for command in commands[:3])), job("off", *[("CmdExec", commands[3])] * 2, enabled=False)]
+    commands = [
+        r'/SQL "\Root"', r"/sql \a\b /FILE x", r'/ISSERVER "\"\ssisdb\ops\p0\a.dtsx\""', r"/FILE C:\ETL\PLAIN.dtsx"
+    ]
+    jobs = [
+        job("on", *(("SSIS", command) for command in commands[:3])),
+        job("off", *[("CmdExec", commands[3])] * 2, enabled=False),
+    ]
     projects = [project(number, archive) for number, archive in enumerate(archives)]
     folder = tmp_path_factory.mktemp("awkward")
-    return write_snapshot(folder, sql_instances=[instance(1)], package_files=files, etl_projects=projects, agent_jobs=jobs)
+    return write_snapshot(
+        folder, sql_instances=[instance(1)], package_files=files, etl_projects=projects, agent_jobs=jobs
+    )
 
 
 @pytest.mark.parametrize(
@@ -110,8 +120,10 @@ def test_findings_of_one_package(spark):
     def found(entries, *columns):
         return tuples(mining.findings(package, entries), *columns)
 
-    settings = "Host=h1;Password=***REDACTED***;", "H1"
-    assert found(mining.connections(), "name", "connection_string", "server_name") == [("Warehouse", *settings), (None,) * 3]
+    assert found(mining.connections(), "name", "connection_string", "server_name") == [
+        ("Warehouse", "Host=h1;Password=***REDACTED***;", "H1"),
+        (None, None, None),
+    ]
     assert found(mining.embedded_sql(), "task_name", "sql") == [
         ("Clear", "TRUNCATE TABLE stg.sales"),
         ("Load", "SELECT id FROM src"),
@@ -143,7 +155,8 @@ def test_safe_redaction_keeps_xml_whole(spark):
     (xml, elements, changed), unparsed = tuples(result.orderBy("path"), "xml", "elements", "changed_attributes")
 
     assert xml.partition("\n")[2] == (
-        '<?p q?><a xmlns:token="urn:u" MyToken="***REDACTED***" b="password=&quot;***REDACTED***&quot;;x&#xA;&lt;" c="kept">'
+        '<?p q?><a xmlns:token="urn:u" MyToken="***REDACTED***" '
+        'b="password=&quot;***REDACTED***&quot;;x&#xA;&lt;" c="kept">'
         "<![CDATA[pwd=***REDACTED***;<]]><!--secret=***REDACTED***-->&#xD;&amp;<v>pwd=***REDACTED***</v>]]&gt;</a>"
     )
     assert parse(xml)

@@ -57,7 +57,10 @@ def test_the_history_is_cut_before_each_shuffle(spark, small_estate):
     assert len(re.findall("WindowGroupLimit .* Partial", plan(spark, etl.execution_history, small_estate))) == 2
 
 
-@pytest.mark.parametrize("query", [packages.package_nodes, packages.package_connections, packages.package_scripts, packages.package_cdata_sql])
+@pytest.mark.parametrize(
+    "query",
+    [packages.package_nodes, packages.package_connections, packages.package_scripts, packages.package_cdata_sql],
+)
 def test_packages_are_unpacked_decoded_and_parsed_once(spark, small_estate, query):
     text = plan(spark, query, small_estate)
     assert [text.count(step) for step in ("MapInArrow", "ArrowEvalPython", "Exchange")] == [1, 1, 1]

@@ -61,7 +61,9 @@ def test_one_instance_is_read_from_one_folder(spark, tmp_path, report):
     for other in Path(path, "instances_from=0").glob("*.parquet"):
         other.write_bytes(b"deliberately corrupted for the test")
 
-    assert_rows(reports.read_table(spark, path, report.schema, instance_id=1000), tuples(report.where("instance_id = 1000")))
+    assert_rows(
+        reports.read_table(spark, path, report.schema, instance_id=1000), tuples(report.where("instance_id = 1000"))
+    )
 
 
 def test_delimited_text_is_neither_quoted_nor_trimmed(spark, tmp_path):
@@ -81,7 +83,9 @@ def test_a_long_script_is_written_in_ordered_parts(spark, tmp_path, monkeypatch)
 
 
 def test_loose_files_neither_escape_nor_replace_each_other(spark, tmp_path):
-    paths = ["C:\\a\\x", "D:\\a\\x", "C_\\a\\x", "..\\..\\..\\x", "a/../../../../x", "\\\\a\\x", "\\a\\x", "é" * 300 + "\\x"]
+    paths = [
+        "C:\\a\\x", "D:\\a\\x", "C_\\a\\x", "..\\..\\..\\x", "a/../../../../x", "\\\\a\\x", "\\a\\x", "é" * 300 + "\\x"
+    ]
     rows = [(1, "disk", path, "x.dtsx", path) for path in paths]
     folder = tmp_path / "deep" / "er" / "with space"
     write_loose_files(spark.createDataFrame(rows, ["instance_id", "origin", "path", "file_name", "text"]), str(folder))
@@ -107,6 +111,11 @@ def test_a_failed_step_leaves_nothing_and_a_rerun_completes_it(spark, tmp_path):
     assert "2 steps done, 0 failed" in (tmp_path / "runs/0002/run.log").read_text()
 
 
+def test_an_empty_table_still_tells_its_columns(spark, tmp_path, report):
+    Delivery(spark, str(tmp_path)).table("nothing", report.where("name < 0"))
+    assert reports.read_table(spark, str(tmp_path / "nothing"), instance_id=1).columns == report.columns
+
+
 def test_a_folder_serves_one_request(spark, tmp_path):
     Delivery(spark, str(tmp_path), {"schemas": "dbo"})
     with pytest.raises(FileExistsError):

@@ -15,7 +15,9 @@ CASES = {
     "UPDATE o SET Year = 1, [CustomerId] = 2 FROM Orders o WHERE Id = 3": (
         ">orders >orders.year >orders.customerid <orders <orders.id"
     ),
-    "DELETE TOP (5) FROM Audit WHERE OrderId IN (SELECT Year FROM Orders)": ">audit <audit.orderid <orders <orders.year",
+    "DELETE TOP (5) FROM Audit WHERE OrderId IN (SELECT Year FROM Orders)": (
+        ">audit <audit.orderid <orders <orders.year"
+    ),
     "MERGE INTO Audit a USING Orders ON 1 = 1 WHEN MATCHED THEN UPDATE SET Shape = Year;": (
         ">audit >audit.shape <orders <orders.year"
     ),
@@ -33,7 +35,9 @@ def described(row):
 def test_statements(spark):
     modules = [samples.db_object(900 + number, sql, "P", definition=sql) for number, sql in enumerate(CASES)]
     tables = samples.ESTATE | {"db_objects": samples.ESTATE["db_objects"] + modules}
-    lineage = embedded_sql_lineage(snapshot(spark, **tables)).withColumn("name", F.get_json_object("location", "$.name"))
+    lineage = embedded_sql_lineage(snapshot(spark, **tables)).withColumn(
+        "name", F.get_json_object("location", "$.name")
+    )
     rows = lineage.collect()
 
     found = {sql: sorted(" ".join(described(row) for row in rows if row.name == sql).split()) for sql in CASES}
@@ -54,10 +58,14 @@ def test_names_resolve_across_servers_and_connections(spark):
 
 
 def test_lineage_agrees_with_the_dependencies_that_servers_recorded(spark, estate):
-    objects = {(row["instance_id"], row["database_id"], row["object_id"]): row for row in stored_rows(estate, "db_objects")}
+    objects = {
+        (row["instance_id"], row["database_id"], row["object_id"]): row for row in stored_rows(estate, "db_objects")
+    }
     recorded = set()
     for row in stored_rows(estate, "db_dependencies"):
-        module, target = ((row["instance_id"], row["database_id"], row[end]) for end in ("referencing_id", "referenced_id"))
+        module, target = (
+            (row["instance_id"], row["database_id"], row[end]) for end in ("referencing_id", "referenced_id")
+        )
         if objects.get(module, {}).get("definition") and objects.get(target, {}).get("type") in ("U ", "V "):
             recorded.add(module + target)
 

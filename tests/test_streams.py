@@ -43,7 +43,9 @@ def test_shuffled_batches_and_a_replay_change_nothing(spark, estate, tmp_path, n
     arrive(2)
     result = job.catch_up(read_stream(spark, str(tmp_path), job.source_table))
 
-    assert_rows(result, getattr(Expected(estate), name)() if hasattr(Expected, name) else tuples(sql_result(estate, name)))
+    assert_rows(
+        result, getattr(Expected(estate), name)() if hasattr(Expected, name) else tuples(sql_result(estate, name))
+    )
 
 
 def take_in(job, *batches):
@@ -55,8 +57,9 @@ def take_in(job, *batches):
 
 def test_a_late_start_unites_two_sessions(spark, tmp_path):
     first, middle, last, beyond = (f"2025-01-01 {time}" for time in ("10:00", "10:30", "11:00", "11:30:00.000001"))
-    batches = [poll(1, 7, first), poll(2, 7, last), poll(3, 7, beyond), poll(4, 1, None)], [poll(5, 7, middle), poll(1, 7, first)]
-    apart, united = take_in(LoadSessions(spark, str(tmp_path)), *batches)
+    early = [poll(1, 7, first), poll(2, 7, last), poll(3, 7, beyond), poll(4, 1, None)]
+    late = [poll(5, 7, middle), poll(1, 7, first)]
+    apart, united = take_in(LoadSessions(spark, str(tmp_path)), early, late)
 
     assert apart.count() == 3
     assert_rows(united, [(1, utc(first), utc(last), 3), (1, utc(beyond), utc(beyond), 1)])
@@ -64,7 +67,13 @@ def test_a_late_start_unites_two_sessions(spark, tmp_path):
 
 def test_an_outcome_withdraws_or_revises_an_alert(spark, tmp_path):
     start, success = "[Version] ejecutando...", "[Version] OK (1 filas, 0 MB, 1s)"
-    lines = log(logged(start), logged(success, "10:10:00"), logged(start), logged("[Version] ERROR: x", "10:10:01"), logged(start))
+    lines = log(
+        logged(start),
+        logged(success, "10:10:00"),
+        logged(start),
+        logged("[Version] ERROR: x", "10:10:01"),
+        logged(start),
+    )
     lost, slow, settled = take_in(StalledExtracts(spark, str(tmp_path)), lines[::2], lines[3:], lines[:2])
 
     assert_rows(lost, [(1, "lost"), (3, "lost"), (5, "lost")], "line_no", "state")
@@ -74,7 +83,9 @@ def test_an_outcome_withdraws_or_revises_an_alert(spark, tmp_path):
 
 def test_an_older_poll_never_wins_and_a_lost_checkpoint_is_noticed(spark, tmp_path):
     job = ExecutionStates(spark, str(tmp_path))
-    *_, states = take_in(job, [poll(1, None, None, polled="2025-01-02")], [poll(1, 2, "2025-01-01", polled="2025-01-01")], [])
+    *_, states = take_in(
+        job, [poll(1, None, None, polled="2025-01-02")], [poll(1, 2, "2025-01-01", polled="2025-01-01")], []
+    )
 
     assert_rows(states, [(None, None, False)], "status", "start_time", "is_open")
     with pytest.raises(RuntimeError, match="older than the tables"):
@@ -82,7 +93,12 @@ def test_an_older_poll_never_wins_and_a_lost_checkpoint_is_noticed(spark, tmp_pa
 
 
 def test_rejects_are_set_aside(spark, tmp_path):
-    files = [file("C:\\a.dtsx", PACKAGE), file("C:\\b.dtsx", "<a pwd=made-up"), file("C:\\c.dtsx", None), file("C:\\d.dtsx", "")]
+    files = [
+        file("C:\\a.dtsx", PACKAGE),
+        file("C:\\b.dtsx", "<a pwd=made-up"),
+        file("C:\\c.dtsx", None),
+        file("C:\\d.dtsx", ""),
+    ]
     updates = ['{"updatedColumns": ["status "], "orderId": 1}', '{"updatedColumns": "Status"}', "{"]
     buffer = [staged(number, update, feed="order_update") for number, update in enumerate(updates)]
     source = write_snapshot(tmp_path / "source", package_files=files, staging_buffer=buffer)

@@ -30,7 +30,13 @@ def shop(spark, tmp_path_factory):
         tmp_path_factory.mktemp("shop"),
         customer=rows("c_custkey c_name", (1, "Ana"), (2, "Ana")),
         part=rows("p_partkey p_name", (7, 'Screen 27"'), (8, "Cable")),
-        orders=rows("o_orderkey o_custkey o_totalprice o_orderdate", (1, 1, 1.005, EARLY), (2, 1, 1.005, None), (3, 9, 5, LATE), (4, 1, 1e30, LATE)),
+        orders=rows(
+            "o_orderkey o_custkey o_totalprice o_orderdate",
+            (1, 1, 1.005, EARLY),
+            (2, 1, 1.005, None),
+            (3, 9, 5, LATE),
+            (4, 1, 1e30, LATE),
+        ),
         lineitem=rows(
             "l_orderkey l_partkey l_quantity l_extendedprice l_shipdate",
             *[(1, 7, 2.9, 0.125, EARLY)] * 2,
@@ -44,7 +50,9 @@ def shop(spark, tmp_path_factory):
 
 
 def test_spend_is_rounded_before_it_is_added(spark, shop):
-    assert_rows(warehouse.order_summary(spark, shop), [(1, "Ana", 3, Decimal("2.02"), Decimal("2.02")), (2, "Ana", 0, None, 0)])
+    assert_rows(
+        warehouse.order_summary(spark, shop), [(1, "Ana", 3, Decimal("2.02"), Decimal("2.02")), (2, "Ana", 0, None, 0)]
+    )
 
 
 def test_order_lines_come_newest_first(spark, shop):
@@ -60,7 +68,9 @@ def test_undated_facts_are_not_on_the_dashboard(spark, shop):
 
 
 def test_facts_are_loaded_once_per_key(spark, shop, tmp_path):
-    expected = [*[(1, 19971231, 1, 7, 2, Decimal("0.26"))] * 2, (1, None, 1, None, 1, None), (2, 19980101, 1, 8, None, None)]
+    expected = [
+        *[(1, 19971231, 1, 7, 2, Decimal("0.26"))] * 2, (1, None, 1, None, 1, None), (2, 19980101, 1, 8, None, None)
+    ]
     for load_no in (1, 1, 3):
         assert_rows(warehouse.refresh_fact_sales(spark, shop, str(tmp_path), load_no), expected)
 
@@ -115,8 +125,12 @@ def test_a_late_record_splits_a_version(spark, tmp_path):
     assert dimension.versions().count() == 1
 
     for load_no in (2, 3):
-        dimension.merge(load_no, table(spark, "staging_buffer", [staged(3, person("x"), day=3), staged(4, person("y"), day=None)]))
-        expected = [(1, None, datetime(2025, 1, 3), False), (2, "x", datetime(2025, 1, 5), False), (3, None, None, True)]
+        dimension.merge(
+            load_no, table(spark, "staging_buffer", [staged(3, person("x"), day=3), staged(4, person("y"), day=None)])
+        )
+        expected = [
+            (1, None, datetime(2025, 1, 3), False), (2, "x", datetime(2025, 1, 5), False), (3, None, None, True)
+        ]
         assert_rows(dimension.versions(), expected, "version_no", "email", "valid_to", "is_current")
 
 
@@ -124,6 +138,11 @@ def test_two_merges_equal_one_merge_of_everything(spark, tmp_path):
     chance = random.Random(4)
     records = (person(chance.choice([None, "a", "A"]), customerId=chance.choice([1, 1, 2, 3, "4"])) for _ in range(300))
     statuses = ["New", "Processed", "Held"]
-    rows = [staged(number, record, chance.choice(statuses), day=chance.randint(1, 9)) for number, record in enumerate(records)]
+    rows = [
+        staged(number, record, chance.choice(statuses), day=chance.randint(1, 9))
+        for number, record in enumerate(records)
+    ]
     source = write_snapshot(tmp_path, staging_buffer=rows)
-    assert_rows(warehouse.customer_dimension_merge(spark, source), tuples(sql_result(source, "customer_dimension_merge")))
+    assert_rows(
+        warehouse.customer_dimension_merge(spark, source), tuples(sql_result(source, "customer_dimension_merge"))
+    )
