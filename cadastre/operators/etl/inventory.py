@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cadastre.functions.paths import legacy_file_name
 from cadastre.functions.redaction import masked
 from cadastre.functions.text import is_one_of
-from cadastre.sources.archives import with_archive_status
+from cadastre.sources.archives import EXPORTED, with_archive_status
 from cadastre.sources.artifacts import LEGACY, stored_files
 from cadastre.sources.schemas import PROJECT_KEY
 from cadastre.sources.snapshot import Snapshot
@@ -103,7 +103,7 @@ def listed_packages(projects: DataFrame) -> DataFrame:
 
 def unexported_packages(projects: DataFrame) -> DataFrame:
     """The listed packages of projects whose archive is missing or unreadable."""
-    return listed_packages(with_archive_status(projects).where(F.col("status") != "exported"))
+    return listed_packages(with_archive_status(projects).where(F.col("status") != EXPORTED))
 
 
 def legacy_inventory(package_files: DataFrame) -> DataFrame:

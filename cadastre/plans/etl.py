@@ -22,6 +22,7 @@ from cadastre.operators.packages.documents import COPY, exported_files
 from cadastre.sinks.delivery import Delivery
 from cadastre.sinks.reports import write_scripts
 from cadastre.sinks.scratch import materialize
+from cadastre.sources.archives import EXPORTED
 from cadastre.sources.artifacts import CATALOG, LEGACY, as_artifacts, catalog_files, stored_files
 from cadastre.sources.schemas import ARTIFACT_KEY, PROJECT_KEY
 from cadastre.sources.snapshot import Snapshot, empty_table
@@ -104,7 +105,7 @@ def export_catalog_projects(snapshot: Snapshot, delivery: Delivery) -> Export:
     projects = projects.join(contents, ["instance_id", "path"], "left").drop("path").fillna(0)
     projects = delivery.report("projects", projects, ["folder_name", "project_name"])
 
-    lost = projects.where(F.col("status") != "exported")
+    lost = projects.where(F.col("status") != EXPORTED)
     delivery.report(
         "unexported_packages",
         inventory.listed_packages(snapshot.projects.join(lost, PROJECT_KEY, "left_semi")),

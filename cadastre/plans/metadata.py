@@ -24,6 +24,7 @@ from cadastre.sources.schemas import DATABASE_KEY
 from cadastre.sources.snapshot import Snapshot
 
 EXTRACT = [*PLACE, "report"]
+DATABASE_CONTENTS = ("db_objects", "db_columns", "db_indexes", "db_dependencies")
 FINISHED = Table("finished", "instance_id bigint, database_name string, schema_name string, report string")
 
 
@@ -260,7 +261,7 @@ def _narrowed(catalog: Catalog, extracts: DataFrame) -> Catalog:
 
     def read_table(name: str) -> DataFrame:
         table = catalog.snapshot.table(name)
-        return table.join(due, DATABASE_KEY, "left_semi") if name.startswith("db_") else table
+        return table.join(due, DATABASE_KEY, "left_semi") if name in DATABASE_CONTENTS else table
 
     schemas = materialize(catalog.schemas.join(extracts, Level.SCHEMA.place, "left_semi"))
     return Catalog(
@@ -275,8 +276,8 @@ def _manifest(catalog: Catalog, delivery: Delivery, written: Mapping[str, DataFr
     """Row counts are taken from the written reports, of which only the place columns are read."""
 
     def tally(report: Report) -> DataFrame:
-        place = [name if name in report.level.place else F.lit("").alias(name) for name in PLACE]
-        return written[report.name].select(*place, F.lit(report.name).alias("report"), F.lit(1).alias("rows"))
+        place = [name if name in report.level.place else F.lit("") for name in PLACE]
+        return written[report.name].select(*place, F.lit(report.name), F.lit(False))
 
     def facts(report: Report) -> Column:
         outcome = delivery.outcomes[report.name]
@@ -289,13 +290,14 @@ def _manifest(catalog: Catalog, delivery: Delivery, written: Mapping[str, DataFr
         )
 
     due = ([report.name for report in REPORTS if report.level == level] for level in Level)
-    extracts = runs.expected_extracts(catalog, *due).withColumn("rows", F.lit(0))
+    extracts = runs.expected_extracts(catalog, *due).withColumn("is_due", F.lit(True))
     tallies = (tally(report) for report in REPORTS if report.name in written)
     facts_by_report = F.create_map(*(part for report in REPORTS for part in (F.lit(report.name), facts(report))))
     return (
-        reduce(DataFrame.unionByName, tallies, extracts)
+        reduce(DataFrame.union, tallies, extracts)
         .groupBy(*EXTRACT)
-        .agg(F.sum("rows").alias("row_count"))
+        .agg(F.count_if(~F.col("is_due")).alias("row_count"), F.bool_or("is_due").alias("is_due"))
+        .where("is_due")
         .withColumn("facts", facts_by_report[F.col("report")])
         .select(*EXTRACT, F.when(F.col("facts.error").isNull(), F.col("row_count")).alias("row_count"), "facts.*")
     )

@@ -1,7 +1,7 @@
 """Project archives: ZIP files held in a binary column, unpacked in memory inside tasks.
 
 An archive is *readable* only if it is whole and all its members unpack. A cut, corrupt or
-encrypted one gives no members and affects no other project.
+encrypted one gives no members and affects no other project. No member is ever written to disk.
 """
 
 from __future__ import annotations
@@ -9,22 +9,29 @@ from __future__ import annotations
 import io
 import re
 import sys
-import zipfile
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from zipfile import ZipFile
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cadastre.functions.numbers import array_sum
+from cadastre.functions.paths import SEPARATOR
+
 # Tasks carry this module's code with them, so executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+EXPORTED, MISSING, UNREADABLE = "exported", "missing", "unreadable"
+
 # The members that are deployed: packages and parameter files at the top level of the archive.
 DEPLOYED_MEMBER = re.compile(r"[^/\\]*\.(dtsx|params) *", re.IGNORECASE)
 
-READ_BYTES = 1 << 20
-BATCH_BYTES = 16 << 20
+# Spark cannot hold a larger value, so such a member does not unpack.
+MAX_MEMBER_BYTES = 2**31 - 1
+
+BATCH_BYTES = 16 * 2**20
 
 
 def with_archive_status(projects: DataFrame) -> DataFrame:
@@ -32,78 +39,57 @@ def with_archive_status(projects: DataFrame) -> DataFrame:
 
     The status is "exported" for a readable archive, else "missing" or "unreadable" with zeros.
     """
-
-    def measure_archive(archives: pa.Array) -> pa.Array:
-        unpacked = (_unpack(archive.as_py(), keep=lambda name: False) for archive in archives)
-        sizes = [None if members is None else [size for _, size, _ in members] for members in unpacked]
-        return pa.array(sizes, pa.list_(pa.int64()))
-
     # Declared nondeterministic only so that a filter on the status does not unpack twice.
-    member_sizes = F.arrow_udf(measure_archive, "array<bigint>").asNondeterministic()
-    status = (
-        F.when(F.col("is_missing"), "missing")
-        .when(F.col("sizes").isNull(), "unreadable")
-        .otherwise("exported")
-    )
-    zero = F.lit(0).cast("bigint")
+    member_sizes = F.arrow_udf(_member_sizes, "array<bigint>").asNondeterministic()
+    sizes, zero = F.col("sizes"), F.lit(0).cast("bigint")
     return (
         projects.withColumns({"is_missing": F.col("archive").isNull(), "sizes": member_sizes("archive")})
-        .withColumns(
-            {
-                "status": status,
-                "members": F.coalesce(F.array_size("sizes"), zero),
-                "unpacked_bytes": F.coalesce(F.aggregate("sizes", zero, lambda total, size: total + size), zero),
-            }
-        )
+        .withColumn("status", F.when(F.col("is_missing"), MISSING).when(sizes.isNull(), UNREADABLE).otherwise(EXPORTED))
+        .withColumn("members", F.coalesce(F.array_size(sizes), zero))
+        .withColumn("unpacked_bytes", F.coalesce(array_sum(sizes), zero))
         .drop("archive", "is_missing", "sizes")
     )
 
 
 def deployed_members(projects: DataFrame) -> DataFrame:
     r"""One row per deployed member of a readable archive, with the path ``folder\project\member``."""
-
-    def unpack_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, held = [], 0
-        for batch in batches:
-            for project in batch.to_pylist():
-                for name, size, content in _unpack(project["archive"], DEPLOYED_MEMBER.fullmatch) or ():
-                    if content is not None:
-                        path = f"{project['folder']}\\{name}"
-                        rows.append({"instance_id": project["instance_id"], "path": path, "content": content})
-                        held += size
-                    if held >= BATCH_BYTES:
-                        yield pa.RecordBatch.from_pylist(rows)
-                        rows, held = [], 0
-        if rows:
-            yield pa.RecordBatch.from_pylist(rows)
-
     archives = projects.where(F.col("archive").isNotNull()).select(
-        "instance_id", F.concat_ws("\\", "folder_name", "name").alias("folder"), "archive"
+        "instance_id", F.concat_ws(SEPARATOR, "folder_name", "name").alias("folder"), "archive"
     )
-    return archives.mapInArrow(unpack_archives, "instance_id bigint, path string, content binary")
+    return archives.mapInArrow(_unpack_archives, "instance_id bigint, path string, content binary")
 
 
-def _unpack(archive: bytes | None, keep: Callable[[str], object]) -> list[tuple[str, int, bytes | None]] | None:
-    """The name, size and, if kept, content of each file; ``None`` unless the archive is readable.
-
-    Members that are not kept are only streamed past their checksum. None is written to disk.
-    """
-    if archive is None:
-        return None
-    members = []
+def _opened(archive: bytes | None) -> ZipFile | None:
+    """The archive if it is readable. Checking streams each member past its checksum."""
     try:
-        with zipfile.ZipFile(io.BytesIO(archive)) as opened:
-            for entry in opened.infolist():
-                if entry.is_dir():
-                    continue
-                with opened.open(entry) as stream:
-                    content = stream.read() if keep(entry.filename) else None
-                    while stream.read(READ_BYTES):
-                        pass
-                members.append((entry.filename, entry.file_size, content))
+        opened = ZipFile(io.BytesIO(archive or b""))
+        fits = all(member.file_size <= MAX_MEMBER_BYTES for member in opened.infolist())
+        return opened if fits and opened.testzip() is None else None
     except MemoryError:
         raise
     except Exception:
         # Damage surfaces as any of a dozen exception types, depending on where it lies.
         return None
-    return members
+
+
+def _member_sizes(archives: pa.Array) -> pa.Array:
+    def sizes(opened: ZipFile | None) -> list[int] | None:
+        return opened and [member.file_size for member in opened.infolist() if not member.is_dir()]
+
+    return pa.array([sizes(_opened(archive.as_py())) for archive in archives], pa.list_(pa.int64()))
+
+
+def _unpack_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Members leave in batches of bounded size, however much an archive expands."""
+    rows, held = [], 0
+    for project in (project for batch in batches for project in batch.to_pylist()):
+        opened = _opened(project["archive"])
+        for name in filter(DEPLOYED_MEMBER.fullmatch, opened.namelist() if opened else []):
+            path, content = project["folder"] + SEPARATOR + name, opened.read(name)
+            rows.append({"instance_id": project["instance_id"], "path": path, "content": content})
+            held += len(content)
+            if held >= BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(rows)
+                rows, held = [], 0
+    if rows:
+        yield pa.RecordBatch.from_pylist(rows)

@@ -279,6 +279,7 @@ ESTATE = {
             schedules=[{"schedule_id": 1, "freq_type": 4}, {"schedule_id": 2, "freq_type": 2}],
         ),
         job("Idle", instance_id=2),
+        job("Without instance", instance_id=9),
     ],
     "etl_projects": [
         project(1, zipped({"Nightly.dtsx": PACKAGE, "Project.params": "secret=made-up"})),

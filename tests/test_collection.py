@@ -175,6 +175,7 @@ def test_landing_sets_orphans_aside_and_replaces_only_landed_instances(spark, tm
     assert_rows(landed.instances, [(1, None), (2, 64)], "instance_id", "cpu_count")
     assert_rows(landed.objects.groupBy("instance_id").count(), [(1, 17)])
     assert_rows(landed.jobs, [("Nightly",), ("Idle",)], "name")
+    assert_rows(zone.quarantine("agent_jobs"), [("Without instance",)], "name")
 
 
 def test_the_command_line_runs_any_query_and_redacts_its_result(spark, source, tmp_path, capsys):

@@ -12,7 +12,7 @@ from tests.support import assert_rows, settings, snapshot, table, tuples, utc
 def test_steps_multiply_with_schedules_and_bare_jobs_stay(spark):
     assert_rows(
         jobs.job_step_schedules(table(spark, "agent_jobs", ESTATE["agent_jobs"])),
-        [(0, 0, None), *((step, *schedule) for step in (1, 2, 3) for schedule in ((1, "Daily"), (2, "2")))],
+        [(0, 0, None)] * 2 + [(step, *schedule) for step in (1, 2, 3) for schedule in ((1, "Daily"), (2, "2"))],
         *("step_id", "schedule_id", "frequency"),
     )
 

@@ -64,7 +64,9 @@ def test_the_history_is_cut_before_each_shuffle(spark, small_estate):
 def test_packages_are_unpacked_decoded_and_parsed_once(spark, small_estate, query):
     text = plan(spark, query, small_estate)
     assert [text.count(step) for step in ("MapInArrow", "ArrowEvalPython", "Exchange")] == [1, 1, 1]
-    assert text.index("UTF-16LE") > text.index("\n", text.index("ArrowEvalPython"))
+    # Catalyst may leave the decoding above the union of the two stores or move it into both.
+    above, below = (part.count("UTF-16LE") for part in text.split("- Union"))
+    assert (above, below) in [(1, 0), (0, 2)]
 
 
 def test_listing_packages_shuffles_no_content(spark, small_estate):
