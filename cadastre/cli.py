@@ -104,7 +104,7 @@ def _delivering(options: argparse.Namespace, *request: str) -> Iterator[Delivery
 def _snapshot(options: argparse.Namespace) -> int:
     with _delivering(options, "live", "landing_zone", "databases", "mount") as delivery:
         spark = delivery.spark
-        snapshot = Snapshot.of(spark)
+        snapshot, is_whole = Snapshot.of(spark), True
         if options.landing_zone:
             snapshot = LandingZone(spark, options.landing_zone).snapshot()
         if options.live:
@@ -113,11 +113,12 @@ def _snapshot(options: argparse.Namespace) -> int:
             connect = odbc(Path(odbc_file).read_text(encoding="utf-8").strip())
             snapshot, failed_reads = read_live(servers, connect, split_list(options.databases))
             delivery.warnings("failed_reads", failed_reads)
+            is_whole = failed_reads.isEmpty()
         if options.mount:
             mounts = [Mount(int(instance_id), *paths) for instance_id, *paths in options.mount]
             snapshot = with_folders(snapshot, mounts)
         save_snapshot(snapshot, delivery)
-    return 1 if delivery.failures else 0
+    return 0 if is_whole and not delivery.failures else 1
 
 
 def _collect(options: argparse.Namespace) -> int:

@@ -23,31 +23,28 @@ QUOTES = r'\A[\["]|[\]"]\z'
 IGNORED = r"--[^\r\n]*+|/\*.*?(?:\*/|\z)|N?'[^']*+'?|\d[\w.]*+"
 TOKEN = rf"(?s){IGNORED}|({IDENTIFIER}|\.++|[(),;=*])"
 
-# In the patterns below a space stands for the separator, and these words for kinds of token.
-NOT_AN_ALIAS = (
+# In the patterns from here on, a space stands for the gap between tokens.
+CLAUSE_WORDS = (
     "where|set|on|with|join|inner|left|right|full|cross|outer|group|order|having|union|except|intersect|option|"
     "using|when|output|values|select|from|into|as|for|pivot|unpivot|begin|end|if|else|while|return|go"
 )
-TOKEN_KINDS = {
-    "NAME": rf"(?!(?:{NOT_AN_ALIAS}) )[^ (),;=*][^ ]*+",
-    "TOP": r"(?:top (?:\( (?:@[^ ]*+ )?\) )?(?:percent )?)?+",
-}
-
-# A statement ends before the next one's verb, except for a subquery or an action of a MERGE.
-STATEMENT_END = (
-    r" (?:(?<= ; )|(?=(?:select|insert|update|delete|merge|truncate|exec|execute|create|alter|drop|declare|fetch) )"
-    r"(?<! \( | then | after | for | of | , ))"
-)
-WRITTEN_TABLE = (
-    r"(?:\A (?:insert TOP(?:into )?+|update TOP|delete TOP(?:from )?+|merge TOP(?:into )?+|truncate table )"
-    r"| into )(NAME)"
-)
-READ_TABLES = (
-    r"\A (?:delete TOPfrom|fetch .*)|"
-    r" (?:from|join|using|apply) (NAME(?: as)?(?: NAME)?(?: , NAME(?: as)?(?: NAME)?)*+)"
-)
-INSERTED_COLUMNS = r" insert (?:into )?+(?:NAME )?\( (NAME(?: , NAME)*+) \)"
-ASSIGNED_COLUMN = r" (?:set|,) (NAME) =(?= )"
+VERBS = "select|insert|update|delete|merge|truncate|exec|execute|create|alter|drop|declare|fetch"
+NAME = rf"(?!(?:{CLAUSE_WORDS}) )[^ (),;=*][^ ]*+"
+ALIASED_NAME = rf"{NAME}(?: as)?(?: {NAME})?"
+TOP = r"(?:top (?:\( (?:@[^ ]*+ )?\) )?(?:percent )?)?+"
+
+# A statement ends at a semicolon or before a verb, unless that opens a subquery, is an action of a
+# MERGE or names the event of a trigger.
+STATEMENT_END = rf" (?:(?<= ; )|(?=(?:{VERBS}) )(?<! \( | then | after | for | of | , ))"
+
+WRITING_VERB = rf"insert {TOP}(?:into )?+|update {TOP}|delete {TOP}(?:from )?+|merge {TOP}(?:into )?+|truncate table "
+WRITTEN_TABLE = rf"(?:\A (?:{WRITING_VERB})| into )({NAME})"
+
+# The first alternative swallows the two uses of FROM that read no table.
+READ_TABLES = rf"\A (?:delete {TOP}from|fetch .*)| (?:from|join|using|apply) ({ALIASED_NAME}(?: , {ALIASED_NAME})*+)"
+
+INSERTED_COLUMNS = rf" insert (?:into )?+(?:{NAME} )?\( ({NAME}(?: , {NAME})*+) \)"
+ASSIGNED_COLUMN = rf" (?:set|,) ({NAME}) =(?= )"
 LAST_PART = rf'[ {DOT}][\["]?+([^ {DOT}(),;=*][^ {DOT}]*?)[\]"]?(?= )'
 
 
@@ -56,7 +53,7 @@ def statements(sql: ColumnOrName) -> Column:
     tokens = F.lower(F.array_join(F.array_remove(F.regexp_extract_all(sql, F.lit(TOKEN)), ""), GAP))
     for written, held in ((f"{GAP}.{GAP}", DOT), (f"{GAP}..{GAP}", DOT * 2), ("]]", "]")):
         tokens = F.replace(tokens, F.lit(written), F.lit(held))
-    broken = F.regexp_replace(tokens, _pattern(STATEMENT_END), GAP + BREAK + GAP)
+    broken = F.regexp_replace(tokens, _gapped(STATEMENT_END), GAP + BREAK + GAP)
     return F.split(F.concat(F.lit(GAP), broken, F.lit(GAP)), BREAK)
 
 
@@ -79,23 +76,23 @@ def table_mentions(statement: Column) -> Column:
             F.transform(_matches(statement, WRITTEN_TABLE), lambda target: mention(behind_alias(target), True)),
         )
 
-    listed = F.replace(F.array_join(_matches(statement, READ_TABLES), BREAK), F.lit(_pattern(" , ")), F.lit(BREAK))
+    listed = F.replace(F.array_join(_matches(statement, READ_TABLES), BREAK), F.lit(_gapped(" , ")), F.lit(BREAK))
     sources = F.transform(F.array_remove(F.split(listed, BREAK), ""), lambda source: F.split(source, GAP))
     return F.array_distinct(F.filter(let(sources, mentions), lambda mention: ~mention["name"].rlike(r"\A\[?[@#]")))
 
 
 def written_columns(statement: Column) -> Column:
     """The names in a statement's INSERT list and on the left of its UPDATE assignments."""
-    assigned = F.when(statement.contains(_pattern(" update ")), _matches(statement, ASSIGNED_COLUMN))
+    assigned = F.when(statement.contains(_gapped(" update ")), _matches(statement, ASSIGNED_COLUMN))
     return _last_parts(F.concat_ws(GAP, F.lit(""), _matches(statement, INSERTED_COLUMNS), assigned, F.lit("")))
 
 
 def other_names(statement: Column) -> Column:
     """The last part of every name that is not being written; the catalog tells which are columns."""
     unassigned = F.when(
-        statement.contains(_pattern(" update ")), F.regexp_replace(statement, _pattern(ASSIGNED_COLUMN), "")
+        statement.contains(_gapped(" update ")), F.regexp_replace(statement, _gapped(ASSIGNED_COLUMN), "")
     ).otherwise(statement)
-    return _last_parts(F.regexp_replace(unassigned, _pattern(INSERTED_COLUMNS), ""))
+    return _last_parts(F.regexp_replace(unassigned, _gapped(INSERTED_COLUMNS), ""))
 
 
 def name_part(name: ColumnOrName, from_end: int) -> Column:
@@ -103,14 +100,12 @@ def name_part(name: ColumnOrName, from_end: int) -> Column:
     return non_empty(F.rtrim(F.regexp_replace(F.split_part(name, F.lit(DOT), F.lit(-from_end)), QUOTES, "")))
 
 
-def _pattern(sketch: str) -> str:
-    for kind, pattern in TOKEN_KINDS.items():
-        sketch = sketch.replace(kind, pattern)
-    return sketch.replace(" ", GAP)
+def _gapped(pattern: str) -> str:
+    return pattern.replace(" ", GAP)
 
 
-def _matches(statement: Column, sketch: str) -> Column:
-    return F.array_remove(F.regexp_extract_all(statement, F.lit(_pattern(sketch))), "")
+def _matches(statement: Column, pattern: str) -> Column:
+    return F.array_remove(F.regexp_extract_all(statement, F.lit(_gapped(pattern))), "")
 
 
 def _last_parts(tokens: Column) -> Column:

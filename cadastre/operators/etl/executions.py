@@ -32,7 +32,7 @@ PACKAGE_NAMES = ["folder_name", "project_name", "package_name"]
 DAY_MICROS = 86_400_000_000
 
 # The rank of an estimated percentile is off by at most one row in this many.
-PERCENTILE_ACCURACY = 10_000
+PERCENTILE_ACCURACY = 1000
 
 
 def succeeded() -> Column:

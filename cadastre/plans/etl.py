@@ -168,12 +168,15 @@ def export_job_steps(snapshot: Snapshot, delivery: Delivery) -> DataFrame:
 
     Returns the classified steps as they are stored, that is unredacted.
     """
-    order = ["job_name", "job_id", "step_id"]
-    delivery.report("all_job_steps", jobs.job_step_schedules(snapshot.jobs), order, ["job_description", "step_command"])
     steps = jobs.classified_steps(snapshot.jobs)
-    for report in ("package", "shell"):
-        delivery.report(f"{report}_job_steps", steps.where(F.col("report") == report), order, ["command"])
-    export_sql_scripts(snapshot, delivery)
+    reports = {
+        "all_job_steps": (jobs.job_step_schedules(snapshot.jobs), ["job_description", "step_command"]),
+        "package_job_steps": (steps.where(F.col("report") == "package"), ["command"]),
+        "shell_job_steps": (steps.where(F.col("report") == "shell"), ["command"]),
+    }
+    order = ["job_name", "job_id", "step_id"]
+    writes = {name: partial(delivery.report, name, rows, order, texts) for name, (rows, texts) in reports.items()}
+    delivery.run(writes | {"sql_scripts": partial(export_sql_scripts, snapshot, delivery)})
     return steps
 
 

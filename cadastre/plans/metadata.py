@@ -248,10 +248,13 @@ def resume_collection(snapshot: Snapshot, delivery: Delivery) -> DataFrame:
 
 
 def _deliver(report: Report, catalog: Catalog, delivery: Delivery, extracts: DataFrame | None = None) -> DataFrame:
+    """Write a report for the given extracts, or else for all places of known instances and databases."""
     rows = report.build(catalog)
     if extracts is not None:
         places = extracts.where(F.col("report") == report.label)
         rows = rows.join(places, report.level.place, "left_semi").select(*rows.columns)
+    elif report.level == Level.INSTANCE:
+        rows = rows.join(catalog.snapshot.instances, "instance_id", "left_semi")
     return delivery.report(report.name, rows, report.order, report.free_text)
 
 

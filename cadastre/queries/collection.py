@@ -129,7 +129,7 @@ def write_delimited_report(
 
 
 def verify_collection(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Judge every logged run by what it should have delivered, and write what is missing."""
+    """Check every logged run against what it should have delivered, and write what is missing."""
     verification = runs.verify_runs(open_catalog(spark, source))
     with delivering(spark, "verify_collection", source, output) as delivery:
         delivery.table("missing_items", verification.missing_items, ["run_id", "severity"])

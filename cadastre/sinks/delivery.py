@@ -53,11 +53,8 @@ class Delivery:
         if error is not None:
             self.log(logging.ERROR, f"Stopped: {describe(error)}")
         files, size = filesystem.usage(self.spark, self.root)
-        failed = len(self.failures)
-        self.log(
-            logging.ERROR if failed else logging.INFO,
-            f"Summary: {len(self.outcomes) - failed} steps done, {failed} failed; {files} files, {size / 2**20:.2f} MB",
-        )
+        level = logging.ERROR if self.failures else logging.INFO
+        self.log(level, f"Summary: {files} files, {size / 2**20:.2f} MB, failed steps: {len(self.failures)}")
         filesystem.write_text(self.spark, self.path(self.run_folder, "run.log"), "".join(self._log_lines))
 
     def path(self, *names: str) -> str:
@@ -84,6 +81,7 @@ class Delivery:
         else:
             with filesystem.publishing(self.spark, path) as pending:
                 write(pending)
+            self.log(logging.INFO, f"{name}: written")
         return path
 
     def table(self, name: str, rows: DataFrame, order: Sequence[str] = ()) -> DataFrame:
@@ -115,7 +113,7 @@ class Delivery:
     def warnings(self, name: str, problems: DataFrame) -> None:
         """Write a table of inputs that were passed over, and point to it from the log."""
         if count := self.table(name, problems).count():
-            self.log(logging.WARNING, f"{count} problems are listed in {name}")
+            self.log(logging.WARNING, f"{name}: {count} passed over")
 
     def record(self, name: str, rows: DataFrame) -> DataFrame:
         """Like :meth:`table` for a summary of this run, which a later run draws up anew."""

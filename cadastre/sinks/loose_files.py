@@ -54,6 +54,7 @@ def _safe_name(name: Column) -> Column:
     Names come from the data, so ``..`` and the like must not lead out of the folder.
     """
     unsafe = r'[\x00-\x1f/:*?"<>|~]|[. ]\z'
-    is_safe = (name != "") & ~name.rlike(unsafe) & (F.octet_length(name) <= NAME_BYTES)
+    is_safe = ~name.rlike(unsafe) & (F.octet_length(name) <= NAME_BYTES)
     likeness = F.right(F.regexp_replace(name, unsafe, "_"), F.lit(SHORTENED_CHARACTERS))
-    return F.when(is_safe, name).otherwise(F.concat(F.substring(F.sha2(name, 256), 1, 12), F.lit("~"), likeness))
+    unique = F.concat(F.substring(F.sha2(name, 256), 1, 12), F.lit("~"), likeness)
+    return F.when(name == "", "~").when(is_safe, name).otherwise(unique)

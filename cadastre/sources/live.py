@@ -12,10 +12,12 @@ import base64
 import json
 import logging
 import sys
+import time
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import closing
+from contextlib import closing, suppress
 from datetime import datetime
 from functools import reduce
+from itertools import islice
 from typing import Any, NamedTuple
 
 import pyarrow as pa
@@ -58,6 +60,15 @@ class LiveRead(NamedTuple):
     failures: DataFrame
 
 
+class _Read(NamedTuple):
+    """What a task has to know of a view."""
+
+    view: str
+    statements: list[str]
+    owner_width: int
+    fields: list[str]
+
+
 def odbc(attributes: str) -> Connect:
     """Connect through ``pyodbc``, which executors must have, given all attributes but the address."""
 
@@ -118,55 +129,66 @@ def _view(path: str) -> View:
 
 def _records(places: DataFrame, views: Sequence[View], connect: Connect, limit_seconds: int) -> DataFrame:
     """Each row of each view at each place as a JSON ``record``, and an ``error`` per failed read."""
-    reads = {view.path: (view.statements(), len(view.owner), view.fields().names) for view in views}
-
-    def read_place(server: str, database: str) -> Iterator[tuple[str, list[tuple]]]:
-        unread = dict(reads)
-        try:
-            with closing(connect(server, database, limit_seconds)) as connection:
-                for path in reads:
-                    try:
-                        yield from ((path, rows) for rows in _fetch(connection, *unread.pop(path)))
-                    except Exception as error:
-                        yield path, [(None, None, None, repr(error))]
-        except Exception as error:
-            yield from ((path, [(None, None, None, repr(error))]) for path in unread)
+    reads = [_Read(view.path, view.statements(), len(view.owner), view.fields().names) for view in views]
+    record_type = to_arrow_type(StructType.fromDDL(RECORD_SCHEMA))
 
     def read_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple] = []
-        for place in (place for batch in batches for place in batch.to_pylist()):
-            for path, rows in read_place(place["server_name"], place["database_name"]):
-                held += [(place["instance_id"], place["database_name"], path, *row) for row in rows]
-                if len(held) >= FETCH_ROWS:
-                    yield pa.RecordBatch.from_struct_array(pa.array(held, record_type))
-                    held = []
-        yield pa.RecordBatch.from_struct_array(pa.array(held, record_type))
+        records = (
+            (place["instance_id"], place["database_name"], *record)
+            for batch in batches
+            for place in batch.to_pylist()
+            for record in _read_place(connect, place["server_name"], place["database_name"], reads, limit_seconds)
+        )
+        while chunk := list(islice(records, FETCH_ROWS)):
+            yield pa.RecordBatch.from_struct_array(pa.array(chunk, record_type))
 
-    record_type = to_arrow_type(StructType.fromDDL(RECORD_SCHEMA))
     # Places are tiny rows and their work is not, so tasks are counted by cores rather than by bytes.
     tasks = places.sparkSession.sparkContext.defaultParallelism
     spread = places.select("instance_id", "server_name", "database_name").repartition(tasks)
     return spread.mapInArrow(read_places, RECORD_SCHEMA).sortWithinPartitions("view")
 
 
-def _fetch(connection: Any, statements: list[str], owner_width: int, names: list[str]) -> Iterator[list[tuple]]:
-    """Chunks of owner, key and record from the first of the statements that the server accepts."""
+def _read_place(connect: Connect, server: str, database: str, reads: list[_Read], limit: int) -> Iterator[tuple]:
+    """The view, owner, key, record and error of all reads at one place, over one connection."""
+    try:
+        connection = connect(server, database, limit)
+    except ImportError:
+        raise
+    except Exception as error:
+        yield from ((read.view, None, None, None, repr(error)) for read in reads)
+        return
+    for read in reads:
+        try:
+            yield from _fetch(connection, read, deadline=time.monotonic() + limit)
+        except Exception as error:
+            yield read.view, None, None, None, repr(error)
+    # A connection that broke has been reported by its reads, and may fail to close as well.
+    with suppress(Exception):
+        connection.close()
+
+
+def _fetch(connection: Any, read: _Read, deadline: float) -> Iterator[tuple]:
     encode = json.JSONEncoder(default=_as_text).encode
     with closing(connection.cursor()) as cursor:
-        for statement in statements:
-            try:
-                cursor.execute(statement)
-                break
-            except Exception as error:
-                # Only an unknown column calls for the older statement; a timeout must not run twice.
-                if statement == statements[-1] or type(error).__name__ != "ProgrammingError":
-                    raise
-        while rows := [tuple(row) for row in cursor.fetchmany(FETCH_ROWS)]:
-            fields = len(rows[0]) - len(names)
-            yield [
-                (repr(row[:owner_width]), repr(row[owner_width:fields]), encode(dict(zip(names, row[fields:]))), None)
-                for row in rows
-            ]
+        _execute(cursor, *read.statements)
+        while rows := cursor.fetchmany(FETCH_ROWS):
+            # The connection's own limit does not cover rows that keep trickling in.
+            if time.monotonic() > deadline:
+                raise TimeoutError("the read overran its limit")
+            for row in map(tuple, rows):
+                keys, fields = row[: -len(read.fields)], row[-len(read.fields) :]
+                owner, key = keys[: read.owner_width], keys[read.owner_width :]
+                yield read.view, repr(owner), repr(key), encode(dict(zip(read.fields, fields))), None
+
+
+def _execute(cursor: Any, statement: str, older_statement: str | None = None) -> None:
+    """Only an unknown column calls for the older statement; one that timed out must not run twice."""
+    try:
+        cursor.execute(statement)
+    except Exception as error:
+        if older_statement is None or type(error).__name__ != "ProgrammingError":
+            raise
+        cursor.execute(older_statement)
 
 
 def _as_text(value: object) -> str:

@@ -6,8 +6,11 @@ from datetime import datetime
 import pytest
 from pyspark import cloudpickle
 
+from cadastre import cli
+from cadastre.sinks.reports import read_table
 from cadastre.sources.live import FETCH_ROWS, odbc, read_live
 from cadastre.sources.schemas import CATALOG_TABLES, ETL_TABLES
+from cadastre.sources.snapshot import Snapshot
 from cadastre.sources.system_views import VIEWS
 from tests.support import assert_rows, snapshot, utc
 
@@ -66,12 +69,14 @@ class StandIn:
 
 
 @pytest.fixture(scope="module")
-def live(spark):
+def connect(spark):
     statements = {statement: (view.path, view.fields().names) for view in VIEWS for statement in view.statements()}
-    servers = spark.createDataFrame(
-        enumerate(["old", "slow", "down"], start=1), "instance_id bigint, server_name string"
-    )
-    return read_live(servers, lambda *address: StandIn(statements, *address))
+    return lambda *address: StandIn(statements, *address)
+
+
+@pytest.fixture(scope="module")
+def live(spark, connect):
+    return read_live(spark.createDataFrame([(1, "old"), (2, "slow"), (3, "down")], cli.SERVER_LIST_SCHEMA), connect)
 
 
 def test_flat_views_are_nested_into_the_declared_tables(spark, live):
@@ -107,6 +112,28 @@ def test_a_failed_read_gives_no_rows_and_stops_no_other(live):
     )
 
 
+def test_a_read_that_trickles_past_its_limit_fails(spark, connect):
+    servers = spark.createDataFrame([(1, "old")], cli.SERVER_LIST_SCHEMA)
+    read = read_live(servers, lambda server, database, _: connect(server, database, 600), limit_seconds=0)
+
+    assert read.snapshot.instances.isEmpty()
+    assert_rows(read.failures.select("error").distinct(), [("TimeoutError('the read overran its limit')",)])
+
+
+def test_the_command_line_saves_live_instances_and_mounted_files(spark, connect, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "odbc", lambda attributes: connect)
+    (tmp_path / "disk").mkdir()
+    inputs = {"servers.csv": "instance_id,server_name\n7,old\n", "odbc.txt": "", "disk/a.dtsx": "<a/>"}
+    for name, text in inputs.items():
+        (tmp_path / name).write_text(text)
+    servers, attributes, disk, output = (str(tmp_path / name) for name in ("servers.csv", "odbc.txt", "disk", "output"))
+
+    assert cli.main(["snapshot", output, "--live", servers, attributes, "--mount", "7", "D:", disk]) == 1
+    saved = Snapshot.open(spark, output)
+    assert_rows(saved.package_files, [(7, "legacy", "Old"), (7, "disk", "a.dtsx")], "instance_id", "store", "name")
+    assert_rows(read_table(spark, f"{output}/failed_reads").select("database_name").distinct(), [("Locked",)])
+
+
 def test_odbc_quotes_names_and_sets_the_limit(monkeypatch):
     class Module:
         def connect(self, attributes, autocommit):

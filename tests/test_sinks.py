@@ -107,8 +107,8 @@ def test_a_failed_step_leaves_nothing_and_a_rerun_completes_it(spark, tmp_path):
     with Delivery(spark, str(tmp_path)) as second:
         results = second.run({"a": lambda: second.table("a", poisoned), "b": lambda: second.table("b", numbers)})
     assert [rows.count() for rows in results.values()] == [100, 100]
-    assert "1 steps done, 1 failed" in (tmp_path / "runs/0001/run.log").read_text()
-    assert "2 steps done, 0 failed" in (tmp_path / "runs/0002/run.log").read_text()
+    assert "failed steps: 1" in (tmp_path / "runs/0001/run.log").read_text()
+    assert "failed steps: 0" in (tmp_path / "runs/0002/run.log").read_text()
 
 
 def test_an_empty_table_still_tells_its_columns(spark, tmp_path, report):
