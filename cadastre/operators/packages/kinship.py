@@ -16,7 +16,7 @@ from cadastre.sinks.scratch import materialize
 from cadastre.sources.schemas import ARTIFACT_KEY
 
 # What a migration template has to provide for: each trait's name, and the list of a package's
-# classes, statements or script files in which a pattern shows it. A package's traits are the bits
+# classes, statements or file names in which a pattern shows it. A package's traits are the bits
 # of one number, its *profile*.
 TRAITS = (
     ("reads a database", "classes", "(OLEDB|ADONET|ODBC)Source"),
@@ -35,8 +35,8 @@ TRAITS = (
     ("changes rows in SQL", "statements", r"\b(INSERT|UPDATE|DELETE|MERGE|TRUNCATE)\b"),
     ("changes schemas", "statements", r"\b(CREATE|ALTER|DROP)\b"),
     ("calls procedures", "statements", r"\bEXEC(UTE)?\b"),
-    ("runs C#", "script_files", r"\.cs$"),
-    ("runs Visual Basic", "script_files", r"\.vb$"),
+    ("runs C#", "file_names", r"\.cs$"),
+    ("runs Visual Basic", "file_names", r"\.vb$"),
 )
 
 # How many of the commonest unserved profiles are considered as templates at a time.
@@ -95,26 +95,38 @@ def package_families(packages: DataFrame, min_similarity: float = 0.6) -> DataFr
 
 
 def _with_profile(packages: DataFrame) -> DataFrame:
+    """Attributes count under any prefix here, so that packages of all designer versions compare."""
+
+    def values_of(names: str) -> Column:
+        matching = F.filter("attributes", lambda entry: entry["key"].rlike(rf"(?:\A|:)(?:{names})\z"))
+        return F.array_distinct(matching["value"])
+
+    attributes = F.flatten(F.transform("elements.attributes", F.map_entries))
     lists = {
-        "classes": F.array_distinct(F.transform("elements", mining.creation_name)),
-        "statements": F.concat(mining.embedded_sql()["sql"], mining.cdata_sql()["sql"]),
-        "script_files": mining.scripts()["file_name"],
+        "classes": values_of("CreationName|ExecutableType|componentClassID"),
+        "statements": F.concat(values_of("SqlStatementSource|SqlCommand"), mining.cdata_sql()["sql"]),
+        "file_names": values_of("FileName|Name"),
     }
     texts = F.struct(*(F.array_join(entries, "\n").alias(name) for name, entries in lists.items()))
     shown = [F.col("texts")[place].rlike(f"(?im){pattern}").cast("bigint") for _, place, pattern in TRAITS]
     profile = sum(F.shiftleft(trait, bit) for bit, trait in enumerate(shown))
-    return packages.withColumn("texts", evaluated_once(texts)).select(*ARTIFACT_KEY, profile.alias("profile"))
+    return (
+        packages.withColumn("attributes", evaluated_once(attributes))
+        .withColumn("texts", evaluated_once(texts))
+        .select(*ARTIFACT_KEY, profile.alias("profile"))
+    )
 
 
 def _nearest(templates: list[int]) -> Column:
     """The ``family_id`` of the template that is most like a row's profile, and that ``similarity``."""
 
     def compared(template: Column) -> Column:
-        shared, either = (F.bit_count(bits(F.col("profile"))) for bits in (template.bitwiseAND, template.bitwiseOR))
+        shared = F.bit_count(template.bitwiseAND(F.col("profile")))
+        either = F.bit_count(template.bitwiseOR(F.col("profile")))
         similarity = F.coalesce(F.try_divide(shared, either), F.lit(1.0))
         return F.struct(similarity.alias("similarity"), template.alias("family_id"))
 
-    return F.array_max(F.transform(F.from_json(F.lit(str(templates)), "array<bigint>"), compared))
+    return F.array_max(F.transform(F.lit(templates).cast("array<bigint>"), compared))
 
 
 def _dissimilar(profiles: Iterable[int], min_similarity: float) -> list[int]:

@@ -112,6 +112,9 @@ class OrderedGroups:
             .where(F.col("slices") > 1)
             .drop("slices")
         )
+        if len(rows.inputFiles()) == 1:
+            # Each slice was written as a file. With only one there is nothing to carry.
+            carries = carries.limit(0)
         return rows.join(F.broadcast(carries), part, "left").withColumns(results).drop(*carried)
 
 

@@ -23,13 +23,15 @@ SCRIPT = ["instance_id", "source", "location"]
 TABLE_NAME = ["database_name", "schema_name", "table_name"]
 TARGET = [f"target_{key}" for key in OBJECT_KEY]
 
+UNKNOWN_SERVER = ""
+
 
 def embedded_sql_lineage(snapshot: Snapshot) -> DataFrame:
     """One row per script and table that it reads or writes, and one more per such column.
 
     ``source`` is "module", "job_step" or "package", and ``location`` identifies the script in JSON.
     ``access`` is "read" or "write"; a table's own row has a null ``column_name``. Names are folded,
-    and ``server_name`` is null for the script's own instance.
+    and ``server_name`` is null for the script's own instance and empty if it is unknown.
 
     Names are checked against the catalogs, across linked servers and package connections. The
     ``target_`` ids are null for a table that is not found. Such a table has no column rows, and is
@@ -44,12 +46,15 @@ def embedded_sql_lineage(snapshot: Snapshot) -> DataFrame:
 
     written = F.when(F.col("is_written"), F.col("written_columns")).otherwise(F.array())
     known_columns = snapshot.columns.select(*OBJECT_KEY, folded("name")).toDF(*TARGET, "column_name")
-    columns = (
-        mentions.where(F.col("target_object_id").isNotNull())
-        .select(*table, F.inline(F.concat(accesses("write", written), accesses("read", F.col("other_names")))))
-        .join(known_columns, known_columns.columns, "left_semi")
-    )
-    tables = mentions.select(*table, F.when(F.col("is_written"), "write").otherwise("read").alias("access"))
+    found = mentions.where(F.col("target_object_id").isNotNull())
+    names = F.concat(accesses("write", written), accesses("read", F.col("other_names")))
+    columns = found.select(*table, F.inline(names)).join(known_columns, known_columns.columns, "left_semi")
+
+    # A table stays at an unknown place only if none of its package's connections has it.
+    is_unplaced = F.col("server_name").eqNullSafe(UNKNOWN_SERVER)
+    unplaced = mentions.where(is_unplaced).join(found, [*SCRIPT, "schema_name", "table_name"], "left_anti")
+    tables = mentions.where(~is_unplaced).unionByName(unplaced)
+    tables = tables.select(*table, F.when(F.col("is_written"), "write").otherwise("read").alias("access"))
     both = tables.unionByName(columns, allowMissingColumns=True).distinct()
     return both.select(*SCRIPT, "access", "server_name", *TABLE_NAME, "column_name", *TARGET)
 
@@ -59,10 +64,11 @@ def _scripts(snapshot: Snapshot) -> DataFrame:
 
     def scripts(source: str, rows: DataFrame, *location: str) -> DataFrame:
         located = rows.withColumns({"source": F.lit(source), "location": F.to_json(F.struct(*location))})
-        return located.select(*SCRIPT, "sql", "home_server", folded("database_name").alias("home_database"))
+        return located.select(*SCRIPT, "sql", "home_server", "is_guess", folded("database_name").alias("home_database"))
 
     def on_own_server(rows: DataFrame, sql_column: str) -> DataFrame:
-        return rows.withColumns({"sql": F.col(sql_column), "home_server": F.lit(None).cast("string")})
+        home = {"home_server": F.lit(None).cast("string"), "is_guess": F.lit(False)}
+        return rows.withColumnRenamed(sql_column, "sql").withColumns(home)
 
     databases = snapshot.databases.select(*DATABASE_KEY, F.col("name").alias("database_name"))
     modules = of_type(spread(snapshot.objects), *MODULES).join(databases, DATABASE_KEY, "left")
@@ -76,34 +82,33 @@ def _scripts(snapshot: Snapshot) -> DataFrame:
 
 
 def _package_sql() -> Column:
-    """A package's statements, each with its component's connection or else the package's only one."""
+    """A package's statements with the place of their component's connection.
 
-    def home(connection: Column) -> Column:
+    A statement that names no connection is listed for an unknown place, and as a guess for each
+    place that the package connects to.
+    """
+
+    def place(connection: Column, is_guess: bool) -> Column:
         return F.struct(
-            F.coalesce(folded(connection["server_name"]), F.lit("")).alias("server"),
-            folded(connection["database_name"]).alias("database"),
+            F.coalesce(folded(connection["server_name"]), F.lit(UNKNOWN_SERVER)).alias("home_server"),
+            folded(connection["database_name"]).alias("database_name"),
+            F.lit(is_guess).alias("is_guess"),
         )
 
     def with_connections(connections: Column) -> Column:
         usable = F.filter(connections, lambda connection: connection["database_name"].isNotNull())
-        is_unanimous = F.array_size(F.array_distinct(F.transform(usable, home))) == 1
+        guesses = F.array_distinct(F.transform(usable, lambda connection: place(connection, is_guess=True)))
 
-        def statement(sql: Column, connection: Column) -> Column:
-            return let(
-                home(F.coalesce(connection, F.when(is_unanimous, F.get(usable, 0)))),
-                lambda place: F.struct(
-                    sql.alias("sql"), place["server"].alias("home_server"), place["database"].alias("database_name")
-                ),
-            )
+        def placed(sql: Column, connection_name: Column) -> Column:
+            connection = connection_named(connections, connection_name)
+            places = F.array_append(F.when(connection.isNull(), guesses).otherwise(F.array()), place(connection, False))
+            return F.transform(places, lambda where: where.withField("sql", sql))
 
         def in_attribute(found: Column) -> Column:
-            name = mining.attribute(F.col("elements")[found["node_id"]], "ConnectionName")
-            return statement(found["sql"], connection_named(connections, name))
+            return placed(found["sql"], mining.attribute(F.col("elements")[found["node_id"]], "ConnectionName"))
 
-        return F.concat(
-            F.transform(mining.embedded_sql(), in_attribute),
-            F.transform(mining.cdata_sql(), lambda found: statement(found["sql"], F.lit(None))),
-        )
+        in_cdata = F.transform(mining.cdata_sql(), lambda found: placed(found["sql"], F.lit(None)))
+        return F.flatten(F.concat(F.transform(mining.embedded_sql(), in_attribute), in_cdata))
 
     return let(mining.connections(), with_connections)
 
@@ -118,7 +123,7 @@ def _mentions(scripts: DataFrame) -> DataFrame:
     )
     return (
         scripts.withColumn("statement", F.explode(sql_text.statements("sql")))
-        .select(*SCRIPT, "home_server", "home_database", F.inline(F.array(names)))
+        .select(*SCRIPT, "home_server", "home_database", "is_guess", F.inline(F.array(names)))
         .select("*", F.inline("tables"))
         .withColumns(
             {
@@ -153,7 +158,7 @@ def _resolved(mentions: DataFrame, snapshot: Snapshot) -> DataFrame:
         .join(links.toDF("home_instance_id", "linked_server", TARGET[0]), ["home_instance_id", "linked_server"], "left")
         .withColumn(TARGET[0], unless_named("linked_server", "home_instance_id", TARGET[0]))
         .join(relations, [TARGET[0], *TABLE_NAME], "left")
-        .where(F.col("target_object_id").isNotNull() | F.col("name").contains(sql_text.DOT))
+        .where(F.col("target_object_id").isNotNull() | (F.col("name").contains(sql_text.DOT) & ~F.col("is_guess")))
         .select(
             *SCRIPT,
             F.coalesce("linked_server", "home_server").alias("server_name"),

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadastre.operators.skew import attach
+from cadastre.sinks.scratch import materialize
 from cadastre.sinks.steps import run_steps
 from cadastre.sinks.store import BATCH, Store, Table, Writer
 from cadastre.sources.schemas import CATALOG_TABLES, DATABASE_KEY, INSTANCE_KEY, OBJECT_KEY
@@ -75,11 +76,10 @@ class LandingZone:
         failures: dict[str, str] = {}
 
         def fill(write: Writer) -> None:
-            steps = {
-                name: lambda name=name: _count(name, write(RELATIONS[name], validated(extracts, name)))
-                for name in RELATIONS
-            }
-            outcomes = run_steps(extracts.spark, steps, logger.log)
+            def land_relation(name: str) -> DataFrame:
+                return _count(name, write(RELATIONS[name], validated(extracts, name)))
+
+            outcomes = run_steps(extracts.spark, {name: partial(land_relation, name) for name in RELATIONS}, logger.log)
             failures.update({name: outcome.error for name, outcome in outcomes.items() if outcome.error})
             counts = {name: outcome.result for name, outcome in outcomes.items() if not outcome.error}
             if counts:
@@ -143,8 +143,7 @@ def _count(relation: str, rows: DataFrame) -> DataFrame:
 
 def _ledger(counts: dict[str, DataFrame]) -> DataFrame:
     """The counts of every landed relation for every instance of the landing, zeros included."""
-    totals = [F.sum(count).alias(count) for count in COUNTS]
-    occurring = reduce(DataFrame.union, counts.values()).groupBy(*LEDGER.key).agg(*totals)
-    own_counts = (F.when(F.col("relation") == F.col("each"), F.col(count)).otherwise(0) for count in COUNTS)
-    spread = occurring.withColumn("each", F.explode(F.lit(list(counts)))).select("each", "instance_id", *own_counts)
-    return spread.toDF(*LEDGER.key, *COUNTS).groupBy(*LEDGER.key).agg(*totals)
+    totals = (F.sum(count).alias(count) for count in COUNTS)
+    occurring = materialize(reduce(DataFrame.union, counts.values()).groupBy(*LEDGER.key).agg(*totals))
+    covered = occurring.select("instance_id").distinct().withColumn("relation", F.explode(F.lit(list(counts))))
+    return covered.join(occurring, LEDGER.key, "left").fillna(0)

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cadastre.operators.skew import attach
 from cadastre.sinks import filesystem, reports
@@ -40,6 +41,10 @@ class Table:
     key: Sequence[str] = ()
     split_by: Sequence[str] = ()
 
+    def stored_schema(self) -> StructType:
+        """The table's columns and the number of the batch that wrote each row."""
+        return StructType.fromDDL(f"{self.schema}, {BATCH} bigint")
+
 
 # Writes rows to a table of the open batch and returns them as read back.
 Writer = Callable[[Table, DataFrame], DataFrame]
@@ -109,14 +114,12 @@ class Store:
 
     def _write(self, folder: str, table: Table, rows: DataFrame) -> DataFrame:
         path = filesystem.join(folder, f"table={table.name}")
-        declared = self._scan(table, path, []).schema
-        typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in declared))
+        typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in table.stored_schema()))
         reports.write_table(typed, path, split_by=table.split_by)
         return self._scan(table, path, [path])
 
     def _scan(self, table: Table, base: str, paths: Sequence[str]) -> DataFrame:
-        nothing = empty_table(self.spark, f"{table.schema}, {BATCH} bigint")
+        schema = table.stored_schema()
         if not paths:
-            return nothing
-        reader = self.spark.read.schema(nothing.schema).option("basePath", base)
-        return reader.parquet(*paths).select(*nothing.columns)
+            return empty_table(self.spark, schema)
+        return self.spark.read.schema(schema).option("basePath", base).parquet(*paths).select(*schema.names)

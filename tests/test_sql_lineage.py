@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from cadastre.operators.sql_lineage import embedded_sql_lineage
 from cadastre.sources.snapshot import Snapshot
 from tests import samples
-from tests.support import snapshot, stored_rows, tuples
+from tests.support import assert_rows, snapshot, stored_rows, tuples
 
 # Each text with the tables and columns that it reads (<) and writes (>); ? marks an unknown table.
 CASES = {
@@ -51,10 +51,15 @@ def test_names_resolve_across_servers_and_connections(spark):
         "package_files": [samples.file("C:\\a.dtsx", package, instance_id=2)],
         "etl_projects": [],
     }
-    lineage = embedded_sql_lineage(snapshot(spark, **tables)).where("source != 'module' AND column_name IS NOT NULL")
-
-    found = tuples(lineage, "source", "instance_id", "server_name", "target_instance_id", "column_name")
-    assert sorted(found) == [("job_step", 1, "far", 2, "phone"), ("package", 2, "h1", 1, "email")]
+    assert_rows(
+        embedded_sql_lineage(snapshot(spark, **tables)).where("source != 'module'"),
+        [
+            *(("job_step", 1, "far", 2, "customers", column) for column in (None, "phone")),
+            *(("package", 2, "h1", 1, "customers", column) for column in (None, "email")),
+            ("package", 2, "", None, "sales", None),
+        ],
+        *("source", "instance_id", "server_name", "target_instance_id", "table_name", "column_name"),
+    )
 
 
 def test_lineage_agrees_with_the_dependencies_that_servers_recorded(spark, estate):
