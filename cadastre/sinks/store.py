@@ -22,7 +22,8 @@ from cadastre.sources.snapshot import empty_table
 BATCH = "batch"
 COMMIT_FOLDER = re.compile(r"commit=(?P<batch>\d+)(?P<merged>-merged)?")
 
-# Readers open at most about this many commits; beyond that they are merged into one.
+# Each run of this many commits is merged into one folder, which readers then open in their place.
+# Merged folders are not merged again, so no row is written more than twice.
 MERGE_AFTER = 64
 
 
@@ -74,10 +75,11 @@ class Store:
         last = self.last_batch()
         if last is not None and batch <= last:
             return
-        if len(self._commits()) >= self.merge_after:
+        unmerged = [commit for commit in self._commits() if not commit["merged"]]
+        if len(unmerged) >= self.merge_after:
             with filesystem.publishing(self.spark, f"{self._folder(last)}-merged") as pending:
                 for table in self.tables:
-                    self._write(pending, table, self.read_with_batch(table))
+                    self._write(pending, table, self._current(table, unmerged))
         with filesystem.publishing(self.spark, self._folder(batch)) as pending:
             filesystem.make_folder(self.spark, pending)
             number = F.lit(batch).cast("bigint")
@@ -92,7 +94,10 @@ class Store:
 
     def read_with_batch(self, table: Table, among: DataFrame | None = None) -> DataFrame:
         """Like :meth:`read`, with the number of the ``batch`` that wrote each row."""
-        paths = (filesystem.join(self.root, commit[0], f"table={table.name}") for commit in self._commits())
+        return self._current(table, self._commits(), among)
+
+    def _current(self, table: Table, commits: list[re.Match], among: DataFrame | None = None) -> DataFrame:
+        paths = (filesystem.join(self.root, commit[0], f"table={table.name}") for commit in commits)
         paths = [path for path in paths if filesystem.exists(self.spark, path)]
         rows = self._scan(table, self.root, paths)
         if among is not None:
@@ -106,11 +111,11 @@ class Store:
         return filesystem.join(self.root, f"commit={batch:012d}")
 
     def _commits(self) -> list[re.Match]:
-        """The commit folders that make up the current state: the last merged one and those after."""
+        """The commit folders that make up the current state: the merged ones and those after them."""
         names = filesystem.list_names(self.spark, self.root)
         commits = [commit for commit in map(COMMIT_FOLDER.fullmatch, names) if commit]
-        start = max((place for place, commit in enumerate(commits) if commit["merged"]), default=0)
-        return commits[start:]
+        last_merged = max((place for place, commit in enumerate(commits) if commit["merged"]), default=-1)
+        return [commit for place, commit in enumerate(commits) if commit["merged"] or place > last_merged]
 
     def _write(self, folder: str, table: Table, rows: DataFrame) -> DataFrame:
         path = filesystem.join(folder, f"table={table.name}")

@@ -1,5 +1,6 @@
 """Catalog reports and assessments on the hand-built estate."""
 
+import hashlib
 from decimal import Decimal
 from fractions import Fraction
 
@@ -207,3 +208,25 @@ def test_drift_ignores_case_and_ids(catalog):
 
 def test_a_name_exactly_at_the_share_is_common(tables):
     assert_rows(assessments.common_column_names(tables.columns, Fraction(4, 11)), [("id", 4, 2)])
+
+
+def test_cycles_stay_within_their_database(spark, tables):
+    edges = [(samples.LOAD, 999), (999, samples.LOAD), (999, samples.ORDERS), (samples.AUDIT, samples.AUDIT)]
+    rows = [samples.dependency(*edge) for edge in edges * 2]
+    rows += [samples.dependency(samples.ORDERS, 999, instance_id=2), samples.dependency(samples.ORDERS, None)]
+    assert_rows(
+        dependencies.dependency_cycles(table(spark, "db_dependencies", rows), tables.objects),
+        [("Load", samples.LOAD, 2), (None, samples.LOAD, 2), ("Audit", samples.AUDIT, 1)],
+        *("object_name", "group_id", "group_size"),
+    )
+
+
+def test_modules_are_compared_by_their_ascii_words(spark):
+    kelvin_sign = "\u212a"
+    texts = ["a b c d e f", f"A,B\r\nC{kelvin_sign}d é e;f", "a b c d e f g", "a b c d e x", "a b", "A  B", "", None]
+    rows = [samples.db_object(number, "m", "P", definition=text) for number, text in enumerate(texts)]
+    rows.append(samples.db_object(99, "not a module", "C", definition=texts[2]))
+
+    short, long = ((hashlib.sha256(text.encode()).hexdigest(), count) for text, count in ((texts[0], 2), (texts[2], 1)))
+    prints, counts = zip(*sorted([short, long]))
+    assert_rows(assessments.near_duplicate_modules(table(spark, "db_objects", rows)), [(*prints, 0.8, *counts)])

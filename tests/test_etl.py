@@ -100,3 +100,9 @@ def test_a_peak_can_lie_at_midnight_in_any_session_time_zone(spark):
     expected = [(1, date(2025, 1, 1), 2, 2, utc("2025-01-01 23:00")), (1, date(2025, 1, 3), 1, 2, utc("2025-01-03"))]
     with settings(spark, {"spark.sql.session.timeZone": "America/Lima"}):
         assert_rows(executions.execution_concurrency(table(spark, "etl_executions", rows)), expected)
+
+
+def test_percentiles_count_only_successes_with_a_duration(spark):
+    rows = [poll(second, 7, "2025-01-01", f"2025-01-01 00:00:{second:02d}") for second in range(10)] * 2
+    rows += [poll(20, 4, "2025-01-01", "2025-01-02"), poll(21, 7, "2025-01-02", "2025-01-01"), poll(22, 7, None)]
+    assert_rows(executions.duration_percentiles(table(spark, "etl_executions", rows)), [(1, 10, 4, 8, 9)])

@@ -6,7 +6,7 @@ import pytest
 
 from cadastre.cli import named_queries
 from cadastre.operators import secrets
-from cadastre.operators.packages import documents, kinship, mining
+from cadastre.operators.packages import documents, kinship, lineage, mining
 from cadastre.sources.artifacts import all_artifacts, all_packages, parsed_packages
 from cadastre.sources.folders import Mount, read_folders
 from tests.brute_force.estate import Expected
@@ -96,6 +96,7 @@ def awkward_estate(spark, tmp_path_factory):
         *(name for name in vars(Expected) if name.startswith(("package_", "export_")) and name != "export_etl"),
         "duplicate_packages",
         "job_package_links",
+        "project_list",
         "redact_artifacts",
         "scan_configs",
         "stream_package_intake",
@@ -146,6 +147,30 @@ def test_a_very_large_package_is_mined_whole(spark):
     assert found.where("server_name = 's'").count() == 50_000
 
 
+def test_stages_need_located_tables_and_a_root(spark):
+    def flow(source, target, connection="c"):
+        ends = (("OLEDBSource", source), ("OLEDBDest", target))
+        return (
+            f'<a {NAMESPACES} DTS:CreationName="Pipeline"><ConnectionManager ObjectName="c">'
+            '<ObjectData><x ServerName="S" InitialCatalog="D"/></ObjectData></ConnectionManager>'
+            + "".join(
+                f'<c ObjectName="n" CreationName="{kind}" OpenRowset="{name}" ConnectionName="{connection}"/>'
+                for kind, name in ends
+            )
+            + "</a>"
+        )
+
+    texts = [flow(*pair) for pair in ("bc", "ac", "ac", "cd", "aa", "xy", "yx")] + [flow("z", "a", "unknown")]
+    assert_rows(
+        lineage.lineage_stages(lineage.package_table_lineage(parsed_packages(packages_of(spark, *texts)))),
+        [
+            *((f"dbo.{name}", stage, f"dbo.{root}") for name, stage, root in zip("abcd", (0, 0, 1, 2), "abaa")),
+            *((f"dbo.{name}", None, None) for name in "xy"),
+        ],
+        *("table_name", "stage", "root_table"),
+    )
+
+
 def test_safe_redaction_keeps_xml_whole(spark):
     text = (
         '<?p  q?><a xmlns:token="urn:u" MyToken="s1" b="password = &quot;s2&quot;;x&#xA;&lt;" c="kept">'

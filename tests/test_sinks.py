@@ -143,7 +143,10 @@ def test_a_store_appends_replaces_and_merges(spark, tmp_path):
     assert_rows(store.read(EVENTS), [(number,) for number in range(1, 6)])
     assert_rows(store.read(GROUPS), [(0, 3), (0, 4), (0, 5), (1, 4), (1, 5), (2, 5)])
     assert_rows(store.read(GROUPS, among=spark.range(2, 9).toDF("instance_id")), [(2, 5)])
-    assert len({Path(file).parents[1] for file in store.read(EVENTS).inputFiles()}) == 2
+    opened = {
+        Path(file).parents[1].name.removeprefix("commit=").lstrip("0") for file in store.read(EVENTS).inputFiles()
+    }
+    assert opened == {"2-merged", "4-merged", "5"}
 
 
 def test_a_stopped_batch_shows_in_no_table(spark, tmp_path):
