@@ -4,9 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-# One database can own a third of all objects, so an oversized join partition must be split even
-# when that costs the following aggregation a shuffle of its own.
-RUNTIME_DEFAULTS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+RUNTIME_DEFAULTS = {
+    # One database can own a third of all objects, so an oversized join partition must be split even
+    # when that costs the following aggregation a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Catalogs are repetitive and compress well. Going by file size alone, Spark would broadcast
+    # tables that are far above its threshold once read.
+    "spark.sql.sources.fileCompressionFactor": "5",
+}
 
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
