@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def evaluated_once(value: Column) -> Column:
+def evaluated_once(value: Column | str) -> Column:
     """The value as a generated column, for use at the top of a ``select``.
 
     Catalyst copies a projected expression into every filter that mentions it. It cannot move a

@@ -7,11 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cadastre.functions.evaluation import evaluated_once
 from cadastre.functions.paths import ancestor_folders, extension, parent_folder
 from cadastre.functions.text import contains_any, folded, trimmed
 from cadastre.operators.etl.jobs import job_package_paths
 from cadastre.operators.skew import attach
-from cadastre.sources.artifacts import DISK, as_artifacts, stored_files
+from cadastre.sources.artifacts import DISK, stored_files, with_text
 from cadastre.sources.schemas import ARTIFACT_KEY
 
 # The folders that are searched on every instance, and the files that are taken from them.
@@ -70,13 +71,8 @@ def files_below_roots(package_files: DataFrame, roots: DataFrame) -> DataFrame:
     return files.join(below, ARTIFACT_KEY, "left_semi")
 
 
-def config_candidates(package_files: DataFrame) -> DataFrame:
-    """The configuration files in the standard places, whatever they hold."""
-    return stored_files(package_files, DISK).where(
-        F.col("path").rlike(CONFIG_FOLDERS) & extension("path").isin(*CONFIG_EXTENSIONS)
-    )
-
-
 def etl_configs(package_files: DataFrame) -> DataFrame:
-    """The artifacts among :func:`config_candidates` whose text has to do with ETL."""
-    return as_artifacts(config_candidates(package_files)).where(contains_any("text", CONFIG_WORDS))
+    """The configuration files in the standard places whose ``text`` has to do with ETL or is null."""
+    in_place = F.col("path").rlike(CONFIG_FOLDERS) & extension("path").isin(*CONFIG_EXTENSIONS)
+    configs = with_text(stored_files(package_files, DISK).where(in_place)).withColumn("text", evaluated_once("text"))
+    return configs.where(F.col("text").isNull() | contains_any("text", CONFIG_WORDS))

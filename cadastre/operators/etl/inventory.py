@@ -106,9 +106,9 @@ def unexported_packages(projects: DataFrame) -> DataFrame:
     return listed_packages(with_archive_status(projects).where(F.col("status") != EXPORTED))
 
 
-def legacy_inventory(package_files: DataFrame) -> DataFrame:
-    """Every package of the legacy store with its version, its size and its export name."""
-    return stored_files(package_files, LEGACY).select(
+def legacy_inventory(files: DataFrame) -> DataFrame:
+    """The legacy packages among stored files, with their version, their size and their export name."""
+    return files.where(F.col("origin") == LEGACY).select(
         "instance_id",
         F.col("path").alias("package_path"),
         F.col("name").alias("package_name"),

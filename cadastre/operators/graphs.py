@@ -13,7 +13,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cadastre.operators.skew import OrderedGroups, attach
+from cadastre.operators.skew import MAX_BROADCAST_KEYS, OrderedGroups, attach
 from cadastre.sinks.scratch import materialize, materialize_counting, write_counting
 
 # A traversal merges its step tables once it has this many, to keep file listings short.
@@ -21,7 +21,6 @@ MAX_STEP_TABLES = 24
 
 # Once a large traversal is down to few graphs, their keys are broadcast so that the rows of finished
 # graphs are no longer shuffled.
-MAX_BROADCAST_GRAPHS = 200_000
 MIN_ROWS_TO_PRUNE = 1_000_000
 
 # A set of nodes is stored as 64-bit words: the low six bits of a node's number pick the bit.
@@ -115,9 +114,10 @@ def cycles(edges: DataFrame, graph: Sequence[str]) -> DataFrame:
     dropped and the search is repeated on what remains.
     """
     is_loop = F.col("src") == F.col("dst")
-    found = edges.where(is_loop).select(*graph, "src", F.col("src").alias("ancestor"))
     is_settled = F.col("ancestor") == F.col("descendant")
-    open_edges, count = materialize_counting(edges.where(~is_loop).distinct())
+    edges, count = materialize_counting(edges.distinct(), ~is_loop)
+    found = edges.where(is_loop).select(*graph, "src", F.col("src").alias("ancestor"))
+    open_edges = edges.where(~is_loop)
     while count:
         open_edges = _without_dead_ends(open_edges, count, graph)
         labels = _smallest_relatives(open_edges, graph)
@@ -176,7 +176,7 @@ def _expand(start: DataFrame, advance: Callable[[DataFrame, DataFrame], DataFram
             paths = [write_counting(reader.parquet(*paths))[0]]
         latest = reader.parquet(path).withColumn("is_known", F.lit(False))
         known = reader.parquet(*paths).withColumn("is_known", F.lit(True))
-        if graph and count <= MAX_BROADCAST_GRAPHS and total >= MIN_ROWS_TO_PRUNE:
+        if graph and count <= MAX_BROADCAST_KEYS and total >= MIN_ROWS_TO_PRUNE:
             known = known.join(F.broadcast(latest.select(*graph)), list(graph), "left_semi")
         path, count = write_counting(advance(latest, known))
         paths.append(path)

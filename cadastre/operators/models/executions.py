@@ -64,7 +64,7 @@ def predict_durations(polls: DataFrame, cutoff: datetime) -> DataFrame:
     value is a geometric mean that leans on the project, the instance and the estate in turn, which
     matters only for packages with few runs or none.
     """
-    runs = (
+    runs = materialize(
         latest_polls(polls)
         .where(succeeded() & (duration_seconds() >= 1))
         .select(

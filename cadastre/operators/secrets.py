@@ -96,7 +96,9 @@ def examined_texts(snapshot: Snapshot) -> DataFrame:
     """
 
     def texts(source: str, rows: DataFrame, text: str, *location: str) -> DataFrame:
-        return rows.where(F.col(text).isNotNull()).select(
+        # Artifacts always have text, and testing for it would decode them twice.
+        present = rows if source == "artifact" else rows.where(F.col(text).isNotNull())
+        return present.select(
             "instance_id",
             F.lit(source).alias("source"),
             F.to_json(F.struct(*location)).alias("location"),

@@ -12,6 +12,9 @@ from cadastre.sinks.scratch import materialize
 
 SLICE = "slice"
 
+# A table of a few id columns is broadcast only if it was counted and has at most this many rows.
+MAX_BROADCAST_KEYS = 200_000
+
 
 def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows to a summary that was aggregated by the same keys.

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadastre.functions.paths import SEPARATOR, extension, file_name, parent_folder, without_drive
@@ -21,9 +21,18 @@ from cadastre.operators.etl.executions import execution_history
 from cadastre.operators.packages.documents import COPY, exported_files
 from cadastre.sinks.delivery import Delivery
 from cadastre.sinks.reports import write_scripts
-from cadastre.sinks.scratch import materialize
 from cadastre.sources.archives import EXPORTED
-from cadastre.sources.artifacts import CATALOG, LEGACY, as_artifacts, catalog_files, stored_files
+from cadastre.sources.artifacts import (
+    CATALOG,
+    EMPTY,
+    LEGACY,
+    UNREADABLE,
+    as_artifacts,
+    catalog_files,
+    lack_of_text,
+    stored_files,
+    with_text,
+)
 from cadastre.sources.schemas import ARTIFACT_KEY, PROJECT_KEY
 from cadastre.sources.snapshot import Snapshot, empty_table
 
@@ -113,21 +122,25 @@ def export_catalog_projects(snapshot: Snapshot, delivery: Delivery) -> Export:
         free_text=["description"],
     )
     bad_archives = lost.select("instance_id", F.lit(CATALOG), project_path, F.concat("status", F.lit(" archive")))
-    delivery.warnings("catalog_problems", _unparsed(files).union(bad_archives))
+    delivery.warnings("catalog_problems", _problems(files).union(bad_archives))
     return Export(files, projects)
 
 
 def export_legacy_packages(snapshot: Snapshot, delivery: Delivery) -> Export:
     """Export the legacy store. The listing is its inventory with each package's redacted ``xml``."""
     stored = stored_files(snapshot.package_files, LEGACY)
-    files = _deliver_files(delivery, "legacy_files", exported_files(as_artifacts(stored)))
-    packages = inventory.legacy_inventory(snapshot.package_files)
+    files = _deliver_files(delivery, "legacy_files", exported_files(with_text(stored)))
+    delivery.warnings("legacy_problems", _problems(files))
+
+    # With sizes taken from the written files, the inventory reads no content.
+    inputs = files.where(F.col("kind").isin(COPY, UNREADABLE, EMPTY))
+    sizes = inputs.select(*ARTIFACT_KEY, "size_bytes")
+    packages = inventory.legacy_inventory(stored.drop("size_bytes").join(sizes, ARTIFACT_KEY))
     delivery.report("legacy_inventory", packages, ["folder", "package_name"], free_text=["description"])
-    delivery.warnings("legacy_problems", _unparsed(files).union(_without_text(stored)))
 
     key = ["instance_id", "package_path"]
-    copies = _copies(files).select("instance_id", "path", "text", "parsed").toDF(*key, "xml", "parsed")
-    return Export(files, packages.join(copies, key, "left").fillna(False, ["parsed"]))
+    texts = inputs.select("instance_id", "path", "text", "parsed").toDF(*key, "xml", "parsed")
+    return Export(files, packages.join(texts, key))
 
 
 def export_disk_files(snapshot: Snapshot, delivery: Delivery, extra_roots: Sequence[str] = ()) -> Export:
@@ -137,11 +150,11 @@ def export_disk_files(snapshot: Snapshot, delivery: Delivery, extra_roots: Seque
     """
     configured = [*disks.DEFAULT_SCAN_ROOTS, *(root.rstrip(SEPARATOR) for root in extra_roots)]
     # A root cut from a shell command can hold a secret, so the roots are not part of the delivery.
-    roots = materialize(disks.scan_roots(snapshot.instances, snapshot.jobs, configured))
+    roots = disks.scan_roots(snapshot.instances, snapshot.jobs, configured)
     found = disks.files_below_roots(snapshot.package_files, roots)
-    files = exported_files(as_artifacts(found)).withColumn("rel_path", without_drive("path"))
+    files = exported_files(with_text(found)).withColumn("rel_path", without_drive("path"))
     files = _deliver_files(delivery, "disk_files", files)
-    delivery.warnings("disk_problems", _unparsed(files).union(_without_text(found)))
+    delivery.warnings("disk_problems", _problems(files))
     listing = _copies(files).select(
         "instance_id", "path", "rel_path", extension("path").alias("extension"), "size_bytes", "text", "parsed"
     )
@@ -152,15 +165,16 @@ def export_configs(snapshot: Snapshot, delivery: Delivery) -> Export:
     """Export the ETL-related configuration files of the standard places."""
     copies = disks.etl_configs(snapshot.package_files).withColumns(
         {
-            "kind": F.lit(CONFIG),
+            "kind": F.coalesce(lack_of_text(), F.lit(CONFIG)),
             "file_name": file_name("path"),
             "parsed": F.lit(None).cast("boolean"),
             "text": redacted("text"),
         }
     )
     files = _deliver_files(delivery, "config_files", copies)
-    delivery.warnings("config_problems", _without_text(disks.config_candidates(snapshot.package_files)))
-    return Export(files, files.select("instance_id", "path", "file_name", "size_bytes", "text"))
+    delivery.warnings("config_problems", _problems(files))
+    configs = files.where(F.col("kind") == CONFIG)
+    return Export(files, configs.select("instance_id", "path", "file_name", "size_bytes", "text"))
 
 
 def export_job_steps(snapshot: Snapshot, delivery: Delivery) -> DataFrame:
@@ -204,7 +218,7 @@ def _summary(snapshot: Snapshot, file_tables: Sequence[DataFrame]) -> DataFrame:
         "dataflow_files": F.count_if(F.col("kind") == "dataflows"),
         "script_files": F.count_if(F.col("kind") == "scripts"),
         "config_files": F.count_if(F.col("kind") == CONFIG),
-        "files": F.count("*"),
+        "files": F.count("text_bytes"),
         "text_bytes": F.sum("text_bytes"),
     }
     per_instance = files.groupBy("instance_id").agg(*(figure.alias(name) for name, figure in figures.items()))
@@ -215,14 +229,8 @@ def _copies(files: DataFrame) -> DataFrame:
     return files.where(F.col("kind") == COPY)
 
 
-def _problems(files: DataFrame, problem: Column) -> DataFrame:
-    return files.select(*ARTIFACT_KEY, problem.alias("problem"))
-
-
-def _unparsed(files: DataFrame) -> DataFrame:
-    return _problems(_copies(files).where(~F.col("parsed")), F.lit("malformed package"))
-
-
-def _without_text(stored: DataFrame) -> DataFrame:
-    problem = F.when(F.col("size_bytes").isNull(), "unreadable file").otherwise("empty file")
-    return _problems(stored.where(~F.col("has_text")), problem)
+def _problems(files: DataFrame) -> DataFrame:
+    is_malformed = (F.col("kind") == COPY) & ~F.col("parsed")
+    problem = F.when(is_malformed, "malformed package").otherwise(F.concat("kind", F.lit(" file")))
+    troubled = files.where(is_malformed | F.col("kind").isin(UNREADABLE, EMPTY))
+    return troubled.select(*ARTIFACT_KEY, problem.alias("problem"))

@@ -16,9 +16,10 @@ from cadastre.operators.catalog import database_reports, instance_reports, schem
 from cadastre.operators.catalog.scope import DISCOVER, FUNCTIONS, PROCEDURE, VIEW, Catalog, Scope, absent_databases
 from cadastre.operators.etl.jobs import job_step_schedules
 from cadastre.operators.runs import PLACE
+from cadastre.operators.skew import MAX_BROADCAST_KEYS
 from cadastre.sinks import filesystem
 from cadastre.sinks.delivery import Delivery
-from cadastre.sinks.scratch import materialize
+from cadastre.sinks.scratch import materialize, materialize_counting
 from cadastre.sinks.store import Store, Table
 from cadastre.sources.schemas import DATABASE_KEY
 from cadastre.sources.snapshot import Snapshot
@@ -236,6 +237,7 @@ def resume_collection(snapshot: Snapshot, delivery: Delivery) -> DataFrame:
     with delivery.part(f"restart-{number:04d}") as restart:
         unfinished = runs.pending_extracts(catalog).join(progress.read(FINISHED), EXTRACT, "left_anti")
         pending = restart.table("pending", unfinished)
+        # At most one row per kind of report.
         labels = {row.report for row in pending.select("report").distinct().collect()}
         due = [report for report in (VERSION, *REPORTS) if report.label in labels]
         restart.log(logging.INFO, f"{len(due)} reports have pending extracts")
@@ -259,12 +261,20 @@ def _deliver(report: Report, catalog: Catalog, delivery: Delivery, extracts: Dat
 
 
 def _narrowed(catalog: Catalog, extracts: DataFrame) -> Catalog:
-    """The catalog without the databases and schemas for which no extract is due."""
-    due = materialize(catalog.databases.join(extracts, Level.DATABASE.place, "left_semi").select(*DATABASE_KEY))
+    """The catalog without the databases and schemas for which no extract is due.
+
+    If few databases are due, their keys are broadcast to drop all other rows right at the scans.
+    Otherwise that would cost a shuffle, and the reports' own joins are left to drop them.
+    """
+    due, count = materialize_counting(
+        catalog.databases.join(extracts, Level.DATABASE.place, "left_semi").select(*DATABASE_KEY)
+    )
 
     def read_table(name: str) -> DataFrame:
         table = catalog.snapshot.table(name)
-        return table.join(due, DATABASE_KEY, "left_semi") if name in DATABASE_CONTENTS else table
+        if name in DATABASE_CONTENTS and count <= MAX_BROADCAST_KEYS:
+            return table.join(F.broadcast(due), DATABASE_KEY, "left_semi")
+        return table
 
     schemas = materialize(catalog.schemas.join(extracts, Level.SCHEMA.place, "left_semi"))
     return Catalog(

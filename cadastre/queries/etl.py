@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cadastre.operators.etl import disks, executions, inventory, jobs
 from cadastre.operators.models.executions import predict_durations, predict_failures
-from cadastre.sources.artifacts import all_packages
+from cadastre.sources.artifacts import all_packages, stored_files
 from cadastre.sources.snapshot import Snapshot
 
 TRAIN_BEFORE = "2025-03-01"
@@ -46,7 +46,7 @@ def unexported_packages(spark: SparkSession, source: str) -> DataFrame:
 
 def legacy_inventory(spark: SparkSession, source: str) -> DataFrame:
     """The packages of the legacy store with their versions, sizes and export names."""
-    return inventory.legacy_inventory(Snapshot.open(spark, source).package_files)
+    return inventory.legacy_inventory(stored_files(Snapshot.open(spark, source).package_files))
 
 
 def job_step_schedules(spark: SparkSession, source: str) -> DataFrame:

@@ -44,8 +44,8 @@ def write_loose_files(files: DataFrame, folder: str) -> None:
     names = F.concat(folders, F.array(file_name("path"), "file_name"))
     relative_path = F.concat_ws("/", "instance_id", "origin", F.transform(names, _safe_name))
     filesystem.make_folder(files.sparkSession, folder)
-    written = files.select(relative_path.alias("relative_path"), "text").mapInArrow(write_files, "nothing int")
-    written.write.format("noop").mode("append").save()
+    texts = files.where(F.col("text").isNotNull()).select(relative_path.alias("relative_path"), "text")
+    texts.mapInArrow(write_files, "nothing int").write.format("noop").mode("append").save()
 
 
 def _safe_name(name: Column) -> Column:

@@ -20,6 +20,9 @@ CATALOG = "catalog"
 LEGACY = "legacy"
 DISK = "disk"
 
+UNREADABLE = "unreadable"
+EMPTY = "empty"
+
 
 def is_package() -> Column:
     """Whether an artifact is meant to be a package. Legacy names have no extension."""
@@ -55,9 +58,18 @@ def catalog_files(projects: DataFrame) -> DataFrame:
     )
 
 
+def with_text(files: DataFrame) -> DataFrame:
+    """Each file's key, stored ``size_bytes`` and unredacted ``text``, which is null if it has none."""
+    return files.select(*ARTIFACT_KEY, "size_bytes", F.when(F.col("has_text"), decoded("content")).alias("text"))
+
+
+def lack_of_text() -> Column:
+    """Why a file from :func:`with_text` is no artifact: it is "unreadable" or "empty". Otherwise null."""
+    return F.when(F.col("size_bytes").isNull(), UNREADABLE).when(F.col("text").isNull(), EMPTY)
+
+
 def as_artifacts(files: DataFrame) -> DataFrame:
-    """The files that have text, with that ``text``, unredacted, and their stored ``size_bytes``."""
-    return files.where("has_text").select(*ARTIFACT_KEY, "size_bytes", decoded("content").alias("text"))
+    return with_text(files.where("has_text"))
 
 
 def all_artifacts(snapshot: Snapshot) -> DataFrame:

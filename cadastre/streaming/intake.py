@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadastre.functions.decoding import decoded
 from cadastre.functions.redaction import redacted
 from cadastre.functions.xml_documents import xml_element_count
 from cadastre.operators.secrets import fingerprint
 from cadastre.operators.warehouse import audit_order_updates
-from cadastre.sources.artifacts import is_package, stored_files
+from cadastre.sources.artifacts import UNREADABLE, is_package, lack_of_text, stored_files, with_text
 from cadastre.sources.schemas import ARTIFACT_KEY
 from cadastre.streaming.base import AppendingStream
 
@@ -31,14 +30,9 @@ class PackageIntake(AppendingStream):
     split_by = "status"
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        files = stored_files(stream).withColumn("text", F.when(F.col("has_text"), decoded("content")))
-        status = (
-            F.when(F.col("size_bytes").isNull(), "unreadable")
-            .when(~F.col("has_text"), "empty")
-            .when(~is_package(), "other")
-            .when(F.col("elements").isNull(), "malformed")
-            .otherwise("parsed")
-        )
+        files = with_text(stored_files(stream))
+        verdict = F.when(~is_package(), "other").when(F.col("elements").isNull(), "malformed").otherwise("parsed")
+        status = F.coalesce(lack_of_text(), verdict)
         return (
             files.withColumn("elements", xml_element_count(F.when(is_package(), F.col("text"))))
             .withColumn("text", redacted("text"))
@@ -55,7 +49,7 @@ class PackageIntake(AppendingStream):
 
     def quarantine(self) -> DataFrame:
         """The files that were set aside, with the ``reason`` and any text, redacted."""
-        rejected = self.appended().where(F.col("status").isin("unreadable", "malformed"))
+        rejected = self.appended().where(F.col("status").isin(UNREADABLE, "malformed"))
         return rejected.select(*ARTIFACT_KEY, F.col("status").alias("reason"), "text")
 
 

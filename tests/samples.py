@@ -290,6 +290,9 @@ ESTATE = {
         file("C:\\ETL\\Cut.dtsx", PACKAGE[:400]),
         file("G:\\Elsewhere\\Nightly.dtsx", PACKAGE),
         file("C:\\ProgramData\\SSIS\\a.config", "ConnectionString pwd=made-up"),
+        file("C:\\ProgramData\\SSIS\\b.config", None),
+        file("C:\\ETL\\Blank.dtsx", b""),
+        file("Lost", None, "legacy", instance_id=2),
         file("Old\\Nightly", PACKAGE.encode("utf-16"), "legacy", instance_id=2),
     ],
     "etl_executions": [poll(1, 7, "2025-01-01 00:00:00.9", "2025-01-01 00:00:01.1")],

@@ -52,6 +52,18 @@ def test_every_report_reads_back_with_its_manifest_count(spark, source, delivere
     assert {report: read_table(spark, str(delivered / "metadata" / report)).count() for report in counts} == counts
 
 
+def test_inputs_that_were_passed_over_are_listed(spark, delivered):
+    expected = {
+        "catalog": [("Ops\\P2", "missing archive")],
+        "legacy": [("\\Lost", "unreadable file")],
+        "disk": [("C:\\ETL\\Cut.dtsx", "malformed package"), ("C:\\ETL\\Blank.dtsx", "empty file")],
+        "config": [("C:\\ProgramData\\SSIS\\b.config", "unreadable file")],
+    }
+    for phase, problems in expected.items():
+        assert_rows(read_table(spark, str(delivered / f"etl/{phase}_problems")), problems, "path", "problem")
+    assert_rows(read_table(spark, str(delivered / "etl/unexported_packages")), [("Listed.dtsx",)], "package_name")
+
+
 def test_no_secret_is_delivered(delivered):
     files = [path for path in delivered.rglob("*") if path.is_file()]
     texts = [str(pq.read_table(path).to_pylist() if path.suffix == ".parquet" else path.read_bytes()) for path in files]

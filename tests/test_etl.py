@@ -50,7 +50,7 @@ def test_jobs_add_their_folders_to_the_roots(spark):
 def test_settings_presence_and_exposure(spark):
     tables = snapshot(spark, **ESTATE)
     assert_rows(inventory.environment_variables(tables.instances), [(MASKED,), ("pwd=made-up",)], "value")
-    assert_rows(inventory.etl_presence(tables), [(1, True, 0), (2, False, 1)])
+    assert_rows(inventory.etl_presence(tables), [(1, True, 0), (2, False, 2)])
 
     examined = secrets.examined_texts(tables)
     assert "made-up" not in str(tuples(examined))
