@@ -142,7 +142,7 @@ def _run(options: argparse.Namespace) -> int:
         if "output" in inspect.signature(query).parameters:
             settings["output"] = delivery.path("tables")
         result = query(delivery.spark, options.source, **settings)
-        delivery.report(f"{delivery.run_folder}/result", result, free_text=unredacted_columns(result))
+        delivery.report(f"{delivery.run_folder}/result", result, free_text=unredacted_columns(result), place=())
 
     with _delivering(options, "query") as delivery:
         delivery.run({options.query: write_result})

@@ -6,6 +6,7 @@ its key pass through.
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 from operator import or_
 from typing import NamedTuple
@@ -70,6 +71,13 @@ def redacted(text: ColumnOrName, rules: tuple[Rule, ...] = STANDARD_RULES) -> Co
     return F.when(names_a_key, reduce(lambda result, rule: rule.apply(result), rules, text)).otherwise(text)
 
 
+def redacted_message(message: str) -> str:
+    """A single string, such as a line for a log, after the strict rules."""
+    for rule in STRICT_RULES:
+        message = re.sub(rule.pattern, rule.replacement.replace("$1", r"\1"), message, flags=re.IGNORECASE | re.ASCII)
+    return message
+
+
 def as_setting(value: ColumnOrName) -> Column:
     """A value at the length at which settings and properties are reported."""
     return F.substring(value, 1, SETTING_LENGTH)

@@ -124,7 +124,13 @@ REPORTS = (
         database_reports.principal_permissions,
         order=["principal", "permission_name"],
     ),
-    Report("object_summary", "Object Summary", Level.DATABASE, database_reports.object_summary, order=["type_desc"]),
+    Report(
+        "object_summary",
+        "Object Summary",
+        Level.DATABASE,
+        database_reports.object_summary,
+        order=["schema_name", "type_desc"],
+    ),
     Report(
         "data_dictionary",
         "Tables+Columns",
@@ -213,6 +219,9 @@ REPORTS = (
 def collect_metadata(snapshot: Snapshot, delivery: Delivery, scope: Scope = DISCOVER) -> DataFrame:
     """Write every report and return the manifest. A report that fails is logged; the others go on.
 
+    Reports are written with their free text redacted, as Parquet and for a browsable delivery as CSV
+    too. Each instance's version is recorded next to them.
+
     The manifest has one row per report and place, also where the report is empty, with its
     ``row_count``. ``report_bytes``, ``started_at`` and ``elapsed_s`` are those of the whole report.
     A failed report has its ``error`` and a null ``row_count``.
@@ -257,7 +266,7 @@ def _deliver(report: Report, catalog: Catalog, delivery: Delivery, extracts: Dat
         rows = rows.join(places, report.level.place, "left_semi").select(*rows.columns)
     elif report.level == Level.INSTANCE:
         rows = rows.join(catalog.snapshot.instances, "instance_id", "left_semi")
-    return delivery.report(report.name, rows, report.order, report.free_text)
+    return delivery.report(report.name, rows, report.order, report.free_text, report.level.place)
 
 
 def _narrowed(catalog: Catalog, extracts: DataFrame) -> Catalog:

@@ -110,14 +110,15 @@ def report_csv_roundtrip(spark: SparkSession, source: str, output: str | None =
     modules = open_catalog(spark, source).objects(*MODULES).withColumnRenamed("name", "object_name")
     modules = modules.select(*IN_SCHEMA, "object_id", "object_name", "modify_date", "is_ms_shipped", "definition")
     with delivering(spark, "report_csv_roundtrip", source, output) as delivery:
-        write = partial(reports.write_csv, redact_columns(modules, ["definition"]), order=["object_name"])
+        order = ["database_name", "schema_name", "object_name"]
+        write = partial(reports.write_csv, redact_columns(modules, ["definition"]), order=order)
         return reports.read_csv(spark, delivery.publish("modules", write), modules.schema)
 
 
 def write_delimited_report(
     spark: SparkSession, source: str, output: str | None = None, table: str = "db_dependencies"
 ) -> DataFrame:
-    """Write a table as unquoted comma and tab separated text, and return the lines read back."""
+    """Write a table, unredacted, as unquoted comma and tab separated text, and return the lines read back."""
     rows = Snapshot.open(spark, source).table(table)
     with delivering(spark, "write_delimited_report", source, output, table=table) as delivery:
         folders = {

@@ -95,12 +95,23 @@ class Delivery:
 
         return reports.read_table(self.spark, self.publish(name, write), rows.schema)
 
-    def report(self, name: str, rows: DataFrame, order: Sequence[str] = (), free_text: Iterable[str] = ()) -> DataFrame:
-        """Like :meth:`table`, with the ``free_text`` columns redacted and, if browsable, as CSV too."""
+    def report(
+        self,
+        name: str,
+        rows: DataFrame,
+        order: Sequence[str] = (),
+        free_text: Iterable[str] = (),
+        place: Sequence[str] = ("instance_id",),
+    ) -> DataFrame:
+        """Like :meth:`table`, with the ``free_text`` columns redacted and, if browsable, as CSV too.
+
+        Args:
+            place: the columns by which rows are looked up, and of which the CSV tree is made.
+        """
         clean = rows.withColumns({column: redacted(column, STRICT_RULES) for column in free_text})
-        written = self.table(name, clean, order)
+        written = self.table(name, clean, [*place, *order])
         if self.browsable:
-            self.publish(f"browse/{name}", lambda pending: reports.write_csv(written, pending, order, tree=True))
+            self.publish(f"browse/{name}", lambda pending: reports.write_csv(written, pending, order, tree=place))
         return written
 
     def files(self, name: str, files: DataFrame) -> DataFrame:

@@ -17,8 +17,6 @@ from pyspark.sql.types import StructType
 from cadastre.functions.numbers import floor_to
 from cadastre.functions.text import CRLF, on_one_line, or_empty
 
-PLACE = ("instance_id", "database_name", "schema_name")
-
 INSTANCES_PER_FOLDER = 256
 FOLDER = "instances_from"
 
@@ -47,18 +45,18 @@ def sort_keys(order: Sequence[str]) -> list[Column]:
 
 
 def write_table(rows: DataFrame, path: str, order: Sequence[str] = (), split_by: Sequence[str] = ()) -> None:
-    """Write Parquet to a new folder, laid out by place if the rows have an ``instance_id``.
+    """Write Parquet to a new folder, laid out by instance if the rows have an ``instance_id``.
 
     Rebalancing merges small folders' rows into one task and splits a hot folder over many.
 
     Args:
-        order: how the rows of a place are sorted within each file.
+        order: how an instance's rows are sorted within each file.
         split_by: columns with few values, each of which gets a folder of its own.
     """
     if "instance_id" in rows.columns:
         split_by = [*split_by, FOLDER]
         rows = _with_folder(rows).hint("rebalance", *split_by)
-        rows = rows.sortWithinPartitions(*split_by, *_place_of(rows), *sort_keys(order))
+        rows = rows.sortWithinPartitions(*split_by, "instance_id", *sort_keys(order))
     rows.write.partitionBy(*split_by).parquet(path)
 
 
@@ -69,19 +67,21 @@ def read_table(spark: SparkSession, path: str, schema: StructType | None = None,
     return rows if schema is None else rows.select(*schema.names)
 
 
-def write_csv(rows: DataFrame, path: str, order: Sequence[str] = (), *, tree: bool = False) -> None:
-    """Write CSV with a header to a new folder. A place's rows are in order across its files.
+def write_csv(rows: DataFrame, path: str, order: Sequence[str] = (), tree: Sequence[str] = ()) -> None:
+    """Write CSV with a header to a new folder. A folder's rows are in order across its files.
 
     Null is an empty cell and the empty string is ``""``.
 
     Args:
-        tree: give every instance, database and schema a folder, with unsafe characters escaped.
+        tree: columns, never empty, for whose values to make nested folders instead of grouping
+            instances. Characters that are unsafe in paths are escaped.
     """
-    place = _place_of(rows)
-    folders = place if tree else [FOLDER]
-    keys = [*dict.fromkeys([*folders, *place]), *sort_keys(order)]
-    ranges = (rows if tree else _with_folder(rows)).repartitionByRange(*keys).sortWithinPartitions(*keys)
-    ranges.write.partitionBy(*folders).options(**CSV_DIALECT).csv(path)
+    folders = list(tree)
+    if not tree and "instance_id" in rows.columns:
+        rows, folders, order = _with_folder(rows), [FOLDER], ["instance_id", *order]
+    if keys := [*folders, *sort_keys(order)]:
+        rows = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    rows.write.partitionBy(*folders).options(**CSV_DIALECT).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType, **place: object) -> DataFrame:
@@ -121,12 +121,6 @@ def write_scripts(blocks: DataFrame, path: str) -> None:
     )
 
 
-def _place_of(rows: DataFrame) -> list[str]:
-    """The levels of the place that the rows have. A job step's ``database_name`` is not one."""
-    levels = PLACE if "database_id" in rows.columns else PLACE[:1]
-    return [level for level in levels if level in rows.columns]
-
-
 def _with_folder(rows: DataFrame) -> DataFrame:
     return rows.withColumn(FOLDER, floor_to("instance_id", INSTANCES_PER_FOLDER))
 

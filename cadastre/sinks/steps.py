@@ -13,6 +13,8 @@ from pyspark import inheritable_thread_target
 from pyspark.errors import PythonException
 from pyspark.sql import DataFrame, SparkSession
 
+from cadastre.functions.redaction import redacted_message
+
 logger = logging.getLogger(__name__)
 
 # Steps are submitted together so that small ones do not leave the cluster idle.
@@ -60,6 +62,7 @@ def run_steps(spark: SparkSession, steps: Mapping[str, Step], log: Callable[[int
 
 
 def describe(error: BaseException) -> str:
-    """An error's type and message on one line, without any stack trace."""
+    """An error's type and message on one line, without any stack trace or any secret that it quotes."""
     lines = str(getattr(error, "java_exception", error)).strip().splitlines() or [""]
-    return f"{type(error).__name__}: {lines[-1] if isinstance(error, PythonException) else lines[0]}"
+    message = lines[-1] if isinstance(error, PythonException) else lines[0]
+    return f"{type(error).__name__}: {redacted_message(message)}"

@@ -200,3 +200,9 @@ def test_the_command_line_runs_any_query_and_redacts_its_result(spark, source, t
     assert "made-up" not in str(tuples(read_table(spark, str(tmp_path / "code/runs/0001/result"))))
     with pytest.raises(SystemExit, match="no parameter"):
         cli.main(["run", source, str(tmp_path / "other"), "module_code", "schemas=dbo"])
+
+
+def test_a_result_that_belongs_to_no_instance_is_browsable_too(spark, small_estate, tmp_path):
+    assert cli.main(["run", small_estate, str(tmp_path), "load_staging_buffer", "load_no=7", "--browsable"]) == 0
+    rows = [row for path in tmp_path.glob("browse/**/*.csv") for row in csv.DictReader(path.read_text().splitlines())]
+    assert sorted(row["load_no"] for row in rows) == ["7", "8"]

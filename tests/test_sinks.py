@@ -1,4 +1,4 @@
-"""Writers, deliveries, stores and scratch space."""
+"""Writers, deliveries, stores and scratch space. Credentials and damage here are made up for the tests."""
 
 import csv
 import random
@@ -33,7 +33,7 @@ def report(spark):
     return spark.createDataFrame(chance.sample(rows, len(rows)), REPORT_SCHEMA)
 
 
-@pytest.mark.parametrize("tree", [False, True])
+@pytest.mark.parametrize("tree", [(), ("instance_id", "database_name", "schema_name")])
 def test_csv_returns_exactly_what_was_written(spark, tmp_path, report, tree):
     path = str(tmp_path / "report")
     reports.write_csv(report, path, ["name"], tree=tree)
@@ -97,10 +97,10 @@ def test_loose_files_neither_escape_nor_replace_each_other(spark, tmp_path):
 
 def test_a_failed_step_leaves_nothing_and_a_rerun_completes_it(spark, tmp_path):
     numbers = spark.range(100)
-    poisoned = numbers.where(F.assert_true(F.col("id") < 99).isNull())
+    poisoned = numbers.where(F.assert_true(F.col("id") < 99, "pwd=made-up").isNull())
     with Delivery(spark, str(tmp_path)) as first:
         first.run({"a": lambda: first.table("a", numbers), "b": lambda: first.table("b", poisoned)})
-    with pytest.raises(StepsFailed, match="^b: "):
+    with pytest.raises(StepsFailed, match=r"^b: .*pwd=\*\*\*REDACTED"):
         first.require_complete()
     assert sorted(path.name for path in tmp_path.glob("[!.]*")) == ["a", "request.json", "runs"]
 

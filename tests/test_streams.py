@@ -1,4 +1,7 @@
-"""Streams give the same result however their input is cut, ordered and interrupted."""
+"""Streams give the same result however their input is cut, ordered and interrupted.
+
+The hand-built rows, with their credentials and damage, are made up for the tests.
+"""
 
 import random
 
@@ -48,6 +51,22 @@ def test_shuffled_batches_and_a_replay_change_nothing(spark, estate, tmp_path, n
     )
 
 
+def test_a_running_stream_takes_in_files_as_they_arrive(spark, tmp_path):
+    job, inbox = ExecutionStates(spark, str(tmp_path / "output")), tmp_path / "etl_executions.parquet"
+    inbox.mkdir()
+    query = job.start(read_stream(spark, str(tmp_path), job.source_table), every="1 second")
+    try:
+        for day, status, is_open in ((1, 2, True), (2, 7, False)):
+            arrival = table(spark, job.source_table, [poll(1, status, None, polled=f"2025-01-0{day}")])
+            arrival.write.mode("append").parquet(str(inbox))
+            # The first call can return on a trigger that looked for files just before they arrived.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert_rows(job.result(), [(status, is_open)], "status", "is_open")
+    finally:
+        query.stop()
+
+
 def take_in(job, *batches):
     """Each batch's result in turn."""
     for number, rows in enumerate(batches):
