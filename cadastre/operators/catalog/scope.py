@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadastre.functions.text import WHITE_SPACE, folded, is_one_of, or_empty
-from cadastre.operators.skew import attach
-from cadastre.sinks.scratch import materialize
+from cadastre.operators.skew import MAX_BROADCAST_KEYS, attach
+from cadastre.sinks.scratch import materialize, materialize_counting
 from cadastre.sources.schemas import DATABASE_KEY, OBJECT_KEY, SCHEMA_KEY
 from cadastre.sources.snapshot import Snapshot
 
@@ -44,6 +44,8 @@ BUILT_IN_SCHEMAS = (
     "db_denydatawriter",
 )
 
+DATABASE_CONTENTS = ("db_objects", "db_columns", "db_indexes", "db_dependencies")
+
 # The leading columns of database and schema reports.
 IN_DATABASE = [*DATABASE_KEY, "database_name"]
 IN_SCHEMA = [*IN_DATABASE, "schema_name"]
@@ -127,6 +129,22 @@ class Catalog:
         schemas = materialize(self.schemas)
         return replace(self, schemas=schemas, candidate_schemas=schemas)
 
+    def narrowed(self) -> Catalog:
+        """The same catalog with the rows of other databases dropped right at the scans.
+
+        That pays if few databases are collected, whose keys can then be broadcast. With many it would
+        cost a shuffle, so the reports' own joins are left to drop those rows.
+        """
+        keys, count = materialize_counting(self.databases.select(*DATABASE_KEY))
+        if count > MAX_BROADCAST_KEYS:
+            return self
+
+        def read_table(name: str) -> DataFrame:
+            table = self.snapshot.table(name)
+            return table.join(F.broadcast(keys), DATABASE_KEY, "left_semi") if name in DATABASE_CONTENTS else table
+
+        return replace(self, snapshot=Snapshot(self.snapshot.spark, read_table))
+
     def objects(self, *types: str) -> DataFrame:
         """The objects of collected schemas, with their database and schema names.
 

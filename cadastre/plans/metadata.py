@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from enum import IntEnum
 from functools import partial, reduce
 
@@ -16,16 +16,13 @@ from cadastre.operators.catalog import database_reports, instance_reports, schem
 from cadastre.operators.catalog.scope import DISCOVER, FUNCTIONS, PROCEDURE, VIEW, Catalog, Scope, absent_databases
 from cadastre.operators.etl.jobs import job_step_schedules
 from cadastre.operators.runs import PLACE
-from cadastre.operators.skew import MAX_BROADCAST_KEYS
 from cadastre.sinks import filesystem
 from cadastre.sinks.delivery import Delivery
-from cadastre.sinks.scratch import materialize, materialize_counting
+from cadastre.sinks.scratch import materialize
 from cadastre.sinks.store import Store, Table
-from cadastre.sources.schemas import DATABASE_KEY
 from cadastre.sources.snapshot import Snapshot
 
 EXTRACT = [*PLACE, "report"]
-DATABASE_CONTENTS = ("db_objects", "db_columns", "db_indexes", "db_dependencies")
 FINISHED = Table("finished", "instance_id bigint, database_name string, schema_name string, report string")
 
 
@@ -227,6 +224,8 @@ def collect_metadata(snapshot: Snapshot, delivery: Delivery, scope: Scope = DISC
     A failed report has its ``error`` and a null ``row_count``.
     """
     catalog = Catalog.of(snapshot, scope).pinned()
+    if scope.databases:
+        catalog = catalog.narrowed()
     steps = {report.name: partial(_deliver, report, catalog, delivery) for report in (VERSION, *REPORTS)}
     if scope.databases:
         steps["absent_databases"] = lambda: delivery.warnings("absent_databases", absent_databases(snapshot, scope))
@@ -251,7 +250,7 @@ def resume_collection(snapshot: Snapshot, delivery: Delivery) -> DataFrame:
         due = [report for report in (VERSION, *REPORTS) if report.label in labels]
         restart.log(logging.INFO, f"{len(due)} reports have pending extracts")
 
-        narrowed = _narrowed(catalog, pending)
+        narrowed = _limited_to(pending, catalog)
         written = restart.run({report.name: partial(_deliver, report, narrowed, restart, pending) for report in due})
         done = F.col("report").isin([report.label for report in due if report.name in written])
         progress.commit(number, lambda write: write(FINISHED, pending.where(done)))
@@ -269,29 +268,12 @@ def _deliver(report: Report, catalog: Catalog, delivery: Delivery, extracts: Dat
     return delivery.report(report.name, rows, report.order, report.free_text, report.level.place)
 
 
-def _narrowed(catalog: Catalog, extracts: DataFrame) -> Catalog:
-    """The catalog without the databases and schemas for which no extract is due.
-
-    If few databases are due, their keys are broadcast to drop all other rows right at the scans.
-    Otherwise that would cost a shuffle, and the reports' own joins are left to drop them.
-    """
-    due, count = materialize_counting(
-        catalog.databases.join(extracts, Level.DATABASE.place, "left_semi").select(*DATABASE_KEY)
-    )
-
-    def read_table(name: str) -> DataFrame:
-        table = catalog.snapshot.table(name)
-        if name in DATABASE_CONTENTS and count <= MAX_BROADCAST_KEYS:
-            return table.join(F.broadcast(due), DATABASE_KEY, "left_semi")
-        return table
-
-    schemas = materialize(catalog.schemas.join(extracts, Level.SCHEMA.place, "left_semi"))
-    return Catalog(
-        snapshot=Snapshot(catalog.snapshot.spark, read_table),
-        databases=catalog.databases.join(due, DATABASE_KEY, "left_semi"),
-        schemas=schemas,
-        candidate_schemas=schemas,
-    )
+def _limited_to(extracts: DataFrame, catalog: Catalog) -> Catalog:
+    """The catalog without the databases and schemas for which no extract is due."""
+    due = materialize(extracts.select(*Level.DATABASE.place).distinct())
+    databases = catalog.databases.join(due, Level.DATABASE.place, "left_semi")
+    schemas = catalog.schemas.join(extracts, Level.SCHEMA.place, "left_semi")
+    return replace(catalog, databases=databases, schemas=schemas).pinned().narrowed()
 
 
 def _manifest(catalog: Catalog, delivery: Delivery, written: Mapping[str, DataFrame]) -> DataFrame:
