@@ -15,6 +15,15 @@ SLICE = "slice"
 # A table of a few id columns is broadcast only if it was counted and has at most this many rows.
 MAX_BROADCAST_KEYS = 200_000
 
+# A sieve is broadcast as at most this many 64-bit words, however many keys it stands for.
+SIEVE_WORDS = 2**19
+MAY_MATCH = "may_match"
+
+
+def broadcast_if_few(table: DataFrame, count: int) -> DataFrame:
+    """A table of ``count`` narrow rows, marked for broadcast only if they are few enough."""
+    return F.broadcast(table) if count <= MAX_BROADCAST_KEYS else table
+
 
 def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows to a summary that was aggregated by the same keys.
@@ -35,6 +44,40 @@ def look_up_where(rows: DataFrame, condition: Column, table: DataFrame, keys: Se
     return looked_up.unionByName(rows.where(~condition), allowMissingColumns=True)
 
 
+def sifted(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows with ``may_match``, which is false only if the table certainly lacks their key.
+
+    The sieve is a blocked Bloom filter of bounded size, so the rows are not shuffled. The more
+    keys the table has, the more rows pass it needlessly; none is ever held back wrongly.
+    """
+    code = F.xxhash64(*keys)
+    word = F.pmod(F.shiftright(code, 18), F.lit(SIEVE_WORDS))
+    one, two, three = (
+        F.call_function("shiftleft", F.lit(1).cast("bigint"), F.shiftright(code, shift).bitwiseAND(63).cast("int"))
+        for shift in (0, 6, 12)
+    )
+    bits = one.bitwiseOR(two).bitwiseOR(three)
+    sieve = table.groupBy(word.alias("sieve_word")).agg(F.bit_or(bits).alias("sieve_bits"))
+    return (
+        rows.join(F.broadcast(sieve), word == F.col("sieve_word"), "left")
+        .withColumn(MAY_MATCH, F.col("sieve_bits").bitwiseAND(bits).eqNullSafe(bits))
+        .drop("sieve_word", "sieve_bits")
+    )
+
+
+def join_few(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join many or wide rows to a stored table that has a match for only a small share of them.
+
+    Only the rows that pass a sieve of the table's keys are shuffled. A left or anti join reads the
+    rows a second time for the others.
+    """
+    marked = sifted(rows, table, keys)
+    joined = marked.where(MAY_MATCH).join(table, list(keys), how)
+    if how in ("left", "left_anti"):
+        joined = joined.unionByName(marked.where(~F.col(MAY_MATCH)), allowMissingColumns=True)
+    return joined.drop(MAY_MATCH)
+
+
 def spread(table: DataFrame) -> DataFrame:
     """A stored table in at least one partition per core, ahead of costly work on each row.
 
@@ -115,9 +158,6 @@ class OrderedGroups:
             .where(F.col("slices") > 1)
             .drop("slices")
         )
-        if len(rows.inputFiles()) == 1:
-            # Each slice was written as a file. With only one there is nothing to carry.
-            carries = carries.limit(0)
         return rows.join(F.broadcast(carries), part, "left").withColumns(results).drop(*carried)
 
 

@@ -39,6 +39,15 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a path that nothing has yet."""
+    system, target = _resolve(spark, new_path)
+    if system.exists(target):
+        raise FileExistsError(f"{new_path} exists already and is not replaced")
+    if not system.rename(_hadoop_path(spark, path), target):
+        raise OSError(f"could not rename {path} to {new_path}")
+
+
 def arrow_uri(spark: SparkSession, path: str) -> str:
     """The absolute URI under which ``pyarrow.fs`` finds a path of Spark's."""
     system, location = _resolve(spark, path)
@@ -102,10 +111,6 @@ def publishing(spark: SparkSession, path: str) -> Iterator[str]:
 
     Readers thus see an output whole or not at all, and nothing that exists is replaced.
     """
-    system, target = _resolve(spark, path)
-    with own_path(spark, target.getParent().toString(), "pending") as pending:
+    with own_path(spark, _hadoop_path(spark, path).getParent().toString(), "pending") as pending:
         yield pending
-        if system.exists(target):
-            raise FileExistsError(f"{path} exists already and is not replaced")
-        if not system.rename(_hadoop_path(spark, pending), target):
-            raise OSError(f"could not rename {pending} to {path}")
+        rename(spark, pending, path)
