@@ -41,6 +41,10 @@ MIN_SIGNIFICANCE = 4
 GRAM_LETTERS = 3
 LETTER_BITS = 21
 
+# So many n-grams are bound at a time, and so few vectors are cheaper to unpack than to add packed.
+GRAMS_AT_ONCE = 4096
+FEW_VECTORS = 32
+
 OTHER, MARK, LETTER = range(3)
 SPACE = ord(" ")
 
@@ -118,9 +122,6 @@ class VectorSpace:
     A letter's vector is a hash of its code point, so all tasks agree on it without any exchange.
     """
 
-    # Bits are added up in bytes, which hold the sum of this many vectors.
-    SUMMANDS = 255
-
     def __init__(self, dimensions: int) -> None:
         self.dimensions = dimensions
         characters = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "replace")
@@ -146,16 +147,11 @@ class VectorSpace:
         return sum(letters[place : place + count] << (LETTER_BITS * place) for place in range(GRAM_LETTERS))
 
     def bundle(self, grams: np.ndarray) -> np.ndarray:
-        """The exact sum of the n-grams' vectors. An n-gram is bound once per binary one in its count."""
+        """The exact sum of the n-grams' vectors. Each distinct n-gram is bound only once."""
         distinct, counts = np.unique(grams, return_counts=True)
         rows = self._rows((distinct >> (LETTER_BITS * np.arange(GRAM_LETTERS))[:, None]) & (2**LETTER_BITS - 1))
-        negatives = np.zeros(self.dimensions, np.int64)
-        for digit in range(int(counts.max()).bit_length()):
-            chosen = rows[:, counts >> digit & 1 == 1]
-            for start in range(0, chosen.shape[1], self.SUMMANDS):
-                bits = np.unpackbits(self._bind(chosen[:, start : start + self.SUMMANDS]), axis=1)
-                negatives += bits.sum(axis=0, dtype=np.uint8).astype(np.int64) << digit
-        return len(grams) - 2 * negatives
+        parts = (slice(start, start + GRAMS_AT_ONCE) for start in range(0, len(distinct), GRAMS_AT_ONCE))
+        return len(grams) - 2 * sum(_count_bits(self._bind(rows[:, part]), counts[part]) for part in parts)
 
     def _bind(self, rows: np.ndarray) -> np.ndarray:
         bound = self._rotated[0].take(rows[0], axis=0)
@@ -174,6 +170,30 @@ class VectorSpace:
         return self._row_of[letters]
 
 
+def _count_bits(vectors: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """For each dimension, the total weight of the packed vectors that have its bit set.
+
+    This is column addition, one binary digit of the weights at a time. A carry-save adder turns three
+    packed vectors into one and a carry, so that only a few per digit are ever unpacked.
+    """
+    totals, carries, digit = np.zeros(8 * vectors.shape[1], np.int64), [], 0
+    digits = int(weights.max()).bit_length()
+    while carries or digit < digits:
+        summands, carries = np.concatenate([vectors.compress(weights >> digit & 1, axis=0), *carries]), []
+        while len(summands) > FEW_VECTORS:
+            third = len(summands) // 3
+            a, b, c = summands[:third], summands[third : 2 * third], summands[2 * third : 3 * third]
+            carry = a & b
+            a ^= b
+            carry |= a & c
+            c ^= a
+            carries.append(carry)
+            summands = summands[2 * third :]
+        totals += np.unpackbits(summands, axis=1).sum(axis=0, dtype=np.uint8).astype(np.int64) << digit
+        digit += 1
+    return totals
+
+
 def _bundle_by_language(batches: Iterator[pa.RecordBatch], dimensions: int) -> Iterator[pa.RecordBatch]:
     space, sums = VectorSpace(dimensions), defaultdict(int)
     for batch in batches:
