@@ -12,11 +12,12 @@ import os
 from base64 import b64decode
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, partial
 from pathlib import Path
 
 import numpy as np
 import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +30,7 @@ from cadastre.llm.transducer import MergeTransducer, StreamingDecoder
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
-# A task remembers the transducer's output for this many recent pieces of at most this length.
+# A worker remembers the transducer's output for this many recent pieces of at most this length.
 REMEMBERED_PIECES = 2**17
 REMEMBERED_LENGTH = 64
 
@@ -58,25 +59,34 @@ class ByteBpe:
 
     def encode(self, docs: DataFrame) -> DataFrame:
         """Every row with the ``ids`` of its ``text``. A null or empty text has none."""
-        ranks, pattern = docs.sparkSession.sparkContext.broadcast(self.ranks), self.pattern
-        return docs.withColumn("ids", per_value(lambda: _encoder(ranks.value, pattern), "array<int>")(utf8("text")))
+        return docs.withColumn("ids", per_value(partial(_shared_encoder, self._share(docs)), "array<int>")(utf8("text")))
 
     def decode(self, rows: DataFrame) -> DataFrame:
         """Every row with the text ``decoded`` from its ``ids``. Null ids give an empty text."""
-        ranks = rows.sparkSession.sparkContext.broadcast(self.ranks)
-        return rows.withColumn("decoded", per_value(lambda: _decoder(ranks.value), "string")(F.col("ids")))
+        shared = self._share(rows)
+        return rows.withColumn("decoded", per_value(lambda: _decoder(shared.value["ranks"]), "string")(F.col("ids")))
 
     def round_trip(self, docs: DataFrame) -> DataFrame:
         """The same as ``decode(encode(docs))``, but the ids enter and leave Python only once."""
-        ranks, pattern = docs.sparkSession.sparkContext.broadcast(self.ranks), self.pattern
+        shared = self._share(docs)
 
         def prepare() -> Callable[[bytes], tuple[np.ndarray, str]]:
-            encode, decode = _encoder(ranks.value, pattern), _decoder(ranks.value)
+            encode, decode = _shared_encoder(shared), _decoder(shared.value["ranks"])
             return lambda text: (ids := encode(text), decode(memoryview(ids)))
 
         coded = keyed(docs).withColumn("coded", per_value(prepare, "ids array<int>, decoded string")(utf8("row.text")))
         return unkeyed(coded, {"ids": F.col("coded.ids"), "decoded": F.col("coded.decoded")})
 
+    def _share(self, rows: DataFrame) -> Broadcast:
+        return rows.sparkSession.sparkContext.broadcast({"ranks": dict(self.ranks), "pattern": self.pattern})
+
+
+def _shared_encoder(shared: Broadcast) -> Callable[[bytes], np.ndarray]:
+    """A worker keeps its copy of a broadcast from task to task, and with it the states built so far."""
+    if "encoder" not in shared.value:
+        shared.value["encoder"] = _encoder(shared.value["ranks"], shared.value["pattern"])
+    return shared.value["encoder"]
+
 
 def _encoder(ranks: Mapping[bytes, int], pattern: str) -> Callable[[bytes], np.ndarray]:
     transducer, splitter = MergeTransducer(ranks), regex.compile(pattern)

@@ -20,12 +20,18 @@ from math import inf
 from os.path import commonprefix
 
 # With this many transitions built, all are forgotten. They are built again as they are needed.
-MAX_TRANSITIONS = 400_000
+MAX_TRANSITIONS = 300_000
+
+SINGLE_BYTES = [bytes([byte]) for byte in range(256)]
 
 # The tokens that a run has ended but not yet output, and the bytes of the token that it is reading.
 Run = tuple[tuple[bytes, ...], bytes]
 
-START = 0
+
+class State(dict):
+    """The ``runs`` that are alive, and for each byte seen so far the next state and the output on the way."""
+
+    __slots__ = ("runs", "final_output")
 
 
 class MergeTransducer:
@@ -34,12 +40,10 @@ class MergeTransducer:
     def __init__(self, ranks: Mapping[bytes, int], max_transitions: int = MAX_TRANSITIONS) -> None:
         self._ranks = ranks
         self._max_transitions = max_transitions
+        # Mapping byte strings to themselves lets all runs share one copy of each.
         self._tokens = {token: token for token in ranks}
-        self._prefixes = {prefix: prefix for token in ranks for end in range(len(token)) for prefix in [token[:end]]}
-        self._states: dict[tuple[Run, ...], int] = {}
-        self._runs: dict[int, tuple[Run, ...]] = {}
-        self._final_outputs: dict[int, bytes] = {}
-        self._transitions: dict[int, tuple[int, bytes]] = {}
+        self._prefixes = {token[:end]: token[:end] for token in ranks for end in range(len(token))}
+        self._states: dict[tuple[Run, ...], State] = {}
         self._verdicts: dict[tuple[bytes, ...], bool] = {}
         self._forget()
 
@@ -47,26 +51,25 @@ class MergeTransducer:
         """The ids of a piece, packed as 32-bit integers. A piece that is a token is that token."""
         if piece in self._ranks:
             return self._packed([piece])
-        transitions, state, outputs = self._transitions, START, []
+        state, outputs = self._start, []
         for byte in piece:
-            state, output = transitions.get(state + byte) or self._determinise(state, byte)
+            state, output = state.get(byte) or self._determinise(state, byte)
             outputs.append(output)
-        outputs.append(self._final_outputs[state])
+        outputs.append(state.final_output)
         return b"".join(outputs)
 
     def longest_lookahead(self) -> int:
         """The most bytes that any state built so far has read without emitting their tokens."""
         return max(sum(map(len, runs[-1][0])) for runs in self._states)
 
-    def _determinise(self, state: int, byte: int) -> tuple[int, bytes]:
+    def _determinise(self, state: State, byte: int) -> tuple[State, bytes]:
         """Build the transition that leaves a state by a byte."""
-        runs, suffix = self._runs[state], bytes([byte])
-        if len(self._transitions) >= self._max_transitions:
+        if self._transitions >= self._max_transitions:
             self._forget()
-            state = self._state(runs)
+        self._transitions += 1
         alive, ended = [], None
-        for delayed, partial in runs:
-            partial += suffix
+        for delayed, partial in state.runs:
+            partial += SINGLE_BYTES[byte]
             if partial in self._prefixes:
                 alive.append((delayed, self._prefixes[partial]))
             # An encoding is unique, so exactly one run can end its token here.
@@ -75,26 +78,26 @@ class MergeTransducer:
         alive.append((ended, b""))
         agreed = commonprefix([delayed for delayed, _ in alive])
         target = self._state(tuple([(delayed[len(agreed) :], partial) for delayed, partial in alive]))
-        transition = self._transitions[state + byte] = (target, self._packed(agreed))
-        return transition
-
-    def _state(self, runs: tuple[Run, ...]) -> int:
-        """States are numbered in steps of 256, so that a state plus a byte names a transition."""
-        state = self._states.setdefault(runs, 256 * len(self._states))
-        if state not in self._runs:
-            self._runs[state] = runs
-            self._final_outputs[state] = self._packed(runs[-1][0])
+        state[byte] = target, self._packed(agreed)
+        return state[byte]
+
+    def _state(self, runs: tuple[Run, ...]) -> State:
+        state = self._states.get(runs)
+        if state is None:
+            state = self._states[runs] = State()
+            state.runs, state.final_output = runs, self._packed(runs[-1][0])
         return state
 
     def _forget(self) -> None:
-        for table in (self._states, self._runs, self._final_outputs, self._transitions, self._verdicts):
+        for table in (*self._states.values(), self._states, self._verdicts):
             table.clear()
-        self._state((((), b""),))
+        self._transitions = 0
+        self._start = self._state((((), b""),))
 
     def _is_encoding(self, tokens: tuple[bytes, ...]) -> bool:
         """Whether merging the bytes of one or two tokens, lowest rank and leftmost first, gives them back."""
         if tokens not in self._verdicts:
-            parts = [bytes([byte]) for byte in b"".join(tokens)]
+            parts = [SINGLE_BYTES[byte] for byte in b"".join(tokens)]
             while min(ranks := [self._ranks.get(a + b, inf) for a, b in pairwise(parts)], default=inf) < inf:
                 first = ranks.index(min(ranks))
                 parts[first : first + 2] = [parts[first] + parts[first + 1]]
