@@ -46,9 +46,11 @@ def count_units(docs: DataFrame, units: Units) -> DataFrame:
     cut = units.cut
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, texts in blocks(batch["text"]):
-                yield pa.RecordBatch.from_arrays(cut(texts).values.value_counts().flatten(), ["unit", "count"])
+        for batch in filter(len, batches):
+            tables = (pa.table({"unit": cut(texts).values}) for _, texts in blocks(batch["text"]))
+            counts = [table.group_by("unit", use_threads=False).aggregate([([], "count_all")]) for table in tables]
+            totals = pa.concat_tables(counts).group_by("unit", use_threads=False).aggregate([("count_all", "sum")])
+            yield from totals.select(["unit", "count_all_sum"]).rename_columns(["unit", "count"]).to_batches()
 
     counts = docs.select(utf8("text").alias("text")).mapInArrow(count, f"unit {units.data_type}, count bigint")
     return counts.groupBy("unit").agg(F.sum("count").alias("count"))
@@ -71,7 +73,7 @@ def sum_weights(
 
     Args:
         frequent: ``unit`` and ``weight`` of a choice made by :func:`most_frequent`.
-        weigh: given the occurrences of all other units, returns a stored table of ``unit`` and ``weight``.
+        weigh: given the occurrences of all other units, returns each ``unit`` once with its ``weight``.
     """
     table = docs.sparkSession.sparkContext.broadcast(frequent.select("unit", "weight").toArrow().combine_chunks())
     cut = units.cut

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import partial, reduce
-from math import log, log2, pi, prod
+from math import log, log2, log10, pi, prod
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from cadastre.llm.additive import FREQUENT_UNITS, Units, count_units, most_frequent, sum_weights
 from cadastre.llm.documents import DOC
 from cadastre.sinks import filesystem
-from cadastre.sinks.scratch import materialize
+from cadastre.sinks.scratch import materialize, materialize_counting
 
 # The longest context in bytes. A context and its byte share one bigint, nearest byte lowest.
 DEPTH = 4
@@ -113,12 +113,14 @@ def _mask(depth: int) -> int:
 
 
 def _decisions(grams: DataFrame) -> DataFrame:
-    """Eight rows for each ``unit``, with the deepest ``node`` of a decision and whether it ``is_one``."""
+    """A row for each ``bit`` of a ``unit``'s last byte, with its deepest ``node`` and whether it ``is_one``."""
     unit = F.col("unit")
     context, marked = unit.bitwiseAND(~255), unit.bitwiseAND(255) + 256
     decisions = (
         F.struct(
-            (context + F.shiftright(marked, bit + 1)).alias("node"), (F.bit_get(unit, F.lit(bit)) == 1).alias("is_one")
+            F.lit(bit).alias("bit"),
+            (context + F.shiftright(marked, bit + 1)).alias("node"),
+            (F.bit_get(unit, F.lit(bit)) == 1).alias("is_one"),
         )
         for bit in range(8)
     )
@@ -175,25 +177,34 @@ def _mix_downwards(levels: list[DataFrame]) -> DataFrame:
 
 
 def _log_probabilities(grams: DataFrame, nodes: DataFrame, depth: int) -> DataFrame:
-    """A stored table of each ``unit`` with the log10 probability of its last byte as ``weight``.
+    """Each ``unit`` with the log10 probability of its last byte as ``weight``.
 
-    Nearly all decisions find their deepest node. Only the others look at all shorter contexts.
+    Nearly all decisions find their deepest node. Those that do not are the last ones of their byte,
+    and only they look at the shorter contexts.
     """
-    probability = F.when(F.col("is_one"), F.col("one")).otherwise(F.col("zero"))
-    decisions = _decisions(grams.select("unit")).join(nodes.where(F.col("depth") == depth), "node", "left")
-    ancestors = F.array(*(F.col("node").bitwiseAND(_mask(level)) for level in range(depth))).cast("array<bigint>")
+    log_probability = F.log10(F.when(F.col("is_one"), F.col("one")).otherwise(F.col("zero")))
+    deepest, unfinished = materialize_counting(
+        _decisions(grams.select("unit"))
+        .join(nodes.where(F.col("depth") == depth), "node", "left")
+        .groupBy("unit")
+        .agg(F.zeroifnull(F.sum(log_probability)).alias("weight"), F.count_if(F.isnull("depth")).alias("open_bits")),
+        F.col("open_bits") > 0,
+    )
+    finished = deepest.where("open_bits = 0").drop("open_bits")
+    if not unfinished:
+        return finished
+    ancestors = F.array(*(F.col("node").bitwiseAND(_mask(level)) for level in range(max(depth, 1))))
     backed_off = (
-        decisions.where("depth IS NULL")
-        .select("unit", F.col("node").alias("deepest"), "is_one", ancestors.alias("ancestors"))
-        .select("unit", "deepest", "is_one", F.posexplode("ancestors").alias("depth", "node"))
-        .join(nodes.where(F.col("depth") < depth), ["node", "depth"])
-        .groupBy("unit", "deepest")
-        .agg(F.max_by(probability, "depth").alias("probability"))
+        _decisions(deepest.where("open_bits > 0"))
+        .where("bit < open_bits")
+        .select("unit", "weight", "bit", "is_one", F.posexplode(ancestors).alias("depth", "node"))
+        .join(nodes.where(F.col("depth") < depth), ["node", "depth"], "left")
+        .groupBy("unit", "weight", "bit")
+        .agg(F.coalesce(F.max_by(log_probability, "depth"), F.lit(log10(0.5))).alias("decision"))
+        .groupBy("unit")
+        .agg((F.max("weight") + F.sum("decision")).alias("weight"))
     )
-    known = decisions.select("unit", probability.alias("probability")).unionByName(backed_off.drop("deepest"))
-    never_seen = 8 - F.count("probability")
-    weight = F.zeroifnull(F.sum(F.log10("probability"))) - never_seen / log2(10)
-    return materialize(known.groupBy("unit").agg(weight.alias("weight")))
+    return finished.unionByName(backed_off)
 
 
 def _log_estimate() -> Column:
