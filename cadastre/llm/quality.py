@@ -51,6 +51,7 @@ SIGNALS = (
     Signal("capitals", "n_capitals", "word_chars", min_spread=0.05),
     Signal("duplicate_lines", "n_dup_lines", "n_lines", min_spread=0.12),
     Signal("repeated_words", "n_repeat_words", "n_words", min_spread=0.06),
+    Signal("stutter", "n_stutter_words", "n_words", min_spread=0.03),
 )
 LENGTH = "length"
 GROUP = ("lang", "source")
@@ -72,7 +73,8 @@ def measure(docs: DataFrame) -> DataFrame:
 
     ``word_chars`` are the code points in words, of which some are ``n_symbols``, ``n_non_letters`` or
     ``n_capitals``. Of the ``n_lines`` with a word, ``n_dup_lines`` equal an earlier one. Of the
-    ``n_words``, ``n_repeat_words`` lie in a run of five that the text has more than once.
+    ``n_words``, ``n_repeat_words`` lie in a run of five that the text has more than once, and
+    ``n_stutter_words`` equal the word before them.
     """
     text = F.coalesce("text", F.lit(""))
     words, lines, characters = F.col("words"), F.col("lines"), F.col("characters")
@@ -89,6 +91,7 @@ def measure(docs: DataFrame) -> DataFrame:
         "n_lines": F.size(lines),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_repeat_words": let(words, _repeated_words),
+        "n_stutter_words": let(words, lambda found: F.size(F.filter(found, lambda one, i: one == F.get(found, i - 1)))),
     }
     return (
         docs.select(
