@@ -194,13 +194,14 @@ def _log_probabilities(grams: DataFrame, nodes: DataFrame, depth: int) -> DataFr
     if not unfinished:
         return finished
     ancestors = F.array(*(F.col("node").bitwiseAND(_mask(level)) for level in range(max(depth, 1))))
+    seen_depth = F.when(F.isnotnull("one"), F.col("depth"))
     backed_off = (
         _decisions(deepest.where("open_bits > 0"))
         .where("bit < open_bits")
         .select("unit", "weight", "bit", "is_one", F.posexplode(ancestors).alias("depth", "node"))
         .join(nodes.where(F.col("depth") < depth), ["node", "depth"], "left")
         .groupBy("unit", "weight", "bit")
-        .agg(F.coalesce(F.max_by(log_probability, "depth"), F.lit(log10(0.5))).alias("decision"))
+        .agg(F.coalesce(F.max_by(log_probability, seen_depth), F.lit(log10(0.5))).alias("decision"))
         .groupBy("unit")
         .agg((F.max("weight") + F.sum("decision")).alias("weight"))
     )
