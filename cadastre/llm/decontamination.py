@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cadastre.functions.evaluation import let
 from cadastre.llm.documents import DOC, annotate, without
-from cadastre.llm.expressions import covered, let, merged, or_no_spans, positions, span
+from cadastre.llm.expressions import covered, merged, or_no_spans, positions, span
 from cadastre.llm.positional_index import PositionalIndex, word_count, words
 from cadastre.sinks.scratch import materialize
 

@@ -13,8 +13,9 @@ from string import whitespace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cadastre.functions.evaluation import let
 from cadastre.llm.documents import DOC, annotate, doc_key
-from cadastre.llm.expressions import between, covered, let, merged, or_no_spans, positions, span
+from cadastre.llm.expressions import between, covered, merged, or_no_spans, positions, span
 from cadastre.operators.skew import join_few
 from cadastre.sinks.scratch import materialize
 

@@ -18,9 +18,10 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cadastre.functions.evaluation import let
 from cadastre.llm.batches import per_value
 from cadastre.llm.documents import DOC, annotate, doc_key
-from cadastre.llm.expressions import covered, let, merged, or_no_spans, replace_spans, span, utf8
+from cadastre.llm.expressions import covered, merged, or_no_spans, replace_spans, span, utf8
 from cadastre.llm.jaccard_links import verified_links
 from cadastre.llm.minhash import UNITS, PassageRules, shingle_set, unit_cutter
 from cadastre.operators.graphs import connected_components

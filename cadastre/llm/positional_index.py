@@ -15,8 +15,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cadastre.functions.evaluation import let
 from cadastre.llm.documents import DOC, doc_key
-from cadastre.llm.expressions import ascii_lower, let
+from cadastre.llm.expressions import ascii_lower
 from cadastre.operators.skew import MAY_MATCH, attach, broadcast_if_few, join_few, sifted
 from cadastre.sinks import filesystem, scratch
 from cadastre.sinks.scratch import materialize, materialize_counting

@@ -17,9 +17,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cadastre.functions.evaluation import let
 from cadastre.llm import quantiles
 from cadastre.llm.documents import DOC, doc_key, keyed, unkeyed
-from cadastre.llm.expressions import covered, let, merged, positions, span
+from cadastre.llm.expressions import covered, merged, positions, span
 from cadastre.operators.skew import join_few
 from cadastre.sinks.scratch import materialize
 

@@ -37,8 +37,7 @@ def close_pairs(fingerprints: DataFrame, max_distance: int, subtrie_size: int =
     """
     if max_distance < 0 or subtrie_size < 1:
         raise ValueError("the distance must not be negative, and a subtrie must hold a fingerprint")
-    root = F.lit(0).cast("bigint")
-    pairs = fingerprints.sparkSession.range(1).select(root.alias("left"), root.alias("right"))
+    pairs = fingerprints.sparkSession.range(1).select("id", "id").toDF("left", "right")
     remaining, found = fingerprints.select("fingerprint"), []
     for depth in range(STEP_BITS, BITS + 1, STEP_BITS):
         placed = remaining.withColumn("node", F.shiftrightunsigned("fingerprint", BITS - depth))

@@ -28,7 +28,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cadastre.llm.expressions import let, positions, utf8
+from cadastre.functions.evaluation import let
+from cadastre.llm.expressions import positions, utf8
 from cadastre.llm.warc_format import read_chunks, write_record
 from cadastre.operators.skew import attach, join_few
 from cadastre.sinks import filesystem
