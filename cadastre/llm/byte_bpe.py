@@ -59,7 +59,8 @@ class ByteBpe:
 
     def encode(self, docs: DataFrame) -> DataFrame:
         """Every row with the ``ids`` of its ``text``. A null or empty text has none."""
-        return docs.withColumn("ids", per_value(partial(_shared_encoder, self._share(docs)), "array<int>")(utf8("text")))
+        encode = per_value(partial(_shared_encoder, self._share(docs)), "array<int>")
+        return docs.withColumn("ids", encode(utf8("text")))
 
     def decode(self, rows: DataFrame) -> DataFrame:
         """Every row with the text ``decoded`` from its ``ids``. Null ids give an empty text."""

@@ -83,7 +83,7 @@ def _similar_paragraphs(docs: DataFrame, units: DataFrame, rules: PassageRules)
     )
 
     def excerpt(text: Column, one: Column) -> Column:
-        return F.struct(one["node"].alias("node"), text.substr(one["start"] + 1, one["end"] - one["start"]).alias("text"))
+        return one.withField("text", text.substr(one["start"] + 1, one["end"] - one["start"]))
 
     excerpts = let(utf8("text"), lambda text: F.transform("wanted", lambda one: excerpt(text, one)))
     shingles = per_value(lambda: partial(shingle_set, shingle_words=rules.shingle_words), "array<bigint>")

@@ -100,7 +100,8 @@ class PositionalIndex:
             return F.element_at("rarest", F.least(F.lit(rank + 1), F.size("rarest")))
 
         def posting_lists(rank: int) -> DataFrame:
-            return self._postings_of(plans.select(probe(rank)["term"].alias("term"))).select("term", _owner(), "position")
+            terms = plans.select(probe(rank)["term"].alias("term"))
+            return self._postings_of(terms).select("term", _owner(), "position")
 
         places = (
             posting_lists(0)
@@ -110,8 +111,8 @@ class PositionalIndex:
             .where("start >= 0")
         )
         for rank in range(1, RAREST_TERMS):
-            expected = {"term": probe(rank)["term"], "position": F.col("start") + probe(rank)["offset"] + F.col("shift")}
-            places = places.withColumn("shift", shift).withColumns(expected)
+            position = F.col("start") + probe(rank)["offset"] + F.col("shift")
+            places = places.withColumn("shift", shift).withColumns({"term": probe(rank)["term"], "position": position})
             places = places.join(posting_lists(rank), ["term", "position", "owner"], "left_semi")
         return places.select("phrase_no", "owner", "start")
 

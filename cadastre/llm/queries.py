@@ -42,9 +42,7 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
         .join(ContextTree.fit(docs.where(~held_out)).score(docs), DOC)
         .withColumn("doc_id", F.col("doc.doc_id"))
         .withColumns({"held_out": held_out, "train_tokens": F.lit(unigrams.total).cast("bigint")})
-        .select(
-            "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "n_bytes", "bits_per_byte"
-        )
+        .select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
     )
 
 

@@ -16,8 +16,9 @@ from cadastre.sinks.scratch import materialize_counting
 
 # Candidates are any assigned value of some length, and any long run of the characters that keys are written in.
 ASSIGNMENT = r"""[=:]=?[ \t]{0,4}+["']?"""
-KEY_CHARACTER = r"[\w+/-]"
-CANDIDATE = rf"""{ASSIGNMENT}(?!//)[!-~&&[^"',;<>]]{{8,}}+|(?<!{KEY_CHARACTER}){KEY_CHARACTER}{{16,}}+(?:==?(?![\w"']))?"""
+ASSIGNED_VALUE = r"""(?!//)[!-~&&[^"',;<>]]{8,}+"""
+LONG_RUN = r"""(?<![\w+/-])[\w+/-]{16,}+(?:==?(?![\w"']))?"""
+CANDIDATE = f"{ASSIGNMENT}{ASSIGNED_VALUE}|{LONG_RUN}"
 CONTEXT_CHARACTERS = 48
 
 DICTIONARY_SIZE = 20_000
@@ -42,10 +43,11 @@ def candidates(docs: DataFrame, path: Column) -> DataFrame:
     def describe(matches: Column, gaps: Column) -> Column:
         def one(match: Column, i: Column) -> Column:
             lead = F.regexp_extract(match, f"^{ASSIGNMENT}", 0)
+            before = F.concat_ws("", F.get(matches, i - 1), gaps[i], lead)
             return F.struct(
                 i.alias("number"),
                 (F.octet_length(gaps[i]) + F.octet_length(match)).alias("advance"),
-                F.right(F.concat_ws("", F.get(matches, i - 1), gaps[i], lead), F.lit(CONTEXT_CHARACTERS)).alias("before"),
+                F.right(before, F.lit(CONTEXT_CHARACTERS)).alias("before"),
                 F.substr(match, F.length(lead) + 1).alias("value"),
                 F.left(gaps[i + 1], F.lit(CONTEXT_CHARACTERS)).alias("after"),
             )

@@ -31,7 +31,9 @@ class SecretScanner:
     dictionary: DataFrame
 
     @classmethod
-    def fit(cls, labelled: DataFrame, dictionary: DataFrame, max_findings: int = MAX_LABELLED_FINDINGS) -> SecretScanner:
+    def fit(
+        cls, labelled: DataFrame, dictionary: DataFrame, max_findings: int = MAX_LABELLED_FINDINGS
+    ) -> SecretScanner:
         """Learn from findings with the label ``is_secret``; those without one are skipped, and repeats count once.
 
         With nothing to learn from, every candidate gets the probability one half and so is reported.
@@ -42,7 +44,8 @@ class SecretScanner:
         """
         columns = ["path", "before", "value", "after", "is_secret"]
         usable = labelled.select(*columns).where("is_secret IS NOT NULL").distinct()
-        sample, dictionary = materialize(usable.orderBy(F.xxhash64(*columns)).limit(max_findings)), materialize(dictionary)
+        sample = materialize(usable.orderBy(F.xxhash64(*columns)).limit(max_findings))
+        dictionary = materialize(dictionary)
         return cls(Forest.fit(*with_features(sample, dictionary), "is_secret"), dictionary)
 
     def judge(self, findings: DataFrame) -> DataFrame:

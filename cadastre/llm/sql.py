@@ -61,9 +61,12 @@ WITH texts AS (
   FROM (FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, phrase) > 1)
   GROUP BY doc_id
 )
-SELECT doc_id, len(words) AS n_words, length(whole) - length(regexp_replace(whole, {SPACED_WORD}, '', 'g')) AS word_chars,
-       len(regexp_extract_all(whole, '[#*$%&|<>]')) AS n_symbols, len(lines) - list_unique(lines)::BIGINT AS n_dup_lines,
-       coalesce(repeated, 0)::BIGINT AS n_repeat_words, n_words < 10 OR 100 * n_repeat_words > 20 * n_words AS base_failed
+SELECT doc_id, len(words) AS n_words,
+       length(whole) - length(regexp_replace(whole, {SPACED_WORD}, '', 'g')) AS word_chars,
+       len(regexp_extract_all(whole, '[#*$%&|<>]')) AS n_symbols,
+       len(lines) - list_unique(lines)::BIGINT AS n_dup_lines,
+       coalesce(repeated, 0)::BIGINT AS n_repeat_words,
+       n_words < 10 OR 100 * n_repeat_words > 20 * n_words AS base_failed
 FROM texts LEFT JOIN repeats USING (doc_id)
 """
 

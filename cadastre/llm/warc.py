@@ -30,7 +30,7 @@ from pyspark.sql.types import StructType
 
 from cadastre.functions.evaluation import let
 from cadastre.llm.expressions import positions, utf8
-from cadastre.llm.warc_format import read_chunks, write_record
+from cadastre.llm.warc_format import DamagedArchive, read_chunks, write_record
 from cadastre.operators.skew import attach, join_few
 from cadastre.sinks import filesystem
 from cadastre.sinks.filesystem import ARROW_SCHEMES
@@ -83,7 +83,8 @@ def page_chunks(
     sizeable = materialize(captures.where(F.col("size") >= min_revisit_bytes).drop("payload"))
     originals = sizeable.groupBy("digest").agg(F.min(F.struct("page_id", "record_id", "uri")).alias("original"))
     revisits = attach(sizeable, originals, ["digest"]).where("record_id != original.record_id")
-    records = join_few(captures, materialize(revisits.select("record_id", "original").distinct()), ["record_id"], "left")
+    revisits = materialize(revisits.select("record_id", "original").distinct())
+    records = join_few(captures, revisits, ["record_id"], "left")
 
     is_revisit = F.col("original").isNotNull()
     stored = F.when(is_revisit, F.lit(b"")).otherwise(F.col("payload"))
@@ -155,21 +156,23 @@ def listed_segments(spark: SparkSession, folder: str) -> DataFrame:
     return reader.load(folder).select(F.col("path").alias("file"), F.lit(0).cast("bigint").alias("start"), "length")
 
 
-def read_archives(segments: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+def read_archives(segments: DataFrame, chunk_bytes: int = CHUNK_BYTES, skip_damage: bool = False) -> DataFrame:
     """The chunk table of the segments, which are read in parallel; each row also names its ``file``.
 
-    A damaged segment gives the chunks before the damage, and then a row with only ``file`` and ``error``.
+    A damaged segment fails the job. With ``skip_damage`` it gives the chunks before the damage instead,
+    and then a row with only ``file`` and ``error``.
     """
     if chunk_bytes < 1:
         raise ValueError("a chunk must hold at least one byte")
     schema = StructType.fromDDL(READ_CHUNKS)
     total = segments.agg(F.zeroifnull(F.sum("length"))).first()[0]
     tasks = max(total // SEGMENT_BYTES, segments.sparkSession.sparkContext.defaultParallelism)
-    return segments.repartition(tasks).mapInArrow(partial(_read_files, to_arrow_schema(schema), chunk_bytes), schema)
+    read = partial(_read_files, to_arrow_schema(schema), chunk_bytes, skip_damage)
+    return segments.repartition(tasks).mapInArrow(read, schema)
 
 
 def resolve_records(chunks: DataFrame) -> DataFrame:
-    """One row per whole record read: ``record_id``, ``record_type``, ``headers``, ``payload_bytes``, ``payload_digest``.
+    """Each whole record read: ``record_id``, ``record_type``, ``headers``, ``payload_bytes``, ``payload_digest``.
 
     A revisit has the length and digest of the payload that it refers to, and that record's
     ``original_headers``. All three are null if that record is not among the chunks.
@@ -243,13 +246,17 @@ def _write_files(
         yield pa.RecordBatch.from_pylist(segments)
 
 
-def _read_files(schema: pa.Schema, chunk_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_files(
+    schema: pa.Schema, chunk_bytes: int, skip_damage: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     rows, held = [], 0
     for segment in (segment for batch in batches for segment in batch.to_pylist()):
         scheme, _, rest = segment["file"].partition(":")
         system, path = FileSystem.from_uri(f"{ARROW_SCHEMES.get(scheme, scheme)}:{rest}")
         with system.open_input_file(path) as file:
             for chunk in read_chunks(file.get_stream(segment["start"], segment["length"]), chunk_bytes):
+                if "error" in chunk and not skip_damage:
+                    raise DamagedArchive(f"{segment['file']}: {chunk['error']}")
                 rows.append(chunk | {"file": segment["file"]})
                 held += len(chunk.get("data", b""))
                 if held >= BATCH_BYTES or len(rows) >= BATCH_ROWS:

@@ -35,7 +35,10 @@ def bpe():
 
 
 @settings(max_examples=300, deadline=None, derandomize=True)
-@given(st.lists(st.text("abc", min_size=2, max_size=5), unique=True, max_size=40), st.lists(st.text("abc", max_size=30)))
+@given(
+    tokens=st.lists(st.text("abc", min_size=2, max_size=5), unique=True, max_size=40),
+    texts=st.lists(st.text("abc", max_size=30)),
+)
 def test_any_ranks_merge_as_in_the_library(tokens, texts):
     ranks = {token: rank for rank, token in enumerate([*SINGLE_BYTES, *map(str.encode, tokens)])}
     transducer, expected = MergeTransducer(ranks, max_transitions=20), library(ranks, ONE_PIECE)

@@ -67,7 +67,8 @@ def test_odd_documents_and_items(spark):
 
     hit = {SHARED: (15, [9, 10]), ODD_ROWS[-2][1]: (3, [7])}
     expected = [(*row, len(words(row[1])), *hit.get(row[1], (0, []))) for row in ODD_ROWS]
-    assert sorted(map(repr, tuples(report, "doc_id", "text", "n_words", "n_hit", "item_ids"))) == sorted(map(repr, expected))
+    found = tuples(report, "doc_id", "text", "n_words", "n_hit", "item_ids")
+    assert sorted(found, key=repr) == sorted(expected, key=repr)
     assert_clashes_kept(report)
     clean = drop_contaminated(index, items(spark, benchmark))
     assert_rows(clean, [row for row in ODD_ROWS if row[1] not in hit], "doc_id", "text")

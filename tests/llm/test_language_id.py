@@ -12,7 +12,7 @@ from tests.llm.corpora import ODD_ROWS, assert_clashes_kept, corpus
 from tests.support import assert_rows, stored_rows, tuples
 
 SPACE = VectorSpace(256)
-LABELLED = [("en", "The cat and the hat."), ("de", "Über den Dächern"), ("de", "der Stadt"), (None, "xyz"), ("xx", "12")]
+LABELLED = [("en", "The cat and the hat."), ("de", "Über Dächern"), ("de", "der Stadt"), (None, "xyz"), ("xx", "12")]
 
 
 def profile(text):
@@ -39,8 +39,8 @@ def test_odd_rows_get_the_nearest_prototype(spark):
     def nearest(text):
         if not regex.search(r"\p{L}", text or ""):
             return "und", 0
-        vector = profile(text)
-        cosines = {lang: one @ vector / np.linalg.norm(one) / np.linalg.norm(vector) for lang, one in prototypes.items()}
+        direction = profile(text) / np.linalg.norm(profile(text))
+        cosines = {lang: one @ direction / np.linalg.norm(one) for lang, one in prototypes.items()}
         return max(cosines, key=cosines.get), round(max(*cosines.values(), 0), 9)
 
     rows = [*ODD_ROWS, (1, "the hat"), (2, "DER STADT"), (3, "3.14 ́ 😀")]

@@ -1,7 +1,6 @@
 """Substring deduplication against comparing all paragraphs, and on planted passages."""
 
 import random
-from fractions import Fraction
 from itertools import combinations
 
 import pytest
@@ -38,15 +37,14 @@ def test_links_connect_exactly_the_similar_sets(spark, group_size):
     chance, sets = random.Random(1), {}
     for node in range(150):
         family = range(node % 3 * 20, node % 3 * 20 + 30)
-        sets[node] = {*chance.sample(family, chance.randint(22, 30)), *chance.sample(range(100, 140), chance.randint(0, 4))}
+        inherited = chance.sample(family, chance.randint(22, 30))
+        sets[node] = {*inherited, *chance.sample(range(100, 140), chance.randint(0, 4))}
     sets |= {200: set(range(500, 509)), 201: set(range(501, 510))}
     table = spark.createDataFrame([(node, list(one)) for node, one in sets.items()], "node int, shingles array<bigint>")
     members = table.select("node", F.lit(0).alias("bucket"), F.lit(len(sets)).alias("count"))
     links = tuples(verified_links(members, table, 0.8, group_size))
 
-    similar = {
-        (a, b) for a, b in combinations(sets, 2) if Fraction(len(sets[a] & sets[b]), len(sets[a] | sets[b])) >= Fraction(4, 5)
-    }
+    similar = {(a, b) for a, b in combinations(sets, 2) if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])}
     assert components({(a, b) for a, b in links if a != b}) == components(similar)
     assert 40 < len(components(similar)) < len(sets)
 

@@ -21,7 +21,8 @@ def counts(text):
     windows = [tuple(words[start : start + 5]) for start in range(len(words) - 4)]
     seen, characters = Counter(windows), "".join(words)
     repeated = {start + offset for start, window in enumerate(windows) if seen[window] > 1 for offset in range(5)}
-    return len(words), len(characters), sum(map(characters.count, "#*$%&|<>")), len(lines) - len(set(lines)), len(repeated)
+    symbols = sum(map(characters.count, "#*$%&|<>"))
+    return len(words), len(characters), symbols, len(lines) - len(set(lines)), len(repeated)
 
 
 def grouped(spark, rows):

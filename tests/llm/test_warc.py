@@ -17,7 +17,10 @@ from tests.support import assert_rows, tuples
 
 CAPTURED_AT = datetime(2025, 1, 1, tzinfo=UTC)
 TRICKY = "é\r\n\r\nWARC/1.1\r\nContent-Length: 5\r\n\r\n\x00" * 5
-FOREIGN = b"WARC/1.0\r\nwarc-type: resource\r\nWARC-Record-ID: <urn:a>\r\nNote: one\r\n two\r\ncontent-length: 3\r\n\r\nabc\r\n\r\n"
+FOREIGN = (
+    b"WARC/1.0\r\nwarc-type: resource\r\nWARC-Record-ID: <urn:a>\r\nNote: one\r\n two\r\ncontent-length: 3\r\n\r\n"
+    b"abc\r\n\r\n"
+)
 
 
 def pages(spark, rows):
@@ -30,7 +33,7 @@ def test_odd_pages_survive_the_round_trip(spark, tmp_path):
         (0, "http://a.example/", "y" * 100, "revisit", None),
         *[(1, None, TRICKY, "response", None)] * 2,
         *[(2, "http://a.example/a b\r\nWARC-Type: x", TRICKY, "revisit", 1)] * 2,
-        *((page_id, "", html, "response", None) for page_id, html in enumerate([None, "", "x" * 99, "x" * 99], start=3)),
+        *((page_id, "", html, "response", None) for page_id, html in enumerate([None, "", "x" * 99, "x" * 99], 3)),
         (7, "http://a.example/ü", "😀" * 500_000, "response", None),
     ]
     pages(spark, [row[:3] for row in rows]).write.parquet(str(tmp_path / "pages.parquet"))
@@ -54,9 +57,9 @@ def test_chunks_in_any_order_are_written_and_read_with_running_digests(spark, tm
     assert_rows(
         read.select(warc.field("page-id").cast("int"), "chunk_no", "is_last", "data", "digest_so_far"),
         [
-            (number, part, part == 1, text[40 * part :][:40].encode(), sha256(text[: 40 * part + 40].encode()).hexdigest())
+            (number, part, part == 1, text[end - 40 : end].encode(), sha256(text[:end].encode()).hexdigest())
             for number, text in texts.items()
-            for part in (0, 1)
+            for part, end in enumerate([40, 80])
         ],
     )
 
@@ -69,10 +72,14 @@ def test_a_missing_chunk_publishes_nothing(spark, tmp_path):
 
 
 def test_foreign_and_damaged_files(spark, tmp_path):
-    files = {"plain.warc": FOREIGN, "cut.warc.gz": gzip.compress(FOREIGN) + gzip.compress(FOREIGN)[:30], "no.warc": b"?"}
+    packed = gzip.compress(FOREIGN)
+    files = {"plain.warc": FOREIGN, "cut.warc.gz": packed + packed[:30], "no.warc": b"?"}
     for name, content in files.items():
         (tmp_path / name).write_bytes(content)
-    chunks = warc.read_archives(warc.listed_segments(spark, str(tmp_path)))
+    segments = warc.listed_segments(spark, str(tmp_path))
+    with pytest.raises(PythonException, match="DamagedArchive"):
+        warc.read_archives(segments).collect()
+    chunks = warc.read_archives(segments, skip_damage=True)
 
     records = warc.resolve_records(chunks).select("record_type", warc.field("note"), "payload_digest")
     assert_rows(records, [("resource", "one two", sha256(b"abc").hexdigest())] * 2)
