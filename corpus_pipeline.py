@@ -30,15 +30,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove repeated runs of lines and correct ``n_chars``. A document goes if that leaves it no word."""
-    shortened = remove_repeated_lines(docs.select("doc_id", "text", F.struct(*docs.drop("text").columns).alias("rest")))
+    rest = F.struct("*").withField("text", F.lit(None).cast("string")).alias("rest")
+    shortened = remove_repeated_lines(docs.select("doc_id", "text", rest))
     is_changed = F.col("n_removed_lines") > 0
     n_chars = F.when(is_changed, F.length("text")).otherwise(F.col("rest.n_chars"))
-    return (
-        shortened.where(~is_changed | F.col("text").rlike(r"\S"))
-        .select("text", F.col("rest").withField("n_chars", n_chars).alias("rest"))
-        .select("text", "rest.*")
-        .to(docs.schema)
-    )
+    whole = F.col("rest").withField("text", F.col("text")).withField("n_chars", n_chars)
+    return shortened.where(~is_changed | F.col("text").rlike(r"\S")).select(whole.alias("whole")).select("whole.*")
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
