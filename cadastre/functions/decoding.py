@@ -53,7 +53,8 @@ def _utf16(content: Column, charset: str) -> Column:
     """Spark's ``decode`` raises on a lone surrogate or a cut code unit, so those go first.
 
     The repair works on the hexadecimal spelling, where a code unit is four digits. Each match
-    skips a run of valid units and replaces the unit, or the cut tail, that ends the run.
+    skips a run of valid units and replaces the unit, or the cut tail, that ends the run. Most
+    files have no byte that could belong to a surrogate, and need none of this.
     """
     unit = "..{}" if charset == "UTF-16LE" else "{}.."
     plain = unit.format("(?!D[89A-F])..")
@@ -61,4 +62,5 @@ def _utf16(content: Column, charset: str) -> Column:
     damage = rf"\G(?<valid>(?:{plain}|{lead}{trail})*+)(?:{lead}..\z|.{{2,4}})"
     replacement = "${valid}" + "�".encode(charset).hex()
     repaired = F.regexp_replace(F.hex(content), damage, replacement)
-    return F.decode(F.unhex(repaired), charset)
+    is_plain = (F.length(content) % 2 == 0) & ~F.decode(content, "ISO-8859-1").rlike(r"[\xD8-\xDF]")
+    return F.decode(F.when(is_plain, content).otherwise(F.unhex(repaired)), charset)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cadastre.functions.paths import legacy_file_name
 from cadastre.functions.redaction import masked
 from cadastre.functions.text import is_one_of
-from cadastre.sources.archives import EXPORTED, with_archive_status
+from cadastre.sources.archives import EXPORTED, STATE, with_archive_status
 from cadastre.sources.artifacts import LEGACY, stored_files
 from cadastre.sources.schemas import PROJECT_KEY
 from cadastre.sources.snapshot import Snapshot
@@ -86,6 +86,12 @@ def project_list(projects: DataFrame) -> DataFrame:
     return with_archive_status(_named(projects).select(*IN_PROJECT, "archive"))
 
 
+def unpacked_projects(projects: DataFrame, unpacked: DataFrame) -> DataFrame:
+    """Like :func:`project_list`, for archives that have been unpacked already."""
+    states = unpacked.where(F.col("status").isNotNull())
+    return _named(projects).select(*IN_PROJECT).join(states, PROJECT_KEY).select(*IN_PROJECT, *STATE)
+
+
 def listed_packages(projects: DataFrame) -> DataFrame:
     """What the catalog knows about each package of the projects without opening an archive."""
     return (

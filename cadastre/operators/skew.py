@@ -78,6 +78,15 @@ def join_few(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str =
     return joined.drop(MAY_MATCH)
 
 
+def drop_rare_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key of a stored table with wide rows, few of which are repeated.
+
+    Repeats are found from the key columns alone, and all other rows bypass the shuffle.
+    """
+    marked = sifted(rows, rows.groupBy(*keys).count().where("count > 1"), keys)
+    return marked.where(~F.col(MAY_MATCH)).union(marked.where(MAY_MATCH).dropDuplicates(list(keys))).drop(MAY_MATCH)
+
+
 def spread(table: DataFrame) -> DataFrame:
     """A stored table in at least one partition per core, ahead of costly work on each row.
 

@@ -21,13 +21,13 @@ from cadastre.operators.etl.executions import execution_history
 from cadastre.operators.packages.documents import COPY, exported_files
 from cadastre.sinks.delivery import Delivery
 from cadastre.sinks.reports import write_scripts
-from cadastre.sources.archives import EXPORTED
+from cadastre.sinks.scratch import materialize
+from cadastre.sources import archives
 from cadastre.sources.artifacts import (
     CATALOG,
     EMPTY,
     LEGACY,
     UNREADABLE,
-    as_artifacts,
     catalog_files,
     lack_of_text,
     stored_files,
@@ -97,9 +97,12 @@ def export_settings(snapshot: Snapshot, delivery: Delivery) -> None:
 def export_catalog_projects(snapshot: Snapshot, delivery: Delivery) -> Export:
     """Export the members of every readable project archive, and the package list of the others.
 
-    The listing has one row per project. The archive decides its numbers, not the catalog's list.
+    The listing has one row per project. The archive decides its numbers, not the catalog's list. A
+    member too large for Spark to hold is named among the problems, and its siblings are exported.
     """
-    files = _deliver_files(delivery, "catalog_files", exported_files(as_artifacts(catalog_files(snapshot.projects))))
+    unpacked = materialize(archives.unpack(snapshot.projects))
+    members = catalog_files(unpacked).where(F.col("has_text") | F.col("content").isNull())
+    files = _deliver_files(delivery, "catalog_files", exported_files(with_text(members)))
     contents = (
         _copies(files)
         .groupBy("instance_id", parent_folder("path").alias("path"))
@@ -110,11 +113,11 @@ def export_catalog_projects(snapshot: Snapshot, delivery: Delivery) -> Export:
         )
     )
     project_path = F.concat_ws(SEPARATOR, "folder_name", "project_name")
-    projects = inventory.project_list(snapshot.projects).withColumn("path", project_path)
+    projects = inventory.unpacked_projects(snapshot.projects, unpacked).withColumn("path", project_path)
     projects = projects.join(contents, ["instance_id", "path"], "left").drop("path").fillna(0)
     projects = delivery.report("projects", projects, ["folder_name", "project_name"])
 
-    lost = projects.where(F.col("status") != EXPORTED)
+    lost = projects.where(F.col("status") != archives.EXPORTED)
     delivery.report(
         "unexported_packages",
         inventory.listed_packages(snapshot.projects.join(lost, PROJECT_KEY, "left_semi")),

@@ -9,16 +9,20 @@ from __future__ import annotations
 import io
 import re
 import sys
-from collections.abc import Iterator
-from zipfile import ZipFile
+from collections.abc import Iterable, Iterator
+from functools import partial
+from typing import NamedTuple
+from zipfile import ZipFile, ZipInfo
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
+from pyspark.sql.types import StructType
 
-from cadastre.functions.numbers import array_sum
 from cadastre.functions.paths import SEPARATOR
+from cadastre.sources.schemas import PROJECT_KEY
 
 # Tasks carry this module's code with them, so executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -28,68 +32,97 @@ EXPORTED, MISSING, UNREADABLE = "exported", "missing", "unreadable"
 # The members that are deployed: packages and parameter files at the top level of the archive.
 DEPLOYED_MEMBER = re.compile(r"[^/\\]*\.(dtsx|params) *", re.IGNORECASE)
 
-# Spark cannot hold a larger value, so such a member does not unpack.
-MAX_MEMBER_BYTES = 2**31 - 1
+# Spark cannot hold a larger value. A deployed member beyond it is listed without its content.
+MAX_VALUE_BYTES = 2**31 - 2**16
 
 BATCH_BYTES = 16 * 2**20
 
+UNPACKED = (
+    "instance_id bigint, project_id bigint, path string, content binary, "
+    "status string, members bigint, unpacked_bytes bigint"
+)
+STATE = ["status", "members", "unpacked_bytes"]
+
 
 def with_archive_status(projects: DataFrame) -> DataFrame:
     """Replace each project's archive by its ``status``, ``members`` and ``unpacked_bytes``.
 
     The status is "exported" for a readable archive, else "missing" or "unreadable" with zeros.
     """
+    state_type = StructType([field for field in StructType.fromDDL(UNPACKED) if field.name in STATE])
+    arrow_type = to_arrow_type(state_type)
+
+    def inspect(archives: pa.Array) -> pa.Array:
+        return pa.array([_inflate(archive.as_py(), keep_bytes=0).state for archive in archives], arrow_type)
+
     # Declared nondeterministic only so that a filter on the status does not unpack twice.
-    member_sizes = F.arrow_udf(_member_sizes, "array<bigint>").asNondeterministic()
-    sizes, zero = F.col("sizes"), F.lit(0).cast("bigint")
-    return (
-        projects.withColumns({"is_missing": F.col("archive").isNull(), "sizes": member_sizes("archive")})
-        .withColumn("status", F.when(F.col("is_missing"), MISSING).when(sizes.isNull(), UNREADABLE).otherwise(EXPORTED))
-        .withColumn("members", F.coalesce(F.array_size(sizes), zero))
-        .withColumn("unpacked_bytes", F.coalesce(array_sum(sizes), zero))
-        .drop("archive", "is_missing", "sizes")
-    )
-
-
-def deployed_members(projects: DataFrame) -> DataFrame:
-    r"""One row per deployed member of a readable archive, with the path ``folder\project\member``."""
-    archives = projects.where(F.col("archive").isNotNull()).select(
-        "instance_id", F.concat_ws(SEPARATOR, "folder_name", "name").alias("folder"), "archive"
-    )
-    return archives.mapInArrow(_unpack_archives, "instance_id bigint, path string, content binary")
-
-
-def _opened(archive: bytes | None) -> ZipFile | None:
-    """The archive if it is readable. Checking streams each member past its checksum."""
+    state = F.arrow_udf(inspect, state_type).asNondeterministic()
+    return projects.withColumn("state", state("archive")).select("*", "state.*").drop("archive", "state")
+
+
+def unpack(projects: DataFrame) -> DataFrame:
+    r"""In one pass over the archives, a row for each project and one for each deployed member.
+
+    A project's row has the columns of :func:`with_archive_status`. A member's row has a null
+    ``status``, the ``path`` ``folder\project\member`` and its ``content``.
+    """
+    schema = StructType.fromDDL(UNPACKED)
+    archives = projects.select(*PROJECT_KEY, F.concat_ws(SEPARATOR, "folder_name", "name").alias("path"), "archive")
+    return archives.mapInArrow(partial(_unpack_archives, to_arrow_schema(schema)), schema)
+
+
+class _Inflated(NamedTuple):
+    """An archive's ``state`` and its deployed ``members``, as names with contents."""
+
+    state: dict[str, str | int]
+    members: Iterable[tuple[str, bytes | None]] = ()
+
+
+def _inflate(archive: bytes | None, keep_bytes: int) -> _Inflated:
+    """Stream every member past its checksum, whatever its size.
+
+    No member may leave before all have passed. Up to ``keep_bytes`` of the deployed ones are kept
+    meanwhile; any others are inflated again when their turn comes.
+    """
+    if archive is None:
+        return _Inflated(dict(zip(STATE, (MISSING, 0, 0))))
+    kept = {}
     try:
-        opened = ZipFile(io.BytesIO(archive or b""))
-        fits = all(member.file_size <= MAX_MEMBER_BYTES for member in opened.infolist())
-        return opened if fits and opened.testzip() is None else None
+        opened = ZipFile(io.BytesIO(archive))
+        for member in opened.infolist():
+            with opened.open(member) as stream:
+                if DEPLOYED_MEMBER.fullmatch(member.filename) and member.file_size <= keep_bytes:
+                    kept[member.filename] = stream.read(member.file_size)
+                    keep_bytes -= member.file_size
+                while stream.read(BATCH_BYTES):
+                    pass
     except MemoryError:
         raise
     except Exception:
         # Damage surfaces as any of a dozen exception types, depending on where it lies.
-        return None
-
+        return _Inflated(dict(zip(STATE, (UNREADABLE, 0, 0))))
 
-def _member_sizes(archives: pa.Array) -> pa.Array:
-    def sizes(opened: ZipFile | None) -> list[int] | None:
-        return opened and [member.file_size for member in opened.infolist() if not member.is_dir()]
+    def content(member: ZipInfo) -> bytes | None:
+        if member.file_size > MAX_VALUE_BYTES:
+            return None
+        return kept[member.filename] if member.filename in kept else opened.read(member)
 
-    return pa.array([sizes(_opened(archive.as_py())) for archive in archives], pa.list_(pa.int64()))
+    files = [member for member in opened.infolist() if not member.is_dir()]
+    state = dict(zip(STATE, (EXPORTED, len(files), sum(member.file_size for member in files))))
+    return _Inflated(state, ((one.filename, content(one)) for one in files if DEPLOYED_MEMBER.fullmatch(one.filename)))
 
 
-def _unpack_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _unpack_archives(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Members leave in batches of bounded size, however much an archive expands."""
-    rows, held = [], 0
-    for project in (project for batch in batches for project in batch.to_pylist()):
-        opened = _opened(project["archive"])
-        for name in filter(DEPLOYED_MEMBER.fullmatch, opened.namelist() if opened else []):
-            path, content = project["folder"] + SEPARATOR + name, opened.read(name)
-            rows.append({"instance_id": project["instance_id"], "path": path, "content": content})
-            held += len(content)
-            if held >= BATCH_BYTES:
-                yield pa.RecordBatch.from_pylist(rows)
-                rows, held = [], 0
-    if rows:
-        yield pa.RecordBatch.from_pylist(rows)
+    for batch in batches:
+        rows, held = [], 0
+        for project in batch.to_pylist():
+            state, members = _inflate(project.pop("archive"), keep_bytes=BATCH_BYTES)
+            rows.append(project | state)
+            for name, content in members:
+                rows.append(project | {"path": project["path"] + SEPARATOR + name, "content": content})
+                held += len(content or b"")
+                if held >= BATCH_BYTES:
+                    yield pa.RecordBatch.from_pylist(rows, schema)
+                    rows, held = [], 0
+        yield pa.RecordBatch.from_pylist(rows, schema)

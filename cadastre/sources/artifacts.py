@@ -12,7 +12,8 @@ from cadastre.functions.decoding import decoded, has_text
 from cadastre.functions.paths import SEPARATOR
 from cadastre.functions.text import folded, or_empty
 from cadastre.functions.xml_documents import xml_element_count, xml_elements
-from cadastre.sources.archives import deployed_members
+from cadastre.operators.skew import drop_rare_repeats
+from cadastre.sources.archives import unpack
 from cadastre.sources.schemas import ARTIFACT_KEY
 from cadastre.sources.snapshot import Snapshot
 
@@ -32,8 +33,8 @@ def is_package() -> Column:
 def stored_files(package_files: DataFrame, origin: str | None = None) -> DataFrame:
     """The distinct files of the disks and the legacy store, with or without content.
 
-    ``size_bytes`` and ``has_text`` are taken before repeats are dropped, so a plan that needs no
-    text shuffles no content. Also accepts a stream.
+    Only repeated files are shuffled. ``size_bytes`` and ``has_text`` are taken before that, so a plan
+    that needs no text shuffles no content at all. Also accepts a stream.
     """
     files = package_files.withColumnRenamed("store", "origin").withColumns(
         {
@@ -44,12 +45,13 @@ def stored_files(package_files: DataFrame, origin: str | None = None) -> DataFra
     )
     if origin is not None:
         files = files.where(F.col("origin") == origin)
-    return files.dropDuplicates(ARTIFACT_KEY)
+    return files.dropDuplicates(ARTIFACT_KEY) if files.isStreaming else drop_rare_repeats(files, ARTIFACT_KEY)
 
 
-def catalog_files(projects: DataFrame) -> DataFrame:
-    """The deployed members of all readable archives, shaped like :func:`stored_files`."""
-    return deployed_members(projects).withColumns(
+def catalog_files(unpacked: DataFrame) -> DataFrame:
+    """The deployed members among unpacked archives, shaped like :func:`stored_files`."""
+    members = unpacked.where(F.col("status").isNull()).select("instance_id", "path", "content")
+    return members.withColumns(
         {
             "origin": F.lit(CATALOG),
             "size_bytes": F.octet_length("content").cast("bigint"),
@@ -73,7 +75,7 @@ def as_artifacts(files: DataFrame) -> DataFrame:
 
 
 def all_artifacts(snapshot: Snapshot) -> DataFrame:
-    stored, deployed = stored_files(snapshot.package_files), catalog_files(snapshot.projects)
+    stored, deployed = stored_files(snapshot.package_files), catalog_files(unpack(snapshot.projects))
     return as_artifacts(stored.select(*deployed.columns).unionByName(deployed))
 
 
