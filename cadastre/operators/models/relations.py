@@ -1,19 +1,19 @@
 """Suggestions for foreign keys, learned from how the declared ones are named.
 
-A column is a *candidate* for a table when its name, less a few leading or trailing words, is one of
-the table's handles: ``ParentOrderId`` finds ``Orders`` through the pattern ``parent*id``. That is an
+A column is a *candidate* for a table when any run of words in its name is one of the table's
+handles: ``ShipToCustomerId`` finds ``Customers`` through the pattern ``shipto*id``. That is an
 equality join, so columns are never compared with all tables. A candidate's score is how often
 candidates like it are declared keys on *other* instances.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadastre.functions.evaluation import evaluated_once
 from cadastre.operators.catalog.scope import FOREIGN_KEY, Catalog, of_type
-from cadastre.operators.skew import attach, spread
+from cadastre.operators.skew import MAY_MATCH, attach, sifted, spread
 from cadastre.sinks.scratch import materialize
 from cadastre.sources.schemas import COLUMN_KEY, DATABASE_KEY, OBJECT_KEY
 
@@ -22,8 +22,8 @@ WORD = r"\p{Lu}+(?!\p{Ll})|\p{Lu}?[\p{L}&&[^\p{Lu}]]+|\d+"
 # A trailing mark such as _2024 or _v2 sets a family of tables apart; its members refer to each other.
 EDITION = r"_[^_]*\d[^_]*\z"
 
-# How many words before and after the table's handle a column name may have.
-AFFIX_WORDS = [[0, 0], [0, 1], [0, 2], [1, 0], [1, 1], [1, 2]]
+# Where a column looks for a table, nearest first: at its own, in its schema and in its database.
+PLACES = ["object_id", "schema_id", "database_id"]
 
 # What is assumed of a pattern before any evidence, and how many candidates that counts for.
 KEY_PATTERN = r"\*(?:id|key|ref|fk)#?\z|\A(?:id|fk)\*"
@@ -31,7 +31,7 @@ ASSUMED_KEY_SCORE = 0.5
 ASSUMED_OTHER_SCORE = 0.02
 ASSUMED_CANDIDATES = 2
 
-EVIDENCE = ["pattern", "handle_kind", "is_ambiguous", "is_same_type", "is_same_table", "is_own_key", "is_same_edition"]
+EVIDENCE = ["distance", "handle_kind", "pattern", "is_ambiguous", "is_same_type", "is_own_key", "is_same_edition"]
 LINK = [*COLUMN_KEY, "referenced_object_id"]
 
 
@@ -58,7 +58,7 @@ def suggest_foreign_keys(catalog: Catalog, min_score: float = 0.25) -> DataFrame
     return (
         attach(candidates, _scores(candidates).where(F.col("score") >= min_score), ["instance_id", *EVIDENCE])
         .groupBy(*COLUMN_KEY)
-        .agg(F.max(F.struct("score", "referenced_object_id", "is_declared")).alias("best"))
+        .agg(F.max(F.struct("score", -F.col("distance"), "referenced_object_id", "is_declared")).alias("best"))
         .select(*COLUMN_KEY, "best.referenced_object_id", "best.score", "best.is_declared")
     )
 
@@ -70,7 +70,7 @@ def _scores(candidates: DataFrame) -> DataFrame:
     everywhere = own.groupBy(*EVIDENCE).agg(F.sum("seen").alias("all_seen"), F.sum("hits").alias("all_hits"))
     seen, hits = F.col("all_seen") - F.col("seen"), F.col("all_hits") - F.col("hits")
 
-    looks_like_key = F.col("pattern").rlike(KEY_PATTERN) & ~(F.col("is_same_table") & F.col("is_own_key"))
+    looks_like_key = F.col("pattern").rlike(KEY_PATTERN) & ~((F.col("distance") == 0) & F.col("is_own_key"))
     assumed = F.when(looks_like_key, ASSUMED_KEY_SCORE).otherwise(ASSUMED_OTHER_SCORE)
     score = (hits + ASSUMED_CANDIDATES * assumed) / (seen + ASSUMED_CANDIDATES)
     return attach(own, everywhere, EVIDENCE).select("instance_id", *EVIDENCE, score.alias("score"))
@@ -88,8 +88,9 @@ def _tables(catalog: Catalog) -> DataFrame:
         .join(catalog.snapshot.columns, COLUMN_KEY, "left")
         .select(*OBJECT_KEY, F.col("column_id").alias("key_column_id"), F.col("user_type_id").alias("key_type_id"))
     )
-    tables = catalog.tables().select(
+    tables = catalog.tables("schema_id").select(
         *OBJECT_KEY,
+        F.array(*PLACES).alias("places"),
         _words(F.regexp_replace("table_name", EDITION, "")).alias("words"),
         F.lower(F.regexp_extract("table_name", EDITION, 0)).alias("edition"),
     )
@@ -97,7 +98,12 @@ def _tables(catalog: Catalog) -> DataFrame:
 
 
 def _handles(tables: DataFrame) -> DataFrame:
-    """What a column might call a keyed table. Of several tables with a handle, the closest has it."""
+    """What a column in each ``place`` might call a keyed table, and the table's own ``target_places``.
+
+    Thousands of tables can share a handle, and pairing them all with all columns that use it would be
+    quadratic. But tables that agree in all evidence get the same score. So of those only the first
+    and the last are listed; if any lies outside a column's table or schema, one of these two does.
+    """
     name = F.array_join("words", "")
     closest_first = F.array(
         name,
@@ -105,39 +111,50 @@ def _handles(tables: DataFrame) -> DataFrame:
         F.array_join(F.filter("words", lambda _, place: place < F.array_size("words") - 1), ""),
         F.get("words", 0),
     )
-    target = F.struct("handle_kind", F.col("object_id").alias("referenced_object_id"), "key_type_id")
+    lookup = [*DATABASE_KEY, "target_edition", "handle", "distance", "place"]
+    table, namesakes = F.reverse("places"), Window.partitionBy(*lookup)
     return (
         tables.where(F.col("key_column_id").isNotNull())
         .select("*", F.posexplode(closest_first).alias("handle_kind", "handle"))
-        .where(F.col("handle") != "")
-        .groupBy(*DATABASE_KEY, F.col("edition").alias("target_edition"), "handle")
-        .agg(F.min(target).alias("target"), (F.min("object_id") != F.max("object_id")).alias("is_ambiguous"))
-        .select(*DATABASE_KEY, "target_edition", "handle", "is_ambiguous", "target.*")
+        .where((F.col("handle") != "") & (F.array_position(closest_first, F.col("handle")) == F.col("handle_kind") + 1))
+        .select("*", F.posexplode("places").alias("distance", "place"), F.col("edition").alias("target_edition"))
+        .groupBy(*lookup, "handle_kind", "key_type_id")
+        .agg(F.count("*").alias("tables"), F.array_distinct(F.array(F.min(table), F.max(table))).alias("listed"))
+        .withColumn("is_ambiguous", F.sum("tables").over(namesakes) > 1)
+        .withColumn("target_places", F.explode(F.transform("listed", F.reverse)))
+        .drop("tables", "listed")
     )
 
 
 def _candidates(columns: DataFrame, tables: DataFrame) -> DataFrame:
     """Each column with the tables that its name could mean, and the evidence for each."""
 
-    def span(first: Column, length: Column) -> Column:
-        return F.array_join(F.slice("words", first, length), "")
+    def span(start: Column, end: Column) -> Column:
+        return F.array_join(F.slice("words", start + 1, end - start), "")
 
-    count, before, after = F.array_size("words"), F.col("affixes")[0], F.col("affixes")[1]
-    return (
+    count, start, end = F.array_size("words"), F.col("start"), F.col("end")
+    handles = materialize(_handles(tables))
+    spans = (
         spread(columns)
-        .join(tables.select(*OBJECT_KEY, "edition", "key_column_id"), OBJECT_KEY)
         .withColumn("words", evaluated_once(_words(F.col("name"))))
-        .withColumn("affixes", F.explode(F.lit(AFFIX_WORDS)))
-        .where(count > before + after)
-        .withColumn("handle", span(before + 1, count - before - after))
-        .withColumn("pattern", F.concat(span(F.lit(1), before), F.lit("*"), span(count - after + 1, after)))
+        .withColumn("start", F.explode(F.sequence(F.lit(0), count - 1)))
+        .withColumn("end", F.explode(F.sequence(start + 1, count)))
+        .withColumn("handle", span(start, end))
+    )
+    nearest_shared = F.array_position(F.zip_with("places", "target_places", lambda own, other: own == other), True) - 1
+    return (
+        sifted(spans, handles, [*DATABASE_KEY, "handle"])
+        .where(MAY_MATCH)
+        .withColumn("pattern", F.regexp_replace(F.concat_ws("*", span(F.lit(0), start), span(end, count)), r"\d+", "#"))
+        .join(tables.select(*OBJECT_KEY, "places", "edition", "key_column_id"), OBJECT_KEY)
         .withColumn("target_edition", F.explode(F.array_distinct(F.array("edition", F.lit("")))))
-        .join(_handles(tables).hint("rebalance"), [*DATABASE_KEY, "target_edition", "handle"])
+        .select("*", F.posexplode("places").alias("distance", "place"))
+        .join(handles, [*DATABASE_KEY, "target_edition", "handle", "distance", "place"])
+        .where(F.col("distance") == nearest_shared)
         .withColumns(
             {
-                "pattern": F.regexp_replace("pattern", r"\d+", "#"),
+                "referenced_object_id": F.col("target_places")[0],
                 "is_same_type": F.col("user_type_id").eqNullSafe(F.col("key_type_id")),
-                "is_same_table": F.col("object_id") == F.col("referenced_object_id"),
                 "is_own_key": F.col("column_id").eqNullSafe(F.col("key_column_id")),
                 "is_same_edition": F.col("edition") == F.col("target_edition"),
             }

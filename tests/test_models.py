@@ -129,3 +129,14 @@ def test_conventional_names_are_suggested_without_any_example(spark):
         [(samples.ORDERS, 3, samples.CUSTOMERS)],
         *("object_id", "column_id", "referenced_object_id"),
     )
+
+
+def test_a_table_is_found_anywhere_in_a_name_and_in_the_nearest_schema(spark):
+    schemas = {1: samples.DBO, 2: samples.STAGING, 3: samples.DBO, 4: samples.STAGING}
+    estate = samples.ESTATE | {
+        "db_objects": [samples.db_object(n, "Customers" if n < 3 else "Sales", "U", schemas[n]) for n in schemas],
+        "db_indexes": [samples.index(n, 1, "Key", [1], is_primary_key=True) for n in (1, 2)],
+        "db_columns": [samples.column(n, 1, "Id" if n < 3 else "ShipToCustomerId") for n in schemas],
+    }
+    suggested = suggest_foreign_keys(Catalog.of(snapshot(spark, **estate)))
+    assert_rows(suggested, [(3, 1), (4, 2)], "object_id", "referenced_object_id")
