@@ -2,7 +2,7 @@
 
 A statement is held as its tokens with a separator before and after each, without comments and
 string literals. A qualified name is one token, so a keyword inside brackets is never mistaken for
-one. Dynamic SQL is not seen, since it stands in string literals.
+one. Each subquery is taken out as a *block* of its own, so that no pattern has to count parentheses.
 """
 
 from __future__ import annotations
@@ -11,41 +11,94 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cadastre.functions.evaluation import let
-from cadastre.functions.text import ColumnOrName, non_empty
+from cadastre.functions.text import ColumnOrName, as_column, non_empty
 
-# What stands between tokens, between the parts of a qualified name and between statements.
+# What stands between tokens, between the parts of a qualified name, between statements, and between
+# the parts of one statement, such as an INSERT and its SELECT.
 GAP = "\x1f"
 DOT = "\x1e"
 BREAK = "\x1d"
+PAUSE = "\x1c"
+
+# Stands for all columns, and for the text of dynamic SQL that is known only when it runs.
+ALL_COLUMNS = "*"
+UNKNOWN = "@@"
 
 IDENTIFIER = r'[\p{L}_@#][\p{L}\p{N}_@#$]*+|\[(?:[^\]]++|\]\])*+\]?|"[^"]*+"?'
 QUOTES = r'\A[\["]|[\]"]\z'
-IGNORED = r"--[^\r\n]*+|/\*.*?(?:\*/|\z)|N?'[^']*+'?|\d[\w.]*+"
-TOKEN = rf"(?s){IGNORED}|({IDENTIFIER}|\.++|[(),;=*])"
+LITERAL = r"N?'(?:[^']++|'')*+'?"
+LINE_COMMENT = r"--[^\r\n]*+"
+COMMENT = rf"{LINE_COMMENT}|/\*.*?(?:\*/|\z)"
+TOKEN = rf"(?s){COMMENT}|{LITERAL}|({IDENTIFIER}|\d[\w.]*+|\.++|[(),;=*])"
+
+# Everything up to the first comment that lies within another, and that comment.
+COMMENT_START = r"/\*(?:[^/*]++|/(?!\*)|\*(?!/))*+"
+FLAT_TEXT = rf"(?:{LINE_COMMENT}|{COMMENT_START}\*/|{LITERAL}|{IDENTIFIER}|(?!/\*).)*+"
+NESTED_COMMENT = rf"(?s)\A({FLAT_TEXT}(?:{COMMENT_START}(?=/\*))++){COMMENT_START}\*/"
+
+# Dynamic SQL is a sum of literals and other values that is executed, directly or from a variable.
+EXECUTE = r"(?:\bexec(?:ute)?\s*+\(|\bsp_executesql\]?(?:\s*+@\w++\s*+=)?+)\s*+"
+OPERAND = rf"[\w@.]++(?:\s*+\((?:{LITERAL}|[^()']++|\([^()]*+\))*+\))?"
+SUM = rf"{LITERAL}(?:\s*+\+\s*+(?:{LITERAL}|{OPERAND}))*+"
+ASSIGNMENT = r"(@\w++)[\w\s()]{0,40}?\+?=\s*+(?:\1\s*+\+\s*+)?+"
+DYNAMIC_SQL = rf"(?si){COMMENT}|(?:{ASSIGNMENT}(?=N?'.*?{EXECUTE}\1\b)|{EXECUTE})({SUM})|{LITERAL}|{IDENTIFIER}"
+SUMMAND = rf"(?si){LITERAL}|{OPERAND}"
 
 # In the patterns from here on, a space stands for the gap between tokens.
-CLAUSE_WORDS = (
-    "where|set|on|with|join|inner|left|right|full|cross|outer|group|order|having|union|except|intersect|option|"
-    "using|when|output|values|select|from|into|as|for|pivot|unpivot|begin|end|if|else|while|return|go"
+FROM_ENDS = (
+    "where|set|group|order|having|union|except|intersect|option|when matched|when not|output|values|select|into|"
+    "begin|if|while|return|go|print|raiserror|throw|open|close|commit|rollback|for (?!system_time)[^ ]++"
 )
+JOIN_WORDS = "join|inner|left|right|full|cross|outer|on|using"
+CLAUSE_WORDS = f"{FROM_ENDS}|{JOIN_WORDS}|with|when|from|as|for|pivot|unpivot|end|else"
 VERBS = "select|insert|update|delete|merge|truncate|exec|execute|create|alter|drop|declare|fetch"
-NAME = rf"(?!(?:{CLAUSE_WORDS}) )[^ (),;=*][^ ]*+"
-ALIASED_NAME = rf"{NAME}(?: as)?(?: {NAME})?"
-TOP = r"(?:top (?:\( (?:@[^ ]*+ )?\) )?(?:percent )?)?+"
+NAME = rf"(?!(?:{CLAUSE_WORDS}) )[^ (),;=*\d][^ ]*+"
+NAMES = rf"{NAME}(?: , {NAME})*+"
+TOP = r"(?:top (?:\( [^ ]++ \)|[^ ]++) (?:percent )?(?:with ties )?)?+"
+NAMED_SUBQUERY = rf"({NAME}) (?:\( {NAMES} \) )?as \("
+
+# A statement ends at a semicolon or before a verb or a WITH clause, unless that opens a subquery, is an action
+# of a MERGE or names the event of a trigger. After the third pattern it only pauses.
+NO_END = r"(?<! \( | then | after | for | of | , )"
+STATEMENT_END = rf" (?:(?<= ; )|(?=(?:{VERBS}|with {NAMED_SUBQUERY}) ){NO_END})"
+UNFINISHED = rf"\A (?:with {NAMED_SUBQUERY}|insert (?!.* values ))| (?:union|union all|except|intersect) \z"
+
+CHANGED_TABLE = rf"\A (?:update {TOP}|delete {TOP}(?:from )?+|merge {TOP}(?:into )?+)({NAME}.*)"
+FILLED_TABLE = rf"(?:\A (?:insert {TOP}(?:into )?+|truncate table )|(?<!\A merge) into )({NAME} (?:\( {NAMES} \))?)"
+TABLE_HINT = r" with \((?:[^()]++|\([^()]*+\))*+\)"
+MERGED_COLUMNS = rf" then insert (\( {NAMES} \)|values)"
+ASSIGNED_COLUMN = rf" (?:set|,) ({NAME}) =(?= )"
 
-# A statement ends at a semicolon or before a verb, unless that opens a subquery, is an action of a
-# MERGE or names the event of a trigger.
-STATEMENT_END = rf" (?:(?<= ; )|(?=(?:{VERBS}) )(?<! \( | then | after | for | of | , ))"
+# The first alternative swallows the two uses of FROM that read no table.
+FROM_CLAUSE = rf"(?s)\A (?:delete {TOP}from|fetch .*)| (?:from|using)( .*?)(?= (?:{FROM_ENDS}|;) |\z)"
+LISTED_TABLE = rf"(?:\A| ,| join| apply) ({NAME}(?: as)?(?: {NAME})?)"
+ALIASED_TABLE = rf"\A{NAME}(?: as)?(?: {NAME})?"
+BARE_STAR = rf"( (?:select (?:all |distinct )?{TOP}|, ))\*(?= )"
+USED_NAME = r"(?<! as) ([^ (),;=*\d@][^ ]*+)"
+INNERMOST_GROUP = r" \( ((?:[^ ()][^ ]*+ )*+)\)(?= )"
 
-WRITING_VERB = rf"insert {TOP}(?:into )?+|update {TOP}|delete {TOP}(?:from )?+|merge {TOP}(?:into )?+|truncate table "
-WRITTEN_TABLE = rf"(?:\A (?:{WRITING_VERB})| into )({NAME})"
 
-# The first alternative swallows the two uses of FROM that read no table.
-READ_TABLES = rf"\A (?:delete {TOP}from|fetch .*)| (?:from|join|using|apply) ({ALIASED_NAME}(?: , {ALIASED_NAME})*+)"
+def with_dynamic_sql(sql: ColumnOrName) -> Column:
+    """A script without nested comments, and all scripts that it executes from strings, however deeply quoted."""
 
-INSERTED_COLUMNS = rf" insert (?:into )?+(?:{NAME} )?\( ({NAME}(?: , {NAME})*+) \)"
-ASSIGNED_COLUMN = rf" (?:set|,) ({NAME}) =(?= )"
-LAST_PART = rf'[ {DOT}][\["]?+([^ {DOT}(),;=*][^ {DOT}]*?)[\]"]?(?= )'
+    def unquoted(summand: Column) -> Column:
+        content = F.replace(F.regexp_replace(summand, r"(?i)\AN?'|'\z", ""), F.lit("'" * 2), F.lit("'"))
+        is_line_break = summand.rlike(r"(?i)\An?char\s*\(\s*(9|10|13)\s*\)")
+        return F.when(summand.rlike(r"(?i)\AN?'"), content).when(is_line_break, "\n").otherwise(UNKNOWN)
+
+    def executed(script: Column) -> Column:
+        sums = F.array_remove(F.regexp_extract_all(script, F.lit(DYNAMIC_SQL), 2), "")
+        summands = F.transform(sums, lambda text: F.transform(F.regexp_extract_all(text, F.lit(SUMMAND), 0), unquoted))
+        found = F.transform(summands, lambda parts: _without_nested_comments(F.array_join(parts, "")))
+        return F.when(script.rlike(f"(?i){EXECUTE}"), found).otherwise(F.array())
+
+    def deeper(levels: Column, _: Column) -> Column:
+        return F.array_append(levels, F.flatten(F.transform(F.element_at(levels, -1), executed)))
+
+    # Each level doubles its quotes, so a script cannot hold more levels than this.
+    depth = F.ceil(F.log2(F.length(sql) + 1)).cast("int")
+    start = F.array(F.array(_without_nested_comments(as_column(sql)))).cast("array<array<string>>")
+    return F.flatten(F.aggregate(F.array_repeat(F.lit(0), depth), start, deeper))
 
 
 def statements(sql: ColumnOrName) -> Column:
@@ -53,60 +106,154 @@ def statements(sql: ColumnOrName) -> Column:
     tokens = F.lower(F.array_join(F.array_remove(F.regexp_extract_all(sql, F.lit(TOKEN)), ""), GAP))
     for written, held in ((f"{GAP}.{GAP}", DOT), (f"{GAP}..{GAP}", DOT * 2), ("]]", "]")):
         tokens = F.replace(tokens, F.lit(written), F.lit(held))
-    broken = F.regexp_replace(tokens, _gapped(STATEMENT_END), GAP + BREAK + GAP)
-    return F.split(F.concat(F.lit(GAP), broken, F.lit(GAP)), BREAK)
+    # Neither a hint nor the select list of an EXISTS names anything that is read.
+    tokens = _replace(_replace(tokens, TABLE_HINT, ""), r"( exists \( select )\*", "$1@")
+    parts = F.split(F.concat(F.lit(GAP), _replace(tokens, STATEMENT_END, f" {BREAK} "), F.lit(GAP)), BREAK)
+    ended = F.transform(parts, lambda part: F.concat(part, F.when(_has(part, UNFINISHED), PAUSE).otherwise(BREAK)))
+    return F.split(F.array_join(ended, ""), BREAK)
 
 
 def table_mentions(statement: Column) -> Column:
-    """The ``name`` of each table that a statement reads or writes, with ``is_written``.
+    """Each use of a table in a statement: its ``name``, ``is_written``, ``written_columns`` and ``other_names``.
 
-    A written alias is replaced by its table. Variables and temporary tables are left out.
+    The other names are those that could be its columns; the catalog tells which are. An unqualified
+    name counts for the tables of its own block, and a qualified one for the table of that name or
+    alias in its block or around it. Variables, temporary tables, common table expressions and
+    names that are put together at run time are left out.
     """
 
-    def mentions(sources: Column) -> Column:
-        def behind_alias(target: Column) -> Column:
-            aliased = F.filter(sources, lambda tokens: F.element_at(tokens, -1) == target)
-            return F.coalesce(F.get(aliased, 0)[0], target)
+    def is_table(mention: Column, subqueries: Column) -> Column:
+        name = mention["name"]
+        is_subquery = ~name.contains(DOT) & F.array_contains(subqueries, name_part(name, 1))
+        return ~(name.rlike(rf"\A\[?[@#]|{UNKNOWN}") | is_subquery)
+
+    blocks = F.flatten(F.transform(F.split(statement, PAUSE), _blocks))
+    mentions = F.concat(F.flatten(F.transform(blocks, _used_tables)), _filled_tables(statement))
+    subqueries = _last_parts(_matches(statement, rf" (?:with|,) {NAMED_SUBQUERY}"))
+    return let(subqueries, lambda names: F.filter(mentions, lambda mention: is_table(mention, names)))
+
+
+def name_part(name: ColumnOrName, from_end: int) -> Column:
+    """A part of a qualified name without its quotes, 1 being the last; null if it is omitted."""
+    return non_empty(F.rtrim(F.regexp_replace(F.split_part(name, F.lit(DOT), F.lit(-from_end)), QUOTES, "")))
+
+
+def _without_nested_comments(sql: Column) -> Column:
+    def flattened(text: Column) -> Column:
+        openings = F.regexp_count(text, F.lit(r"/\*"))
+        passes = F.array_repeat(F.lit(0), F.when((openings > 1) & text.rlike(NESTED_COMMENT), openings).otherwise(0))
+        return F.aggregate(passes, text, lambda so_far, _: F.regexp_replace(so_far, NESTED_COMMENT, "$1 "))
 
-        def mention(name: Column, is_written: bool) -> Column:
-            return F.struct(name.alias("name"), F.lit(is_written).alias("is_written"))
+    return let(sql, flattened)
+
+
+def _blocks(part: Column) -> Column:
+    """A part of a statement and each subquery in it, with parentheses dissolved from the inside out.
+
+    A subquery leaves behind an "@" and its qualified names, which may refer to tables around it. A join
+    in parentheses leaves itself. Anything else leaves an "@" and its names.
+    """
+
+    def is_subquery(group: Column) -> Column:
+        return group.startswith(_gapped("select "))
+
+    def residue(group: Column) -> Column:
+        names = _matches(_padded(group), rf"(?! (?:{CLAUSE_WORDS}) ){USED_NAME}")
+        names = F.when(is_subquery(group), F.filter(names, lambda name: name.contains(DOT))).otherwise(names)
+        is_join = ~is_subquery(group) & group.contains(_gapped(" join "))
+        return F.when(is_join, F.btrim(group, F.lit(GAP))).otherwise(F.concat_ws(GAP, F.lit("@"), names))
+
+    def peel(blocks: Column, _: Column) -> Column:
+        def without(groups: Column) -> Column:
+            around = F.split(blocks[0], _gapped(INNERMOST_GROUP))
+            pieces = F.zip_with(around, F.transform(groups, residue), lambda text, left: F.concat_ws(GAP, text, left))
+            subqueries = F.transform(F.filter(groups, is_subquery), _padded)
+            return F.concat(F.array(F.array_join(pieces, "")), F.slice(blocks, 2, F.size(blocks)), subqueries)
+
+        groups = F.regexp_extract_all(blocks[0], F.lit(_gapped(INNERMOST_GROUP)))
+        return F.when(blocks[0].contains(_gapped(" ( ")), let(groups, without)).otherwise(blocks)
+
+    # The columns that a MERGE inserts are listed as assignments, like those that it updates.
+    inserted = _replace(F.array_join(_matches(part, MERGED_COLUMNS), GAP), "\\Avalues\\z", f"( @{DOT}{ALL_COLUMNS} )")
+    assigned = F.concat(_replace(part, MERGED_COLUMNS, ""), _replace(inserted, r"[(,] ([^ ]++) \)?", "set $1 = "))
+    passes = F.array_repeat(F.lit(0), F.regexp_count(part, F.lit(r"\(")))
+    return F.aggregate(passes, F.array(assigned).cast("array<string>"), peel)
+
+
+def _used_tables(block: Column) -> Column:
+    """The tables that a block reads, and the one that it updates, deletes from or merges into."""
+    is_change = _has(block, r"\A (?:update|merge) ")
+    assigned = _last_parts(F.when(is_change, _matches(block, ASSIGNED_COLUMN)).otherwise(F.array()))
+    unassigned = F.when(is_change, _replace(block, ASSIGNED_COLUMN, "")).otherwise(block)
+    used = F.transform(
+        F.array_distinct(_matches(_replace(unassigned, BARE_STAR, f"$1[{ALL_COLUMNS}]"), USED_NAME)),
+        lambda name: F.struct(name_part(name, 2).alias("qualifier"), name_part(name, 1).alias("column")),
+    )
+
+    def labelled(listed: Column) -> Column:
+        tokens = F.split(F.regexp_extract(listed, _gapped(ALIASED_TABLE), 0), GAP)
+        return F.struct(tokens[0].alias("name"), name_part(F.element_at(tokens, -1), 1).alias("label"))
+
+    def mentions(sources: Column, names: Column) -> Column:
+        def columns_of(table: Column) -> Column:
+            return F.filter(names, lambda name: F.coalesce(name["qualifier"] == table["label"], F.lit(True)))["column"]
+
+        def changed(table: Column) -> Column:
+            aliased = F.filter(sources, lambda source: source["label"] == F.regexp_replace(table["name"], QUOTES, ""))
+            return _mention(F.coalesce(F.get(aliased, 0)["name"], table["name"]), True, assigned, columns_of(table))
 
         return F.concat(
-            F.transform(sources, lambda tokens: mention(tokens[0], False)),
-            F.transform(_matches(statement, WRITTEN_TABLE), lambda target: mention(behind_alias(target), True)),
+            F.transform(sources, lambda table: _mention(table["name"], False, F.array(), columns_of(table))),
+            F.transform(F.transform(_matches(block, CHANGED_TABLE), labelled), changed),
         )
 
-    listed = F.replace(F.array_join(_matches(statement, READ_TABLES), BREAK), F.lit(_gapped(" , ")), F.lit(BREAK))
-    sources = F.transform(F.array_remove(F.split(listed, BREAK), ""), lambda source: F.split(source, GAP))
-    return F.array_distinct(F.filter(let(sources, mentions), lambda mention: ~mention["name"].rlike(r"\A\[?[@#]")))
+    listed = F.flatten(F.transform(_matches(block, FROM_CLAUSE), lambda clause: _matches(clause, LISTED_TABLE)))
+    return let(F.transform(listed, labelled), lambda sources: let(used, lambda names: mentions(sources, names)))
 
 
-def written_columns(statement: Column) -> Column:
-    """The names in a statement's INSERT list and on the left of its UPDATE assignments."""
-    assigned = F.when(statement.contains(_gapped(" update ")), _matches(statement, ASSIGNED_COLUMN))
-    return _last_parts(F.concat_ws(GAP, F.lit(""), _matches(statement, INSERTED_COLUMNS), assigned, F.lit("")))
+def _filled_tables(statement: Column) -> Column:
+    """The tables that a statement inserts into or truncates. Without a list, an insert writes all columns."""
 
+    def in_part(part: Column) -> Column:
+        def filled(target: Column) -> Column:
+            listed = _last_parts(_matches(target, rf" [(,] ({NAME})"))
+            unlisted = F.when(_has(part, r"\A truncate "), F.array()).otherwise(F.lit([ALL_COLUMNS]))
+            columns = F.when(F.size(listed) > 0, listed).otherwise(unlisted)
+            return _mention(F.split(target, GAP)[0], True, columns, F.array())
 
-def other_names(statement: Column) -> Column:
-    """The last part of every name that is not being written; the catalog tells which are columns."""
-    unassigned = F.when(
-        statement.contains(_gapped(" update ")), F.regexp_replace(statement, _gapped(ASSIGNED_COLUMN), "")
-    ).otherwise(statement)
-    return _last_parts(F.regexp_replace(unassigned, _gapped(INSERTED_COLUMNS), ""))
+        return F.transform(_matches(part, FILLED_TABLE), filled)
 
+    return F.flatten(F.transform(F.split(statement, PAUSE), in_part))
 
-def name_part(name: ColumnOrName, from_end: int) -> Column:
-    """A part of a qualified name without its quotes, 1 being the last; null if it is omitted."""
-    return non_empty(F.rtrim(F.regexp_replace(F.split_part(name, F.lit(DOT), F.lit(-from_end)), QUOTES, "")))
+
+def _mention(name: Column, is_written: bool, written_columns: Column, other_names: Column) -> Column:
+    return F.struct(
+        name.alias("name"),
+        F.lit(is_written).alias("is_written"),
+        written_columns.cast("array<string>").alias("written_columns"),
+        other_names.cast("array<string>").alias("other_names"),
+    )
 
 
 def _gapped(pattern: str) -> str:
     return pattern.replace(" ", GAP)
 
 
-def _matches(statement: Column, pattern: str) -> Column:
-    return F.array_remove(F.regexp_extract_all(statement, F.lit(_gapped(pattern))), "")
+def _padded(tokens: Column) -> Column:
+    return F.concat(F.lit(GAP), tokens)
+
+
+def _has(tokens: Column, pattern: str) -> Column:
+    return tokens.rlike(_gapped(pattern))
+
+
+def _replace(tokens: Column, pattern: str, replacement: str) -> Column:
+    return F.regexp_replace(tokens, _gapped(pattern), _gapped(replacement))
+
+
+def _matches(tokens: Column, pattern: str) -> Column:
+    return F.array_remove(F.regexp_extract_all(tokens, F.lit(_gapped(pattern))), "")
 
 
-def _last_parts(tokens: Column) -> Column:
-    return F.array_distinct(_matches(tokens, LAST_PART))
+def _last_parts(names: Column) -> Column:
+    return F.array_compact(F.transform(names, lambda name: name_part(name, 1)))

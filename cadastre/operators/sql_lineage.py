@@ -35,20 +35,30 @@ def embedded_sql_lineage(snapshot: Snapshot) -> DataFrame:
 
     Names are checked against the catalogs, across linked servers and package connections. The
     ``target_`` ids are null for a table that is not found. Such a table has no column rows, and is
-    left out unless its name is qualified, since it may be a common table expression. A column is
-    attributed to every table of its statement that has one of that name; ``*`` is not expanded.
+    left out unless its name is qualified, since it may be a built-in function.
+
+    Columns are attributed through aliases, block by block (see ``sql_text.table_mentions``). ``*``, an insert
+    without a column list and a data flow component that names a table stand for all its columns,
+    less any identity column when they write. Dynamic SQL counts as far as it is spelled out.
     """
     mentions = materialize(_resolved(_mentions(_scripts(snapshot)), snapshot))
     table = [*SCRIPT, "server_name", *TABLE_NAME, *TARGET]
 
-    def accesses(access: str, names: Column) -> Column:
-        return F.transform(names, lambda name: F.struct(F.lit(access).alias("access"), name.alias("column_name")))
-
-    written = F.when(F.col("is_written"), F.col("written_columns")).otherwise(F.array())
-    known_columns = snapshot.columns.select(*OBJECT_KEY, folded("name")).toDF(*TARGET, "column_name")
     found = mentions.where(F.col("target_object_id").isNotNull())
-    names = F.concat(accesses("write", written), accesses("read", F.col("other_names")))
-    columns = found.select(*table, F.inline(names)).join(known_columns, known_columns.columns, "left_semi")
+    names = F.create_map(F.lit("write"), "written_columns", F.lit("read"), "other_names")
+    spellings = F.array_distinct(F.array("column_name", F.lit(sql_text.ALL_COLUMNS)))
+    known_columns = (
+        snapshot.columns.select(*OBJECT_KEY, folded("name"), "is_identity")
+        .toDF(*TARGET, "column_name", "is_identity")
+        .withColumn("used_as", F.explode(spellings))
+    )
+    columns = (
+        found.select(*table, F.explode(names).alias("access", "names"))
+        .select(*table, "access", F.explode(F.array_distinct("names")).alias("used_as"))
+        .join(known_columns, [*TARGET, "used_as"])
+        .where(~(F.col("is_identity") & (F.col("access") == "write") & (F.col("used_as") == sql_text.ALL_COLUMNS)))
+        .select(*table, "access", "column_name")
+    )
 
     # A table stays at an unknown place only if none of its package's connections has it.
     is_unplaced = F.col("server_name").eqNullSafe(UNKNOWN_SERVER)
@@ -107,24 +117,25 @@ def _package_sql() -> Column:
         def in_attribute(found: Column) -> Column:
             return placed(found["sql"], mining.attribute(F.col("elements")[found["node_id"]], "ConnectionName"))
 
+        def in_component(component: Column) -> Column:
+            verb = F.when(component["component_type"] == mining.DESTINATION, "INSERT ").otherwise("SELECT * FROM ")
+            table = F.coalesce(component["open_rowset"], component["table_or_view"])
+            return placed(F.concat(verb, table), component["connection_name"])
+
         in_cdata = F.transform(mining.cdata_sql(), lambda found: placed(found["sql"], F.lit(None)))
-        return F.flatten(F.concat(F.transform(mining.embedded_sql(), in_attribute), in_cdata))
+        in_components = F.transform(mining.components(), in_component)
+        return F.flatten(F.concat(F.transform(mining.embedded_sql(), in_attribute), in_cdata, in_components))
 
     return let(mining.connections(), with_connections)
 
 
 def _mentions(scripts: DataFrame) -> DataFrame:
     """One row per statement and table in it, with the names that may be its columns."""
-    statement = F.col("statement")
-    names = F.struct(
-        sql_text.table_mentions(statement).alias("tables"),
-        sql_text.written_columns(statement).alias("written_columns"),
-        sql_text.other_names(statement).alias("other_names"),
-    )
+    script = [*SCRIPT, "home_server", "home_database", "is_guess"]
     return (
-        scripts.withColumn("statement", F.explode(sql_text.statements("sql")))
-        .select(*SCRIPT, "home_server", "home_database", "is_guess", F.inline(F.array(names)))
-        .select("*", F.inline("tables"))
+        scripts.select(*script, F.explode(sql_text.with_dynamic_sql("sql")).alias("sql"))
+        .select(*script, F.explode(F.array_distinct(sql_text.statements("sql"))).alias("statement"))
+        .select(*script, F.inline(sql_text.table_mentions(F.col("statement"))))
         .withColumns(
             {
                 "table_name": sql_text.name_part("name", 1),

@@ -10,7 +10,9 @@ from tests.support import assert_rows, snapshot, stored_rows, tuples
 # Each text with the tables and columns that it reads (<) and writes (>); ? marks an unknown table.
 CASES = {
     "SELECT Email FROM [dbo].[Customers] -- FROM Audit\n WHERE 'FROM Orders' = x": "<customers <customers.email",
-    "select o.Year, c.* from Orders AS o, dbo . Customers c /* JOIN Audit */": "<orders <orders.year <customers",
+    "select o.Year, c.* from Orders AS o, dbo . Customers c /* JOIN Audit */": (
+        "<orders <orders.year <customers <customers.id <customers.email"
+    ),
     "INSERT Audit (OrderId) SELECT Year FROM Orders": ">audit >audit.orderid <orders <orders.year",
     "UPDATE o SET Year = 1, [CustomerId] = 2 FROM Orders o WHERE Id = 3": (
         ">orders >orders.year >orders.customerid <orders <orders.id"
@@ -24,6 +26,34 @@ CASES = {
     "WITH x AS (SELECT Body FROM staging.Raw) SELECT * INTO #t FROM x JOIN @v ON 1 = 1": "<raw <raw.body",
     "TRUNCATE TABLE Shop..Audit SELECT [Last Update] FROM dbo.[Gone]]; SELECT]": ">audit <gone]; select?",
     "CREATE TRIGGER t ON Orders AFTER INSERT, UPDATE AS FETCH NEXT FROM Audit INTO @x": "",
+    "SELECT o.Id FROM Orders o JOIN Customers c ON c.Email = o.Year": (
+        "<orders <orders.id <orders.year <customers <customers.email"
+    ),
+    "SELECT c.Id FROM Orders o WITH (NOLOCK, INDEX(Year)), Customers c": "<orders <customers <customers.id",
+    "SELECT Email FROM (SELECT 1 AS x) d, Customers": "<customers <customers.email",
+    "SELECT Year FROM (Orders o JOIN Customers c ON (o.CustomerId = c.Id)), Audit": (
+        "<orders <orders.year <orders.customerid <customers <customers.id <audit"
+    ),
+    "WITH Orders AS (SELECT Email FROM Customers) SELECT Year FROM Orders": "<customers <customers.email",
+    "WITH a AS (SELECT 1 x), Orders (Id) AS (SELECT Year FROM dbo.Orders) INSERT Audit (Shape) SELECT Id FROM Orders": (
+        "<orders <orders.year >audit >audit.shape"
+    ),
+    "WITH Audit AS (SELECT 1 x) SELECT Shape FROM Audit SELECT OrderId FROM Audit": "<audit <audit.orderid",
+    "/* a /* it's b */ DELETE FROM Audit /* c /* d */ */ */ SELECT '/*', Year FROM Orders": "<orders <orders.year",
+    "EXEC('DELETE FROM dbo.Audit WHERE Shape = ''' + @x + '''')": ">audit <audit.shape",
+    "SET @s = N'SELECT Year FROM Orders, dbo.Log' + @y SET @t = 'DELETE Audit' EXEC sp_executesql @s": (
+        "<orders <orders.year"
+    ),
+    "EXEC('EXEC(''TRUNCATE TABLE Audit'')')": ">audit",
+    "SELECT TOP 1 * FROM Audit": "<audit <audit.orderid <audit.shape",
+    "SELECT COUNT(*), 2 * 3 AS Shape FROM Audit WHERE EXISTS (SELECT * FROM Orders)": "<audit <orders",
+    "INSERT INTO Audit VALUES (1, 2)": ">audit >audit.orderid >audit.shape",
+    "SELECT Id FROM Orders o WHERE 1 IN (SELECT Email FROM Customers WHERE o.Year = 1)": (
+        "<orders <orders.id <orders.year <customers <customers.email"
+    ),
+    "MERGE Audit a USING Orders o ON a.OrderId = o.Id WHEN NOT MATCHED THEN INSERT (OrderId, Shape) VALUES (1, Year)": (
+        ">audit >audit.orderid >audit.shape <audit.orderid <orders <orders.id <orders.year"
+    ),
 }
 
 
@@ -56,12 +86,21 @@ def test_names_resolve_across_servers_and_connections(spark):
         [
             *(("job_step", 1, "far", 2, "customers", column) for column in (None, "phone")),
             *(("package", 2, "h1", 1, "customers", column) for column in (None, "email")),
-            ("package", 2, "", None, "sales", None),
+            *(("package", 2, "", None, table, None) for table in ("sales", "c")),
         ],
         *("source", "instance_id", "server_name", "target_instance_id", "table_name", "column_name"),
     )
 
 
+def test_the_tables_of_data_flows_are_read_and_written_whole(spark):
+    package = samples.PACKAGE.replace('"stg.sales"', '"[dbo].[Orders]"').replace("dim.c", "Audit")
+    tables = samples.ESTATE | {"package_files": [samples.file("C:\\a.dtsx", package)], "etl_projects": []}
+    lineage = embedded_sql_lineage(snapshot(spark, **tables)).where("source = 'package' AND table_name != 'sales'")
+
+    expected = ">orders >orders.id >orders.year >orders.customerid <audit <audit.orderid <audit.shape"
+    assert sorted(map(described, lineage.collect())) == sorted(expected.split())
+
+
 def test_lineage_agrees_with_the_dependencies_that_servers_recorded(spark, estate):
     objects = {
         (row["instance_id"], row["database_id"], row["object_id"]): row for row in stored_rows(estate, "db_objects")
