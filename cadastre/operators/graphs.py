@@ -13,14 +13,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cadastre.operators.skew import MAX_BROADCAST_KEYS, OrderedGroups, attach
+from cadastre.operators.skew import MAY_MATCH, OrderedGroups, attach, sifted
 from cadastre.sinks.scratch import materialize, materialize_counting, write_counting
 
 # A traversal merges its step tables once it has this many, to keep file listings short.
 MAX_STEP_TABLES = 24
 
-# Once a large traversal is down to few graphs, their keys are broadcast so that the rows of finished
-# graphs are no longer shuffled.
+# From this many known rows on, a sieve is worth its cost: only those that a step touches are shuffled.
 MIN_ROWS_TO_PRUNE = 1_000_000
 
 # A set of nodes is stored as 64-bit words: the low six bits of a node's number pick the bit.
@@ -34,13 +33,32 @@ WORTHWHILE_TRIM = 0.8
 def ancestor_counts(edges: DataFrame, graph: Sequence[str]) -> DataFrame:
     """For each ``node``, how many other nodes lead to it at each shortest ``depth``.
 
-    Pairs of nodes are never listed: the sources are numbered densely and travel 64 to a row.
+    A node and depth can have several rows, whose ``ancestors`` add up. Pairs of nodes are never listed:
+    the sources are numbered densely and travel 64 to a row. Many sources with the same successors,
+    such as the spokes of a hub, travel as one with a weight. The state is still quadratic where
+    many unlike sources each lead to many nodes, as on one huge ring.
     """
     edges = materialize(edges.where(F.col("src") != F.col("dst")).distinct())
-    sources = edges.select(*graph, "src").distinct()
-    numbers = OrderedGroups(graph, ["src"]).scan(sources, totals={"number": F.lit(1)})
-    reached = _reach(edges, numbers.withColumnRenamed("src", "node"), graph)
-    return reached.select(*graph, "node", "depth", F.bit_count("bits").alias("ancestors"))
+    fingerprint = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "dst")).alias(half) for half in ("high", "low")))
+    sources = edges.groupBy(*graph, F.col("src").alias("node")).agg(fingerprint.alias("successors"))
+    crowds = sources.groupBy(*graph, "successors").agg(F.count("*").alias("weight"), F.min("node").alias("leader"))
+    sources = attach(sources, crowds.where(F.col("weight") > WORD_BITS), [*graph, "successors"], "left")
+    sources = sources.select(*graph, "node", F.coalesce("leader", "node").alias("leader"), "weight").fillna(1, "weight")
+
+    # Sources are numbered per weight, and all of a crowd get the number of its leader.
+    is_leader, is_crowd = F.col("node") == F.col("leader"), F.col("weight") > 1
+    numbering = OrderedGroups([*graph, "weight"], ["leader", "node"])
+    sources = materialize(_as_bits(numbering.scan(sources, totals={"number": is_leader.cast("int")})))
+    state = [*graph, "node", "weight", "word"]
+    # A crowd starts at its successors, because it may come back to any of its own nodes.
+    crowd_starts = _follow(sources.where(is_crowd & is_leader).select(*state, "bits"), edges, graph)
+    crowd_starts = crowd_starts.groupBy(*state).agg(F.bit_or("bits"), F.lit(1))
+    reached = _reach(edges, sources.where(~is_crowd).select(*state, "bits", "depth").union(crowd_starts), graph)
+
+    own_bits = sources.where(is_crowd).select(*state, F.col("bits").alias("own_bit"))
+    returns = reached.where(is_crowd).join(own_bits, state).where("bits & own_bit != 0")
+    counts = reached.select(*graph, "node", "depth", (F.bit_count("bits") * F.col("weight")).alias("ancestors"))
+    return counts.union(returns.select(*graph, "node", "depth", F.lit(-1)))
 
 
 def shortest_paths(edges: DataFrame, graph: Sequence[str]) -> DataFrame:
@@ -48,7 +66,7 @@ def shortest_paths(edges: DataFrame, graph: Sequence[str]) -> DataFrame:
     edges = materialize(edges)
     sources = edges.select(*graph, F.col("src").alias("node"), F.col("src").alias("number")).distinct()
     return (
-        _reach(edges, sources, graph)
+        _reach(edges, _as_bits(sources), graph)
         .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(WORD_BITS - 1))))
         .where(F.bit_get("bits", "bit") == 1)
         .select(
@@ -67,66 +85,73 @@ def nearest_roots(edges: DataFrame) -> DataFrame:
     nodes = edges.select(F.inline(ends)).groupBy("node").agg(F.bool_and(F.col("end") == "src").alias("is_root"))
     best = [F.min("root").alias("root"), (F.max("depth") + 1).alias("depth"), F.bool_or("is_known").alias("is_known")]
 
-    def advance(latest: DataFrame, known: DataFrame) -> DataFrame:
-        offers = _follow(latest, edges, []).unionByName(known)
-        return offers.groupBy("node").agg(*best).where("NOT is_known").drop("is_known")
+    def merge(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("node").agg(*best).where("NOT is_known").drop("is_known")
 
     roots = nodes.where("is_root").select("node", F.col("node").alias("root"), F.lit(0).alias("depth"))
-    return nodes.select("node").join(_expand(roots, advance, []), "node", "left")
+    found = _expand(roots, lambda latest, _: _follow(latest, edges, []), merge, ["node"])
+    return nodes.select("node").join(found, "node", "left")
 
 
 def layers(nodes: DataFrame, edges: DataFrame, graph: Sequence[str]) -> DataFrame:
     """The nodes with their ``successors`` counted and their ``layer``, the longest path from them.
 
-    The layer is null for a node that lies on a cycle or leads to one.
+    Each wave takes away the edges into nodes that have no edge left, so the next works on fewer. The
+    layer is null for a node that keeps an edge: it lies on a cycle or leads to one.
     """
-    node = [*graph, "node"]
-    edges = edges.distinct()
-    degrees = edges.groupBy(*graph, "src").agg(F.count("*").alias("successors"))
-    edges = materialize(attach(edges, degrees, [*graph, "src"]))
-    degrees = edges.select(*graph, F.col("src").alias("node"), "successors").distinct()
-    progress = [
-        F.count_if("is_known").alias("placed"),
-        F.count_if(~F.col("is_known")).alias("just_placed"),
-        (F.max("layer") + 1).alias("layer"),
-    ]
-
-    def advance(latest: DataFrame, known: DataFrame) -> DataFrame:
-        successors = known.unionByName(latest).withColumnRenamed("node", "dst").join(edges, [*graph, "dst"])
-        waiting = successors.withColumnRenamed("src", "node").groupBy(*node, "successors").agg(*progress)
-        return waiting.where("placed = successors AND just_placed > 0").select(*node, "layer")
-
-    sinks = edges.select(*graph, F.col("dst").alias("node")).distinct().join(degrees, node, "left")
-    sinks = sinks.where(F.col("successors").isNull()).select(*node, F.lit(0).alias("layer"))
-    inner_nodes = degrees.join(_expand(sinks, advance, graph), node, "left")
+    remaining, count = materialize_counting(edges.distinct())
+    waves: list[str] = []
+    while True:
+        waiting = remaining.select(*graph, F.col("src").alias("dst"), F.lit(True).alias("waits")).distinct()
+        wave = attach(remaining, waiting, [*graph, "dst"], "left")
+        wave = wave.select(*remaining.columns, F.when(F.isnull("waits"), len(waves) + 1).alias("layer"))
+        path, left = write_counting(wave, F.isnull("layer"))
+        waves.append(path)
+        reader = edges.sparkSession.read.schema(wave.schema)
+        stuck = reader.parquet(path).where(F.isnull("layer"))
+        if left in (0, count):
+            break
+        remaining, count = stuck.drop("layer"), left
+    inner_nodes = (
+        reader.parquet(*waves)
+        .where(F.isnotnull("layer"))
+        .union(stuck)
+        .groupBy(*graph, F.col("src").alias("node"))
+        .agg(F.count("*").alias("successors"), F.when(F.every(F.isnotnull("layer")), F.max("layer")).alias("layer"))
+    )
     return (
-        nodes.join(inner_nodes, node, "left")
+        nodes.join(inner_nodes, [*graph, "node"], "left")
         .withColumn("layer", F.when(F.col("successors").isNull(), 0).otherwise(F.col("layer")))
         .fillna(0, ["successors"])
     )
 
 
 def cycles(edges: DataFrame, graph: Sequence[str]) -> DataFrame:
-    """Each ``node`` on a cycle with the smallest node of its strongly connected ``component``.
+    """Each integer ``node`` on a cycle with the smallest node of its strongly connected ``component``.
 
-    Every node learns its smallest ancestor and its smallest descendant. Where the two agree they
-    name its component. An edge whose ends learned different things is on no cycle, so it is
-    dropped and the search is repeated on what remains.
+    Every node learns its first ancestor and its first descendant, in a scrambled order. Where the
+    two agree they name its component. An edge whose ends learned different things is on no cycle,
+    so it is dropped and the search is repeated on what remains.
     """
     is_loop = F.col("src") == F.col("dst")
     is_settled = F.col("ancestor") == F.col("descendant")
+    # On 64-bit integers this hash is one to one.
+    scrambled = (F.xxhash64(F.col(end).cast("bigint")).alias(end) for end in ("src", "dst"))
+    edges = edges.select(*graph, F.col("src").alias("name"), *scrambled)
     edges, count = materialize_counting(edges.distinct(), ~is_loop)
-    found = edges.where(is_loop).select(*graph, "src", F.col("src").alias("ancestor"))
+    found = edges.where(is_loop).select(*graph, "name", F.col("name").alias("component"))
     open_edges = edges.where(~is_loop)
     while count:
         open_edges = _without_dead_ends(open_edges, count, graph)
-        labels = _smallest_relatives(open_edges, graph)
+        labels = _smallest_relatives(open_edges.drop("name"), graph)
         at_src, at_dst = labels.withColumnRenamed("node", "src"), labels.withColumnRenamed("node", "dst")
         agreeing = attach(attach(open_edges, at_src, [*graph, "src"]), at_dst, at_dst.columns, "left_semi")
         agreeing, count = materialize_counting(agreeing, ~is_settled)
-        found = found.unionByName(agreeing.where(is_settled).select(*found.columns))
-        open_edges = agreeing.where(~is_settled).select(*graph, "src", "dst")
-    return found.groupBy(*graph, F.col("src").alias("node")).agg(F.min("ancestor").alias("component"))
+        settled = agreeing.where(is_settled)
+        names = settled.groupBy(*graph, "ancestor").agg(F.min("name").alias("component"))
+        found = found.unionByName(attach(settled, names, [*graph, "ancestor"]).select(*found.columns))
+        open_edges = agreeing.where(~is_settled).select(*edges.columns)
+    return found.groupBy(*graph, F.col("name").alias("node")).agg(F.min("component").alias("component"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -162,11 +187,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("src").alias("node"), F.col("dst").alias("component"))
 
 
-def _expand(start: DataFrame, advance: Callable[[DataFrame, DataFrame], DataFrame], graph: Sequence[str]) -> DataFrame:
-    """All rows found by applying ``advance`` to ``start`` until it finds nothing new.
+def _expand(
+    start: DataFrame,
+    offer: Callable[[DataFrame, DataFrame], DataFrame],
+    merge: Callable[[DataFrame], DataFrame],
+    keys: Sequence[str],
+) -> DataFrame:
+    """All rows found by stepping on from ``start`` until a step finds nothing new.
 
-    ``advance`` receives the rows of the latest step and those of all steps so far. So that it can
-    aggregate both in one shuffle, they carry a column ``is_known``, false and true respectively.
+    Args:
+        offer: proposes rows, given those of the latest step and those of all steps so far.
+        merge: picks the new rows, given the offers and the known rows of the same ``keys``. So that it
+            can aggregate both in one shuffle, a column ``is_known`` tells them apart.
     """
     reader = start.sparkSession.read.schema(start.schema)
     path, count = write_counting(start)
@@ -174,11 +206,12 @@ def _expand(start: DataFrame, advance: Callable[[DataFrame, DataFrame], DataFram
     while count:
         if len(paths) > MAX_STEP_TABLES:
             paths = [write_counting(reader.parquet(*paths))[0]]
-        latest = reader.parquet(path).withColumn("is_known", F.lit(False))
-        known = reader.parquet(*paths).withColumn("is_known", F.lit(True))
-        if graph and count <= MAX_BROADCAST_KEYS and total >= MIN_ROWS_TO_PRUNE:
-            known = known.join(F.broadcast(latest.select(*graph)), list(graph), "left_semi")
-        path, count = write_counting(advance(latest, known))
+        known = reader.parquet(*paths)
+        offers = offer(reader.parquet(path), known).withColumn("is_known", F.lit(False))
+        if total >= MIN_ROWS_TO_PRUNE:
+            offers = materialize(offers)
+            known = sifted(known, offers, keys).where(MAY_MATCH).drop(MAY_MATCH)
+        path, count = write_counting(merge(offers.unionByName(known.withColumn("is_known", F.lit(True)))))
         paths.append(path)
         total += count
     return reader.parquet(*paths)
@@ -194,28 +227,27 @@ def _if_known(column: str) -> Column:
     return F.when(F.col("is_known"), F.col(column))
 
 
-def _reach(edges: DataFrame, sources: DataFrame, graph: Sequence[str]) -> DataFrame:
-    """Breadth-first search from all numbered sources at once.
+def _as_bits(sources: DataFrame) -> DataFrame:
+    """Sources with their ``number`` replaced by its ``word`` and its one of the ``bits``, at ``depth`` 0."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod("number", F.lit(WORD_BITS)).cast("int"))
+    word = F.shiftright("number", WORD_SHIFT)
+    return sources.withColumns({"word": word, "bits": bit, "depth": F.lit(0)}).drop("number")
+
+
+def _reach(edges: DataFrame, start: DataFrame, graph: Sequence[str]) -> DataFrame:
+    """Breadth-first search from all sources at once.
 
     A row says that the sources in the ``bits`` of a ``word`` first reach ``node`` at ``depth``. See
     Then et al., "The More the Merrier: Efficient Multi-Source Graph Traversal" (VLDB 2014).
     """
+    keys = start.drop("bits", "depth").columns
     new_bits = F.bit_or("bits").bitwiseXOR(F.coalesce(F.bit_or(_if_known("bits")), F.lit(0))).alias("bits")
     next_depth = (F.max("depth") + 1).alias("depth")
 
-    def advance(latest: DataFrame, known: DataFrame) -> DataFrame:
-        offers = _follow(latest, edges, graph).unionByName(known)
-        return offers.groupBy(*graph, "node", "word").agg(new_bits, next_depth).where("bits != 0")
-
-    bit = F.pmod("number", F.lit(WORD_BITS)).cast("int")
-    start = sources.select(
-        *graph,
-        "node",
-        F.shiftright("number", WORD_SHIFT).alias("word"),
-        F.call_function("shiftleft", F.lit(1).cast("bigint"), bit).alias("bits"),
-        F.lit(0).alias("depth"),
-    )
-    return _expand(start, advance, graph).where(F.col("depth") > 0)
+    def merge(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).agg(new_bits, next_depth).where("bits != 0")
+
+    return _expand(start, lambda latest, _: _follow(latest, edges, graph), merge, keys).where(F.col("depth") > 0)
 
 
 def _without_dead_ends(edges: DataFrame, count: int, graph: Sequence[str]) -> DataFrame:
@@ -231,21 +263,28 @@ def _without_dead_ends(edges: DataFrame, count: int, graph: Sequence[str]) -> Da
 
 
 def _smallest_relatives(edges: DataFrame, graph: Sequence[str]) -> DataFrame:
-    """Each ``node`` with its smallest ``ancestor`` and ``descendant``, itself included."""
+    """Each ``node`` with its smallest ``ancestor`` and ``descendant``, itself included.
+
+    A label travels along edges, and also from a node to all that have had it as their label. With
+    nodes in random order, a long path so takes steps in proportion to the logarithm of its length.
+    """
     # The graph and its mirror image are searched together, as two graphs.
     either = [*graph, "forward"]
     mirrored = edges.select(*graph, F.col("dst").alias("src"), F.col("src").alias("dst"))
     both = edges.withColumn("forward", F.lit(True)).unionByName(mirrored.withColumn("forward", F.lit(False)))
     labels = [F.min("label").alias("label"), F.min(_if_known("label")).alias("so_far")]
 
-    def advance(latest: DataFrame, known: DataFrame) -> DataFrame:
-        offers = _follow(latest, both, either).unionByName(known)
-        return offers.groupBy(*either, "node").agg(*labels).where("label < so_far").drop("so_far")
+    def offer(latest: DataFrame, known: DataFrame) -> DataFrame:
+        shortcuts = known.where("label != node").withColumnsRenamed({"label": "src", "node": "dst"})
+        return _follow(latest, both.unionByName(shortcuts), either)
+
+    def merge(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*either, "node").agg(*labels).where("label < so_far").drop("so_far")
 
     nodes = both.select(*graph, F.col("src").alias("node")).distinct()
     start = nodes.select("*", F.explode(F.lit([True, False])).alias("forward"), F.col("node").alias("label"))
     return (
-        _expand(start, advance, graph)
+        _expand(start, offer, merge, [*either, "node"])
         .groupBy(*graph, "node")
         .agg(
             F.min(F.when(F.col("forward"), F.col("label"))).alias("ancestor"),

@@ -4,12 +4,13 @@ import random
 from collections import Counter
 from fractions import Fraction
 from itertools import combinations, pairwise
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from cadastre.operators import graphs, similarity
+from cadastre.operators import graphs, similarity, skew
 from cadastre.operators.skew import SLICE, OrderedGroups, attach
 from tests.brute_force import graphs as brute_force
 from tests.support import assert_rows, settings, tuples
@@ -22,6 +23,9 @@ def random_edges():
     chance = random.Random(7)
     edges = [(graph, chance.randint(-6, 6), chance.randint(-6, 6)) for graph in range(30) for _ in range(graph)]
     edges += [(30, spoke, 2**63 - 1) for spoke in range(150)] + [(30, 2**63 - 1, -(2**63)), (30, -(2**63), 63)]
+    for graph, hubs in ((31, [0]), (31, [0, 1]), (32, [1])):
+        spokes = range(100 * len(hubs), 100 * len(hubs) + 70)
+        edges += [(graph, spoke, hub) for spoke in spokes for hub in hubs] + [(graph, hubs[-1], n) for n in spokes[::9]]
     return edges
 
 
@@ -40,7 +44,7 @@ def test_shortest_paths(sample):
     assert_rows(graphs.shortest_paths(frame, ["graph"]), paths)
 
 
-def test_ancestor_counts_with_finished_graphs_pruned(sample, monkeypatch):
+def test_ancestor_counts_with_untouched_rows_pruned(sample, monkeypatch):
     monkeypatch.setattr(graphs, "MIN_ROWS_TO_PRUNE", 0)
     frame, edges = sample
     counts = Counter(
@@ -50,6 +54,32 @@ def test_ancestor_counts_with_finished_graphs_pruned(sample, monkeypatch):
     assert_rows(result, [(*key, count) for key, count in counts.items()])
 
 
+def test_the_spokes_of_a_hub_in_a_cycle_travel_as_one(spark):
+    spokes = spark.range(1, 8000)
+    edges = spokes.select("id", F.lit(0)).union(spokes.select(F.lit(0), "id")).toDF("src", "dst")
+    rows = tuples(graphs.ancestor_counts(edges, []))
+
+    assert len(rows) <= 3 * 8000
+    assert sum(ancestors for *_, ancestors in rows) == 8000 * 7999
+
+
+def test_rings_take_few_steps_whatever_the_order_of_their_ids(spark):
+    orders = {"rising": list(range(1000)), "shuffled": random.Random(1).sample(range(1000), 1000)}
+    edges = [(order, *edge) for order, nodes in orders.items() for edge in pairwise([*nodes, nodes[0]])]
+    with patch.object(graphs, "write_counting", wraps=graphs.write_counting) as steps:
+        found = graphs.cycles(spark.createDataFrame(edges, "ring string, src int, dst int"), ["ring"])
+
+    assert_rows(found, [(order, node, 0) for order in orders for node in range(1000)])
+    assert steps.call_count <= 40
+
+
+def test_each_wave_of_layers_works_on_fewer_edges(spark):
+    edges = spark.createDataFrame(pairwise(range(4)), "src bigint, dst bigint")
+    with patch.object(graphs, "write_counting", wraps=graphs.write_counting) as waves:
+        graphs.layers(spark.range(4).toDF("node"), edges, [])
+    assert [call.args[0].count() for call in waves.call_args_list] == [3, 2, 1]
+
+
 def test_cycles(sample):
     frame, edges = sample
     expected = [(*node, min(group)[1]) for node, group in brute_force.cycles(edges).items()]
@@ -149,3 +179,14 @@ def test_attaching_a_summary_lets_spark_split_a_hot_key(spark):
         joined = attach(rows, rows.groupBy("key").count(), ["key"])
         assert len(joined.collect()) == 40_000
     assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("sieve_words", [1, skew.SIEVE_WORDS], ids=["overfull", "roomy"])
+def test_a_sieve_changes_no_result(spark, monkeypatch, sieve_words):
+    monkeypatch.setattr(skew, "SIEVE_WORDS", sieve_words)
+    rows = spark.createDataFrame([(key,) for key in [*range(300), 7, 7, None, None]], "key int")
+    table = rows.where("key % 7 = 0 OR key IS NULL").withColumn("found", F.lit(True))
+
+    for how in ("inner", "left", "left_anti"):
+        assert_rows(skew.join_few(rows, table, ["key"], how), tuples(rows.join(table, "key", how)))
+    assert_rows(skew.drop_rare_repeats(rows, ["key"]), tuples(rows.distinct()))

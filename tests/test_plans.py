@@ -63,10 +63,20 @@ def test_the_history_is_cut_before_each_shuffle(spark, small_estate):
 )
 def test_packages_are_unpacked_decoded_and_parsed_once(spark, small_estate, query):
     text = plan(spark, query, small_estate)
-    assert [text.count(step) for step in ("MapInArrow", "ArrowEvalPython", "Exchange")] == [1, 1, 1]
-    # Catalyst may leave the decoding above the union of the two stores or move it into both.
-    above, below = (part.count("UTF-16LE") for part in text.split("- Union"))
-    assert (above, below) in [(1, 0), (0, 2)]
+    assert [text.count(step) for step in ("MapInArrow", "ArrowEvalPython")] == [1, 1]
+    # Catalyst may leave the decoding above the union of single, repeated and unpacked files or move it into each.
+    above, below = (part.count("decode(CASE") for part in text.split("- Union"))
+    assert (above, below) in [(2, 0), (0, 6)]
+
+
+def test_only_repeated_files_are_shuffled(spark, small_estate):
+    lines = plan(spark, packages.package_nodes, small_estate).splitlines()
+    (shuffled,) = (number for number, line in enumerate(lines) if "partial_first(content" in line)
+    assert "sieve_bits" in "".join(lines[shuffled : shuffled + 5])
+
+
+def test_references_are_located_once(spark, small_estate):
+    assert "db_dependencies" not in plan(spark, catalog.resolve_dependencies, small_estate)
 
 
 def test_listing_packages_shuffles_no_content(spark, small_estate):
