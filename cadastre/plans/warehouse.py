@@ -1,12 +1,15 @@
 """The incremental loads of the sales warehouse.
 
-Every load has a number, chosen by its caller and higher than the one before. All that a load
-writes becomes visible at once, and a number that is already loaded is skipped. A stopped load can
-therefore simply be started again. Inputs are never changed.
+All that a load writes becomes visible at once, together with a fingerprint of its input rows. An input
+that has been loaded is skipped, and any other gets the next number. A stopped load can therefore
+simply be started again, and new input is never mistaken for it. Inputs are never changed.
 """
 
 from __future__ import annotations
 
+import hashlib
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +22,18 @@ from cadastre.sources.schemas import TABLES
 BUFFER = Table("staging_buffer", TABLES["staging_buffer"])
 
 
+def _identity(*inputs: DataFrame, occasion: str = "") -> str:
+    """A fingerprint of the inputs' rows, whatever their order and partitioning."""
+
+    def summary(place: int, rows: DataFrame) -> DataFrame:
+        # The hash skips nulls, so their places are hashed too.
+        row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
+        return rows.agg(F.lit(place), F.count("*"), F.bit_xor(row_hash), F.sum(F.shiftright(row_hash, 40)))
+
+    summaries = reduce(DataFrame.union, (summary(place, rows) for place, rows in enumerate(inputs)))
+    return hashlib.sha256(repr((occasion, sorted(map(tuple, summaries.collect())))).encode()).hexdigest()
+
+
 def _buffer_after(store: Store, load_no: int) -> DataFrame:
     return store.read_with_batch(BUFFER).where(F.col(BATCH) == load_no).drop(BATCH)
 
@@ -34,10 +49,14 @@ class BufferLoads:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.store = Store(spark, root, BUFFER, self.IMPORT_LOG)
 
-    def load(self, load_no: int, buffer: DataFrame) -> DataFrame:
-        """Log the load, even if it finds nothing, and return the updated buffer."""
+    def load(self, buffer: DataFrame, occasion: str = "") -> DataFrame:
+        """Log the load, even if it finds nothing, and return the updated buffer.
 
-        def fill(write: Writer) -> None:
+        Args:
+            occasion: tells apart loads that are each to be logged although their buffers are equal.
+        """
+
+        def fill(load_no: int, write: Writer) -> None:
             write(BUFFER, warehouse.mark_processed(buffer))
             entry = buffer.agg(
                 F.count_if(has_status(NEW)).alias("import_count"),
@@ -46,8 +65,7 @@ class BufferLoads:
             )
             write(self.IMPORT_LOG, entry.withColumns({"load_no": F.lit(load_no), "source": F.lit(self.SOURCE)}))
 
-        self.store.commit(load_no, fill)
-        return _buffer_after(self.store, load_no)
+        return _buffer_after(self.store, self.store.commit_once(_identity(buffer, occasion=occasion), fill))
 
     def import_log(self) -> DataFrame:
         """Per load: the rows that it imported, and the processed and other rows that it left."""
@@ -63,13 +81,13 @@ class CustomerLoads:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.store = Store(spark, root, BUFFER, self.CUSTOMERS, self.REJECTS)
 
-    def load(self, load_no: int, buffer: DataFrame) -> DataFrame:
+    def load(self, buffer: DataFrame) -> DataFrame:
         """Screen the new records and return the buffer with all of them marked as processed.
 
         A record that an earlier load has screened counts as processed even in a stale buffer.
         """
 
-        def fill(write: Writer) -> None:
+        def fill(_load_no: int, write: Writer) -> None:
             earlier = self.screened().select("buffer_id", F.lit(PROCESSED).alias("known"))
             current = buffer.join(earlier, "buffer_id", "left").withColumn("status", F.coalesce("known", "status"))
             screened = materialize(warehouse.screen_customers(current, self.customers()))
@@ -77,8 +95,7 @@ class CustomerLoads:
             write(self.REJECTS, screened.where(F.col("reject_reason").isNotNull()))
             write(BUFFER, warehouse.mark_processed(buffer, CUSTOMER_FEED))
 
-        self.store.commit(load_no, fill)
-        return _buffer_after(self.store, load_no)
+        return _buffer_after(self.store, self.store.commit_once(_identity(buffer), fill))
 
     def customers(self) -> DataFrame:
         return self.store.read(self.CUSTOMERS)
@@ -104,20 +121,20 @@ class CustomerDimension:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.store = Store(spark, root, self.CHANGES, self.VERSIONS)
 
-    def merge(self, load_no: int, buffer: DataFrame) -> None:
+    def merge(self, buffer: DataFrame) -> None:
         """Merge the customer records among these buffer rows; those merged before change nothing.
 
         Only the customers with a fresh record are versioned anew. That is done from all their
         records, because a late one can split a version that repeated records had confirmed.
         """
 
-        def fill(write: Writer) -> None:
+        def fill(_load_no: int, write: Writer) -> None:
             offered = warehouse.customer_changes(buffer)
             fresh = write(self.CHANGES, offered.join(self.store.read(self.CHANGES), "buffer_id", "left_anti"))
             earlier = self.store.read(self.CHANGES, among=fresh.select("customer_id"))
             write(self.VERSIONS, warehouse.customer_versions(earlier.unionByName(fresh)))
 
-        self.store.commit(load_no, fill)
+        self.store.commit_once(_identity(buffer), fill)
 
     def versions(self) -> DataFrame:
         return self.store.read(self.VERSIONS)
@@ -126,16 +143,25 @@ class CustomerDimension:
 class SalesFacts:
     """Appends the sales whose date, customer and product no earlier load has brought together."""
 
+    # Facts lie in a folder per month, and those without a date in one of their own.
     FACTS = Table(
-        "facts", "load_no int, date_key int, customer_key bigint, product_id bigint, quantity int, amount decimal(18,2)"
+        "facts",
+        "load_no int, date_key int, customer_key bigint, product_id bigint, quantity int, amount decimal(18,2)",
+        ranges="coalesce(date_key div 100, 0)",
     )
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.store = Store(spark, root, self.FACTS)
 
-    def load(self, load_no: int, orders: DataFrame, lines: DataFrame, customers: DataFrame) -> None:
-        fresh = warehouse.unloaded_facts(warehouse.sales_facts(orders, lines, customers), self.facts())
-        self.store.commit(load_no, lambda write: write(self.FACTS, fresh.withColumn("load_no", F.lit(load_no))))
+    def load(self, orders: DataFrame, lines: DataFrame, customers: DataFrame) -> None:
+        """Of the facts loaded so far, only the months of the offered ones are read."""
+        offered = materialize(warehouse.sales_facts(orders, lines, customers).drop("full_name"))
+
+        def fill(load_no: int, write: Writer) -> None:
+            fresh = warehouse.unloaded_facts(offered, self.store.read_near(self.FACTS, offered))
+            write(self.FACTS, fresh.withColumn("load_no", F.lit(load_no)))
+
+        self.store.commit_once(_identity(offered), fill)
 
     def facts(self) -> DataFrame:
         return self.store.read(self.FACTS)

@@ -1,7 +1,7 @@
 """The views and loads of the sales warehouse.
 
-``load_no`` numbers the first load of a call. To add to a warehouse in an existing ``output``, give a
-number above those used so far; with the same number a call only completes what was stopped.
+Given an existing ``output``, a load adds to the warehouse in it. With input that has been loaded before,
+it only completes what was stopped.
 """
 
 from __future__ import annotations
@@ -41,38 +41,36 @@ def customer_order_lines(
 
 
 def refresh_fact_sales(
-    spark: SparkSession, source: str, output: str | None = None, load_no: int = 1, backfill_before: str = "1998-01-01"
+    spark: SparkSession, source: str, output: str | None = None, backfill_before: str = "1998-01-01"
 ) -> DataFrame:
     """Load the fact table: first the lines shipped before a day, then whatever is still missing."""
     snapshot = Snapshot.open(spark, source)
     lines = sales.order_lines(snapshot)
     backfill = lines.where(F.col("ship_date") < F.lit(backfill_before).cast("timestamp_ntz"))
     table = SalesFacts(spark, output_folder(spark, output))
-    for number, offered in enumerate([backfill, lines], start=load_no):
-        table.load(number, sales.orders(snapshot), offered, sales.customers(snapshot))
+    for offered in (backfill, lines):
+        table.load(sales.orders(snapshot), offered, sales.customers(snapshot))
     return table.facts()
 
 
-def process_raw_customers(spark: SparkSession, source: str, output: str | None = None, load_no: int = 1) -> DataFrame:
+def process_raw_customers(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Turn the new staged records into customers, and tell why any were rejected."""
     loads = CustomerLoads(spark, output_folder(spark, output))
-    loads.load(load_no, Snapshot.open(spark, source).staging_buffer)
+    loads.load(Snapshot.open(spark, source).staging_buffer)
     return loads.screened()
 
 
-def load_staging_buffer(spark: SparkSession, source: str, output: str | None = None, load_no: int = 1) -> DataFrame:
+def load_staging_buffer(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Load the staging buffer, confirm with a second load that it is drained, and return the log."""
     loads = BufferLoads(spark, output_folder(spark, output))
-    loads.load(load_no + 1, loads.load(load_no, Snapshot.open(spark, source).staging_buffer))
+    loads.load(loads.load(Snapshot.open(spark, source).staging_buffer), occasion="confirmation")
     return loads.import_log()
 
 
-def customer_dimension_merge(
-    spark: SparkSession, source: str, output: str | None = None, load_no: int = 1
-) -> DataFrame:
+def customer_dimension_merge(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Build the versioned customer dimension from the processed records, then merge the new ones."""
     buffer = Snapshot.open(spark, source).staging_buffer
     dimension = CustomerDimension(spark, output_folder(spark, output))
-    for number, status in enumerate([warehouse.PROCESSED, warehouse.NEW], start=load_no):
-        dimension.merge(number, buffer.where(warehouse.has_status(status)))
+    for status in (warehouse.PROCESSED, warehouse.NEW):
+        dimension.merge(buffer.where(warehouse.has_status(status)))
     return dimension.versions()

@@ -11,10 +11,12 @@ RUNTIME_DEFAULTS = {
     # Catalogs are repetitive and compress well. Going by file size alone, Spark would broadcast
     # tables that are far above its threshold once read.
     "spark.sql.sources.fileCompressionFactor": "5",
+    # The intake of packages remembers one key per file of the estate, which must not live on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
-ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
     """Give the session the library's runtime settings, except those that its owner has set."""
@@ -30,6 +32,5 @@ def build_session(app_name: str = "cadastre") -> SparkSession:
         SparkSession.builder.appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
     )
     return apply_defaults(builder.getOrCreate())

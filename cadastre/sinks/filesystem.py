@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -63,6 +65,24 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths below a folder that match a glob pattern."""
+    system, location = _resolve(spark, join(re.sub(r"[*?\[\]{}]", r"\\\g<0>", folder), pattern))
+    return [status.getPath().toString() for status in system.globStatus(location) or []]
+
+
+def state(spark: SparkSession, path: str) -> str | None:
+    """A digest of the names, sizes and times of the files at or below a path; None if it does not exist."""
+    system, location = _resolve(spark, path)
+    if not system.exists(location):
+        return None
+    listing, files = system.listFiles(location, True), []
+    while listing.hasNext():
+        status = listing.next()
+        files.append((status.getPath().getName(), status.getLen(), status.getModificationTime()))
+    return hashlib.sha256(repr(sorted(files)).encode()).hexdigest()
+
+
 def usage(spark: SparkSession, folder: str) -> tuple[int, int]:
     """The number of files below a folder and their total bytes."""
     system, location = _resolve(spark, folder)

@@ -57,6 +57,8 @@ def write_table(rows: DataFrame, path: str, order: Sequence[str] = (), split_by:
         split_by = [*split_by, FOLDER]
         rows = _with_folder(rows).hint("rebalance", *split_by)
         rows = rows.sortWithinPartitions(*split_by, "instance_id", *sort_keys(order))
+    elif split_by:
+        rows = rows.hint("rebalance", *split_by)
     rows.write.partitionBy(*split_by).parquet(path)
 
 
@@ -84,6 +86,12 @@ def write_csv(rows: DataFrame, path: str, order: Sequence[str] = (), tree: Seque
     rows.write.partitionBy(*folders).options(**CSV_DIALECT).csv(path)
 
 
+def csv_bytes(rows: DataFrame) -> Column:
+    """The bytes that a row takes as a record of :func:`write_csv`, its line end included."""
+    options = {name: str(value) for name, value in CSV_DIALECT.items()}
+    return F.octet_length(F.to_csv(F.struct(*rows.columns), options)).cast("bigint") + len(CSV_DIALECT["lineSep"])
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType, **place: object) -> DataFrame:
     """Exactly what :func:`write_csv` wrote, limited to the given values of the place columns."""
     # By default Spark reads "" as null too. With a null spelling that no cell can have, only
@@ -121,8 +129,13 @@ def write_scripts(blocks: DataFrame, path: str) -> None:
     )
 
 
+def instance_folder() -> Column:
+    """The first instance id of the folder that holds a row."""
+    return floor_to("instance_id", INSTANCES_PER_FOLDER)
+
+
 def _with_folder(rows: DataFrame) -> DataFrame:
-    return rows.withColumn(FOLDER, floor_to("instance_id", INSTANCES_PER_FOLDER))
+    return rows.withColumn(FOLDER, instance_folder())
 
 
 def _at(rows: DataFrame, place: dict[str, object]) -> DataFrame:

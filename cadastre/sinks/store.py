@@ -20,11 +20,13 @@ from cadastre.sinks import filesystem, reports
 from cadastre.sources.snapshot import empty_table
 
 BATCH = "batch"
-COMMIT_FOLDER = re.compile(r"commit=(?P<batch>\d+)(?P<merged>-merged)?")
+RANGE = "range_from"
+MERGED = "-merged"
+COMMIT_FOLDER = re.compile(rf"commit=(?P<batch>\d+)(?P<merges>(?:{MERGED})*)")
 
-# Each run of this many commits is merged into one folder, which readers then open in their place.
-# Merged folders are not merged again, so no row is written more than twice.
-MERGE_AFTER = 64
+# Each run of this many commits is merged into one folder, which readers then open in their place, and
+# so is each run of merged ones. Open folders and rewrites of a row so grow only logarithmically.
+MERGE_AFTER = 16
 
 
 @dataclass(frozen=True)
@@ -35,12 +37,15 @@ class Table:
         key: if given, a batch replaces all earlier rows with the key values that it holds.
             Otherwise batches append.
         split_by: columns with few values, each of which gets a folder of its own.
+        ranges: SQL for a non-null integer that puts rows into folders, such as the week of a time.
+            In a keyed table it must follow from the key.
     """
 
     name: str
     schema: str
     key: Sequence[str] = ()
     split_by: Sequence[str] = ()
+    ranges: str | None = None
 
     def stored_schema(self) -> StructType:
         """The table's columns and the number of the batch that wrote each row."""
@@ -67,7 +72,7 @@ class Store:
     def next_batch(self) -> int:
         return (self.last_batch() or 0) + 1
 
-    def commit(self, batch: int, fill: Callable[[Writer], None]) -> None:
+    def commit(self, batch: int, fill: Callable[[Writer], None], identity: str | None = None) -> None:
         """Let ``fill`` write a batch, unless the store has got that far already.
 
         While it runs, :meth:`read` still returns the tables as they were before the batch.
@@ -75,31 +80,51 @@ class Store:
         last = self.last_batch()
         if last is not None and batch <= last:
             return
-        unmerged = [commit for commit in self._commits() if not commit["merged"]]
-        if len(unmerged) >= self.merge_after:
-            with filesystem.publishing(self.spark, f"{self._folder(last)}-merged") as pending:
-                for table in self.tables:
-                    self._write(pending, table, self._current(table, unmerged))
-        with filesystem.publishing(self.spark, self._folder(batch)) as pending:
+        self._merge_full_runs()
+        with filesystem.publishing(self.spark, filesystem.join(self.root, f"commit={batch:012d}")) as pending:
             filesystem.make_folder(self.spark, pending)
             number = F.lit(batch).cast("bigint")
             fill(lambda table, rows: self._write(pending, table, rows.withColumn(BATCH, number)).drop(BATCH))
+            if identity:
+                filesystem.write_text(self.spark, filesystem.join(pending, f"_input-{identity}"), str(batch))
+
+    def commit_once(self, identity: str, fill: Callable[[int, Writer], None]) -> int:
+        """Let ``fill`` write the next batch, given its number, unless an input of this identity has one.
+
+        Returns the number of the input's batch in either case.
+        """
+        for note in filesystem.matching(self.spark, self.root, f"commit=*/_input-{identity}"):
+            return int(filesystem.read_text(self.spark, note))
+        batch = self.next_batch()
+        self.commit(batch, lambda write: fill(batch, write), identity)
+        return batch
 
     def read(self, table: Table, among: DataFrame | None = None) -> DataFrame:
         """A table's current rows; with ``among``, only those that agree with one of its rows.
 
-        For a keyed table ``among`` must have only columns of the key.
+        For a keyed table ``among`` must have only columns of the key. If the table has ranges, they must
+        follow from those columns, and only the folders in question are opened.
         """
-        return self.read_with_batch(table, among).drop(BATCH)
+        return self._current(table, self._commits(), near=among, among=among).drop(BATCH)
+
+    def read_near(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The current rows of just the folders into which the given rows would go."""
+        return self._current(table, self._commits(), near=rows).drop(BATCH)
 
-    def read_with_batch(self, table: Table, among: DataFrame | None = None) -> DataFrame:
-        """Like :meth:`read`, with the number of the ``batch`` that wrote each row."""
-        return self._current(table, self._commits(), among)
+    def read_with_batch(self, table: Table) -> DataFrame:
+        """All current rows, with the number of the ``batch`` that wrote each."""
+        return self._current(table, self._commits())
 
-    def _current(self, table: Table, commits: list[re.Match], among: DataFrame | None = None) -> DataFrame:
+    def _current(
+        self, table: Table, commits: list[re.Match], near: DataFrame | None = None, among: DataFrame | None = None
+    ) -> DataFrame:
         paths = (filesystem.join(self.root, commit[0], f"table={table.name}") for commit in commits)
         paths = [path for path in paths if filesystem.exists(self.spark, path)]
-        rows = self._scan(table, self.root, paths)
+        if paths and table.ranges and near is not None:
+            rows = self._scan_near(table, paths, near)
+        else:
+            rows = self._scan(table, self.root, paths)
+        rows = rows.select(*table.stored_schema().names)
         if among is not None:
             rows = attach(rows, among.distinct(), among.columns, "left_semi").select(*rows.columns)
         if not table.key or len(paths) < 2:
@@ -107,24 +132,41 @@ class Store:
         newest = rows.groupBy(*table.key).agg(F.max(BATCH).alias(BATCH))
         return attach(rows, newest, newest.columns, "left_semi").select(*rows.columns)
 
-    def _folder(self, batch: int) -> str:
-        return filesystem.join(self.root, f"commit={batch:012d}")
+    def _scan_near(self, table: Table, paths: Sequence[str], rows: DataFrame) -> DataFrame:
+        """Only folder names reach the driver, and the folders of other ranges are not even listed."""
+        by_instance = reports.instance_folder() if "instance_id" in rows.columns else F.lit(0)
+        ranges, folders = rows.agg(F.collect_set(F.expr(table.ranges)), F.collect_set(by_instance)).first()
+        wanted = (filesystem.join(path, f"{RANGE}={start}") for path in paths for start in ranges)
+        near = self._scan(table, self.root, [path for path in wanted if filesystem.exists(self.spark, path)])
+        return near.where(F.col(reports.FOLDER).isin(folders)) if reports.FOLDER in near.columns else near
 
     def _commits(self) -> list[re.Match]:
-        """The commit folders that make up the current state: the merged ones and those after them."""
-        names = filesystem.list_names(self.spark, self.root)
-        commits = [commit for commit in map(COMMIT_FOLDER.fullmatch, names) if commit]
-        last_merged = max((place for place, commit in enumerate(commits) if commit["merged"]), default=-1)
-        return [commit for place, commit in enumerate(commits) if commit["merged"] or place > last_merged]
+        """The commit folders that make up the current state: all that no later merge has taken in."""
+        current: list[re.Match] = []
+        for commit in filter(None, map(COMMIT_FOLDER.fullmatch, filesystem.list_names(self.spark, self.root))):
+            current = [*(earlier for earlier in current if earlier["merges"] >= commit["merges"]), commit]
+        return current
+
+    def _merge_full_runs(self) -> None:
+        while commits := self._commits():
+            run = [commit for commit in commits if commit["merges"] == commits[-1]["merges"]]
+            if len(run) < max(self.merge_after, 2):
+                return
+            with filesystem.publishing(self.spark, filesystem.join(self.root, run[-1][0] + MERGED)) as pending:
+                filesystem.make_folder(self.spark, pending)
+                for table in self.tables:
+                    self._write(pending, table, self._current(table, run))
 
     def _write(self, folder: str, table: Table, rows: DataFrame) -> DataFrame:
-        path = filesystem.join(folder, f"table={table.name}")
-        typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in table.stored_schema()))
-        reports.write_table(typed, path, split_by=table.split_by)
-        return self._scan(table, path, [path])
+        path, schema = filesystem.join(folder, f"table={table.name}"), table.stored_schema()
+        typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in schema))
+        if table.ranges:
+            reports.write_table(typed.withColumn(RANGE, F.expr(table.ranges)), path, split_by=[RANGE, *table.split_by])
+        else:
+            reports.write_table(typed, path, split_by=table.split_by)
+        return self._scan(table, path, [path]).select(*schema.names)
 
     def _scan(self, table: Table, base: str, paths: Sequence[str]) -> DataFrame:
-        schema = table.stored_schema()
         if not paths:
-            return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).option("basePath", base).parquet(*paths).select(*schema.names)
+            return empty_table(self.spark, table.stored_schema())
+        return self.spark.read.schema(table.stored_schema()).option("basePath", base).parquet(*paths)

@@ -17,6 +17,11 @@ from cadastre.sinks import filesystem
 from cadastre.sinks.store import Store, Table, Writer
 
 
+def week_of(day: str) -> str:
+    """SQL for the first of the seven days to which a day belongs, both counted from 1970."""
+    return f"({day}) - pmod({day}, 7)"
+
+
 class Stream(ABC):
     """A streaming job whose checkpoint and tables lie below one folder."""
 
@@ -68,7 +73,8 @@ class MergingStream(Stream):
     """A stream whose results a late row can revise.
 
     Without a watermark Spark's state store could never let go of a row. What has been seen is
-    therefore kept in tables, and committed together with the results that a batch changes.
+    therefore kept in tables, and committed together with the results that a batch changes. The tables
+    are split into ranges of time or ids, and a batch reads only those that it touches.
     """
 
     tables: ClassVar[Sequence[Table]]
@@ -78,23 +84,26 @@ class MergingStream(Stream):
         self.store = Store(spark, self.tables_folder, *self.tables)
 
     @abstractmethod
-    def merge(self, rows: DataFrame, write: Writer) -> None:
-        """Write what a batch of input rows adds to the tables or changes in them."""
+    def parse(self, rows: DataFrame) -> DataFrame:
+        """What matters of the input rows. It is computed once per batch."""
+
+    @abstractmethod
+    def merge(self, parsed: DataFrame, write: Writer) -> None:
+        """Write what a parsed batch adds to the tables or changes in them."""
 
     def take_in(self, rows: DataFrame, batch: int) -> None:
         """Merge one micro-batch. One that is replayed after a restart is skipped."""
         if batch < (self.store.last_batch() or 0):
             raise RuntimeError(f"the checkpoint in {self.checkpoint_folder} is older than the tables")
-        self.store.commit(batch, lambda write: self.merge(rows, write))
+        parsed = self.parse(rows).persist()
+        try:
+            self.store.commit(batch, lambda write: self.merge(parsed, write))
+        finally:
+            parsed.unpersist()
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.foreachBatch(self.take_in)
 
-    def unseen(self, rows: DataFrame, table: Table, key: Sequence[str], time: str) -> DataFrame:
-        """The distinct rows whose key is not in a table yet.
-
-        A repeat has the time of its original, so only the batch's span of time is read.
-        """
-        earliest, latest = (rows.agg(bound(time)).scalar() for bound in (F.min, F.max))
-        seen = self.store.read(table).where(F.col(time).between(earliest, latest))
-        return rows.distinct().join(seen, list(key), "left_anti")
+    def unseen(self, rows: DataFrame, table: Table, key: Sequence[str]) -> DataFrame:
+        """The distinct rows whose key is not in a table yet. A repeat lies in the range of its original."""
+        return rows.distinct().join(self.store.read_near(table, rows), list(key), "left_anti")

@@ -2,29 +2,44 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadastre.functions.numbers import floor_to
 from cadastre.operators.etl.executions import is_open, latest_polls
 from cadastre.sinks.store import Table, Writer
-from cadastre.sources.schemas import EXECUTION_KEY, INSTANCE_KEY, TABLES
-from cadastre.streaming.base import MergingStream
+from cadastre.sources.schemas import EXECUTION_KEY, TABLES
+from cadastre.streaming.base import MergingStream, week_of
 
 SESSION_GAP_MICROS = 30 * 60 * 1_000_000
+DAY_MICROS = 24 * 60 * 60 * 1_000_000
+START_DAY = f"(unix_micros(start_time) - pmod(unix_micros(start_time), {DAY_MICROS})) div {DAY_MICROS}"
+
+# An instance numbers its executions in rising order, so those still being polled lie in few ranges of ids.
+EXECUTIONS_PER_RANGE = 4096
 
 
 class ExecutionStates(MergingStream):
     """The latest poll of every execution. An older poll never replaces a newer one."""
 
-    STATES = Table("states", TABLES["etl_executions"], key=EXECUTION_KEY)
+    STATES = Table(
+        "states",
+        TABLES["etl_executions"],
+        key=EXECUTION_KEY,
+        ranges=f"execution_id div {EXECUTIONS_PER_RANGE} * {EXECUTIONS_PER_RANGE}",
+    )
 
     source_table = "etl_executions"
     tables = (STATES,)
 
-    def merge(self, rows: DataFrame, write: Writer) -> None:
-        stored = self.store.read(self.STATES, among=rows.select(*EXECUTION_KEY))
-        write(self.STATES, latest_polls(stored.unionByName(rows)))
+    def parse(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def merge(self, parsed: DataFrame, write: Writer) -> None:
+        stored = self.store.read(self.STATES, among=parsed.select(*EXECUTION_KEY))
+        write(self.STATES, latest_polls(stored.unionByName(parsed)))
 
     def result(self) -> DataFrame:
         return self.store.read(self.STATES).withColumn("is_open", is_open())
@@ -33,48 +48,59 @@ class ExecutionStates(MergingStream):
 class LoadSessions(MergingStream):
     """Each instance's bursts of package starts, each start at most 30 minutes after the one before.
 
-    A late start can extend a session or unite two.
+    A late start can extend a session or unite two. Sessions are stored cut at midnight, so a start
+    rewrites only those of its own day; the pieces are joined when the result is read.
     """
 
-    STARTS = Table("starts", "instance_id bigint, execution_id bigint, start_time timestamp_ltz")
+    STARTS = Table(
+        "starts", "instance_id bigint, execution_id bigint, start_time timestamp_ltz", ranges=week_of(START_DAY)
+    )
     SESSIONS = Table(
         "sessions",
-        "instance_id bigint, first_start timestamp_ltz, last_start timestamp_ltz, starts bigint",
-        key=INSTANCE_KEY,
+        "instance_id bigint, day bigint, first_start timestamp_ltz, last_start timestamp_ltz, starts bigint",
+        key=["instance_id", "day"],
+        ranges=week_of("day"),
     )
 
     source_table = "etl_executions"
     tables = (STARTS, SESSIONS)
 
-    def merge(self, rows: DataFrame, write: Writer) -> None:
-        starts = rows.where(F.col("start_time").isNotNull()).select(*EXECUTION_KEY, "start_time")
-        fresh = write(self.STARTS, self.unseen(starts, self.STARTS, starts.columns, "start_time"))
+    def parse(self, rows: DataFrame) -> DataFrame:
+        return rows.where(F.col("start_time").isNotNull()).select(*EXECUTION_KEY, "start_time")
+
+    def merge(self, parsed: DataFrame, write: Writer) -> None:
+        fresh = write(self.STARTS, self.unseen(parsed, self.STARTS, parsed.columns))
+        fresh, key = fresh.withColumn("day", F.expr(START_DAY)), self.SESSIONS.key
         # Starts within one half hour of the clock are always in one session. Merging those first
         # leaves at most 48 rows per day and instance, however busy the instance is.
-        half_hours = fresh.groupBy("instance_id", floor_to(F.unix_micros("start_time"), SESSION_GAP_MICROS)).agg(
+        half_hours = fresh.groupBy(*key, floor_to(F.unix_micros("start_time"), SESSION_GAP_MICROS)).agg(
             F.min("start_time").alias("first_start"),
             F.max("start_time").alias("last_start"),
             F.count("*").alias("starts"),
         )
-        stored = self.store.read(self.SESSIONS, among=fresh.select("instance_id"))
-        write(self.SESSIONS, _united(stored.unionByName(half_hours.select(*stored.columns))))
+        stored = self.store.read(self.SESSIONS, among=fresh.select(*key))
+        write(self.SESSIONS, _united(stored.unionByName(half_hours.select(*stored.columns)), key))
 
     def result(self) -> DataFrame:
-        return self.store.read(self.SESSIONS)
+        pieces, midnight = self.store.read(self.SESSIONS), F.col("day") * DAY_MICROS
+        margin = F.least(F.unix_micros("first_start") - midnight, midnight + DAY_MICROS - F.unix_micros("last_start"))
+        whole = pieces.where(margin > SESSION_GAP_MICROS).drop("day")
+        return whole.unionByName(_united(pieces.where(margin <= SESSION_GAP_MICROS), ["instance_id"]))
 
 
-def _united(bursts: DataFrame) -> DataFrame:
-    """Bursts that overlap or follow each other within the gap, as one."""
-    in_time = Window.partitionBy("instance_id").orderBy("first_start", "last_start")
+def _united(bursts: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Bursts of one key that overlap or follow each other within the gap, as one."""
+    in_time = Window.partitionBy(*key).orderBy("first_start", "last_start")
     busy_until = F.max("last_start").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     pause = F.unix_micros("first_start") - F.unix_micros(busy_until)
     return (
         bursts.withColumn("follows_pause", pause > SESSION_GAP_MICROS)
         .withColumn("session", F.count_if("follows_pause").over(in_time))
-        .groupBy("instance_id", "session")
+        .groupBy(*key, "session")
         .agg(
             F.min("first_start").alias("first_start"),
             F.max("last_start").alias("last_start"),
             F.sum("starts").alias("starts"),
         )
+        .drop("session")
     )

@@ -10,37 +10,45 @@ from cadastre.operators.skew import OrderedGroups
 from cadastre.sinks.store import Table, Writer
 from cadastre.sources.logs import FAILURE, START, SUCCESS, extract_lines
 from cadastre.sources.schemas import LINE_KEY, RUN_KEY
-from cadastre.streaming.base import MergingStream
+from cadastre.streaming.base import MergingStream, week_of
 
 LINE_KEY_SCHEMA = "instance_id bigint, run_id bigint, line_no bigint"
 
 # The time that a collection allows one extract.
 EXTRACT_LIMIT_SECONDS = 600
 
+RUNS_PER_RANGE = 32
+
 
 class HourlyOutcomes(MergingStream):
     """Successes, failures and permission problems per instance and clock hour."""
 
     FIGURES = ("succeeded", "failed", "denied", "rows_extracted")
     FIGURES_SCHEMA = ", ".join(f"{figure} bigint" for figure in FIGURES)
-    LINES = Table("lines", f"{LINE_KEY_SCHEMA}, hour_start timestamp_ntz, {FIGURES_SCHEMA}")
+    WEEK = week_of("unix_date(date(hour_start))")
+    LINES = Table("lines", f"{LINE_KEY_SCHEMA}, hour_start timestamp_ntz, {FIGURES_SCHEMA}", ranges=WEEK)
     HOURS = Table(
-        "hours", f"instance_id bigint, hour_start timestamp_ntz, {FIGURES_SCHEMA}", key=["instance_id", "hour_start"]
+        "hours",
+        f"instance_id bigint, hour_start timestamp_ntz, {FIGURES_SCHEMA}",
+        key=["instance_id", "hour_start"],
+        ranges=WEEK,
     )
 
     source_table = "run_log"
     tables = (LINES, HOURS)
 
-    def merge(self, rows: DataFrame, write: Writer) -> None:
+    def parse(self, rows: DataFrame) -> DataFrame:
         # Truncating through ``date_trunc`` would pass the wall-clock time through a time zone.
         hour_start = F.timestamp_add("HOUR", F.hour("logged_at"), F.to_date("logged_at").cast("timestamp_ntz"))
         figures = (F.col("event") == SUCCESS, F.col("event") == FAILURE, is_denial("message"), F.col("row_count"))
-        lines = extract_lines(rows, SUCCESS, FAILURE).select(
+        return extract_lines(rows, SUCCESS, FAILURE).select(
             *LINE_KEY,
             hour_start.alias("hour_start"),
             *(F.coalesce(figure.cast("bigint"), F.lit(0)).alias(name) for name, figure in zip(self.FIGURES, figures)),
         )
-        fresh = write(self.LINES, self.unseen(lines, self.LINES, LINE_KEY, "hour_start"))
+
+    def merge(self, parsed: DataFrame, write: Writer) -> None:
+        fresh = write(self.LINES, self.unseen(parsed, self.LINES, LINE_KEY))
         stored = self.store.read(self.HOURS, among=fresh.select(*self.HOURS.key))
         both = stored.unionByName(fresh.select(*stored.columns))
         write(self.HOURS, both.groupBy(*self.HOURS.key).agg(*(F.try_sum(name).alias(name) for name in self.FIGURES)))
@@ -56,19 +64,23 @@ class StalledExtracts(MergingStream):
     """
 
     EXTRACT = (*RUN_KEY, "label")
-    LINES = Table("lines", f"{LINE_KEY_SCHEMA}, label string, event string, logged_at timestamp_ntz")
+    RUNS = f"run_id div {RUNS_PER_RANGE} * {RUNS_PER_RANGE}"
+    LINES = Table("lines", f"{LINE_KEY_SCHEMA}, label string, event string, logged_at timestamp_ntz", ranges=RUNS)
     ALERTS = Table(
         "alerts",
         f"{LINE_KEY_SCHEMA}, label string, started_at timestamp_ntz, state string, seconds bigint",
         key=LINE_KEY,
+        ranges=RUNS,
     )
 
     source_table = "run_log"
     tables = (LINES, ALERTS)
 
-    def merge(self, rows: DataFrame, write: Writer) -> None:
-        lines = extract_lines(rows).select(*LINE_KEY, "label", "event", "logged_at")
-        fresh = write(self.LINES, self.unseen(lines, self.LINES, LINE_KEY, "logged_at"))
+    def parse(self, rows: DataFrame) -> DataFrame:
+        return extract_lines(rows).select(*LINE_KEY, "label", "event", "logged_at")
+
+    def merge(self, parsed: DataFrame, write: Writer) -> None:
+        fresh = write(self.LINES, self.unseen(parsed, self.LINES, LINE_KEY))
         earlier = self.store.read(self.LINES, among=fresh.select(*self.EXTRACT))
         history = earlier.withColumn("is_earlier", F.lit(True)).union(fresh.withColumn("is_earlier", F.lit(False)))
 

@@ -1,11 +1,13 @@
 """Builders for small inputs, and comparisons of results."""
 
 import io
+import re
 import zipfile
 from collections import Counter
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from functools import cache
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -93,3 +95,18 @@ def settings(spark, values):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+@contextmanager
+def ranges_read(store):
+    """Gathers the range folders from which a store opens rows of earlier batches."""
+    ranges, scan = set(), store._scan
+
+    def watched(table, base, paths):
+        rows = scan(table, base, paths)
+        if base == store.root:
+            ranges.update(int(re.search(r"range_from=(-?\d+)", file)[1]) for file in rows.inputFiles())
+        return rows
+
+    with patch.object(store, "_scan", watched):
+        yield ranges

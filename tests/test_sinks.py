@@ -146,7 +146,7 @@ def test_a_store_appends_replaces_and_merges(spark, tmp_path):
     opened = {
         Path(file).parents[1].name.removeprefix("commit=").lstrip("0") for file in store.read(EVENTS).inputFiles()
     }
-    assert opened == {"2-merged", "4-merged", "5"}
+    assert opened == {"4-merged-merged", "5"}
 
 
 def test_a_stopped_batch_shows_in_no_table(spark, tmp_path):

@@ -4,6 +4,7 @@ The hand-built rows, with their credentials and damage, are made up for the test
 """
 
 import random
+from datetime import date, timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,7 +15,7 @@ from cadastre.streaming.intake import OrderAudit, PackageIntake
 from cadastre.streaming.monitoring import HourlyOutcomes, StalledExtracts
 from tests.brute_force.estate import Expected
 from tests.samples import PACKAGE, file, log, logged, poll, staged
-from tests.support import assert_rows, sql_result, table, tuples, utc, write_snapshot
+from tests.support import assert_rows, ranges_read, sql_result, table, tuples, utc, write_snapshot
 
 STREAMS = {
     "stream_execution_upsert": ExecutionStates,
@@ -84,6 +85,30 @@ def test_a_late_start_unites_two_sessions(spark, tmp_path):
     assert_rows(united, [(1, utc(first), utc(last), 3), (1, utc(beyond), utc(beyond), 1)])
 
 
+def test_a_session_runs_across_midnight(spark, tmp_path):
+    starts = ["1969-12-31 23:30", "1970-01-01 00:00", "1970-01-01 00:30", "1970-01-01 23:40", "1970-01-02 00:10"]
+    (sessions,) = take_in(LoadSessions(spark, str(tmp_path)), [poll(n, 7, start) for n, start in enumerate(starts)])
+    assert_rows(sessions, [(1, utc(starts[0]), utc(starts[2]), 3), (1, utc(starts[3]), utc(starts[4]), 2)])
+
+
+@pytest.mark.parametrize("kind", [ExecutionStates, LoadSessions, HourlyOutcomes, StalledExtracts])
+def test_a_small_late_batch_reads_only_its_own_range(spark, tmp_path, kind):
+    def week(number, instance_id=1):
+        day = date(2025, 1, 1) + timedelta(weeks=number)
+        if kind.source_table == "etl_executions":
+            return [poll(10_000 * number, 7, str(day), instance_id=instance_id)]
+        lines = (f"[{day} 10:00:00] [INFO] [Version] {outcome}" for outcome in ("ERROR: x", "ejecutando..."))
+        return log(*lines, run_id=100 * number, instance_id=instance_id)
+
+    job = kind(spark, str(tmp_path))
+    job.store.merge_after = 2
+    list(take_in(job, *([row for number in range(first, 21, 3) for row in week(number)] for first in range(3))))
+
+    with ranges_read(job.store) as ranges:
+        job.take_in(table(spark, job.source_table, week(4) + week(4, instance_id=2)), 3)
+    assert (len(ranges), job.result().count()) == (1, 22)
+
+
 def test_an_outcome_withdraws_or_revises_an_alert(spark, tmp_path):
     start, success = "[Version] ejecutando...", "[Version] OK (1 filas, 0 MB, 1s)"
     lines = log(
@@ -127,5 +152,6 @@ def test_rejects_are_set_aside(spark, tmp_path):
 
     assert_rows(intake.artifacts(), [(PACKAGE.replace("made-up", "***REDACTED***"),)], "text")
     assert_rows(intake.quarantine(), [("malformed", "<a pwd=***REDACTED***"), ("unreadable", None)], "reason", "text")
+    assert "RocksDB" in (tmp_path / "intake/checkpoint/offsets/0").read_text()
     assert_rows(audit.result(), [(0, None)], "buffer_id", "details")
     assert_rows(audit.broken_records(), [(2, "{")], "buffer_id", "raw_json")

@@ -12,7 +12,7 @@ from cadastre.queries import warehouse
 from cadastre.sources import sales
 from cadastre.sources.snapshot import Snapshot
 from tests.samples import staged
-from tests.support import assert_rows, sql_result, table, tuples, write_snapshot
+from tests.support import assert_rows, ranges_read, sql_result, table, tuples, write_snapshot
 
 EARLY, LATE = datetime(1997, 12, 31, 23, 59), datetime(1998, 1, 1)
 
@@ -71,14 +71,14 @@ def test_facts_are_loaded_once_per_key(spark, shop, tmp_path):
     expected = [
         *[(1, 19971231, 1, 7, 2, Decimal("0.26"))] * 2, (1, None, 1, None, 1, None), (2, 19980101, 1, 8, None, None)
     ]
-    for load_no in (1, 1, 3):
-        assert_rows(warehouse.refresh_fact_sales(spark, shop, str(tmp_path), load_no), expected)
+    for backfill_before in ("1998-01-01", "1998-01-01", "1999-01-01"):
+        assert_rows(warehouse.refresh_fact_sales(spark, shop, str(tmp_path), backfill_before), expected)
 
 
 def test_facts_take_the_current_version_of_a_customer(spark, shop, tmp_path):
     source, facts = Snapshot.open(spark, shop), SalesFacts(spark, str(tmp_path))
     versions = spark.createDataFrame([(10, 1, "Old", False), (11, 1, "New", True)], sales.customers(source).schema)
-    facts.load(1, sales.orders(source), sales.order_lines(source), versions)
+    facts.load(sales.orders(source), sales.order_lines(source), versions)
     assert_rows(facts.facts(), [(11,)] * 6, "customer_key")
 
 
@@ -86,8 +86,8 @@ def test_a_buffer_load_logs_even_nothing_and_keeps_every_row(spark, tmp_path):
     statuses = ["New", "NEW ", "processed", "Held", None]
     buffer = table(spark, "staging_buffer", [staged(number, None, status) for number, status in enumerate(statuses)])
     loads = BufferLoads(spark, str(tmp_path))
-    loads.load(1, buffer)
-    after = loads.load(2, loads.load(1, buffer))
+    loads.load(buffer)
+    after = loads.load(loads.load(buffer))
 
     assert_rows(loads.import_log(), [(1, "StagingBuffer", 2, 3, 2), (2, "StagingBuffer", 0, 3, 2)])
     assert_rows(after, enumerate(["Processed", "Processed", "processed", "Held", None]), "buffer_id", "status")
@@ -109,25 +109,24 @@ def test_customers_are_screened_once(spark, tmp_path):
     buffer, loads = table(spark, "staging_buffer", rows), CustomerLoads(spark, str(tmp_path))
     expected = [(number, reason) for number, (_, reason) in enumerate(cases)]
 
-    updated = loads.load(1, buffer)
+    updated = loads.load(buffer)
     assert_rows(updated.where("status = 'New'"), [(51,)], "buffer_id")
-    loads.load(2, updated)
-    loads.load(3, buffer)
+    loads.load(updated)
+    loads.load(buffer.where("buffer_id != 51"))
     assert_rows(loads.screened(), expected, "buffer_id", "reject_reason")
 
-    loads.load(4, table(spark, "staging_buffer", [staged(60, person("a@mail.example"))]))
+    loads.load(table(spark, "staging_buffer", [staged(60, person("a@mail.example"))]))
     assert_rows(loads.customers(), [(3,), (6,), (7,)], "buffer_id")
 
 
 def test_a_late_record_splits_a_version(spark, tmp_path):
     dimension = CustomerDimension(spark, str(tmp_path))
-    dimension.merge(1, table(spark, "staging_buffer", [staged(1, person(None), day=1), staged(2, person(None), day=5)]))
+    dimension.merge(table(spark, "staging_buffer", [staged(1, person(None), day=1), staged(2, person(None), day=5)]))
     assert dimension.versions().count() == 1
 
-    for load_no in (2, 3):
-        dimension.merge(
-            load_no, table(spark, "staging_buffer", [staged(3, person("x"), day=3), staged(4, person("y"), day=None)])
-        )
+    for undated in (4, 5):
+        late = [staged(3, person("x"), day=3), staged(undated, person("y"), day=None)]
+        dimension.merge(table(spark, "staging_buffer", late))
         expected = [
             (1, None, datetime(2025, 1, 3), False), (2, "x", datetime(2025, 1, 5), False), (3, None, None, True)
         ]
@@ -146,3 +145,39 @@ def test_two_merges_equal_one_merge_of_everything(spark, tmp_path):
     assert_rows(
         warehouse.customer_dimension_merge(spark, source), tuples(sql_result(source, "customer_dimension_merge"))
     )
+
+
+def growing_shop(folder, months):
+    """A shop with one order and one staged customer in each of the months."""
+    days = {n: datetime(2000 + n // 12, n % 12 + 1, 1) for n in months}
+    return write_snapshot(
+        folder,
+        customer=[{"c_custkey": 1}],
+        orders=[{"o_orderkey": n, "o_custkey": 1, "o_orderdate": days[n]} for n in months],
+        lineitem=[{"l_orderkey": n, "l_partkey": 7} for n in months],
+        staging_buffer=[staged(n, person(None, customerId=n)) for n in months],
+    )
+
+
+@pytest.mark.parametrize(
+    ("query", "sizes"),
+    [
+        (warehouse.refresh_fact_sales, [1, 5, 5]),
+        (warehouse.process_raw_customers, [1, 5, 5]),
+        (warehouse.customer_dimension_merge, [1, 5, 5]),
+        (warehouse.load_staging_buffer, [2, 4, 4]),
+    ],
+)
+def test_a_further_call_loads_new_input_and_skips_the_same(spark, tmp_path, query, sizes):
+    sources = (growing_shop(tmp_path / "source", range(months)) for months in (1, 5, 5))
+    assert [query(spark, source, str(tmp_path / "output")).count() for source in sources] == sizes
+
+
+def test_a_small_load_reads_only_its_own_month(spark, tmp_path):
+    source, facts = Snapshot.open(spark, growing_shop(tmp_path, range(20))), SalesFacts(spark, str(tmp_path / "facts"))
+    orders, rest = sales.orders(source), (sales.order_lines(source), sales.customers(source))
+    facts.load(orders, *rest)
+
+    with ranges_read(facts.store) as ranges:
+        facts.load(orders.where("order_id = 14"), *rest)
+    assert (ranges, facts.facts().count()) == ({200103}, 20)
