@@ -4,7 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cadastre.operators.catalog import assessments, database_reports, dependencies, instance_reports, schema_reports
+from cadastre.operators.catalog import (
+    access,
+    assessments,
+    database_reports,
+    dependencies,
+    instance_reports,
+    schema_reports,
+)
 from cadastre.operators.catalog.scope import Scope, scope_listing
 from cadastre.operators.models import relations
 from cadastre.queries.common import open_catalog
@@ -64,6 +71,11 @@ def principal_permissions(spark: SparkSession, source: str) -> DataFrame:
     return database_reports.principal_permissions(open_catalog(spark, source))
 
 
+def effective_permissions(spark: SparkSession, source: str) -> DataFrame:
+    """What each user may do with each object, through roles, schemas and denials."""
+    return access.effective_permissions(open_catalog(spark, source))
+
+
 def object_summary(spark: SparkSession, source: str) -> DataFrame:
     """How many objects of each kind a schema has, and when they last changed."""
     return database_reports.object_summary(open_catalog(spark, source))
