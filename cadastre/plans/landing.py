@@ -6,7 +6,6 @@ import logging
 from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +14,7 @@ from cadastre.sinks.scratch import materialize
 from cadastre.sinks.steps import run_steps
 from cadastre.sinks.store import BATCH, Store, Table, Writer
 from cadastre.sources.schemas import CATALOG_TABLES, DATABASE_KEY, INSTANCE_KEY, OBJECT_KEY
-from cadastre.sources.snapshot import Snapshot, empty_table
+from cadastre.sources.snapshot import Snapshot
 
 logger = logging.getLogger(__name__)
 
@@ -111,12 +110,12 @@ def validated(extracts: Snapshot, relation: str) -> DataFrame:
     """A relation's distinct rows with their number of ``copies`` and any ``quarantine_reason``.
 
     An owner that is itself in quarantine counts as present. If the owning relation cannot be read,
-    no owner is.
+    this one fails too, since all its rows would be set aside in place of good earlier ones.
     """
     rows = extracts.table(relation)
     marked = rows.withColumn("quarantine_reason", F.lit(None).cast("string"))
     if owner := OWNERS.get(relation):
-        present = _readable(extracts, owner.relation).select(*owner.key).toDF(*owner.held_in).distinct()
+        present = extracts.table(owner.relation).select(*owner.key).toDF(*owner.held_in).distinct()
         reason = F.when(F.col("has_owner").isNull(), f"its owner is not in {owner.relation}")
         marked = attach(rows, present.withColumn("has_owner", F.lit(True)), owner.held_in, "left")
         marked = marked.withColumn("quarantine_reason", reason)
@@ -128,13 +127,6 @@ def validated(extracts: Snapshot, relation: str) -> DataFrame:
     )
 
 
-def _readable(extracts: Snapshot, relation: str) -> DataFrame:
-    try:
-        return extracts.table(relation)
-    except AnalysisException:
-        return empty_table(extracts.spark, CATALOG_TABLES[relation])
-
-
 def _count(relation: str, rows: DataFrame) -> DataFrame:
     quarantined = F.col("is_quarantined").cast("bigint")
     counts = (F.col("copies"), F.col("copies") - 1, quarantined, 1 - quarantined)
