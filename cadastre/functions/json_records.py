@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DataType, LongType
 
 from cadastre.functions.evaluation import let
 from cadastre.functions.text import ColumnOrName
@@ -41,7 +42,13 @@ def string_field(record: Column, key: str) -> Column:
 
 def integer_field(record: Column, key: str) -> Column:
     """A 64-bit integer member; null if it is absent, too large or of another type."""
-    return record[STRING_TAG + key].try_cast("bigint")
+    return plain_field(record, key, LongType())
+
+
+def plain_field(record: Column, key: str, data_type: DataType) -> Column:
+    """A boolean or integer member; null if it is absent or does not fit the type."""
+    value = record[STRING_TAG + key]
+    return F.when(value.isin("true", "false") == isinstance(data_type, BooleanType), value.try_cast(data_type))
 
 
 def string_list_field(record: Column, key: str) -> Column:

@@ -120,7 +120,13 @@ ETL_TABLES = {
     """,
 }
 
-LOG_TABLES = {"run_log": "instance_id bigint, run_id bigint, line_no bigint, line string"}
+LOG_TABLES = {
+    "run_log": "instance_id bigint, run_id bigint, line_no bigint, line string",
+    "catalog_replies": """
+        instance_id bigint, database_id bigint, view_name string, packet_no bigint, elapsed_ms bigint, error string,
+        rows array<string>
+    """,
+}
 
 WAREHOUSE_TABLES = {
     "staging_buffer": """
