@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -125,8 +126,7 @@ def _collect(options: argparse.Namespace) -> int:
     jobs = [options.only] if options.only else JOBS
     scope = Scope.parse(options.databases, options.schemas)
     with _delivering(options, "source", "databases", "schemas", "scan_roots") as delivery:
-        snapshot = Snapshot.open(delivery.spark, options.source)
-        collect_estate(snapshot, delivery, jobs, scope, split_list(options.scan_roots))
+        collect_estate(delivery.open_snapshot(options.source), delivery, jobs, scope, split_list(options.scan_roots))
     return 1 if delivery.failures else 0
 
 
@@ -136,11 +136,11 @@ def _run(options: argparse.Namespace) -> int:
     for name, _, value in (setting.partition("=") for setting in options.settings):
         if name not in defaults:
             raise SystemExit(f"{options.query} has no parameter {name}")
-        settings[name] = int(value) if isinstance(defaults[name], int) else value
+        settings[name] = json.loads(value.lower()) if isinstance(defaults[name], bool | int) else value
 
     def write_result() -> None:
-        if "output" in inspect.signature(query).parameters:
-            settings["output"] = delivery.path("tables")
+        common = {"output": delivery.path("tables"), "browsable": options.browsable}
+        settings.update({name: value for name, value in common.items() if name in inspect.signature(query).parameters})
         result = query(delivery.spark, options.source, **settings)
         delivery.report(f"{delivery.run_folder}/result", result, free_text=unredacted_columns(result), place=())
 
@@ -158,5 +158,5 @@ def _list(_options: argparse.Namespace) -> int:
 
 def _parameters(query: Callable[..., DataFrame]) -> dict[str, object]:
     """A query's own parameters with their defaults."""
-    parameters = inspect.signature(query).parameters
-    return {name: given.default for name, given in parameters.items() if name not in ("spark", "source", "output")}
+    parameters, common = inspect.signature(query).parameters, ("spark", "source", "output", "browsable")
+    return {name: given.default for name, given in parameters.items() if name not in common}

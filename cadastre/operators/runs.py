@@ -114,7 +114,7 @@ def expected_extracts(
 
 
 def pending_extracts(catalog: Catalog) -> DataFrame:
-    """The extracts that each instance's latest run did not finish.
+    """The extracts that each instance's latest run did not finish, with its ``run_id``; null if it has none.
 
     The ``reason`` is "failed", "interrupted" (started without an outcome) or "not_started".
     """
@@ -126,10 +126,10 @@ def pending_extracts(catalog: Catalog) -> DataFrame:
     reason = F.when(F.col(logs.FAILURE), "failed").when(F.col(logs.START), "interrupted").otherwise("not_started")
     expected = expected_extracts(catalog, logs.INSTANCE_REPORTS, logs.DATABASE_REPORTS, logs.SCHEMA_REPORTS)
     return (
-        _with_folded_place(expected)
-        .join(attach(progress, latest_runs, RUN_KEY, "left_semi"), extract, "left")
+        attach(_with_folded_place(expected), latest_runs, INSTANCE_KEY, "left")
+        .join(progress, [*extract, "run_id"], "left")
         .where(~F.col(logs.SUCCESS).eqNullSafe(True))
-        .select(*PLACE, "report", reason.alias("reason"))
+        .select(*PLACE, "report", reason.alias("reason"), "run_id")
     )
 
 

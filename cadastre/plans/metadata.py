@@ -3,27 +3,34 @@
 from __future__ import annotations
 
 import logging
+import time
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from enum import IntEnum
 from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cadastre.functions.text import label_of
 from cadastre.operators import runs
 from cadastre.operators.catalog import database_reports, instance_reports, schema_reports
 from cadastre.operators.catalog.scope import DISCOVER, FUNCTIONS, PROCEDURE, VIEW, Catalog, Scope, absent_databases
 from cadastre.operators.etl.jobs import job_step_schedules
 from cadastre.operators.runs import PLACE
-from cadastre.sinks import filesystem
+from cadastre.sinks import reports
 from cadastre.sinks.delivery import Delivery
 from cadastre.sinks.scratch import materialize
 from cadastre.sinks.store import Store, Table
-from cadastre.sources.snapshot import Snapshot
+from cadastre.sources.logs import as_log
+from cadastre.sources.schemas import RUN_KEY
+from cadastre.sources.snapshot import Snapshot, table_path
 
 EXTRACT = [*PLACE, "report"]
-FINISHED = Table("finished", "instance_id bigint, database_name string, schema_name string, report string")
+FINISHED = Table(
+    "finished", "instance_id bigint, database_name string, schema_name string, report string, run_id bigint"
+)
 
 
 class Level(IntEnum):
@@ -211,30 +218,83 @@ REPORTS = (
     ),
     Report("user_types", "User Types", Level.SCHEMA, schema_reports.user_types, order=["type_name"]),
 )
+LOGGED_REPORTS = (VERSION, *REPORTS)
+
+
+class Collection(NamedTuple):
+    """What a collection covered and wrote.
+
+    Attributes:
+        extracts: the rows of the ``manifest`` and those of the versions, with reports named as in the log.
+        log: its rows in the form of the ``run_log`` table.
+    """
+
+    catalog: Catalog
+    manifest: DataFrame
+    extracts: DataFrame
+    log: DataFrame
 
 
 def collect_metadata(snapshot: Snapshot, delivery: Delivery, scope: Scope = DISCOVER) -> DataFrame:
-    """Write every report and return the manifest. A report that fails is logged; the others go on.
+    """Run :func:`collect` and return just the manifest."""
+    return collect(snapshot, delivery, scope).manifest
+
+
+def collect(snapshot: Snapshot, delivery: Delivery, scope: Scope = DISCOVER) -> Collection:
+    """Write every report, the manifest and the log. A report that fails is logged; the others go on.
 
-    Reports are written with their free text redacted, as Parquet and for a browsable delivery as CSV
-    too. Each instance's version is recorded next to them.
+    Reports are written with their free text redacted, as Parquet and on request as CSV too. Each
+    instance's version is recorded next to them.
 
     The manifest has one row per report and place, also where the report is empty, with its
-    ``row_count``. ``report_bytes``, ``started_at`` and ``elapsed_s`` are those of the whole report.
-    A failed report has its ``error`` and a null ``row_count``.
+    ``row_count`` and the ``size_bytes`` of those rows as CSV records. ``started_at`` and ``elapsed_s`` are
+    those of the whole report. A failed report has its ``error`` and neither count nor size. The
+    ``run_id`` is the time of the start in milliseconds, so a later collection has a higher one.
     """
+    run_id = time.time_ns() // 1_000_000
     catalog = Catalog.of(snapshot, scope).pinned()
     if scope.databases:
         catalog = catalog.narrowed()
-    steps = {report.name: partial(_deliver, report, catalog, delivery) for report in (VERSION, *REPORTS)}
+    steps = {report.name: partial(_deliver, report, catalog, delivery) for report in LOGGED_REPORTS}
     if scope.databases:
         steps["absent_databases"] = lambda: delivery.warnings("absent_databases", absent_databases(snapshot, scope))
     written = delivery.run(steps)
-    return delivery.record("manifest", _manifest(catalog, delivery, written))
+    numbers = {"run_id": F.lit(run_id).cast("bigint"), "extract_no": F.monotonically_increasing_id()}
+    extracts = materialize(_manifest(catalog, delivery, written).withColumns(numbers))
+    manifest = delivery.record("manifest", extracts.where(F.col("report") != VERSION.name).drop("extract_no"))
+    labels = {report.name: report.label for report in LOGGED_REPORTS}
+    extracts = extracts.withColumn("report", label_of("report", labels))
+    # Named like a table of a snapshot, so that the queries on logs take the run's folder as their source.
+    return Collection(catalog, manifest, extracts, delivery.record(table_path("", "run_log"), as_log(extracts)))
+
+
+def audit_collection(snapshot: Snapshot, delivery: Delivery) -> DataFrame:
+    """Collect, then validate the collection by its own log, and write what is missing and the totals.
+
+    Returns each extract under its name in the log, with its rows, bytes and seconds, the bytes of
+    its database, and whether its instance's run ``passed``. Instance reports count as a database with
+    an empty name.
+    """
+    catalog, _, extracts, log = collect(snapshot, delivery)
+    verification = runs.verify_runs(replace(catalog, snapshot=snapshot.replacing(run_log=log)))
+    delivery.record("missing_items", verification.missing_items)
+
+    def totals(*key: str) -> DataFrame:
+        sums = (F.zeroifnull(F.sum(name)).alias(name) for name in ("row_count", "size_bytes"))
+        return extracts.groupBy(*key).agg(F.count("*").alias("extracts"), F.count("error").alias("failed"), *sums)
+
+    per_database = delivery.record("database_totals", totals(*RUN_KEY, "database_name"))
+    per_run = delivery.record("run_totals", totals(*RUN_KEY).join(verification.verdicts, RUN_KEY))
+    database_bytes = per_database.select(*Level.DATABASE.place, F.col("size_bytes").alias("database_bytes"))
+    return (
+        extracts.join(database_bytes, Level.DATABASE.place)
+        .join(per_run.select("instance_id", "passed"), "instance_id")
+        .select(*EXTRACT, "row_count", "size_bytes", "database_bytes", "elapsed_s", "passed")
+    )
 
 
 def resume_collection(snapshot: Snapshot, delivery: Delivery) -> DataFrame:
-    """Write the extracts that neither the latest logged run nor an earlier restart has finished.
+    """Write the extracts that neither the latest logged run nor a restart of that run has finished.
 
     Each restart writes to a subfolder of its own and then records what it finished. Returns the
     extracts that were pending when it began, with the ``reason`` from the log.
@@ -243,18 +303,19 @@ def resume_collection(snapshot: Snapshot, delivery: Delivery) -> DataFrame:
     progress = Store(snapshot.spark, delivery.path("progress"), FINISHED)
     number = progress.next_batch()
     with delivery.part(f"restart-{number:04d}") as restart:
-        unfinished = runs.pending_extracts(catalog).join(progress.read(FINISHED), EXTRACT, "left_anti")
-        pending = restart.table("pending", unfinished)
+        unfinished, finished = runs.pending_extracts(catalog), progress.read(FINISHED)
+        is_finished = [unfinished[name].eqNullSafe(finished[name]) for name in finished.columns]
+        pending = restart.table("pending", unfinished.join(finished, is_finished, "left_anti"))
         # At most one row per kind of report.
         labels = {row.report for row in pending.select("report").distinct().collect()}
-        due = [report for report in (VERSION, *REPORTS) if report.label in labels]
+        due = [report for report in LOGGED_REPORTS if report.label in labels]
         restart.log(logging.INFO, f"{len(due)} reports have pending extracts")
 
         narrowed = _limited_to(pending, catalog)
         written = restart.run({report.name: partial(_deliver, report, narrowed, restart, pending) for report in due})
         done = F.col("report").isin([report.label for report in due if report.name in written])
         progress.commit(number, lambda write: write(FINISHED, pending.where(done)))
-    return pending
+    return pending.drop("run_id")
 
 
 def _deliver(report: Report, catalog: Catalog, delivery: Delivery, extracts: DataFrame | None = None) -> DataFrame:
@@ -277,31 +338,30 @@ def _limited_to(extracts: DataFrame, catalog: Catalog) -> Catalog:
 
 
 def _manifest(catalog: Catalog, delivery: Delivery, written: Mapping[str, DataFrame]) -> DataFrame:
-    """Row counts are taken from the written reports, of which only the place columns are read."""
+    """Counts and sizes are taken from the written reports."""
 
     def tally(report: Report) -> DataFrame:
-        place = [name if name in report.level.place else F.lit("") for name in PLACE]
-        return written[report.name].select(*place, F.lit(report.name), F.lit(False))
+        rows, place = written[report.name], [name if name in report.level.place else F.lit("") for name in PLACE]
+        return rows.select(*place, F.lit(report.name), reports.csv_bytes(rows))
 
     def facts(report: Report) -> Column:
         outcome = delivery.outcomes[report.name]
-        size = filesystem.usage(delivery.spark, delivery.path(report.name))[1] if report.name in written else None
         return F.struct(
-            F.lit(size).cast("bigint").alias("report_bytes"),
             F.lit(outcome.started_at).alias("started_at"),
             F.lit(round(outcome.elapsed_s, 1)).alias("elapsed_s"),
             F.lit(outcome.error).cast("string").alias("error"),
         )
 
-    due = ([report.name for report in REPORTS if report.level == level] for level in Level)
-    extracts = runs.expected_extracts(catalog, *due).withColumn("is_due", F.lit(True))
-    tallies = (tally(report) for report in REPORTS if report.name in written)
-    facts_by_report = F.create_map(*(part for report in REPORTS for part in (F.lit(report.name), facts(report))))
+    due = ([report.name for report in LOGGED_REPORTS if report.level == level] for level in Level)
+    extracts = runs.expected_extracts(catalog, *due).withColumn("bytes", F.lit(None).cast("bigint"))
+    tallies = (tally(report) for report in LOGGED_REPORTS if report.name in written)
+    outcomes = F.create_map(*(part for report in LOGGED_REPORTS for part in (F.lit(report.name), facts(report))))
+    figures = {"row_count": F.count("bytes"), "size_bytes": F.zeroifnull(F.sum("bytes"))}
     return (
         reduce(DataFrame.union, tallies, extracts)
         .groupBy(*EXTRACT)
-        .agg(F.count_if(~F.col("is_due")).alias("row_count"), F.bool_or("is_due").alias("is_due"))
+        .agg(F.bool_or(F.isnull("bytes")).alias("is_due"), *(figure.alias(name) for name, figure in figures.items()))
         .where("is_due")
-        .withColumn("facts", facts_by_report[F.col("report")])
-        .select(*EXTRACT, F.when(F.col("facts.error").isNull(), F.col("row_count")).alias("row_count"), "facts.*")
+        .withColumn("facts", outcomes[F.col("report")])
+        .select(*EXTRACT, *(F.when(F.isnull("facts.error"), F.col(name)).alias(name) for name in figures), "facts.*")
     )

@@ -1,4 +1,9 @@
-"""The collection jobs, and the accounting for their earlier runs."""
+"""The collection jobs, and the accounting for their runs.
+
+With ``browsable``, a job also writes CSV trees and loose files. With ``denial_lines``, the separate lines by
+which some collectors log a missing permission count as failures. A metadata job leaves its log in
+``runs/<number>``, which serves as the ``source`` of the queries on logs, or as a restart's ``log_source``.
+"""
 
 from __future__ import annotations
 
@@ -8,93 +13,131 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadastre.operators import runs
-from cadastre.operators.catalog.scope import IN_SCHEMA, MODULES, Scope, split_list
+from cadastre.operators.catalog.scope import IN_SCHEMA, MODULES, Catalog, Scope, split_list
 from cadastre.operators.secrets import redact_columns
 from cadastre.plans import estate, etl, metadata
 from cadastre.plans.landing import LandingZone
-from cadastre.queries.common import delivering, open_catalog, output_folder
+from cadastre.plans.snapshots import save_snapshot
+from cadastre.queries.common import delivering, output_folder
 from cadastre.sinks import reports
+from cadastre.sinks.delivery import Delivery
 from cadastre.sinks.steps import StepsFailed
+from cadastre.sources.logs import with_denials_as_failures
+from cadastre.sources.replies import read_replies
 from cadastre.sources.snapshot import Snapshot
 
-# The default lists cover the warehouse and its loads. Names that an instance lacks are logged.
+# The databases and schemas of the sales warehouse and its loads. Names that an instance lacks are logged.
 WAREHOUSE_DATABASES = "Warehouse, landing ,msdb,Nowhere"
 WAREHOUSE_SCHEMAS = "dbo, ETL,staging ,guest"
 
 
-def collect_estate(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def collect_estate(spark: SparkSession, source: str, output: str | None = None, browsable: bool = False) -> DataFrame:
     """Collect the metadata and export the ETL of every instance, and sum up what each gave."""
-    with delivering(spark, "collect_estate", source, output) as delivery:
-        return estate.collect_estate(Snapshot.open(spark, source), delivery)
+    with delivering(spark, "collect_estate", source, output, browsable) as delivery:
+        return estate.collect_estate(delivery.open_snapshot(source), delivery)
 
 
-def collect_metadata(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def collect_metadata(spark: SparkSession, source: str, output: str | None = None, browsable: bool = False) -> DataFrame:
     """Write all 23 catalog reports for the discovered scope, and count their rows per place."""
-    return collect_metadata_custom(spark, source, output, databases=None, schemas=None)
+    return collect_metadata_custom(spark, source, output, browsable=browsable)
 
 
 def collect_metadata_custom(
     spark: SparkSession,
     source: str,
     output: str | None = None,
-    databases: str | None = WAREHOUSE_DATABASES,
-    schemas: str | None = WAREHOUSE_SCHEMAS,
+    databases: str | None = None,
+    schemas: str | None = None,
+    browsable: bool = False,
 ) -> DataFrame:
-    """Write all 23 catalog reports for comma-separated lists of databases and schemas."""
-    with delivering(spark, "collect_metadata", source, output, databases=databases, schemas=schemas) as delivery:
-        manifest = metadata.collect_metadata(Snapshot.open(spark, source), delivery, Scope.parse(databases, schemas))
+    """Write all 23 catalog reports for a comma-separated list of databases, of schemas, or both."""
+    lists = {"databases": databases, "schemas": schemas}
+    with delivering(spark, "collect_metadata", source, output, browsable, **lists) as delivery:
+        manifest = metadata.collect_metadata(delivery.open_snapshot(source), delivery, Scope.parse(**lists))
         return manifest.select(*metadata.EXTRACT, "row_count")
 
 
-def resume_collection(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def collect_warehouse_metadata(
+    spark: SparkSession, source: str, output: str | None = None, browsable: bool = False
+) -> DataFrame:
+    """Write all 23 catalog reports for the databases and schemas of the sales warehouse."""
+    return collect_metadata_custom(spark, source, output, WAREHOUSE_DATABASES, WAREHOUSE_SCHEMAS, browsable)
+
+
+def audit_own_collection(
+    spark: SparkSession, source: str, output: str | None = None, browsable: bool = False
+) -> DataFrame:
+    """Deliver the catalog reports as CSV, log each extract's rows and size, and validate the collection."""
+    # A failed report shows in the result, so here it does not raise.
+    request = {"job": "audit_own_collection", "source": source}
+    with Delivery(spark, output_folder(spark, output), request, browsable=browsable, csv=True) as delivery:
+        return metadata.audit_collection(delivery.open_snapshot(source), delivery)
+
+
+def resume_collection(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    log_source: str | None = None,
+    denial_lines: bool = False,
+    browsable: bool = False,
+) -> DataFrame:
     """Write only the extracts that each instance's latest run left unfinished, and list them."""
-    with delivering(spark, "resume_collection", source, output) as delivery:
-        return metadata.resume_collection(Snapshot.open(spark, source), delivery)
+    with delivering(spark, "resume_collection", source, output, browsable) as delivery:
+        # Every restart writes a subfolder of its own, so the input may change from one to the next.
+        snapshot = Snapshot.open(spark, source).replacing(run_log=_log(spark, log_source or source, denial_lines))
+        return metadata.resume_collection(snapshot, delivery)
 
 
-def export_etl(spark: SparkSession, source: str, output: str | None = None, scan_roots: str | None = None) -> DataFrame:
+def export_etl(
+    spark: SparkSession, source: str, output: str | None = None, scan_roots: str | None = None, browsable: bool = False
+) -> DataFrame:
     """Export the settings, jobs and packages of all three stores, and count them per instance."""
-    with delivering(spark, "export_etl", source, output, scan_roots=scan_roots) as delivery:
-        summary = etl.export_etl(Snapshot.open(spark, source), delivery, split_list(scan_roots))
+    with delivering(spark, "export_etl", source, output, browsable, scan_roots=scan_roots) as delivery:
+        summary = etl.export_etl(delivery.open_snapshot(source), delivery, split_list(scan_roots))
         return summary.drop("files", "text_bytes")
 
 
-def export_catalog_projects(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def export_catalog_projects(
+    spark: SparkSession, source: str, output: str | None = None, browsable: bool = False
+) -> DataFrame:
     """Export the deployed projects, and tell what each archive held."""
-    with delivering(spark, "export_catalog_projects", source, output) as delivery:
-        return etl.export_catalog_projects(Snapshot.open(spark, source), delivery).listing
+    with delivering(spark, "export_catalog_projects", source, output, browsable) as delivery:
+        return etl.export_catalog_projects(delivery.open_snapshot(source), delivery).listing
 
 
-def export_legacy_packages(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def export_legacy_packages(
+    spark: SparkSession, source: str, output: str | None = None, browsable: bool = False
+) -> DataFrame:
     """Export the packages of the legacy store as redacted XML."""
-    with delivering(spark, "export_legacy_packages", source, output) as delivery:
-        return etl.export_legacy_packages(Snapshot.open(spark, source), delivery).listing
+    with delivering(spark, "export_legacy_packages", source, output, browsable) as delivery:
+        return etl.export_legacy_packages(delivery.open_snapshot(source), delivery).listing
 
 
 def export_disk_files(
-    spark: SparkSession, source: str, output: str | None = None, scan_roots: str | None = None
+    spark: SparkSession, source: str, output: str | None = None, scan_roots: str | None = None, browsable: bool = False
 ) -> DataFrame:
     """Export the ETL files on disks, also from a comma-separated list of further folders."""
-    with delivering(spark, "export_disk_files", source, output, scan_roots=scan_roots) as delivery:
-        return etl.export_disk_files(Snapshot.open(spark, source), delivery, split_list(scan_roots)).listing
+    with delivering(spark, "export_disk_files", source, output, browsable, scan_roots=scan_roots) as delivery:
+        return etl.export_disk_files(delivery.open_snapshot(source), delivery, split_list(scan_roots)).listing
 
 
-def scan_configs(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def scan_configs(spark: SparkSession, source: str, output: str | None = None, browsable: bool = False) -> DataFrame:
     """Export the ETL configuration files from their standard places."""
-    with delivering(spark, "scan_configs", source, output) as delivery:
-        return etl.export_configs(Snapshot.open(spark, source), delivery).listing
+    with delivering(spark, "scan_configs", source, output, browsable) as delivery:
+        return etl.export_configs(delivery.open_snapshot(source), delivery).listing
 
 
-def export_job_steps(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def export_job_steps(spark: SparkSession, source: str, output: str | None = None, browsable: bool = False) -> DataFrame:
     """Write the job steps sorted into package calls, embedded SQL and shell commands."""
-    with delivering(spark, "export_job_steps", source, output) as delivery:
-        return etl.export_job_steps(Snapshot.open(spark, source), delivery)
+    with delivering(spark, "export_job_steps", source, output, browsable) as delivery:
+        return etl.export_job_steps(delivery.open_snapshot(source), delivery)
 
 
 def tsql_job_script(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Write one script per instance from the SQL in its job steps."""
     with delivering(spark, "tsql_job_script", source, output) as delivery:
-        return etl.export_sql_scripts(Snapshot.open(spark, source), delivery)
+        return etl.export_sql_scripts(delivery.open_snapshot(source), delivery)
 
 
 def land_catalog(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -105,11 +148,19 @@ def land_catalog(spark: SparkSession, source: str, output: str | None = None) ->
     return landing.counts
 
 
+def land_catalog_replies(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Save the recorded answers of instances as a snapshot, and tell how each read went."""
+    with delivering(spark, "land_catalog_replies", source, output) as delivery:
+        snapshot, reads = read_replies(delivery.open_snapshot(source).table("catalog_replies"))
+        save_snapshot(snapshot, delivery)
+        return delivery.table("reads", reads, ["database_id", "view_name"])
+
+
 def report_csv_roundtrip(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Write the redacted source of all modules as CSV, and return it as read back from the files."""
-    modules = open_catalog(spark, source).objects(*MODULES).withColumnRenamed("name", "object_name")
-    modules = modules.select(*IN_SCHEMA, "object_id", "object_name", "modify_date", "is_ms_shipped", "definition")
     with delivering(spark, "report_csv_roundtrip", source, output) as delivery:
+        modules = Catalog.of(delivery.open_snapshot(source)).objects(*MODULES).withColumnRenamed("name", "object_name")
+        modules = modules.select(*IN_SCHEMA, "object_id", "object_name", "modify_date", "is_ms_shipped", "definition")
         order = ["database_name", "schema_name", "object_name"]
         write = partial(reports.write_csv, redact_columns(modules, ["definition"]), order=order)
         return reports.read_csv(spark, delivery.publish("modules", write), modules.schema)
@@ -119,8 +170,8 @@ def write_delimited_report(
     spark: SparkSession, source: str, output: str | None = None, table: str = "db_dependencies"
 ) -> DataFrame:
     """Write a table, unredacted, as unquoted comma and tab separated text, and return the lines read back."""
-    rows = Snapshot.open(spark, source).table(table)
     with delivering(spark, "write_delimited_report", source, output, table=table) as delivery:
+        rows = delivery.open_snapshot(source).table(table)
         folders = {
             name: delivery.publish(name, partial(reports.write_delimited, rows, separator=separator))
             for name, separator in reports.SEPARATORS.items()
@@ -131,8 +182,8 @@ def write_delimited_report(
 
 def verify_collection(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Check every logged run against what it should have delivered, and write what is missing."""
-    verification = runs.verify_runs(open_catalog(spark, source))
     with delivering(spark, "verify_collection", source, output) as delivery:
+        verification = runs.verify_runs(Catalog.of(delivery.open_snapshot(source)))
         delivery.table("missing_items", verification.missing_items, ["run_id", "severity"])
     return verification.verdicts
 
@@ -142,11 +193,16 @@ def extract_metrics(spark: SparkSession, source: str) -> DataFrame:
     return runs.extract_metrics(Snapshot.open(spark, source).run_log)
 
 
-def classify_failures(spark: SparkSession, source: str) -> DataFrame:
+def classify_failures(spark: SparkSession, source: str, denial_lines: bool = False) -> DataFrame:
     """Which logged failures were missing permissions and which were real errors."""
-    return runs.classify_failures(Snapshot.open(spark, source).run_log)
+    return runs.classify_failures(_log(spark, source, denial_lines))
 
 
 def output_summary(spark: SparkSession, source: str) -> DataFrame:
     """The files and megabytes that each logged run wrote, per folder and in total."""
     return runs.output_summary(Snapshot.open(spark, source).run_log)
+
+
+def _log(spark: SparkSession, source: str, denial_lines: bool) -> DataFrame:
+    log = Snapshot.open(spark, source).run_log
+    return with_denials_as_failures(log) if denial_lines else log

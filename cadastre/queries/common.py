@@ -22,8 +22,17 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
 
 
 @contextmanager
-def delivering(spark: SparkSession, job: str, source: str, output: str | None, **options: object) -> Iterator[Delivery]:
+def delivering(
+    spark: SparkSession,
+    job: str,
+    source: str,
+    output: str | None,
+    browsable: bool = False,
+    csv: bool = False,
+    **options: object,
+) -> Iterator[Delivery]:
     """One run of a job, which must complete all its steps."""
-    with Delivery(spark, output_folder(spark, output), {"job": job, "source": source, **options}) as delivery:
+    request = {"job": job, "source": source, **options}
+    with Delivery(spark, output_folder(spark, output), request, browsable=browsable, csv=csv) as delivery:
         yield delivery
     delivery.require_complete()

@@ -10,22 +10,21 @@ from cadastre.queries.common import delivering
 from cadastre.sinks.scratch import materialize
 from cadastre.sources.artifacts import all_artifacts, all_packages
 from cadastre.sources.schemas import ARTIFACT_KEY
-from cadastre.sources.snapshot import Snapshot
 
 BY_PATH = ("origin", "path")
 
 
 def redact_artifacts(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Write every artifact redacted by the standard rules, and count what they replaced."""
-    artifacts = secrets.redact_artifacts(all_artifacts(Snapshot.open(spark, source)))
     with delivering(spark, "redact_artifacts", source, output) as delivery:
+        artifacts = secrets.redact_artifacts(all_artifacts(delivery.open_snapshot(source)))
         return delivery.table("artifacts", artifacts, BY_PATH)
 
 
 def redact_packages_safely(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Write every package redacted so that it stays well-formed, and list those that do not parse."""
-    packages = secrets.redact_packages_safely(all_packages(Snapshot.open(spark, source)))
     with delivering(spark, "redact_packages_safely", source, output) as delivery:
+        packages = secrets.redact_packages_safely(all_packages(delivery.open_snapshot(source)))
         written = delivery.table("packages", packages, BY_PATH)
         delivery.warnings("unparsed_packages", written.where(F.col("elements").isNull()).select(*ARTIFACT_KEY))
         return written.where(F.col("elements").isNotNull())
@@ -33,7 +32,7 @@ def redact_packages_safely(spark: SparkSession, source: str, output: str | None
 
 def secret_exposure(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Write where clear-text secrets lie, and count them per instance and kind of text."""
-    examined = materialize(secrets.examined_texts(Snapshot.open(spark, source)))
     with delivering(spark, "secret_exposure", source, output) as delivery:
+        examined = materialize(secrets.examined_texts(delivery.open_snapshot(source)))
         delivery.table("exposed_texts", examined.where("is_exposed").drop("is_exposed"), ["source", "location"])
     return secrets.secret_exposure(examined)

@@ -7,6 +7,7 @@ import logging
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
+from functools import cache
 from types import TracebackType
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,32 +16,44 @@ from cadastre.functions.redaction import STRICT_RULES, redacted
 from cadastre.sinks import filesystem, reports
 from cadastre.sinks.loose_files import write_loose_files
 from cadastre.sinks.steps import Outcome, Step, StepsFailed, describe, run_steps
-from cadastre.sources.snapshot import empty_table
+from cadastre.sources.snapshot import Snapshot, empty_table, table_path
 
 logger = logging.getLogger(__name__)
 
+INPUTS_FILE = "inputs.json"
+
 
 class Delivery:
     """One folder of results, to be used as a context manager around one run of a job.
 
     Each result appears whole or not at all, and none is ever replaced. Running a job again on the
     same folder thus finishes what is missing and doubles nothing. A folder belongs to one
-    ``request``; a different one is refused rather than answered with the results of another.
-    What sums up a single run, such as its log, goes to ``runs/<number>/``.
+    ``request``; a different one is refused rather than answered with the results of another, and so
+    is changed input (:meth:`open_snapshot`). What sums up a single run, such as its log, goes to
+    ``runs/<number>/``.
 
     Args:
         browsable: also write reports as CSV trees and artifacts as loose files, below ``browse/``.
+        csv: also write each report as CSV in few files, below ``csv/``.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, request: Mapping[str, object] | None = None, *, browsable: bool = False
+        self,
+        spark: SparkSession,
+        root: str,
+        request: Mapping[str, object] | None = None,
+        *,
+        browsable: bool = False,
+        csv: bool = False,
     ) -> None:
         self.spark = spark
         self.root = root
         self.request = dict(request or {})
         self.browsable = browsable
+        self.csv = csv
         self.outcomes: dict[str, Outcome] = {}
         self._log_lines: list[str] = []
+        self._inputs: dict[str, str | None] = {}
         self._claim_folder()
         earlier_runs = filesystem.list_names(spark, self.path("runs"))
         self.run_folder = filesystem.join("runs", f"{len(earlier_runs) + 1:04d}")
@@ -56,6 +69,34 @@ class Delivery:
         level = logging.ERROR if self.failures else logging.INFO
         self.log(level, f"Summary: {files} files, {size / 2**20:.2f} MB, failed steps: {len(self.failures)}")
         filesystem.write_text(self.spark, self.path(self.run_folder, "run.log"), "".join(self._log_lines))
+        if self._inputs:
+            note = {"complete": error is None and not self.failures, "tables": self._inputs}
+            filesystem.write_text(self.spark, self.path(self.run_folder, INPUTS_FILE), json.dumps(note, indent=2))
+
+    def open_snapshot(self, folder: str) -> Snapshot:
+        """The snapshot from which the results are made. The state of each table that is read is noted.
+
+        If a table has changed since a run that completed, that run's results would pass for current
+        ones, so the folder is refused. After a failed run the change may be its repair; that is logged.
+        """
+
+        @cache
+        def state(name: str) -> str | None:
+            return filesystem.state(self.spark, table_path(folder, name))
+
+        for path in filesystem.matching(self.spark, self.root, f"runs/*/{INPUTS_FILE}"):
+            earlier = json.loads(filesystem.read_text(self.spark, path))
+            if changed := ", ".join(name for name, noted in earlier["tables"].items() if state(name) != noted):
+                if earlier["complete"]:
+                    raise FileExistsError(f"{self.root} was completed before {changed} changed; use a new folder")
+                self.log(logging.WARNING, f"{changed} changed since an unfinished run, whose results are kept")
+        snapshot = Snapshot.open(self.spark, folder)
+
+        def read_table(name: str) -> DataFrame:
+            self._inputs[name] = state(name)
+            return snapshot.table(name)
+
+        return Snapshot(self.spark, read_table)
 
     def path(self, *names: str) -> str:
         return filesystem.join(self.root, *names)
@@ -63,7 +104,7 @@ class Delivery:
     @contextmanager
     def part(self, name: str) -> Iterator[Delivery]:
         """A delivery in a subfolder, for a job within this job. Its steps count here too."""
-        with Delivery(self.spark, self.path(name), self.request, browsable=self.browsable) as part:
+        with Delivery(self.spark, self.path(name), self.request, browsable=self.browsable, csv=self.csv) as part:
             yield part
         self.outcomes.update({f"{name}/{step}": outcome for step, outcome in part.outcomes.items()})
         for step, error in part.failures.items():
@@ -103,13 +144,15 @@ class Delivery:
         free_text: Iterable[str] = (),
         place: Sequence[str] = ("instance_id",),
     ) -> DataFrame:
-        """Like :meth:`table`, with the ``free_text`` columns redacted and, if browsable, as CSV too.
+        """Like :meth:`table`, with the ``free_text`` columns redacted and, on request, as CSV too.
 
         Args:
             place: the columns by which rows are looked up, and of which the CSV tree is made.
         """
         clean = rows.withColumns({column: redacted(column, STRICT_RULES) for column in free_text})
         written = self.table(name, clean, [*place, *order])
+        if self.csv:
+            self.publish(f"csv/{name}", lambda pending: reports.write_csv(written, pending, [*place, *order]))
         if self.browsable:
             self.publish(f"browse/{name}", lambda pending: reports.write_csv(written, pending, order, tree=place))
         return written

@@ -2,7 +2,7 @@
 
 A log line is ``[yyyy-MM-dd HH:mm:ss] [LEVEL] message``. An *extract* is one report for one place.
 Its lines have the message ``[label] outcome``, where the label is ``report``, ``[database] report``
-or ``[database].[schema] report``. Cut and foreign lines match nothing. No function here drops
+or ``[database].[schema] report``. Cut and foreign lines match nothing. No reader here drops
 repeats or shuffles, so all of them accept a stream.
 """
 
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cadastre.functions.evaluation import evaluated_once
 from cadastre.functions.text import non_empty
-from cadastre.sources.schemas import LINE_KEY
+from cadastre.sources.schemas import LINE_KEY, RUN_KEY
 
 # The names under which collections log their reports.
 INSTANCE_REPORTS = ("Version", "Server Config", "Linked Servers", "SQL Agent Jobs", "Server Logins", "Database Summary")
@@ -50,6 +50,8 @@ OUTCOMES = {
 OUTCOME_WORDS = {START: "] ejecutando", SUCCESS: "] OK (", FAILURE: "] ERROR: "}
 SKIPPED_DATABASE = r"\[ACCESO DENEGADO\] BD '(.*?)' omitida"
 COMPLETED = "RECOLECCION COMPLETADA"
+DENIED = "PERMISO DENEGADO: "
+OUTCOME_FORMATS = {START: "ejecutando...", SUCCESS: "OK (%d filas, %.2f MB, %.1fs)", FAILURE: "ERROR: %s"}
 
 HEADER = r"(?s)\A\[\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\] \[[A-Z]+\] ++"
 NAME = r"([^\[\]]++)"
@@ -78,7 +80,6 @@ def extract_lines(log: DataFrame, *events: str) -> DataFrame:
         .when(database.isNotNull(), report.isin(*DATABASE_REPORTS))
         .otherwise(report.isin(*INSTANCE_REPORTS))
     )
-    place = F.concat(F.lit("["), non_empty(F.concat_ws("].[", database, schema)), F.lit("] "))
     event = F.when(group[START] != "", START).when(group["row_count"] != "", SUCCESS).otherwise(FAILURE)
     return (
         plausible.withColumn("groups", evaluated_once(groups))
@@ -86,7 +87,7 @@ def extract_lines(log: DataFrame, *events: str) -> DataFrame:
         .select(
             *LINE_KEY,
             _logged_at().alias("logged_at"),
-            F.concat_ws("", place, report).alias("label"),
+            _label(database, schema, report).alias("label"),
             database.alias("database_name"),
             schema.alias("schema_name"),
             report.alias("report"),
@@ -110,6 +111,47 @@ def is_completion_line() -> Column:
     return _says(COMPLETED)
 
 
+def with_denials_as_failures(log: DataFrame) -> DataFrame:
+    """The log with the separate denial lines of some collectors reworded as failures for lack of access."""
+    denial = rf"({HEADER}\[(?:\[{NAME}\](?:\.\[{NAME}\])? )?{NAME}\] ){DENIED}"
+    return log.withColumn("line", F.regexp_replace("line", denial, "$1" + OUTCOME_FORMATS[FAILURE] % "access denied: "))
+
+
+def as_log(extracts: DataFrame) -> DataFrame:
+    """The log of a collection: each extract's start and outcome, and then each run's completion line.
+
+    Args:
+        extracts: a stored table of the run, place and ``report`` of each extract, with ``row_count``,
+            ``size_bytes``, ``started_at``, ``elapsed_s``, any ``error``, and an ``extract_no`` that is unique.
+    """
+
+    def line(time: Column, level: Column, message: Column) -> Column:
+        in_utc = F.convert_timezone(F.current_timezone(), F.lit("UTC"), time.cast("timestamp_ntz"))
+        return F.format_string("[%s] [%s] %s", F.date_format(in_utc, "yyyy-MM-dd HH:mm:ss"), level, message)
+
+    def about_extract(outcome: Column) -> Column:
+        label = _label(non_empty("database_name"), non_empty("schema_name"), F.col("report"))
+        return F.format_string("[%s] %s", label, outcome)
+
+    info, succeeded = F.lit("INFO"), F.col("error").isNull()
+    ended_at = F.col("started_at") + F.make_dt_interval(secs=F.col("elapsed_s"))
+    success = F.format_string(OUTCOME_FORMATS[SUCCESS], "row_count", F.col("size_bytes") / 2**20, "elapsed_s")
+    outcome = F.when(succeeded, success).otherwise(F.format_string(OUTCOME_FORMATS[FAILURE], "error"))
+    both = F.array(
+        line(F.col("started_at"), info, about_extract(F.lit(OUTCOME_FORMATS[START]))),
+        line(ended_at, F.when(succeeded, info).otherwise("ERROR"), about_extract(outcome)),
+    )
+    lines = extracts.select("*", F.posexplode(both).alias("step", "line"))
+    lines = lines.withColumn("line_no", 2 * F.col("extract_no") + F.col("step") + 1).select(*LINE_KEY, "line")
+    ends = extracts.groupBy(*RUN_KEY).agg(2 * F.max("extract_no") + 3, line(F.max(ended_at), info, F.lit(COMPLETED)))
+    return lines.union(ends)
+
+
+def _label(database: Column, schema: Column, report: Column) -> Column:
+    place = F.concat(F.lit("["), non_empty(F.concat_ws("].[", database, schema)), F.lit("] "))
+    return F.concat_ws("", place, report)
+
+
 def _logged_at() -> Column:
     return F.substring("line", 2, len("yyyy-MM-dd HH:mm:ss")).try_cast("timestamp_ntz")
 

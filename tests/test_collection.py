@@ -2,6 +2,7 @@
 
 import csv
 from collections import Counter
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -42,7 +43,7 @@ def test_the_summaries_count_what_the_estate_holds(spark, source, delivered):
     assert_rows(exported.where("instance_id = 1"), [(len(sizes), sum(sizes))], "files", "text_bytes")
     manifest = read_table(spark, str(delivered / "metadata/runs/0001/manifest"))
     assert_rows(manifest, tuples(sql_result(source, "collect_metadata")), *metadata.EXTRACT, "row_count")
-    assert manifest.where("row_count > 0 AND NOT (report_bytes > 0 AND elapsed_s > 0)").isEmpty()
+    assert manifest.where("row_count > 0 AND NOT (size_bytes > 0 AND elapsed_s > 0)").isEmpty()
 
 
 def test_every_report_reads_back_with_its_manifest_count(spark, source, delivered):
@@ -203,6 +204,81 @@ def test_the_command_line_runs_any_query_and_redacts_its_result(spark, source, t
 
 
 def test_a_result_that_belongs_to_no_instance_is_browsable_too(spark, small_estate, tmp_path):
-    assert cli.main(["run", small_estate, str(tmp_path), "load_staging_buffer", "load_no=7", "--browsable"]) == 0
+    assert cli.main(["run", small_estate, str(tmp_path), "load_staging_buffer", "--browsable"]) == 0
     rows = [row for path in tmp_path.glob("browse/**/*.csv") for row in csv.DictReader(path.read_text().splitlines())]
-    assert sorted(row["load_no"] for row in rows) == ["7", "8"]
+    assert sorted(row["load_no"] for row in rows) == ["1", "2"]
+
+
+def test_one_list_leaves_the_other_to_discovery(spark, source, tmp_path):
+    manifest = collection.collect_metadata_custom(spark, source, str(tmp_path), databases="Shop", browsable=True)
+
+    assert set(tuples(manifest, "schema_name")) == {("",), ("dbo",), ("Staging",)}
+    assert list(tmp_path.glob("browse/primary_keys/instance_id=1/database_name=Shop/schema_name=dbo/*.csv"))
+
+
+def test_an_extract_that_fails_again_in_a_later_run_is_resumed_again(spark, tmp_path):
+    outcomes = {report: OK for report in logs.INSTANCE_REPORTS} | {"Version": "ERROR: x"}
+    for run_id in (1, 2):
+        lines = log(*(logged(f"[{report}] {outcome}") for report, outcome in outcomes.items()), run_id=run_id)
+        source = write_snapshot(tmp_path / "source", sql_instances=[samples.instance(1)], run_log=lines)
+        pending = collection.resume_collection(spark, source, str(tmp_path / "output"))
+        assert_rows(pending, [(1, "", "", "Version", "failed")])
+
+
+def test_an_unreadable_owner_leaves_the_earlier_rows_of_its_children(spark, source, tmp_path):
+    zone = LandingZone(spark, str(tmp_path / "zone"))
+    zone.land(Snapshot.open(spark, source))
+    again = write_snapshot(tmp_path / "again", **ESTATE)
+    Path(again, "db_objects.parquet").unlink()
+
+    failures = zone.land(Snapshot.open(spark, again)).failures
+    assert set(failures) == {"db_objects", "db_columns", "db_indexes", "db_dependencies"}
+    assert zone.snapshot().columns.count() == len(ESTATE["db_columns"])
+
+
+def test_a_completed_folder_refuses_changed_input(spark, tmp_path):
+    files = [samples.file(f"C:\\ProgramData\\SSIS\\{name}.config", "<SSIS/>") for name in "abc"]
+    source, output = write_snapshot(tmp_path / "source", package_files=files[:1]), str(tmp_path / "output")
+    assert collection.scan_configs(spark, source, output).count() == 1
+    Path(source, "run_log.parquet").unlink()
+    assert collection.scan_configs(spark, source, output).count() == 1
+
+    write_snapshot(tmp_path / "source", package_files=files)
+    with pytest.raises(FileExistsError, match="package_files changed"):
+        collection.scan_configs(spark, source, output)
+
+
+def test_a_collection_is_judged_by_its_own_log(spark, source, tmp_path, monkeypatch):
+    output = tmp_path / "output"
+    first_run, second_run = str(output / "runs/0001"), str(output / "runs/0002")
+    with monkeypatch.context() as broken:
+        broken.setattr("cadastre.operators.catalog.instance_reports.server_config", lambda *_: 1 / 0)
+        first = collection.audit_own_collection(spark, source, str(output)).collect()
+
+    failed = [(instance_id, "Server Config") for instance_id in (1, 2)]
+    assert sorted((row.instance_id, row.report) for row in first if row.size_bytes is None) == failed
+    assert not any(row.passed for row in first)
+    assert_rows(collection.classify_failures(spark, first_run), failed, "instance_id", "report")
+    assert_rows(collection.resume_collection(spark, source, log_source=first_run), failed, "instance_id", "report")
+
+    second = collection.audit_own_collection(spark, source, str(output)).collect()
+    records = sum(len(path.read_bytes().partition(b"\n")[2]) for path in output.glob("csv/**/*.csv"))
+    per_database = Counter()
+    for row in second:
+        per_database[row[:2]] += row.size_bytes
+    assert per_database.total() == records
+    assert all(row.passed and row.database_bytes == per_database[row[:2]] for row in second)
+    assert all((row.size_bytes == 0) == (row.row_count == 0) for row in second)
+
+    metrics = collection.extract_metrics(spark, second_run).fillna("")
+    assert_rows(metrics, [row[:5] for row in second], *metadata.EXTRACT, "row_count")
+    totals = [read_table(spark, f"{run}/run_totals").where("finished").first() for run in (first_run, second_run)]
+    assert totals[0].run_id < totals[1].run_id
+
+
+def test_denial_lines_are_failures_only_on_request(spark, tmp_path):
+    source = write_snapshot(tmp_path, run_log=log(logged("[[Shop] Permissions] PERMISO DENEGADO: no")))
+
+    assert collection.classify_failures(spark, source).isEmpty()
+    failures = collection.classify_failures(spark, source, denial_lines=True)
+    assert_rows(failures, [("Shop", "Permissions", "permission_denied")], "database_name", "report", "failure_class")
