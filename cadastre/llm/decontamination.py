@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cadastre.functions.evaluation import let
 from cadastre.llm.documents import DOC, annotate, without
-from cadastre.llm.expressions import covered, merged, or_no_spans, positions, span
+from cadastre.llm.expressions import covered, elements, merged, or_no_spans, positions, span
 from cadastre.llm.positional_index import PositionalIndex, word_count, words
 from cadastre.sinks.scratch import materialize
 
@@ -27,7 +27,7 @@ def benchmark_windows(benchmark: DataFrame, window_words: int = WINDOW_WORDS) ->
 
     def windows(item: Column) -> Column:
         count = F.greatest(F.size(item) - window_words + 1, F.least(F.size(item), F.lit(1)))
-        return F.transform(positions(count), lambda start: F.slice(item, start + 1, window_words))
+        return F.transform(positions(count), lambda start: elements(item, start, start + window_words))
 
     return benchmark.select("item_id", F.explode(let(words("text"), windows)).alias("phrase")).distinct()
 

@@ -21,6 +21,11 @@ def positions(count: Column) -> Column:
     return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array())
 
 
+def elements(values: Column, start: Column, end: Column) -> Column:
+    """The elements of an array within a span. Spark's ``slice`` would copy the whole array for each call."""
+    return F.transform(positions(F.least(end, F.size(values)) - start), lambda offset: values[start + offset])
+
+
 def ascii_lower(text: Column) -> Column:
     """The text with A to Z in lower case, and all other letters as they are."""
     is_ascii = F.length(text) == F.octet_length(text)
@@ -61,15 +66,15 @@ def covered(spans: Column) -> Column:
 
 
 def between(spans: Column, length: Column, cut: Callable[[Column, Column], Column]) -> Column:
-    """What lies before, between and after merged spans, each as ``cut(position from 1, length)``."""
+    """What lies before, between and after merged spans, each as ``cut(start, end)``."""
     starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], length)
-    return F.zip_with(starts, ends, lambda start, end: cut(start + 1, end - start))
+    return F.zip_with(starts, ends, cut)
 
 
 def replace_spans(text: Column, spans: Column, replacement: str = "") -> Column:
     """The text with merged spans of its UTF-8 bytes replaced."""
 
     def rest(data: Column) -> Column:
-        return between(spans, F.length(data), lambda start, length: F.substring(data, start, length).cast("string"))
+        return between(spans, F.length(data), lambda start, end: data.substr(start + 1, end - start).cast("string"))
 
     return F.when(F.size(spans) > 0, F.array_join(let(text.cast("binary"), rest), replacement)).otherwise(text)

@@ -89,7 +89,12 @@ class LanguageProfiles:
         return unkeyed(self._guesses(docs), {"lang_pred": F.col("guess.lang"), "score": F.col("guess.score")})
 
     def keep_identified(self, docs: DataFrame, min_score: float | None = None) -> DataFrame:
-        """The rows, unchanged, that resemble a learned language; by default more than chance explains."""
+        """The rows, unchanged, that resemble a learned language; by default more than chance explains.
+
+        If no language was learned there is nothing to resemble, and all texts with a letter stay.
+        """
+        if not self.languages:
+            return docs.where(F.col("text").rlike(r"\p{L}"))
         if min_score is None:
             min_score = MIN_SIGNIFICANCE / self.prototypes.shape[1] ** 0.5
         guess = F.col("guess")

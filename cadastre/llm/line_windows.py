@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cadastre.functions.evaluation import let
 from cadastre.llm.documents import DOC, annotate, doc_key
-from cadastre.llm.expressions import between, covered, merged, or_no_spans, positions, span
+from cadastre.llm.expressions import between, covered, elements, merged, or_no_spans, positions, span
 from cadastre.operators.skew import join_few
 from cadastre.sinks.scratch import materialize
 
@@ -33,7 +33,7 @@ def remove_repeated_lines(docs: DataFrame, window_lines: int = WINDOW_LINES) ->
     def results(text: Column) -> dict[str, Column]:
         kept = let(
             F.split(text, "\n"),
-            lambda lines: between(removed, F.size(lines), lambda start, length: F.slice(lines, start, length)),
+            lambda lines: between(removed, F.size(lines), lambda start, end: elements(lines, start, end)),
         )
         return {
             "text": F.when(F.size(removed) > 0, F.array_join(F.flatten(kept), "\n")).otherwise(text),

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cadastre.functions.evaluation import let
 from cadastre.llm.documents import DOC, doc_key
-from cadastre.llm.expressions import ascii_lower
+from cadastre.llm.expressions import ascii_lower, elements
 from cadastre.operators.skew import MAY_MATCH, attach, broadcast_if_few, join_few, sifted
 from cadastre.sinks import filesystem, scratch
 from cadastre.sinks.scratch import materialize, materialize_counting
@@ -154,4 +154,4 @@ def _end_of_match(text: Column, candidate: Column, slop: int) -> Column:
     def end(final: Column) -> Column:
         return F.when((final["matched"] == F.size(phrase)) & (F.get(text, start) == phrase[0]), final["end"])
 
-    return F.aggregate(F.slice(text, start + 1, F.size(phrase) + slop), progress(F.lit(0), start), read, end)
+    return F.aggregate(elements(text, start, start + F.size(phrase) + slop), progress(F.lit(0), start), read, end)

@@ -62,6 +62,7 @@ def test_foreign_texts_are_rejected_and_ties_go_to_the_first_language(spark):
 def test_empty_tables(spark):
     profiles = fit(spark, [])
     assert_rows(profiles.identify(corpus(spark, [(1, "text")])), [("und", 0)], "lang_pred", "score")
+    assert_rows(profiles.keep_identified(corpus(spark, [(1, "text"), (2, "12"), (3, None)])), [(1,)], "doc_id")
     assert profiles.identify(corpus(spark, [])).isEmpty()
 
 

@@ -36,6 +36,12 @@ def test_random_and_odd_rows(spark, size):
     assert_clashes_kept(result)
 
 
+def test_a_text_with_very_many_removals(spark):
+    text = "\n".join(f"a\nb\nc\n{number}" for number in range(50_000))
+    result = remove_repeated_lines(corpus(spark, [(1, text)]))
+    assert_rows(result, deduplicated([(1, text)]), "doc_id", "text", "n_removed_lines")
+
+
 def test_an_empty_corpus(spark):
     assert remove_repeated_lines(corpus(spark, [])).isEmpty()
 
