@@ -29,17 +29,25 @@ def blocks(values: pa.Array) -> Iterator[tuple[int, pa.Array]]:
         yield start, values[start:end]
 
 
-def per_value(prepare: Callable[[], Callable[[Any], Any]], returns: str) -> Callable[[Column], Column]:
-    """An Arrow UDF that applies, to each binary or list, a function that is prepared once per task."""
-    data_type = DataType.fromDDL(returns)
-    arrow_type = to_arrow_type(data_type)
+def per_block(prepare: Callable[[], Callable[[pa.Array], pa.Array]], returns: str) -> Callable[[Column], Column]:
+    """An Arrow UDF that applies, to each block of binaries or lists, a function that is prepared once per task."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         function = None
         for batch in batches:
             function = function or prepare()
-            for _, block in blocks(batch):
-                yield pa.array([function(value.as_py()) for value in block], arrow_type)
+            yield from (function(block) for _, block in blocks(batch))
 
     # Declared nondeterministic only so that a filter on the result does not compute it twice.
-    return F.arrow_udf(apply, data_type).asNondeterministic()
+    return F.arrow_udf(apply, DataType.fromDDL(returns)).asNondeterministic()
+
+
+def per_value(prepare: Callable[[], Callable[[Any], Any]], returns: str) -> Callable[[Column], Column]:
+    """Like :func:`per_block`, for a function of single values."""
+    arrow_type = to_arrow_type(DataType.fromDDL(returns))
+
+    def prepare_block() -> Callable[[pa.Array], pa.Array]:
+        function = prepare()
+        return lambda block: pa.array([function(value.as_py()) for value in block], arrow_type)
+
+    return per_block(prepare_block, returns)

@@ -10,18 +10,20 @@ from __future__ import annotations
 
 import os
 from base64 import b64decode
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from functools import lru_cache, partial
+from functools import partial
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadastre.llm.batches import per_value
+from cadastre.llm.batches import per_block
 from cadastre.llm.documents import keyed, unkeyed
 from cadastre.llm.expressions import utf8
 from cadastre.llm.transducer import MergeTransducer, StreamingDecoder
@@ -30,12 +32,10 @@ from cadastre.llm.transducer import MergeTransducer, StreamingDecoder
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
-# A worker remembers the transducer's output for this many recent pieces of at most this length.
-REMEMBERED_PIECES = 2**17
-REMEMBERED_LENGTH = 64
-
 # The decoder is fed this many ids at a time.
-DECODE_STEP = 1024
+DECODE_STEP = 4096
+
+Coder = Callable[[pa.Array], pa.Array]
 
 
 @dataclass(frozen=True)
@@ -61,57 +61,60 @@ class ByteBpe:
 
     def encode(self, docs: DataFrame) -> DataFrame:
         """Every row with the ``ids`` of its ``text``. A null or empty text has none."""
-        encode = per_value(partial(_shared_encoder, self._share(docs)), "array<int>")
+        encode = per_block(partial(_shared_encoder, self._share(docs)), "array<int>")
         return docs.withColumn("ids", encode(utf8("text")))
 
     def decode(self, rows: DataFrame) -> DataFrame:
-        """Every row with the text ``decoded`` from its ``ids``. Null ids give an empty text."""
+        """Every row with the text ``decoded`` from its ``ids``. A null list is empty, and a null id unknown."""
         shared = self._share(rows)
-        return rows.withColumn("decoded", per_value(lambda: _decoder(shared.value["ranks"]), "string")(F.col("ids")))
+        return rows.withColumn("decoded", per_block(lambda: _decoder(shared.value["ranks"]), "string")(F.col("ids")))
 
     def round_trip(self, docs: DataFrame) -> DataFrame:
         """The same as ``decode(encode(docs))``, but the ids enter and leave Python only once."""
         shared = self._share(docs)
 
-        def prepare() -> Callable[[bytes], tuple[np.ndarray, str]]:
+        def prepare() -> Coder:
             encode, decode = _shared_encoder(shared), _decoder(shared.value["ranks"])
-            return lambda text: (ids := encode(text), decode(memoryview(ids)))
+            return lambda texts: pa.StructArray.from_arrays([ids := encode(texts), decode(ids)], ["ids", "decoded"])
 
-        coded = keyed(docs).withColumn("coded", per_value(prepare, "ids array<int>, decoded string")(utf8("row.text")))
+        coded = keyed(docs).withColumn("coded", per_block(prepare, "ids array<int>, decoded string")(utf8("row.text")))
         return unkeyed(coded, {"ids": F.col("coded.ids"), "decoded": F.col("coded.decoded")})
 
     def _share(self, rows: DataFrame) -> Broadcast:
         return rows.sparkSession.sparkContext.broadcast({"ranks": dict(self.ranks), "pattern": self.pattern})
 
 
-def _shared_encoder(shared: Broadcast) -> Callable[[bytes], np.ndarray]:
+def _shared_encoder(shared: Broadcast) -> Coder:
     """A worker keeps its copy of a broadcast from task to task, and with it the states built so far."""
     if "encoder" not in shared.value:
         shared.value["encoder"] = _encoder(shared.value["ranks"], shared.value["pattern"])
     return shared.value["encoder"]
 
 
-def _encoder(ranks: Mapping[bytes, int], pattern: str) -> Callable[[bytes], np.ndarray]:
+def _encoder(ranks: Mapping[bytes, int], pattern: str) -> Coder:
     transducer, splitter = MergeTransducer(ranks), regex.compile(pattern)
 
-    def transduce(piece: str) -> bytes:
-        return transducer.encode(piece.encode())
-
-    remembered = lru_cache(REMEMBERED_PIECES)(transduce)
-
-    def encode(text: bytes) -> np.ndarray:
-        pieces = splitter.findall(text.decode(errors="replace"), concurrent=False)
-        packed = [remembered(piece) if len(piece) <= REMEMBERED_LENGTH else transduce(piece) for piece in pieces]
-        return np.frombuffer(b"".join(packed), np.int32)
+    def encode(texts: pa.Array) -> pa.Array:
+        pieces, bounds = [], [0]
+        for text in texts.to_pylist():
+            pieces += splitter.findall(text.decode(errors="replace"), concurrent=False)
+            bounds.append(len(pieces))
+        ids = transducer.encode(pa.array(pieces, pa.binary()))
+        return pa.ListArray.from_arrays(ids.offsets.take(bounds), ids.values)
 
     return encode
 
 
-def _decoder(ranks: Mapping[bytes, int]) -> Callable[[Sequence[int] | None], str]:
+def _decoder(ranks: Mapping[bytes, int]) -> Coder:
     decoder = StreamingDecoder(ranks)
 
-    def decode(ids: Sequence[int] | None) -> str:
-        parts = [decoder.feed(ids[start : start + DECODE_STEP]) for start in range(0, len(ids or ()), DECODE_STEP)]
+    def text_of(ids: np.ndarray) -> str:
+        parts = [decoder.feed(ids[start : start + DECODE_STEP]) for start in range(0, len(ids), DECODE_STEP)]
         return "".join(parts) + decoder.finish()
 
+    def decode(lists: pa.Array) -> pa.Array:
+        ids = lists.flatten().fill_null(-1).to_numpy()
+        bounds = np.append(0, np.cumsum(lists.value_lengths().fill_null(0).to_numpy()))
+        return pa.array([text_of(ids[start:end]) for start, end in pairwise(bounds)], pa.string())
+
     return decode

@@ -13,25 +13,40 @@ on the input. See Berglund and van der Merwe, "Formalizing BPE Tokenization" (20
 from __future__ import annotations
 
 import codecs
+import marshal
 from array import array
-from collections.abc import Iterable, Mapping
-from itertools import pairwise
+from collections.abc import Mapping
+from itertools import count, pairwise
 from math import inf
 from os.path import commonprefix
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
 # With this many transitions built, all are forgotten. They are built again as they are needed.
 MAX_TRANSITIONS = 300_000
 
 SINGLE_BYTES = [bytes([byte]) for byte in range(256)]
 
-# The tokens that a run has ended but not yet output, and the bytes of the token that it is reading.
-Run = tuple[tuple[bytes, ...], bytes]
+# The input symbols are the bytes and the end of a piece. States are numbered in steps of that many, so
+# that a state plus a symbol names a transition.
+END = 256
+SYMBOLS = 257
+START = 0
 
+# A transition is one integer: its target state, where its output lies among all outputs, and how long it is.
+TARGET_SHIFT, PLACE_SHIFT = 35, 10
 
-class State(dict):
-    """The ``runs`` that are alive, and for each byte seen so far the next state and the output on the way."""
+# So many pieces advance together. The last few are finished one by one.
+PIECES_AT_ONCE = 2**14
+FEW_PIECES = 32
 
-    __slots__ = ("runs", "final_output")
+# Spreads consecutive numbers evenly: 2^32 divided by the golden ratio.
+SCRAMBLE = 0x9E3779B9
+
+# The tokens that a run has ended but not yet output, and the bytes of the token that it is reading.
+Run = tuple[tuple[bytes, ...], bytes]
 
 
 class MergeTransducer:
@@ -39,95 +54,154 @@ class MergeTransducer:
 
     def __init__(self, ranks: Mapping[bytes, int], max_transitions: int = MAX_TRANSITIONS) -> None:
         self._ranks = ranks
-        self._max_transitions = max_transitions
-        # Mapping byte strings to themselves lets all runs share one copy of each.
-        self._tokens = {token: token for token in ranks}
-        self._prefixes = {token[:end]: token[:end] for token in ranks for end in range(len(token))}
-        self._states: dict[tuple[Run, ...], State] = {}
-        self._verdicts: dict[tuple[bytes, ...], bool] = {}
+        self._max_transitions = min(max_transitions, MAX_TRANSITIONS)
+        self._tokens = pa.array(list(ranks), pa.binary())
+        self._token_ids = pa.array([[rank] for rank in ranks.values()], pa.list_(pa.int32()))
+        self._prefixes = {token[:end] for token in ranks for end in range(len(token))}
+        self._outputs = array("i")
         self._forget()
 
-    def encode(self, piece: bytes) -> bytes:
-        """The ids of a piece, packed as 32-bit integers. A piece that is a token is that token."""
-        if piece in self._ranks:
-            return self._packed([piece])
-        state, outputs = self._start, []
-        for byte in piece:
-            state, output = state.get(byte) or self._determinise(state, byte)
-            outputs.append(output)
-        outputs.append(state.final_output)
-        return b"".join(outputs)
+    def encode(self, pieces: pa.Array) -> pa.ListArray:
+        """The ids of each binary piece. Equal pieces are read once, and one that is a token is that token."""
+        distinct = pieces.dictionary_encode()
+        rows = pc.index_in(distinct.dictionary, self._tokens).fill_null(-1).to_numpy().copy()
+        others = distinct.dictionary.filter(rows < 0)
+        rows[rows < 0] = len(self._tokens) + np.arange(len(others))
+        parts = (others[start : start + PIECES_AT_ONCE] for start in range(0, len(others), PIECES_AT_ONCE))
+        return pa.concat_arrays([self._token_ids, *map(self._run, parts)]).take(rows[distinct.indices.to_numpy()])
 
     def longest_lookahead(self) -> int:
         """The most bytes that any state built so far has read without emitting their tokens."""
-        return max(sum(map(len, runs[-1][0])) for runs in self._states)
+        return max(sum(map(len, marshal.loads(runs)[-1][0])) for runs in self._runs)
 
-    def _determinise(self, state: State, byte: int) -> tuple[State, bytes]:
-        """Build the transition that leaves a state by a byte."""
-        if self._transitions >= self._max_transitions:
+    def _run(self, pieces: pa.Array) -> pa.ListArray:
+        """Note the transition that each symbol of the pieces takes, and then string their outputs together."""
+        if len(self._outputs) > 8 * self._max_transitions:
+            self._outputs = array("i")
             self._forget()
-        self._transitions += 1
-        alive, ended = [], None
-        for delayed, partial in state.runs:
-            partial += SINGLE_BYTES[byte]
-            if partial in self._prefixes:
-                alive.append((delayed, self._prefixes[partial]))
-            # An encoding is unique, so exactly one run can end its token here.
-            if not ended and (token := self._tokens.get(partial)) and self._is_encoding((*delayed[-1:], token)):
-                ended = (*delayed, token)
-        alive.append((ended, b""))
+        ends = np.cumsum(pc.binary_length(pieces).to_numpy())
+        symbols = np.insert(np.frombuffer(_joined(pieces), np.uint8).astype(np.int32), ends, END)
+        bounds = np.append(0, ends) + np.arange(len(pieces) + 1)
+        taken, places, states = np.empty(len(symbols), np.int64), bounds[:-1], np.full(len(pieces), START)
+        while len(places) > FEW_PIECES:
+            read = symbols[places]
+            taken[places] = steps = self._look_up(self._with_room(states) + read)
+            places, states = places[read != END] + 1, steps[read != END] >> TARGET_SHIFT
+        for first, runs in zip(places.tolist(), [self._runs[state // SYMBOLS] for state in states]):
+            self._finish(self._state(runs), first, memoryview(symbols), memoryview(taken))
+
+        lengths, starts = taken % 2**PLACE_SHIFT, taken % 2**TARGET_SHIFT >> PLACE_SHIFT
+        before = np.append(0, np.cumsum(lengths))
+        ids = np.frombuffer(self._outputs, np.int32)[np.repeat(starts - before[:-1], lengths) + np.arange(before[-1])]
+        return pa.ListArray.from_arrays(before[bounds], ids)
+
+    def _look_up(self, names: np.ndarray) -> np.ndarray:
+        found = self._slots.take(self._slot_of(names), axis=0)
+        missed = np.flatnonzero(found[:, 0] != names)
+        wanted, which = np.unique(names[missed], return_inverse=True)
+        steps = np.array([self._transitions.get(name) or self._determinise(name) for name in wanted.tolist()], np.int64)
+        self._slots[self._slot_of(wanted)] = np.column_stack([wanted, steps])
+        found[missed, 1] = steps[which]
+        return found[:, 1]
+
+    def _slot_of(self, names: np.ndarray) -> np.ndarray:
+        return (names * SCRAMBLE & 2**32 - 1) * len(self._slots) >> 32
+
+    def _finish(self, state: int, first: int, symbols: memoryview, taken: memoryview) -> None:
+        for place in count(first):
+            step = self._transitions.get(state + symbols[place])
+            taken[place] = step or self._determinise(int(self._with_room(np.array([state]))[0]) + symbols[place])
+            if symbols[place] == END:
+                return
+            state = taken[place] >> TARGET_SHIFT
+
+    def _determinise(self, name: int) -> int:
+        """Build the transition that leaves a state by a symbol."""
+        runs, symbol = marshal.loads(self._runs[name // SYMBOLS]), name % SYMBOLS
+        alive = runs[-1:] if symbol == END else self._advance(runs, SINGLE_BYTES[symbol])
         agreed = commonprefix([delayed for delayed, _ in alive])
-        target = self._state(tuple([(delayed[len(agreed) :], partial) for delayed, partial in alive]))
-        state[byte] = target, self._packed(agreed)
-        return state[byte]
+        target = self._state(_packed([(delayed[len(agreed) :], partial) for delayed, partial in alive]))
+        step = self._transitions[name] = target << TARGET_SHIFT | len(self._outputs) << PLACE_SHIFT | len(agreed)
+        self._outputs.extend(map(self._ranks.__getitem__, agreed))
+        return step
 
-    def _state(self, runs: tuple[Run, ...]) -> State:
-        state = self._states.get(runs)
-        if state is None:
-            state = self._states[runs] = State()
-            state.runs, state.final_output = runs, self._packed(runs[-1][0])
-        return state
-
-    def _forget(self) -> None:
-        for table in (*self._states.values(), self._states, self._verdicts):
-            table.clear()
-        self._transitions = 0
-        self._start = self._state((((), b""),))
-
-    def _is_encoding(self, tokens: tuple[bytes, ...]) -> bool:
-        """Whether merging the bytes of one or two tokens, lowest rank and leftmost first, gives them back."""
-        if tokens not in self._verdicts:
-            parts = [SINGLE_BYTES[byte] for byte in b"".join(tokens)]
+    def _advance(self, runs: list[Run], byte: bytes) -> list[Run]:
+        """The runs that can read on, and last the one that ends its token here; an encoding is unique."""
+        alive, ended = [], None
+        for delayed, partial in runs:
+            partial += byte
+            if partial in self._prefixes:
+                alive.append((delayed, partial))
+            if not ended and partial in self._ranks and self._is_encoding(b"".join(delayed[-1:]), partial):
+                ended = (*delayed, partial)
+        return [*alive, (ended, b"")]
+
+    def _is_encoding(self, previous: bytes, token: bytes) -> bool:
+        """Whether merging a token's bytes after any previous one's, lowest rank and leftmost first, gives both back."""
+        pair = self._ranks.get(previous, -1) << 32 | self._ranks[token]
+        if pair not in self._verdicts:
+            parts = [SINGLE_BYTES[byte] for byte in previous + token]
             while min(ranks := [self._ranks.get(a + b, inf) for a, b in pairwise(parts)], default=inf) < inf:
                 first = ranks.index(min(ranks))
                 parts[first : first + 2] = [parts[first] + parts[first + 1]]
-            self._verdicts[tokens] = tuple(parts) == tokens
-        return self._verdicts[tokens]
+            self._verdicts[pair] = parts == ([previous, token] if previous else [token])
+        return self._verdicts[pair]
+
+    def _state(self, runs: bytes) -> int:
+        if runs not in self._states:
+            self._states[runs] = SYMBOLS * len(self._runs)
+            self._runs.append(runs)
+        return self._states[runs]
+
+    def _with_room(self, states: np.ndarray) -> np.ndarray:
+        """The states, under new numbers if all others had to be forgotten."""
+        if len(self._transitions) < self._max_transitions:
+            return states
+        kept = [self._runs[state // SYMBOLS] for state in states]
+        self._forget()
+        return np.array([self._state(runs) for runs in kept])
 
-    def _packed(self, tokens: Iterable[bytes]) -> bytes:
-        return array("i", map(self._ranks.__getitem__, tokens)).tobytes()
+    def _forget(self) -> None:
+        self._runs: list[bytes] = []
+        self._states: dict[bytes, int] = {}
+        self._transitions: dict[int, int] = {}
+        self._verdicts: dict[int, bool] = {}
+        # The transitions last used, each with its name, where they can be looked up in bulk.
+        self._slots = np.full((4 * self._max_transitions, 2), -1, np.int64)
+        self._state(_packed([((), b"")]))
 
 
 class StreamingDecoder:
     """Turns ids into text as they arrive.
 
     Tokens can end within a character. The bytes go through an incremental UTF-8 state machine,
-    whose state is the up to three bytes of a character begun. An invalid sequence, an unknown id
-    and a null id each give U+FFFD.
+    whose state is the up to three bytes of a character begun. An invalid sequence and an unknown id
+    each give U+FFFD.
     """
 
-    # No UTF-8 text contains this byte.
-    INVALID = b"\xff"
-
     def __init__(self, ranks: Mapping[bytes, int]) -> None:
-        self._tokens = {rank: token for token, rank in ranks.items()}
+        # Unknown ids, between and on both sides of the known ones, stand for a byte that UTF-8 never uses.
+        tokens = {rank: token for token, rank in ranks.items()}
+        self._tokens = pa.array([tokens.get(rank, b"\xff") for rank in range(-1, max(tokens) + 2)], pa.binary())
         self._machine = codecs.getincrementaldecoder("utf-8")("replace")
 
-    def feed(self, ids: Iterable[int | None]) -> str:
+    def feed(self, ids: np.ndarray) -> str:
         """The characters that these ids complete."""
-        token, invalid = self._tokens.get, self.INVALID
-        return self._machine.decode(b"".join([token(one, invalid) for one in ids]))
+        rows = np.minimum(np.maximum(ids, -1), len(self._tokens) - 2) + 1
+        return self._machine.decode(_joined(self._tokens.take(rows)))
 
     def finish(self) -> str:
         """End the text and be ready for the next; a character left unfinished gives U+FFFD."""
         return self._machine.decode(b"", final=True)
+
+
+def _packed(runs: list[Run]) -> bytes:
+    """Runs in a quarter of the memory. This version of the format spells equal values alike."""
+    return marshal.dumps(runs, 2)
+
+
+def _joined(values: pa.Array) -> bytes:
+    """The bytes of all binary values, one after the other."""
+    _, offsets, data = values.buffers()
+    start, end = np.frombuffer(offsets, np.int32)[[values.offset, values.offset + len(values)]]
+    return data[start:end].to_pybytes()

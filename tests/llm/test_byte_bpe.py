@@ -6,7 +6,7 @@ import sys
 import unicodedata
 from hashlib import sha256
 
-import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -25,8 +25,8 @@ def library(ranks, pattern):
     return tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
 
-def transduced(transducer, text):
-    return np.frombuffer(transducer.encode(text.encode()), np.int32).tolist()
+def transduced(transducer, texts):
+    return transducer.encode(pa.array(texts, pa.binary())).to_pylist()
 
 
 @pytest.fixture(scope="module")
@@ -42,7 +42,9 @@ def bpe():
 def test_any_ranks_merge_as_in_the_library(tokens, texts):
     ranks = {token: rank for rank, token in enumerate([*SINGLE_BYTES, *map(str.encode, tokens)])}
     transducer, expected = MergeTransducer(ranks, max_transitions=20), library(ranks, ONE_PIECE)
-    assert [transduced(transducer, text) for text in texts] == [expected.encode_ordinary(text) for text in texts]
+    # With their endings, there are often enough texts to advance together.
+    texts = [text[start:] for text in texts for start in range(len(text) + 1)]
+    assert transduced(transducer, texts) == [expected.encode_ordinary(text) for text in texts]
 
 
 @pytest.mark.parametrize("rank_file", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
@@ -50,7 +52,7 @@ def test_lookahead_does_not_grow_with_the_piece(rank_file):
     ranks = ByteBpe.load(os.path.join(os.environ["TOKENIZER_DIR"], rank_file)).ranks
     transducer, expected = MergeTransducer(ranks), library(ranks, ONE_PIECE)
     for text in ("a" * 5001, "-" * 5001, "ab" * 3000, "".join(random.Random(1).choices("etaoinshr漢é", k=5000))):
-        assert transduced(transducer, text) == expected.encode_ordinary(text)
+        assert transduced(transducer, [text]) == [expected.encode_ordinary(text)]
     assert transducer.longest_lookahead() <= 3 * max(map(len, ranks))
 
 
