@@ -13,7 +13,7 @@ from cadastre.functions.text import folded
 from cadastre.operators.catalog.schema_reports import children_of_owners, holds_table_rows
 from cadastre.operators.catalog.scope import FOREIGN_KEY, IN_DATABASE, MODULES, Catalog, of_type
 from cadastre.operators.similarity import similar_pairs
-from cadastre.operators.skew import attach
+from cadastre.operators.skew import attach, fan_out
 from cadastre.sinks.scratch import materialize
 from cadastre.sources.schemas import DATABASE_KEY, OBJECT_KEY
 
@@ -109,7 +109,7 @@ def schema_drift(catalog: Catalog) -> DataFrame:
 
     wanted = columns_of(copies.where(is_baseline), "wanted").select("baseline", "column_name", "wanted")
     compared = columns_of(others, "found").join(
-        others.join(wanted, "baseline"), [*copies.columns, "column_name"], "full"
+        fan_out(others, wanted, ["baseline"]), [*copies.columns, "column_name"], "full"
     )
     change = (
         F.when(F.col("wanted").isNull(), "added")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cadastre.functions.numbers import finite_double, two_places
 from cadastre.functions.text import ColumnOrName, contains_any, folded, or_empty
 from cadastre.operators.catalog.scope import Catalog
-from cadastre.operators.skew import attach
+from cadastre.operators.skew import attach, fan_out
 from cadastre.sinks.scratch import materialize
 from cadastre.sources import logs
 from cadastre.sources.schemas import INSTANCE_KEY, LINE_KEY, RUN_KEY
@@ -168,8 +168,7 @@ def verify_runs(catalog: Catalog) -> Verification:
     # or a missing item. So this join is no larger than the log plus its own result.
     severity = F.when(F.col("kind") == "schema", "warning").otherwise("failure")
     missing_items = (
-        verdicts.where(F.greatest(*missing) > 0)
-        .join(required, INSTANCE_KEY)
+        fan_out(verdicts.where(F.greatest(*missing) > 0), required, INSTANCE_KEY)
         .join(delivered, ["run_id", *ITEM], "left_anti")
         .select(*RUN_KEY, severity.alias("severity"), "kind", *LABEL_PARTS)
     )

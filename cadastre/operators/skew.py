@@ -19,6 +19,9 @@ MAX_BROADCAST_KEYS = 200_000
 SIEVE_WORDS = 2**19
 MAY_MATCH = "may_match"
 
+# The number of join keys over which the work of a hot one is spread.
+SALTS = 64
+
 
 def broadcast_if_few(table: DataFrame, count: int) -> DataFrame:
     """A table of ``count`` narrow rows, marked for broadcast only if they are few enough."""
@@ -44,6 +47,18 @@ def look_up_where(rows: DataFrame, condition: Column, table: DataFrame, keys: Se
     return looked_up.unionByName(rows.where(~condition), allowMissingColumns=True)
 
 
+def fan_out(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join of two small inputs with a large result, which adaptive execution cannot foresee.
+
+    The rows of a key are dealt to up to ``SALTS`` tasks, and the table's rows are copied to just those.
+    """
+    salted = [*keys, "salt"]
+    rows = rows.withColumn("salt", F.pmod(F.xxhash64(*rows.columns), F.lit(SALTS)))
+    copies = attach(table, rows.select(*salted).distinct(), keys)
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(tasks, *salted).join(copies.repartition(tasks, *salted), salted).drop("salt")
+
+
 def sifted(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows with ``may_match``, which is false only if the table certainly lacks their key.
 

@@ -190,3 +190,10 @@ def test_a_sieve_changes_no_result(spark, monkeypatch, sieve_words):
     for how in ("inner", "left", "left_anti"):
         assert_rows(skew.join_few(rows, table, ["key"], how), tuples(rows.join(table, "key", how)))
     assert_rows(skew.drop_rare_repeats(rows, ["key"]), tuples(rows.distinct()))
+
+
+def test_the_fan_out_of_one_key_is_spread_over_the_tasks(spark):
+    rows, table = (spark.range(300).select(F.lit(1).alias("key"), F.col("id").alias(name)) for name in "ab")
+    shares = skew.fan_out(rows, table, ["key"]).groupBy(F.spark_partition_id()).count()
+    counts = [count for _, count in tuples(shares)]
+    assert sum(counts) == 300 * 300 > 3 * max(counts)
