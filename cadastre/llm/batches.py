@@ -37,6 +37,8 @@ def per_block(prepare: Callable[[], Callable[[pa.Array], pa.Array]], returns: st
         for batch in batches:
             function = function or prepare()
             yield from (function(block) for _, block in blocks(batch))
+        # The worker now waits for further tasks, and must not take memory from those that need no Python.
+        pa.default_memory_pool().release_unused()
 
     # Declared nondeterministic only so that a filter on the result does not compute it twice.
     return F.arrow_udf(apply, DataType.fromDDL(returns)).asNondeterministic()
