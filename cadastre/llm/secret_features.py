@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadastre.functions.evaluation import let
+from cadastre.llm.additive import most_frequent
 from cadastre.llm.documents import DOC, doc_key
 from cadastre.operators.skew import attach, broadcast_if_few
-from cadastre.sinks.scratch import materialize_counting
+from cadastre.sinks.scratch import materialize, materialize_counting
 
 # Candidates are any assigned value of some length, and any long run of the characters that keys are written in.
 ASSIGNMENT = r"""[=:]=?[ \t]{0,4}+["']?"""
@@ -69,10 +70,14 @@ def candidates(docs: DataFrame, path: Column) -> DataFrame:
 
 
 def corpus_dictionary(docs: DataFrame, size: int = DICTIONARY_SIZE) -> DataFrame:
-    """Each ``word`` among the runs of ASCII letters that most rows have, in lower case; ties go by spelling."""
+    """Each ``word`` among the at most ``size`` runs of ASCII letters that most rows have, in lower case.
+
+    Words that are about equally common are taken together or not at all.
+    """
     found = F.regexp_extract_all(F.lower("text"), F.lit(f"[a-z]{{{SHORTEST_WORD},}}"), 0)
-    words = docs.select(F.explode(F.array_distinct(found)).alias("word")).where(F.length("word") <= LONGEST_WORD)
-    return words.groupBy("word").count().where("count > 1").orderBy(F.desc("count"), "word").limit(size).select("word")
+    words = docs.select(F.explode(F.array_distinct(found)).alias("unit")).where(F.length("unit") <= LONGEST_WORD)
+    counts = materialize(words.groupBy("unit").count().where("count > 1"))
+    return most_frequent(counts, size).select(F.col("unit").alias("word"))
 
 
 def with_features(findings: DataFrame, dictionary: DataFrame) -> tuple[DataFrame, list[str]]:

@@ -16,7 +16,7 @@ from cadastre.llm.documents import DOC, annotate
 from cadastre.llm.expressions import merged, or_no_spans, replace_spans, span
 from cadastre.llm.forest import Forest
 from cadastre.llm.secret_features import candidates, with_features
-from cadastre.sinks.scratch import materialize
+from cadastre.sinks.scratch import materialize, materialize_counting
 
 MAX_LABELLED_FINDINGS = 20_000
 MIN_PROBABILITY = 0.5
@@ -40,11 +40,13 @@ class SecretScanner:
 
         Args:
             dictionary: a table of each ordinary ``word``, such as the corpus's own most common ones.
-            max_findings: of more findings than this, so many are sampled by their hash.
+            max_findings: of more findings than this, at most so many are sampled by their hash.
         """
         columns = ["path", "before", "value", "after", "is_secret"]
-        usable = labelled.select(*columns).where("is_secret IS NOT NULL").distinct()
-        sample = materialize(usable.orderBy(F.xxhash64(*columns)).limit(max_findings))
+        usable, count = materialize_counting(labelled.select(*columns).where("is_secret IS NOT NULL").distinct())
+        # Thinning them first keeps the single task that ends a limit from receiving rows in proportion to the input.
+        lot = F.pmod(F.xxhash64(*columns), F.lit(max(count, 1)))
+        sample = materialize(usable.where(lot < max_findings).orderBy(lot, *columns).limit(max_findings))
         dictionary = materialize(dictionary)
         return cls(Forest.fit(*with_features(sample, dictionary), "is_secret"), dictionary)
 
