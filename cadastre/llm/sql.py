@@ -4,6 +4,7 @@ LOWER_TEXT = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcde
 SPACED_WORD = r"'[^\x20\x09-\x0D]+'"
 INDEXED_WORD = r"'[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'"
 
+# Also reads a table "training" of the ids to learn from.
 UNIGRAM_SCORES = f"""
 WITH tokens AS (
   SELECT doc_id, unnest(list_append(regexp_extract_all({LOWER_TEXT}, {SPACED_WORD}), '')) AS token FROM documents

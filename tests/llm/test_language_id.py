@@ -3,7 +3,6 @@
 from statistics import mean
 
 import numpy as np
-import pytest
 import regex
 
 from cadastre.llm import queries
