@@ -133,7 +133,7 @@ class Store:
         return attach(rows, newest, newest.columns, "left_semi").select(*rows.columns)
 
     def _scan_near(self, table: Table, paths: Sequence[str], rows: DataFrame) -> DataFrame:
-        """Only folder names reach the driver, and the folders of other ranges are not even listed."""
+        """Only folder names are collected, and the folders of other ranges are not even listed."""
         by_instance = reports.instance_folder() if "instance_id" in rows.columns else F.lit(0)
         ranges, folders = rows.agg(F.collect_set(F.expr(table.ranges)), F.collect_set(by_instance)).first()
         wanted = (filesystem.join(path, f"{RANGE}={start}") for path in paths for start in ranges)
