@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
+import platform
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 from typing import Any
@@ -37,8 +40,8 @@ def per_block(prepare: Callable[[], Callable[[pa.Array], pa.Array]], returns: st
         for batch in batches:
             function = function or prepare()
             yield from (function(block) for _, block in blocks(batch))
-        # The worker now waits for further tasks, and must not take memory from those that need no Python.
-        pa.default_memory_pool().release_unused()
+        function = batch = None
+        _release_memory()
 
     # Declared nondeterministic only so that a filter on the result does not compute it twice.
     return F.arrow_udf(apply, DataType.fromDDL(returns)).asNondeterministic()
@@ -53,3 +56,11 @@ def per_value(prepare: Callable[[], Callable[[Any], Any]], returns: str) -> Call
         return lambda block: pa.array([function(value.as_py()) for value in block], arrow_type)
 
     return per_block(prepare_block, returns)
+
+
+def _release_memory() -> None:
+    """A worker outlives its task, and must not keep freed memory from later tasks that need no Python."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)

@@ -12,7 +12,6 @@ import os
 from base64 import b64decode
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from functools import partial
 from itertools import pairwise
 from pathlib import Path
 
@@ -61,8 +60,8 @@ class ByteBpe:
 
     def encode(self, docs: DataFrame) -> DataFrame:
         """Every row with the ``ids`` of its ``text``. A null or empty text has none."""
-        encode = per_block(partial(_shared_encoder, self._share(docs)), "array<int>")
-        return docs.withColumn("ids", encode(utf8("text")))
+        shared = self._share(docs)
+        return docs.withColumn("ids", per_block(lambda: _encoder(**shared.value), "array<int>")(utf8("text")))
 
     def decode(self, rows: DataFrame) -> DataFrame:
         """Every row with the text ``decoded`` from its ``ids``. A null list is empty, and a null id unknown."""
@@ -74,7 +73,7 @@ class ByteBpe:
         shared = self._share(docs)
 
         def prepare() -> Coder:
-            encode, decode = _shared_encoder(shared), _decoder(shared.value["ranks"])
+            encode, decode = _encoder(**shared.value), _decoder(shared.value["ranks"])
             return lambda texts: pa.StructArray.from_arrays([ids := encode(texts), decode(ids)], ["ids", "decoded"])
 
         coded = keyed(docs).withColumn("coded", per_block(prepare, "ids array<int>, decoded string")(utf8("row.text")))
@@ -84,13 +83,6 @@ class ByteBpe:
         return rows.sparkSession.sparkContext.broadcast({"ranks": dict(self.ranks), "pattern": self.pattern})
 
 
-def _shared_encoder(shared: Broadcast) -> Coder:
-    """A worker keeps its copy of a broadcast from task to task, and with it the states built so far."""
-    if "encoder" not in shared.value:
-        shared.value["encoder"] = _encoder(shared.value["ranks"], shared.value["pattern"])
-    return shared.value["encoder"]
-
-
 def _encoder(ranks: Mapping[bytes, int], pattern: str) -> Coder:
     transducer, splitter = MergeTransducer(ranks), regex.compile(pattern)
 
