@@ -19,12 +19,16 @@ from cadastre.llm.queries import read_table
 from cadastre.llm.simhash import drop_near_duplicates
 from cadastre.sinks.scratch import materialize
 
+# Executors keep the off-heap buffers of the largest Arrow batch that they have sent, and later stages need that room.
+ARROW_BATCH_SETTING, ARROW_BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the corpus's labels, and drop the texts that resemble none of them.
 
     That includes null texts and those without a letter. A null label is no reason to drop a text.
     """
+    _use_small_batches(spark)
     return LanguageProfiles.fit(docs).keep_identified(docs)
 
 
@@ -50,6 +54,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ``ids`` of each document, and whether decoding them gives back its text; null is empty."""
+    _use_small_batches(spark)
     return (
         ByteBpe.load()
         .round_trip(docs.select("doc_id", "lang", "source", "text"))
@@ -59,6 +64,11 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     )
 
 
+def _use_small_batches(spark: SparkSession) -> None:
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_SIZE)
+
+
 STAGES = [
     ("language_id", keep_known_languages),
     ("line_dedup", deduplicate_lines),
