@@ -9,6 +9,7 @@ from datetime import date, timedelta
 import pyarrow.parquet as pq
 import pytest
 
+from cadastre.sinks.store import MERGE_AFTER
 from cadastre.sources.snapshot import read_stream
 from cadastre.streaming.executions import ExecutionStates, LoadSessions
 from cadastre.streaming.intake import OrderAudit, PackageIntake
@@ -91,8 +92,9 @@ def test_a_session_runs_across_midnight(spark, tmp_path):
     assert_rows(sessions, [(1, utc(starts[0]), utc(starts[2]), 3), (1, utc(starts[3]), utc(starts[4]), 2)])
 
 
+@pytest.mark.parametrize(("batches", "merge_after"), [(3, 2), (21, MERGE_AFTER)])
 @pytest.mark.parametrize("kind", [ExecutionStates, LoadSessions, HourlyOutcomes, StalledExtracts])
-def test_a_small_late_batch_reads_only_its_own_range(spark, tmp_path, kind):
+def test_a_small_late_batch_reads_only_its_own_range(spark, tmp_path, kind, batches, merge_after):
     def week(number, instance_id=1):
         day = date(2025, 1, 1) + timedelta(weeks=number)
         if kind.source_table == "etl_executions":
@@ -101,11 +103,12 @@ def test_a_small_late_batch_reads_only_its_own_range(spark, tmp_path, kind):
         return log(*lines, run_id=100 * number, instance_id=instance_id)
 
     job = kind(spark, str(tmp_path))
-    job.store.merge_after = 2
-    list(take_in(job, *([row for number in range(first, 21, 3) for row in week(number)] for first in range(3))))
+    job.store.merge_after = merge_after
+    history = ([row for number in range(first, 21, batches) for row in week(number)] for first in range(batches))
+    list(take_in(job, *history))
 
     with ranges_read(job.store) as ranges:
-        job.take_in(table(spark, job.source_table, week(4) + week(4, instance_id=2)), 3)
+        job.take_in(table(spark, job.source_table, week(4) + week(4, instance_id=2)), batches)
     assert (len(ranges), job.result().count()) == (1, 22)
 
 
