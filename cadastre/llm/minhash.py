@@ -11,6 +11,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 UNITS = "start array<int>, end array<int>, digest array<binary>, bands array<array<bigint>>"
+FLANKS = "array<struct<before: array<bigint>, starts: array<int>, after: array<bigint>, ends: array<int>>>"
 
 # Signatures are computed over this many shingles at a time.
 SHINGLES_AT_ONCE = 4096
@@ -102,6 +103,21 @@ def unit_cutter(rules: PassageRules) -> Callable[[bytes], tuple]:
     return cut
 
 
+def flanks(text: bytes, unit_starts: list[int], unit_ends: list[int], reach: int) -> list[tuple]:
+    """For each unit, the hashes of up to ``reach`` words before it and after it, nearest first.
+
+    Each list of hashes is followed by the bytes at which the unit would start or end with none, one or more of them.
+    """
+    hashes, (starts, ends, _) = _word_hashes(text.lower().split()).view(np.int64), _layout(text)
+    firsts, afters = np.searchsorted(starts, unit_starts).tolist(), np.searchsorted(starts, unit_ends).tolist()
+    found = []
+    for first, after in zip(firsts, afters):
+        low, high = max(first - reach, 0), after + reach
+        backwards = hashes[low:first][::-1], starts[low : first + 1][::-1]
+        found.append((*backwards, hashes[after:high], ends[after - 1 : high]))
+    return found
+
+
 def _layout(text: bytes) -> tuple[np.ndarray, np.ndarray, list[int]]:
     """The bytes at which words start and end, and the word numbers at which lines do."""
     data = np.frombuffer(b" " + text + b" ", np.uint8)

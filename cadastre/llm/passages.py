@@ -7,8 +7,8 @@ The earliest occurrence in a cluster stays, and all others are cut out of their
 
 A passage that was pasted into the middle of a long paragraph leaves that paragraph dissimilar to
 all others. So texts are also cut into overlapping *stretches* of ``min_words`` words, at places that
-their content decides. Equal stretches form clusters too. Of a pasted passage this removes all but
-at most ``sure_words - min_words`` words at either end.
+their content decides. Equal stretches form clusters too. A verbatim repeat is then followed in both
+directions for as long as it agrees with its earliest occurrence, so that a pasted passage goes whole.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from cadastre.llm.documents import DOC, annotate, doc_key
 from cadastre.llm.expressions import covered, merged, or_no_spans, replace_spans, span, utf8
 from cadastre.llm.jaccard_links import verified_links
 from cadastre.llm.minhash import UNITS, PassageRules, shingle_set, unit_cutter
+from cadastre.llm.passage_ends import clear_of_earliest, grown, outermost
 from cadastre.operators.graphs import connected_components
 from cadastre.operators.skew import MAY_MATCH, attach, join_few, sifted
 from cadastre.sinks.scratch import materialize
@@ -38,7 +39,8 @@ def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules
     :mod:`cadastre.llm.documents` for order, repeated rows and other columns.
     """
     units = _units(docs, rules)
-    findings = materialize(_later_occurrences(units, _similar_paragraphs(docs, units, rules)))
+    repeats = materialize(_later_occurrences(units, _similar_paragraphs(docs, units, rules)))
+    findings = materialize(_to_their_ends(docs, repeats, rules))
     removed = or_no_spans("spans")
 
     def results(text: Column) -> dict[str, Column]:
@@ -97,7 +99,10 @@ def _similar_paragraphs(docs: DataFrame, units: DataFrame, rules: PassageRules)
 
 
 def _later_occurrences(units: DataFrame, similar: DataFrame) -> DataFrame:
-    """Each ``doc`` with the merged ``spans`` of its units that are not the earliest of their cluster."""
+    """Each ``doc`` with the merged ``spans`` of its units that are not the earliest of their cluster.
+
+    ``matches`` are the outermost of those that equal the earliest one word for word.
+    """
     # Nearly all units are unique. A count by a short hash finds the others, and only they are shuffled whole.
     coded = units.drop("bands").withColumn("code", F.xxhash64("digest"))
     linked = similar.select(F.explode(F.array(F.xxhash64("digest"), F.xxhash64("cluster"))).alias("code"))
@@ -105,11 +110,12 @@ def _later_occurrences(units: DataFrame, similar: DataFrame) -> DataFrame:
     clustered = materialize(
         join_few(coded, repeated, ["code"], "left_semi")
         .join(similar, "digest", "left")
-        .select(DOC, "start", "end", F.coalesce("cluster", "digest").alias("cluster"))
+        .select(DOC, "start", "end", "code", F.coalesce("cluster", "digest").alias("cluster"))
     )
-    earliest = clustered.groupBy("cluster").agg(F.min(_place()).alias("earliest"))
-    # A later occurrence in the same text may overlap the earliest one, which has to stay whole.
-    start = F.greatest("start", F.when(F.col(DOC) == F.col("earliest.doc"), F.col("earliest.end")))
+    first = F.min(F.struct(_place().alias("earliest"), F.col("code").alias("earliest_code")))
+    earliest = clustered.groupBy("cluster").agg(first.alias("first")).select("cluster", "first.*")
+    start = clear_of_earliest(F.col("start"))
+    match = F.when(F.col("code") == F.col("earliest_code"), F.struct("start", "end", "earliest"))
     return (
         attach(clustered, earliest, ["cluster"])
         .where(start < F.col("end"))
@@ -117,5 +123,20 @@ def _later_occurrences(units: DataFrame, similar: DataFrame) -> DataFrame:
         .agg(
             merged(F.collect_set(span(start, F.col("end")))).alias("spans"),
             F.sort_array(F.collect_set("earliest.doc.doc_id")).alias("kept_in"),
+            outermost(F.collect_set(match)).alias("matches"),
+        )
+    )
+
+
+def _to_their_ends(docs: DataFrame, repeats: DataFrame, rules: PassageRules) -> DataFrame:
+    """The repeats with their ``spans`` grown. Any ``sure_words`` words hold a stretch, which bounds the way."""
+    ends = grown(docs, repeats.select(DOC, F.inline("matches")), rules.sure_words - rules.min_words)
+    return (
+        repeats.drop("matches")
+        .unionByName(ends.select(DOC, F.array("span").alias("spans")), allowMissingColumns=True)
+        .groupBy(DOC)
+        .agg(
+            merged(F.flatten(F.collect_list("spans"))).alias("spans"),
+            F.first("kept_in", ignorenulls=True).alias("kept_in"),
         )
     )

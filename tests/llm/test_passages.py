@@ -10,8 +10,8 @@ from cadastre.llm.jaccard_links import verified_links
 from cadastre.llm.minhash import Banding, PassageRules, unit_cutter
 from cadastre.llm.passages import remove_repeated_passages
 from tests.brute_force.graphs import components
-from tests.llm.corpora import ODD_ROWS, SHARED, assert_clashes_kept, corpus, prose
-from tests.support import tuples
+from tests.llm.corpora import ODD_ROWS, SHARED, assert_clashes_kept, corpus, in_lines, prose
+from tests.support import assert_rows, tuples
 
 
 def edited(words, *places):
@@ -72,7 +72,7 @@ def test_planted_passages_go_and_clean_and_odd_rows_stay(spark):
     assert found[10]["text"] == hosts[10]
     for doc_id in range(11, 30):
         gone = " ".join(hosts[doc_id][span["start"] : span["end"]] for span in found[doc_id]["removed"]).split()
-        assert len(gone) >= 25 and set(gone) <= set(pasted) and found[doc_id]["kept_in"] == [10]
+        assert gone == pasted and found[doc_id]["kept_in"] == [10]
     assert 25 <= len(found[7]["text"].split()) < 75
     odd = [(doc_id, "" if (doc_id, text) == (903, SHARED) else text and text.strip()) for doc_id, text in ODD_ROWS]
     left = [(doc_id, text and text.strip()) for doc_id, text in tuples(result, "doc_id", "text") if doc_id in dict(odd)]
@@ -80,5 +80,24 @@ def test_planted_passages_go_and_clean_and_odd_rows_stay(spark):
     assert_clashes_kept(result)
 
 
+def test_a_pasted_passage_goes_from_its_first_word_to_its_last(spark):
+    rows, expected = [], []
+    for length in (50, 51, 64, 77, 130, 2000):
+        passage = [f"é{word}" for word in prose(f"passage {length}", length)]
+        original, respelled = " ".join(passage), in_lines(passage, 7).replace("w", "W").replace(" ", " \t")
+        fillers = (" ".join(prose(f"filler {length} {number}", 40)) for number in range(9))
+        texts = [f"{next(fillers)} {original} {next(fillers)}", f"{next(fillers)} @ {next(fillers)}"]
+        texts += [f"@ {next(fillers)}", f"{next(fillers)} @", "@", f"{next(fillers)} @ {next(fillers)} @"]
+        for doc_id, text in enumerate(texts, start=10 * length):
+            rows.append((doc_id, text.replace("@", respelled)))
+            expected.append((doc_id, text.replace("@", "")))
+    twice = " ".join(prose("twice", 60))
+    rows.append((1, f"one {twice} two {twice} three"))
+    expected.append((1, f"one {twice} two  three"))
+
+    result = remove_repeated_passages(corpus(spark, rows + rows[:2]))
+    assert_rows(result, expected + expected[:2], "doc_id", "text")
+
+
 def test_an_empty_corpus(spark):
     assert remove_repeated_passages(corpus(spark, [])).isEmpty()
