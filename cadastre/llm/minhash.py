@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import pairwise
 from math import ceil, log
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 UNITS = "start array<int>, end array<int>, digest array<binary>, bands array<array<bigint>>"
 FLANKS = "array<struct<before: array<bigint>, starts: array<int>, after: array<bigint>, ends: array<int>>>"
 
-# Signatures are computed over this many shingles at a time.
-SHINGLES_AT_ONCE = 4096
+# The least hash is sought in this many windows at a time.
+WINDOWS_AT_ONCE = 4096
 
 # An odd multiplier with well-spread bits: 2^64 divided by the golden ratio.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -74,33 +76,35 @@ def shingle_set(text: bytes, shingle_words: int) -> np.ndarray:
     return np.unique(_run_hashes(_word_hashes(text.lower().split()), shingle_words)).view(np.int64)
 
 
-def unit_cutter(rules: PassageRules) -> Callable[[bytes], tuple]:
-    """A function from a text to the byte offsets and digests of its units, paragraphs first, and their bands."""
-    banding = rules.banding()
-    seeds = _scramble(np.arange(1, 2 * banding.bands * banding.rows + 1, dtype=np.uint64)) | np.uint64(1)
-    permutations, key_weights = seeds[::2].astype(np.uint32)[:, None], seeds[1::2]
-
-    def signature(shingles: np.ndarray) -> np.ndarray:
-        minima = (permutations * shingles[:SHINGLES_AT_ONCE]).min(axis=1)
-        for start in range(SHINGLES_AT_ONCE, len(shingles), SHINGLES_AT_ONCE):
-            np.minimum(minima, (permutations * shingles[start : start + SHINGLES_AT_ONCE]).min(axis=1), out=minima)
-        return minima
-
-    def cut(text: bytes) -> tuple:
-        words = text.lower().split()
-        if len(words) < rules.min_words:
-            return [], [], [], []
-        hashes, (starts, ends, line_bounds) = _word_hashes(words), _layout(text)
-        shingles = _run_hashes(hashes, rules.shingle_words).astype(np.uint32)
-        paragraphs = [(a, b) for a, b in zip(line_bounds, line_bounds[1:]) if b - a >= rules.min_words]
-        signatures = np.array([signature(shingles[a : b - rules.shingle_words + 1]) for a, b in paragraphs], np.uint64)
-        bands = (signatures.reshape(-1, len(key_weights)) * key_weights).reshape(-1, banding.bands, banding.rows)
-        units = list(dict.fromkeys(paragraphs + [(a, a + rules.min_words) for a in _anchors(hashes, rules)]))
-        first, after = np.array(units).T
-        digests = [xxh3_128_digest(b" ".join(words[a:b])) for a, b in units]
-        return starts[first], ends[after - 1], digests, list(bands.sum(axis=2).view(np.int64))
-
-    return cut
+def cut_units(texts: pa.Array, rules: PassageRules) -> pa.StructArray:
+    """For each binary text the byte offsets and digests of its units, paragraphs first, and those paragraphs' bands.
+
+    The texts are laid end to end, so that each step is taken once for all of them.
+    """
+    joined = b"\n".join(texts.to_pylist())
+    words, (starts, ends, line_bounds) = joined.lower().split(), _layout(joined)
+    origins = np.append(0, np.cumsum(pc.binary_length(texts).to_numpy() + 1))
+    hashes, text_bounds = _word_hashes(words), np.searchsorted(starts, origins)
+
+    paragraphs = np.column_stack([line_bounds[:-1], line_bounds[1:]])[np.diff(line_bounds) >= rules.min_words]
+    anchors = _anchors(hashes, text_bounds, rules)
+    anchors = anchors[~np.isin(anchors, paragraphs[paragraphs[:, 1] - paragraphs[:, 0] == rules.min_words, 0])]
+    units = np.concatenate([paragraphs, np.column_stack([anchors, anchors + rules.min_words])])
+    owners = np.searchsorted(text_bounds, units[:, 0], "right") - 1
+    order = np.argsort(owners, kind="stable")
+    (first, after), owner = units[order].T, owners[order]
+    digests = [xxh3_128_digest(b" ".join(words[a:b])) for a, b in zip(first.tolist(), after.tolist())]
+
+    def per_text(owner: np.ndarray, values: pa.Array) -> pa.ListArray:
+        return pa.ListArray.from_arrays(np.searchsorted(owner, np.arange(len(texts) + 1)), values)
+
+    columns = {
+        "start": per_text(owner, pa.array(starts[first] - origins[owner], pa.int32())),
+        "end": per_text(owner, pa.array(ends[after - 1] - origins[owner], pa.int32())),
+        "digest": per_text(owner, pa.array(digests, pa.binary())),
+        "bands": per_text(owners[: len(paragraphs)], _bands(hashes, paragraphs, rules)),
+    }
+    return pa.StructArray.from_arrays(list(columns.values()), list(columns))
 
 
 def flanks(text: bytes, unit_starts: list[int], unit_ends: list[int], reach: int) -> list[tuple]:
@@ -118,26 +122,48 @@ def flanks(text: bytes, unit_starts: list[int], unit_ends: list[int], reach: int
     return found
 
 
-def _layout(text: bytes) -> tuple[np.ndarray, np.ndarray, list[int]]:
+def _layout(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The bytes at which words start and end, and the word numbers at which lines do."""
     data = np.frombuffer(b" " + text + b" ", np.uint8)
     is_space = (data == ord(" ")) | ((data >= ord("\t")) & (data <= ord("\r")))
     starts, ends = np.flatnonzero(is_space[1:] != is_space[:-1]).astype(np.int32).reshape(-1, 2).T
-    return starts, ends, [0, *np.searchsorted(starts, np.flatnonzero(data == ord("\n"))).tolist(), len(starts)]
+    return starts, ends, np.r_[0, np.searchsorted(starts, np.flatnonzero(data == ord("\n"))), len(starts)]
+
+
+def _bands(word_hashes: np.ndarray, paragraphs: np.ndarray, rules: PassageRules) -> pa.ListArray:
+    """The keys of the bands of each paragraph, which is given by its first word and the one after its last."""
+    banding = rules.banding()
+    seeds = _scramble(np.arange(1, 2 * banding.bands * banding.rows + 1, dtype=np.uint64)) | np.uint64(1)
+    permutations, key_weights = seeds[::2].astype(np.uint32), seeds[1::2]
+    shingles = np.pad(_run_hashes(word_hashes, rules.shingle_words).astype(np.uint32), (0, 1))
+    # Every other range between these bounds holds the shingles of a paragraph.
+    bounds = (paragraphs - [0, rules.shingle_words - 1]).ravel()
+    signatures = np.column_stack([np.minimum.reduceat(shingles * factor, bounds)[::2] for factor in permutations])
+    keys = (signatures * key_weights).reshape(-1, banding.rows).sum(axis=1).view(np.int64)
+    return pa.ListArray.from_arrays(np.arange(len(paragraphs) + 1) * banding.bands, keys)
 
 
-def _anchors(word_hashes: np.ndarray, rules: PassageRules) -> list[int]:
+def _anchors(word_hashes: np.ndarray, text_bounds: np.ndarray, rules: PassageRules) -> np.ndarray:
     """Where stretches begin: within any ``sure_words`` words, at the run of ``min_words`` with the least hash.
 
     The choice depends on those words alone, so all copies of a passage make the same one. See
     Schleimer, Wilkerson and Aiken, "Winnowing" (SIGMOD 2003).
     """
-    runs = _run_hashes(word_hashes, rules.min_words)
-    windows = sliding_window_view(runs, min(rules.sure_words - rules.min_words + 1, len(runs)))
-    chosen = np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
+    runs, choices = _run_hashes(word_hashes, rules.min_words), rules.sure_words - rules.min_words + 1
+    windows = sliding_window_view(np.pad(runs, (0, choices)), choices)
+    parts = (windows[start : start + WINDOWS_AT_ONCE] for start in range(0, len(windows), WINDOWS_AT_ONCE))
+    least = np.concatenate([part.argmin(axis=1) for part in parts]) + np.arange(len(windows))
+    is_chosen = np.zeros(len(runs), bool)
+    for first, after in pairwise(text_bounds.tolist()):
+        if after - first >= rules.sure_words:
+            is_chosen[least[first : after - rules.sure_words + 1]] = True
+        elif after - first >= rules.min_words:
+            is_chosen[first + runs[first : after - rules.min_words + 1].argmin()] = True
+    chosen = np.flatnonzero(is_chosen)
     # A text that loops would have an equal stretch at every turn; those that cover it are enough.
-    is_new = (np.diff(runs[chosen]) != 0) | (np.diff(chosen // ceil(rules.min_words / 2)) != 0)
-    return chosen[np.append(True, is_new)].tolist()
+    within = chosen - text_bounds[np.searchsorted(text_bounds, chosen, "right") - 1]
+    is_repeat = (np.diff(runs[chosen]) == 0) & (np.diff(chosen - within % ceil(rules.min_words / 2)) == 0)
+    return np.delete(chosen, np.flatnonzero(is_repeat) + 1)
 
 
 def _word_hashes(words: list[bytes]) -> np.ndarray:

@@ -19,11 +19,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadastre.functions.evaluation import let
-from cadastre.llm.batches import per_value
+from cadastre.llm.batches import per_block, per_value
 from cadastre.llm.documents import DOC, annotate, doc_key
 from cadastre.llm.expressions import covered, merged, or_no_spans, replace_spans, span, utf8
 from cadastre.llm.jaccard_links import verified_links
-from cadastre.llm.minhash import UNITS, PassageRules, shingle_set, unit_cutter
+from cadastre.llm.minhash import UNITS, PassageRules, cut_units, shingle_set
 from cadastre.llm.passage_ends import clear_of_earliest, grown, outermost
 from cadastre.operators.graphs import connected_components
 from cadastre.operators.skew import MAY_MATCH, attach, join_few, sifted
@@ -60,8 +60,8 @@ def _place() -> Column:
 
 def _units(docs: DataFrame, rules: PassageRules) -> DataFrame:
     """All paragraphs and stretches: ``doc``, ``start``, ``end``, ``digest``, and for paragraphs their ``bands``."""
-    cut = docs.select(doc_key(), per_value(partial(unit_cutter, rules), UNITS)(utf8("text")).alias("units"))
-    columns = cut.select(DOC, "units.*")
+    cut = per_block(lambda: partial(cut_units, rules=rules), UNITS)
+    columns = docs.select(doc_key(), cut(utf8("text")).alias("units")).select(DOC, "units.*")
     return materialize(columns.select(DOC, F.inline(F.arrays_zip("start", "end", "digest", "bands"))))
 
 

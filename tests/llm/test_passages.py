@@ -3,11 +3,12 @@
 import random
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from cadastre.llm.jaccard_links import verified_links
-from cadastre.llm.minhash import Banding, PassageRules, unit_cutter
+from cadastre.llm.minhash import Banding, PassageRules, cut_units
 from cadastre.llm.passages import remove_repeated_passages
 from tests.brute_force.graphs import components
 from tests.llm.corpora import ODD_ROWS, SHARED, assert_clashes_kept, corpus, in_lines, prose
@@ -25,13 +26,20 @@ def test_bands_are_tuned_for_the_recall_that_they_then_have():
         PassageRules(max_hashes=2)
 
     def bands(words):
-        return set(cut(" ".join(words).encode())[3][0])
+        return set(cut_units(pa.array([" ".join(words).encode()]), rules)[0]["bands"][0].as_py())
 
     # One edit among 49 words leaves 40 of 50 shingles in common.
-    cut, paragraphs = unit_cutter(rules), [prose(seed, 49) for seed in range(2000)]
+    paragraphs = [prose(seed, 49) for seed in range(2000)]
     assert sum(bool(bands(words) & bands(edited(words, 20))) for words in paragraphs) >= 1990
 
 
+def test_the_units_of_a_text_do_not_depend_on_its_neighbours():
+    texts = [in_lines(prose(count, count), 25 + count % 3) for count in range(80)] + ["loop " * 90] * 2
+    texts = pa.array([(text or "").encode() for text in texts + [text for _, text in ODD_ROWS]])
+    alone = [cut_units(texts[place : place + 1], PassageRules())[0].as_py() for place in range(len(texts))]
+    assert cut_units(texts, PassageRules()).to_pylist() == alone
+
+
 @pytest.mark.parametrize("group_size", [256, 4], ids=["one group", "oversized bucket"])
 def test_links_connect_exactly_the_similar_sets(spark, group_size):
     chance, sets = random.Random(1), {}
