@@ -11,13 +11,15 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadastre.llm import quality, warc
+from cadastre.llm import fill_in_middle, quality, sharding, warc
 from cadastre.llm.byte_bpe import ByteBpe
 from cadastre.llm.context_tree import ContextTree
 from cadastre.llm.decontamination import contamination
 from cadastre.llm.documents import DOC
+from cadastre.llm.expressions import utf8
 from cadastre.llm.language_id import LanguageProfiles
 from cadastre.llm.line_windows import remove_repeated_lines
+from cadastre.llm.merkle_manifest import MerkleManifest
 from cadastre.llm.passages import remove_repeated_passages
 from cadastre.llm.positional_index import PositionalIndex
 from cadastre.llm.simhash import near_duplicate_groups
@@ -117,6 +119,33 @@ def byte_bpe_round_trip(spark: SparkSession, folder: str, rank_file: str | None
     )
 
 
+def fill_in_middle_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document is cut for filling in its middle, with digests of the example and of the text restored."""
+    examples = fill_in_middle.round_trip(read_table(spark, folder, "documents").select("doc_id", "text"))
+    cuts = F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars"
+    return examples.select("doc_id", *cuts, "output_sha256", "restored_sha256")
+
+
+def document_proofs(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write the Merkle manifest of the documents, and return the proof that ties each to its root."""
+    docs = read_table(spark, folder, "documents")
+    return MerkleManifest.build(docs, output or scratch.new_folder(spark, "manifest")).proofs().drop("note")
+
+
+def shuffled_shards(spark: SparkSession, folder: str, output: str | None = None, shards: int = 40) -> DataFrame:
+    """Shuffle the documents into shards of equal counts, and describe each as read back from its shard."""
+    docs = read_table(spark, folder, "documents")
+    return sharding.write_shards(docs, output or scratch.new_folder(spark, "shards"), shards).select(
+        "doc_id",
+        sharding.record_size(F.col("text")).alias("size"),
+        F.crc32(utf8("text")).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Folds are drawn by a checksum of the id, so they are the same in every run. A null id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)

@@ -71,5 +71,31 @@ SELECT doc_id, len(words) AS n_words,
 FROM texts LEFT JOIN repeats USING (doc_id)
 """
 
+FILL_IN_MIDDLE_DIGESTS = r"""
+WITH drawn AS (
+  SELECT doc_id, coalesce(text, '') AS whole, regexp_extract_all(whole, '[^\n]*\n|[^\n]+') AS lines, len(lines) AS n,
+         [('0x' || sha256('7:' || doc_id)[i + 1:i + 8])::BIGINT FOR i IN [0, 8, 16, 24]] AS h
+  FROM documents
+), parts AS (
+  SELECT doc_id, whole, n, least(h[1] % (n + 1), h[2] % (n + 1)) AS a, greatest(h[1] % (n + 1), h[2] % (n + 1)) AS b,
+         coalesce(array_to_string(lines[1:a], ''), '') AS head,
+         coalesce(array_to_string(lines[a + 1:b], ''), '') AS middle,
+         coalesce(array_to_string(lines[b + 1:n], ''), '') AS tail,
+         if(whole = '' OR regexp_matches(whole, '<[PSM]>'), 'plain', if(h[4] % 100 < 50, 'spm', 'psm')) AS form
+  FROM drawn
+)
+SELECT doc_id, n, form,
+       if(form = 'plain', NULL, length(head)) AS prefix_chars, if(form = 'plain', NULL, length(middle)) AS middle_chars,
+       sha256(CASE form WHEN 'psm' THEN '<P>' || head || '<S>' || tail || '<M>' || middle
+                        WHEN 'spm' THEN '<S>' || tail || '<P>' || head || '<M>' || middle
+                        ELSE whole END) AS output_sha256,
+       sha256(whole) AS restored_sha256
+FROM parts
+"""
+
 # The statements that give the whole result of a query, by the query's name.
-STATEMENTS = {"benchmark_contamination": BENCHMARK_CONTAMINATION, "warc_round_trip": ARCHIVED_PAGES}
+STATEMENTS = {
+    "benchmark_contamination": BENCHMARK_CONTAMINATION,
+    "warc_round_trip": ARCHIVED_PAGES,
+    "fill_in_middle_round_trip": FILL_IN_MIDDLE_DIGESTS,
+}
