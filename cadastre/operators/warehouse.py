@@ -11,7 +11,7 @@ from cadastre.functions.evaluation import evaluated_once
 from cadastre.functions.json_records import integer_field, json_record, string_field, string_list_field
 from cadastre.functions.numbers import two_places
 from cadastre.functions.text import folded, is_one_of
-from cadastre.operators.skew import OrderedGroups, attach
+from cadastre.operators.skew import OrderedGroups, look_up_where
 
 # The feeds and the statuses of the staging buffer.
 CUSTOMER_FEED = "customer"
@@ -19,7 +19,8 @@ ORDER_UPDATE_FEED = "order_update"
 NEW = "New"
 PROCESSED = "Processed"
 
-# The column widths of the customer table.
+# The columns of the customer table, and their widths.
+CUSTOMER_FIELDS = ["buffer_id", "first_name", "last_name", "email"]
 NAME_LENGTH = 100
 EMAIL_LENGTH = 255
 
@@ -123,11 +124,10 @@ def mark_processed(buffer: DataFrame, feed: str | None = None) -> DataFrame:
     return buffer.withColumn("status", F.when(in_batch, PROCESSED).otherwise(F.col("status")))
 
 
-def screen_customers(buffer: DataFrame, customers: DataFrame) -> DataFrame:
-    """Each new customer record with the first ``reject_reason`` that applies; null if it is fine.
+def customer_candidates(buffer: DataFrame) -> DataFrame:
+    """The customer records that are processed or else new (``is_new``), with their folded email as ``address``.
 
-    The reasons are "bad_json", "missing_name", "too_long" and "duplicate_email". An email belongs
-    to an existing customer or a processed record, or else to the first new record that is sound.
+    ``flaw`` is the first of "bad_json", "missing_name" and "too_long" that applies; null if the record is sound.
     """
     too_long = (F.greatest(F.length("first_name"), F.length("last_name")) > NAME_LENGTH) | (
         F.length("email") > EMAIL_LENGTH
@@ -137,25 +137,33 @@ def screen_customers(buffer: DataFrame, customers: DataFrame) -> DataFrame:
         .when(F.col("first_name").isNull() | F.col("last_name").isNull(), "missing_name")
         .when(too_long, "too_long")
     )
-    records = _customer_records(buffer).withColumns({"flaw": flaw, "address": folded("email")})
-    claims = records.where(has_status(NEW, PROCESSED)).select(
-        "address",
-        has_status(PROCESSED).alias("is_taken"),
-        F.when(F.col("flaw").isNull(), F.col("buffer_id")).alias("claim"),
+    return _customer_records(buffer.where(has_status(NEW, PROCESSED))).select(
+        *CUSTOMER_FIELDS, has_status(NEW).alias("is_new"), folded("email").alias("address"), flaw.alias("flaw")
     )
+
+
+def claims_address() -> Column:
+    """Whether a candidate asks for an address that may be taken; never null."""
+    return F.col("is_new") & F.isnull("flaw") & F.isnotnull("address")
+
+
+def screen_customers(candidates: DataFrame, taken: DataFrame) -> DataFrame:
+    """Each new candidate with its flaw or "duplicate_email" as its ``reject_reason``; null if it is fine.
+
+    An ``address`` is among those ``taken``, or belongs to a processed record, or else to the first new one that
+    claims it. Records without a claim, such as the many without an email, skip the join.
+    """
+    holders = candidates.where(claims_address() | (~F.col("is_new") & F.isnotnull("address")))
     owners = (
-        claims.union(customers.select(folded("email"), F.lit(True), F.lit(None)))
+        holders.select("address", (~F.col("is_new")).alias("is_taken"), "buffer_id")
+        .union(taken.select("address", F.lit(True), F.lit(None)))
         .groupBy("address")
-        .agg(F.bool_or("is_taken").alias("is_taken"), F.min("claim").alias("first_claim"))
+        .agg(F.bool_or("is_taken").alias("is_taken"), F.min("buffer_id").alias("first_claim"))
     )
     is_duplicate = F.col("is_taken") | (F.col("first_claim") < F.col("buffer_id"))
-    return attach(records.where(has_status(NEW)), owners, ["address"], "left").select(
-        "buffer_id",
-        "first_name",
-        "last_name",
-        "email",
-        F.coalesce("flaw", F.when(is_duplicate, "duplicate_email")).alias("reject_reason"),
-    )
+    reason = F.coalesce("flaw", F.when(is_duplicate, "duplicate_email"))
+    screened = look_up_where(candidates.where("is_new"), claims_address(), owners.hint("rebalance"), ["address"])
+    return screened.select(*CUSTOMER_FIELDS, reason.alias("reject_reason"))
 
 
 def customer_changes(buffer: DataFrame) -> DataFrame:

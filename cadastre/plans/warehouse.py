@@ -3,39 +3,49 @@
 All that a load writes becomes visible at once, together with a fingerprint of its input rows. An input
 that has been loaded is skipped, and any other gets the next number. A stopped load can therefore
 simply be started again, and new input is never mistaken for it. Inputs are never changed.
+
+What a load has to know of earlier ones is stored by the key that it asks for, so its cost follows its own
+size and not the length of the history.
 """
 
 from __future__ import annotations
 
 import hashlib
-from functools import reduce
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from cadastre.functions.text import folded
 from cadastre.operators import warehouse
+from cadastre.operators.skew import attach
 from cadastre.operators.warehouse import CUSTOMER_FEED, NEW, PROCESSED, has_status
 from cadastre.sinks.scratch import materialize
-from cadastre.sinks.store import BATCH, Store, Table, Writer
+from cadastre.sinks.store import Store, Table, Writer
 from cadastre.sources.schemas import TABLES
 
 BUFFER = Table("staging_buffer", TABLES["staging_buffer"])
 
 
-def _identity(*inputs: DataFrame, occasion: str = "") -> str:
-    """A fingerprint of the inputs' rows, whatever their order and partitioning."""
+def _summary(rows: DataFrame) -> list[Column]:
+    """Aggregates that tell sets of rows apart, whatever their order and partitioning."""
+    # The hash skips nulls, so their places are hashed too.
+    row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
+    return [F.count("*").alias("rows"), F.bit_xor(row_hash).alias("xor"), F.sum(F.shiftright(row_hash, 40)).alias("sum")]
+
 
-    def summary(place: int, rows: DataFrame) -> DataFrame:
-        # The hash skips nulls, so their places are hashed too.
-        row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
-        return rows.agg(F.lit(place), F.count("*"), F.bit_xor(row_hash), F.sum(F.shiftright(row_hash, 40)))
+def _fingerprint(summary: Iterable[int | None], occasion: str = "") -> str:
+    return hashlib.sha256(repr((occasion, *summary)).encode()).hexdigest()
 
-    summaries = reduce(DataFrame.union, (summary(place, rows) for place, rows in enumerate(inputs)))
-    return hashlib.sha256(repr((occasion, sorted(map(tuple, summaries.collect())))).encode()).hexdigest()
 
+def _identity(rows: DataFrame, occasion: str = "") -> str:
+    return _fingerprint(rows.agg(*_summary(rows)).first(), occasion)
 
-def _buffer_after(store: Store, load_no: int) -> DataFrame:
-    return store.read_with_batch(BUFFER).where(F.col(BATCH) == load_no).drop(BATCH)
+
+def _stored_with_identity(rows: DataFrame) -> tuple[DataFrame, str]:
+    """The rows as a scratch table, and their identity, which is gathered while they are written."""
+    summary = Observation()
+    return materialize(rows.observe(summary, *_summary(rows))), _fingerprint(summary.get.values())
 
 
 class BufferLoads:
@@ -65,7 +75,7 @@ class BufferLoads:
             )
             write(self.IMPORT_LOG, entry.withColumns({"load_no": F.lit(load_no), "source": F.lit(self.SOURCE)}))
 
-        return _buffer_after(self.store, self.store.commit_once(_identity(buffer, occasion=occasion), fill))
+        return self.store.read_batch(BUFFER, self.store.commit_once(_identity(buffer, occasion), fill))
 
     def import_log(self) -> DataFrame:
         """Per load: the rows that it imported, and the processed and other rows that it left."""
@@ -78,24 +88,35 @@ class CustomerLoads:
     CUSTOMERS = Table("customers", "buffer_id bigint, first_name string, last_name string, email string")
     REJECTS = Table("rejects", f"{CUSTOMERS.schema}, reject_reason string")
 
+    # The indexes that keep records from being screened twice and the customers' folded emails unique.
+    SCREENED_IDS = Table("screened_ids", "buffer_id bigint", hashed_by=["buffer_id"])
+    ADDRESSES = Table("addresses", "address string", hashed_by=["address"])
+
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self.store = Store(spark, root, BUFFER, self.CUSTOMERS, self.REJECTS)
+        self.store = Store(spark, root, BUFFER, self.CUSTOMERS, self.REJECTS, self.SCREENED_IDS, self.ADDRESSES)
 
     def load(self, buffer: DataFrame) -> DataFrame:
         """Screen the new records and return the buffer with all of them marked as processed.
 
-        A record that an earlier load has screened counts as processed even in a stale buffer.
+        A record that an earlier load has screened counts as processed even in a stale buffer. Of earlier loads,
+        only those parts of the two indexes are opened into which the new records' ids and emails fall.
         """
 
         def fill(_load_no: int, write: Writer) -> None:
-            earlier = self.screened().select("buffer_id", F.lit(PROCESSED).alias("known"))
-            current = buffer.join(earlier, "buffer_id", "left").withColumn("status", F.coalesce("known", "status"))
-            screened = materialize(warehouse.screen_customers(current, self.customers()))
-            write(self.CUSTOMERS, screened.where(F.col("reject_reason").isNull()))
+            candidates = materialize(warehouse.customer_candidates(buffer))
+            seen = self.store.read(self.SCREENED_IDS, among=candidates.where("is_new").select("buffer_id"))
+            claims = candidates.where(warehouse.claims_address()).select("address")
+            current = candidates.join(seen.withColumn("is_seen", F.lit(True)), "buffer_id", "left")
+            current = current.withColumn("is_new", F.col("is_new") & F.isnull("is_seen"))
+            screened = materialize(warehouse.screen_customers(current, self.store.read(self.ADDRESSES, among=claims)))
+
+            accepted = write(self.CUSTOMERS, screened.where(F.col("reject_reason").isNull()))
+            write(self.ADDRESSES, accepted.select(folded("email").alias("address")).dropna())
             write(self.REJECTS, screened.where(F.col("reject_reason").isNotNull()))
+            write(self.SCREENED_IDS, screened)
             write(BUFFER, warehouse.mark_processed(buffer, CUSTOMER_FEED))
 
-        return _buffer_after(self.store, self.store.commit_once(_identity(buffer), fill))
+        return self.store.read_batch(BUFFER, self.store.commit_once(_identity(buffer), fill))
 
     def customers(self) -> DataFrame:
         return self.store.read(self.CUSTOMERS)
@@ -109,7 +130,9 @@ class CustomerDimension:
     """Keeps every version of every customer, with the period in which it was valid."""
 
     CHANGES = Table(
-        "changes", "buffer_id bigint, customer_id bigint, load_date timestamp_ntz, full_name string, email string"
+        "changes",
+        "buffer_id bigint, customer_id bigint, load_date timestamp_ntz, full_name string, email string",
+        hashed_by=["customer_id"],
     )
     VERSIONS = Table(
         "versions",
@@ -125,16 +148,18 @@ class CustomerDimension:
         """Merge the customer records among these buffer rows; those merged before change nothing.
 
         Only the customers with a fresh record are versioned anew. That is done from all their
-        records, because a late one can split a version that repeated records had confirmed.
+        records, because a late one can split a version that repeated records had confirmed. The
+        records are stored by customer, so only the parts that hold these customers are opened.
         """
+        offered, identity = _stored_with_identity(warehouse.customer_changes(buffer))
 
         def fill(_load_no: int, write: Writer) -> None:
-            offered = warehouse.customer_changes(buffer)
-            fresh = write(self.CHANGES, offered.join(self.store.read(self.CHANGES), "buffer_id", "left_anti"))
-            earlier = self.store.read(self.CHANGES, among=fresh.select("customer_id"))
-            write(self.VERSIONS, warehouse.customer_versions(earlier.unionByName(fresh)))
+            earlier = self.store.read(self.CHANGES, among=offered.select("customer_id"))
+            fresh = write(self.CHANGES, materialize(offered.join(earlier, "buffer_id", "left_anti")))
+            revised = attach(earlier, fresh.select("customer_id").distinct(), ["customer_id"], "left_semi")
+            write(self.VERSIONS, warehouse.customer_versions(revised.unionByName(fresh)))
 
-        self.store.commit_once(_identity(buffer), fill)
+        self.store.commit_once(identity, fill)
 
     def versions(self) -> DataFrame:
         return self.store.read(self.VERSIONS)
@@ -155,13 +180,13 @@ class SalesFacts:
 
     def load(self, orders: DataFrame, lines: DataFrame, customers: DataFrame) -> None:
         """Of the facts loaded so far, only the months of the offered ones are read."""
-        offered = materialize(warehouse.sales_facts(orders, lines, customers).drop("full_name"))
+        offered, identity = _stored_with_identity(warehouse.sales_facts(orders, lines, customers).drop("full_name"))
 
         def fill(load_no: int, write: Writer) -> None:
             fresh = warehouse.unloaded_facts(offered, self.store.read_near(self.FACTS, offered))
             write(self.FACTS, fresh.withColumn("load_no", F.lit(load_no)))
 
-        self.store.commit_once(_identity(offered), fill)
+        self.store.commit_once(identity, fill)
 
     def facts(self) -> DataFrame:
         return self.store.read(self.FACTS)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cadastre.operators.skew import attach
-from cadastre.sinks import filesystem, reports
+from cadastre.sinks import filesystem, key_index, reports
 from cadastre.sources.snapshot import empty_table
 
 BATCH = "batch"
@@ -39,6 +39,7 @@ class Table:
         split_by: columns with few values, each of which gets a folder of its own.
         ranges: SQL for a non-null integer that puts rows into folders, such as the week of a time.
             In a keyed table it must follow from the key.
+        hashed_by: in place of ranges, the columns by which rows are looked up (:mod:`cadastre.sinks.key_index`).
     """
 
     name: str
@@ -46,6 +47,7 @@ class Table:
     key: Sequence[str] = ()
     split_by: Sequence[str] = ()
     ranges: str | None = None
+    hashed_by: Sequence[str] = ()
 
     def stored_schema(self) -> StructType:
         """The table's columns and the number of the batch that wrote each row."""
@@ -102,8 +104,8 @@ class Store:
     def read(self, table: Table, among: DataFrame | None = None) -> DataFrame:
         """A table's current rows; with ``among``, only those that agree with one of its rows.
 
-        For a keyed table ``among`` must have only columns of the key. If the table has ranges, they must
-        follow from those columns, and only the folders in question are opened.
+        For a keyed table ``among`` must have only columns of the key. If the table has ranges or is
+        hashed, that must follow from those columns, and only the folders in question are opened.
         """
         return self._current(table, self._commits(), near=among, among=among).drop(BATCH)
 
@@ -115,6 +117,11 @@ class Store:
         """All current rows, with the number of the ``batch`` that wrote each."""
         return self._current(table, self._commits())
 
+    def read_batch(self, table: Table, batch: int) -> DataFrame:
+        """The rows that one batch wrote, from the one commit that holds them."""
+        holding = [commit for commit in self._commits() if int(commit["batch"]) >= batch][:1]
+        return self._current(table, holding).where(F.col(BATCH) == batch).drop(BATCH)
+
     def _current(
         self, table: Table, commits: list[re.Match], near: DataFrame | None = None, among: DataFrame | None = None
     ) -> DataFrame:
@@ -122,6 +129,8 @@ class Store:
         paths = [path for path in paths if filesystem.exists(self.spark, path)]
         if paths and table.ranges and near is not None:
             rows = self._scan_near(table, paths, near)
+        elif table.hashed_by and near is not None:
+            rows = self._scan(table, self.root, key_index.touched_parts(paths, near, table.hashed_by))
         else:
             rows = self._scan(table, self.root, paths)
         rows = rows.select(*table.stored_schema().names)
@@ -133,11 +142,12 @@ class Store:
         return attach(rows, newest, newest.columns, "left_semi").select(*rows.columns)
 
     def _scan_near(self, table: Table, paths: Sequence[str], rows: DataFrame) -> DataFrame:
-        """Only folder names are collected, and the folders of other ranges are not even listed."""
+        """Only folder names are collected, and each commit is listed once."""
         by_instance = reports.instance_folder() if "instance_id" in rows.columns else F.lit(0)
         ranges, folders = rows.agg(F.collect_set(F.expr(table.ranges)), F.collect_set(by_instance)).first()
-        wanted = (filesystem.join(path, f"{RANGE}={start}") for path in paths for start in ranges)
-        near = self._scan(table, self.root, [path for path in wanted if filesystem.exists(self.spark, path)])
+        pattern = f"{RANGE}={{{','.join(map(str, ranges))}}}"
+        wanted = [folder for path in paths for folder in filesystem.matching(self.spark, path, pattern)]
+        near = self._scan(table, self.root, wanted)
         return near.where(F.col(reports.FOLDER).isin(folders)) if reports.FOLDER in near.columns else near
 
     def _commits(self) -> list[re.Match]:
@@ -162,6 +172,8 @@ class Store:
         typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in schema))
         if table.ranges:
             reports.write_table(typed.withColumn(RANGE, F.expr(table.ranges)), path, split_by=[RANGE, *table.split_by])
+        elif table.hashed_by:
+            key_index.write_run(typed, path, table.hashed_by)
         else:
             reports.write_table(typed, path, split_by=table.split_by)
         return self._scan(table, path, [path]).select(*schema.names)

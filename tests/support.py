@@ -98,15 +98,24 @@ def settings(spark, values):
 
 
 @contextmanager
-def ranges_read(store):
-    """Gathers the range folders from which a store opens rows of earlier batches."""
-    ranges, scan = set(), store._scan
+def files_read(store):
+    """Gathers the files from which a store opens rows of earlier batches."""
+    files, scan = set(), store._scan
 
     def watched(table, base, paths):
         rows = scan(table, base, paths)
         if base == store.root:
-            ranges.update(int(re.search(r"range_from=(-?\d+)", file)[1]) for file in rows.inputFiles())
+            files.update(rows.inputFiles())
         return rows
 
     with patch.object(store, "_scan", watched):
+        yield files
+
+
+@contextmanager
+def ranges_read(store):
+    """Gathers the range folders of those files."""
+    ranges = set()
+    with files_read(store) as files:
         yield ranges
+    ranges.update(int(re.search(r"range_from=(-?\d+)", file)[1]) for file in files)

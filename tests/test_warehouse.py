@@ -2,17 +2,23 @@
 
 import json
 import random
+import re
+from collections import Counter
 from datetime import date, datetime
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 
+from cadastre.operators.warehouse import customer_candidates, screen_customers
 from cadastre.plans.warehouse import BufferLoads, CustomerDimension, CustomerLoads, SalesFacts
 from cadastre.queries import warehouse
+from cadastre.sinks import key_index
+from cadastre.sinks.scratch import materialize
 from cadastre.sources import sales
 from cadastre.sources.snapshot import Snapshot
 from tests.samples import staged
-from tests.support import assert_rows, ranges_read, sql_result, table, tuples, write_snapshot
+from tests.support import assert_rows, files_read, ranges_read, sql_result, table, tuples, write_snapshot
 
 EARLY, LATE = datetime(1997, 12, 31, 23, 59), datetime(1998, 1, 1)
 
@@ -181,3 +187,53 @@ def test_a_small_load_reads_only_its_own_month(spark, tmp_path):
     with ranges_read(facts.store) as ranges:
         facts.load(orders.where("order_id = 14"), *rest)
     assert (ranges, facts.facts().count()) == ({200103}, 20)
+
+
+def parts_per_run(files):
+    """How many parts were opened of each commit's table."""
+    parts = {re.search(r"commit=([^/]+)/table=(\w+)/key_part=(\d+)", file).groups() for file in files}
+    return Counter(part[:2] for part in parts)
+
+
+def test_after_twenty_loads_a_small_one_opens_only_the_parts_of_its_keys(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(key_index, "PART_ROWS", 25)
+    loads = CustomerLoads(spark, str(tmp_path))
+    for first in range(0, 800, 40):
+        loads.load(table(spark, "staging_buffer", (staged(n, person(f"{n}@x")) for n in range(first, first + 40))))
+
+    last = [staged(1000, person("3@X ")), staged(1001, person("799@x")), staged(5, person(None))]
+    with files_read(loads.store) as files:
+        loads.load(table(spark, "staging_buffer", last))
+
+    opened = parts_per_run(files)
+    assert {name for _, name in opened} == {"addresses", "screened_ids"}
+    assert 1 <= opened["000000000016-merged", "addresses"] <= 2 and opened["000000000016-merged", "screened_ids"] <= 3
+    assert len(list(tmp_path.glob("commit=*16-merged/table=addresses/key_part=*"))) == 32
+    assert sum(pq.read_metadata(file).num_rows for file in files if "addresses" in file) < 800 / 3
+    assert_rows(loads.screened().where("reject_reason IS NOT NULL"), [(1000,), (1001,)], "buffer_id")
+    assert loads.customers().count() == 800
+
+
+def test_records_without_an_email_skip_the_join(spark):
+    candidates = materialize(customer_candidates(table(spark, "staging_buffer", [staged(1, person(None))])))
+    plan = screen_customers(candidates, candidates)._jdf.queryExecution().optimizedPlan()
+
+    joined, passed = (plan.children().apply(branch).toString() for branch in (0, 1))
+    assert "isnotnull(address" in joined.partition("Join")[2].partition("Relation")[0]
+    assert "Join" not in passed and "isnull(address" in passed
+
+
+def test_a_merge_opens_only_the_parts_of_its_customers(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(key_index, "PART_ROWS", 25)
+    dimension = CustomerDimension(spark, str(tmp_path))
+    for day in (1, 3):
+        records = (staged(1000 * day + n, person("old", customerId=n), day=day) for n in range(100 * day))
+        dimension.merge(table(spark, "staging_buffer", records))
+
+    with files_read(dimension.store) as files:
+        dimension.merge(table(spark, "staging_buffer", [staged(1, person("new", customerId=7), day=2)]))
+
+    assert parts_per_run(files) == {(f"{batch:012d}", "changes"): 1 for batch in (1, 2)}
+    versions = dimension.versions()
+    assert_rows(versions.where("customer_id = 7"), [(1, "old"), (2, "new"), (3, "old")], "version_no", "email")
+    assert versions.count() == 302
