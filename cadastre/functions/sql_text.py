@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cadastre.functions.evaluation import let
-from cadastre.functions.text import ColumnOrName, as_column, non_empty
+from cadastre.functions.text import ColumnOrName, non_empty
 
 # What stands between tokens, between the parts of a qualified name, between statements, and between
 # the parts of one statement, such as an INSERT and its SELECT.
@@ -31,22 +31,9 @@ LINE_COMMENT = r"--[^\r\n]*+"
 COMMENT = rf"{LINE_COMMENT}|/\*.*?(?:\*/|\z)"
 TOKEN = rf"(?s){COMMENT}|{LITERAL}|({IDENTIFIER}|\d[\w.]*+|\.++|[(),;=*])"
 
-# Everything up to the first comment that lies within another, and that comment.
-COMMENT_START = r"/\*(?:[^/*]++|/(?!\*)|\*(?!/))*+"
-FLAT_TEXT = rf"(?:{LINE_COMMENT}|{COMMENT_START}\*/|{LITERAL}|{IDENTIFIER}|(?!/\*).)*+"
-NESTED_COMMENT = rf"(?s)\A({FLAT_TEXT}(?:{COMMENT_START}(?=/\*))++){COMMENT_START}\*/"
-
-# Dynamic SQL is a sum of literals and other values that is executed, directly or from a variable.
-EXECUTE = r"(?:\bexec(?:ute)?\s*+\(|\bsp_executesql\]?(?:\s*+@\w++\s*+=)?+)\s*+"
-OPERAND = rf"[\w@.]++(?:\s*+\((?:{LITERAL}|[^()']++|\([^()]*+\))*+\))?"
-SUM = rf"{LITERAL}(?:\s*+\+\s*+(?:{LITERAL}|{OPERAND}))*+"
-ASSIGNMENT = r"(@\w++)[\w\s()]{0,40}?\+?=\s*+(?:\1\s*+\+\s*+)?+"
-DYNAMIC_SQL = rf"(?si){COMMENT}|(?:{ASSIGNMENT}(?=N?'.*?{EXECUTE}\1\b)|{EXECUTE})({SUM})|{LITERAL}|{IDENTIFIER}"
-SUMMAND = rf"(?si){LITERAL}|{OPERAND}"
-
 # In the patterns from here on, a space stands for the gap between tokens.
 FROM_ENDS = (
-    "where|set|group|order|having|union|except|intersect|option|when matched|when not|output|values|select|into|"
+    "where|set|group|order|having|union|except|intersect|option|when (?:not )?matched|output|values|select|into|"
     "begin|if|while|return|go|print|raiserror|throw|open|close|commit|rollback|for (?!system_time)[^ ]++"
 )
 JOIN_WORDS = "join|inner|left|right|full|cross|outer|on|using"
@@ -56,6 +43,8 @@ NAME = rf"(?!(?:{CLAUSE_WORDS}) )[^ (),;=*\d][^ ]*+"
 NAMES = rf"{NAME}(?: , {NAME})*+"
 TOP = r"(?:top (?:\( [^ ]++ \)|[^ ]++) (?:percent )?(?:with ties )?)?+"
 NAMED_SUBQUERY = rf"({NAME}) (?:\( {NAMES} \) )?as \("
+SUBQUERY_AND_TABLE = rf"(?s) (?:with|,) {NAMED_SUBQUERY}(?=(?:.*? from ({NAME}))?)"
+CALLED_NAME = rf"(?: exec(?:ute)?(?: @[^ ]++ =)?+|(?= [^ {DOT}]*+{DOT}[^ ]*+ \( )) ({NAME})"
 
 # A statement ends at a semicolon or before a verb or a WITH clause, unless that opens a subquery, is an action
 # of a MERGE or names the event of a trigger. After the third pattern it only pauses.
@@ -78,29 +67,6 @@ USED_NAME = r"(?<! as) ([^ (),;=*\d@][^ ]*+)"
 INNERMOST_GROUP = r" \( ((?:[^ ()][^ ]*+ )*+)\)(?= )"
 
 
-def with_dynamic_sql(sql: ColumnOrName) -> Column:
-    """A script without nested comments, and all scripts that it executes from strings, however deeply quoted."""
-
-    def unquoted(summand: Column) -> Column:
-        content = F.replace(F.regexp_replace(summand, r"(?i)\AN?'|'\z", ""), F.lit("'" * 2), F.lit("'"))
-        is_line_break = summand.rlike(r"(?i)\An?char\s*\(\s*(9|10|13)\s*\)")
-        return F.when(summand.rlike(r"(?i)\AN?'"), content).when(is_line_break, "\n").otherwise(UNKNOWN)
-
-    def executed(script: Column) -> Column:
-        sums = F.array_remove(F.regexp_extract_all(script, F.lit(DYNAMIC_SQL), 2), "")
-        summands = F.transform(sums, lambda text: F.transform(F.regexp_extract_all(text, F.lit(SUMMAND), 0), unquoted))
-        found = F.transform(summands, lambda parts: _without_nested_comments(F.array_join(parts, "")))
-        return F.when(script.rlike(f"(?i){EXECUTE}"), found).otherwise(F.array())
-
-    def deeper(levels: Column, _: Column) -> Column:
-        return F.array_append(levels, F.flatten(F.transform(F.element_at(levels, -1), executed)))
-
-    # Each level doubles its quotes, so a script cannot hold more levels than this.
-    depth = F.ceil(F.log2(F.length(sql) + 1)).cast("int")
-    start = F.array(F.array(_without_nested_comments(as_column(sql)))).cast("array<array<string>>")
-    return F.flatten(F.aggregate(F.array_repeat(F.lit(0), depth), start, deeper))
-
-
 def statements(sql: ColumnOrName) -> Column:
     """The statements of a script, in lower case, in the form that the other functions take."""
     tokens = F.lower(F.array_join(F.array_remove(F.regexp_extract_all(sql, F.lit(TOKEN)), ""), GAP))
@@ -119,32 +85,32 @@ def table_mentions(statement: Column) -> Column:
     The other names are those that could be its columns; the catalog tells which are. An unqualified
     name counts for the tables of its own block, and a qualified one for the table of that name or
     alias in its block or around it. Variables, temporary tables, common table expressions and
-    names that are put together at run time are left out.
+    names that are put together at run time are left out. Writing such an expression writes its first table.
     """
 
-    def is_table(mention: Column, subqueries: Column) -> Column:
-        name = mention["name"]
-        is_subquery = ~name.contains(DOT) & F.array_contains(subqueries, name_part(name, 1))
-        return ~(name.rlike(rf"\A\[?[@#]|{UNKNOWN}") | is_subquery)
+    def followed(mention: Column, subquery: Column) -> Column:
+        is_meant = ~mention["name"].contains(DOT) & (name_part(mention["name"], 1) == name_part(subquery[0], 1))
+        table = F.when(mention["is_written"], non_empty(subquery[1]))
+        return F.when(is_meant, mention.withField("name", table)).otherwise(mention)
 
-    blocks = F.flatten(F.transform(F.split(statement, PAUSE), _blocks))
-    mentions = F.concat(F.flatten(F.transform(blocks, _used_tables)), _filled_tables(statement))
-    subqueries = _last_parts(_matches(statement, rf" (?:with|,) {NAMED_SUBQUERY}"))
-    return let(subqueries, lambda names: F.filter(mentions, lambda mention: is_table(mention, names)))
+    def tables(subqueries: Column) -> Column:
+        blocks = F.flatten(F.transform(F.split(statement, PAUSE), _blocks))
+        mentions = F.concat(F.flatten(F.transform(blocks, _used_tables)), _filled_tables(statement))
+        mentions = F.transform(mentions, lambda mention: F.aggregate(subqueries, mention, followed))
+        return F.filter(mentions, lambda mention: ~mention["name"].rlike(rf"\A\[?[@#]|{UNKNOWN}"))
 
+    named = (F.regexp_extract_all(statement, F.lit(_gapped(SUBQUERY_AND_TABLE)), group) for group in (1, 2))
+    return let(F.reverse(F.zip_with(*named, lambda name, table: F.array(name, table))), tables)
 
-def name_part(name: ColumnOrName, from_end: int) -> Column:
-    """A part of a qualified name without its quotes, 1 being the last; null if it is omitted."""
-    return non_empty(F.rtrim(F.regexp_replace(F.split_part(name, F.lit(DOT), F.lit(-from_end)), QUOTES, "")))
 
+def called_names(statement: Column) -> Column:
+    """The names that a statement executes, and the qualified ones before a parenthesis, which may be functions."""
+    return _matches(statement, CALLED_NAME)
 
-def _without_nested_comments(sql: Column) -> Column:
-    def flattened(text: Column) -> Column:
-        openings = F.regexp_count(text, F.lit(r"/\*"))
-        passes = F.array_repeat(F.lit(0), F.when((openings > 1) & text.rlike(NESTED_COMMENT), openings).otherwise(0))
-        return F.aggregate(passes, text, lambda so_far, _: F.regexp_replace(so_far, NESTED_COMMENT, "$1 "))
 
-    return let(sql, flattened)
+def name_part(name: ColumnOrName, from_end: int) -> Column:
+    """A part of a qualified name without its quotes, 1 being the last; null if it is omitted."""
+    return non_empty(F.rtrim(F.regexp_replace(F.split_part(name, F.lit(DOT), F.lit(-from_end)), QUOTES, "")))
 
 
 def _blocks(part: Column) -> Column:

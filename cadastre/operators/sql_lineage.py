@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadastre.functions import sql_text
+from cadastre.functions.dynamic_sql import with_dynamic_sql
 from cadastre.functions.evaluation import let
 from cadastre.functions.text import folded, is_one_of
-from cadastre.operators.catalog.dependencies import DEFAULT_SCHEMA, server_links
+from cadastre.operators.catalog.dependencies import DEFAULT_SCHEMA, instance_addresses, server_links
 from cadastre.operators.catalog.scope import FUNCTIONS, MODULES, TABLE, VIEW, of_type, schema_names
 from cadastre.operators.etl.jobs import SQL_SUBSYSTEM, job_steps
 from cadastre.operators.packages import mining
@@ -133,7 +134,7 @@ def _mentions(scripts: DataFrame) -> DataFrame:
     """One row per statement and table in it, with the names that may be its columns."""
     script = [*SCRIPT, "home_server", "home_database", "is_guess"]
     return (
-        scripts.select(*script, F.explode(sql_text.with_dynamic_sql("sql")).alias("sql"))
+        scripts.select(*script, F.explode(with_dynamic_sql("sql")).alias("sql"))
         .select(*script, F.explode(F.array_distinct(sql_text.statements("sql"))).alias("statement"))
         .select(*script, F.inline(sql_text.table_mentions(F.col("statement"))))
         .withColumns(
@@ -149,9 +150,7 @@ def _mentions(scripts: DataFrame) -> DataFrame:
 
 def _resolved(mentions: DataFrame, snapshot: Snapshot) -> DataFrame:
     """Mentions with the ids of their table. A linked server's name is local to an instance."""
-    addresses = snapshot.instances.groupBy(folded("server_name").alias("home_server")).agg(
-        F.min("instance_id").alias("home_instance_id")
-    )
+    addresses = instance_addresses(snapshot.instances).toDF("home_server", "home_instance_id")
     links = server_links(snapshot.instances).select("instance_id", "server", "target_instance_id")
     relations = (
         of_type(snapshot.objects, TABLE, VIEW, *FUNCTIONS)

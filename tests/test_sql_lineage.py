@@ -1,7 +1,10 @@
 """The tables and columns that SQL texts touch."""
 
+import time
+
 from pyspark.sql import functions as F
 
+from cadastre.functions.dynamic_sql import with_dynamic_sql
 from cadastre.operators.sql_lineage import embedded_sql_lineage
 from cadastre.sources.snapshot import Snapshot
 from tests import samples
@@ -44,6 +47,19 @@ CASES = {
     "SET @s = N'SELECT Year FROM Orders, dbo.Log' + @y SET @t = 'DELETE Audit' EXEC sp_executesql @s": (
         "<orders <orders.year"
     ),
+    "SET @q='DELETE '; SET @Q=@q+'FROM dbo.Audit'; EXEC(@q)": ">audit",
+    "SET @a = 'DELETE ' SET @b = 'SELECT 1 FROM ' SET @a += 'Audit' EXEC(@b + 'Orders') EXEC @r = sp_executesql @a": (
+        ">audit <orders"
+    ),
+    "SET @q = 'DELETE Audit' EXEC(@q) SET @q = 'SELECT 1 FROM Orders' EXEC(@q)": ">audit <orders",
+    f"DECLARE @q{' ' * 80}AS NVARCHAR(MAX){' ' * 80}= 'TRUNCATE TABLE Audit' EXEC(@q)": ">audit",
+    "WITH c AS (SELECT Id FROM dbo.Orders) DELETE FROM c": "<orders <orders.id >orders",
+    "WITH a AS (SELECT Year FROM Orders), b AS (SELECT Year FROM a) UPDATE [b] SET Year = 1": (
+        "<orders <orders.year >orders >orders.year"
+    ),
+    "SELECT 1 FROM Audit a JOIN Orders o ON 1 = CASE WHEN NOT 1 = 2 THEN 1 END JOIN Customers c ON 1 = 1": (
+        "<audit <orders <customers"
+    ),
     "EXEC('EXEC(''TRUNCATE TABLE Audit'')')": ">audit",
     "SELECT TOP 1 * FROM Audit": "<audit <audit.orderid <audit.shape",
     "SELECT COUNT(*), 2 * 3 AS Shape FROM Audit WHERE EXISTS (SELECT * FROM Orders)": "<audit <orders",
@@ -74,6 +90,19 @@ def test_statements(spark):
     assert found == {sql: sorted(expected.split()) for sql, expected in CASES.items()}
 
 
+def test_dynamic_sql_takes_time_in_proportion_to_the_script(spark):
+    def seconds(variables):
+        script = "".join(f"SET @v{n} = 'SELECT ' SET @v{n} += '{n}' SET @idle{n} = 'x' " for n in range(variables))
+        script += "".join(f"EXEC(@v{n}) " for n in range(variables))
+        found = spark.createDataFrame([(script,)], "sql string").select(with_dynamic_sql("sql"))
+        start = time.perf_counter()
+        assert set(found.collect()[0][0][1:]) == {f"SELECT {n}" for n in range(variables)}
+        return time.perf_counter() - start
+
+    short = seconds(1000)
+    assert seconds(16_000) < 40 * short
+
+
 def test_names_resolve_across_servers_and_connections(spark):
     package = samples.PACKAGE.replace("SELECT id FROM src", "SELECT Email FROM Customers")
     tables = samples.ESTATE | {
