@@ -75,6 +75,17 @@ def shortest_paths(edges: DataFrame, graph: Sequence[str]) -> DataFrame:
     )
 
 
+def reachable(starts: DataFrame, edges: DataFrame) -> DataFrame:
+    """Each distinct ``node`` of ``starts`` as a ``start``, with every ``node`` that it leads to, itself included."""
+    edges, pair = materialize(edges), ["start", "node"]
+
+    def merge(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*pair).agg(F.bool_or("is_known").alias("is_known")).where("NOT is_known").drop("is_known")
+
+    start = starts.select(F.col("node").alias("start"), "node")
+    return _expand(start, lambda latest, _: _follow(latest, edges, []), merge, pair)
+
+
 def nearest_roots(edges: DataFrame) -> DataFrame:
     """Each ``node`` with the nearest ``root``, a node that no edge enters, and its ``depth``.
 

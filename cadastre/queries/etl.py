@@ -6,6 +6,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cadastre.operators import job_lineage
 from cadastre.operators.etl import disks, executions, inventory, jobs
 from cadastre.operators.models.executions import predict_durations, predict_failures
 from cadastre.sources.artifacts import all_packages, stored_files
@@ -71,6 +72,11 @@ def job_package_links(spark: SparkSession, source: str) -> DataFrame:
     return jobs.job_package_links(snapshot.jobs, all_packages(snapshot))
 
 
+def job_table_lineage(spark: SparkSession, source: str) -> DataFrame:
+    """The tables that each job finally reads and writes, through its SQL, packages, procedures and views."""
+    return job_lineage.job_table_lineage(Snapshot.open(spark, source))
+
+
 def unused_packages(spark: SparkSession, source: str) -> DataFrame:
     """The packages that could be retired, since nothing calls them and they never ran."""
     snapshot = Snapshot.open(spark, source)
