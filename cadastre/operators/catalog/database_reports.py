@@ -9,7 +9,8 @@ from cadastre.functions.text import is_one_of, or_empty
 from cadastre.operators import graphs
 from cadastre.operators.catalog.instance_reports import AUTHENTICATION_TYPE_SINCE, major_version
 from cadastre.operators.catalog.scope import IN_DATABASE, Catalog, schema_names
-from cadastre.sources.schemas import DATABASE_KEY, SCHEMA_KEY
+from cadastre.sources.schemas import DATABASE_KEY, OBJECT_KEY, SCHEMA_KEY
+from cadastre.sources.snapshot import Snapshot
 
 # SQL users, Windows users, Windows groups and roles, and the principals that every database has.
 PRINCIPAL_TYPES = ("S", "U", "G", "R")
@@ -111,3 +112,19 @@ def _with_principal_names(memberships: DataFrame, catalog: Catalog) -> DataFrame
     )
     with_roles = memberships.join(roles, [*DATABASE_KEY, "role_principal_id"])
     return with_roles.join(members, [*DATABASE_KEY, "member_principal_id"])
+
+
+def object_profiles(snapshot: Snapshot) -> DataFrame:
+    """Every object of a bucketed snapshot with its numbers of columns, indexes and recorded dependencies.
+
+    All four tables are grouped and joined bucket by bucket, so the plan has no exchange.
+    """
+    described = {
+        "columns": snapshot.columns,
+        "indexes": snapshot.indexes,
+        "dependencies": snapshot.dependencies.withColumnRenamed("referencing_id", "object_id"),
+    }
+    profiles = snapshot.object_names.select(*OBJECT_KEY, "schema_name", F.col("name").alias("object_name"), "type")
+    for name, rows in described.items():
+        profiles = profiles.join(rows.groupBy(*OBJECT_KEY).agg(F.count("*").alias(name)), OBJECT_KEY, "left")
+    return profiles.fillna(0, list(described))

@@ -6,6 +6,7 @@ Each is one plan over the whole estate, with instance, database and schema as co
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,6 @@ from cadastre.functions.redaction import as_setting
 from cadastre.functions.text import folded, is_one_of
 from cadastre.operators.catalog.scope import (
     CHECK,
-    DEFAULT,
     FOREIGN_KEY,
     FUNCTIONS,
     IN_SCHEMA,
@@ -25,8 +25,7 @@ from cadastre.operators.catalog.scope import (
     Catalog,
     of_type,
 )
-from cadastre.operators.skew import look_up_where
-from cadastre.sources.schemas import COLUMN_KEY, DATABASE_KEY, OBJECT_KEY, SCHEMA_KEY
+from cadastre.sources.schemas import DATABASE_KEY, OBJECT_KEY, SCHEMA_KEY
 
 IN_TABLE = [*IN_SCHEMA, "object_id", "table_name"]
 
@@ -47,29 +46,30 @@ def holds_table_rows() -> Column:
 
 
 def data_dictionary(catalog: Catalog) -> DataFrame:
-    """Every table column with its type, default and description, once per table partition."""
-    snapshot = catalog.snapshot
-    defaults = of_type(snapshot.objects, DEFAULT).select(
-        *DATABASE_KEY,
-        F.col("object_id").alias("default_object_id"),
-        F.col("definition").alias("default_value"),
-    )
-    columns = look_up_where(
-        snapshot.columns, F.col("default_object_id") != 0, defaults, [*DATABASE_KEY, "default_object_id"]
-    ).join(catalog.type_names(), [*DATABASE_KEY, "user_type_id"])
+    """Every table column with its type, default and description, once per table partition.
 
-    # Descriptions travel in their table's row, which spares the columns another shuffle.
+    Types and descriptions travel in their table's row. The columns, by far the most rows, are so scanned once and
+    never meet on a popular type. From a bucketed snapshot they are not shuffled at all.
+    """
+    types = catalog.databases.select(
+        *DATABASE_KEY, F.col("types.user_type_id").alias("type_ids"), F.col("types.name").alias("type_names")
+    )
+    typed = replace(catalog, candidate_schemas=catalog.candidate_schemas.join(types, DATABASE_KEY))
     descriptions = F.filter(
         "properties",
         lambda entry: (entry["class"] == OBJECT_OR_COLUMN) & is_one_of(entry["name"], [DESCRIPTION_PROPERTY]),
     )
     tables = (
-        catalog.tables("create_date", "modify_date", "properties")
+        typed.tables("create_date", "modify_date", "properties", "type_ids", "type_names")
         .withColumn("properties", descriptions)
-        .join(_table_partitions(snapshot.indexes), OBJECT_KEY, "left")
+        .join(_table_partitions(catalog.snapshot.indexes), OBJECT_KEY, "left")
     )
-    description = F.get(F.filter("properties", lambda entry: entry["minor_id"] == F.col("column_id")), 0)
-    return columns.join(tables, OBJECT_KEY).select(
+    details = {
+        "type_place": F.array_position("type_ids", F.col("user_type_id")).cast("int") - 1,
+        "description_place": F.array_position("properties.minor_id", F.col("column_id")).cast("int") - 1,
+    }
+    columns = catalog.snapshot.columns_with_defaults.join(tables, OBJECT_KEY).withColumns(details)
+    return columns.where(F.col("type_place") >= 0).select(
         *IN_TABLE,
         "create_date",
         "modify_date",
@@ -77,14 +77,14 @@ def data_dictionary(catalog: Catalog) -> DataFrame:
         "row_count",
         "column_id",
         F.col("name").alias("column_name"),
-        "data_type",
+        F.get("type_names", F.col("type_place")).alias("data_type"),
         "max_length",
         "precision",
         "scale",
         "is_nullable",
         "is_identity",
         "default_value",
-        description["value"].alias("column_description"),
+        F.get("properties.value", F.col("description_place")).alias("column_description"),
     )
 
 
@@ -93,7 +93,7 @@ def primary_keys(catalog: Catalog) -> DataFrame:
     entries = catalog.snapshot.indexes.where("is_primary_key").select(
         *OBJECT_KEY, F.col("name").alias("pk_name"), F.inline("index_columns")
     )
-    return catalog.with_owner(entries.join(catalog.column_names(), COLUMN_KEY)).select(
+    return catalog.with_owner(catalog.with_column_name(entries)).select(
         *IN_TABLE, "pk_name", "index_column_id", "column_name", F.col("key_ordinal").alias("position")
     )
 
@@ -116,27 +116,23 @@ def tables_without_pk(catalog: Catalog) -> DataFrame:
 
 def foreign_keys(catalog: Catalog) -> DataFrame:
     """One row per pair of child and parent column. Only the child table has to be in scope."""
-    pairs = children_of_owners(catalog, FOREIGN_KEY).select("*", F.inline("fk_columns"))
-    child_column = ["parent_object_id", "parent_column_id"]
-    parent_column = ["referenced_object_id", "referenced_column_id"]
-    return (
-        catalog.with_object_name(pairs, "referenced_object_id", "parent_schema", "parent_table")
-        .join(catalog.column_names(*child_column, "fk_column"), [*DATABASE_KEY, *child_column])
-        .join(catalog.column_names(*parent_column, "parent_column"), [*DATABASE_KEY, *parent_column])
-        .select(
-            *IN_SCHEMA,
-            F.col("table_name").alias("child_table"),
-            "object_id",
-            F.col("name").alias("fk_name"),
-            F.col("constraint_column_id").alias("position"),
-            "fk_column",
-            "parent_schema",
-            "parent_table",
-            "parent_column",
-            "delete_action",
-            "update_action",
-            "is_disabled",
-        )
+    pairs = of_type(catalog.snapshot.objects, FOREIGN_KEY).drop("schema_id").select("*", F.inline("fk_columns"))
+    pairs = catalog.with_column_name(pairs, "referenced_object_id", "referenced_column_id", "parent_column")
+    pairs = catalog.with_object_name(pairs, "referenced_object_id", "parent_schema", "parent_table")
+    pairs = catalog.with_column_name(pairs, "parent_object_id", "parent_column_id", "fk_column")
+    return catalog.with_owner(pairs, "parent_object_id").select(
+        *IN_SCHEMA,
+        F.col("table_name").alias("child_table"),
+        "object_id",
+        F.col("name").alias("fk_name"),
+        F.col("constraint_column_id").alias("position"),
+        "fk_column",
+        "parent_schema",
+        "parent_table",
+        "parent_column",
+        "delete_action",
+        "update_action",
+        "is_disabled",
     )
 
 
@@ -156,7 +152,7 @@ def index_definitions(catalog: Catalog) -> DataFrame:
         .select(*OBJECT_KEY, *details, F.inline_outer("index_columns"))
     )
     indexes = (
-        entries.join(catalog.column_names(), COLUMN_KEY, "left")
+        catalog.with_column_name(entries, how="left")
         .groupBy(*OBJECT_KEY, *details)
         .agg(
             column_list("NOT is_included_column").alias("key_columns"),
@@ -230,21 +226,19 @@ def table_sizes(catalog: Catalog) -> DataFrame:
 
 def extended_properties(catalog: Catalog) -> DataFrame:
     """The descriptions and other properties of objects (``minor_id`` 0) and of their columns."""
-    columns = catalog.column_names(id_as="minor_id").where(F.col("minor_id") > 0)
-    return (
+    properties = (
         catalog.objects()
         .select(*IN_SCHEMA, "object_id", F.col("name").alias("object_name"), F.inline("properties"))
         .where(F.col("class") == OBJECT_OR_COLUMN)
-        .join(columns, [*OBJECT_KEY, "minor_id"], "left")
-        .select(
-            *IN_SCHEMA,
-            "object_id",
-            "object_name",
-            "minor_id",
-            F.col("name").alias("property_name"),
-            as_setting("value").alias("property_value"),
-            "column_name",
-        )
+    )
+    return catalog.with_column_name(properties, id_column="minor_id", how="left").select(
+        *IN_SCHEMA,
+        "object_id",
+        "object_name",
+        "minor_id",
+        F.col("name").alias("property_name"),
+        as_setting("value").alias("property_value"),
+        F.when(F.col("minor_id") > 0, F.col("column_name")).alias("column_name"),
     )
 
 

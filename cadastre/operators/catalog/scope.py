@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from cadastre.functions.text import WHITE_SPACE, folded, is_one_of, or_empty
 from cadastre.operators.skew import MAX_BROADCAST_KEYS, attach
 from cadastre.sinks.scratch import materialize, materialize_counting
-from cadastre.sources.schemas import DATABASE_KEY, OBJECT_KEY, SCHEMA_KEY
-from cadastre.sources.snapshot import Snapshot
+from cadastre.sources.schemas import COLUMN_KEY, DATABASE_KEY, SCHEMA_KEY
+from cadastre.sources.snapshot import NAME_INDEX, Snapshot
 
 # Ids 1 to 4 are master, tempdb, model and msdb.
 LAST_SYSTEM_DATABASE_ID = 4
@@ -25,7 +25,6 @@ FUNCTIONS = ("FN", "IF", "TF")
 TRIGGER = "TR"
 FOREIGN_KEY = "F"
 CHECK = "C"
-DEFAULT = "D"
 MODULES = (VIEW, PROCEDURE, *FUNCTIONS, TRIGGER)
 
 # The schemas that every database is created with and that discovery passes over.
@@ -44,7 +43,7 @@ BUILT_IN_SCHEMAS = (
     "db_denydatawriter",
 )
 
-DATABASE_CONTENTS = ("db_objects", "db_columns", "db_indexes", "db_dependencies")
+DATABASE_CONTENTS = ("db_objects", "db_columns", "db_indexes", "db_dependencies", NAME_INDEX)
 
 # The leading columns of database and schema reports.
 IN_DATABASE = [*DATABASE_KEY, "database_name"]
@@ -121,7 +120,7 @@ class Catalog:
             return cls(snapshot, databases, listed, listed)
         candidates = schema_names(databases, "database_name")
         candidates = candidates.where(~is_one_of("schema_name", BUILT_IN_SCHEMAS))
-        owners = of_type(snapshot.objects, TABLE, *MODULES).select(*SCHEMA_KEY).distinct()
+        owners = of_type(snapshot.object_names, TABLE, *MODULES).select(*SCHEMA_KEY).distinct()
         return cls(snapshot, databases, candidates.join(owners, SCHEMA_KEY, "left_semi"), candidates)
 
     def pinned(self) -> Catalog:
@@ -139,11 +138,10 @@ class Catalog:
         if count > MAX_BROADCAST_KEYS:
             return self
 
-        def read_table(name: str) -> DataFrame:
-            table = self.snapshot.table(name)
+        def narrow(name: str, table: DataFrame) -> DataFrame:
             return table.join(F.broadcast(keys), DATABASE_KEY, "left_semi") if name in DATABASE_CONTENTS else table
 
-        return replace(self, snapshot=Snapshot(self.snapshot.spark, read_table))
+        return replace(self, snapshot=self.snapshot.through(narrow))
 
     def objects(self, *types: str) -> DataFrame:
         """The objects of collected schemas, with their database and schema names.
@@ -166,25 +164,35 @@ class Catalog:
         Like :meth:`with_object_name` this finds the object first, so only the rows that are wanted
         go through the join by schema, in which one database can be a hot key.
         """
-        owned = rows.join(self._identities(id_column, "table_name"), [*DATABASE_KEY, id_column])
+        owned = rows.join(self._identities(id_column, "table_name").drop("schema_name"), [*DATABASE_KEY, id_column])
         return attach(owned, self.schemas, SCHEMA_KEY).drop("schema_id")
 
     def with_object_name(self, rows: DataFrame, id_column: str, schema_as: str, name_as: str) -> DataFrame:
         """The rows with the schema and name of an object in any schema; null if it is unknown."""
-        named = rows.join(self._identities(id_column, name_as), [*DATABASE_KEY, id_column], "left")
-        schemas = schema_names(self.databases).withColumnRenamed("schema_name", schema_as)
-        return named.join(schemas, SCHEMA_KEY, "left").drop("schema_id")
-
-    def column_names(
-        self, object_as: str = "object_id", id_as: str = "column_id", name_as: str = "column_name"
+        identities = self._identities(id_column, name_as).withColumnRenamed("schema_name", schema_as)
+        named = rows.join(identities, [*DATABASE_KEY, id_column], "left")
+        if schema_as not in named.columns:
+            schemas = schema_names(self.databases).withColumnRenamed("schema_name", schema_as)
+            named = named.join(schemas, SCHEMA_KEY, "left")
+        return named.drop("schema_id")
+
+    def with_column_name(
+        self,
+        rows: DataFrame,
+        object_column: str = "object_id",
+        id_column: str = "column_id",
+        name_as: str = "column_name",
+        how: str = "inner",
     ) -> DataFrame:
-        """A lookup from object and column id to the column's name."""
-        return self.snapshot.columns.select(
-            *DATABASE_KEY,
-            F.col("object_id").alias(object_as),
-            F.col("column_id").alias(id_as),
-            F.col("name").alias(name_as),
-        )
+        """The rows with the name of a column.
+
+        The join goes by object, so that it can use the buckets of a snapshot, or the partitions of a neighbouring
+        join. Written as a range, the column's id stays out of the join key; an object has few columns to try.
+        """
+        names = self.snapshot.columns.select(*COLUMN_KEY, "name").toDF(*(f"named_{key}" for key in COLUMN_KEY), name_as)
+        in_object = [F.col(own) == F.col(other) for own, other in zip([*DATABASE_KEY, object_column], names.columns)]
+        is_column = F.col(id_column).between(F.col("named_column_id"), F.col("named_column_id"))
+        return rows.join(names, [*in_object, is_column], how).select(*rows.columns, name_as)
 
     def type_names(self, id_as: str = "user_type_id", name_as: str = "data_type") -> DataFrame:
         """A lookup from type id to the type's name."""
@@ -193,8 +201,7 @@ class Catalog:
         )
 
     def _identities(self, id_as: str, name_as: str) -> DataFrame:
-        objects = self.snapshot.objects.select(*OBJECT_KEY, "schema_id", "name")
-        return objects.withColumnsRenamed({"object_id": id_as, "name": name_as})
+        return self.snapshot.object_names.drop("type").withColumnsRenamed({"object_id": id_as, "name": name_as})
 
 
 def scope_listing(catalog: Catalog) -> DataFrame:

@@ -1,19 +1,51 @@
-"""Saving a snapshot, wherever its tables came from, as the folder that all queries read."""
+"""Saving a snapshot, wherever its tables came from, as the folder that all queries read.
+
+A snapshot is written once and reported on many times. In its *bucketed* form, the tables that describe objects are
+shuffled once, by object, and the reports then join them where they lie. A hot instance or database is spread over
+all buckets, since each of its objects is hashed on its own. Two lookups that do not go by object are also done
+once: columns get the text of their default, and a narrow index gets the schema and name of every object.
+"""
 
 from __future__ import annotations
 
 from functools import partial
 
+from pyspark.sql import DataFrame
+
+from cadastre.operators.catalog.scope import schema_names
+from cadastre.sinks.buckets import write_bucketed
 from cadastre.sinks.delivery import Delivery
-from cadastre.sources.schemas import CATALOG_TABLES, ETL_TABLES
-from cadastre.sources.snapshot import Snapshot, table_path
+from cadastre.sources.schemas import CATALOG_TABLES, DATABASE_KEY, ETL_TABLES, OBJECT_KEY, SCHEMA_KEY
+from cadastre.sources.snapshot import NAME_INDEX, Snapshot, table_path
+
+# The columns that name the object which a row describes.
+BUCKET_KEYS = {
+    "db_objects": OBJECT_KEY,
+    "db_columns": OBJECT_KEY,
+    "db_indexes": OBJECT_KEY,
+    "db_dependencies": [*DATABASE_KEY, "referencing_id"],
+    NAME_INDEX: OBJECT_KEY,
+}
+
+
+def save_snapshot(snapshot: Snapshot, delivery: Delivery, buckets: int = 0) -> None:
+    """Write the catalog and ETL tables. A snapshot is not redacted.
 
+    Args:
+        buckets: if not 0, the number of buckets. That many tasks then read a table; aim at 128 MB of objects each.
+    """
 
-def save_snapshot(snapshot: Snapshot, delivery: Delivery) -> None:
-    """Write the catalog and ETL tables as they are. A snapshot is not redacted."""
+    def rows_to_bucket(name: str) -> DataFrame:
+        if name == NAME_INDEX:
+            return snapshot.object_names.drop("schema_name").join(schema_names(snapshot.databases), SCHEMA_KEY, "left")
+        return snapshot.columns_with_defaults if name == "db_columns" else snapshot.table(name)
 
     def save(name: str) -> None:
-        rows = snapshot.table(name).sortWithinPartitions("instance_id")
-        delivery.publish(table_path("", name), rows.write.parquet)
+        if buckets and name in BUCKET_KEYS:
+            write = partial(write_bucketed, rows_to_bucket(name), key=BUCKET_KEYS[name], buckets=buckets)
+        else:
+            write = snapshot.table(name).sortWithinPartitions("instance_id").write.parquet
+        delivery.publish(table_path("", name), write)
 
-    delivery.run({name: partial(save, name) for name in CATALOG_TABLES | ETL_TABLES})
+    tables = [*CATALOG_TABLES, *ETL_TABLES, *([NAME_INDEX] if buckets else [])]
+    delivery.run({name: partial(save, name) for name in tables})

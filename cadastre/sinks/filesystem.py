@@ -5,8 +5,9 @@ from __future__ import annotations
 import hashlib
 import posixpath
 import re
+import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
@@ -50,6 +51,12 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"could not rename {path} to {new_path}")
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with its file system, and absolute."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def arrow_uri(spark: SparkSession, path: str) -> str:
     """The absolute URI under which ``pyarrow.fs`` finds a path of Spark's."""
     system, location = _resolve(spark, path)
@@ -101,6 +108,25 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
             stream.close()
 
 
+@contextmanager
+def growing_text(spark: SparkSession, path: str) -> Iterator[Callable[[str], None]]:
+    """Create a UTF-8 file, and yield a function that adds text to it for all to see, even if the process then dies."""
+    system, location = _resolve(spark, path)
+    # The checksumming layer over local disks would hold back the last bytes.
+    stream = (system.getRawFileSystem() if system.getScheme() == "file" else system).create(location, False)
+    lock = threading.Lock()
+
+    def add(text: str) -> None:
+        with lock:
+            stream.write(text.encode())
+            stream.hflush()
+
+    try:
+        yield add
+    finally:
+        stream.close()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = _resolve(spark, path)
@@ -126,11 +152,11 @@ def own_path(spark: SparkSession, folder: str, purpose: str) -> Iterator[str]:
 
 
 @contextmanager
-def publishing(spark: SparkSession, path: str) -> Iterator[str]:
-    """Yield a new sibling of ``path`` to write to, and rename it to ``path`` on success.
+def publishing(spark: SparkSession, path: str, staging: str | None = None) -> Iterator[str]:
+    """Yield a new path to write to, beside ``path`` or in ``staging``, and rename it to ``path`` on success.
 
     Readers thus see an output whole or not at all, and nothing that exists is replaced.
     """
-    with own_path(spark, _hadoop_path(spark, path).getParent().toString(), "pending") as pending:
+    with own_path(spark, staging or _hadoop_path(spark, path).getParent().toString(), "pending") as pending:
         yield pending
         rename(spark, pending, path)

@@ -3,14 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import cache
+from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cadastre.functions.text import is_one_of
 from cadastre.session import apply_defaults
 from cadastre.sinks import filesystem
-from cadastre.sources.schemas import TABLES
+from cadastre.sinks.buckets import read_bucketed
+from cadastre.sources.schemas import CATALOG_TABLES, DATABASE_KEY, OBJECT_KEY, TABLES
+
+NAME_INDEX = "object_names"
+
+# The type code of default constraints.
+DEFAULT = "D"
 
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -27,7 +35,12 @@ def _table(name: str) -> property:
 
 
 class Snapshot:
-    """The tables declared in :mod:`cadastre.sources.schemas`, each opened on first use."""
+    """The tables declared in :mod:`cadastre.sources.schemas`, each opened on first use.
+
+    Args:
+        read_prepared: gives a table of a bucketed snapshot with all that was worked out when it was saved
+            (see :mod:`cadastre.plans.snapshots`), and None for any other.
+    """
 
     instances = _table("sql_instances")
     databases = _table("sql_databases")
@@ -42,14 +55,26 @@ class Snapshot:
     run_log = _table("run_log")
     staging_buffer = _table("staging_buffer")
 
-    def __init__(self, spark: SparkSession, read_table: Callable[[str], DataFrame]) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        read_table: Callable[[str], DataFrame],
+        read_prepared: Callable[[str], DataFrame | None] = lambda name: None,
+    ) -> None:
         self.spark = apply_defaults(spark)
         self.table = cache(read_table)
+        self._prepared = cache(read_prepared)
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> Snapshot:
-        """The snapshot in a folder that holds one ``<table>.parquet`` file or folder per table."""
-        return cls(spark, lambda name: spark.read.schema(TABLES[name]).parquet(table_path(folder, name)))
+        """The snapshot, bucketed or not, in a folder that holds one ``<table>.parquet`` file or folder per table."""
+        read_prepared = cache(lambda name: read_bucketed(spark, table_path(folder, name)))
+
+        def read_table(name: str) -> DataFrame:
+            rows = read_prepared(name) or spark.read.schema(TABLES[name]).parquet(table_path(folder, name))
+            return rows.select(*_declared_names(name))
+
+        return cls(spark, read_table, read_prepared)
 
     @classmethod
     def of(cls, spark: SparkSession, **tables: DataFrame) -> Snapshot:
@@ -58,7 +83,45 @@ class Snapshot:
 
     def replacing(self, **tables: DataFrame) -> Snapshot:
         """This snapshot with the given DataFrames in place of its tables of those names."""
-        return Snapshot(self.spark, lambda name: tables[name] if name in tables else self.table(name))
+
+        def read_table(name: str) -> DataFrame:
+            return tables[name] if name in tables else self.table(name)
+
+        if tables.keys() & CATALOG_TABLES:
+            return Snapshot(self.spark, read_table)
+        return Snapshot(self.spark, read_table, self._prepared)
+
+    def through(self, step: Callable[[str, DataFrame], DataFrame]) -> Snapshot:
+        """This snapshot with each table passed, under its name, through a step such as a filter."""
+
+        def read_prepared(name: str) -> DataFrame | None:
+            rows = self._prepared(name)
+            return rows and step(name, rows)
+
+        return Snapshot(self.spark, lambda name: step(name, self.table(name)), read_prepared)
+
+    @cached_property
+    def object_names(self) -> DataFrame:
+        """The key, ``schema_id``, ``name`` and ``type`` of every object. A stored index also has ``schema_name``."""
+        return self._prepared(NAME_INDEX) or self.objects.select(*OBJECT_KEY, "schema_id", "name", "type")
+
+    @cached_property
+    def columns_with_defaults(self) -> DataFrame:
+        """Every column with the text of its default as ``default_value``; null if it has none or that is lost."""
+        if stored := self._prepared("db_columns"):
+            return stored
+        defaults = self.objects.where(is_one_of("type", [DEFAULT])).select(*OBJECT_KEY, "definition").alias("d")
+        has_default = F.col("default_object_id") != 0
+        # Most columns have none. Going by their table instead keeps them from forming one hot key per database.
+        sought = F.when(has_default, F.col("default_object_id")).otherwise(F.col("c.object_id"))
+        matches = [*(F.col(f"c.{key}") == F.col(f"d.{key}") for key in DATABASE_KEY), sought == F.col("d.object_id")]
+        described = self.columns.alias("c").join(defaults, matches, "left")
+        return described.select("c.*", F.when(has_default, F.col("definition")).alias("default_value"))
+
+
+@cache
+def _declared_names(table: str) -> list[str]:
+    return StructType.fromDDL(TABLES[table]).names
 
 
 def read_stream(
