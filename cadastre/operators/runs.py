@@ -133,6 +133,22 @@ def pending_extracts(catalog: Catalog) -> DataFrame:
     )
 
 
+def with_line_counts(extracts: DataFrame, log: DataFrame) -> DataFrame:
+    """The extracts with the numbers of ``starts`` and ``successes`` that their ``run_id`` has logged for them.
+
+    This takes a run's own log, which repeats no line.
+    """
+    extract = [*RUN_KEY, "database", "schema", "report"]
+    counted = {"starts": logs.START, "successes": logs.SUCCESS}
+    counts = (
+        _with_folded_place(logs.extract_lines(log, *counted.values()))
+        .groupBy(*extract)
+        .agg(*(F.count_if(F.col("event") == event).alias(name) for name, event in counted.items()))
+    )
+    with_counts = _with_folded_place(extracts).join(counts, extract, "left")
+    return with_counts.select(*extracts.columns, *counted).fillna(0, list(counted))
+
+
 class Verification(NamedTuple):
     """How the logged runs compare with what the catalogs say that their instances hold.
 

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import logging
-import time
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from datetime import UTC, datetime
 from enum import IntEnum
-from functools import partial, reduce
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cadastre.functions.text import label_of
@@ -21,13 +21,13 @@ from cadastre.operators.etl.jobs import job_step_schedules
 from cadastre.operators.runs import PLACE
 from cadastre.sinks import reports
 from cadastre.sinks.delivery import Delivery
+from cadastre.sinks.journal import EXTRACT, Journal
 from cadastre.sinks.scratch import materialize
+from cadastre.sinks.steps import describe
 from cadastre.sinks.store import Store, Table
-from cadastre.sources.logs import as_log
 from cadastre.sources.schemas import RUN_KEY
-from cadastre.sources.snapshot import Snapshot, table_path
+from cadastre.sources.snapshot import Snapshot
 
-EXTRACT = [*PLACE, "report"]
 FINISHED = Table(
     "finished", "instance_id bigint, database_name string, schema_name string, report string, run_id bigint"
 )
@@ -220,19 +220,24 @@ REPORTS = (
 )
 LOGGED_REPORTS = (VERSION, *REPORTS)
 
+# The reports of a wave run side by side. The small ones come first, so that a stopped run has the outline of the estate.
+WAVES = ((Level.INSTANCE, Level.DATABASE), (Level.SCHEMA,))
+
 
 class Collection(NamedTuple):
     """What a collection covered and wrote.
 
     Attributes:
         extracts: the rows of the ``manifest`` and those of the versions, with reports named as in the log.
-        log: its rows in the form of the ``run_log`` table.
+        log: the lines of its run, in the form of the ``run_log`` table.
+        due: the extracts that this attempt found unfinished, each with the ``reason``.
     """
 
     catalog: Catalog
     manifest: DataFrame
     extracts: DataFrame
     log: DataFrame
+    due: DataFrame
 
 
 def collect_metadata(snapshot: Snapshot, delivery: Delivery, scope: Scope = DISCOVER) -> DataFrame:
@@ -241,31 +246,55 @@ def collect_metadata(snapshot: Snapshot, delivery: Delivery, scope: Scope = DISC
 
 
 def collect(snapshot: Snapshot, delivery: Delivery, scope: Scope = DISCOVER) -> Collection:
-    """Write every report, the manifest and the log. A report that fails is logged; the others go on.
+    """Write every report and the manifest, logging as the work happens. A report that fails stops no other.
 
     Reports are written with their free text redacted, as Parquet and on request as CSV too. Each
     instance's version is recorded next to them.
 
+    An extract's start is stored before its work begins, and its success only after its records. If the folder
+    holds a run that has not ended, however it was stopped, that run goes on with the extracts that its log shows
+    as unfinished. After a run that ended with failures, a new one begins and keeps the finished reports. After
+    one that ended well, nothing is collected.
+
     The manifest has one row per report and place, also where the report is empty, with its
     ``row_count`` and the ``size_bytes`` of those rows as CSV records. ``started_at`` and ``elapsed_s`` are
-    those of the whole report. A failed report has its ``error`` and neither count nor size. The
-    ``run_id`` is the time of the start in milliseconds, so a later collection has a higher one.
+    those of the whole report. A failed report has its ``error`` and neither count nor size.
     """
-    run_id = time.time_ns() // 1_000_000
     catalog = Catalog.of(snapshot, scope).pinned()
     if scope.databases:
         catalog = catalog.narrowed()
-    steps = {report.name: partial(_deliver, report, catalog, delivery) for report in LOGGED_REPORTS}
-    if scope.databases:
-        steps["absent_databases"] = lambda: delivery.warnings("absent_databases", absent_databases(snapshot, scope))
-    written = delivery.run(steps)
-    numbers = {"run_id": F.lit(run_id).cast("bigint"), "extract_no": F.monotonically_increasing_id()}
-    extracts = materialize(_manifest(catalog, delivery, written).withColumns(numbers))
-    manifest = delivery.record("manifest", extracts.where(F.col("report") != VERSION.name).drop("extract_no"))
-    labels = {report.name: report.label for report in LOGGED_REPORTS}
-    extracts = extracts.withColumn("report", label_of("report", labels))
-    # Named like a table of a snapshot, so that the queries on logs take the run's folder as their source.
-    return Collection(catalog, manifest, extracts, delivery.record(table_path("", "run_log"), as_log(extracts)))
+        absent = absent_databases(snapshot, scope)
+        delivery.run({"absent_databases": partial(delivery.warnings, "absent_databases", absent)})
+
+    journal, due, labels = _work_left(catalog, delivery)
+    unfinished = [one for one in LOGGED_REPORTS if one.label in labels or not delivery.holds_report(one.name)]
+    for levels in WAVES:
+        wave = [report for report in unfinished if report.level in levels]
+        if starting := labels.intersection(report.label for report in wave):
+            journal.started(due.where(F.col("report").isin(starting)).select(*EXTRACT))
+        delivery.run({report.name: partial(_extract, report, catalog, delivery, journal, due) for report in wave})
+    if not journal.has_ended():
+        journal.ended(snapshot.instances)
+
+    extracts = journal.outcomes()
+    names = label_of("report", {report.label: report.name for report in REPORTS})
+    manifest = delivery.record("manifest", extracts.where(F.col("report") != VERSION.label).withColumn("report", names))
+    return Collection(catalog, manifest, extracts, journal.lines(), due)
+
+
+def recover_collection(snapshot: Snapshot, delivery: Delivery, scope: Scope = DISCOVER) -> DataFrame:
+    """Finish the collection in a folder from its own log, and account for every extract under its name there.
+
+    ``state_at_stop`` is "finished", or else why the extract was due: "interrupted", "failed" or "not_started".
+    ``starts`` and ``successes`` count its lines in the log as it now stands, and ``row_count`` its stored records.
+    """
+    collection = collect(snapshot, delivery, scope)
+    state = F.coalesce("reason", F.lit("finished")).alias("state_at_stop")
+    return (
+        runs.with_line_counts(collection.extracts, collection.log)
+        .join(collection.due, EXTRACT, "left")
+        .select(*EXTRACT, state, "starts", "successes", "row_count")
+    )
 
 
 def audit_collection(snapshot: Snapshot, delivery: Delivery) -> DataFrame:
@@ -275,7 +304,7 @@ def audit_collection(snapshot: Snapshot, delivery: Delivery) -> DataFrame:
     its database, and whether its instance's run ``passed``. Instance reports count as a database with
     an empty name.
     """
-    catalog, _, extracts, log = collect(snapshot, delivery)
+    catalog, _, extracts, log, _ = collect(snapshot, delivery)
     verification = runs.verify_runs(replace(catalog, snapshot=snapshot.replacing(run_log=log)))
     delivery.record("missing_items", verification.missing_items)
 
@@ -318,6 +347,37 @@ def resume_collection(snapshot: Snapshot, delivery: Delivery) -> DataFrame:
     return pending.drop("run_id")
 
 
+def _work_left(catalog: Catalog, delivery: Delivery) -> tuple[Journal, DataFrame, set[str]]:
+    """The journal of the run to begin or to go on with, the extracts that are due, and the labels of their reports."""
+
+    def stored(extracts: DataFrame) -> tuple[DataFrame, set[str]]:
+        seen = Observation()
+        due = materialize(extracts.select(*EXTRACT, "reason").observe(seen, F.collect_set("report").alias("labels")))
+        return due, set(seen.get["labels"])
+
+    if journal := Journal.latest(delivery.spark, delivery.path("runs")):
+        logged = replace(catalog, snapshot=catalog.snapshot.replacing(run_log=journal.lines()))
+        due, labels = stored(runs.pending_extracts(logged))
+        if not (labels and journal.has_ended()):
+            delivery.log(logging.INFO, f"Run {journal.run_id} has {len(labels)} unfinished reports")
+            return journal, due, labels
+    per_level = ([report.label for report in LOGGED_REPORTS if report.level == level] for level in Level)
+    due, labels = stored(runs.expected_extracts(catalog, *per_level).withColumn("reason", F.lit("not_started")))
+    return Journal.begin(delivery.spark, delivery.path(delivery.run_folder)), due, labels
+
+
+def _extract(report: Report, catalog: Catalog, delivery: Delivery, journal: Journal, due: DataFrame) -> None:
+    """Write a report, and only then log the outcome of those of its extracts that are due."""
+    started_at, place = datetime.now(UTC), report.level.place
+    extracts = due.where(F.col("report") == report.label).select(*EXTRACT)
+    try:
+        figures = reports.figures(_deliver(report, catalog, delivery), place)
+        journal.succeeded(extracts.join(figures, place, "left").fillna(0), started_at)
+    except Exception as error:
+        journal.failed(extracts, started_at, describe(error))
+        raise
+
+
 def _deliver(report: Report, catalog: Catalog, delivery: Delivery, extracts: DataFrame | None = None) -> DataFrame:
     """Write a report for the given extracts, or else for all places of known instances and databases."""
     rows = report.build(catalog)
@@ -326,7 +386,7 @@ def _deliver(report: Report, catalog: Catalog, delivery: Delivery, extracts: Dat
         rows = rows.join(places, report.level.place, "left_semi").select(*rows.columns)
     elif report.level == Level.INSTANCE:
         rows = rows.join(catalog.snapshot.instances, "instance_id", "left_semi")
-    return delivery.report(report.name, rows, report.order, report.free_text, report.level.place)
+    return delivery.report(report.name, rows, report.order, report.free_text, report.level.place, measured=True)
 
 
 def _limited_to(extracts: DataFrame, catalog: Catalog) -> Catalog:
@@ -335,33 +395,3 @@ def _limited_to(extracts: DataFrame, catalog: Catalog) -> Catalog:
     databases = catalog.databases.join(due, Level.DATABASE.place, "left_semi")
     schemas = catalog.schemas.join(extracts, Level.SCHEMA.place, "left_semi")
     return replace(catalog, databases=databases, schemas=schemas).pinned().narrowed()
-
-
-def _manifest(catalog: Catalog, delivery: Delivery, written: Mapping[str, DataFrame]) -> DataFrame:
-    """Counts and sizes are taken from the written reports."""
-
-    def tally(report: Report) -> DataFrame:
-        rows, place = written[report.name], [name if name in report.level.place else F.lit("") for name in PLACE]
-        return rows.select(*place, F.lit(report.name), reports.csv_bytes(rows))
-
-    def facts(report: Report) -> Column:
-        outcome = delivery.outcomes[report.name]
-        return F.struct(
-            F.lit(outcome.started_at).alias("started_at"),
-            F.lit(round(outcome.elapsed_s, 1)).alias("elapsed_s"),
-            F.lit(outcome.error).cast("string").alias("error"),
-        )
-
-    due = ([report.name for report in LOGGED_REPORTS if report.level == level] for level in Level)
-    extracts = runs.expected_extracts(catalog, *due).withColumn("bytes", F.lit(None).cast("bigint"))
-    tallies = (tally(report) for report in LOGGED_REPORTS if report.name in written)
-    outcomes = F.create_map(*(part for report in LOGGED_REPORTS for part in (F.lit(report.name), facts(report))))
-    figures = {"row_count": F.count("bytes"), "size_bytes": F.zeroifnull(F.sum("bytes"))}
-    return (
-        reduce(DataFrame.union, tallies, extracts)
-        .groupBy(*EXTRACT)
-        .agg(F.bool_or(F.isnull("bytes")).alias("is_due"), *(figure.alias(name) for name, figure in figures.items()))
-        .where("is_due")
-        .withColumn("facts", outcomes[F.col("report")])
-        .select(*EXTRACT, *(F.when(F.isnull("facts.error"), F.col(name)).alias(name) for name in figures), "facts.*")
-    )

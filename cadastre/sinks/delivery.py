@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import logging
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from datetime import UTC, datetime
 from functools import cache
 from types import TracebackType
@@ -30,7 +30,7 @@ class Delivery:
     same folder thus finishes what is missing and doubles nothing. A folder belongs to one
     ``request``; a different one is refused rather than answered with the results of another, and so
     is changed input (:meth:`open_snapshot`). What sums up a single run, such as its log, goes to
-    ``runs/<number>/``.
+    ``runs/<number>/``. Each line of the log is stored at once.
 
     Args:
         browsable: also write reports as CSV trees and artifacts as loose files, below ``browse/``.
@@ -52,13 +52,16 @@ class Delivery:
         self.browsable = browsable
         self.csv = csv
         self.outcomes: dict[str, Outcome] = {}
-        self._log_lines: list[str] = []
+        self._open_files = ExitStack()
+        self._add_to_log: Callable[[str], None] = lambda text: None
         self._inputs: dict[str, str | None] = {}
         self._claim_folder()
         earlier_runs = filesystem.list_names(spark, self.path("runs"))
         self.run_folder = filesystem.join("runs", f"{len(earlier_runs) + 1:04d}")
 
     def __enter__(self) -> Delivery:
+        log_file = filesystem.growing_text(self.spark, self.path(self.run_folder, "run.log"))
+        self._add_to_log = self._open_files.enter_context(log_file)
         self.log(logging.INFO, f"Writing to {self.root}")
         return self
 
@@ -68,7 +71,7 @@ class Delivery:
         files, size = filesystem.usage(self.spark, self.root)
         level = logging.ERROR if self.failures else logging.INFO
         self.log(level, f"Summary: {files} files, {size / 2**20:.2f} MB, failed steps: {len(self.failures)}")
-        filesystem.write_text(self.spark, self.path(self.run_folder, "run.log"), "".join(self._log_lines))
+        self._open_files.close()
         if self._inputs:
             note = {"complete": error is None and not self.failures, "tables": self._inputs}
             filesystem.write_text(self.spark, self.path(self.run_folder, INPUTS_FILE), json.dumps(note, indent=2))
@@ -86,17 +89,16 @@ class Delivery:
 
         for path in filesystem.matching(self.spark, self.root, f"runs/*/{INPUTS_FILE}"):
             earlier = json.loads(filesystem.read_text(self.spark, path))
-            if changed := ", ".join(name for name, noted in earlier["tables"].items() if state(name) != noted):
+            if changed := ", ".join(name for name, then in earlier["tables"].items() if state(name) != then):
                 if earlier["complete"]:
                     raise FileExistsError(f"{self.root} was completed before {changed} changed; use a new folder")
                 self.log(logging.WARNING, f"{changed} changed since an unfinished run, whose results are kept")
-        snapshot = Snapshot.open(self.spark, folder)
 
-        def read_table(name: str) -> DataFrame:
+        def noted(name: str, table: DataFrame) -> DataFrame:
             self._inputs[name] = state(name)
-            return snapshot.table(name)
+            return table
 
-        return Snapshot(self.spark, read_table)
+        return Snapshot.open(self.spark, folder).through(noted)
 
     def path(self, *names: str) -> str:
         return filesystem.join(self.root, *names)
@@ -112,7 +114,7 @@ class Delivery:
 
     def log(self, level: int, message: str) -> None:
         logger.log(level, message)
-        self._log_lines.append(f"[{datetime.now(UTC):%Y-%m-%d %H:%M:%S}] [{logging.getLevelName(level)}] {message}\n")
+        self._add_to_log(f"[{datetime.now(UTC):%Y-%m-%d %H:%M:%S}] [{logging.getLevelName(level)}] {message}\n")
 
     def publish(self, name: str, write: Callable[[str], None]) -> str:
         """Let ``write`` fill a new folder, unless an earlier run has finished it; return its path."""
@@ -143,20 +145,30 @@ class Delivery:
         order: Sequence[str] = (),
         free_text: Iterable[str] = (),
         place: Sequence[str] = ("instance_id",),
+        measured: bool = False,
     ) -> DataFrame:
         """Like :meth:`table`, with the ``free_text`` columns redacted and, on request, as CSV too.
 
         Args:
             place: the columns by which rows are looked up, and of which the CSV tree is made.
+            measured: note each row's size as a CSV record while writing it, for :func:`reports.figures`.
         """
         clean = rows.withColumns({column: redacted(column, STRICT_RULES) for column in free_text})
+        if measured:
+            clean = clean.withColumn(reports.RECORD_BYTES, reports.csv_bytes(clean))
         written = self.table(name, clean, [*place, *order])
+        records = written.drop(reports.RECORD_BYTES)
         if self.csv:
-            self.publish(f"csv/{name}", lambda pending: reports.write_csv(written, pending, [*place, *order]))
+            self.publish(f"csv/{name}", lambda pending: reports.write_csv(records, pending, [*place, *order]))
         if self.browsable:
-            self.publish(f"browse/{name}", lambda pending: reports.write_csv(written, pending, order, tree=place))
+            self.publish(f"browse/{name}", lambda pending: reports.write_csv(records, pending, order, tree=place))
         return written
 
+    def holds_report(self, name: str) -> bool:
+        """Whether a report is there in all the forms that were asked for."""
+        forms = {"": True, "csv": self.csv, "browse": self.browsable}
+        return all(filesystem.exists(self.spark, self.path(folder, name)) for folder, asked in forms.items() if asked)
+
     def files(self, name: str, files: DataFrame) -> DataFrame:
         """Like :meth:`table` for redacted files, which if browsable are written loose too."""
         written = self.table(name, files, ("origin", "path", "file_name"))

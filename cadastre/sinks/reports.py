@@ -20,6 +20,9 @@ from cadastre.functions.text import CRLF, on_one_line, or_empty
 INSTANCES_PER_FOLDER = 256
 FOLDER = "instances_from"
 
+# The column in which a measured report keeps the size of each row.
+RECORD_BYTES = "record_bytes"
+
 # RFC 4180 quoting, with every character of a cell and every digit of a time kept.
 CSV_DIALECT = {
     "header": True,
@@ -66,7 +69,7 @@ def read_table(spark: SparkSession, path: str, schema: StructType | None = None,
     """What :func:`write_table` wrote, limited to the given values of columns such as ``instance_id``."""
     reader = spark.read if schema is None else spark.read.schema(schema)
     rows = _at(reader.parquet(path), place)
-    return rows if schema is None else rows.select(*schema.names)
+    return rows.drop(RECORD_BYTES) if schema is None else rows.select(*schema.names)
 
 
 def write_csv(rows: DataFrame, path: str, order: Sequence[str] = (), tree: Sequence[str] = ()) -> None:
@@ -87,9 +90,26 @@ def write_csv(rows: DataFrame, path: str, order: Sequence[str] = (), tree: Seque
 
 
 def csv_bytes(rows: DataFrame) -> Column:
-    """The bytes that a row takes as a record of :func:`write_csv`, its line end included."""
-    options = {name: str(value) for name, value in CSV_DIALECT.items()}
-    return F.octet_length(F.to_csv(F.struct(*rows.columns), options)).cast("bigint") + len(CSV_DIALECT["lineSep"])
+    """The bytes that a row which opens with an id takes as a record of :func:`write_csv`, its line end included.
+
+    Texts, the bulk of a report, are not encoded for this: quoting adds two bytes, and one for each quote inside.
+    """
+
+    def cell_bytes(name: str) -> Column:
+        text, length = F.col(name), F.octet_length(name).cast("bigint")
+        is_quoted = F.greatest(text == "", *(text.contains(mark) for mark in f'",{CRLF}'))
+        quotes = length - F.octet_length(F.replace(text, F.lit('"')))
+        return F.zeroifnull(length + F.when(is_quoted, 2 + quotes).otherwise(0)) + len(",")
+
+    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    others = F.struct(*(name for name in rows.columns if name not in texts))
+    encoded = F.to_csv(others, {name: str(value) for name, value in CSV_DIALECT.items()})
+    return sum(map(cell_bytes, texts), F.octet_length(encoded).cast("bigint") + len(CSV_DIALECT["lineSep"]))
+
+
+def figures(measured: DataFrame, place: Sequence[str]) -> DataFrame:
+    """The ``row_count`` and ``size_bytes`` of each place. Of a stored report, only those few columns are read."""
+    return measured.groupBy(*place).agg(F.count("*").alias("row_count"), F.sum(RECORD_BYTES).alias("size_bytes"))
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType, **place: object) -> DataFrame:

@@ -18,7 +18,7 @@ from cadastre.functions.redaction import redacted_message
 logger = logging.getLogger(__name__)
 
 # Steps are submitted together so that small ones do not leave the cluster idle.
-CONCURRENT_STEPS = 8
+CONCURRENT_STEPS = 16
 
 Step = Callable[[], DataFrame | None]
 

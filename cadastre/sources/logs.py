@@ -8,6 +8,7 @@ repeats or shuffles, so all of them accept a stream.
 
 from __future__ import annotations
 
+from datetime import datetime
 from functools import reduce
 from operator import or_
 
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cadastre.functions.evaluation import evaluated_once
 from cadastre.functions.text import non_empty
-from cadastre.sources.schemas import LINE_KEY, RUN_KEY
+from cadastre.sources.schemas import LINE_KEY
 
 # The names under which collections log their reports.
 INSTANCE_REPORTS = ("Version", "Server Config", "Linked Servers", "SQL Agent Jobs", "Server Logins", "Database Summary")
@@ -117,34 +118,23 @@ def with_denials_as_failures(log: DataFrame) -> DataFrame:
     return log.withColumn("line", F.regexp_replace("line", denial, "$1" + OUTCOME_FORMATS[FAILURE] % "access denied: "))
 
 
-def as_log(extracts: DataFrame) -> DataFrame:
-    """The log of a collection: each extract's start and outcome, and then each run's completion line.
+def extract_line(event: str, time: datetime) -> Column:
+    """The line that reports an event for the extract in a row, which has its place and its ``report``.
 
-    Args:
-        extracts: a stored table of the run, place and ``report`` of each extract, with ``row_count``,
-            ``size_bytes``, ``started_at``, ``elapsed_s``, any ``error``, and an ``extract_no`` that is unique.
+    A success also takes its ``row_count``, ``size_bytes`` and ``elapsed_s``, and a failure its ``error``.
     """
+    details = {START: [], SUCCESS: ["row_count", F.col("size_bytes") / 2**20, "elapsed_s"], FAILURE: ["error"]}
+    label = _label(non_empty("database_name"), non_empty("schema_name"), F.col("report"))
+    header = _header(time, "ERROR" if event == FAILURE else "INFO")
+    return F.format_string(f"{header} [%s] {OUTCOME_FORMATS[event]}", label, *details[event])
 
-    def line(time: Column, level: Column, message: Column) -> Column:
-        in_utc = F.convert_timezone(F.current_timezone(), F.lit("UTC"), time.cast("timestamp_ntz"))
-        return F.format_string("[%s] [%s] %s", F.date_format(in_utc, "yyyy-MM-dd HH:mm:ss"), level, message)
-
-    def about_extract(outcome: Column) -> Column:
-        label = _label(non_empty("database_name"), non_empty("schema_name"), F.col("report"))
-        return F.format_string("[%s] %s", label, outcome)
-
-    info, succeeded = F.lit("INFO"), F.col("error").isNull()
-    ended_at = F.col("started_at") + F.make_dt_interval(secs=F.col("elapsed_s"))
-    success = F.format_string(OUTCOME_FORMATS[SUCCESS], "row_count", F.col("size_bytes") / 2**20, "elapsed_s")
-    outcome = F.when(succeeded, success).otherwise(F.format_string(OUTCOME_FORMATS[FAILURE], "error"))
-    both = F.array(
-        line(F.col("started_at"), info, about_extract(F.lit(OUTCOME_FORMATS[START]))),
-        line(ended_at, F.when(succeeded, info).otherwise("ERROR"), about_extract(outcome)),
-    )
-    lines = extracts.select("*", F.posexplode(both).alias("step", "line"))
-    lines = lines.withColumn("line_no", 2 * F.col("extract_no") + F.col("step") + 1).select(*LINE_KEY, "line")
-    ends = extracts.groupBy(*RUN_KEY).agg(2 * F.max("extract_no") + 3, line(F.max(ended_at), info, F.lit(COMPLETED)))
-    return lines.union(ends)
+
+def completion_line(time: datetime) -> Column:
+    return F.lit(f"{_header(time, 'INFO')} {COMPLETED}")
+
+
+def _header(time: datetime, level: str) -> str:
+    return f"[{time:%Y-%m-%d %H:%M:%S}] [{level}]"
 
 
 def _label(database: Column, schema: Column, report: Column) -> Column:

@@ -43,6 +43,19 @@ def test_csv_returns_exactly_what_was_written(spark, tmp_path, report, tree):
     assert_rows(one_place, tuples(report.where("schema_name = '007'")))
 
 
+def test_sizes_noted_while_writing_are_those_of_the_csv_and_cost_no_second_read(spark, tmp_path, report):
+    written = Delivery(spark, str(tmp_path), csv=True).report("report", report, measured=True)
+    figures = reports.figures(written, ["instance_id"])
+
+    for instance_id, count, size in tuples(figures):
+        files = tmp_path.glob(f"csv/report/instances_from={instance_id // 256 * 256}/*.csv")
+        assert size == sum(len(path.read_bytes().partition(b"\n")[2]) for path in files)
+        assert count == report.where(F.col("instance_id") == instance_id).count()
+    plan = figures._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<instance_id:bigint,record_bytes:bigint>" in plan
+    assert reports.read_table(spark, str(tmp_path / "report")).columns == report.columns
+
+
 def test_other_tools_read_the_csv_in_order(spark, tmp_path, report):
     short = report.where(F.length("text") < 100)
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
