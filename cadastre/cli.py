@@ -10,12 +10,13 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from cadastre.operators.catalog.scope import Scope, split_list
 from cadastre.operators.secrets import unredacted_columns
 from cadastre.plans.estate import JOBS, collect_estate
 from cadastre.plans.landing import LandingZone
+from cadastre.plans.readings import LandedViews, log_changes
 from cadastre.plans.snapshots import save_snapshot
 from cadastre.queries import catalog, collection, etl, packages, secrets, streams, warehouse
 from cadastre.session import build_session
@@ -23,10 +24,16 @@ from cadastre.sinks import scratch
 from cadastre.sinks.delivery import Delivery
 from cadastre.sources.folders import Mount, with_folders
 from cadastre.sources.live import odbc, read_live
+from cadastre.sources.replies import Replies
 from cadastre.sources.snapshot import Snapshot
 
 QUERY_MODULES = (collection, catalog, etl, packages, secrets, streams, warehouse)
 SERVER_LIST_SCHEMA = "instance_id bigint, server_name string"
+LIVE_ARGUMENT = {
+    "nargs": 2,
+    "metavar": ("SERVERS", "ODBC_FILE"),
+    "help": "a CSV file of instance_id and server_name, and a local file of ODBC connection attributes",
+}
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
@@ -54,13 +61,10 @@ def _parser() -> argparse.ArgumentParser:
     take = commands.add_parser("snapshot", help="take a snapshot of live instances, a landing zone or folder trees")
     take.add_argument("output", help="the folder to write the snapshot to")
     catalogs = take.add_mutually_exclusive_group()
-    catalogs.add_argument(
-        "--live",
-        nargs=2,
-        metavar=("SERVERS", "ODBC_FILE"),
-        help="a CSV file of instance_id and server_name, and a local file of ODBC connection attributes",
-    )
+    catalogs.add_argument("--live", **LIVE_ARGUMENT)
     catalogs.add_argument("--landing-zone", help="the folder of a landing zone")
+    catalogs.add_argument("--copy-of", help="the folder of another snapshot")
+    take.add_argument("--buckets", type=int, default=0, help="lay the objects out in this many buckets")
     take.add_argument("--databases", help="comma-separated databases to read live, in place of discovery")
     take.add_argument(
         "--mount",
@@ -72,6 +76,13 @@ def _parser() -> argparse.ArgumentParser:
     )
     take.set_defaults(command=_snapshot, browsable=False)
 
+    read = commands.add_parser("read", help="land the flat views of live instances, and log what has changed")
+    read.add_argument("output", help="the folder to land in; a further reading replaces its instances' rows")
+    read.add_argument("--live", required=True, **LIVE_ARGUMENT)
+    read.add_argument("--databases", help="comma-separated databases, in place of discovery")
+    read.add_argument("--since", metavar="SNAPSHOT", help="compare the reading with this snapshot")
+    read.set_defaults(command=_read, browsable=False)
+
     folders = argparse.ArgumentParser(add_help=False)
     folders.add_argument("source", help="the folder of a snapshot")
     folders.add_argument("output", help="the folder to write to; name it again to finish a stopped run")
@@ -102,23 +113,39 @@ def _delivering(options: argparse.Namespace, *request: str) -> Iterator[Delivery
         yield delivery
 
 
+def _read_live(spark: SparkSession, options: argparse.Namespace) -> Replies:
+    server_list, odbc_file = options.live
+    servers = spark.read.csv(server_list, SERVER_LIST_SCHEMA, header=True, mode="FAILFAST")
+    return read_live(servers, odbc(Path(odbc_file).read_text(encoding="utf-8").strip()), split_list(options.databases))
+
+
+def _read(options: argparse.Namespace) -> int:
+    with _delivering(options) as delivery:
+        replies = _read_live(delivery.spark, options)
+        LandedViews(delivery.spark, delivery.path("views")).land(replies)
+        if options.since:
+            with delivery.part(f"{delivery.run_folder}/comparison") as comparison:
+                log_changes(comparison.open_snapshot(options.since), replies, comparison)
+        return 0 if replies.problems().isEmpty() else 1
+
+
 def _snapshot(options: argparse.Namespace) -> int:
-    with _delivering(options, "live", "landing_zone", "databases", "mount") as delivery:
+    with _delivering(options, "live", "landing_zone", "copy_of", "databases", "mount", "buckets") as delivery:
         spark = delivery.spark
         snapshot, is_whole = Snapshot.of(spark), True
         if options.landing_zone:
             snapshot = LandingZone(spark, options.landing_zone).snapshot()
+        if options.copy_of:
+            snapshot = delivery.open_snapshot(options.copy_of)
         if options.live:
-            server_list, odbc_file = options.live
-            servers = spark.read.csv(server_list, SERVER_LIST_SCHEMA, header=True, mode="FAILFAST")
-            connect = odbc(Path(odbc_file).read_text(encoding="utf-8").strip())
-            snapshot, failed_reads = read_live(servers, connect, split_list(options.databases))
-            delivery.warnings("failed_reads", failed_reads)
-            is_whole = failed_reads.isEmpty()
+            replies = _read_live(spark, options)
+            delivery.warnings("failed_reads", replies.problems())
+            delivery.warnings("rejected_entries", replies.rejects())
+            snapshot, is_whole = replies.snapshot(), replies.problems().isEmpty()
         if options.mount:
             mounts = [Mount(int(instance_id), *paths) for instance_id, *paths in options.mount]
             snapshot = with_folders(snapshot, mounts)
-        save_snapshot(snapshot, delivery)
+        save_snapshot(snapshot, delivery, options.buckets)
     return 0 if is_whole and not delivery.failures else 1
 
 

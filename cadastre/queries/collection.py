@@ -1,8 +1,9 @@
 """The collection jobs, and the accounting for their runs.
 
 With ``browsable``, a job also writes CSV trees and loose files. With ``denial_lines``, the separate lines by
-which some collectors log a missing permission count as failures. A metadata job leaves its log in
-``runs/<number>``, which serves as the ``source`` of the queries on logs, or as a restart's ``log_source``.
+which some collectors log a missing permission count as failures. A metadata job keeps its log in
+the ``runs/<number>`` of the attempt that began its run. That folder serves, even while the job runs, as the ``source``
+of the queries and streams on logs, or as a restart's ``log_source``.
 """
 
 from __future__ import annotations
@@ -13,19 +14,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadastre.operators import runs
+from cadastre.operators.catalog.changes import NEEDED_VIEWS
+from cadastre.operators.catalog.database_reports import object_profiles
 from cadastre.operators.catalog.scope import IN_SCHEMA, MODULES, Catalog, Scope, split_list
 from cadastre.operators.secrets import redact_columns
 from cadastre.plans import estate, etl, metadata
 from cadastre.plans.landing import LandingZone
+from cadastre.plans.readings import LandedViews, log_changes
 from cadastre.plans.snapshots import save_snapshot
 from cadastre.queries.common import delivering, output_folder
 from cadastre.sinks import reports
 from cadastre.sinks.delivery import Delivery
 from cadastre.sinks.steps import StepsFailed
 from cadastre.sources.logs import with_denials_as_failures
-from cadastre.sources.replies import read_replies
+from cadastre.sources.replies import Replies
 from cadastre.sources.snapshot import Snapshot
 
+METADATA_JOB = "collect_metadata"
+
 # The databases and schemas of the sales warehouse and its loads. Names that an instance lacks are logged.
 WAREHOUSE_DATABASES = "Warehouse, landing ,msdb,Nowhere"
 WAREHOUSE_SCHEMAS = "dbo, ETL,staging ,guest"
@@ -52,7 +58,7 @@ def collect_metadata_custom(
 ) -> DataFrame:
     """Write all 23 catalog reports for a comma-separated list of databases, of schemas, or both."""
     lists = {"databases": databases, "schemas": schemas}
-    with delivering(spark, "collect_metadata", source, output, browsable, **lists) as delivery:
+    with delivering(spark, METADATA_JOB, source, output, browsable, **lists) as delivery:
         manifest = metadata.collect_metadata(delivery.open_snapshot(source), delivery, Scope.parse(**lists))
         return manifest.select(*metadata.EXTRACT, "row_count")
 
@@ -74,6 +80,20 @@ def audit_own_collection(
         return metadata.audit_collection(delivery.open_snapshot(source), delivery)
 
 
+def recover_collection(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    databases: str | None = None,
+    schemas: str | None = None,
+    browsable: bool = False,
+) -> DataFrame:
+    """Finish a killed metadata collection from its own log, and tell how far each extract had got."""
+    lists = {"databases": databases, "schemas": schemas}
+    with delivering(spark, METADATA_JOB, source, output, browsable, **lists) as delivery:
+        return metadata.recover_collection(delivery.open_snapshot(source), delivery, Scope.parse(**lists))
+
+
 def resume_collection(
     spark: SparkSession,
     source: str,
@@ -148,12 +168,36 @@ def land_catalog(spark: SparkSession, source: str, output: str | None = None) ->
     return landing.counts
 
 
+def land_live_catalog(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Land the answers of instances as a typed table per view, log what failed, and tell how each read went."""
+    replies = Replies.of(Snapshot.open(spark, source).table("catalog_replies"))
+    return LandedViews(spark, output_folder(spark, output)).land(replies)
+
+
 def land_catalog_replies(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Save the recorded answers of instances as a snapshot, and tell how each read went."""
+    """Nest the answers of instances into a snapshot, and tell how each read went and how long it took."""
     with delivering(spark, "land_catalog_replies", source, output) as delivery:
-        snapshot, reads = read_replies(delivery.open_snapshot(source).table("catalog_replies"))
-        save_snapshot(snapshot, delivery)
-        return delivery.table("reads", reads, ["database_id", "view_name"])
+        replies = Replies.of(delivery.open_snapshot(source).table("catalog_replies"))
+        save_snapshot(replies.snapshot(), delivery)
+        return delivery.table("reads", replies.reads.drop("message"), ["database_id", "view_name"])
+
+
+def catalog_changes(
+    spark: SparkSession, source: str, output: str | None = None, replies_source: str | None = None
+) -> DataFrame:
+    """Log the objects, code and columns in which the answers of instances differ from the snapshot."""
+    with delivering(spark, "catalog_changes", source, output, replies_source=replies_source) as delivery:
+        snapshot = delivery.open_snapshot(source)
+        packets = (Snapshot.open(spark, replies_source) if replies_source else snapshot).table("catalog_replies")
+        return log_changes(snapshot, Replies.of(packets.where(F.col("view_name").isin(*NEEDED_VIEWS))), delivery)
+
+
+def bucket_snapshot(spark: SparkSession, source: str, output: str | None = None, buckets: int = 0) -> DataFrame:
+    """Copy a snapshot into buckets by object, by default one per shuffle partition, and profile each object."""
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    with delivering(spark, "bucket_snapshot", source, output, buckets=buckets) as delivery:
+        save_snapshot(delivery.open_snapshot(source), delivery, buckets)
+    return object_profiles(Snapshot.open(spark, delivery.root))
 
 
 def report_csv_roundtrip(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

@@ -1,72 +1,36 @@
-"""A snapshot read from many live instances at once.
+"""Reading many live instances at once: first what each holds, then the inside of its databases.
 
-Spark's JDBC source makes a job of every read, which for thousands of instances means hundreds of
-thousands of jobs, and any failure fails the job. Here the places to read are the rows of a table.
-Tasks open one DB-API connection per place, stream its views out and turn failures into rows. Spark
-then nests the flat views into the snapshot's tables.
+The answers have the form of recorded ones, so :mod:`cadastre.sources.replies` judges, types and nests both.
 """
 
 from __future__ import annotations
 
-import base64
-import json
-import logging
-import sys
-import time
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import closing, suppress
-from datetime import datetime
-from functools import reduce
+from collections.abc import Iterator, Sequence
 from itertools import islice
-from typing import Any, NamedTuple
+from typing import Any
 
-import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
 
-from cadastre.functions.redaction import STRICT_RULES, redacted
 from cadastre.operators.catalog.scope import collected_databases
 from cadastre.operators.etl.inventory import CATALOG_DATABASE
-from cadastre.sinks.scratch import materialize_counting
-from cadastre.sources.schemas import TABLES
-from cadastre.sources.snapshot import Snapshot, empty_table
-from cadastre.sources.system_views import DATABASE, ETL_CATALOG, INSTANCE, VIEWS, View
+from cadastre.sinks import filesystem, scratch
+from cadastre.sources.catalog_source import PACKET, Connect, Request, scan
+from cadastre.sources.replies import READ_LIMIT_SECONDS, Replies
+from cadastre.sources.schemas import DATABASE_KEY
+from cadastre.sources.system_views import DATABASE, DATABASE_LIST, ETL_CATALOG, INSTANCE, SCHEMA_LIST, VIEWS, View
 
-# Tasks carry this module's code with them, so executors need not have the library installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+# Where the views of a whole instance are read.
+INSTANCE_DATABASE_ID, INSTANCE_DATABASE = 1, "master"
 
-logger = logging.getLogger(__name__)
+# The views of a database's objects are cut into a slice for every so many objects.
+OBJECTS_PER_SLICE = 50_000
+SIZING, SIZING_STATEMENT = "object_count", "SELECT COUNT_BIG(*) FROM sys.objects"
 
-READ_LIMIT_SECONDS = 600
-FETCH_ROWS = 2000
-INSTANCE_DATABASE = "master"
+# The partitions of a scan are planned in Spark's driver, which never holds more requests than this.
+REQUESTS_PER_SCAN = 20_000
 
-READ = ["instance_id", "database_name", "view"]
-RECORD_SCHEMA = (
-    "instance_id bigint, database_name string, view string, owner string, key string, record string, error string"
-)
-
-# Opens a DB-API connection to a server's database on which each statement has a limit in seconds.
-Connect = Callable[[str, str, int], Any]
-
-
-class LiveRead(NamedTuple):
-    """What could be read, and the ``instance_id``, ``database_name``, ``view`` and ``error`` of the rest."""
-
-    snapshot: Snapshot
-    failures: DataFrame
-
-
-class _Read(NamedTuple):
-    """What a task has to know of a view."""
-
-    view: str
-    statements: list[str]
-    owner_width: int
-    fields: list[str]
+PLACE = ["instance_id", "server_name", "database_id", "database_name"]
 
 
 def odbc(attributes: str) -> Connect:
@@ -87,130 +51,72 @@ def odbc(attributes: str) -> Connect:
 
 def read_live(
     servers: DataFrame, connect: Connect, databases: Sequence[str] = (), limit_seconds: int = READ_LIMIT_SECONDS
-) -> LiveRead:
-    """Read the instances now, once, and keep what they returned in scratch space.
+) -> Replies:
+    """Read the instances now, once, and keep their answers in scratch space.
 
-    A read that fails or overruns its limit gives no rows at all, and the other reads go on.
+    Each instance is asked for its databases, each of those for its schemas and its size, and only a database that
+    told its schemas for the other views. A read that fails or overruns its limit stops no other. The slices of a
+    read each have the whole limit, and fail together.
 
     Args:
         servers: the ``instance_id`` to give each instance, and the ``server_name`` to connect to.
         databases: the databases to look into, in place of all online user databases.
     """
-    addresses = servers.select("instance_id", "server_name")
-    records: dict[str, DataFrame] = {}
-    failures = []
-
-    def read(places: DataFrame, level: str) -> None:
-        views = [view for view in VIEWS if view.level == level]
-        has_failed = F.col("error").isNotNull()
-        rows, count = materialize_counting(_records(places, views, connect, limit_seconds), has_failed)
-        failures.append(rows.where(has_failed).select(*READ, redacted("error", STRICT_RULES).alias("error")))
-        if count:
-            logger.warning("%d reads at the %s level failed", count, level)
-            rows = rows.join(failures[-1], READ, "left_anti")
-        records[level] = rows
-
-    read(addresses.withColumn("database_name", F.lit(INSTANCE_DATABASE)), INSTANCE)
-    listed = _flat(records, _view("sql_databases")).join(addresses, "instance_id")
-    read(collected_databases(listed, databases), DATABASE)
-    read(collected_databases(listed, [CATALOG_DATABASE]), ETL_CATALOG)
-
-    def table(name: str) -> DataFrame:
-        if name not in {view.path for view in VIEWS}:
-            return empty_table(servers.sparkSession, TABLES[name])
-        return _nested(records, _view(name)).select(*_view(name).declared().names)
-
-    return LiveRead(Snapshot(servers.sparkSession, table), reduce(DataFrame.union, failures))
-
-
-def _view(path: str) -> View:
-    return next(view for view in VIEWS if view.path == path)
-
-
-def _records(places: DataFrame, views: Sequence[View], connect: Connect, limit_seconds: int) -> DataFrame:
-    """Each row of each view at each place as a JSON ``record``, and an ``error`` per failed read."""
-    reads = [_Read(view.path, view.statements(), len(view.owner), view.fields().names) for view in views]
-    record_type = to_arrow_type(StructType.fromDDL(RECORD_SCHEMA))
-
-    def read_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        records = (
-            (place["instance_id"], place["database_name"], *record)
-            for batch in batches
-            for place in batch.to_pylist()
-            for record in _read_place(connect, place["server_name"], place["database_name"], reads, limit_seconds)
-        )
-        while chunk := list(islice(records, FETCH_ROWS)):
-            yield pa.RecordBatch.from_struct_array(pa.array(chunk, record_type))
-
-    # Places are tiny rows and their work is not, so tasks are counted by cores rather than by bytes.
-    tasks = places.sparkSession.sparkContext.defaultParallelism
-    spread = places.select("instance_id", "server_name", "database_name").repartition(tasks)
-    return spread.mapInArrow(read_places, RECORD_SCHEMA).sortWithinPartitions("view")
-
-
-def _read_place(connect: Connect, server: str, database: str, reads: list[_Read], limit: int) -> Iterator[tuple]:
-    """The view, owner, key, record and error of all reads at one place, over one connection."""
-    try:
-        connection = connect(server, database, limit)
-    except ImportError:
-        raise
-    except Exception as error:
-        yield from ((read.view, None, None, None, repr(error)) for read in reads)
-        return
-    for read in reads:
-        try:
-            yield from _fetch(connection, read, deadline=time.monotonic() + limit)
-        except Exception as error:
-            yield read.view, None, None, None, repr(error)
-    # A connection that broke has been reported by its reads, and may fail to close as well.
-    with suppress(Exception):
-        connection.close()
-
-
-def _fetch(connection: Any, read: _Read, deadline: float) -> Iterator[tuple]:
-    encode = json.JSONEncoder(default=_as_text).encode
-    with closing(connection.cursor()) as cursor:
-        _execute(cursor, *read.statements)
-        while rows := cursor.fetchmany(FETCH_ROWS):
-            # The connection's own limit does not cover rows that keep trickling in.
-            if time.monotonic() > deadline:
-                raise TimeoutError("the read overran its limit")
-            for row in map(tuple, rows):
-                keys, fields = row[: -len(read.fields)], row[-len(read.fields) :]
-                owner, key = keys[: read.owner_width], keys[read.owner_width :]
-                yield read.view, repr(owner), repr(key), encode(dict(zip(read.fields, fields))), None
-
-
-def _execute(cursor: Any, statement: str, older_statement: str | None = None) -> None:
-    """Only an unknown column calls for the older statement; one that timed out must not run twice."""
-    try:
-        cursor.execute(statement)
-    except Exception as error:
-        if older_statement is None or type(error).__name__ != "ProgrammingError":
-            raise
-        cursor.execute(older_statement)
-
-
-def _as_text(value: object) -> str:
-    """Times and bytes as Spark's JSON reader expects them."""
-    if isinstance(value, bytes | bytearray):
-        return base64.b64encode(value).decode()
-    return value.isoformat() if isinstance(value, datetime) else str(value)
-
-
-def _flat(records: Mapping[str, DataFrame], view: View) -> DataFrame:
-    rows = records[view.level].where(F.col("view") == view.path)
-    fields = F.from_json("record", view.fields(), {"mode": "FAILFAST"})
-    return rows.select("instance_id", "owner", "key", F.inline(F.array(fields)))
-
-
-def _nested(records: Mapping[str, DataFrame], view: View) -> DataFrame:
-    """A view's rows with the rows of the views below it as lists; null where there are none."""
-    rows = _flat(records, view)
-    for child in VIEWS:
-        parent, _, name = child.path.rpartition(".")
-        if parent == view.path:
-            entries = _nested(records, child).groupBy("instance_id", F.col("owner").alias("key"))
-            lists = entries.agg(F.collect_list(F.struct(*child.declared().names)).alias(name))
-            rows = rows.join(lists, ["instance_id", "key"], "left")
-    return rows
+    spark, addresses = servers.sparkSession, servers.select("instance_id", "server_name")
+    folder = scratch.new_folder(spark, "packets")
+    filesystem.make_folder(spark, folder)
+
+    def ask(requests: Iterator[Request]) -> DataFrame:
+        while wave := list(islice(requests, REQUESTS_PER_SCAN)):
+            # Neighbouring tasks run together, and so must not all go to the same server.
+            wave.sort(key=lambda request: (request.slice_no, request.view_name, request.database_id))
+            scan(spark, wave, connect, limit_seconds).write.mode("append").parquet(folder)
+        return spark.read.schema(PACKET).parquet(folder)
+
+    def judged(packets: DataFrame, *views: str) -> Replies:
+        return Replies.of(packets.where(F.col("view_name").isin(*views)), databases, limit_seconds)
+
+    whole_instance = {"database_id": F.lit(INSTANCE_DATABASE_ID)}
+    instances = addresses.withColumns({**whole_instance, "database_name": F.lit(INSTANCE_DATABASE)})
+    listed = judged(ask(_requests(instances, _views(INSTANCE))), DATABASE_LIST)
+
+    etl_catalogs = collected_databases(listed.rows(DATABASE_LIST), [CATALOG_DATABASE]).withColumns(whole_instance)
+    ask(_requests(etl_catalogs.join(addresses, "instance_id"), _views(ETL_CATALOG)))
+    packets = ask(_openings(listed.databases.join(addresses, "instance_id")))
+
+    objects = F.max(F.get_json_object(F.get("rows", 0), f"$.{SIZING}").try_cast("bigint"))
+    sizes = packets.where(F.col("view_name") == SIZING).groupBy(*DATABASE_KEY)
+    sizes = sizes.agg(F.ceil(objects / OBJECTS_PER_SLICE).alias("slices"))
+    opened = judged(packets, DATABASE_LIST, SCHEMA_LIST).databases.where("have_schemas")
+    contents = [view for view in _views(DATABASE) if view.name != SCHEMA_LIST]
+    packets = ask(_requests(opened.join(addresses, "instance_id").join(sizes, DATABASE_KEY, "left"), contents))
+    return judged(packets, *VIEWS)
+
+
+def _views(level: str) -> list[View]:
+    return [view for view in VIEWS.values() if view.level == level]
+
+
+def _streamed(places: DataFrame) -> Iterator[Row]:
+    """The places, one partition at a time and with the databases of an instance scattered."""
+    return places.repartition(*DATABASE_KEY).toLocalIterator()
+
+
+def _requests(places: DataFrame, views: Sequence[View]) -> Iterator[Request]:
+    for place in _streamed(places):
+        for view in views:
+            yield from _sliced(place, view)
+
+
+def _openings(databases: DataFrame) -> Iterator[Request]:
+    for place in _streamed(databases):
+        yield from _sliced(place, VIEWS[SCHEMA_LIST])
+        yield Request(*(place[name] for name in PLACE), SIZING, [SIZING_STATEMENT], [SIZING])
+
+
+def _sliced(place: Row, view: View) -> Iterator[Request]:
+    """A database whose size is unknown is read in one slice."""
+    slices = (view.sliced_by and place.asDict().get("slices")) or 1
+    for number in range(slices):
+        statements = view.statements(number, slices)
+        yield Request(*(place[name] for name in PLACE), view.name, statements, view.fields().names, number, slices)

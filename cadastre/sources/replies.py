@@ -1,121 +1,203 @@
-"""A snapshot made from the recorded answers of instances to reads of their flat catalog views.
+"""What instances answered to reads of their flat catalog views, live or recorded: judged, typed and nested.
 
-A *read* is all packets of one instance, database and view. Each view is named after the table or
-list of the snapshot that it flattens, and its rows are JSON objects that also hold their owner's key.
+A *read* is all packets of one instance, database and view (:mod:`cadastre.sources.system_views`). The *entries* of a
+packet are JSON objects, in which a field that is absent or of another type is null. Repeated packets count once,
+and their order never matters.
 """
 
 from __future__ import annotations
 
-from typing import NamedTuple
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType, TimestampNTZType
+from pyspark.sql.types import BinaryType, BooleanType, IntegralType, StructField
 
+from cadastre.functions.evaluation import evaluated_once
 from cadastre.functions.json_records import json_record, plain_field, string_field
 from cadastre.functions.redaction import STRICT_RULES, redacted
 from cadastre.operators.catalog.scope import collected_databases
 from cadastre.operators.runs import is_denial
-from cadastre.operators.skew import drop_rare_repeats
+from cadastre.operators.skew import MAY_MATCH, drop_rare_repeats, sifted, spread
 from cadastre.sinks import scratch
 from cadastre.sinks.scratch import materialize
-from cadastre.sources.live import READ_LIMIT_SECONDS
-from cadastre.sources.schemas import CATALOG_TABLES, DATABASE_KEY, INSTANCE_KEY, OBJECT_KEY
-from cadastre.sources.snapshot import Snapshot
+from cadastre.sources.schemas import DATABASE_KEY, TABLES
+from cadastre.sources.snapshot import Snapshot, empty_table
+from cadastre.sources.system_views import DATABASE, DATABASE_LIST, SCHEMA_LIST, VIEWS, View
 
 READ = [*DATABASE_KEY, "view_name"]
-LANDED = "landed"
-
-# The views that are read once per instance. All others are read in each database.
-INSTANCE_VIEWS = (
-    *("sql_instances", "servers", "logins", "environments", "variables"),
-    *("sql_databases", "files", "agent_jobs", "steps", "schedules"),
-)
-
-# The columns by which the entries of a view's lists name the row that they belong to.
-KEYS = {
-    "sql_instances": INSTANCE_KEY,
-    "environments": [*INSTANCE_KEY, "folder_name", "environment_name"],
-    "sql_databases": DATABASE_KEY,
-    "agent_jobs": [*INSTANCE_KEY, "job_id"],
-    "db_objects": OBJECT_KEY,
-    "db_indexes": [*OBJECT_KEY, "index_id"],
-    "partitions": [*OBJECT_KEY, "index_id", "partition_number"],
-}
-
-
-class Replies(NamedTuple):
-    """The ``snapshot`` that the answers give, and how each of the ``reads`` went."""
-
-    snapshot: Snapshot
-    reads: DataFrame
+ENTRY = ["packet_no", "position"]
+READ_LIMIT_SECONDS = 600
+
+OK, SKIPPED = "ok", "skipped"
 
 
-def read_replies(packets: DataFrame, limit_seconds: int = READ_LIMIT_SECONDS) -> Replies:
-    """Nest the rows of all good reads into the catalog tables. Repeats and the order of packets never matter.
+@dataclass(frozen=True)
+class Replies:
+    """Parsed answers. A read gives all its sound entries or none.
 
-    A read gives all its rows or none. Its ``status`` is "skipped" unless the instance itself lists its
-    database as one to collect, then "timed_out" if any packet came after the limit, then
-    "permission_denied" or "failed" by its first ``error``, which is redacted, and otherwise "landed".
-    ``row_count`` counts the JSON objects in a read, and ``bad_rows`` whatever else it holds.
+    Attributes:
+        reads: each read with its ``status``, ``message``, ``rows_landed``, ``rows_rejected`` and ``elapsed_ms``,
+            and a ``log_message`` that is redacted more strictly.
+        databases: those that were to be read, with their ``database_name`` and whether they ``have_schemas``.
+        entries: every entry of every read as a ``record``, with its ``flaw`` if it has one.
     """
-    spark, packets = packets.sparkSession, drop_rare_repeats(packets, [*READ, "packet_no"])
-    # Every row is parsed once, into a folder per view.
-    parsed = packets.select("*", F.posexplode_outer("rows").alias("place", "row")).drop("rows")
-    parsed, folder = parsed.withColumn("row", json_record("row")), scratch.new_folder(spark, "replies")
-    parsed.write.partitionBy("view_name").parquet(folder)
-    parsed = spark.read.schema(parsed.schema).parquet(folder)
 
+    reads: DataFrame
+    databases: DataFrame
+    entries: DataFrame
+
+    @classmethod
+    def of(cls, packets: DataFrame, databases: Sequence[str] = (), limit_seconds: int = READ_LIMIT_SECONDS) -> Replies:
+        """Judge the reads of a stored table of packets.
+
+        A read inside a database is "skipped" unless the instance's own list shows that database as one to
+        collect and, for the other views, its schemas could be read. Otherwise the first packet that is late or has
+        an error decides: "timeout" if it is late, else "permission_denied" or "error" with the redacted
+        ``message``. A read without such a packet is "ok". Only those reads land and reject entries.
+
+        Args:
+            databases: the names of the databases to collect, in place of all online user databases.
+        """
+        entries = _parsed(packets)
+        answered = materialize(_answered(entries, limit_seconds))
+        is_ok = F.col("status") == OK
+
+        listed = _typed(entries.join(answered.where(is_ok), READ, "left_semi"), VIEWS[DATABASE_LIST])
+        due = collected_databases(listed, databases).groupBy(*DATABASE_KEY)
+        opened = answered.where(F.col("view_name") == SCHEMA_LIST).select(*DATABASE_KEY, is_ok.alias("have_schemas"))
+        due = due.agg(F.min("database_name").alias("database_name")).join(opened, DATABASE_KEY, "left").fillna(False)
+
+        is_due = (
+            F.when(F.col("view_name") == SCHEMA_LIST, F.isnotnull("have_schemas"))
+            .when(_is_database_level(), F.col("have_schemas"))
+            .otherwise(True)
+        )
+        reads = (
+            answered.join(due, DATABASE_KEY, "left")
+            .withColumn("status", F.when(is_due, F.col("status")).otherwise(SKIPPED))
+            .select(
+                *READ,
+                "status",
+                *(F.when(is_due, F.col(name)).alias(name) for name in ("message", "log_message")),
+                *(F.when(is_ok, F.col(name)).otherwise(0).alias(name) for name in ("rows_landed", "rows_rejected")),
+                "elapsed_ms",
+            )
+        )
+        return cls(materialize(reads), due, entries)
+
+    def rows(self, view_name: str) -> DataFrame:
+        """A view's landed rows, typed and with repeats, and the ``packet_no`` and ``position`` of each."""
+        return _typed(self._of_good_reads(F.col("view_name") == view_name), VIEWS[view_name])
+
+    def rejects(self) -> DataFrame:
+        """The entries of good reads that are no JSON object or lack a required field, as sent, with the ``reason``."""
+        flawed = self.entries.where(F.isnotnull("flaw")).join(self.reads.where("rows_rejected > 0"), READ, "left_semi")
+        return flawed.select(*READ, *ENTRY, F.col("flaw").alias("reason"), "entry")
+
+    def problems(self) -> DataFrame:
+        """The reads that failed, and as "database_skipped" each database whose schemas could not be read."""
+        failed = self.reads.where(~F.col("status").isin(OK, SKIPPED)).join(self.databases, DATABASE_KEY, "left")
+        skipped = self.databases.where("NOT have_schemas").withColumn("status", F.lit("database_skipped"))
+        both = failed.unionByName(skipped, allowMissingColumns=True)
+        problem, message = F.col("status").alias("problem"), F.col("log_message").alias("message")
+        return both.select(*DATABASE_KEY, "database_name", "view_name", problem, message)
+
+    def snapshot(self) -> Snapshot:
+        """The landed rows nested into the tables of a snapshot. Of rows with the same key, the last one counts."""
+        spark = self.reads.sparkSession
+
+        def read_table(name: str) -> DataFrame:
+            if name not in VIEWS:
+                return empty_table(spark, TABLES[name])
+            return self._nested(VIEWS[name]).select(*VIEWS[name].declared().names)
+
+        return Snapshot(spark, read_table)
+
+    def _of_good_reads(self, condition: Column) -> DataFrame:
+        """Few reads fail, so the entries of nearly all others pass a sieve instead of a shuffle."""
+        lost = self.reads.where(condition & (F.col("status") != OK))
+        marked = sifted(self.entries.where(condition), lost, READ)
+        doubtful = marked.where(MAY_MATCH).join(lost, READ, "left_anti")
+        return marked.where(~F.col(MAY_MATCH)).unionByName(doubtful)
+
+    def _nested(self, view: View) -> DataFrame:
+        """A view's rows with the rows of the views below it as lists; null where there are none."""
+        rows = self.rows(view.name)
+        rows = rows.drop(*ENTRY) if view.key is None else latest(rows, view.identity())
+        for child in view.children():
+            owner = [*child.place(), *child.owner]
+            entries = F.collect_list(F.struct(*child.declared().names))
+            lists = self._nested(child).groupBy(*owner).agg(entries).toDF(*view.identity(), child.name)
+            rows = rows.join(lists, view.identity(), "left")
+        return rows
+
+
+def latest(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Of landed rows with the same key, the one that was sent last."""
+    last = F.max_by(F.struct(*rows.drop(*ENTRY).columns), F.struct(*ENTRY))
+    return rows.groupBy(*key).agg(last.alias("last")).select("last.*")
+
+
+def _is_database_level() -> Column:
+    return F.col("view_name").isin([name for name, view in VIEWS.items() if view.level == DATABASE])
+
+
+def _parsed(packets: DataFrame) -> DataFrame:
+    """Parse every entry once, into a scratch folder per view. A packet without entries keeps one row."""
+
+    def lack(view: View) -> Column:
+        fields = view.fields()
+        lacks = (F.when(F.isnull(_field(fields[name])), f"no {name}") for name in view.required())
+        return F.when(F.col("view_name") == view.name, F.coalesce(*lacks, F.lit(None)))
+
+    flaw = F.when(F.isnull("record"), "no JSON object").otherwise(F.coalesce(*map(lack, VIEWS.values())))
+    entries = (
+        spread(drop_rare_repeats(packets, [*READ, "packet_no"]))
+        .select(*READ, "packet_no", "elapsed_ms", "error", F.posexplode_outer("rows").alias("position", "entry"))
+        .withColumn("record", evaluated_once(json_record("entry")))
+        .withColumn("flaw", F.when(F.isnotnull("position"), flaw))
+        .withColumn("entry", F.when(F.isnotnull("flaw"), F.col("entry")))
+    )
+    folder = scratch.new_folder(packets.sparkSession, "replies")
+    entries.write.partitionBy("view_name").parquet(folder)
+    return packets.sparkSession.read.schema(entries.schema).parquet(folder)
+
+
+def _answered(entries: DataFrame, limit_seconds: int) -> DataFrame:
+    """How each read went, whether or not it was due."""
+    is_late = (F.col("elapsed_ms") > 1000 * limit_seconds).eqNullSafe(True)
+    trouble = F.when(is_late | F.isnotnull("error"), F.struct("packet_no", is_late.alias("is_late"), "error"))
+    error = F.when(~F.col("trouble.is_late"), F.col("trouble.error"))
     status = (
-        F.when(F.col("elapsed_ms") > 1000 * limit_seconds, "timed_out")
-        .when(is_denial("error"), "permission_denied")
-        .when(F.isnotnull("error"), "failed")
-        .otherwise(LANDED)
+        F.when(F.isnull("trouble"), OK)
+        .when(F.col("trouble.is_late"), "timeout")
+        .when(is_denial(error), "permission_denied")
+        .otherwise("error")
     )
-    reads = materialize(
-        parsed.groupBy(*READ)
+    return (
+        entries.groupBy(*READ)
         .agg(
-            F.count("row").alias("row_count"),
-            (F.count("place") - F.count("row")).alias("bad_rows"),
+            F.min(trouble).alias("trouble"),
+            (F.count("position") - F.count("flaw")).alias("rows_landed"),
+            F.count("flaw").alias("rows_rejected"),
             F.max("elapsed_ms").alias("elapsed_ms"),
-            F.min_by("error", F.when(F.isnotnull("error"), F.col("packet_no"))).alias("error"),
         )
-        .withColumns({"status": status, "error": redacted("error", STRICT_RULES)})
+        .withColumns({"status": status, "message": redacted(error), "log_message": redacted(error, STRICT_RULES)})
+        .drop("trouble")
     )
 
-    def table(name: str, reads: DataFrame) -> DataFrame:
-        declared = StructType.fromDDL(CATALOG_TABLES[name])
-        rows = parsed.where(F.isnotnull("row")).join(reads.where(F.col("status") == LANDED), READ, "left_semi")
-        return _nested(rows, name, declared, {}).select(*declared.names)
-
-    listed = collected_databases(table("sql_databases", reads)).select(*DATABASE_KEY, F.lit(True).alias("is_due"))
-    is_due = F.col("view_name").isin(*INSTANCE_VIEWS) | F.isnotnull("is_due")
-    scoped = materialize(
-        reads.join(listed.distinct(), DATABASE_KEY, "left")
-        .withColumn("status", F.when(is_due, F.col("status")).otherwise("skipped"))
-        .drop("is_due")
-    )
-    return Replies(Snapshot.of(spark, **{name: table(name, scoped) for name in CATALOG_TABLES}), scoped)
-
-
-def _nested(rows: DataFrame, view: str, declared: StructType, owner_key: dict[str, DataType]) -> DataFrame:
-    """A view's typed rows with their owner's key, and the views below it as lists; null where there are none."""
-    lists = {field.name: field.dataType.elementType for field in declared if isinstance(field.dataType, ArrayType)}
-    types = owner_key | {field.name: field.dataType for field in declared if field.name not in lists}
-    of_read = INSTANCE_KEY if view in INSTANCE_VIEWS else DATABASE_KEY
-    fields = (_typed(name, data_type) for name, data_type in types.items() if name not in of_read)
-    nested = rows.where(F.col("view_name") == view).select(*of_read, *fields)
-    if view == "environments":
-        nested = nested.withColumn("environment_name", F.col("name"))
-    for name, entry in lists.items():
-        entries = _nested(rows, name, entry, {key: nested.schema[key].dataType for key in KEYS[view]})
-        gathered = entries.groupBy(*KEYS[view]).agg(F.collect_list(F.struct(*entry.names)).alias(name))
-        nested = nested.join(gathered, KEYS[view], "left")
-    return nested
-
-
-def _typed(name: str, data_type: DataType) -> Column:
-    """A field of the ``row``; null if it is absent or of another JSON type."""
-    if isinstance(data_type, StringType | TimestampNTZType):
-        return string_field(F.col("row"), name).try_cast(data_type).alias(name)
-    return plain_field(F.col("row"), name, data_type).alias(name)
+
+def _typed(entries: DataFrame, view: View) -> DataFrame:
+    sound = entries.where((F.col("view_name") == view.name) & F.isnotnull("position") & F.isnull("flaw"))
+    return sound.select(*view.place(), *map(_field, view.fields()), *ENTRY)
+
+
+def _field(field: StructField) -> Column:
+    record = F.col("record")
+    if isinstance(field.dataType, BooleanType | IntegralType):
+        return plain_field(record, field.name, field.dataType).alias(field.name)
+    text = string_field(record, field.name)
+    is_binary = isinstance(field.dataType, BinaryType)
+    return (F.try_to_binary(text, F.lit("base64")) if is_binary else text.try_cast(field.dataType)).alias(field.name)

@@ -8,25 +8,31 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import cache
 
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
-from cadastre.sources.schemas import TABLES
+from cadastre.sources.schemas import DATABASE_KEY, INSTANCE_KEY, TABLES
 
 # Where a view is read: once per instance, in each collected database, or in the ETL catalog.
 INSTANCE, DATABASE, ETL_CATALOG = "instance", "database", "etl_catalog"
 
+# The views from which a collection learns where to look.
+DATABASE_LIST, SCHEMA_LIST = "sql_databases", "schemas"
+
 
 @dataclass(frozen=True)
 class View:
-    """One read.
+    """What one kind of read selects.
 
     Attributes:
         path: the table, followed by the names of the lists that its rows are nested in.
         source: the statement's ``FROM`` clause.
-        columns: the expression of each column that is not simply ``t.<its name>``.
-        key: expressions that identify a row to the lists nested in it.
-        owner: expressions that give the key of the row that this one is nested in.
+        columns: the expression of each field that is not simply ``t.<its name>``.
+        owner: further fields that identify the row that this one is nested in.
+        key: the fields that tell apart the rows of one owner, if any do.
+        filled: other fields without which a row is useless.
+        sliced_by: the field by which a large read is cut into slices.
         columns_2008: what differs before SQL Server 2012.
     """
 
@@ -34,32 +40,64 @@ class View:
     level: str
     source: str
     columns: Mapping[str, str] = field(default_factory=dict)
-    key: tuple[str, ...] = ()
     owner: tuple[str, ...] = ()
+    key: tuple[str, ...] | None = None
+    filled: tuple[str, ...] = ()
+    sliced_by: str | None = None
     columns_2008: Mapping[str, str] = field(default_factory=dict)
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition(".")[2]
+
+    def children(self) -> list[View]:
+        return [view for view in VIEWS.values() if view.path == f"{self.path}.{view.name}"]
+
+    def place(self) -> list[str]:
+        """The ids that its rows take from their read."""
+        return DATABASE_KEY if self.level == DATABASE else INSTANCE_KEY
+
+    def identity(self) -> list[str]:
+        """The columns that identify a row in the whole estate."""
+        return [*self.place(), *self.owner, *(self.key or ())]
+
+    def required(self) -> tuple[str, ...]:
+        return (*self.owner, *(self.key or ()), *self.filled)
+
     def declared(self) -> StructType:
         """The type of the view's rows in the snapshot."""
-        table, *lists = self.path.split(".")
-        row = StructType.fromDDL(TABLES[table])
-        for name in lists:
-            row = row[name].dataType.elementType
-        return row
+        return _declared(self.path)
+
+    def columns_landed(self) -> StructType:
+        """The flat form of that type, with the place and the owner first."""
+        if "." in self.path:
+            parent = VIEWS[self.path.split(".")[-2]]
+            types = (parent.columns_landed()[name].dataType for name in parent.identity())
+            leading = list(map(StructField, [*self.place(), *self.owner], types))
+        else:
+            leading = []
+        return StructType([*leading, *(one for one in self.declared() if not isinstance(one.dataType, ArrayType))])
 
     def fields(self) -> StructType:
-        """The part of that type that this view supplies."""
-        scalars = (column for column in self.declared() if not isinstance(column.dataType, ArrayType))
-        return StructType([column for column in scalars if column.name != "instance_id"])
+        """The columns that a read supplies."""
+        return StructType(self.columns_landed().fields[len(self.place()) :])
 
-    def statements(self) -> list[str]:
-        """The statements to try in turn. Each selects the owner, the key and then the fields."""
+    def statements(self, slice_no: int = 0, slices: int = 1) -> list[str]:
+        """The statements to try in turn, for all rows or for one slice of them."""
         names, statements = self.fields().names, []
         for columns in (self.columns, {**self.columns, **self.columns_2008}):
-            selected = [*self.owner, *self.key, *(columns.get(name, f"t.[{name}]") for name in names)]
-            statements.append(f"SELECT {', '.join(selected)} FROM {self.source}")
+            selected = {name: columns.get(name, f"t.[{name}]") for name in names}
+            in_slice = f" WHERE ABS({selected[self.sliced_by]} % {slices}) = {slice_no}" if slices > 1 else ""
+            statements.append(f"SELECT {', '.join(selected.values())} FROM {self.source}{in_slice}")
         return list(dict.fromkeys(statements))
 
 
+@cache
+def _declared(path: str) -> StructType:
+    parent, _, name = path.rpartition(".")
+    return _declared(parent)[name].dataType.elementType if parent else StructType.fromDDL(TABLES[name])
+
+
 def _server_property(name: str, sql_type: str = "nvarchar(256)") -> str:
     return f"CAST(SERVERPROPERTY('{name}') AS {sql_type})"
 
@@ -68,7 +106,7 @@ def _utc(column: str) -> str:
     return f"CONVERT(varchar(40), {column}, 127)"
 
 
-VIEWS = (
+_ALL_VIEWS = (
     View(
         "sql_instances",
         INSTANCE,
@@ -88,37 +126,53 @@ VIEWS = (
             "fulltext": _server_property("IsFullTextInstalled", "bit"),
             "physical_memory_in_bytes": "NULL",
         },
+        key=(),
+        filled=("server_name",),
         columns_2008={"physical_memory_kb": "NULL", "physical_memory_in_bytes": "t.physical_memory_in_bytes"},
     ),
-    View("sql_instances.servers", INSTANCE, "sys.servers t"),
-    View("sql_instances.logins", INSTANCE, "sys.server_principals t"),
+    View("sql_instances.servers", INSTANCE, "sys.servers t", key=("name",)),
+    View("sql_instances.logins", INSTANCE, "sys.server_principals t", key=("name",)),
     View(
         "sql_instances.environments",
         ETL_CATALOG,
         "catalog.environments t JOIN catalog.folders f ON f.folder_id = t.folder_id",
         {"folder_name": "f.name"},
-        key=("t.environment_id",),
+        key=("folder_name", "name"),
     ),
     View(
         "sql_instances.environments.variables",
         ETL_CATALOG,
-        "catalog.environment_variables t",
-        {"value": "CAST(t.value AS nvarchar(max))"},
-        owner=("t.environment_id",),
+        """catalog.environment_variables t
+        JOIN catalog.environments e ON e.environment_id = t.environment_id
+        JOIN catalog.folders f ON f.folder_id = e.folder_id""",
+        {"folder_name": "f.name", "environment_name": "e.name", "value": "CAST(t.value AS nvarchar(max))"},
+        owner=("folder_name", "environment_name"),
+        key=("name",),
+    ),
+    View(
+        "sql_databases",
+        INSTANCE,
+        "sys.databases t",
+        key=("database_id",),
+        filled=("name", "create_date", "compatibility_level"),
     ),
-    View("sql_databases", INSTANCE, "sys.databases t", key=("t.database_id",)),
-    View("sql_databases.files", INSTANCE, "sys.master_files t", owner=("t.database_id",)),
-    View("sql_databases.schemas", DATABASE, "sys.schemas t", owner=("DB_ID()",)),
-    View("sql_databases.types", DATABASE, "sys.types t", owner=("DB_ID()",)),
+    View("sql_databases.files", INSTANCE, "sys.master_files t", owner=("database_id",)),
+    View("sql_databases.schemas", DATABASE, "sys.schemas t", key=("schema_id",), filled=("name",)),
+    View("sql_databases.types", DATABASE, "sys.types t", key=("user_type_id",)),
     View(
         "sql_databases.principals",
         DATABASE,
         "sys.database_principals t",
-        owner=("DB_ID()",),
+        key=("principal_id",),
         columns_2008={"authentication_type_desc": "NULL"},
     ),
-    View("sql_databases.role_members", DATABASE, "sys.database_role_members t", owner=("DB_ID()",)),
-    View("sql_databases.permissions", DATABASE, "sys.database_permissions t", owner=("DB_ID()",)),
+    View(
+        "sql_databases.role_members",
+        DATABASE,
+        "sys.database_role_members t",
+        key=("role_principal_id", "member_principal_id"),
+    ),
+    View("sql_databases.permissions", DATABASE, "sys.database_permissions t", sliced_by="major_id"),
     View(
         "db_objects",
         DATABASE,
@@ -129,7 +183,6 @@ VIEWS = (
         LEFT JOIN sys.triggers g ON g.object_id = t.object_id
         LEFT JOIN sys.foreign_keys f ON f.object_id = t.object_id""",
         {
-            "database_id": "DB_ID()",
             "definition": "COALESCE(m.definition, c.definition, d.definition)",
             "is_disabled": "COALESCE(g.is_disabled, c.is_disabled, f.is_disabled)",
             "is_instead_of_trigger": "g.is_instead_of_trigger",
@@ -137,53 +190,88 @@ VIEWS = (
             "delete_action": "f.delete_referential_action_desc",
             "update_action": "f.update_referential_action_desc",
         },
-        key=("DB_ID()", "t.object_id"),
+        key=("object_id",),
+        filled=(
+            *("schema_id", "name", "type", "type_desc", "is_ms_shipped"),
+            *("create_date", "modify_date", "parent_object_id"),
+        ),
+        sliced_by="object_id",
+    ),
+    View(
+        "db_objects.fk_columns",
+        DATABASE,
+        "sys.foreign_key_columns t",
+        {"object_id": "t.constraint_object_id"},
+        owner=("object_id",),
+        key=("constraint_column_id",),
+        sliced_by="object_id",
     ),
-    View("db_objects.fk_columns", DATABASE, "sys.foreign_key_columns t", owner=("DB_ID()", "t.constraint_object_id")),
     View(
         "db_objects.properties",
         DATABASE,
-        "sys.extended_properties t WHERE t.class IN (1, 7)",
-        {"value": "CAST(t.value AS nvarchar(max))"},
-        owner=("DB_ID()", "t.major_id"),
+        "(SELECT * FROM sys.extended_properties WHERE class IN (1, 7)) t",
+        {"object_id": "t.major_id", "value": "CAST(t.value AS nvarchar(max))"},
+        owner=("object_id",),
+        key=("class", "minor_id", "name"),
+        sliced_by="object_id",
     ),
-    View("db_columns", DATABASE, "sys.columns t", {"database_id": "DB_ID()"}),
     View(
-        "db_indexes",
+        "db_columns",
         DATABASE,
-        "sys.indexes t",
-        {"database_id": "DB_ID()"},
-        key=("DB_ID()", "t.object_id", "t.index_id"),
+        "sys.columns t",
+        key=("object_id", "column_id"),
+        filled=("name", "user_type_id", "max_length", "precision", "scale", "is_identity", "default_object_id"),
+        sliced_by="object_id",
+    ),
+    View("db_indexes", DATABASE, "sys.indexes t", key=("object_id", "index_id"), sliced_by="object_id"),
+    View(
+        "db_indexes.index_columns",
+        DATABASE,
+        "sys.index_columns t",
+        owner=("object_id", "index_id"),
+        key=("index_column_id",),
+        sliced_by="object_id",
     ),
-    View("db_indexes.index_columns", DATABASE, "sys.index_columns t", owner=("DB_ID()", "t.object_id", "t.index_id")),
     View(
         "db_indexes.partitions",
         DATABASE,
         "sys.partitions t",
-        key=("DB_ID()", "t.partition_id"),
-        owner=("DB_ID()", "t.object_id", "t.index_id"),
+        owner=("object_id", "index_id"),
+        key=("partition_number",),
+        filled=("rows",),
+        sliced_by="object_id",
     ),
     View(
         "db_indexes.partitions.allocation_units",
         DATABASE,
-        "sys.allocation_units t",
-        owner=("DB_ID()", "t.container_id"),
+        "sys.allocation_units t JOIN sys.partitions p ON p.partition_id = t.container_id",
+        {"object_id": "p.object_id", "index_id": "p.index_id", "partition_number": "p.partition_number"},
+        owner=("object_id", "index_id", "partition_number"),
+        sliced_by="object_id",
+    ),
+    View(
+        "db_dependencies",
+        DATABASE,
+        "sys.sql_expression_dependencies t",
+        filled=("referencing_id", "referencing_minor_id"),
+        sliced_by="referencing_id",
     ),
-    View("db_dependencies", DATABASE, "sys.sql_expression_dependencies t", {"database_id": "DB_ID()"}),
     View(
         "agent_jobs",
         INSTANCE,
         "msdb.dbo.sysjobs t LEFT JOIN msdb.dbo.syscategories c ON c.category_id = t.category_id",
         {"enabled": "CAST(t.enabled AS bit)", "category": "c.name"},
-        key=("t.job_id",),
+        key=("job_id",),
+        filled=("name", "enabled"),
     ),
-    View("agent_jobs.steps", INSTANCE, "msdb.dbo.sysjobsteps t", owner=("t.job_id",)),
+    View("agent_jobs.steps", INSTANCE, "msdb.dbo.sysjobsteps t", owner=("job_id",), key=("step_id",)),
     View(
         "agent_jobs.schedules",
         INSTANCE,
         "msdb.dbo.sysschedules t JOIN msdb.dbo.sysjobschedules j ON j.schedule_id = t.schedule_id",
-        {"enabled": "CAST(t.enabled AS bit)"},
-        owner=("j.job_id",),
+        {"job_id": "j.job_id", "enabled": "CAST(t.enabled AS bit)"},
+        owner=("job_id",),
+        key=("schedule_id",),
     ),
     # An archive can only be fetched through a procedure that decrypts it on the server's own host.
     View(
@@ -191,26 +279,29 @@ VIEWS = (
         ETL_CATALOG,
         "catalog.projects t JOIN catalog.folders f ON f.folder_id = t.folder_id",
         {"folder_name": "f.name", "last_deployed_time": _utc("t.last_deployed_time"), "archive": "NULL"},
-        key=("t.project_id",),
+        key=("project_id",),
     ),
-    View("etl_projects.packages", ETL_CATALOG, "catalog.packages t", owner=("t.project_id",)),
+    View("etl_projects.packages", ETL_CATALOG, "catalog.packages t", owner=("project_id",), key=("name",)),
     View(
         "etl_projects.parameters",
         ETL_CATALOG,
         "catalog.object_parameters t",
         {"design_default_value": "CAST(t.design_default_value AS nvarchar(max))"},
-        owner=("t.project_id",),
+        owner=("project_id",),
     ),
     View(
         "etl_executions",
         ETL_CATALOG,
         "catalog.executions t",
         {"start_time": _utc("t.start_time"), "end_time": _utc("t.end_time"), "polled_at": _utc("SYSDATETIMEOFFSET()")},
+        key=("execution_id",),
     ),
     View(
         "package_files",
         INSTANCE,
         "msdb.dbo.sysssispackages t LEFT JOIN msdb.dbo.sysssispackagefolders f ON f.folderid = t.folderid",
         {"store": "'legacy'", "folder": "f.foldername", "content": "t.packagedata"},
+        filled=("name",),
     ),
 )
+VIEWS = {view.name: view for view in _ALL_VIEWS}

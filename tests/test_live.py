@@ -1,38 +1,48 @@
 """The live reader, against a stand-in connection whose answers and errors are made up for the test."""
 
+import re
 import sys
 from datetime import datetime
 
 import pytest
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 
 from cadastre import cli
+from cadastre.plans.readings import LandedViews
 from cadastre.sinks.reports import read_table
-from cadastre.sources.live import FETCH_ROWS, odbc, read_live
+from cadastre.sources.catalog_source import FETCH_ROWS
+from cadastre.sources.live import OBJECTS_PER_SLICE, SIZING, SIZING_STATEMENT, odbc, read_live
 from cadastre.sources.schemas import CATALOG_TABLES, ETL_TABLES
 from cadastre.sources.snapshot import Snapshot
 from cadastre.sources.system_views import VIEWS
-from tests.support import assert_rows, snapshot, utc
+from tests import samples
+from tests.support import assert_rows, snapshot, tuples, utc, write_snapshot
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 STARTED = datetime(2025, 1, 1, 8, 0, 0, 123000)
 
-# For each database and view: the owner and key values of each row, and its fields.
+# The shop is large enough for three slices, each of which has more columns than one fetch.
+SLICES = 3
+COLUMNS = SLICES * (FETCH_ROWS + 1)
+PARTITION = {"object_id": 101, "index_id": 1, "partition_number": 1}
+
 ANSWERS = {
-    ("master", "sql_instances"): [((), {"server_name": "H", "sqlserver_start_time": STARTED})],
+    ("master", "sql_instances"): [{"server_name": "H", "sqlserver_start_time": STARTED}],
     ("master", "sql_databases"): [
-        ((number,), {"database_id": number, "name": name, "state_desc": "ONLINE"})
-        for number, name in enumerate(["msdb", "Shop", "Locked", "SSISDB"], start=4)
+        samples.database(1, number, name) for number, name in enumerate(["msdb", "Shop", "Locked", "SSISDB"], start=4)
     ],
-    ("master", "package_files"): [((), {"store": "legacy", "name": "Old", "content": b"\xff\xfe<\x00"})],
-    ("Shop", "sql_databases.schemas"): [((5,), {"schema_id": 1, "name": "dbo"})],
-    ("Shop", "db_indexes"): [((5, 101, number), {"index_id": number}) for number in (1, 2)],
-    ("Shop", "db_indexes.partitions"): [((5, 101, 1, 5, 77), {"partition_number": 1, "rows": 2**40})],
-    ("Shop", "db_indexes.partitions.allocation_units"): [((5, 77), {"total_pages": 8})] * 2,
-    ("Shop", "db_columns"): [((), {"column_id": number}) for number in range(FETCH_ROWS + 1)],
-    ("SSISDB", "etl_executions"): [((), {"execution_id": 1, "start_time": "2025-01-01T10:00:00.1234567Z"})],
+    ("master", "package_files"): [{"store": "legacy", "name": "Old", "content": b"\xff\xfe<\x00"}],
+    ("Shop", SIZING): [{SIZING: SLICES * OBJECTS_PER_SLICE}],
+    ("Shop", "schemas"): [{"schema_id": 1, "name": "dbo"}],
+    ("Shop", "db_objects"): [samples.db_object(number, f"T{number}", "U") for number in range(-3, 4)],
+    ("Shop", "db_indexes"): [{"object_id": 101, "index_id": number} for number in (1, 2)],
+    ("Shop", "partitions"): [PARTITION | {"rows": 2**40}],
+    ("Shop", "allocation_units"): [PARTITION | {"total_pages": 8}] * 2,
+    ("Shop", "db_columns"): [{"object_id": number} for number in range(COLUMNS)],
+    ("SSISDB", "etl_executions"): [{"execution_id": 1, "start_time": "2025-01-01T10:00:00.1234567Z"}],
 }
+COMMON_FIELDS = {"db_columns": samples.column(0, 1, "Id")}
 
 
 class ProgrammingError(Exception):
@@ -52,10 +62,15 @@ class StandIn:
         return self
 
     def execute(self, statement):
+        """Definitions and filters tell which task asked."""
         if self.server == "old" and "[physical_memory_kb]" in statement:
             raise ProgrammingError("invalid column name")
-        path, names = self.statements[statement]
-        self.rows = [(*keys, *map(fields.get, names)) for keys, fields in ANSWERS.get((self.database, path), [])]
+        whole, slices, slice_no = re.fullmatch(r"(?s)(.*?)(?: WHERE ABS\(\S+ % (\d+)\) = (\d+))?", statement).groups()
+        view, names = self.statements[whole]
+        task = dict.fromkeys(("definition", "filter_definition"), str(TaskContext.get().taskAttemptId()))
+        rows = (COMMON_FIELDS.get(view, {}) | row | task for row in ANSWERS.get((self.database, view), []))
+        rows = (row for row in rows if not slices or abs(row["object_id"]) % int(slices) == int(slice_no))
+        self.rows = [tuple(map(row.get, names)) for row in rows]
         self.is_long = len(self.rows) > FETCH_ROWS
 
     def fetchmany(self, size):
@@ -70,54 +85,84 @@ class StandIn:
 
 @pytest.fixture(scope="module")
 def connect(spark):
-    statements = {statement: (view.path, view.fields().names) for view in VIEWS for statement in view.statements()}
-    return lambda *address: StandIn(statements, *address)
+    statements = {sql: (name, view.fields().names) for name, view in VIEWS.items() for sql in view.statements()}
+    return lambda *address: StandIn(statements | {SIZING_STATEMENT: (SIZING, [SIZING])}, *address)
+
+
+@pytest.fixture(scope="module")
+def replies(spark, connect):
+    servers = spark.createDataFrame([(1, "old"), (2, "slow"), (3, "down")], cli.SERVER_LIST_SCHEMA)
+    with pytest.MonkeyPatch.context() as patches:
+        patches.setattr("cadastre.sources.live.REQUESTS_PER_SCAN", 60)
+        return read_live(servers, connect)
 
 
 @pytest.fixture(scope="module")
-def live(spark, connect):
-    return read_live(spark.createDataFrame([(1, "old"), (2, "slow"), (3, "down")], cli.SERVER_LIST_SCHEMA), connect)
+def live(replies):
+    return replies.snapshot()
 
 
 def test_flat_views_are_nested_into_the_declared_tables(spark, live):
     for name in CATALOG_TABLES | ETL_TABLES:
-        assert live.snapshot.table(name).dtypes == snapshot(spark).table(name).dtypes
+        assert live.table(name).dtypes == snapshot(spark).table(name).dtypes
 
     units = [{"total_pages": 8, "used_pages": None, "data_pages": None}] * 2
     partitions = [{"partition_number": 1, "rows": 2**40, "allocation_units": units}]
-    indexes = live.snapshot.indexes.where("instance_id = 1").orderBy("index_id")
+    indexes = live.indexes.where("instance_id = 1").orderBy("index_id")
     assert indexes.toArrow()["partitions"].to_pylist() == [partitions, None]
-    assert_rows(
-        live.snapshot.databases.where("schemas[0].name = 'dbo'"), [(1, "Shop"), (2, "Shop")], "instance_id", "name"
-    )
+    assert_rows(live.databases.where("schemas[0].name = 'dbo'"), [(1, "Shop"), (2, "Shop")], "instance_id", "name")
 
 
 def test_values_keep_their_types(live):
-    assert_rows(live.snapshot.instances, [(1, STARTED), (2, STARTED)], "instance_id", "sqlserver_start_time")
-    assert_rows(live.snapshot.package_files, [(b"\xff\xfe<\x00",)] * 2, "content")
-    assert_rows(live.snapshot.execution_polls, [(utc("2025-01-01 10:00:00.123456"),)] * 2, "start_time")
+    assert_rows(live.instances, [(1, STARTED), (2, STARTED)], "instance_id", "sqlserver_start_time")
+    assert_rows(live.package_files, [(b"\xff\xfe<\x00",)] * 2, "content")
+    assert_rows(live.execution_polls, [(utc("2025-01-01 10:00:00.123456"),)] * 2, "start_time")
+
 
+def test_a_large_database_is_read_by_a_task_per_view_and_slice(replies):
+    objects = tuples(replies.rows("db_objects").where("instance_id = 1"), "object_id", "definition")
+    indexes = tuples(replies.rows("db_indexes").where("instance_id = 1"), "object_id", "filter_definition")
 
-def test_a_failed_read_gives_no_rows_and_stops_no_other(live):
-    assert_rows(live.snapshot.columns.groupBy("instance_id").count(), [(1, FETCH_ROWS + 1)])
+    assert sorted(object_id for object_id, _ in objects) == list(range(-3, 4))
+    assert len({task for _, task in objects}) == SLICES
+    assert len({task for _, task in objects + indexes}) == SLICES + 1
+
+
+def test_a_failed_read_gives_no_rows_and_stops_no_other(replies, live):
+    assert_rows(live.columns.groupBy("instance_id").count(), [(1, COLUMNS)])
     denied = "ConnectionError('cannot open {} with PWD=***REDACTED***;')".format
     assert_rows(
-        live.failures.drop("view").distinct(),
+        replies.problems().select("instance_id", "database_name", "problem", "message").distinct(),
         [
-            (1, "Locked", denied("Locked")),
-            (2, "Locked", denied("Locked")),
-            (2, "Shop", "TimeoutError('query timeout expired')"),
-            (3, "master", denied("master")),
+            *((instance_id, "Locked", "error", denied("Locked")) for instance_id in (1, 2)),
+            *((instance_id, "Locked", "database_skipped", None) for instance_id in (1, 2)),
+            (2, "Shop", "error", "TimeoutError('query timeout expired')"),
+            (3, None, "error", denied("master")),
         ],
     )
 
 
+def test_only_databases_that_told_their_schemas_are_asked_for_more(replies):
+    assert set(tuples(replies.reads.where("database_id IN (4, 6)"), "database_id", "view_name")) == {(6, "schemas")}
+
+
 def test_a_read_that_trickles_past_its_limit_fails(spark, connect):
     servers = spark.createDataFrame([(1, "old")], cli.SERVER_LIST_SCHEMA)
     read = read_live(servers, lambda server, database, _: connect(server, database, 600), limit_seconds=0)
 
-    assert read.snapshot.instances.isEmpty()
-    assert_rows(read.failures.select("error").distinct(), [("TimeoutError('the read overran its limit')",)])
+    assert read.rows("sql_instances").isEmpty()
+    assert_rows(read.reads.select("status").distinct(), [("timeout",)])
+
+
+def test_the_command_line_lands_a_reading_and_logs_its_changes(spark, replies, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "_read_live", lambda *_: replies)
+    since = write_snapshot(tmp_path / "since", db_objects=[samples.db_object(9, "Gone", "U")])
+    output = str(tmp_path / "output")
+
+    assert cli.main(["read", output, "--live", "servers.csv", "odbc.txt", "--since", since]) == 1
+    assert LandedViews(spark, f"{output}/views").rows("db_columns", instance_id=1, database_id=5).count() == COLUMNS
+    changes = read_table(spark, f"{output}/runs/0001/comparison/changes")
+    assert_rows(changes.where("change != 'added'"), [("Gone", "dropped")], "name", "change")
 
 
 def test_the_command_line_saves_live_instances_and_mounted_files(spark, connect, tmp_path, monkeypatch):

@@ -1,51 +1,117 @@
-"""Recorded answers of instances, landed as a snapshot. The answers and their credential are made up."""
+"""Recorded answers of instances: landed, nested and compared. The answers and their credential are made up."""
 
 import json
+from datetime import datetime
 
+from cadastre.plans.readings import LandedViews
 from cadastre.queries import collection
+from cadastre.sinks.reports import read_table
 from cadastre.sources.snapshot import Snapshot
-from tests.support import assert_rows, write_snapshot
+from tests import samples
+from tests.support import assert_rows, sql_result, tuples, write_snapshot
 
 
 def packet(database_id, view, *rows, number=1, **fields):
-    texts = [row if isinstance(row, str) else json.dumps(row) for row in rows]
+    texts = [row if isinstance(row, str | None) else json.dumps(row, default=datetime.isoformat) for row in rows]
     read = {"instance_id": 1, "database_id": database_id, "view_name": view}
     return {**read, "packet_no": number, "rows": texts, **fields}
 
 
+def listed(*database_ids, **fields):
+    return [samples.database(1, database_id, f"D{database_id}", **fields) for database_id in database_ids]
+
+
+INDEX, LIVE = {"object_id": 7, "index_id": 1}, {"folder_name": "Ops", "environment_name": "Live"}
+DATABASES = (*listed(4, 5, 7, 8), *listed(6, state_desc="OFFLINE"), *listed(9, create_date="soon"), '{"a": 7', "[]")
+PACKETS = [
+    packet(1, "sql_instances", {"server_name": "H1", "cpu_count": "8", "is_hadr": 1, "fulltext": True}),
+    packet(1, "environments", {"folder_name": "Ops", "name": "Live"}),
+    packet(1, "variables", LIVE | {"name": "mode"}, {"name": "stray"}, None),
+    *[packet(1, "sql_databases", *DATABASES, elapsed_ms=600_000)] * 2,
+    *(packet(database_id, "schemas") for database_id in (4, 5, 6, 9)),
+    packet(5, "db_indexes", INDEX | {"name": "old"}, INDEX | {"name": "new"}, INDEX | {"index_id": "2"}),
+    packet(5, "partitions", INDEX | {"partition_number": 1, "rows": 3}),
+    packet(5, "allocation_units", INDEX | {"partition_number": 1, "total_pages": 9}),
+    packet(5, "db_objects", samples.db_object(7, "T", "U")),
+    packet(5, "db_objects", number=3, elapsed_ms=700_000),
+    packet(5, "db_objects", number=2, error="reset, pwd=made-up"),
+    packet(5, "db_columns", {"object_id": 7}, elapsed_ms=600_001, error="Login failed"),
+    packet(7, "schemas", error="Login failed"),
+    *(packet(database_id, "db_indexes", INDEX) for database_id in (6, 7, 8)),
+    packet(1, "logins", {"name": "app"}, instance_id=2),
+]
+SKIPPED = [(4, "schemas"), (6, "schemas"), (9, "schemas"), (6, "db_indexes"), (7, "db_indexes"), (8, "db_indexes")]
+TROUBLED = [
+    (1, "sql_databases", "ok", 5, 3, None),
+    (1, "variables", "ok", 1, 2, None),
+    (5, "db_indexes", "ok", 2, 1, None),
+    (5, "db_objects", "error", 0, 0, "reset, pwd=***REDACTED***"),
+    (5, "db_columns", "timeout", 0, 0, None),
+    (7, "schemas", "permission_denied", 0, 0, "Login failed"),
+    *((*read, "skipped", 0, 0, None) for read in SKIPPED),
+]
+OUTCOME = ("database_id", "view_name", "status", "rows_landed", "rows_rejected")
+
+
 def test_only_whole_and_timely_reads_of_collected_databases_land(spark, tmp_path):
-    index, live = {"object_id": 7, "index_id": 1}, {"folder_name": "Ops", "environment_name": "Live"}
-    states = ({"database_id": 5, "state_desc": "ONLINE"}, {"database_id": 6, "state_desc": "OFFLINE"})
-    packets = [
-        packet(1, "sql_instances", {"server_name": "H1", "cpu_count": "8", "is_hadr": 1, "fulltext": True}),
-        packet(1, "environments", {"folder_name": "Ops", "name": "Live"}),
-        packet(1, "variables", live | {"name": "mode"}),
-        *[packet(1, "sql_databases", *states, '{"database_id": 7', "[]", elapsed_ms=600_000)] * 2,
-        packet(5, "db_indexes", index),
-        packet(5, "partitions", index | {"partition_number": 1, "rows": 3}),
-        packet(5, "allocation_units", index | {"partition_number": 1, "total_pages": 9}),
-        packet(5, "db_objects", {"object_id": 7}),
-        packet(5, "db_objects", number=2, error="reset, pwd=made-up"),
-        packet(5, "db_columns", {"object_id": 7}, elapsed_ms=600_001),
-        packet(5, "schemas", error="Login failed"),
-        packet(6, "db_indexes", index),
-    ]
-    source = write_snapshot(tmp_path / "source", catalog_replies=packets)
+    source = write_snapshot(tmp_path / "source", catalog_replies=PACKETS)
     reads = collection.land_catalog_replies(spark, source, str(tmp_path / "landed"))
     landed = Snapshot.open(spark, str(tmp_path / "landed"))
 
-    assert_rows(
-        reads.where("status != 'landed' OR bad_rows > 0"),
-        [
-            ("sql_databases", "landed", 2, 2, None),
-            ("db_objects", "failed", 1, 0, "reset, pwd=***REDACTED***"),
-            ("db_columns", "timed_out", 1, 0, None),
-            ("schemas", "permission_denied", 0, 0, "Login failed"),
-            ("db_indexes", "skipped", 1, 0, None),
-        ],
-        *("view_name", "status", "row_count", "bad_rows", "error"),
-    )
+    assert_rows(reads.where("status != 'ok' OR rows_rejected > 0"), TROUBLED, *OUTCOME, "log_message")
     settings = landed.instances.selectExpr("cpu_count", "is_hadr", "fulltext", "environments[0].variables[0].name")
     assert_rows(settings, [(None, None, True, "mode")])
-    assert_rows(landed.indexes.selectExpr("database_id", "partitions[0].allocation_units[0].total_pages"), [(5, 9)])
-    assert (landed.databases.count(), landed.objects.count(), landed.columns.count()) == (2, 0, 0)
+    pages = "partitions[0].allocation_units[0].total_pages"
+    assert_rows(landed.indexes.selectExpr("database_id", "name", pages), [(5, "new", 9)])
+    assert (landed.databases.count(), landed.objects.count(), landed.columns.count()) == (5, 0, 0)
+
+
+def test_views_land_flat_and_a_further_landing_replaces_only_its_instances(spark, tmp_path):
+    source, output = write_snapshot(tmp_path / "source", catalog_replies=PACKETS), str(tmp_path / "views")
+    reads, views = collection.land_live_catalog(spark, source, output), LandedViews(spark, output)
+
+    assert_rows(reads, tuples(sql_result(source, "land_live_catalog")))
+    assert_rows(reads.where("status != 'ok' OR rows_rejected > 0"), TROUBLED, *OUTCOME, "message")
+    assert_rows(views.rows("db_indexes"), [(5, 7, "old"), (5, 7, "new")], "database_id", "object_id", "name")
+    reasons = [("no create_date",), ("no folder_name",), ("no index_id",), *[("no JSON object",)] * 3]
+    assert_rows(views.rejects(instance_id=1), reasons, "reason")
+    problems = [
+        ("D5", "db_objects", "error", "reset, pwd=***REDACTED***"),
+        ("D5", "db_columns", "timeout", None),
+        ("D7", "schemas", "permission_denied", "Login failed"),
+        *((name, None, "database_skipped", None) for name in ("D7", "D8")),
+    ]
+    assert_rows(views.problems(), problems, "database_name", "view_name", "problem", "message")
+
+    again = write_snapshot(tmp_path / "again", catalog_replies=[packet(1, "sql_instances", {"server_name": "New"})])
+    assert collection.land_live_catalog(spark, again, output).count() == 1
+    assert_rows(views.rows("sql_instances", instance_id=1), [("New",)], "server_name")
+    assert (views.rows("db_indexes").count(), views.rejects().count(), views.rows("logins").count()) == (0, 0, 1)
+
+
+def test_a_failed_or_partial_read_is_never_taken_for_a_drop(spark, tmp_path):
+    same, edited = samples.db_object(1, "Same", "U"), samples.db_object(2, "Load", "P", definition="SELECT 1")
+    objects = [same, edited, *(samples.db_object(3, "Gone", "U", database_id=number) for number in (5, 6, 7, 8))]
+    kept, wide = samples.column(1, 1, "Id"), samples.column(1, 2, "Note")
+    packets = [
+        packet(1, "sql_databases", *listed(5, 6, 7)),
+        *(packet(database_id, "schemas") for database_id in (5, 6, 7)),
+        packet(5, "db_objects", same | {"name": "Overruled"}, same, edited | {"definition": "select 1"}, number=2),
+        packet(5, "db_objects", edited, samples.db_object(4, "New", "V")),
+        packet(5, "db_columns", kept, wide | {"name": "NOTE", "max_length": -1, "is_nullable": False}),
+        packet(6, "db_objects", samples.db_object(4, "New", "V"), '{"object_id": 3, "na'),
+        packet(7, "db_objects", error="reset"),
+    ]
+    source = write_snapshot(tmp_path / "source", db_objects=objects, db_columns=[kept, wide], catalog_replies=packets)
+    expected = [
+        ("db_objects", 1, 5, 2, 0, "altered", "Load", "definition"),
+        ("db_objects", 1, 5, 3, 0, "dropped", "Gone", ""),
+        *(("db_objects", 1, database_id, 4, 0, "added", "New", "") for database_id in (5, 6)),
+        ("db_columns", 1, 5, 1, 2, "altered", "NOTE", "is_nullable,max_length,name"),
+    ]
+
+    assert_rows(collection.catalog_changes(spark, source, str(tmp_path / "output")), expected)
+    assert_rows(sql_result(source, "catalog_changes"), expected)
+    assert_rows(read_table(spark, str(tmp_path / "output/changes"), instance_id=1, database_id=6), [expected[3]])
+    uncompared = read_table(spark, str(tmp_path / "output/uncompared_reads"))
+    assert_rows(uncompared, [(6, "in part"), (7, "not at all")], "database_id", "compared")
