@@ -34,11 +34,18 @@ def record_size(text: Column) -> Column:
 def write_shards(
     docs: DataFrame, folder: str, shards: int, seed: int = 0, bucket_bytes: int = BUCKET_BYTES
 ) -> DataFrame:
-    """Write every row with its ``shard`` and ``slot`` to a new folder, and return the rows as read back.
+    """Write the rows of :func:`shuffled` to a new folder, which appears whole or not at all, and read them back.
+
+    Each shard that has rows gets a subfolder, whose files hold consecutive slots in order.
+    """
+    spark, placed = docs.sparkSession, shuffled(docs, shards, seed, bucket_bytes)
+    with filesystem.publishing(spark, folder) as pending:
+        placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(pending)
+    return spark.read.schema(placed.schema).parquet(folder).to(placed.schema.toNullable())
 
-    Each shard gets a subfolder, whose files hold consecutive slots in order. Slots count from 0 without gaps,
-    and the shards' counts are at most one apart, so with fewer rows than shards some have no subfolder. The
-    folder appears whole or not at all.
+
+def shuffled(docs: DataFrame, shards: int, seed: int = 0, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
+    """Every row with its ``shard`` and its ``slot``, from 0 without gaps. The shards' counts are at most one apart.
 
     The order depends on the ids and texts, the seed and the bucket size, and not on partitions, retries or the
     number of shards. Equal texts with different ids scatter like any others. Rows that repeat both id and text
@@ -63,15 +70,13 @@ def write_shards(
     scattered = (
         records.withColumn("bucket", bucket)
         .unionByName(tickets, allowMissingColumns=True)
-        .repartitionById(tasks, _divided(F.col("bucket") * tasks, buckets).cast("int"))
+        .withColumn("task", _divided(F.col("bucket") * tasks, buckets).cast("int"))
+        .repartitionById(tasks, "task")
     )
 
     shard = _divided(F.col("place") * shards, count)
     slot = F.col("place") - _divided(shard * count + shards - 1, shards)
-    placed = unkeyed(_placed(scattered), {"shard": shard.cast("int"), "slot": slot})
-    with filesystem.publishing(spark, folder) as pending:
-        placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(pending)
-    return spark.read.schema(placed.schema).parquet(folder).to(placed.schema.toNullable())
+    return unkeyed(_placed(scattered), {"shard": shard.cast("int"), "slot": slot})
 
 
 def fisher_yates(count: Column, draw: Callable[[Column], Column]) -> Column:
@@ -122,11 +127,11 @@ def _tickets(buckets: DataFrame, seed: int, tasks: int) -> DataFrame:
 
 def _placed(scattered: DataFrame) -> DataFrame:
     """Hand each record its ticket. Windows pair them where they lie; a join would shuffle the texts again."""
-    pair = Window.partitionBy("bucket", "turn")
+    queue, pair = (Window.partitionBy("task", "bucket", within) for within in ("is_record", "turn"))
     changed = F.raise_error("the rows changed between being counted and being scattered")
     return (
         scattered.withColumn("is_record", F.isnull("place"))
-        .withColumn("turn", F.row_number().over(Window.partitionBy("bucket", "is_record").orderBy("lot")))
+        .withColumn("turn", F.row_number().over(queue.orderBy("lot")))
         .withColumns({"place": F.max("place").over(pair), "members": F.count("*").over(pair)})
         .where(F.when(F.col("members") == 2, F.col("is_record")).otherwise(changed))
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from cadastre.llm import queries, sharding
-from cadastre.llm.sharding import fisher_yates, write_shards
+from cadastre.llm.sharding import fisher_yates, shuffled, write_shards
 from tests.llm.corpora import ODD_ROWS, assert_clashes_kept, corpus, rank
 from tests.support import assert_rows, settings, stored_rows, tuples
 
@@ -104,6 +104,12 @@ def test_rows_that_change_between_the_passes_leave_no_shards(spark, tmp_path, mo
     assert not (tmp_path / "shards").exists()
 
 
+def test_the_texts_are_shuffled_once_and_never_enter_python(spark, small_estate):
+    plan = shuffled(queries.read_table(spark, small_estate, "documents"), 4)._jdf.queryExecution().executedPlan()
+    assert plan.toString().partition("FileScan")[0].count("Exchange") == 1
+    assert "Python" not in plan.toString()
+
+
 def test_the_query_matches_brute_force(spark, estate):
     rows = [(row["doc_id"], row["text"]) for row in stored_rows(estate, "documents")]
     expected = [
