@@ -4,11 +4,14 @@ The units that reveal a repeat rarely coincide with its ends. So the outermost o
 as the words next to them agree with those next to their earliest occurrence.
 
 A *match* is a struct of a unit's ``start`` and ``end`` and the place of its ``earliest`` occurrence,
-which is a struct of ``doc``, ``start`` and ``end``.
+which is a struct of ``doc``, ``start``, ``end`` and ``room``. That is the span around it which is
+going to stay, and beyond which agreement does not count; a null bound is none.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +23,10 @@ from cadastre.llm.documents import DOC, doc_key
 from cadastre.llm.expressions import span, utf8
 from cadastre.llm.minhash import FLANKS, flanks
 from cadastre.operators.skew import join_few
-from cadastre.sinks.scratch import materialize
+from cadastre.sinks.scratch import materialize, materialize_counting
+
+# Each further pass, for the few repeats that go on, looks this many times as far.
+REACH_FACTOR = 64
 
 
 def clear_of_earliest(start: Column) -> Column:
@@ -45,17 +51,34 @@ def outermost(matches: Column) -> Column:
 
 
 def grown(docs: DataFrame, matches: DataFrame, reach: int) -> DataFrame:
-    """The ``doc`` and ``span`` of each match, with up to ``reach`` agreeing words added on either side.
+    """The ``doc`` and ``span`` of each match, with all agreeing words added on either side.
 
     Args:
         matches: a stored table of each ``doc`` with the fields of its matches.
+        reach: how many words the first pass compares. It has no effect on the result.
     """
-    places = _with_flanks(docs, matches, reach)
-    is_earliest = F.struct(DOC, "start", "end") == F.col("earliest")
-    originals = places.where(is_earliest).select("earliest", F.struct("before", "after").alias("original"))
-    start, end = F.col("starts")[_agreeing("before")], F.col("ends")[_agreeing("after")]
-    repeats = places.where(~is_earliest).join(originals, "earliest")
-    return repeats.select(DOC, span(clear_of_earliest(start), end).alias("span"))
+    passes, unfinished = [], 1
+    while unfinished:
+        places = _with_flanks(docs, matches, reach)
+        is_earliest = F.struct(DOC, "start", "end") == F.col("earliest").dropFields("room")
+        originals = places.where(is_earliest).select("earliest", _flanks_in_room().alias("original"))
+        before, after = _agreeing("before"), _agreeing("after")
+        extent = span(clear_of_earliest(F.col("starts")[before]), F.col("ends")[after])
+        repeats = places.where(~is_earliest).join(originals, "earliest")
+        goes_on = (F.greatest(before, after) == reach).alias("goes_on")
+        found = repeats.select(DOC, "start", "end", "earliest", extent.alias("span"), goes_on)
+        found, unfinished = materialize_counting(found, F.col("goes_on"))
+        passes.append(found.select(DOC, "span"))
+        matches, reach = found.where("goes_on"), reach * REACH_FACTOR
+    return reduce(DataFrame.union, passes)
+
+
+def _flanks_in_room() -> Column:
+    """The words ``before`` and ``after`` an earliest occurrence, as far as its room goes."""
+    room = F.col("earliest.room")
+    before = F.filter("before", lambda _, i: F.coalesce(F.col("starts")[i + 1] >= room["start"], F.lit(True)))
+    after = F.filter("after", lambda _, i: F.coalesce(F.col("ends")[i + 1] <= room["end"], F.lit(True)))
+    return F.struct(before.alias("before"), after.alias("after"))
 
 
 def _agreeing(side: str) -> Column:
@@ -75,7 +98,7 @@ def _with_flanks(docs: DataFrame, matches: DataFrame, reach: int) -> DataFrame:
 
     wanted = materialize(
         matches.select(DOC, "start", "end", "earliest")
-        .union(matches.select("earliest.*", "earliest"))
+        .union(matches.select("earliest.doc", "earliest.start", "earliest.end", "earliest"))
         .groupBy(DOC)
         .agg(F.collect_set(F.struct("start", "end", "earliest")).alias("wanted"))
     )

@@ -9,13 +9,16 @@ A passage that was pasted into the middle of a long paragraph leaves that paragr
 all others. So texts are also cut into overlapping *stretches* of ``min_words`` words, at places that
 their content decides. Equal stretches form clusters too. A verbatim repeat is then followed in both
 directions for as long as it agrees with its earliest occurrence, so that a pasted passage goes whole.
+
+Paragraphs are settled first. A near copy goes with whatever was new in it, so nothing inside a removed
+paragraph counts as the earliest occurrence of a passage: one copy of each removed passage always remains.
 """
 
 from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadastre.functions.evaluation import let
@@ -39,8 +42,21 @@ def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules
     :mod:`cadastre.llm.documents` for order, repeated rows and other columns.
     """
     units = _units(docs, rules)
-    repeats = materialize(_later_occurrences(units, _similar_paragraphs(docs, units, rules)))
-    findings = materialize(_to_their_ends(docs, repeats, rules))
+    clustered = _clustered(units, _similar_paragraphs(docs, units, rules))
+    paragraphs = materialize(_later_paragraphs(clustered))
+    repeats = materialize(_verbatim_repeats(clustered, paragraphs))
+    # Any ``sure_words`` words hold a stretch, so a repeat seldom goes on further than this.
+    ends = grown(docs, repeats.select(DOC, F.inline("matches")), rules.sure_words - rules.min_words + 1)
+    findings = materialize(
+        repeats.drop("matches")
+        .union(paragraphs.select(DOC, F.array(span(F.col("start"), F.col("end"))), F.array("earliest.doc.doc_id")))
+        .union(ends.select(DOC, F.array("span"), F.lit(None)))
+        .groupBy(DOC)
+        .agg(
+            merged(F.flatten(F.collect_list("spans"))).alias("spans"),
+            F.sort_array(F.array_compact(F.array_distinct(F.flatten(F.collect_list("kept_in"))))).alias("kept_in"),
+        )
+    )
     removed = or_no_spans("spans")
 
     def results(text: Column) -> dict[str, Column]:
@@ -98,45 +114,56 @@ def _similar_paragraphs(docs: DataFrame, units: DataFrame, rules: PassageRules)
     return connected_components(verified_links(members, sets, rules.similarity)).toDF("digest", "cluster")
 
 
-def _later_occurrences(units: DataFrame, similar: DataFrame) -> DataFrame:
-    """Each ``doc`` with the merged ``spans`` of its units that are not the earliest of their cluster.
-
-    ``matches`` are the outermost of those that equal the earliest one word for word.
-    """
+def _clustered(units: DataFrame, similar: DataFrame) -> DataFrame:
+    """The units that have an equal or a similar one, each with its ``cluster`` and whether it ``is_paragraph``."""
     # Nearly all units are unique. A count by a short hash finds the others, and only they are shuffled whole.
-    coded = units.drop("bands").withColumn("code", F.xxhash64("digest"))
+    coded = units.withColumns({"code": F.xxhash64("digest"), "is_paragraph": F.isnotnull("bands")}).drop("bands")
     linked = similar.select(F.explode(F.array(F.xxhash64("digest"), F.xxhash64("cluster"))).alias("code"))
     repeated = materialize(coded.select("code").union(linked).groupBy("code").count().where("count > 1").drop("count"))
-    clustered = materialize(
+    return materialize(
         join_few(coded, repeated, ["code"], "left_semi")
         .join(similar, "digest", "left")
-        .select(DOC, "start", "end", "code", F.coalesce("cluster", "digest").alias("cluster"))
-    )
-    first = F.min(F.struct(_place().alias("earliest"), F.col("code").alias("earliest_code")))
-    earliest = clustered.groupBy("cluster").agg(first.alias("first")).select("cluster", "first.*")
-    start = clear_of_earliest(F.col("start"))
-    match = F.when(F.col("code") == F.col("earliest_code"), F.struct("start", "end", "earliest"))
-    return (
-        attach(clustered, earliest, ["cluster"])
-        .where(start < F.col("end"))
-        .groupBy(DOC)
-        .agg(
-            merged(F.collect_set(span(start, F.col("end")))).alias("spans"),
-            F.sort_array(F.collect_set("earliest.doc.doc_id")).alias("kept_in"),
-            outermost(F.collect_set(match)).alias("matches"),
-        )
+        .select(DOC, "start", "end", "digest", "is_paragraph", F.coalesce("cluster", "digest").alias("cluster"))
     )
 
 
-def _to_their_ends(docs: DataFrame, repeats: DataFrame, rules: PassageRules) -> DataFrame:
-    """The repeats with their ``spans`` grown. Any ``sure_words`` words hold a stretch, which bounds the way."""
-    ends = grown(docs, repeats.select(DOC, F.inline("matches")), rules.sure_words - rules.min_words)
+def _later_paragraphs(clustered: DataFrame) -> DataFrame:
+    """The ``doc``, ``start`` and ``end`` of each paragraph that is not the ``earliest`` of its cluster."""
+    paragraphs = clustered.where("is_paragraph")
+    earliest = paragraphs.groupBy("cluster").agg(F.min(_place()).alias("earliest"))
+    later = attach(paragraphs, earliest, ["cluster"]).where(_place() > F.col("earliest"))
+    return later.select(DOC, "start", "end", "earliest")
+
+
+def _verbatim_repeats(clustered: DataFrame, removed: DataFrame) -> DataFrame:
+    """Each ``doc`` with the merged ``spans`` of its units that equal an earlier one outside the removed paragraphs.
+
+    ``matches`` are the outermost of those units.
+    """
+    # With units placed at their end, the removed paragraphs before one are all that begin before it ends.
+    is_unit = F.isnotnull("digest")
+    order = F.when(is_unit, 2 * F.col("end").cast("bigint")).otherwise(2 * F.col("start").cast("bigint") + 1)
+    so_far = Window.partitionBy(DOC).rowsBetween(Window.unboundedPreceding, 0)
+    room = F.struct(
+        F.max(F.when(~is_unit, F.col("end"))).over(so_far.orderBy(order)).alias("start"),
+        F.min(F.when(~is_unit, F.col("start"))).over(so_far.orderBy(order.desc())).alias("end"),
+    )
+    units = clustered.select(DOC, "start", "end", "digest")
+    earliest = (
+        units.unionByName(removed.drop("earliest"), allowMissingColumns=True)
+        .withColumn("room", room)
+        .where(is_unit & (F.zeroifnull("room.start") <= F.col("start")))
+        .groupBy("digest")
+        .agg(F.min(F.struct(DOC, "start", "end", "room")).alias("earliest"))
+    )
+    start = clear_of_earliest(F.col("start"))
     return (
-        repeats.drop("matches")
-        .unionByName(ends.select(DOC, F.array("span").alias("spans")), allowMissingColumns=True)
+        attach(units, earliest, ["digest"])
+        .where((F.col(DOC) >= F.col("earliest.doc")) & (start < F.col("end")))
         .groupBy(DOC)
         .agg(
-            merged(F.flatten(F.collect_list("spans"))).alias("spans"),
-            F.first("kept_in", ignorenulls=True).alias("kept_in"),
+            merged(F.collect_set(span(start, F.col("end")))).alias("spans"),
+            F.collect_set("earliest.doc.doc_id").alias("kept_in"),
+            outermost(F.collect_set(F.struct("start", "end", "earliest"))).alias("matches"),
         )
     )

@@ -1,18 +1,23 @@
 """Substring deduplication against comparing all paragraphs, and on planted passages."""
 
 import random
+import re
+from collections import defaultdict
 from itertools import combinations
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from cadastre.llm import queries
+from cadastre.llm.documents import doc_key
 from cadastre.llm.jaccard_links import verified_links
 from cadastre.llm.minhash import Banding, PassageRules, cut_units
+from cadastre.llm.passage_ends import grown
 from cadastre.llm.passages import remove_repeated_passages
 from tests.brute_force.graphs import components
 from tests.llm.corpora import ODD_ROWS, SHARED, assert_clashes_kept, corpus, in_lines, prose
-from tests.support import assert_rows, tuples
+from tests.support import assert_rows, stored_rows, tuples
 
 
 def edited(words, *places):
@@ -107,5 +112,68 @@ def test_a_pasted_passage_goes_from_its_first_word_to_its_last(spark):
     assert_rows(result, expected + expected[:2], "doc_id", "text")
 
 
+def test_a_passage_whose_first_copy_goes_with_a_near_duplicate_survives_in_the_next(spark):
+    long, passage, sequel = (" ".join(prose(seed, count)) for seed, count in (("long", 600), ("new", 60), ("on", 60)))
+    hosts = [" ".join(prose(number, 200)) for number in range(3)]
+    rows = [(1, long), (2, f"{long} {passage}\n{sequel} {hosts[0]}")]
+    rows += [(3, f"{hosts[1]} {passage} {sequel}"), (4, f"{passage} {hosts[2]}")]
+    result = remove_repeated_passages(corpus(spark, rows)).withColumn("kept_in", F.array_join("kept_in", ","))
+
+    left = [long, f"\n{sequel} {hosts[0]}", f"{hosts[1]} {passage} ", f" {hosts[2]}"]
+    assert_rows(result, zip(range(1, 5), left, ["", "1", "2", "3"]), "doc_id", "text", "kept_in")
+
+
+def test_a_repeat_grows_until_the_words_disagree(spark):
+    shared = " ".join(prose("far", 700))
+    docs = corpus(spark, [(1, f"a {shared} b"), (2, f"c {shared} d")])
+    first, second = (row.doc for row in docs.select(doc_key()).orderBy("doc").collect())
+    start = shared.index(" ", 500) + 3
+    word = start, shared.index(" ", start) + 2
+    doc, bounds = "struct<doc_id: bigint, text_hash: bigint>", "start int, end int"
+    schema = f"doc {doc}, {bounds}, earliest struct<doc {doc}, {bounds}, room struct<{bounds}>>"
+    matches = spark.createDataFrame([(second, *word, (first, *word, (None, None)))], schema)
+
+    assert_rows(grown(docs, matches, reach=20).agg(F.min("span.start"), F.max("span.end")), [(2, len(shared) + 2)])
+
+
+def test_the_query_against_comparing_all_paragraphs_and_all_runs_of_words(spark, estate):
+    rules, texts = PassageRules(), {row["doc_id"]: row["text"] or "" for row in stored_rows(estate, "documents")}
+    cuts = dict(tuples(queries.deduplicated_passages(spark, estate), "doc_id", "removed"))
+    words, gone, paragraphs = [], set(), []
+    for doc_id in sorted(texts):
+        for line in re.finditer(rb"[^\n]+", texts[doc_id].encode().lower()):
+            first = len(words)
+            for word in re.finditer(rb"\S+", line[0]):
+                if any(cut["start"] <= line.start() + word.start() < cut["end"] for cut in cuts[doc_id]):
+                    gone.add(len(words))
+                words.append(word[0])
+            paragraphs += [range(first, len(words))] * (len(words) - first >= rules.min_words)
+        words.append(doc_id)
+
+    def runs(places, length):
+        return ((tuple(words[start : start + length]), start) for start in places[: len(places) - length + 1])
+
+    sets, holders = [{run for run, _ in runs(one, rules.shingle_words)} for one in paragraphs], defaultdict(list)
+    for number, shingles in enumerate(sets):
+        for shingle in shingles:
+            holders[shingle].append(number)
+    pairs = {pair for numbers in holders.values() for pair in combinations(numbers, 2)}
+    similar = {(a, b) for a, b in pairs if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])}
+    copies = {place for one, kin in components(similar).items() if one > min(kin) for place in paragraphs[one]}
+
+    def repeated(length):
+        """The words in runs of this length that have occurred before, outside the copied paragraphs."""
+        seen, found = set(), set()
+        for run, start in runs(range(len(words)), length):
+            if hash(run) in seen:
+                found.update(range(start, start + length))
+            elif copies.isdisjoint(range(start, start + length)):
+                seen.add(hash(run))
+        return found
+
+    assert any(sets[a] != sets[b] for a, b in similar) and copies <= gone <= copies | repeated(rules.min_words)
+    assert len(gone & repeated(rules.sure_words)) >= 0.98 * len(repeated(rules.sure_words))
+
+
 def test_an_empty_corpus(spark):
     assert remove_repeated_passages(corpus(spark, [])).isEmpty()
