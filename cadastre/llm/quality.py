@@ -1,9 +1,13 @@
 """Quality filtering by thresholds that adapt to each language and source, in Spark expressions only.
 
 German words are longer than Spanish ones, and a source of code has more symbols than one of news.
-So no signal has a fixed cutoff. Its quartiles are read from a sketch of the document's own language
-and source, and a document fails if it lies far outside them. Unlike cutting off fixed percentiles,
-this drops nothing from a source that is clean throughout.
+So no signal has a fixed cutoff. Its quantiles are read from a sketch of the document's own language
+and source, and a document fails if it lies several *spreads* beyond a quartile. Unlike cutting off fixed
+percentiles, this drops nothing from a source that is clean throughout.
+
+A spread reaches from that quartile to the opposite tail, which the outliers themselves cannot stretch. Added to
+it is the finest difference that can be seen: the sketch's error, and what one more event does to the ratio in a
+text of the group's median size. That alone remains for a signal that is zero in most of a group's texts.
 
 The input needs ``lang`` and ``source`` besides ``doc_id`` and ``text``; null is a language and a source
 like any other. Words are separated by ASCII white space, and a null text has none. Every row is
@@ -21,7 +25,7 @@ from cadastre.functions.evaluation import let
 from cadastre.llm import quantiles
 from cadastre.llm.documents import DOC, doc_key, keyed, unkeyed
 from cadastre.llm.expressions import covered, merged, positions, span
-from cadastre.operators.skew import join_few
+from cadastre.operators.skew import attach, join_few
 from cadastre.sinks.scratch import materialize
 
 
@@ -30,14 +34,14 @@ class Signal:
     """A ratio of two counts of a text.
 
     Attributes:
-        min_spread: stands in for the distance between the quartiles where these nearly coincide.
+        grain: how much one event adds to the numerator.
         too_low, too_high: the directions in which an outlier fails.
     """
 
     name: str
     numerator: str
     denominator: str
-    min_spread: float
+    grain: int = 1
     too_low: bool = False
     too_high: bool = True
 
@@ -45,28 +49,29 @@ class Signal:
         return F.try_divide(self.numerator, self.denominator)
 
 
+# Texts that are too short to measure, or mostly repeat themselves, fail in any group.
+MIN_WORDS = 10
+MAX_REPEAT_PERCENT = 20
+REPEAT_WINDOW = 5
+
 SIGNALS = (
-    Signal("word_length", "word_chars", "n_words", min_spread=0.4, too_low=True),
-    Signal("symbols", "n_symbols", "n_words", min_spread=0.03),
-    Signal("non_letters", "n_non_letters", "word_chars", min_spread=0.04),
-    Signal("capitals", "n_capitals", "word_chars", min_spread=0.05),
-    Signal("duplicate_lines", "n_dup_lines", "n_lines", min_spread=0.12),
-    Signal("repeated_words", "n_repeat_words", "n_words", min_spread=0.06),
-    Signal("stutter", "n_stutter_words", "n_words", min_spread=0.03),
+    Signal("word_length", "word_chars", "n_words", too_low=True),
+    Signal("symbols", "n_symbols", "n_words"),
+    Signal("non_letters", "n_non_letters", "word_chars"),
+    Signal("capitals", "n_capitals", "word_chars"),
+    Signal("duplicate_lines", "n_dup_lines", "n_lines"),
+    Signal("repeated_words", "n_repeat_words", "n_words", grain=2 * REPEAT_WINDOW),
+    Signal("stutter", "n_stutter_words", "n_words"),
 )
-LENGTH = "length"
+SIZES = ("n_words", "word_chars", "n_lines")
 GROUP = ("lang", "source")
+FRACTIONS = {"low_tail": 0.05, "lower": 0.25, "median": 0.5, "upper": 0.75, "high_tail": 0.95}
 
 # A threshold lies this many spreads beyond its quartile, as Tukey's outer fences do.
 SPREADS = 3.0
 
-# A group with fewer documents uses the merged sketch of its language, or else of the whole corpus.
-MIN_GROUP_DOCS = 50
-
-# Texts that are too short to measure, or mostly repeat themselves, fail in any group.
-MIN_WORDS = 10
-MAX_REPEAT_PERCENT = 20
-REPEAT_WINDOW = 5
+# Each group's sketch is blended with this many typical documents of its language, and that with the corpus's.
+PRIOR_DOCS = 25
 
 
 def measure(docs: DataFrame) -> DataFrame:
@@ -108,7 +113,7 @@ def measure(docs: DataFrame) -> DataFrame:
 
 def sketch_signals(measured: DataFrame) -> DataFrame:
     """A quantile sketch per ``lang``, ``source`` and ``signal``. The union of two such tables is one too."""
-    values = {LENGTH: F.nullifzero("n_words").cast("double")} | {signal.name: signal.value() for signal in SIGNALS}
+    values = {size: F.nullifzero(size).cast("double") for size in SIZES} | {one.name: one.value() for one in SIGNALS}
     entries = (F.struct(F.lit(name).alias("signal"), value.alias("value")) for name, value in values.items())
     return quantiles.sketch(measured.select(*GROUP, F.inline(F.array(*entries))), [*GROUP, "signal"], F.col("value"))
 
@@ -117,7 +122,7 @@ def assess(
     docs: DataFrame,
     earlier_sketches: DataFrame | None = None,
     spreads: float = SPREADS,
-    min_group_docs: int = MIN_GROUP_DOCS,
+    prior_docs: int = PRIOR_DOCS,
 ) -> DataFrame:
     """The result of :func:`measure` with ``base_failed``, the signals that are ``outliers``, and ``kept``.
 
@@ -127,20 +132,26 @@ def assess(
 
     Args:
         earlier_sketches: the :func:`sketch_signals` of earlier batches, to be merged with this one's.
+        prior_docs: the weight of the language in a group's sketch. The more documents a group has, the more its own
+            decide; there is no size at which anything switches.
     """
     measured = materialize(measure(docs))
     sketches = materialize(sketch_signals(measured))
     if earlier_sketches is not None:
         sketches = sketches.unionByName(earlier_sketches)
-    norms = materialize(_norms(sketches, min_group_docs))
+    norms = materialize(_norms(sketches, prior_docs))
 
     n_words, norm = F.col("n_words"), F.col("norms")
-    leeway = spreads * F.sqrt(F.greatest(F.try_divide(norm[LENGTH]["median"], n_words), F.lit(1.0)))
+    leeway = spreads * F.sqrt(F.greatest(F.try_divide(norm["n_words"]["median"], n_words), F.lit(1.0)))
 
     def outlier(signal: Signal) -> Column:
-        lower, upper = norm[signal.name]["lower"], norm[signal.name]["upper"]
-        margin = leeway * F.greatest(upper - lower, F.lit(signal.min_spread))
-        is_low, is_high = signal.value() < lower - margin, signal.value() > upper + margin
+        usual, step = norm[signal.name], F.try_divide(F.lit(signal.grain), norm[signal.denominator]["median"])
+
+        def margin(quartile: Column, opposite_tail: Column) -> Column:
+            return leeway * (F.abs(quartile - opposite_tail) + quantiles.RELATIVE_ERROR * quartile + step)
+
+        is_low = signal.value() < usual["lower"] - margin(usual["lower"], usual["high_tail"])
+        is_high = signal.value() > usual["upper"] + margin(usual["upper"], usual["low_tail"])
         return F.when((is_low & signal.too_low) | (is_high & signal.too_high), signal.name)
 
     base_failed = (n_words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * n_words)
@@ -160,29 +171,18 @@ def keep_passing(docs: DataFrame, assessed: DataFrame) -> DataFrame:
     return unkeyed(join_few(rows, rejected, rejected.columns, "left_anti"))
 
 
-def _norms(sketches: DataFrame, min_group_docs: int) -> DataFrame:
-    """Each ``group`` with a map of its signals' quartiles, from the narrowest scope with enough documents."""
-
-    def scope(level: int) -> Column:
-        names = (F.when(F.lit(place < level), F.col(name)).alias(name) for place, name in enumerate(GROUP))
-        return F.struct(F.lit(level).alias("level"), *names)
-
-    scopes = F.explode(F.array(*map(scope, range(len(GROUP) + 1)))).alias("scope")
-    quartiles = {"lower": 0.25, "median": 0.5, "upper": 0.75}
-    per_scope = (
-        quantiles.quantiles(sketches.select("*", scopes), ["scope", "signal"], quartiles)
-        .where((F.col("count") >= min_group_docs) | (F.col("scope.level") == 0))
-        .groupBy("scope")
-        .agg(F.collect_list(F.struct("signal", F.struct(*quartiles))).alias("norms"))
-    )
-    return (
-        sketches.select(*GROUP)
-        .distinct()
-        .select(F.struct(*GROUP).alias("group"), scopes)
-        .join(materialize(per_scope), "scope")
-        .groupBy("group")
-        .agg(F.map_from_entries(F.max_by("norms", "scope.level")).alias("norms"))
-    )
+def _norms(sketches: DataFrame, prior_docs: int) -> DataFrame:
+    """Each ``group`` with a map of the quantiles of its blended sketches."""
+    # Inside structs, null is a key like any other.
+    own = sketches.withColumns({"language": F.struct("lang"), "group": F.struct(*GROUP)}).drop(*GROUP)
+    blended, keys = own, ["signal"]
+    for narrower in ("language", "group"):
+        prior = quantiles.scaled(blended, keys, prior_docs)
+        borrowed = attach(own.select(*keys, narrower).distinct(), prior, keys)
+        blended, keys = own.select(*borrowed.columns).union(borrowed), [*keys, narrower]
+    entries = F.collect_list(F.struct("signal", F.struct(*FRACTIONS)))
+    per_signal = quantiles.quantiles(blended, ["group", "signal"], FRACTIONS)
+    return per_signal.groupBy("group").agg(F.map_from_entries(entries).alias("norms"))
 
 
 def _repeated_words(words: Column) -> Column:

@@ -32,13 +32,27 @@ def merge(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def quantiles(sketches: DataFrame, keys: Sequence[str], fractions: Mapping[str, float]) -> DataFrame:
     """Per key its ``count``, and under each name the least value that this fraction does not exceed."""
-    group = Window.partitionBy(*keys)
     value = F.coalesce(2 * F.pow(F.lit(GROWTH), "bucket") / (GROWTH + 1), F.lit(0.0))
-    ranked = merge(sketches, keys).withColumns(
-        {"rank": F.sum("count").over(group.orderBy("bucket")), "total": F.sum("count").over(group)}
-    )
     found = (
         F.min(F.when(F.col("rank") >= fraction * F.col("total"), value)).alias(name)
         for name, fraction in fractions.items()
     )
-    return ranked.groupBy(*keys).agg(F.sum("count").alias("count"), *found)
+    return _ranked(sketches, keys).groupBy(*keys).agg(F.sum("count").alias("count"), *found)
+
+
+def scaled(sketches: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
+    """Per key, a sketch of exactly ``count`` values that lie at evenly spaced quantiles of its own."""
+
+    def rescaled(rank: Column) -> Column:
+        return F.floor(rank * count / F.col("total") + 0.5)
+
+    share = rescaled(F.col("rank")) - rescaled(F.col("rank") - F.col("count"))
+    return _ranked(sketches, keys).select(*keys, "bucket", share.alias("count")).where("count > 0")
+
+
+def _ranked(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The merged buckets, each with the ``rank`` of its last value and the ``total`` of its key."""
+    group = Window.partitionBy(*keys)
+    return merge(sketches, keys).withColumns(
+        {"rank": F.sum("count").over(group.orderBy("bucket")), "total": F.sum("count").over(group)}
+    )

@@ -1,8 +1,8 @@
 """Quality counts against their definitions, and thresholds that follow the data."""
 
 import random
-from collections import Counter
-from math import ceil
+from collections import Counter, defaultdict
+from math import ceil, sqrt
 from statistics import mean
 
 import pytest
@@ -80,6 +80,58 @@ def test_what_is_normal_depends_on_language_and_source(spark):
     assert_rows(quality.keep_passing(batch, quality.assess(batch, earlier)), passing, "lang", "source", "text")
 
 
+def marked(seed, marks):
+    """Forty words, of which the given number end in a symbol."""
+    return " ".join(writing(seed, mark="#").split()[:marks] + writing(seed).split()[marks:])
+
+
+def test_a_group_is_judged_by_its_own_scatter_and_no_size_is_special(spark):
+    rows = [("en", "plain", marked(seed, 0)) for seed in range(300)]
+    rows += [("en", "steady", marked(seed, 10)) for seed in range(500)]
+    rows += [("en", "varied", marked(seed, min(6 + seed % 8, 10))) for seed in range(500)]
+    rows += [("en", f"{size} alike", writing(seed, length=12)) for size in (49, 50) for seed in range(size)]
+    rows += [("en", source, marked(0, 20)) for source in ("plain", "steady", "varied")]
+    rejected = quality.assess(grouped(spark, rows)).where("NOT kept")
+    assert_rows(rejected, [("plain", 20), ("steady", 20)], "source", "n_symbols")
+
+
+def test_a_value_exactly_on_its_threshold_passes(spark):
+    rows = [("en", "news", marked(seed, marks)) for seed, marks in enumerate([0] * 9 + [1])]
+    assessed = quality.assess(grouped(spark, rows), spreads=0)
+    assert_rows(assessed.where("array_contains(outliers, 'symbols')"), [(1,)], "n_symbols")
+
+
+def test_verdicts_equal_those_from_exact_quantiles_beyond_the_error_of_the_sketch(spark, estate):
+    rows = [row for row in quality.assess(queries.read_table(spark, estate, "documents")).collect() if row.n_words]
+    values = defaultdict(list)
+    for row in rows:
+        measures = {one.name: row[one.numerator] / row[one.denominator] for one in quality.SIGNALS}
+        for name, value in (measures | {size: row[size] for size in quality.SIZES}).items():
+            for scope in ((), (row.lang,), (row.lang, row.source)):
+                values[name, *scope].append(value)
+
+    def exact(scope, *fractions):
+        evenly = [(number + 0.5) / quality.PRIOR_DOCS for number in range(quality.PRIOR_DOCS)]
+        blended = sorted(values[scope] + (exact(scope[:-1], *evenly) if scope[1:] else []))
+        return [blended[ceil(fraction * len(blended) - 1e-9) - 1] for fraction in fractions]
+
+    norms = {scope: exact(scope, *quality.FRACTIONS.values()) for scope in values}
+    decided = []
+    for row, one in ((row, one) for row in rows for one in quality.SIGNALS):
+        low_tail, lower, _, upper, high_tail = norms[one.name, row.lang, row.source]
+        leeway = quality.SPREADS * sqrt(max(norms["n_words", row.lang, row.source][2] / row.n_words, 1))
+        step, error = one.grain / norms[one.denominator, row.lang, row.source][2], quantiles.RELATIVE_ERROR
+        value = row[one.numerator] / row[one.denominator]
+        above = value - upper - leeway * (upper * (1 + error) - low_tail + step)
+        below = lower - value - leeway * (high_tail - lower * (1 - error) + step)
+        excess = max(above, below) if one.too_low else above
+        if abs(excess) > 3 * error * leeway * ((high_tail if one.too_low else upper) + step):
+            decided.append((excess > 0, one.name in row.outliers))
+
+    assert set(decided) == {(True, True), (False, False)} and len(decided) > 0.99 * len(rows) * len(quality.SIGNALS)
+    assert all(row.kept == (not row.base_failed and not row.outliers) for row in rows)
+
+
 def test_an_empty_corpus(spark):
     assert quality.assess(grouped(spark, [])).isEmpty()
 
