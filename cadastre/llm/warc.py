@@ -22,7 +22,7 @@ from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -123,7 +123,7 @@ def write_archives(
     """Write a chunk table to ``.warc.gz`` files in a new folder, and return their :func:`written_segments`.
 
     Every attempt of a task writes files of its own. Only those of the attempts that Spark commits
-    are published, so a lost executor leaves neither a partial file nor a record twice. A record
+    are published, by tasks too, so a lost executor leaves neither a partial file nor a record twice. A record
     that lacks a chunk fails the job, and then the folder does not appear.
 
     Args:
@@ -139,8 +139,8 @@ def write_archives(
         write = partial(_write_files, filesystem.arrow_uri(spark, attempts), not in_order, file_bytes, segment_bytes)
         chunks.mapInArrow(write, SEGMENTS).write.parquet(filesystem.join(pending, SEGMENT_TABLE))
         committed = spark.read.schema(SEGMENTS).parquet(filesystem.join(pending, SEGMENT_TABLE)).where("start = 0")
-        for segment in committed.collect():
-            filesystem.rename(spark, filesystem.join(attempts, segment.file), filesystem.join(pending, segment.file))
+        publish = partial(_publish_files, filesystem.arrow_uri(spark, attempts))
+        committed.repartition(spark.sparkContext.defaultParallelism, "file").mapInArrow(publish, SEGMENTS).count()
     return written_segments(spark, folder)
 
 
@@ -246,6 +246,20 @@ def _write_files(
         yield pa.RecordBatch.from_pylist(segments)
 
 
+def _publish_files(attempts_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Move files from the folder of attempts up into its parent. A repeated task finds some of them there already."""
+    system, attempts = FileSystem.from_uri(attempts_uri)
+    for batch in batches:
+        for name in batch["file"].to_pylist():
+            target = posixpath.join(posixpath.dirname(attempts), name)
+            try:
+                system.move(posixpath.join(attempts, name), target)
+            except OSError:
+                if system.get_file_info(target).type != FileType.File:
+                    raise
+        yield batch
+
+
 def _read_files(
     schema: pa.Schema, chunk_bytes: int, skip_damage: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

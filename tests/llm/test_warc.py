@@ -6,6 +6,7 @@ import tracemalloc
 from datetime import UTC, datetime
 from hashlib import sha256
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
@@ -71,6 +72,32 @@ def test_a_missing_chunk_publishes_nothing(spark, tmp_path):
     assert not list(tmp_path.iterdir())
 
 
+def test_publishing_can_be_repeated_and_takes_only_committed_files(tmp_path):
+    (tmp_path / "attempts").mkdir()
+    for name in ("committed", "abandoned"):
+        (tmp_path / "attempts" / name).write_text(name)
+
+    def publish(name):
+        return list(warc._publish_files((tmp_path / "attempts").as_uri(), [pa.record_batch({"file": [name]})]))
+
+    assert publish("committed") == publish("committed")
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["attempts", "committed"]
+    with pytest.raises(FileNotFoundError):
+        publish("lost")
+
+
+def test_many_revisits_match_brute_force(spark, tmp_path):
+    rows = [(page_id, f"http://a.example/{page_id}", "é" * (page_id * 7 % 13 + 44)) for page_id in range(90, -10, -1)]
+    pages(spark, rows).write.parquet(str(tmp_path / "pages.parquet"))
+    originals, expected = {}, []
+    for page_id, _, html in sorted(rows):
+        payload = html.encode()
+        original = originals.setdefault(payload, page_id) if len(payload) >= 100 else page_id
+        record = ("response", None) if original == page_id else ("revisit", original)
+        expected.append((page_id, len(payload), sha256(payload).hexdigest(), *record))
+    assert_rows(queries.warc_round_trip(spark, str(tmp_path)), expected)
+
+
 def test_foreign_and_damaged_files(spark, tmp_path):
     packed = gzip.compress(FOREIGN)
     files = {"plain.warc": FOREIGN, "cut.warc.gz": packed + packed[:30], "no.warc": b"?"}
