@@ -9,6 +9,7 @@ column of its name. An empty table gives an empty result.
 from __future__ import annotations
 
 import os
+import re
 from base64 import b64decode
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
@@ -31,6 +32,17 @@ from cadastre.llm.transducer import MergeTransducer, StreamingDecoder
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
+# The letters and numbers that Unicode added after version 16.0, by whose classes the tiktoken library splits.
+LATER_CHARACTERS = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
+    10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3
+    16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6
+    1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4
+    1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+# Stands in for them while a text is split. It is never assigned, as they are not in that version.
+NONCHARACTER = "\uffff"
+
 # The decoder is fed this many ids at a time.
 DECODE_STEP = 4096
 
@@ -85,11 +97,18 @@ class ByteBpe:
 
 def _encoder(ranks: Mapping[bytes, int], pattern: str) -> Coder:
     transducer, splitter = MergeTransducer(ranks), regex.compile(pattern)
+    later = re.sub(r"\s*(\w+)\s*", lambda digits: chr(int(digits[1], 16)), LATER_CHARACTERS)
+    is_later, may_be_later = re.compile(f"[{later}]"), re.compile(f"[{later[0]}-{later[-1]}]")
+
+    def split(text: str) -> list[str]:
+        if not text.isascii() and may_be_later.search(text) and is_later.search(text):
+            return [text[slice(*piece.span())] for piece in splitter.finditer(is_later.sub(NONCHARACTER, text))]
+        return splitter.findall(text, concurrent=False)
 
     def encode(texts: pa.Array) -> pa.Array:
         pieces, bounds = [], [0]
         for text in texts.to_pylist():
-            pieces += splitter.findall(text.decode(errors="replace"), concurrent=False)
+            pieces += split(text.decode(errors="replace"))
             bounds.append(len(pieces))
         ids = transducer.encode(pa.array(pieces, pa.binary()))
         return pa.ListArray.from_arrays(ids.offsets.take(bounds), ids.values)

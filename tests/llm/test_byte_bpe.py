@@ -74,6 +74,13 @@ def test_odd_rows_and_all_kinds_of_character(spark, bpe):
         assert_clashes_kept(result)
 
 
+def test_every_code_point_is_classed_as_in_the_library(spark, bpe):
+    characters = [one for one in map(chr, range(sys.maxunicode + 1)) if unicodedata.category(one) != "Cs"]
+    rows = [(start, "'s".join(characters[start : start + 2**14 + 1])) for start in range(0, len(characters), 2**14)]
+    encoded, expected = bpe.encode(corpus(spark, rows)), library(bpe.ranks, bpe.pattern)
+    assert not [row[0] for row in tuples(encoded, "doc_id", "text", "ids") if row[2] != expected.encode_ordinary(row[1])]
+
+
 def test_ids_that_mean_nothing_and_empty_tables(spark, bpe):
     rows = spark.createDataFrame([(None,), ([],), ([bpe.ranks[b"a"], None, -1, 10**6],)], "ids array<int>")
     assert_rows(bpe.decode(rows), [("",), ("",), ("a" + 3 * "�",)], "decoded")
