@@ -5,9 +5,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cadastre.sinks import filesystem, scratch
@@ -32,7 +32,6 @@ class Forest:
 
         The same rows give the same forest, whatever their order. Without rows it always says one half.
         """
-        spark = rows.sparkSession
         examples = rows.select(F.array(*features).cast("array<double>").alias("x"), F.col(label).cast("double"))
         examples, count = materialize_counting(examples.repartition(1).sortWithinPartitions("x", label))
         if not count:
@@ -40,11 +39,17 @@ class Forest:
         learner = RandomForestClassifier(
             labelCol=label, numTrees=TREES, maxDepth=MAX_DEPTH, minInstancesPerNode=MIN_LEAF_ROWS, seed=SEED
         )
+        model = learner.fit(examples.coalesce(1).withColumn("features", array_to_vector("x")))
+        return cls.of(rows.sparkSession, model, features)
+
+    @classmethod
+    def of(cls, spark: SparkSession, model: RandomForestClassificationModel, features: Sequence[str]) -> Forest:
+        """The trees of a fitted model with two classes, read from its saved form."""
         folder = scratch.new_folder(spark, "forest")
-        learner.fit(examples.coalesce(1).withColumn("features", array_to_vector("x"))).save(folder)
+        model.save(folder)
         saved = spark.read.parquet(filesystem.join(folder, "data")).collect()
         nodes = {(row.treeID, row.nodeData.id): row.nodeData for row in saved}
-        return cls(tuple(features), tuple(_tree_sql(nodes, tree, 0) for tree in range(TREES)))
+        return cls(tuple(features), tuple(_tree_sql(nodes, tree, 0) for tree in range(model.getNumTrees)))
 
     def probability(self) -> Column:
         """The mean over the trees of the share of true labels in the leaf that a row reaches.

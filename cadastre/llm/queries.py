@@ -22,6 +22,8 @@ from cadastre.llm.line_windows import remove_repeated_lines
 from cadastre.llm.merkle_manifest import MerkleManifest
 from cadastre.llm.passages import remove_repeated_passages
 from cadastre.llm.positional_index import PositionalIndex
+from cadastre.llm.secret_features import corpus_dictionary
+from cadastre.llm.secret_scan import SecretScanner
 from cadastre.llm.simhash import near_duplicate_groups
 from cadastre.llm.unigram import UnigramModel
 from cadastre.session import apply_defaults
@@ -41,7 +43,7 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     return (
         unigrams.score(docs)
         .withColumnRenamed("score", "base_score")
-        .join(ContextTree.fit(docs.where(~held_out)).score(docs), DOC)
+        .join(ContextTree.fit(docs.where(~held_out)).score(docs).dropDuplicates([DOC]), DOC)
         .withColumn("doc_id", F.col("doc.doc_id"))
         .withColumns({"held_out": held_out, "train_tokens": F.lit(unigrams.total).cast("bigint")})
         .select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
@@ -62,6 +64,18 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def masked_documents(spark: SparkSession, folder: str, labelled: DataFrame | None = None) -> DataFrame:
+    """Each document with its secrets masked, and where they were. Its source stands for its path.
+
+    Args:
+        labelled: findings (path, before, value, after, is_secret) to learn from; by default the table ``findings``.
+    """
+    docs = read_table(spark, folder, "documents")
+    scanner = SecretScanner.fit(labelled or read_table(spark, folder, "findings"), corpus_dictionary(docs))
+    redacted = scanner.redact(docs.select("doc_id", "text", "source"), F.col("source"))
+    return redacted.select("doc_id", "n_secrets", "secrets", "text")
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of each document, learned from the labels of two thirds of them."""
     docs = read_table(spark, folder, "documents")

@@ -15,13 +15,24 @@ from cadastre.llm.documents import DOC, doc_key
 from cadastre.operators.skew import attach, broadcast_if_few
 from cadastre.sinks.scratch import materialize, materialize_counting
 
-# Candidates are any assigned value of some length, and any long run of the characters that keys are written in.
-ASSIGNMENT = r"""[=:]=?[ \t]{0,4}+["']?"""
-ASSIGNED_VALUE = r"""(?!//)[!-~&&[^"',;<>]]{8,}+"""
-LONG_RUN = r"""(?<![\w+/-])[\w+/-]{16,}+(?:==?(?![\w"']))?"""
-CANDIDATE = f"{ASSIGNMENT}{ASSIGNED_VALUE}|{LONG_RUN}"
+# Candidates, each as what leads up to it and its value. Bare ones are a URL's password, any assigned value, and any
+# long run of the characters that keys are written in. Enclosed ones end at a quote, a closing tag or a PEM footer.
+ASSIGNMENT = r"[=:]=?+[ \t]*+"
+URL_USER = r"://[^\s/:@]*+:"
+BARE = (
+    (URL_USER, r"[^\s/]+(?=@)"),
+    (rf"""{ASSIGNMENT}["']?""", r"""(?!//)[^\s"',;<>]++"""),
+    ("", r"""(?<![\w+/-])[\w+/-]{16,}+(?:==?(?![\w"']))?"""),
+)
+ENCLOSED = (
+    (f'{ASSIGNMENT}"', r'(?:[^"\\\r\n]++|\\.)++(?=")'),
+    (f"{ASSIGNMENT}'", r"(?:[^'\\\r\n]++|\\.)++(?=')"),
+    (r"<\w[^<>]*+>", r"[^<\r\n]++(?=</)"),
+    (r"-----BEGIN [A-Z0-9 ]++-----\s*+", r"(?:[^-\s]++|\s++(?!-----)|-(?!----))++"),
+)
 CONTEXT_CHARACTERS = 48
 
+# With ever more words a dictionary would cover any string. Words beyond the longest are covered by their parts.
 DICTIONARY_SIZE = 20_000
 SHORTEST_WORD, LONGEST_WORD = 3, 12
 
@@ -39,12 +50,33 @@ GENERATED_PATHS = r"lock|vendor|node_modules|\.min\.|\.(sum|log|map)$"
 
 
 def candidates(docs: DataFrame, path: Column) -> DataFrame:
-    """The findings of each ``doc`` under each of its paths, with their ``start`` and ``end`` in UTF-8 bytes."""
+    """The findings of each ``doc`` under each of its paths, with their ``start`` and ``end`` in UTF-8 bytes.
+
+    Bare and enclosed ones are sought apart and may overlap, so that a harmless quotation cannot hide a key.
+    """
+    scans = F.array(_described(BARE), _described(ENCLOSED))
+    return (
+        docs.select(doc_key(), F.coalesce(path, F.lit("")).alias("path"), "text")
+        .select(DOC, "path", F.posexplode(scans).alias("scan", "found"))
+        .select(DOC, "path", "scan", F.inline("found"))
+        .repartition(DOC)
+        .distinct()
+        .withColumn("end", F.sum("advance").over(Window.partitionBy(DOC, "path", "scan").orderBy("number")))
+        .groupBy(DOC, "path", (F.col("end") - F.octet_length("value")).alias("start"), "end")
+        .agg(F.min_by(F.struct("before", "value", "after"), "scan").alias("finding"))
+        .select(DOC, "path", "start", "end", "finding.*")
+    )
+
+
+def _described(forms: tuple[tuple[str, str], ...]) -> Column:
+    """The candidates of these forms in a ``text``, numbered, and with the bytes by which each ``advance``s in it."""
+    pattern = "|".join(lead + value for lead, value in forms)
+    leads = "|".join(lead for lead, _ in forms if lead)
 
     def describe(matches: Column, gaps: Column) -> Column:
         def one(match: Column, i: Column) -> Column:
-            lead = F.regexp_extract(match, f"^{ASSIGNMENT}", 0)
-            before = F.concat_ws("", F.get(matches, i - 1), gaps[i], lead)
+            lead = F.regexp_extract(match, rf"\A(?:{leads})", 0)
+            before = F.regexp_replace(F.concat_ws("", F.get(matches, i - 1), gaps[i], lead), r"\s\s++", " ")
             return F.struct(
                 i.alias("number"),
                 (F.octet_length(gaps[i]) + F.octet_length(match)).alias("advance"),
@@ -55,17 +87,9 @@ def candidates(docs: DataFrame, path: Column) -> DataFrame:
 
         return F.transform(matches, one)
 
-    described = let(
-        F.regexp_extract_all("text", F.lit(CANDIDATE), 0),
-        lambda found: F.when(F.size(found) > 0, let(F.split("text", CANDIDATE), lambda gaps: describe(found, gaps))),
-    )
-    return (
-        docs.select(doc_key(), F.coalesce(path, F.lit("")).alias("path"), "text")
-        .select(DOC, "path", F.inline(described))
-        .repartition(DOC)
-        .distinct()
-        .withColumn("end", F.sum("advance").over(Window.partitionBy(DOC, "path").orderBy("number")))
-        .select(DOC, "path", (F.col("end") - F.octet_length("value")).alias("start"), "end", "before", "value", "after")
+    return let(
+        F.regexp_extract_all("text", F.lit(pattern), 0),
+        lambda found: F.when(F.size(found) > 0, let(F.split("text", pattern), lambda gaps: describe(found, gaps))),
     )
 
 
@@ -101,6 +125,7 @@ def with_features(findings: DataFrame, dictionary: DataFrame) -> tuple[DataFrame
         "digits": rate("[0-9]"),
         "capitals": rate("[A-Z]"),
         "separators": rate("[-_/.]"),
+        "spaces": rate(" "),
         "is_hexadecimal": value.rlike(r"^\p{XDigit}+$"),
         "has_issuer_prefix": value.rlike(ISSUER_PREFIXES),
         "has_placeholder": F.lower(value).rlike(PLACEHOLDERS),
@@ -108,7 +133,10 @@ def with_features(findings: DataFrame, dictionary: DataFrame) -> tuple[DataFrame
         "in_example_path": path.rlike(EXAMPLE_PATHS),
         "in_setting_path": path.rlike(SETTING_PATHS),
         "in_generated_path": path.rlike(GENERATED_PATHS),
-        "is_assigned": before.rlike(rf"{ASSIGNMENT}\z"),
+        "is_assigned": before.rlike(rf"""(?:{ASSIGNMENT}["']?|>)\z"""),
+        "follows_url_user": before.rlike(rf"{URL_USER}\z"),
+        "in_url_query": before.rlike(r"[?&]\w+=\z"),
+        "follows_private_header": before.rlike(r"private key[a-z ]*-----\s*\z"),
         "follows_credential_word": before.rlike(rf"({CREDENTIAL_WORDS})\w*\W*\z"),
         "follows_identifier_word": before.rlike(rf"({IDENTIFIER_WORDS})\w*\W*\z"),
         "near_credential_word": before.rlike(CREDENTIAL_WORDS) | after.rlike(CREDENTIAL_WORDS),
