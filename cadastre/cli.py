@@ -8,7 +8,6 @@ import json
 import logging
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,7 +22,7 @@ from cadastre.session import build_session
 from cadastre.sinks import scratch
 from cadastre.sinks.delivery import Delivery
 from cadastre.sources.folders import Mount, with_folders
-from cadastre.sources.live import odbc, read_live
+from cadastre.sources.live import odbc_from, read_live
 from cadastre.sources.replies import Replies
 from cadastre.sources.snapshot import Snapshot
 
@@ -116,7 +115,7 @@ def _delivering(options: argparse.Namespace, *request: str) -> Iterator[Delivery
 def _read_live(spark: SparkSession, options: argparse.Namespace) -> Replies:
     server_list, odbc_file = options.live
     servers = spark.read.csv(server_list, SERVER_LIST_SCHEMA, header=True, mode="FAILFAST")
-    return read_live(servers, odbc(Path(odbc_file).read_text(encoding="utf-8").strip()), split_list(options.databases))
+    return read_live(servers, odbc_from(odbc_file), split_list(options.databases))
 
 
 def _read(options: argparse.Namespace) -> int:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from functools import cache
 from xml.parsers import expat
 
@@ -30,6 +30,10 @@ ELEMENTS_TYPE = """array<struct<
     node_id bigint, parent_id bigint, local_name string, ns_uri string, attributes map<string, string>,
     object_name string, owner_name string, dataflow_id bigint, dataflow_name string,
     last_descendant_id bigint, source_text string>>"""
+NODE = (
+    "node_id bigint, parent_id bigint, last_descendant_id bigint, local_name string, ns_uri string, "
+    "object_name string, owner_name string, dataflow_name string"
+)
 PIECES_TYPE = "array<struct<kind string, name string, value string>>"
 
 # The creation names of data flow tasks, and the elements that hold a script's source file.
@@ -69,6 +73,64 @@ def xml_pieces(text: ColumnOrName) -> Column:
     return _per_document(_pieces, PIECES_TYPE, text)
 
 
+def is_well_formed(blocks: Iterable[str]) -> bool:
+    """Whether a document of any length parses, given its text in blocks."""
+    parser = _strict_parser()
+    try:
+        for block in blocks:
+            if "\0" in block:
+                return False
+            parser.Parse(block)
+        parser.Parse("", True)
+    except expat.ExpatError:
+        return False
+    return True
+
+
+def closed_elements(blocks: Iterable[str]) -> Iterator[tuple]:
+    """The ``NODE`` of each element of a well-formed document, as soon as the block that closes it has been read."""
+    closed: list[tuple] = []
+    parser, walk = _strict_parser(), _Walk()
+
+    def end(_name: str) -> None:
+        node_id, parent_id, local_name, namespace, _, object_name, owner, _, dataflow, last = walk.leave()
+        closed.append((node_id, parent_id, last, local_name, namespace, object_name, owner, dataflow))
+
+    parser.StartElementHandler, parser.EndElementHandler = walk.enter, end
+    for block in blocks:
+        parser.Parse(block)
+        yield from closed
+        closed.clear()
+    parser.Parse("", True)
+    yield from closed
+
+
+class _Walk:
+    """Numbers elements as the parser meets them, and remembers only those that are open."""
+
+    def __init__(self) -> None:
+        self._count = 0
+        self._split_name = cache(_split_name)
+        # For each open element: its leading fields, and the owner and data flow of its children.
+        self._open: list[tuple] = [((None,), None, (None, None))]
+
+    def enter(self, name: str, parsed_attributes: dict[str, str]) -> None:
+        split_name, node_id = self._split_name, self._count
+        namespace, local_name, _ = split_name(name)
+        attributes = {split_name(key)[2]: value for key, value in parsed_attributes.items()}
+        object_name = attributes.get("DTS:ObjectName") or attributes.get("ObjectName") or None
+        parent, owner, dataflow = self._open[-1]
+        fields = node_id, parent[0], local_name, namespace, attributes, object_name, owner, *dataflow
+        if "DTS:CreationName" in attributes and DATAFLOW_TASK.search(attributes["DTS:CreationName"]):
+            dataflow = node_id, object_name
+        self._open.append((fields, object_name or owner, dataflow))
+        self._count += 1
+
+    def leave(self) -> tuple:
+        """The fields of the element that closes, as in ``ELEMENTS_TYPE`` but for the last."""
+        return *self._open.pop()[0], self._count - 1
+
+
 def _per_document(read: Callable[[str], object], result_type: str, text: ColumnOrName) -> Column:
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
@@ -120,27 +182,19 @@ def _element_count(text: str) -> int:
 def _elements(text: str) -> list[tuple]:
     elements: list[tuple] = []
     characters: list[str] = []
-    # For each open element: its id, the owner and data flow of its children, where its text begins.
-    stack: list[tuple] = [(None, None, (None, None), 0)]
-    split_name = cache(_split_name)
+    text_starts: list[int] = []
+    parser, walk = _strict_parser(), _Walk()
 
-    def start(name: str, parsed_attributes: dict[str, str]) -> None:
-        namespace, local_name, _ = split_name(name)
-        attributes = {split_name(key)[2]: value for key, value in parsed_attributes.items()}
-        object_name = attributes.get("DTS:ObjectName") or attributes.get("ObjectName") or None
-        node_id = len(elements)
-        parent_id, owner, dataflow, _ = stack[-1]
-        elements.append((node_id, parent_id, local_name, namespace, attributes, object_name, owner, *dataflow))
-        if "DTS:CreationName" in attributes and DATAFLOW_TASK.search(attributes["DTS:CreationName"]):
-            dataflow = node_id, object_name
-        stack.append((node_id, object_name or owner, dataflow, len(characters)))
+    def start(name: str, attributes: dict[str, str]) -> None:
+        walk.enter(name, attributes)
+        text_starts.append(len(characters))
+        elements.append(())
 
-    def end(name: str) -> None:
-        node_id, _, _, text_start = stack.pop()
-        is_source_file = split_name(name)[1] in SOURCE_FILE_ELEMENTS
-        elements[node_id] += len(elements) - 1, "".join(characters[text_start:]) if is_source_file else None
+    def end(_name: str) -> None:
+        element, text_start = walk.leave(), text_starts.pop()
+        node_id, _, local_name = element[:3]
+        elements[node_id] = *element, "".join(characters[text_start:]) if local_name in SOURCE_FILE_ELEMENTS else None
 
-    parser = _strict_parser()
     parser.buffer_text = True
     parser.StartElementHandler, parser.EndElementHandler = start, end
     parser.CharacterDataHandler = characters.append

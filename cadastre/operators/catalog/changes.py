@@ -11,7 +11,6 @@ from cadastre.operators.skew import MAY_MATCH, sifted
 from cadastre.sources.replies import ENTRY, OK, READ, Replies, latest
 from cadastre.sources.schemas import COLUMN_KEY, DATABASE_KEY, OBJECT_KEY
 from cadastre.sources.snapshot import Snapshot
-from cadastre.sources.system_views import DATABASE_LIST, SCHEMA_LIST
 
 COMPARED_FIELDS = {
     "db_objects": ("name", "schema_id", "type", "definition"),
@@ -21,9 +20,6 @@ COMPARED_FIELDS = {
     ),
 }
 
-# All that a comparison needs of a reading.
-NEEDED_VIEWS = (DATABASE_LIST, SCHEMA_LIST, *COMPARED_FIELDS)
-
 
 def catalog_changes(snapshot: Snapshot, replies: Replies) -> DataFrame:
     """One row per object (``column_id`` 0) or column that was "added", "dropped" or "altered".
@@ -49,7 +45,7 @@ def _changes(relation: str, snapshot: Snapshot, replies: Replies) -> DataFrame:
     """Entries meet by their own key, so a large database spreads over all tasks. Code travels as a digest."""
     fields = sorted(COMPARED_FIELDS[relation])
     reads = replies.reads.where((F.col("view_name") == relation) & (F.col("status") == OK))
-    key = [*OBJECT_KEY, (F.col("column_id") if relation == "db_columns" else F.lit(0).cast("bigint")).alias("column_id")]
+    key = COLUMN_KEY if relation == "db_columns" else [*OBJECT_KEY, F.lit(0).cast("bigint").alias("column_id")]
     state = F.struct(*(F.unhex(F.sha2(name, 256)).alias(name) if name == "definition" else name for name in fields))
 
     def differs(name: str) -> Column:

@@ -70,7 +70,8 @@ def job_table_lineage(snapshot: Snapshot) -> DataFrame:
 
 def _state(target: Column, table_name: Column, is_written: Column) -> Column:
     """A node of the graph of uses. Only tables have a name in it."""
-    return F.struct(target.alias("object"), table_name.cast("string").alias("table_name"), is_written.alias("is_written"))
+    name = table_name.cast("string").alias("table_name")
+    return F.struct(target.alias("object"), name, is_written.alias("is_written"))
 
 
 def _node(is_beneath_written_view: Column) -> Column:
@@ -157,9 +158,10 @@ def _resolved(names: DataFrame, snapshot: Snapshot) -> DataFrame:
         .select(*OBJECT_KEY, folded("schema_name"), folded("name"), "name", "type")
         .toDF(*TARGET, "schema", "entity", "stored_name", "type")
     )
+    own_database = F.when(is_at_home, F.col("user.database_id"))
     return (
         locate(references, snapshot.instances, snapshot.databases.withColumnRenamed("name", "database_name"))
-        .withColumn("target_database_id", F.coalesce("target_database_id", F.when(is_at_home, F.col("user.database_id"))))
+        .withColumn("target_database_id", F.coalesce("target_database_id", own_database))
         .join(objects, [*TARGET_DATABASE, "schema", "entity"])
         .where(F.when(F.col("is_call"), ~is_one_of("type", [TABLE, VIEW])).otherwise(~is_one_of("type", [PROCEDURE])))
         .select(

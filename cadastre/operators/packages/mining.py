@@ -62,22 +62,6 @@ def findings(packages: DataFrame, entries: Column) -> DataFrame:
     return packages.select(*ARTIFACT_KEY, F.inline(entries))
 
 
-def package_nodes(packages: DataFrame) -> DataFrame:
-    """One row per element. A package that does not parse keeps one row, with ``node_id`` -1."""
-    return packages.select(*ARTIFACT_KEY, F.inline_outer("elements")).select(
-        *ARTIFACT_KEY,
-        F.coalesce("node_id", F.lit(-1)).alias("node_id"),
-        "parent_id",
-        "last_descendant_id",
-        "local_name",
-        "ns_uri",
-        "object_name",
-        "owner_name",
-        "dataflow_name",
-        F.col("node_id").isNotNull().alias("parsed"),
-    )
-
-
 @cache
 def connections() -> Column:
     """The connection managers, with the settings found below their first ``ObjectData`` child.

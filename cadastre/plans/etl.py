@@ -19,9 +19,10 @@ from cadastre.functions.redaction import redacted
 from cadastre.operators.etl import disks, inventory, jobs
 from cadastre.operators.etl.executions import execution_history
 from cadastre.operators.packages.documents import COPY, exported_files
+from cadastre.operators.skew import join_few
 from cadastre.sinks.delivery import Delivery
 from cadastre.sinks.reports import write_scripts
-from cadastre.sinks.scratch import materialize
+from cadastre.sinks.scratch import materialize_counting
 from cadastre.sources import archives
 from cadastre.sources.artifacts import (
     CATALOG,
@@ -35,6 +36,7 @@ from cadastre.sources.artifacts import (
 )
 from cadastre.sources.schemas import ARTIFACT_KEY, PROJECT_KEY
 from cadastre.sources.snapshot import Snapshot, empty_table
+from cadastre.sources.streamed_files import member_chunks
 
 # The kind of a configuration file from the standard places, next to those of copies and documents.
 CONFIG = "config"
@@ -97,12 +99,18 @@ def export_settings(snapshot: Snapshot, delivery: Delivery) -> None:
 def export_catalog_projects(snapshot: Snapshot, delivery: Delivery) -> Export:
     """Export the members of every readable project archive, and the package list of the others.
 
-    The listing has one row per project. The archive decides its numbers, not the catalog's list. A
-    member too large for Spark to hold is named among the problems, and its siblings are exported.
+    The listing has one row per project. The archive decides its numbers, not the catalog's list. The copy
+    of a member too large for one value has no text, which is written in chunks instead. It gets no documents.
     """
-    unpacked = materialize(archives.unpack(snapshot.projects))
-    members = catalog_files(unpacked).where(F.col("has_text") | F.col("content").isNull())
-    files = _deliver_files(delivery, "catalog_files", exported_files(with_text(members)))
+    is_oversized = F.isnull("status") & F.isnull("content")
+    unpacked, oversized = materialize_counting(archives.unpack(snapshot.projects), is_oversized)
+    files = exported_files(with_text(catalog_files(unpacked).where("has_text")))
+    if oversized:
+        holders = join_few(snapshot.projects, unpacked.where(is_oversized), PROJECT_KEY, "left_semi")
+        chunked = export_member_chunks(holders, delivery, archives.MAX_VALUE_BYTES).where("chunk_no = 0")
+        copies = chunked.drop("chunk_no", "text").withColumns({"kind": F.lit(COPY), "file_name": file_name("path")})
+        files = files.unionByName(copies, allowMissingColumns=True)
+    files = _deliver_files(delivery, "catalog_files", files)
     contents = (
         _copies(files)
         .groupBy("instance_id", parent_folder("path").alias("path"))
@@ -129,6 +137,13 @@ def export_catalog_projects(snapshot: Snapshot, delivery: Delivery) -> Export:
     return Export(files, projects)
 
 
+def export_member_chunks(projects: DataFrame, delivery: Delivery, above_bytes: int = 0) -> DataFrame:
+    """Write and return the redacted text of the deployed members above a size, as numbered chunks."""
+    chunks = member_chunks(projects, above_bytes).withColumn("text", redacted("text"))
+    # They leave their tasks in order, and are too many bytes to shuffle.
+    return delivery.spark.read.schema(chunks.schema).parquet(delivery.publish("catalog_chunks", chunks.write.parquet))
+
+
 def export_legacy_packages(snapshot: Snapshot, delivery: Delivery) -> Export:
     """Export the legacy store. The listing is its inventory with each package's redacted ``xml``."""
     stored = stored_files(snapshot.package_files, LEGACY)
@@ -234,6 +249,9 @@ def _copies(files: DataFrame) -> DataFrame:
 
 def _problems(files: DataFrame) -> DataFrame:
     is_malformed = (F.col("kind") == COPY) & ~F.col("parsed")
-    problem = F.when(is_malformed, "malformed package").otherwise(F.concat("kind", F.lit(" file")))
-    troubled = files.where(is_malformed | F.col("kind").isin(UNREADABLE, EMPTY))
-    return troubled.select(*ARTIFACT_KEY, problem.alias("problem"))
+    problem = (
+        F.when(is_malformed, "malformed package")
+        .when(F.col("parsed") & F.isnull("text_bytes"), "package too large to mine")
+        .when(F.col("kind").isin(UNREADABLE, EMPTY), F.concat("kind", F.lit(" file")))
+    )
+    return files.select(*ARTIFACT_KEY, problem.alias("problem")).where(F.isnotnull("problem"))

@@ -220,7 +220,7 @@ REPORTS = (
 )
 LOGGED_REPORTS = (VERSION, *REPORTS)
 
-# The reports of a wave run side by side. The small ones come first, so that a stopped run has the outline of the estate.
+# The reports of a wave run side by side. The small ones come first, so a stopped run has the estate's outline.
 WAVES = ((Level.INSTANCE, Level.DATABASE), (Level.SCHEMA,))
 
 

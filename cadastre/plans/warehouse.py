@@ -31,7 +31,8 @@ def _summary(rows: DataFrame) -> list[Column]:
     """Aggregates that tell sets of rows apart, whatever their order and partitioning."""
     # The hash skips nulls, so their places are hashed too.
     row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
-    return [F.count("*").alias("rows"), F.bit_xor(row_hash).alias("xor"), F.sum(F.shiftright(row_hash, 40)).alias("sum")]
+    figures = {"rows": F.count("*"), "xor": F.bit_xor(row_hash), "sum": F.sum(F.shiftright(row_hash, 40))}
+    return [figure.alias(name) for name, figure in figures.items()]
 
 
 def _fingerprint(summary: Iterable[int | None], occasion: str = "") -> str:

@@ -4,17 +4,21 @@ With ``browsable``, a job also writes CSV trees and loose files. With ``denial_l
 which some collectors log a missing permission count as failures. A metadata job keeps its log in
 the ``runs/<number>`` of the attempt that began its run. That folder serves, even while the job runs, as the ``source``
 of the queries and streams on logs, or as a restart's ``log_source``.
+
+The *answers of instances* are those recorded in ``catalog_replies``. Given an ``odbc_file`` of connection attributes,
+the instances of the snapshot are asked live instead.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadastre.operators import runs
-from cadastre.operators.catalog.changes import NEEDED_VIEWS
+from cadastre.operators.catalog.changes import COMPARED_FIELDS
 from cadastre.operators.catalog.database_reports import object_profiles
 from cadastre.operators.catalog.scope import IN_SCHEMA, MODULES, Catalog, Scope, split_list
 from cadastre.operators.secrets import redact_columns
@@ -26,9 +30,11 @@ from cadastre.queries.common import delivering, output_folder
 from cadastre.sinks import reports
 from cadastre.sinks.delivery import Delivery
 from cadastre.sinks.steps import StepsFailed
+from cadastre.sources.live import odbc_from, read_live
 from cadastre.sources.logs import with_denials_as_failures
 from cadastre.sources.replies import Replies
 from cadastre.sources.snapshot import Snapshot
+from cadastre.sources.system_views import DISCOVERY_VIEWS, VIEWS
 
 METADATA_JOB = "collect_metadata"
 
@@ -126,6 +132,12 @@ def export_catalog_projects(
         return etl.export_catalog_projects(delivery.open_snapshot(source), delivery).listing
 
 
+def export_project_chunks(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Export the deployed members, whatever their size, as redacted chunks of text."""
+    with delivering(spark, "export_project_chunks", source, output) as delivery:
+        return etl.export_member_chunks(delivery.open_snapshot(source).projects, delivery)
+
+
 def export_legacy_packages(
     spark: SparkSession, source: str, output: str | None = None, browsable: bool = False
 ) -> DataFrame:
@@ -168,10 +180,11 @@ def land_catalog(spark: SparkSession, source: str, output: str | None = None) ->
     return landing.counts
 
 
-def land_live_catalog(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def land_live_catalog(
+    spark: SparkSession, source: str, output: str | None = None, odbc_file: str | None = None
+) -> DataFrame:
     """Land the answers of instances as a typed table per view, log what failed, and tell how each read went."""
-    replies = Replies.of(Snapshot.open(spark, source).table("catalog_replies"))
-    return LandedViews(spark, output_folder(spark, output)).land(replies)
+    return LandedViews(spark, output_folder(spark, output)).land(_replies(Snapshot.open(spark, source), odbc_file))
 
 
 def land_catalog_replies(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -183,13 +196,12 @@ def land_catalog_replies(spark: SparkSession, source: str, output: str | None =
 
 
 def catalog_changes(
-    spark: SparkSession, source: str, output: str | None = None, replies_source: str | None = None
+    spark: SparkSession, source: str, output: str | None = None, odbc_file: str | None = None
 ) -> DataFrame:
     """Log the objects, code and columns in which the answers of instances differ from the snapshot."""
-    with delivering(spark, "catalog_changes", source, output, replies_source=replies_source) as delivery:
+    with delivering(spark, "catalog_changes", source, output, odbc_file=odbc_file) as delivery:
         snapshot = delivery.open_snapshot(source)
-        packets = (Snapshot.open(spark, replies_source) if replies_source else snapshot).table("catalog_replies")
-        return log_changes(snapshot, Replies.of(packets.where(F.col("view_name").isin(*NEEDED_VIEWS))), delivery)
+        return log_changes(snapshot, _replies(snapshot, odbc_file, COMPARED_FIELDS), delivery)
 
 
 def bucket_snapshot(spark: SparkSession, source: str, output: str | None = None, buckets: int = 0) -> DataFrame:
@@ -247,6 +259,12 @@ def output_summary(spark: SparkSession, source: str) -> DataFrame:
     return runs.output_summary(Snapshot.open(spark, source).run_log)
 
 
+def _replies(snapshot: Snapshot, odbc_file: str | None, views: Collection[str] = VIEWS) -> Replies:
+    if odbc_file:
+        return read_live(snapshot.instances, odbc_from(odbc_file), views=views)
+    return Replies.of(snapshot.table("catalog_replies").where(F.col("view_name").isin(*DISCOVERY_VIEWS, *views)))
+
+
 def _log(spark: SparkSession, source: str, denial_lines: bool) -> DataFrame:
     log = Snapshot.open(spark, source).run_log
     return with_denials_as_failures(log) if denial_lines else log

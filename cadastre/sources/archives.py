@@ -9,9 +9,9 @@ from __future__ import annotations
 import io
 import re
 import sys
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
-from typing import NamedTuple
+from typing import BinaryIO, NamedTuple
 from zipfile import ZipFile, ZipInfo
 
 import pyarrow as pa
@@ -32,7 +32,8 @@ EXPORTED, MISSING, UNREADABLE = "exported", "missing", "unreadable"
 # The members that are deployed: packages and parameter files at the top level of the archive.
 DEPLOYED_MEMBER = re.compile(r"[^/\\]*\.(dtsx|params) *", re.IGNORECASE)
 
-# Spark cannot hold a larger value. A deployed member beyond it is listed without its content.
+# Spark cannot hold a larger value. A deployed member beyond it is listed without its content, and read in chunks
+# by :mod:`cadastre.sources.streamed_files`.
 MAX_VALUE_BYTES = 2**31 - 2**16
 
 BATCH_BYTES = 16 * 2**20
@@ -71,11 +72,21 @@ def unpack(projects: DataFrame) -> DataFrame:
     return archives.mapInArrow(partial(_unpack_archives, to_arrow_schema(schema)), schema)
 
 
+def deployed_members(archive: bytes | None) -> Iterable[tuple[str, int, Callable[[], BinaryIO]]]:
+    """The name and size of each deployed member of a readable archive, and a way to open it as a stream."""
+    return _inflate(archive, keep_bytes=BATCH_BYTES).streams
+
+
 class _Inflated(NamedTuple):
-    """An archive's ``state`` and its deployed ``members``, as names with contents."""
+    """An archive's ``state`` and its deployed members as ``streams``."""
 
     state: dict[str, str | int]
-    members: Iterable[tuple[str, bytes | None]] = ()
+    streams: Iterable[tuple[str, int, Callable[[], BinaryIO]]] = ()
+
+    @property
+    def members(self) -> Iterator[tuple[str, bytes | None]]:
+        """Their names with their contents."""
+        return ((name, opener().read() if size <= MAX_VALUE_BYTES else None) for name, size, opener in self.streams)
 
 
 def _inflate(archive: bytes | None, keep_bytes: int) -> _Inflated:
@@ -102,14 +113,13 @@ def _inflate(archive: bytes | None, keep_bytes: int) -> _Inflated:
         # Damage surfaces as any of a dozen exception types, depending on where it lies.
         return _Inflated(dict(zip(STATE, (UNREADABLE, 0, 0))))
 
-    def content(member: ZipInfo) -> bytes | None:
-        if member.file_size > MAX_VALUE_BYTES:
-            return None
-        return kept[member.filename] if member.filename in kept else opened.read(member)
+    def open_member(member: ZipInfo) -> BinaryIO:
+        return io.BytesIO(kept[member.filename]) if member.filename in kept else opened.open(member)
 
     files = [member for member in opened.infolist() if not member.is_dir()]
     state = dict(zip(STATE, (EXPORTED, len(files), sum(member.file_size for member in files))))
-    return _Inflated(state, ((one.filename, content(one)) for one in files if DEPLOYED_MEMBER.fullmatch(one.filename)))
+    deployed = (member for member in files if DEPLOYED_MEMBER.fullmatch(member.filename))
+    return _Inflated(state, [(one.filename, one.file_size, partial(open_member, one)) for one in deployed])
 
 
 def _unpack_archives(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,9 +127,9 @@ def _unpack_archives(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> It
     for batch in batches:
         rows, held = [], 0
         for project in batch.to_pylist():
-            state, members = _inflate(project.pop("archive"), keep_bytes=BATCH_BYTES)
-            rows.append(project | state)
-            for name, content in members:
+            inflated = _inflate(project.pop("archive"), keep_bytes=BATCH_BYTES)
+            rows.append(project | inflated.state)
+            for name, content in inflated.members:
                 rows.append(project | {"path": project["path"] + SEPARATOR + name, "content": content})
                 held += len(content or b"")
                 if held >= BATCH_BYTES:

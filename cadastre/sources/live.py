@@ -5,8 +5,9 @@ The answers have the form of recorded ones, so :mod:`cadastre.sources.replies` j
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from itertools import islice
+from pathlib import Path
 from typing import Any
 
 from pyspark.sql import DataFrame, Row
@@ -49,8 +50,17 @@ def odbc(attributes: str) -> Connect:
     return connect
 
 
+def odbc_from(file: str) -> Connect:
+    """Like :func:`odbc`, with the attributes in a local file, so that no credential is part of a command line."""
+    return odbc(Path(file).read_text(encoding="utf-8").strip())
+
+
 def read_live(
-    servers: DataFrame, connect: Connect, databases: Sequence[str] = (), limit_seconds: int = READ_LIMIT_SECONDS
+    servers: DataFrame,
+    connect: Connect,
+    databases: Sequence[str] = (),
+    limit_seconds: int = READ_LIMIT_SECONDS,
+    views: Collection[str] = VIEWS,
 ) -> Replies:
     """Read the instances now, once, and keep their answers in scratch space.
 
@@ -61,6 +71,7 @@ def read_live(
     Args:
         servers: the ``instance_id`` to give each instance, and the ``server_name`` to connect to.
         databases: the databases to look into, in place of all online user databases.
+        views: the names of the views to read, besides those of databases and schemas.
     """
     spark, addresses = servers.sparkSession, servers.select("instance_id", "server_name")
     folder = scratch.new_folder(spark, "packets")
@@ -73,30 +84,29 @@ def read_live(
             scan(spark, wave, connect, limit_seconds).write.mode("append").parquet(folder)
         return spark.read.schema(PACKET).parquet(folder)
 
-    def judged(packets: DataFrame, *views: str) -> Replies:
-        return Replies.of(packets.where(F.col("view_name").isin(*views)), databases, limit_seconds)
+    def judged(packets: DataFrame, *names: str) -> Replies:
+        return Replies.of(packets.where(F.col("view_name").isin(*names)), databases, limit_seconds)
+
+    def wanted(level: str) -> list[View]:
+        return [view for name, view in VIEWS.items() if view.level == level and name in (DATABASE_LIST, *views)]
 
     whole_instance = {"database_id": F.lit(INSTANCE_DATABASE_ID)}
     instances = addresses.withColumns({**whole_instance, "database_name": F.lit(INSTANCE_DATABASE)})
-    listed = judged(ask(_requests(instances, _views(INSTANCE))), DATABASE_LIST)
+    listed = judged(ask(_requests(instances, wanted(INSTANCE))), DATABASE_LIST)
 
     etl_catalogs = collected_databases(listed.rows(DATABASE_LIST), [CATALOG_DATABASE]).withColumns(whole_instance)
-    ask(_requests(etl_catalogs.join(addresses, "instance_id"), _views(ETL_CATALOG)))
+    ask(_requests(etl_catalogs.join(addresses, "instance_id"), wanted(ETL_CATALOG)))
     packets = ask(_openings(listed.databases.join(addresses, "instance_id")))
 
     objects = F.max(F.get_json_object(F.get("rows", 0), f"$.{SIZING}").try_cast("bigint"))
     sizes = packets.where(F.col("view_name") == SIZING).groupBy(*DATABASE_KEY)
     sizes = sizes.agg(F.ceil(objects / OBJECTS_PER_SLICE).alias("slices"))
     opened = judged(packets, DATABASE_LIST, SCHEMA_LIST).databases.where("have_schemas")
-    contents = [view for view in _views(DATABASE) if view.name != SCHEMA_LIST]
+    contents = [view for view in wanted(DATABASE) if view.name != SCHEMA_LIST]
     packets = ask(_requests(opened.join(addresses, "instance_id").join(sizes, DATABASE_KEY, "left"), contents))
     return judged(packets, *VIEWS)
 
 
-def _views(level: str) -> list[View]:
-    return [view for view in VIEWS.values() if view.level == level]
-
-
 def _streamed(places: DataFrame) -> Iterator[Row]:
     """The places, one partition at a time and with the databases of an instance scattered."""
     return places.repartition(*DATABASE_KEY).toLocalIterator()

@@ -18,7 +18,7 @@ from cadastre.sources.schemas import DATABASE_KEY, INSTANCE_KEY, TABLES
 INSTANCE, DATABASE, ETL_CATALOG = "instance", "database", "etl_catalog"
 
 # The views from which a collection learns where to look.
-DATABASE_LIST, SCHEMA_LIST = "sql_databases", "schemas"
+DISCOVERY_VIEWS = DATABASE_LIST, SCHEMA_LIST = "sql_databases", "schemas"
 
 
 @dataclass(frozen=True)

@@ -1,14 +1,27 @@
 """Project archives with very large members, and how often archives are unpacked."""
 
 import io
+import tracemalloc
 import zipfile
+from collections import defaultdict
+from itertools import chain, repeat
 from unittest.mock import patch
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+from cadastre.functions.xml_documents import closed_elements
 from cadastre.queries import collection
 from cadastre.sinks.reports import read_table
 from cadastre.sources import archives
+from cadastre.sources.streamed_files import cut_between_secrets, decoded_blocks
+from tests.brute_force.estate import Expected
+from tests.brute_force.packages import decode, redact
 from tests.samples import PACKAGE, project
-from tests.support import assert_rows, write_snapshot, zipped
+from tests.support import assert_rows, tuples, write_snapshot, zipped
+
+# Pieces of made-up credentials.
+FRAGMENTS = ["password", "Pwd=", 'pwd="', "token=", "api_key", *'=" \n;x', "some text"]
 
 
 def test_a_member_beyond_two_gibibytes_costs_no_sibling(spark, tmp_path):
@@ -22,9 +35,11 @@ def test_a_member_beyond_two_gibibytes_costs_no_sibling(spark, tmp_path):
 
     with patch("cadastre.operators.etl.inventory.with_archive_status") as second_pass:
         listing = collection.export_catalog_projects(spark, source, str(tmp_path / "output"))
-    assert_rows(listing, [("exported", 2, 1)], "status", "members", "parsed_packages")
+    assert_rows(listing, [("exported", 2, 2, 1)], "status", "members", "packages", "parsed_packages")
     problems = read_table(spark, str(tmp_path / "output/catalog_problems"))
-    assert_rows(problems, [("Ops\\P1\\Huge.dtsx", "unreadable file")], "path", "problem")
+    assert_rows(problems, [("Ops\\P1\\Huge.dtsx", "malformed package")], "path", "problem")
+    chunks = read_table(spark, str(tmp_path / "output/catalog_chunks"))
+    assert_rows(chunks.selectExpr("sum(octet_length(text))", "max(chunk_no) + 1 = count(*)"), [(2**31, True)])
     second_pass.assert_not_called()
 
 
@@ -34,3 +49,45 @@ def test_each_member_is_inflated_once_as_long_as_it_can_be_kept():
         with patch.object(zipfile.ZipFile, "open", autospec=True, side_effect=zipfile.ZipFile.open) as opening:
             members = dict(archives._inflate(archive, keep_bytes).members)
         assert (members, opening.call_count) == ({"A.dtsx": b"a" * 8, "B.params": b"b" * 8}, inflations)
+
+
+def test_an_oversized_package_is_delivered_redacted_and_named_as_not_mined(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(archives, "MAX_VALUE_BYTES", 10_000)
+    large = f"<all>{PACKAGE * 200}</all>"
+    source = write_snapshot(tmp_path / "source", etl_projects=[project(1, zipped({"L.dtsx": large.encode("utf-16")}))])
+
+    listing = collection.export_catalog_projects(spark, source, str(tmp_path / "output"), browsable=True)
+    assert_rows(listing, [(1, 1)], "packages", "parsed_packages")
+    problems = read_table(spark, str(tmp_path / "output/catalog_problems"))
+    assert_rows(problems, [("package too large to mine",)], "problem")
+    chunks = sorted(tuples(read_table(spark, str(tmp_path / "output/catalog_chunks")), "chunk_no", "text"))
+    assert len(chunks) > 10 and "".join(text for _, text in chunks) == redact(large)
+
+
+@settings(max_examples=2000, deadline=None, derandomize=True)
+@given(st.lists(st.sampled_from(FRAGMENTS), min_size=15, max_size=40), st.integers(1, 20))
+def test_redacting_chunks_is_redacting_the_whole(fragments, step):
+    text = "".join(fragments)
+    chunks = cut_between_secrets(text[start : start + step] for start in range(0, len(text), step))
+    assert "".join(map(redact, chunks)) == redact(text)
+
+
+@given(st.sampled_from([b"", b"\xef\xbb\xbf", b"\xff\xfe", b"\xfe\xff"]), st.binary(), st.integers(1, 5))
+def test_decoding_blocks_is_decoding_the_whole(mark, content, step):
+    assert "".join(decoded_blocks(lambda: io.BytesIO(mark + content), step)) == decode(mark + content)
+
+
+def test_elements_leave_the_parser_without_piling_up():
+    tracemalloc.start()
+    try:
+        count = sum(1 for _ in closed_elements(chain(["<a>"], repeat('<b ObjectName="x"/>' * 500, 400), ["</a>"])))
+        assert (count, tracemalloc.get_traced_memory()[1] < 2**20) == (200_001, True)
+    finally:
+        tracemalloc.stop()
+
+
+def test_the_chunks_of_all_members_give_their_redacted_texts(spark, estate):
+    texts = defaultdict(str)
+    for *key, _, _, _, text in sorted(tuples(collection.export_project_chunks(spark, estate))):
+        texts[tuple(key)] += text
+    assert texts == {file.key: redact(file.text) for file in Expected(estate).artifacts if file.key[1] == "catalog"}

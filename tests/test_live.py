@@ -9,6 +9,7 @@ from pyspark import TaskContext, cloudpickle
 
 from cadastre import cli
 from cadastre.plans.readings import LandedViews
+from cadastre.queries import collection
 from cadastre.sinks.reports import read_table
 from cadastre.sources.catalog_source import FETCH_ROWS
 from cadastre.sources.live import OBJECTS_PER_SLICE, SIZING, SIZING_STATEMENT, odbc, read_live
@@ -165,8 +166,17 @@ def test_the_command_line_lands_a_reading_and_logs_its_changes(spark, replies, t
     assert_rows(changes.where("change != 'added'"), [("Gone", "dropped")], "name", "change")
 
 
+def test_changes_are_found_by_asking_the_instances_of_a_snapshot(spark, connect, tmp_path, monkeypatch):
+    monkeypatch.setattr(collection, "odbc_from", lambda file: connect)
+    stored = [samples.db_object(number, f"T{abs(number)}", "U") for number in (-1, 1)]
+    source = write_snapshot(tmp_path, sql_instances=[samples.instance(1)], db_objects=stored)
+
+    changes = collection.catalog_changes(spark, source, odbc_file="odbc.txt").where("change != 'added'")
+    assert_rows(changes, [("T-1", "altered", "name")], "name", "change", "changed_fields")
+
+
 def test_the_command_line_saves_live_instances_and_mounted_files(spark, connect, tmp_path, monkeypatch):
-    monkeypatch.setattr(cli, "odbc", lambda attributes: connect)
+    monkeypatch.setattr("cadastre.sources.live.odbc", lambda attributes: connect)
     (tmp_path / "disk").mkdir()
     inputs = {"servers.csv": "instance_id,server_name\n7,old\n", "odbc.txt": "", "disk/a.dtsx": "<a/>"}
     for name, text in inputs.items():

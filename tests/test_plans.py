@@ -59,7 +59,7 @@ def test_the_history_is_cut_before_each_shuffle(spark, small_estate):
 
 @pytest.mark.parametrize(
     "query",
-    [packages.package_nodes, packages.package_connections, packages.package_scripts, packages.package_cdata_sql],
+    [packages.package_dataflows, packages.package_connections, packages.package_scripts, packages.package_cdata_sql],
 )
 def test_packages_are_unpacked_decoded_and_parsed_once(spark, small_estate, query):
     text = plan(spark, query, small_estate)
@@ -69,6 +69,11 @@ def test_packages_are_unpacked_decoded_and_parsed_once(spark, small_estate, quer
     assert (above, below) in [(2, 0), (0, 6)]
 
 
+def test_nodes_stream_out_of_one_step_that_returns_no_list(spark, small_estate):
+    text = plan(spark, packages.package_nodes, small_estate)
+    assert [text.count(step) for step in ("MapInArrow", "ArrowEvalPython", "Generate")] == [1, 0, 0]
+
+
 def test_only_repeated_files_are_shuffled(spark, small_estate):
     lines = plan(spark, packages.package_nodes, small_estate).splitlines()
     (shuffled,) = (number for number, line in enumerate(lines) if "partial_first(content" in line)
