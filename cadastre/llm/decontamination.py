@@ -15,6 +15,7 @@ from cadastre.functions.evaluation import let
 from cadastre.llm.documents import DOC, annotate, without
 from cadastre.llm.expressions import covered, elements, merged, or_no_spans, positions, span
 from cadastre.llm.positional_index import PositionalIndex, word_count, words
+from cadastre.operators.skew import attach
 from cadastre.sinks.scratch import materialize
 
 WINDOW_WORDS = 10
@@ -43,13 +44,7 @@ def contamination(
     Args:
         slop: how many foreign words an occurrence may have among those of its window.
     """
-    windows = materialize(benchmark_windows(benchmark, window_words))
-    matches = index.search(windows, slop).withColumn("span", span(F.col("start"), F.col("end")))
-    findings = materialize(
-        matches.join(windows, "phrase")
-        .groupBy(DOC)
-        .agg(merged(F.collect_set("span")).alias("hits"), F.sort_array(F.collect_set("item_id")).alias("item_ids"))
-    )
+    findings = _findings(index, benchmark_windows(benchmark, window_words), slop)
     hits, item_ids = or_no_spans("hits"), F.coalesce("item_ids", F.array())
     return annotate(
         index.docs,
@@ -64,3 +59,31 @@ def drop_contaminated(
     """The rows of the indexed corpus, unchanged, in which no window of the benchmark occurs."""
     matches = index.search(benchmark_windows(benchmark, window_words), slop)
     return without(index.docs, materialize(matches.select(DOC).distinct()))
+
+
+def _findings(index: PositionalIndex, windows: DataFrame, slop: int) -> DataFrame:
+    """Each ``doc`` in which a window occurs, with its ``hits`` and ``item_ids``.
+
+    Items that share a template share its windows, so occurrences are never paired with items. A window stands for
+    its set of items by a digest, and each combination of such sets that any document has is expanded once.
+    """
+
+    def digest(values: str) -> Column:
+        return F.unhex(F.md5(F.to_json(values)))
+
+    item_ids = F.sort_array(F.collect_set("item_id")).alias("item_ids")
+    phrases = materialize(windows.groupBy("phrase").agg(item_ids).withColumn("item_set", digest("item_ids")))
+    hit = materialize(
+        index.search(phrases, slop)
+        .join(phrases.select("phrase", "item_set"), "phrase")
+        .groupBy(DOC)
+        .agg(
+            merged(F.collect_set(span(F.col("start"), F.col("end")))).alias("hits"),
+            F.sort_array(F.collect_set("item_set")).alias("item_sets"),
+        )
+        .withColumn("combination", digest("item_sets"))
+    )
+    parts = hit.select("combination", F.explode("item_sets").alias("item_set")).distinct()
+    members = attach(parts, phrases.select("item_set", "item_ids").distinct(), ["item_set"])
+    unions = members.select("combination", F.explode("item_ids").alias("item_id")).groupBy("combination").agg(item_ids)
+    return materialize(attach(hit, unions, ["combination"], "left").select(DOC, "hits", "item_ids"))

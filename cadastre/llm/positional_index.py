@@ -1,8 +1,9 @@
 """A positional inverted index with exact phrase and proximity search, in Spark expressions only.
 
 The index is sharded by document, as those of search engines are: each task sorts the postings of
-its own documents by term. So building shuffles nothing, and the list of a very common term is
-spread over all shards.
+its own documents by term. So no posting is shuffled, and the list of a very common term is
+spread over all shards. The lengths of the lists are stored too, so that a search knows its rarest
+terms beforehand and passes over the postings once.
 
 A word is a run of ASCII letters, digits and any characters beyond ASCII, with A to Z in lower case.
 A null text has no words. Positions count words from 0.
@@ -28,6 +29,11 @@ WORD = r"[\p{Alnum}\x{80}-\x{10FFFF}]+"
 # to narrow the search, and are checked in the few documents that remain.
 RAREST_TERMS = 3
 
+# Up to this many terms are handed to the scan, which then skips the pages of all others.
+PUSHED_TERMS = 1000
+
+POSTINGS, LENGTHS = "postings", "lengths"
+
 
 def words(text: Column | str) -> Column:
     return F.regexp_extract_all(ascii_lower(F.coalesce(text, F.lit(""))), F.lit(WORD), 0)
@@ -42,11 +48,12 @@ class PositionalIndex:
     """The indexed ``docs``, and their ``postings``: one ``term``, ``doc_id`` and ``position`` per word.
 
     A term is the hash of a word. Colliding hashes, like ids that several texts share, can only add
-    candidates, which the final check removes.
+    candidates, which the final check removes. ``lengths`` has each ``term`` with its number of ``postings``.
     """
 
     docs: DataFrame
     postings: DataFrame
+    lengths: DataFrame
 
     @classmethod
     def build(cls, docs: DataFrame, path: str | None = None) -> PositionalIndex:
@@ -58,13 +65,15 @@ class PositionalIndex:
             .sortWithinPartitions("term")
         )
         with filesystem.publishing(docs.sparkSession, path) as pending:
-            postings.write.parquet(pending, compression="zstd")
+            postings.write.parquet(filesystem.join(pending, POSTINGS), compression="zstd")
+            lists = docs.sparkSession.read.parquet(filesystem.join(pending, POSTINGS)).groupBy("term")
+            lists.agg(F.count("*").alias("postings")).write.parquet(filesystem.join(pending, LENGTHS))
         return cls.open(docs, path)
 
     @classmethod
     def open(cls, docs: DataFrame, path: str) -> PositionalIndex:
         """The index that was built from these documents earlier."""
-        return cls(docs, docs.sparkSession.read.parquet(path))
+        return cls(docs, *(docs.sparkSession.read.parquet(filesystem.join(path, one)) for one in (POSTINGS, LENGTHS)))
 
     def search(self, phrases: DataFrame, slop: int = 0) -> DataFrame:
         """Each occurrence of each ``phrase``, an array of words, once: ``doc``, ``phrase``, ``start``, ``end``.
@@ -93,6 +102,7 @@ class PositionalIndex:
     def _intersect(self, phrases: DataFrame, slop: int) -> DataFrame:
         """The ``owner`` and ``start`` of all places where the rarest terms of a ``phrase_no`` line up."""
         plans, count = materialize_counting(self._rarest_terms(phrases))
+        fetched = self._fetched(plans.select(F.explode("rarest.term").alias("term")), count * RAREST_TERMS)
         shift = F.explode(F.sequence(F.lit(0), F.lit(slop)))
 
         def probe(rank: int) -> Column:
@@ -101,7 +111,7 @@ class PositionalIndex:
 
         def posting_lists(rank: int) -> DataFrame:
             terms = plans.select(probe(rank)["term"].alias("term"))
-            return self._postings_of(terms).select("term", _owner(), "position")
+            return sifted(fetched, terms, ["term"]).where(MAY_MATCH).select("term", _owner(), "position")
 
         places = (
             posting_lists(0)
@@ -120,7 +130,7 @@ class PositionalIndex:
         """Each ``phrase_no`` whose words all occur in the corpus, with its ``rarest`` terms and their offsets."""
         terms = phrases.select("phrase_no", F.posexplode("phrase").alias("offset", "word"))
         terms = terms.withColumn("term", F.xxhash64("word"))
-        lengths = self._postings_of(terms).groupBy("term").agg(F.count("*").alias("postings"))
+        lengths = sifted(self.lengths, terms, ["term"]).where(MAY_MATCH)
         by_rarity = F.sort_array(F.collect_list(F.struct("postings", "offset", "term")))
         return (
             attach(terms, lengths, ["term"], "left")
@@ -129,9 +139,11 @@ class PositionalIndex:
             .where(F.col("rarest")[0]["postings"].isNotNull())
         )
 
-    def _postings_of(self, terms: DataFrame) -> DataFrame:
-        """All postings of the terms, and perhaps some others."""
-        return sifted(self.postings, terms, ["term"]).where(MAY_MATCH)
+    def _fetched(self, terms: DataFrame, at_most: int) -> DataFrame:
+        """All postings of the terms, and perhaps some others, by one scan."""
+        if at_most <= PUSHED_TERMS:
+            return materialize(self.postings.where(F.col("term").isin([term for (term,) in terms.collect()])))
+        return materialize(sifted(self.postings, terms, ["term"]).where(MAY_MATCH).drop(MAY_MATCH))
 
 
 def _owner() -> Column:

@@ -4,12 +4,13 @@ import random
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from cadastre.llm import queries, sql
 from cadastre.llm.decontamination import contamination, drop_contaminated
 from cadastre.llm.positional_index import PositionalIndex
 from tests.llm.corpora import ODD_ROWS, SHARED, assert_clashes_kept, corpus, prose, sql_rows, with_clashes
-from tests.support import assert_rows, tuples
+from tests.support import assert_rows, settings, tuples
 
 
 def words(text):
@@ -74,6 +75,51 @@ def test_odd_documents_and_items(spark):
     assert_rows(clean, [row for row in ODD_ROWS if row[1] not in hit], "doc_id", "text")
 
 
+@pytest.fixture
+def written(monkeypatch):
+    """Gathers the DataFrames that are written as Parquet."""
+    frames, parquet = [], DataFrameWriter.parquet
+
+    def watched(writer, *arguments, **options):
+        frames.append(writer._df)
+        parquet(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    return frames
+
+
+def plans(frames):
+    return [frame._jdf.queryExecution().executedPlan().toString() for frame in frames]
+
+
+@pytest.mark.parametrize(("count", "is_pushed"), [(2, True), (400, False)])
+def test_a_search_scans_the_postings_once(spark, tmp_path, written, count, is_pushed):
+    text = prose("searched", 500)
+    index = PositionalIndex.build(corpus(spark, [(1, " ".join(text))]), str(tmp_path / "index"))
+    asked = spark.createDataFrame([(text[start : start + 4],) for start in range(count)], "phrase array<string>")
+    written.clear()
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "10000"}):
+        found = index.search(asked)
+        (scan,) = (line for plan in plans([*written, found]) for line in plan.splitlines() if "index/postings" in line)
+
+    assert ("PushedFilters: [In(term" in scan) == is_pushed
+    assert_rows(found, [(start,) for start in range(count)], "start")
+
+
+def test_a_template_shared_by_many_items_is_not_paired_with_each(spark):
+    template, count = " ".join(prose("template", 200)), 1000
+    docs = corpus(spark, [(number, f"{template} d{number}") for number in range(count // 10)])
+    benchmark = items(spark, [(number, f"{template} i{number}") for number in range(count)])
+    history = spark._jsparkSession.sharedState().statusStore()
+    index, earlier = PositionalIndex.build(docs), history.executionsList().last().executionId()
+
+    assert_rows(contamination(index, benchmark).selectExpr("n_hit", "size(item_ids)"), [(200, count)] * (count // 10))
+    executions = range(earlier + 1, history.executionsList().last().executionId())
+    figures = " ".join(history.executionMetrics(number).values().mkString("|", "||", "|") for number in executions)
+    # The 19,100 occurrences and their 1,000 items would make 19 million rows.
+    assert 100_000 < max(int(rows.replace(",", "")) for rows in re.findall(r"\|([\d,]+)\|", figures)) < 1_000_000
+
+
 def test_empty_tables(spark):
     assert contamination(PositionalIndex.build(corpus(spark, [])), items(spark, [(1, "a")])).isEmpty()
     report = contamination(PositionalIndex.build(corpus(spark, [(1, "a")])), items(spark, []))
