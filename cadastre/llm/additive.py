@@ -69,7 +69,7 @@ def most_frequent(counts: DataFrame, limit: int = FREQUENT_UNITS) -> DataFrame:
 def sum_weights(
     docs: DataFrame, units: Units, frequent: DataFrame, weigh: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """Each ``doc`` with its ``n_units``, the ``n_weighed`` of them that have a weight, and their ``weight``.
+    """Each row's ``doc`` with its ``n_units``, the ``n_weighed`` of them that have a weight, and their ``weight``.
 
     Args:
         frequent: ``unit`` and ``weight`` of a choice made by :func:`most_frequent`.
@@ -90,14 +90,11 @@ def sum_weights(
         .groupBy("row_no")
         .agg(F.count("*").alias("n_rest"), F.sum("weight").alias("rest"))
     )
-    return (
-        partial.join(rest, "row_no", "left")
-        .groupBy(DOC)
-        .agg(
-            F.max("n_units").alias("n_units"),
-            F.max(F.col("n_weighed") + F.zeroifnull("n_rest")).alias("n_weighed"),
-            F.max(F.col("weight") + F.zeroifnull("rest")).alias("weight"),
-        )
+    return partial.join(rest, "row_no", "left").select(
+        DOC,
+        "n_units",
+        (F.col("n_weighed") + F.zeroifnull("n_rest")).alias("n_weighed"),
+        (F.col("weight") + F.zeroifnull("rest")).alias("weight"),
     )
 
 

@@ -75,7 +75,7 @@ class ContextTree:
             filesystem.write_text(spark, filesystem.join(pending, "depth"), str(self.depth))
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Each ``doc`` with its log10 probability ``score``, its ``n_bytes``, and the code length ``bits_per_byte``.
+        """Each row's ``doc``, its log10 probability ``score``, its ``n_bytes``, and the code length ``bits_per_byte``.
 
         The end of a text is coded too, and counts as a byte in the last. Other input columns are
         ignored; see :mod:`cadastre.llm.documents` for null ids and repeated rows.

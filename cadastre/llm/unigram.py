@@ -47,7 +47,7 @@ class UnigramModel:
         return cls(counts, *counts.agg(F.zeroifnull(F.sum("count")), F.count("*")).first())
 
     def score(self, docs: DataFrame, frequent_units: int = FREQUENT_UNITS) -> DataFrame:
-        """Each ``doc`` with its ``n_tokens``, the ``n_known`` seen in training, and its log10 probability ``score``.
+        """Each row's ``doc``, ``n_tokens``, the ``n_known`` seen in training, and its log10 probability ``score``.
 
         Every count is raised by ``SMOOTHING``, and all unseen tokens share one further entry. Without
         any training rows, each token so has probability 1.

@@ -65,7 +65,7 @@ def test_an_untrained_tree_spends_eight_bits_on_every_byte_of_odd_rows(spark):
     scores = model.score(corpus(spark, ODD_ROWS)).collect()
 
     assert Counter((row.doc.doc_id, row.n_bytes) for row in scores) == Counter(
-        (doc_id, len((text or "").encode())) for doc_id, text in set(ODD_ROWS)
+        (doc_id, len((text or "").encode())) for doc_id, text in ODD_ROWS
     )
     assert [row.bits_per_byte for row in scores] == pytest.approx([8] * len(scores))
     assert model.score(corpus(spark, [])).isEmpty()
@@ -84,7 +84,7 @@ def test_unigram_scores_of_odd_rows(spark, training):
 
     scores = UnigramModel.fit(corpus(spark, training)).score(corpus(spark, ODD_ROWS), frequent_units=50).collect()
     assert Counter((row.doc.doc_id, row.n_tokens, row.n_known, round(row.score, 4)) for row in scores) == Counter(
-        (doc_id, *expected(text)) for doc_id, text in set(ODD_ROWS)
+        (doc_id, *expected(text)) for doc_id, text in ODD_ROWS
     )
 
 
