@@ -163,7 +163,8 @@ class PostorderLog:
         nodes = reduce(DataFrame.union, self.floors[max(storey - 1, 0) : storey + 1])
         nodes = nodes.where(F.col("level").between(floor, floor + shape.builder_levels - 1))
         nodes = nodes.select("tree", _block(shape, rise).alias("block"), "position", "digest")
-        known = sifted(nodes, blocks, BLOCK).where(MAY_MATCH).select(*nodes.columns, F.lit(None).cast(PATH).alias("path"))
+        no_path = F.lit(None).cast(PATH).alias("path")
+        known = sifted(nodes, blocks, BLOCK).where(MAY_MATCH).select(*nodes.columns, no_path)
         if storey + 1 < len(self.floors):
             above = self._with_paths(blocks.withColumnRenamed("block", "index"), beyond, storey + 1)
             above = above.withColumnRenamed("index", "block")
@@ -171,7 +172,7 @@ class PostorderLog:
         elif beyond is not None:
             known = known.unionByName(blocks.drop("size").join(beyond, "tree"), allowMissingColumns=True)
 
-        schema = wanted.drop("block").withColumn("path", F.lit(None).cast(PATH)).schema
+        schema = wanted.drop("block").select("*", no_path).schema
         arrow_schema = to_arrow_schema(schema)
 
         def extract(asked: pa.Table, found: pa.Table) -> pa.Table:

@@ -1,8 +1,9 @@
 """From raw documents to token ids for training, in five stages.
 
 Every stage takes a session, the documents that the stage before it kept, and the folder of tables.
-All but the last return the columns that they were given. An empty table stays empty. What else
-becomes of odd rows is stated by the operators in :mod:`cadastre.llm`.
+All but the last return the columns that they were given, further ones of any name included; the last
+drops those. An empty table stays empty. What else becomes of odd rows is stated by the operators in
+:mod:`cadastre.llm`.
 """
 
 from __future__ import annotations
@@ -33,7 +34,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove repeated runs of lines and correct ``n_chars``. A document goes if that leaves it no word."""
+    """Remove repeated runs of lines and correct ``n_chars``. A document goes if that leaves it no word.
+
+    Null and empty texts stay as they are, and so do repeated rows, which are one document.
+    """
     rest = F.struct("*").withField("text", F.lit(None).cast("string")).alias("rest")
     shortened = remove_repeated_lines(docs.select("doc_id", "text", rest))
     is_changed = F.col("n_removed_lines") > 0
@@ -43,12 +47,18 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the smallest id, of each group of near duplicates by SimHash."""
+    """Keep one row, that with the smallest id, of each group of near duplicates by SimHash.
+
+    Texts without a word, null ones included, all have the fingerprint zero and so are one group.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that share ten consecutive words with a benchmark item, or all of a shorter one."""
+    """Drop the documents that share ten consecutive words with a benchmark item, or all of a shorter one.
+
+    Null and empty texts stay, and repeated rows stay or go together.
+    """
     return drop_contaminated(PositionalIndex.build(docs), read_table(spark, sf_dir, "benchmark"))
 
 
@@ -79,8 +89,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, handing each result on as Parquet in shared scratch space."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    """Apply all stages to ``documents``, handing each result on as Parquet in shared scratch space.
+
+    Stages that run Python choose the size of Arrow batches if the session has not. That is undone at the end.
+    """
+    docs, was_chosen = read_table(spark, sf_dir, "documents"), spark.conf.get(ARROW_BATCH_SETTING, None)
+    try:
+        for _, stage in STAGES:
+            docs = materialize(stage(spark, docs, sf_dir))
+    finally:
+        if not was_chosen:
+            spark.conf.unset(ARROW_BATCH_SETTING)
     return docs

@@ -77,8 +77,8 @@ def test_odd_rows_and_all_kinds_of_character(spark, bpe):
 def test_every_code_point_is_classed_as_in_the_library(spark, bpe):
     characters = [one for one in map(chr, range(sys.maxunicode + 1)) if unicodedata.category(one) != "Cs"]
     rows = [(start, "'s".join(characters[start : start + 2**14 + 1])) for start in range(0, len(characters), 2**14)]
-    encoded, expected = bpe.encode(corpus(spark, rows)), library(bpe.ranks, bpe.pattern)
-    assert not [row[0] for row in tuples(encoded, "doc_id", "text", "ids") if row[2] != expected.encode_ordinary(row[1])]
+    encoded, expected = bpe.encode(corpus(spark, rows)), library(bpe.ranks, bpe.pattern).encode_ordinary
+    assert not [start for start, text, ids in tuples(encoded, "doc_id", "text", "ids") if ids != expected(text)]
 
 
 def test_ids_that_mean_nothing_and_empty_tables(spark, bpe):

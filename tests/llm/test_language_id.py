@@ -1,5 +1,6 @@
 """Hyperdimensional language profiles against plain vector arithmetic and on held-out texts."""
 
+import zlib
 from statistics import mean
 
 import numpy as np
@@ -69,3 +70,4 @@ def test_held_out_documents_are_recognised(spark, estate):
     labels = {row["doc_id"]: row["lang"] for row in stored_rows(estate, "documents") if row["lang"] and row["text"]}
     result = queries.document_languages(spark, estate).collect()
     assert mean(row.lang_pred == labels[row.doc_id] for row in result if row.held_out and row.doc_id in labels) > 0.98
+    assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 3 == 1) for row in result)

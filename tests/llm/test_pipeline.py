@@ -6,7 +6,7 @@ import pytest
 
 import corpus_pipeline
 from cadastre.sinks.scratch import materialize
-from tests.llm.corpora import assert_clashes_kept, in_lines, with_clashes
+from tests.llm.corpora import ODD_ROWS, SHARED, assert_clashes_kept, in_lines, with_clashes
 from tests.support import assert_rows, tuples
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -55,5 +55,29 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, folder):
     assert_rows(tokens, [(None,), (1,), (2,), (21,)], "doc_id")
 
 
-def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
+@pytest.mark.parametrize(
+    ("name", "dropped"),
+    [
+        ("language_id", [(None, None), (-5, ""), (901, None), ODD_ROWS[4]]),
+        ("line_dedup", [(903, SHARED)]),
+        ("simhash_near_dedup", [(-5, ""), (901, None), ODD_ROWS[4], (903, SHARED)]),
+        ("decontamination", []),
+        ("byte_bpe", []),
+    ],
+)
+def test_each_stage_alone_on_odd_rows(spark, folder, name, dropped):
+    rows = [(doc_id, text, text and text[:3], None, None) for doc_id, text in ODD_ROWS]
+    docs = with_clashes(spark.createDataFrame(rows, DOCUMENTS))
+    result, kept = dict(corpus_pipeline.STAGES)[name](spark, docs, folder).toArrow(), set(ODD_ROWS) - set(dropped)
+
+    if name == "byte_bpe":
+        assert_rows(result, [(doc_id, True) for doc_id, _ in ODD_ROWS], "doc_id", "round_trips")
+    else:
+        assert_rows(result, [row for row in ODD_ROWS if row in kept], "doc_id", "text")
+        assert_clashes_kept(result)
+
+
+def test_an_empty_corpus_passes_through_all_stages_and_leaves_the_session_as_it_was(spark, tmp_path):
+    spark.conf.unset(corpus_pipeline.ARROW_BATCH_SETTING)
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [])).isEmpty()
+    assert spark.conf.get(corpus_pipeline.ARROW_BATCH_SETTING, None) is None
