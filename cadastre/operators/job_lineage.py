@@ -20,7 +20,7 @@ from cadastre.operators.packages.lineage import connection_named
 from cadastre.operators.skew import MAY_MATCH, attach, fan_out, sifted, spread
 from cadastre.sinks.scratch import materialize
 from cadastre.sources.artifacts import all_packages, with_elements
-from cadastre.sources.schemas import ARTIFACT_KEY, OBJECT_KEY, SCHEMA_KEY
+from cadastre.sources.schemas import ARTIFACT_KEY, DATABASE_KEY, OBJECT_KEY, SCHEMA_KEY
 from cadastre.sources.snapshot import Snapshot
 
 JOB_KEY = ["instance_id", "job_id"]
@@ -158,10 +158,13 @@ def _resolved(names: DataFrame, snapshot: Snapshot) -> DataFrame:
         .select(*OBJECT_KEY, folded("schema_name"), folded("name"), "name", "type")
         .toDF(*TARGET, "schema", "entity", "stored_name", "type")
     )
-    own_database = F.when(is_at_home, F.col("user.database_id"))
+    # Most names are those of a module's own database, whose ids need no look-up.
+    is_local = is_at_home & F.isnotnull("user.database_id")
+    own_database = {f"target_{key}": F.col(f"user.{key}") for key in DATABASE_KEY}
+    databases = snapshot.databases.withColumnRenamed("name", "database_name")
     return (
-        locate(references, snapshot.instances, snapshot.databases.withColumnRenamed("name", "database_name"))
-        .withColumn("target_database_id", F.coalesce("target_database_id", own_database))
+        locate(references.where(~is_local), snapshot.instances, databases)
+        .unionByName(references.where(is_local).withColumns(own_database))
         .join(objects, [*TARGET_DATABASE, "schema", "entity"])
         .where(F.when(F.col("is_call"), ~is_one_of("type", [TABLE, VIEW])).otherwise(~is_one_of("type", [PROCEDURE])))
         .select(

@@ -6,7 +6,6 @@ import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cadastre.operators.catalog import changes
 from cadastre.operators.skew import attach
@@ -54,10 +53,8 @@ class LandedViews:
             def land_view(name: str) -> None:
                 write(self.tables[name], replies.rows(name))
 
-            # At most one name per kind of view.
-            filled = replies.reads.where("rows_landed > 0").agg(F.collect_set("view_name")).first()[0]
             steps = {
-                **{name: partial(land_view, name) for name in VIEWS if name in filled},
+                **{name: partial(land_view, name) for name in replies.landed_views},
                 READS.name: partial(write, READS, replies.reads),
                 REJECTS.name: partial(write, REJECTS, replies.rejects()),
                 PROBLEMS.name: log_problems,

@@ -113,7 +113,7 @@ def growing_text(spark: SparkSession, path: str) -> Iterator[Callable[[str], Non
     """Create a UTF-8 file, and yield a function that adds text to it for all to see, even if the process then dies."""
     system, location = _resolve(spark, path)
     # The checksumming layer over local disks would hold back the last bytes.
-    stream = (system.getRawFileSystem() if system.getScheme() == "file" else system).create(location, False)
+    stream = (system.getRawFileSystem() if "getRawFileSystem" in dir(system) else system).create(location, False)
     lock = threading.Lock()
 
     def add(text: str) -> None:

@@ -37,6 +37,15 @@ CSV_DIALECT = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
+# The size of a text with its separator, without encoding it. Quoting adds two bytes, and one for each quote inside.
+TEXT_CELL_BYTES = r"""
+    1L + zeroifnull(CASE
+        WHEN contains({text}, '"') THEN 2L * octet_length({text}) - octet_length(replace({text}, '"')) + 2
+        WHEN {text} = '' OR contains({text}, ',') OR contains({text}, '\n') OR contains({text}, '\r')
+            THEN octet_length({text}) + 2L
+        ELSE octet_length({text}) END)
+"""
+
 BLOCKS_PER_PART = 100_000
 
 SEPARATORS = {"comma": ",", "tab": "\t"}
@@ -90,21 +99,12 @@ def write_csv(rows: DataFrame, path: str, order: Sequence[str] = (), tree: Seque
 
 
 def csv_bytes(rows: DataFrame) -> Column:
-    """The bytes that a row which opens with an id takes as a record of :func:`write_csv`, its line end included.
-
-    Texts, the bulk of a report, are not encoded for this: quoting adds two bytes, and one for each quote inside.
-    """
-
-    def cell_bytes(name: str) -> Column:
-        text, length = F.col(name), F.octet_length(name).cast("bigint")
-        is_quoted = F.greatest(text == "", *(text.contains(mark) for mark in f'",{CRLF}'))
-        quotes = length - F.octet_length(F.replace(text, F.lit('"')))
-        return F.zeroifnull(length + F.when(is_quoted, 2 + quotes).otherwise(0)) + len(",")
-
+    """The bytes that a row which opens with an id takes as a record of :func:`write_csv`, its line end included."""
     texts = [name for name, kind in rows.dtypes if kind == "string"]
     others = F.struct(*(name for name in rows.columns if name not in texts))
     encoded = F.to_csv(others, {name: str(value) for name, value in CSV_DIALECT.items()})
-    return sum(map(cell_bytes, texts), F.octet_length(encoded).cast("bigint") + len(CSV_DIALECT["lineSep"]))
+    cells = (F.expr(TEXT_CELL_BYTES.format(text=f"`{name}`")) for name in texts)
+    return sum(cells, F.octet_length(encoded).cast("bigint") + len(CSV_DIALECT["lineSep"]))
 
 
 def figures(measured: DataFrame, place: Sequence[str]) -> DataFrame:

@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, BooleanType, IntegralType, StructField
 
@@ -42,11 +43,13 @@ class Replies:
             and a ``log_message`` that is redacted more strictly.
         databases: those that were to be read, with their ``database_name`` and whether they ``have_schemas``.
         entries: every entry of every read as a ``record``, with its ``flaw`` if it has one.
+        landed_views: the names of the views that have landed any row.
     """
 
     reads: DataFrame
     databases: DataFrame
     entries: DataFrame
+    landed_views: Sequence[str]
 
     @classmethod
     def of(cls, packets: DataFrame, databases: Sequence[str] = (), limit_seconds: int = READ_LIMIT_SECONDS) -> Replies:
@@ -67,7 +70,8 @@ class Replies:
         listed = _typed(entries.join(answered.where(is_ok), READ, "left_semi"), VIEWS[DATABASE_LIST])
         due = collected_databases(listed, databases).groupBy(*DATABASE_KEY)
         opened = answered.where(F.col("view_name") == SCHEMA_LIST).select(*DATABASE_KEY, is_ok.alias("have_schemas"))
-        due = due.agg(F.min("database_name").alias("database_name")).join(opened, DATABASE_KEY, "left").fillna(False)
+        due = due.agg(F.min("database_name").alias("database_name"))
+        due = materialize(due.join(opened, DATABASE_KEY, "left").fillna(False))
 
         is_due = (
             F.when(F.col("view_name") == SCHEMA_LIST, F.isnotnull("have_schemas"))
@@ -85,11 +89,14 @@ class Replies:
                 "elapsed_ms",
             )
         )
-        return cls(materialize(reads), due, entries)
+        landed, views = Observation(), F.collect_set(F.when(F.col("rows_landed") > 0, F.col("view_name")))
+        reads = materialize(reads.observe(landed, views.alias("views")))
+        return cls(reads, due, entries, sorted(VIEWS.keys() & landed.get["views"]))
 
     def rows(self, view_name: str) -> DataFrame:
         """A view's landed rows, typed and with repeats, and the ``packet_no`` and ``position`` of each."""
-        return _typed(self._of_good_reads(F.col("view_name") == view_name), VIEWS[view_name])
+        has_rows, is_of_view = view_name in self.landed_views, F.col("view_name") == view_name
+        return _typed(self._of_good_reads(is_of_view) if has_rows else self.entries.limit(0), VIEWS[view_name])
 
     def rejects(self) -> DataFrame:
         """The entries of good reads that are no JSON object or lack a required field, as sent, with the ``reason``."""
@@ -144,20 +151,25 @@ def _is_database_level() -> Column:
     return F.col("view_name").isin([name for name, view in VIEWS.items() if view.level == DATABASE])
 
 
-def _parsed(packets: DataFrame) -> DataFrame:
-    """Parse every entry once, into a scratch folder per view. A packet without entries keeps one row."""
+@cache
+def _flaw() -> Column:
+    """Why an entry is rejected; null if it is sound."""
 
     def lack(view: View) -> Column:
         fields = view.fields()
         lacks = (F.when(F.isnull(_field(fields[name])), f"no {name}") for name in view.required())
         return F.when(F.col("view_name") == view.name, F.coalesce(*lacks, F.lit(None)))
 
-    flaw = F.when(F.isnull("record"), "no JSON object").otherwise(F.coalesce(*map(lack, VIEWS.values())))
+    return F.when(F.isnull("record"), "no JSON object").otherwise(F.coalesce(*map(lack, VIEWS.values())))
+
+
+def _parsed(packets: DataFrame) -> DataFrame:
+    """Parse every entry once, into a scratch folder per view. A packet without entries keeps one row."""
     entries = (
-        spread(drop_rare_repeats(packets, [*READ, "packet_no"]))
+        drop_rare_repeats(spread(packets), [*READ, "packet_no"])
         .select(*READ, "packet_no", "elapsed_ms", "error", F.posexplode_outer("rows").alias("position", "entry"))
         .withColumn("record", evaluated_once(json_record("entry")))
-        .withColumn("flaw", F.when(F.isnotnull("position"), flaw))
+        .withColumn("flaw", F.when(F.isnotnull("position"), _flaw()))
         .withColumn("entry", F.when(F.isnotnull("flaw"), F.col("entry")))
     )
     folder = scratch.new_folder(packets.sparkSession, "replies")

@@ -9,6 +9,9 @@ from pyspark.sql import SparkSession
 
 pytest.register_assert_rewrite("tests.support")
 
+# Tests plan very many small jobs, which these options speed up.
+JVM_OPTIONS = "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -20,6 +23,7 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.driver.memory", "6g")
+        .config("spark.driver.extraJavaOptions", JVM_OPTIONS)
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

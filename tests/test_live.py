@@ -172,7 +172,8 @@ def test_changes_are_found_by_asking_the_instances_of_a_snapshot(spark, connect,
     source = write_snapshot(tmp_path, sql_instances=[samples.instance(1)], db_objects=stored)
 
     changes = collection.catalog_changes(spark, source, odbc_file="odbc.txt").where("change != 'added'")
-    assert_rows(changes, [("T-1", "altered", "name")], "name", "change", "changed_fields")
+    expected = [("T-1", "altered", "definition,name"), ("T1", "altered", "definition")]
+    assert_rows(changes, expected, "name", "change", "changed_fields")
 
 
 def test_the_command_line_saves_live_instances_and_mounted_files(spark, connect, tmp_path, monkeypatch):

@@ -9,8 +9,9 @@ from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from cadastre.operators.warehouse import customer_candidates, screen_customers
+from cadastre.operators.warehouse import customer_candidates, has_status, screen_customers
 from cadastre.plans.warehouse import BufferLoads, CustomerDimension, CustomerLoads, SalesFacts
 from cadastre.queries import warehouse
 from cadastre.sinks import key_index
@@ -203,9 +204,10 @@ def test_after_twenty_loads_a_small_one_opens_only_the_parts_of_its_keys(spark,
 
     last = [staged(1000, person("3@X ")), staged(1001, person("799@x")), staged(5, person(None))]
     with files_read(loads.store) as files:
-        loads.load(table(spark, "staging_buffer", last))
+        updated = loads.load(table(spark, "staging_buffer", last))
 
-    opened = parts_per_run(files)
+    opened = parts_per_run(files - set(updated.inputFiles()))
+    assert all("commit=000000000021/" in file for file in updated.inputFiles())
     assert {name for _, name in opened} == {"addresses", "screened_ids"}
     assert 1 <= opened["000000000016-merged", "addresses"] <= 2 and opened["000000000016-merged", "screened_ids"] <= 3
     assert len(list(tmp_path.glob("commit=*16-merged/table=addresses/key_part=*"))) == 32
@@ -214,6 +216,16 @@ def test_after_twenty_loads_a_small_one_opens_only_the_parts_of_its_keys(spark,
     assert loads.customers().count() == 800
 
 
+def test_loading_batch_after_batch_equals_one_load_of_everything(spark, estate, tmp_path, monkeypatch):
+    monkeypatch.setattr(key_index, "PART_ROWS", 25)
+    buffer, loads = Snapshot.open(spark, estate).staging_buffer, CustomerLoads(spark, str(tmp_path))
+    expected = tuples(sql_result(estate, "process_raw_customers"))
+    ids = sorted(row[0] for row in expected)
+    for batch in (ids[len(ids) * third // 3 : len(ids) * (third + 1) // 3] for third in range(3)):
+        loads.load(buffer.where(~has_status("New") | F.col("buffer_id").between(batch[0], batch[-1])))
+    assert_rows(loads.screened(), expected)
+
+
 def test_records_without_an_email_skip_the_join(spark):
     candidates = materialize(customer_candidates(table(spark, "staging_buffer", [staged(1, person(None))])))
     plan = screen_customers(candidates, candidates)._jdf.queryExecution().optimizedPlan()
