@@ -20,13 +20,13 @@ from pyspark.sql.types import DataType
 
 from cadastre.functions.evaluation import let
 from cadastre.llm.documents import DOC, doc_key
-from cadastre.llm.expressions import span, utf8
+from cadastre.llm.expressions import merged, span, utf8
 from cadastre.llm.minhash import FLANKS, flanks
 from cadastre.operators.skew import join_few
 from cadastre.sinks.scratch import materialize, materialize_counting
 
 # Each further pass, for the few repeats that go on, looks this many times as far.
-REACH_FACTOR = 64
+REACH_FACTOR = 8
 
 
 def clear_of_earliest(start: Column) -> Column:
@@ -50,27 +50,46 @@ def outermost(matches: Column) -> Column:
     return let(F.sort_array(matches), lambda starts: let(by_end(starts), lambda ends: around_gaps(starts, ends)))
 
 
-def grown(docs: DataFrame, matches: DataFrame, reach: int) -> DataFrame:
-    """The ``doc`` and ``span`` of each match, with all agreeing words added on either side.
+def grown(docs: DataFrame, repeats: DataFrame, reach: int) -> DataFrame:
+    """Each ``doc`` with its ``spans``, grown until the words disagree or they meet another.
 
     Args:
-        matches: a stored table of each ``doc`` with the fields of its matches.
-        reach: how many words the first pass compares. It has no effect on the result.
+        repeats: a stored table of each ``doc`` with its merged ``spans`` and their outermost ``matches``.
+        reach: how many words the first pass compares.
     """
-    passes, unfinished = [], 1
+    finished, unfinished, goes_on = [], 1, F.size("matches") > 0
     while unfinished:
-        places = _with_flanks(docs, matches, reach)
-        is_earliest = F.struct(DOC, "start", "end") == F.col("earliest").dropFields("room")
-        originals = places.where(is_earliest).select("earliest", _flanks_in_room().alias("original"))
-        before, after = _agreeing("before"), _agreeing("after")
-        extent = span(clear_of_earliest(F.col("starts")[before]), F.col("ends")[after])
-        repeats = places.where(~is_earliest).join(originals, "earliest")
-        goes_on = (F.greatest(before, after) == reach).alias("goes_on")
-        found = repeats.select(DOC, "start", "end", "earliest", extent.alias("span"), goes_on)
-        found, unfinished = materialize_counting(found, F.col("goes_on"))
-        passes.append(found.select(DOC, "span"))
-        matches, reach = found.where("goes_on"), reach * REACH_FACTOR
-    return reduce(DataFrame.union, passes)
+        repeats, unfinished = materialize_counting(_grown_by(docs, repeats, reach), goes_on)
+        finished.append(repeats.where(~goes_on).select(DOC, "spans"))
+        repeats, reach = repeats.where(goes_on), reach * REACH_FACTOR
+    return reduce(DataFrame.union, finished)
+
+
+def _grown_by(docs: DataFrame, repeats: DataFrame, reach: int) -> DataFrame:
+    """The repeats with up to ``reach`` words added to their spans, and the ``matches`` that may go further."""
+    places = _with_flanks(docs, repeats.select(DOC, F.inline("matches")), reach)
+    is_earliest = F.struct(DOC, "start", "end") == F.col("earliest").dropFields("room")
+    originals = places.where(is_earliest).select("earliest", _flanks_in_room().alias("original"))
+
+    before, after = F.col("agreeing_before"), F.col("agreeing_after")
+    start, end = clear_of_earliest(F.col("starts")[before]), F.col("ends")[after]
+    open_ends = span(F.when(before == reach, start), F.when(after == reach, end))
+    open_ends = open_ends.withField("match", F.struct("start", "end", "earliest"))
+    exhausted = F.when(F.greatest(before, after) == reach, open_ends)
+    return (
+        places.where(~is_earliest)
+        .join(originals, "earliest")
+        .withColumns({f"agreeing_{side}": _agreeing(side) for side in ("before", "after")})
+        .select(DOC, F.array(span(start, end)).alias("spans"), exhausted.alias("exhausted"))
+        .unionByName(repeats.select(DOC, "spans"), allowMissingColumns=True)
+        .groupBy(DOC)
+        .agg(merged(F.flatten(F.collect_list("spans"))).alias("spans"), F.collect_list("exhausted").alias("exhausted"))
+        .select(DOC, "spans", F.filter("exhausted", _ends_a_span)["match"].alias("matches"))
+    )
+
+
+def _ends_a_span(open_ends: Column) -> Column:
+    return F.array_contains("spans.start", open_ends["start"]) | F.array_contains("spans.end", open_ends["end"])
 
 
 def _flanks_in_room() -> Column:

@@ -46,11 +46,11 @@ def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules
     paragraphs = materialize(_later_paragraphs(clustered))
     repeats = materialize(_verbatim_repeats(clustered, paragraphs))
     # Any ``sure_words`` words hold a stretch, so a repeat seldom goes on further than this.
-    ends = grown(docs, repeats.select(DOC, F.inline("matches")), rules.sure_words - rules.min_words + 1)
+    ends = grown(docs, repeats, rules.sure_words - rules.min_words + 1)
     findings = materialize(
         repeats.drop("matches")
         .union(paragraphs.select(DOC, F.array(span(F.col("start"), F.col("end"))), F.array("earliest.doc.doc_id")))
-        .union(ends.select(DOC, F.array("span"), F.lit(None)))
+        .union(ends.withColumn("kept_in", F.lit(None)))
         .groupBy(DOC)
         .agg(
             merged(F.flatten(F.collect_list("spans"))).alias("spans"),

@@ -130,10 +130,11 @@ def test_a_repeat_grows_until_the_words_disagree(spark):
     start = shared.index(" ", 500) + 3
     word = start, shared.index(" ", start) + 2
     doc, bounds = "struct<doc_id: bigint, text_hash: bigint>", "start int, end int"
-    schema = f"doc {doc}, {bounds}, earliest struct<doc {doc}, {bounds}, room struct<{bounds}>>"
-    matches = spark.createDataFrame([(second, *word, (first, *word, (None, None)))], schema)
+    match = f"struct<{bounds}, earliest struct<doc {doc}, {bounds}, room struct<{bounds}>>>"
+    schema = f"doc {doc}, spans array<struct<{bounds}>>, matches array<{match}>"
+    repeats = spark.createDataFrame([(second, [word], [(*word, (first, *word, (None, None)))])], schema)
 
-    assert_rows(grown(docs, matches, reach=20).agg(F.min("span.start"), F.max("span.end")), [(2, len(shared) + 2)])
+    assert_rows(grown(docs, repeats, reach=20).select(F.inline("spans")), [(2, len(shared) + 2)])
 
 
 def test_the_query_against_comparing_all_paragraphs_and_all_runs_of_words(spark, estate):
