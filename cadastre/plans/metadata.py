@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import logging
+import threading
+import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 from enum import IntEnum
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cadastre.functions.text import label_of
@@ -21,7 +23,7 @@ from cadastre.operators.etl.jobs import job_step_schedules
 from cadastre.operators.runs import PLACE
 from cadastre.sinks import reports
 from cadastre.sinks.delivery import Delivery
-from cadastre.sinks.journal import EXTRACT, Journal
+from cadastre.sinks.journal import EXTRACT, Journal, timed
 from cadastre.sinks.scratch import materialize
 from cadastre.sinks.steps import describe
 from cadastre.sinks.store import Store, Table
@@ -223,6 +225,9 @@ LOGGED_REPORTS = (VERSION, *REPORTS)
 # The reports of a wave run side by side. The small ones come first, so a stopped run has the estate's outline.
 WAVES = ((Level.INSTANCE, Level.DATABASE), (Level.SCHEMA,))
 
+# Storing lines takes a Spark job, so reports that finish within this many seconds share one.
+LOG_INTERVAL_S = 60
+
 
 class Collection(NamedTuple):
     """What a collection covered and wrote.
@@ -272,7 +277,7 @@ def collect(snapshot: Snapshot, delivery: Delivery, scope: Scope = DISCOVER) ->
         wave = [report for report in unfinished if report.level in levels]
         if starting := labels.intersection(report.label for report in wave):
             journal.started(due.where(F.col("report").isin(starting)).select(*EXTRACT))
-        delivery.run({report.name: partial(_extract, report, catalog, delivery, journal, due) for report in wave})
+        _Wave(catalog, delivery, journal, due).run(wave)
     if not journal.has_ended():
         journal.ended(snapshot.instances)
 
@@ -366,16 +371,50 @@ def _work_left(catalog: Catalog, delivery: Delivery) -> tuple[Journal, DataFrame
     return Journal.begin(delivery.spark, delivery.path(delivery.run_folder)), due, labels
 
 
-def _extract(report: Report, catalog: Catalog, delivery: Delivery, journal: Journal, due: DataFrame) -> None:
-    """Write a report, and only then log the outcome of those of its extracts that are due."""
-    started_at, place = datetime.now(UTC), report.level.place
-    extracts = due.where(F.col("report") == report.label).select(*EXTRACT)
-    try:
-        figures = reports.figures(_deliver(report, catalog, delivery), place)
-        journal.succeeded(extracts.join(figures, place, "left").fillna(0), started_at)
-    except Exception as error:
-        journal.failed(extracts, started_at, describe(error))
-        raise
+class _Wave:
+    """Writes reports side by side, and only then logs the outcomes of their extracts that are ``due``."""
+
+    def __init__(self, catalog: Catalog, delivery: Delivery, journal: Journal, due: DataFrame) -> None:
+        self.catalog = catalog
+        self.delivery = delivery
+        self.journal = journal
+        self.due = due
+        self._unlogged: list[tuple[Report, DataFrame, Column]] = []
+        self._logged_at = time.monotonic()
+        self._lock = threading.Lock()
+
+    def run(self, wave: Sequence[Report]) -> None:
+        self.delivery.run({report.name: partial(self._write, report) for report in wave})
+        self._log_successes(interval_s=0)
+
+    def _write(self, report: Report) -> None:
+        started_at = datetime.now(UTC)
+        try:
+            written = _deliver(report, self.catalog, self.delivery)
+        except Exception as error:
+            self.journal.failed(self._extracts({report.label: timed(started_at)}), describe(error))
+            raise
+        self._log_successes(LOG_INTERVAL_S, (report, written, timed(started_at)))
+
+    def _log_successes(self, interval_s: float, *finished: tuple[Report, DataFrame, Column]) -> None:
+        with self._lock:
+            self._unlogged += finished
+            if not self._unlogged or time.monotonic() < self._logged_at + interval_s:
+                return
+            batch, self._unlogged, self._logged_at = self._unlogged, [], time.monotonic()
+
+        def sizes(report: Report, written: DataFrame) -> DataFrame:
+            place = (name if name in report.level.place else F.lit("").alias(name) for name in PLACE)
+            return written.select(*place, F.lit(report.label).alias("report"), reports.RECORD_BYTES)
+
+        figures = reports.figures(reduce(DataFrame.union, (sizes(report, rows) for report, rows, _ in batch)), EXTRACT)
+        extracts = self._extracts({report.label: times for report, _, times in batch})
+        self.journal.succeeded(extracts.join(figures, EXTRACT, "left").fillna(0))
+
+    def _extracts(self, times: dict[str, Column]) -> DataFrame:
+        """The due extracts of the reports with these labels, each with its report's times."""
+        of_report = F.coalesce(*(F.when(F.col("report") == label, value) for label, value in times.items()))
+        return self.due.where(F.col("report").isin(*times)).withColumn("times", of_report).select(*EXTRACT, "times.*")
 
 
 def _deliver(report: Report, catalog: Catalog, delivery: Delivery, extracts: DataFrame | None = None) -> DataFrame:

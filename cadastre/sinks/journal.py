@@ -34,6 +34,12 @@ SEGMENT_TASKS = 2**12
 SEGMENT_LINES = SEGMENT_TASKS << 33
 
 
+def timed(started_at: datetime) -> Column:
+    """The ``started_at`` and ``elapsed_s`` of work that ends now, as a struct."""
+    elapsed_s = max((datetime.now(UTC) - started_at).total_seconds(), 0.0)
+    return F.struct(F.lit(started_at).alias("started_at"), F.lit(elapsed_s).alias("elapsed_s")).alias("times")
+
+
 class Journal:
     """The log of the run that began in a folder. It takes one process at a time, with any number of threads."""
 
@@ -62,12 +68,12 @@ class Journal:
         """Store the start lines of extracts whose work is about to begin."""
         self._append(extracts, logs.extract_line(logs.START, datetime.now(UTC)))
 
-    def succeeded(self, extracts: DataFrame, started_at: datetime) -> None:
-        """Store the success lines of extracts, with the ``row_count`` and ``size_bytes`` of their stored records."""
-        self._outcome(extracts, logs.SUCCESS, started_at)
+    def succeeded(self, extracts: DataFrame) -> None:
+        """Store the success lines of :func:`timed` extracts, with the ``row_count`` and ``size_bytes`` they stored."""
+        self._append(extracts, logs.extract_line(logs.SUCCESS, datetime.now(UTC)))
 
-    def failed(self, extracts: DataFrame, started_at: datetime, error: str) -> None:
-        self._outcome(extracts.withColumn("error", F.lit(error)), logs.FAILURE, started_at)
+    def failed(self, extracts: DataFrame, error: str) -> None:
+        self._append(extracts.withColumn("error", F.lit(error)), logs.extract_line(logs.FAILURE, datetime.now(UTC)))
 
     def ended(self, instances: DataFrame) -> None:
         """Store each instance's completion line."""
@@ -93,11 +99,6 @@ class Journal:
     def _entries(self) -> DataFrame:
         return self.spark.read.schema(ENTRY).parquet(self.path)
 
-    def _outcome(self, extracts: DataFrame, event: str, started_at: datetime) -> None:
-        now = datetime.now(UTC)
-        times = {"started_at": F.lit(started_at), "elapsed_s": F.lit(max((now - started_at).total_seconds(), 0.0))}
-        self._append(extracts.withColumns(times), logs.extract_line(event, now))
-
     def _append(self, rows: DataFrame, line: Column, mark: str | None = None) -> None:
         segment = next(self._segments)
         line_no = F.monotonically_increasing_id() + (segment * SEGMENT_LINES + 1)
