@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from cadastre.functions.evaluation import let
 from cadastre.llm.documents import DOC, keyed, unkeyed
 from cadastre.llm.expressions import positions
-from cadastre.operators.skew import OrderedGroups
+from cadastre.operators.skew import OrderedGroups, join_few
 from cadastre.sinks import filesystem
-from cadastre.sinks.scratch import materialize
+from cadastre.sinks.scratch import materialize, materialize_counting
 
 BUCKET_BYTES = 64 * 2**20
 
@@ -48,9 +48,9 @@ def shuffled(docs: DataFrame, shards: int, seed: int = 0, bucket_bytes: int = BU
     """Every row with its ``shard`` and its ``slot``, from 0 without gaps. The shards' counts are at most one apart.
 
     The order depends on the ids and texts, the seed and the bucket size, and not on partitions, retries or the
-    number of shards. Equal texts with different ids scatter like any others. Rows that repeat both id and text
-    each get a slot, in one bucket and in no set order among themselves. Null ids and texts are placed like any
-    others and stay null. See :mod:`cadastre.llm.documents` for other columns.
+    number of shards. Equal texts scatter like any others, even if they repeat the id too; which of such copies
+    gets which of their slots is not set. Null ids and texts are placed like any others and stay null. See
+    :mod:`cadastre.llm.documents` for other columns.
 
     The rows are measured before they are scattered, so ``docs`` must give the same ones twice; else the job fails.
     """
@@ -61,6 +61,7 @@ def shuffled(docs: DataFrame, shards: int, seed: int = 0, bucket_bytes: int = BU
     figures = F.count("*").alias("rows"), F.zeroifnull(F.sum(record_size(F.col("row.text")))).alias("bytes")
     lots = materialize(records.observe(totals, *figures).select("lot"))
     count, fillings = max(totals.get["rows"], 1), ceil(totals.get["bytes"] / bucket_bytes)
+    records, lots = _with_copies_redrawn(records, lots)
 
     # The root keeps a small corpus parallel, and the permutations short where the records are tiny.
     buckets = max(fillings, ceil(sqrt(count)))
@@ -109,6 +110,25 @@ def fisher_yates(count: Column, draw: Callable[[Column], Column]) -> Column:
     return let(last, lambda ends: F.transform(positions(count.cast("int")), lambda item: target(ends[2 * item + 1])))
 
 
+def _with_copies_redrawn(records: DataFrame, lots: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The records and their stored lots, after those that share a lot have each drawn one of their own.
+
+    Copies would otherwise meet in one bucket, whatever their number. They are counted off across many tasks, and
+    draw again by their number, so the set of new lots is the same however the rows were partitioned.
+    """
+    shared, count = materialize_counting(lots.groupBy("lot").count().where("count > 1").select("lot"))
+    if not count:
+        return records, lots
+    copies = join_few(records, shared, ["lot"], "left_semi").withColumn("serial", F.monotonically_increasing_id())
+    numbered = OrderedGroups(["lot"], ["serial"]).scan(materialize(copies), totals={"copy": F.lit(1)})
+    redrawn = numbered.withColumn("lot", F.xxhash64("lot", "copy"))
+
+    def replaced(table: DataFrame) -> DataFrame:
+        return join_few(table, shared, ["lot"], "left_anti").unionByName(redrawn.select(*table.columns))
+
+    return replaced(records), replaced(lots)
+
+
 def _tickets(buckets: DataFrame, seed: int, tasks: int) -> DataFrame:
     """For the first, second and every further record of each ``bucket``, its ``place`` in the whole permutation."""
 

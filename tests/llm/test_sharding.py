@@ -33,11 +33,17 @@ def swapped(items, draw):
     return items
 
 
+def with_lots(rows, seed):
+    for row, copies in Counter(rows).items():
+        lot = chained_hash(seed, *rank(row)[1:])
+        yield from ((lot if copies == 1 else chained_hash(lot, copy + 1), row) for copy in range(copies))
+
+
 def sharded(rows, shards, seed=0, bucket_bytes=sharding.BUCKET_BYTES):
     """Each row of id and text with its shard and slot."""
     size = sum(len((text or "").encode()) + 16 for _, text in rows)
     buckets = [[] for _ in range(max(ceil(size / bucket_bytes), ceil(sqrt(len(rows)))))]
-    for lot, row in sorted(((chained_hash(seed, *rank(row)[1:]), row) for row in rows), key=lambda pair: pair[0]):
+    for lot, row in sorted(with_lots(rows, seed), key=lambda pair: pair[0]):
         buckets[lot % len(buckets)].append(row)
     order, filled = [], Counter()
     for number, bucket in enumerate(buckets):
@@ -89,6 +95,19 @@ def test_the_order_does_not_depend_on_partitions(spark, tmp_path):
     assert_rows(result, sharded(rows, 2), "doc_id", "text", "shard", "slot")
 
 
+def test_a_crowd_of_copies_fills_no_bucket(spark, monkeypatch):
+    rows = [(None, "one text")] * 1200 + [(number, "one text") for number in range(2400)]
+    fillings, tickets = [], sharding._tickets
+
+    def watched(buckets, *arguments):
+        fillings.extend(count for (count,) in tuples(buckets, "count"))
+        return tickets(buckets, *arguments)
+
+    monkeypatch.setattr(sharding, "_tickets", watched)
+    assert_rows(shuffled(corpus(spark, rows).repartition(5), 4), sharded(rows, 4), "doc_id", "text", "shard", "slot")
+    assert max(fillings) < 2 * len(rows) / len(fillings)
+
+
 @pytest.mark.parametrize("count", [0, 3])
 def test_fewer_rows_than_shards(spark, tmp_path, count):
     rows = [(number, "") for number in range(count)]
