@@ -37,6 +37,9 @@ UNITS = {"line": r"[^\n]++\n?+|\n", "word": r"\S++\s*+|\s++", "character": r"(?s
 # In the source order, the pieces of each part take positions from a multiple of this.
 PART_POSITIONS = 2**32
 
+# The form is part of the sort key, since one output can stand for different sources in different forms.
+PIECE_ORDER = (DOC, "form", "position")
+
 
 @dataclass(frozen=True)
 class FimRules:
@@ -148,6 +151,7 @@ def _pieces(rows: DataFrame, parts: Column, rules: FimRules) -> DataFrame:
     """The parts of each row's ``units`` as pieces of ``doc``, ``position`` and ``data``, partitioned by document.
 
     Every part gives at least one piece. A last one without data closes the document and carries its ``row``.
+    The partition that a row came from salts the key, so that a crowd of repeated rows does not meet in one task.
     """
 
     def chunks(part: Column) -> Column:
@@ -170,7 +174,7 @@ def _pieces(rows: DataFrame, parts: Column, rules: FimRules) -> DataFrame:
             F.col("position").cast("bigint"),
             F.col("data").cast("binary"),
         )
-        .repartition(DOC)
+        .repartition(DOC, F.spark_partition_id())
     )
 
 
@@ -217,7 +221,7 @@ def _assembled(pieces: DataFrame, keep_text: bool) -> DataFrame:
             yield _taken(batch, closing, sha256=pa.array(digests, pa.string()), text=pa.array(texts, pa.string()))
 
     schema = pieces.drop("position", "data").schema.add("sha256", "string").add("text", "string")
-    return pieces.sortWithinPartitions(DOC, "position").mapInArrow(assemble, schema)
+    return pieces.sortWithinPartitions(*PIECE_ORDER).mapInArrow(assemble, schema)
 
 
 def _in_source_order(pieces: DataFrame, rules: FimRules) -> DataFrame:
@@ -255,7 +259,7 @@ def _in_source_order(pieces: DataFrame, rules: FimRules) -> DataFrame:
                 )
 
     schema = pieces.withColumn("output_sha256", F.lit(None).cast("string")).schema
-    return pieces.sortWithinPartitions(DOC, "position").mapInArrow(rekey, schema)
+    return pieces.sortWithinPartitions(*PIECE_ORDER).mapInArrow(rekey, schema)
 
 
 def _taken(batch: pa.RecordBatch, indexes: list[int], **columns: pa.Array) -> pa.RecordBatch:

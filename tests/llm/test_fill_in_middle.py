@@ -3,8 +3,10 @@
 import hashlib
 import random
 import re
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from cadastre.llm import queries, sql
 from cadastre.llm.fill_in_middle import FimRules, restore, round_trip, transform
@@ -76,6 +78,21 @@ def test_restoring_goes_by_the_text_and_the_form_alone(spark):
     assert_rows(restore(examples), enumerate(["abc", texts[1], texts[2], "abc", ""]), "doc_id", "text")
 
 
+def test_rows_that_differ_only_in_form_are_restored_apart(spark):
+    output = "<S>c<P>a<M>b"
+    examples = corpus(spark, [(1, output)] * 2, form=["spm", "plain"]).coalesce(1)
+    assert_rows(restore(examples), [("spm", "abc"), ("plain", output)], "form", "text")
+
+
+def test_a_crowd_of_copies_is_assembled_by_many_tasks(spark):
+    row = (None, "one\ntwo\nthree\n")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        examples = transform(corpus(spark, [row] * 3200).repartition(32))
+        made = examples.withColumn("task", F.spark_partition_id()).toArrow()
+    assert_rows(made, [example(*row, FimRules())] * 3200, *DESCRIPTION, "text")
+    assert max(Counter(tuples(made, "task")).values()) < 3200 / 3
+
+
 def test_an_empty_corpus(spark):
     examples = transform(corpus(spark, []))
     assert examples.isEmpty() and restore(examples).isEmpty() and round_trip(corpus(spark, [])).isEmpty()
