@@ -40,6 +40,9 @@ PIECES_TYPE = "array<struct<kind string, name string, value string>>"
 DATAFLOW_TASK = re.compile("Pipeline|DataFlow", re.IGNORECASE)
 SOURCE_FILE_ELEMENTS = ("SourceCode", "File")
 
+# What is mined together with its descendants: two elements by their name, and a task by its creation name.
+CONNECTION_MANAGER, SCRIPT_PROJECT, SCRIPT_TASK = "ConnectionManager", "ScriptProject", "ScriptTask"
+
 # The parser joins namespace, local name and prefix with a character that XML cannot contain.
 NAME_SEPARATOR = "\x01"
 
@@ -105,6 +108,30 @@ def closed_elements(blocks: Iterable[str]) -> Iterator[tuple]:
     yield from closed
 
 
+def document_fragments(blocks: Iterable[str], fragment_chars: int) -> Iterator[tuple[str, list[tuple]]]:
+    """A document as stretches of its text, each with the next elements in document order.
+
+    A fragment ends with the first block that takes it beyond ``fragment_chars`` and leaves no connection manager or
+    script open. Other elements that are still open have no ``last_descendant_id``. A document that does not parse
+    ends early, without the fragment in which that shows.
+    """
+    elements, held, length = _Elements(), [], 0
+    try:
+        for block in blocks:
+            if "\0" in block:
+                return
+            elements.parser.Parse(block)
+            held.append(block)
+            length += len(block)
+            if length > fragment_chars and elements.can_be_cut():
+                yield "".join(held), elements.take()
+                held, length = [], 0
+        elements.parser.Parse("", True)
+    except expat.ExpatError:
+        return
+    yield "".join(held), elements.take()
+
+
 class _Walk:
     """Numbers elements as the parser meets them, and remembers only those that are open."""
 
@@ -114,7 +141,8 @@ class _Walk:
         # For each open element: its leading fields, and the owner and data flow of its children.
         self._open: list[tuple] = [((None,), None, (None, None))]
 
-    def enter(self, name: str, parsed_attributes: dict[str, str]) -> None:
+    def enter(self, name: str, parsed_attributes: dict[str, str]) -> tuple:
+        """The leading fields of the element that opens: all that are known before it closes."""
         split_name, node_id = self._split_name, self._count
         namespace, local_name, _ = split_name(name)
         attributes = {split_name(key)[2]: value for key, value in parsed_attributes.items()}
@@ -125,11 +153,55 @@ class _Walk:
             dataflow = node_id, object_name
         self._open.append((fields, object_name or owner, dataflow))
         self._count += 1
+        return fields
 
     def leave(self) -> tuple:
         """The fields of the element that closes, as in ``ELEMENTS_TYPE`` but for the last."""
         return *self._open.pop()[0], self._count - 1
 
+    def open_elements(self) -> list[tuple]:
+        """The leading fields of the elements that are open, from the root down."""
+        return [fields for fields, _, _ in self._open[1:]]
+
+
+class _Elements:
+    """Gathers the elements that its ``parser`` meets, as in ``ELEMENTS_TYPE``, until they are taken."""
+
+    def __init__(self) -> None:
+        walk, gathered, characters, text_starts = _Walk(), {}, [], []
+
+        def start(name: str, attributes: dict[str, str]) -> None:
+            fields = walk.enter(name, attributes)
+            gathered[fields[0]] = *fields, None, None
+            text_starts.append(len(characters))
+
+        def end(_name: str) -> None:
+            element, text_start = walk.leave(), text_starts.pop()
+            node_id, _, local_name = element[:3]
+            if node_id in gathered:
+                source_text = "".join(characters[text_start:]) if local_name in SOURCE_FILE_ELEMENTS else None
+                gathered[node_id] = *element, source_text
+
+        self._walk, self._gathered, self._characters = walk, gathered, characters
+        self.parser = _strict_parser()
+        self.parser.buffer_text = True
+        self.parser.StartElementHandler, self.parser.EndElementHandler = start, end
+        self.parser.CharacterDataHandler = characters.append
+
+    def can_be_cut(self) -> bool:
+        return not any(
+            local_name in (CONNECTION_MANAGER, *SOURCE_FILE_ELEMENTS)
+            or local_name.lower() == SCRIPT_PROJECT.lower()
+            or re.search(SCRIPT_TASK, attributes.get("DTS:CreationName", ""), re.IGNORECASE)
+            for _, _, local_name, _, attributes, *_ in self._walk.open_elements()
+        )
+
+    def take(self) -> list[tuple]:
+        taken = list(self._gathered.values())
+        self._gathered.clear()
+        self._characters.clear()
+        return taken
+
 
 def _per_document(read: Callable[[str], object], result_type: str, text: ColumnOrName) -> Column:
     spark_type = DataType.fromDDL(result_type)
@@ -180,26 +252,9 @@ def _element_count(text: str) -> int:
 
 
 def _elements(text: str) -> list[tuple]:
-    elements: list[tuple] = []
-    characters: list[str] = []
-    text_starts: list[int] = []
-    parser, walk = _strict_parser(), _Walk()
-
-    def start(name: str, attributes: dict[str, str]) -> None:
-        walk.enter(name, attributes)
-        text_starts.append(len(characters))
-        elements.append(())
-
-    def end(_name: str) -> None:
-        element, text_start = walk.leave(), text_starts.pop()
-        node_id, _, local_name = element[:3]
-        elements[node_id] = *element, "".join(characters[text_start:]) if local_name in SOURCE_FILE_ELEMENTS else None
-
-    parser.buffer_text = True
-    parser.StartElementHandler, parser.EndElementHandler = start, end
-    parser.CharacterDataHandler = characters.append
-    parser.Parse(text, True)
-    return elements
+    elements = _Elements()
+    elements.parser.Parse(text, True)
+    return elements.take()
 
 
 def _pieces(text: str) -> list[tuple[str, str | None, str]]:

@@ -9,19 +9,18 @@ from pyspark.sql import functions as F
 
 from cadastre.functions import sql_text
 from cadastre.functions.dynamic_sql import with_dynamic_sql
-from cadastre.functions.evaluation import let
 from cadastre.functions.text import folded, is_one_of, trimmed
 from cadastre.operators import graphs
 from cadastre.operators.catalog.dependencies import DEFAULT_SCHEMA, TARGET_DATABASE, instance_addresses, locate
 from cadastre.operators.catalog.scope import FUNCTIONS, PROCEDURE, TABLE, VIEW, of_type, schema_names
 from cadastre.operators.etl.jobs import SQL_SUBSYSTEM, job_package_links, job_steps
 from cadastre.operators.packages import mining
-from cadastre.operators.packages.lineage import connection_named
-from cadastre.operators.skew import MAY_MATCH, attach, fan_out, sifted, spread
+from cadastre.operators.skew import attach, fan_out, spread
 from cadastre.sinks.scratch import materialize
-from cadastre.sources.artifacts import all_packages, with_elements
+from cadastre.sources.artifacts import package_sizes
 from cadastre.sources.schemas import ARTIFACT_KEY, DATABASE_KEY, OBJECT_KEY, SCHEMA_KEY
 from cadastre.sources.snapshot import Snapshot
+from cadastre.sources.streamed_files import sought_fragments
 
 JOB_KEY = ["instance_id", "job_id"]
 TARGET = [f"target_{key}" for key in OBJECT_KEY]
@@ -39,7 +38,7 @@ def job_table_lineage(snapshot: Snapshot) -> DataFrame:
 
     Every text is read once, and the modules are traversed once per module at which any job enters them.
     """
-    calls = job_package_links(snapshot.jobs, all_packages(snapshot)).where(F.isnotnull("path"))
+    calls = job_package_links(snapshot.jobs, package_sizes(snapshot)).where(F.isnotnull("path"))
     calls = materialize(calls.select(*ARTIFACT_KEY, "job_id").distinct())
     uses = materialize(_resolved(materialize(_names_used(snapshot, calls)), snapshot))
 
@@ -86,11 +85,12 @@ def _names_used(snapshot: Snapshot, calls: DataFrame) -> DataFrame:
     """
     steps = job_steps(snapshot.jobs).where(is_one_of("subsystem", [SQL_SUBSYSTEM]))
     modules = of_type(spread(snapshot.objects), VIEW, PROCEDURE, *FUNCTIONS)
-    called = sifted(all_packages(snapshot), calls, ARTIFACT_KEY).where(MAY_MATCH)
+    components = mining.with_connections(sought_fragments(snapshot, calls), _components())
+    connected = {"home_server": folded("connection.server_name"), "home_database": F.col("connection.database_name")}
     sources = (
         steps.select(*JOB_KEY, F.col("command").alias("sql"), F.col("database_name").alias("home_database")),
         modules.select(*OBJECT_KEY, F.col("definition").alias("sql")),
-        mining.findings(with_elements(called), _components()),
+        components.withColumns(connected).drop("connection", "places"),
     )
 
     def use(name: Column, is_written: Column, is_call: bool) -> Column:
@@ -111,9 +111,9 @@ def _names_used(snapshot: Snapshot, calls: DataFrame) -> DataFrame:
 
 
 def _components() -> Column:
-    """A package's data flow components, each with its ``sql``, its ``table`` and the place of its connection."""
+    """A package's data flow components, each with its ``sql``, its ``table`` and its ``connection_name``."""
 
-    def described(component: Column, connection: Column) -> Column:
+    def described(component: Column) -> Column:
         table = F.lower(trimmed(F.coalesce(component["open_rowset"], component["table_or_view"])))
         # A table's name is no SQL and may go without quotes, so each of its parts gets them.
         parts = F.translate(F.regexp_replace(table, r"\.(?![^\[]*\])", sql_text.DOT), "[]", "")
@@ -121,16 +121,10 @@ def _components() -> Column:
             component["sql_command"].alias("sql"),
             F.regexp_replace(parts, f"[^{sql_text.DOT}]+", "[$0]").alias("table"),
             (component["component_type"] == mining.DESTINATION).alias("is_destination"),
-            folded(connection["server_name"]).alias("home_server"),
-            connection["database_name"].alias("home_database"),
+            component["connection_name"].alias("connection_name"),
         )
 
-    def connected(connections: Column) -> Column:
-        return F.transform(
-            mining.components(), lambda one: described(one, connection_named(connections, one["connection_name"]))
-        )
-
-    return let(mining.connections(), connected)
+    return F.transform(mining.components(), described)
 
 
 def _resolved(names: DataFrame, snapshot: Snapshot) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cadastre.functions.evaluation import let
 from cadastre.functions.text import folded, non_empty, or_empty, trimmed
 from cadastre.operators import graphs
 from cadastre.operators.packages import mining
@@ -17,18 +16,23 @@ PLACE = ("server", "database", "table")
 def package_table_lineage(packages: DataFrame) -> DataFrame:
     """Each pair of a table that a data flow reads and one that it writes, with the packages doing so.
 
-    An unknown server or database is the empty string. Pairs arise only within one data flow of one
-    package, so no group outgrows the row that the package came in.
+    The packages may be whole or in fragments. An unknown server or database is the empty string. Pairs arise
+    only within one data flow of one package, so no group outgrows the distinct tables of a flow.
     """
 
     def places(component_type: str) -> Column:
         return F.collect_set(F.when(F.col("component_type") == component_type, F.col("place")))
 
-    # One shuffle by package serves both the grouping by data flow and the distinct after it.
+    place = F.struct(
+        or_empty(folded("connection.server_name")).alias("server"),
+        or_empty(folded("connection.database_name")).alias("database"),
+        "table",
+    )
+    # One shuffle by package serves the look-up of connections, the grouping by data flow and the distinct after it.
     flows = (
-        mining.findings(packages, _table_accesses())
-        .where(F.col("place.table").isNotNull())
-        .repartition(*ARTIFACT_KEY)
+        mining.with_connections(packages, _table_accesses())
+        .where(F.isnotnull("table"))
+        .withColumn("place", place)
         .groupBy(*ARTIFACT_KEY, "dataflow_id")
         .agg(places(mining.SOURCE).alias("sources"), places(mining.DESTINATION).alias("targets"))
     )
@@ -59,36 +63,19 @@ def lineage_stages(table_lineage: DataFrame) -> DataFrame:
     )
 
 
-def connection_named(connections: Column, name: Column) -> Column:
-    """The first of a package's connections with exactly this name; null if there is none."""
-    return F.get(F.filter(connections, lambda connection: connection["name"] == name), 0)
-
-
 def _table_accesses() -> Column:
-    """The sources and destinations inside data flows, each with the ``place`` of its table."""
+    """The sources and destinations inside data flows, each with its qualified ``table`` if it names one."""
 
-    def access(component: Column, connection: Column) -> Column:
+    def access(component: Column) -> Column:
         written = F.coalesce(component["open_rowset"], component["table_or_view"])
         name = non_empty(F.lower(trimmed(F.translate(written, "[]", ""))))
-        place = F.struct(
-            or_empty(folded(connection["server_name"])).alias("server"),
-            or_empty(folded(connection["database_name"])).alias("database"),
-            F.regexp_replace(name, r"\A(?=[^.]*\z)", "dbo.").alias("table"),
-        )
         return F.struct(
-            component["dataflow_id"].alias("dataflow_id"),
-            component["component_type"].alias("component_type"),
-            place.alias("place"),
-        )
-
-    def accesses(connections: Column) -> Column:
-        ends = F.filter(
-            mining.components(),
-            lambda component: (component["component_type"] != mining.TRANSFORM) & component["dataflow_id"].isNotNull(),
-        )
-        return F.transform(
-            ends,
-            lambda end: let(connection_named(connections, end["connection_name"]), lambda found: access(end, found)),
+            *(component[field].alias(field) for field in ("dataflow_id", "component_type", "connection_name")),
+            F.regexp_replace(name, r"\A(?=[^.]*\z)", "dbo.").alias("table"),
         )
 
-    return let(mining.connections(), accesses)
+    ends = F.filter(
+        mining.components(),
+        lambda component: (component["component_type"] != mining.TRANSFORM) & component["dataflow_id"].isNotNull(),
+    )
+    return F.transform(ends, access)

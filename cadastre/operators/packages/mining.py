@@ -4,6 +4,10 @@ The input has one row per package, with its ``text`` and its ``elements``. Each
 first an array expression over that row, so any number of them share one parse and none needs a
 shuffle. Packages are parsed before redaction, which can break XML, and findings are redacted after.
 
+The same expressions mine a package of any size fragment by fragment (:mod:`cadastre.sources.streamed_files`).
+The functions that take ``fragments`` then settle by windows what depends on the whole package. They shuffle
+only findings, and give the same rows wherever the cuts fall.
+
 Only attributes and CDATA sections are read. A name or statement that a package keeps as the plain
 text of a child ``property`` element is not found.
 """
@@ -12,13 +16,14 @@ from __future__ import annotations
 
 from functools import cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadastre.functions.decoding import from_base64
 from cadastre.functions.evaluation import let
 from cadastre.functions.redaction import redacted
 from cadastre.functions.text import any_of, contains_any, non_empty, trimmed
+from cadastre.functions.xml_documents import CONNECTION_MANAGER, SCRIPT_PROJECT, SCRIPT_TASK
 from cadastre.sources.schemas import ARTIFACT_KEY
 
 PACKAGE_NAMESPACE_SUFFIX = "/SqlServer/Dts"
@@ -62,6 +67,65 @@ def findings(packages: DataFrame, entries: Column) -> DataFrame:
     return packages.select(*ARTIFACT_KEY, F.inline(entries))
 
 
+def package_connections(fragments: DataFrame) -> DataFrame:
+    """The :func:`connections` of each package. One in the package namespace hides the others of all fragments."""
+    found = fragments.select(*ARTIFACT_KEY, _has_own_managers(), F.inline(connections()))
+    return found.withColumn("counts", _is_preferred()).where("counts").drop("is_own", "counts")
+
+
+def package_embedded_sql(fragments: DataFrame) -> DataFrame:
+    """The :func:`embedded_sql` of each package."""
+    return findings(fragments, embedded_sql())
+
+
+def package_cdata_sql(fragments: DataFrame) -> DataFrame:
+    """The :func:`cdata_sql` of each package, numbered through all its fragments."""
+    in_order = Window.partitionBy(*ARTIFACT_KEY).orderBy("fragment_no", "ordinal")
+    found = fragments.select(*ARTIFACT_KEY, "fragment_no", F.inline(cdata_sql()))
+    return found.withColumn("ordinal", F.row_number().over(in_order) - 1).drop("fragment_no")
+
+
+def package_scripts(fragments: DataFrame) -> DataFrame:
+    """The :func:`scripts` of each package, numbered through all its fragments."""
+    package = Window.partitionBy(*ARTIFACT_KEY)
+    files = fragments.select(*ARTIFACT_KEY, F.inline(_script_files()))
+    return files.select(
+        *ARTIFACT_KEY,
+        (F.row_number().over(package.orderBy("container_id", "node_id")) - 1).alias("ordinal"),
+        _script_name(F.col("container_name"), F.rank().over(package.orderBy("container_id")) - 1),
+        "file_name",
+        "code",
+    )
+
+
+def package_dataflows(fragments: DataFrame) -> DataFrame:
+    """The :func:`components` of each package."""
+    return findings(fragments, components()).drop("dataflow_id")
+
+
+def with_connections(fragments: DataFrame, entries: Column) -> DataFrame:
+    """Like :func:`findings`, with the package's first ``connection`` that has exactly the entry's ``connection_name``.
+
+    That may lie in any fragment, or be null. ``places`` are the distinct pairs of ``server_name`` and known
+    ``database_name`` in the package. Connections and entries meet in windows, since a join would parse twice.
+    """
+    declares, package = F.col("declares"), Window.partitionBy(*ARTIFACT_KEY)
+    name = F.when(declares, F.col("connection.name")).otherwise(F.col("entry.connection_name"))
+    place = F.when(F.isnotnull("declared.database_name"), F.struct("declared.server_name", "declared.database_name"))
+    first = F.min_by("declared", "declared.node_id").over(Window.partitionBy(*ARTIFACT_KEY, "name"))
+    return (
+        fragments.select(*ARTIFACT_KEY, _has_own_managers(), connections().alias("connection"), entries.alias("entry"))
+        .select(*ARTIFACT_KEY, "is_own", F.inline(F.arrays_zip("connection", "entry")))
+        .withColumn("declares", F.explode(F.lit([True, False])))
+        .where(F.when(declares, F.isnotnull("connection")).otherwise(F.isnotnull("entry")))
+        .withColumns({"name": name, "declared": F.when(declares & _is_preferred(), F.col("connection"))})
+        .withColumn("connection", F.when(F.isnotnull("name"), first))
+        .withColumn("places", F.collect_set(place).over(package))
+        .where(~declares)
+        .select(*ARTIFACT_KEY, "entry.*", "connection", "places")
+    )
+
+
 @cache
 def connections() -> Column:
     """The connection managers, with the settings found below their first ``ObjectData`` child.
@@ -71,7 +135,7 @@ def connections() -> Column:
     """
 
     def preferred(managers: Column) -> Column:
-        own = F.filter(managers, lambda manager: manager["ns_uri"].endswith(PACKAGE_NAMESPACE_SUFFIX))
+        own = F.filter(managers, _is_own_manager)
         return F.when(F.array_size(own) > 0, own).otherwise(managers)
 
     def entry(manager: Column) -> Column:
@@ -91,7 +155,7 @@ def connections() -> Column:
             ),
         )
 
-    managers = F.filter("elements", lambda node: node["local_name"] == "ConnectionManager")
+    managers = F.filter("elements", lambda node: node["local_name"] == CONNECTION_MANAGER)
     return F.transform(let(managers, preferred), entry)
 
 
@@ -142,9 +206,28 @@ def scripts() -> Column:
     the ordinal of its first file.
     """
 
+    def numbered(all_files: Column) -> Column:
+        def entry(file: Column, ordinal: Column) -> Column:
+            first_ordinal = F.array_position(all_files["container_id"], file["container_id"]) - 1
+            return F.struct(
+                ordinal.alias("ordinal"),
+                _script_name(file["container_name"], first_ordinal),
+                file["file_name"].alias("file_name"),
+                file["code"].alias("code"),
+            )
+
+        return F.transform(all_files, entry)
+
+    return let(_script_files(), numbered)
+
+
+@cache
+def _script_files() -> Column:
+    """The files of each script container in turn, not yet numbered."""
+
     def is_container(node: Column) -> Column:
-        is_task = contains_any(node["attributes"]["DTS:CreationName"], ["ScriptTask"])
-        return is_task | (F.lower(node["local_name"]) == "scriptproject")
+        is_task = contains_any(node["attributes"]["DTS:CreationName"], [SCRIPT_TASK])
+        return is_task | (F.lower(node["local_name"]) == SCRIPT_PROJECT.lower())
 
     def files(container: Column) -> Column:
         return F.transform(
@@ -154,8 +237,9 @@ def scripts() -> Column:
             lambda file: F.struct(
                 container["node_id"].alias("container_id"),
                 attribute(container, "DTS:ObjectName").alias("container_name"),
-                attribute(file, "FileName", "Name").alias("name"),
-                trimmed(file["source_text"]).alias("text"),
+                file["node_id"].alias("node_id"),
+                attribute(file, "FileName", "Name").alias("file_name"),
+                let(trimmed(file["source_text"]), code).alias("code"),
             ),
         )
 
@@ -163,20 +247,7 @@ def scripts() -> Column:
         decoded = let(from_base64(text), lambda reading: F.when(contains_any(reading, CODE_WORDS), reading))
         return let(F.coalesce(decoded, text), redacted)
 
-    def numbered(all_files: Column) -> Column:
-        def entry(file: Column, ordinal: Column) -> Column:
-            first_ordinal = F.array_position(all_files["container_id"], file["container_id"]) - 1
-            name = F.coalesce(file["container_name"], F.format_string("ScriptTask_%d", first_ordinal))
-            return F.struct(
-                ordinal.alias("ordinal"),
-                name.alias("script_name"),
-                file["name"].alias("file_name"),
-                code(file["text"]).alias("code"),
-            )
-
-        return F.transform(all_files, entry)
-
-    return let(F.flatten(F.transform(F.filter("elements", is_container), files)), numbered)
+    return F.flatten(F.transform(F.filter("elements", is_container), files))
 
 
 @cache
@@ -202,6 +273,11 @@ def components() -> Column:
     return F.filter(F.transform(named, entry), lambda component: component["component_type"].isNotNull())
 
 
+def element(node_id: Column) -> Column:
+    """The element with this id, which has to lie in the row."""
+    return F.col("elements")[node_id - F.get("elements", 0)["node_id"]]
+
+
 def attribute(node: Column, *names: str) -> Column:
     """The first of an element's attributes, named as written, that is not empty."""
     return F.coalesce(*(non_empty(node["attributes"][name]) for name in names))
@@ -212,10 +288,27 @@ def creation_name(node: Column) -> Column:
     return attribute(node, "DTS:CreationName", "CreationName")
 
 
+def _is_own_manager(node: Column) -> Column:
+    return (node["local_name"] == CONNECTION_MANAGER) & node["ns_uri"].endswith(PACKAGE_NAMESPACE_SUFFIX)
+
+
+def _has_own_managers() -> Column:
+    """The column ``is_own``: whether the connections of a row are those in the package namespace."""
+    return F.exists("elements", _is_own_manager).eqNullSafe(True).alias("is_own")
+
+
+def _is_preferred() -> Column:
+    return F.col("is_own") == F.max("is_own").over(Window.partitionBy(*ARTIFACT_KEY))
+
+
+def _script_name(container_name: Column, first_ordinal: Column) -> Column:
+    return F.coalesce(container_name, F.format_string("ScriptTask_%d", first_ordinal)).alias("script_name")
+
+
 def _descendants(node: Column) -> Column:
     """The elements below one. They are fetched by position, since ``slice`` copies a whole array."""
     places = F.array_repeat(node["node_id"] + 1, (node["last_descendant_id"] - node["node_id"]).cast("int"))
-    return F.transform(places, lambda first, offset: F.col("elements")[first + offset])
+    return F.transform(places, lambda first, offset: element(first + offset))
 
 
 def _first_ending_in(attributes: Column, suffix: str) -> Column:

@@ -13,12 +13,11 @@ from cadastre.operators.catalog.dependencies import DEFAULT_SCHEMA, instance_add
 from cadastre.operators.catalog.scope import FUNCTIONS, MODULES, TABLE, VIEW, of_type, schema_names
 from cadastre.operators.etl.jobs import SQL_SUBSYSTEM, job_steps
 from cadastre.operators.packages import mining
-from cadastre.operators.packages.lineage import connection_named
 from cadastre.operators.skew import attach, spread
 from cadastre.sinks.scratch import materialize
-from cadastre.sources.artifacts import parsed_packages
-from cadastre.sources.schemas import DATABASE_KEY, OBJECT_KEY, SCHEMA_KEY
+from cadastre.sources.schemas import ARTIFACT_KEY, DATABASE_KEY, OBJECT_KEY, SCHEMA_KEY
 from cadastre.sources.snapshot import Snapshot
+from cadastre.sources.streamed_files import package_fragments
 
 SCRIPT = ["instance_id", "source", "location"]
 TABLE_NAME = ["database_name", "schema_name", "table_name"]
@@ -87,13 +86,13 @@ def _scripts(snapshot: Snapshot) -> DataFrame:
     return (
         scripts("module", on_own_server(modules, "definition"), "database_id", "object_id", "name")
         .union(scripts("job_step", on_own_server(steps, "command"), "job_id", "step_id"))
-        .union(scripts("package", mining.findings(parsed_packages(snapshot), _package_sql()), "origin", "path"))
+        .union(scripts("package", _package_sql(package_fragments(snapshot)), "origin", "path"))
         .where(F.col("sql").isNotNull())
     )
 
 
-def _package_sql() -> Column:
-    """A package's statements with the place of their component's connection.
+def _package_sql(fragments: DataFrame) -> DataFrame:
+    """The statements of packages with the place of their component's connection.
 
     A statement that names no connection is listed for an unknown place, and as a guess for each
     place that the package connects to.
@@ -106,28 +105,26 @@ def _package_sql() -> Column:
             F.lit(is_guess).alias("is_guess"),
         )
 
-    def with_connections(connections: Column) -> Column:
-        usable = F.filter(connections, lambda connection: connection["database_name"].isNotNull())
-        guesses = F.array_distinct(F.transform(usable, lambda connection: place(connection, is_guess=True)))
+    def statement(sql: Column, connection_name: Column) -> Column:
+        return F.struct(sql.alias("sql"), connection_name.cast("string").alias("connection_name"))
 
-        def placed(sql: Column, connection_name: Column) -> Column:
-            connection = connection_named(connections, connection_name)
-            places = F.array_append(F.when(connection.isNull(), guesses).otherwise(F.array()), place(connection, False))
-            return F.transform(places, lambda where: where.withField("sql", sql))
+    def in_attribute(found: Column) -> Column:
+        return statement(found["sql"], mining.attribute(mining.element(found["node_id"]), "ConnectionName"))
 
-        def in_attribute(found: Column) -> Column:
-            return placed(found["sql"], mining.attribute(F.col("elements")[found["node_id"]], "ConnectionName"))
+    def in_component(component: Column) -> Column:
+        verb = F.when(component["component_type"] == mining.DESTINATION, "INSERT ").otherwise("SELECT * FROM ")
+        table = F.coalesce(component["open_rowset"], component["table_or_view"])
+        return statement(F.concat(verb, table), component["connection_name"])
 
-        def in_component(component: Column) -> Column:
-            verb = F.when(component["component_type"] == mining.DESTINATION, "INSERT ").otherwise("SELECT * FROM ")
-            table = F.coalesce(component["open_rowset"], component["table_or_view"])
-            return placed(F.concat(verb, table), component["connection_name"])
-
-        in_cdata = F.transform(mining.cdata_sql(), lambda found: placed(found["sql"], F.lit(None)))
-        in_components = F.transform(mining.components(), in_component)
-        return F.flatten(F.concat(F.transform(mining.embedded_sql(), in_attribute), in_cdata, in_components))
-
-    return let(mining.connections(), with_connections)
+    statements = F.concat(
+        F.transform(mining.embedded_sql(), in_attribute),
+        F.transform(mining.cdata_sql(), lambda found: statement(found["sql"], F.lit(None))),
+        F.transform(mining.components(), in_component),
+    )
+    connection = F.col("connection")
+    guesses = F.array_distinct(F.transform("places", lambda known: place(known, is_guess=True)))
+    places = F.array_append(F.when(connection.isNull(), guesses).otherwise(F.array()), place(connection, False))
+    return mining.with_connections(fragments, statements).select(*ARTIFACT_KEY, "sql", F.inline(places))
 
 
 def _mentions(scripts: DataFrame) -> DataFrame:

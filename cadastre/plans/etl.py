@@ -18,11 +18,12 @@ from cadastre.functions.paths import SEPARATOR, extension, file_name, parent_fol
 from cadastre.functions.redaction import redacted
 from cadastre.operators.etl import disks, inventory, jobs
 from cadastre.operators.etl.executions import execution_history
+from cadastre.operators.packages import mining
 from cadastre.operators.packages.documents import COPY, exported_files
 from cadastre.operators.skew import join_few
 from cadastre.sinks.delivery import Delivery
 from cadastre.sinks.reports import write_scripts
-from cadastre.sinks.scratch import materialize_counting
+from cadastre.sinks.scratch import materialize, materialize_counting
 from cadastre.sources import archives
 from cadastre.sources.artifacts import (
     CATALOG,
@@ -36,11 +37,20 @@ from cadastre.sources.artifacts import (
 )
 from cadastre.sources.schemas import ARTIFACT_KEY, PROJECT_KEY
 from cadastre.sources.snapshot import Snapshot, empty_table
-from cadastre.sources.streamed_files import member_chunks
+from cadastre.sources.streamed_files import member_chunks, member_fragments
 
 # The kind of a configuration file from the standard places, next to those of copies and documents.
 CONFIG = "config"
 
+# The tables that stand in for the documents of a package too large to have any, with the column that orders each.
+FINDING_TABLES = {
+    "catalog_connections": (mining.package_connections, "node_id"),
+    "catalog_embedded_sql": (mining.package_embedded_sql, "node_id"),
+    "catalog_cdata_sql": (mining.package_cdata_sql, "ordinal"),
+    "catalog_scripts": (mining.package_scripts, "ordinal"),
+    "catalog_dataflows": (mining.package_dataflows, "node_id"),
+}
+
 
 class Export(NamedTuple):
     """The written ``files`` of a phase, and its ``listing`` of what each input gave."""
@@ -99,8 +109,8 @@ def export_settings(snapshot: Snapshot, delivery: Delivery) -> None:
 def export_catalog_projects(snapshot: Snapshot, delivery: Delivery) -> Export:
     """Export the members of every readable project archive, and the package list of the others.
 
-    The listing has one row per project. The archive decides its numbers, not the catalog's list. The copy
-    of a member too large for one value has no text, which is written in chunks instead. It gets no documents.
+    The listing has one row per project. The archive decides its numbers, not the catalog's list. A member too
+    large for one value gets a copy without text and no documents: its text goes into chunks, its findings into tables.
     """
     is_oversized = F.isnull("status") & F.isnull("content")
     unpacked, oversized = materialize_counting(archives.unpack(snapshot.projects), is_oversized)
@@ -108,6 +118,7 @@ def export_catalog_projects(snapshot: Snapshot, delivery: Delivery) -> Export:
     if oversized:
         holders = join_few(snapshot.projects, unpacked.where(is_oversized), PROJECT_KEY, "left_semi")
         chunked = export_member_chunks(holders, delivery, archives.MAX_VALUE_BYTES).where("chunk_no = 0")
+        export_member_findings(holders, delivery, archives.MAX_VALUE_BYTES)
         copies = chunked.drop("chunk_no", "text").withColumns({"kind": F.lit(COPY), "file_name": file_name("path")})
         files = files.unionByName(copies, allowMissingColumns=True)
     files = _deliver_files(delivery, "catalog_files", files)
@@ -144,6 +155,13 @@ def export_member_chunks(projects: DataFrame, delivery: Delivery, above_bytes: i
     return delivery.spark.read.schema(chunks.schema).parquet(delivery.publish("catalog_chunks", chunks.write.parquet))
 
 
+def export_member_findings(projects: DataFrame, delivery: Delivery, above_bytes: int = 0) -> None:
+    """Write the ``FINDING_TABLES`` of the deployed packages above a size. Each is cut once, and mined by many tasks."""
+    fragments = materialize(member_fragments(projects, above_bytes))
+    for name, (mine, order) in FINDING_TABLES.items():
+        delivery.table(name, mine(fragments), ["path", order])
+
+
 def export_legacy_packages(snapshot: Snapshot, delivery: Delivery) -> Export:
     """Export the legacy store. The listing is its inventory with each package's redacted ``xml``."""
     stored = stored_files(snapshot.package_files, LEGACY)
@@ -251,7 +269,7 @@ def _problems(files: DataFrame) -> DataFrame:
     is_malformed = (F.col("kind") == COPY) & ~F.col("parsed")
     problem = (
         F.when(is_malformed, "malformed package")
-        .when(F.col("parsed") & F.isnull("text_bytes"), "package too large to mine")
+        .when(F.col("parsed") & F.isnull("text_bytes"), "package too large for documents")
         .when(F.col("kind").isin(UNREADABLE, EMPTY), F.concat("kind", F.lit(" file")))
     )
     return files.select(*ARTIFACT_KEY, problem.alias("problem")).where(F.isnotnull("problem"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cadastre.operators import job_lineage
 from cadastre.operators.etl import disks, executions, inventory, jobs
 from cadastre.operators.models.executions import predict_durations, predict_failures
-from cadastre.sources.artifacts import all_packages, stored_files
+from cadastre.sources.artifacts import package_sizes, stored_files
 from cadastre.sources.snapshot import Snapshot
 
 TRAIN_BEFORE = "2025-03-01"
@@ -69,7 +69,7 @@ def scan_roots(spark: SparkSession, source: str) -> DataFrame:
 def job_package_links(spark: SparkSession, source: str) -> DataFrame:
     """The package that each job step runs, or that it would run if it still existed."""
     snapshot = Snapshot.open(spark, source)
-    return jobs.job_package_links(snapshot.jobs, all_packages(snapshot))
+    return jobs.job_package_links(snapshot.jobs, package_sizes(snapshot))
 
 
 def job_table_lineage(spark: SparkSession, source: str) -> DataFrame:
@@ -80,7 +80,7 @@ def job_table_lineage(spark: SparkSession, source: str) -> DataFrame:
 def unused_packages(spark: SparkSession, source: str) -> DataFrame:
     """The packages that could be retired, since nothing calls them and they never ran."""
     snapshot = Snapshot.open(spark, source)
-    return jobs.unused_packages(snapshot.jobs, snapshot.execution_polls, all_packages(snapshot))
+    return jobs.unused_packages(snapshot.jobs, snapshot.execution_polls, package_sizes(snapshot))
 
 
 def execution_history(spark: SparkSession, source: str) -> DataFrame:

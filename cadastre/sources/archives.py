@@ -65,7 +65,7 @@ def unpack(projects: DataFrame) -> DataFrame:
     r"""In one pass over the archives, a row for each project and one for each deployed member.
 
     A project's row has the columns of :func:`with_archive_status`. A member's row has a null
-    ``status``, the ``path`` ``folder\project\member`` and its ``content``.
+    ``status``, the ``path`` ``folder\project\member``, its own ``unpacked_bytes`` and its ``content``.
     """
     schema = StructType.fromDDL(UNPACKED)
     archives = projects.select(*PROJECT_KEY, F.concat_ws(SEPARATOR, "folder_name", "name").alias("path"), "archive")
@@ -129,8 +129,9 @@ def _unpack_archives(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> It
         for project in batch.to_pylist():
             inflated = _inflate(project.pop("archive"), keep_bytes=BATCH_BYTES)
             rows.append(project | inflated.state)
-            for name, content in inflated.members:
-                rows.append(project | {"path": project["path"] + SEPARATOR + name, "content": content})
+            for (name, content), (_, size, _) in zip(inflated.members, inflated.streams):
+                path = project["path"] + SEPARATOR + name
+                rows.append(project | {"path": path, "content": content, "unpacked_bytes": size})
                 held += len(content or b"")
                 if held >= BATCH_BYTES:
                     yield pa.RecordBatch.from_pylist(rows, schema)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cadastre.functions.decoding import decoded, has_text
 from cadastre.functions.paths import SEPARATOR
 from cadastre.functions.text import folded, or_empty
-from cadastre.functions.xml_documents import xml_element_count, xml_elements
+from cadastre.functions.xml_documents import xml_elements
 from cadastre.operators.skew import drop_rare_repeats
 from cadastre.sources.archives import unpack
 from cadastre.sources.schemas import ARTIFACT_KEY
@@ -50,14 +50,9 @@ def stored_files(package_files: DataFrame, origin: str | None = None) -> DataFra
 
 def catalog_files(unpacked: DataFrame) -> DataFrame:
     """The deployed members among unpacked archives, shaped like :func:`stored_files`."""
-    members = unpacked.where(F.col("status").isNull()).select("instance_id", "path", "content")
-    return members.withColumns(
-        {
-            "origin": F.lit(CATALOG),
-            "size_bytes": F.octet_length("content").cast("bigint"),
-            "has_text": has_text("content"),
-        }
-    )
+    members = unpacked.where(F.col("status").isNull()).withColumnRenamed("unpacked_bytes", "size_bytes")
+    members = members.select("instance_id", "path", "content", "size_bytes")
+    return members.withColumns({"origin": F.lit(CATALOG), "has_text": has_text("content")})
 
 
 def with_text(files: DataFrame) -> DataFrame:
@@ -83,6 +78,14 @@ def all_packages(snapshot: Snapshot) -> DataFrame:
     return all_artifacts(snapshot).where(is_package())
 
 
+def package_sizes(snapshot: Snapshot) -> DataFrame:
+    """The key and ``size_bytes`` of every package, also of a deployed one whose text is too large for a row."""
+    stored = stored_files(snapshot.package_files).where("has_text")
+    deployed = catalog_files(unpack(snapshot.projects)).where(F.isnull("content") | F.col("has_text"))
+    columns = [*ARTIFACT_KEY, "size_bytes"]
+    return stored.select(*columns).union(deployed.select(*columns)).where(is_package())
+
+
 def with_elements(artifacts: DataFrame) -> DataFrame:
     """Add the XML ``elements`` of each package; null for other files and if it does not parse."""
     return artifacts.withColumn("elements", xml_elements(F.when(is_package(), F.col("text"))))
@@ -91,9 +94,3 @@ def with_elements(artifacts: DataFrame) -> DataFrame:
 def parsed_packages(snapshot: Snapshot) -> DataFrame:
     """The packages that parse, with their ``text`` and ``elements``."""
     return with_elements(all_packages(snapshot)).where(F.col("elements").isNotNull())
-
-
-def well_formed_packages(snapshot: Snapshot) -> DataFrame:
-    """The packages that parse, for work that needs only their ``text``."""
-    counted = all_packages(snapshot).withColumn("element_count", xml_element_count("text"))
-    return counted.where(F.col("element_count").isNotNull())

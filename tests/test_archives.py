@@ -11,13 +11,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cadastre.functions.xml_documents import closed_elements
-from cadastre.queries import collection
+from cadastre.plans.etl import FINDING_TABLES
+from cadastre.queries import collection, etl, packages
 from cadastre.sinks.reports import read_table
 from cadastre.sources import archives
 from cadastre.sources.streamed_files import cut_between_secrets, decoded_blocks
 from tests.brute_force.estate import Expected
 from tests.brute_force.packages import decode, redact
-from tests.samples import PACKAGE, project
+from tests.samples import PACKAGE, job, project
 from tests.support import assert_rows, tuples, write_snapshot, zipped
 
 # Pieces of made-up credentials.
@@ -51,7 +52,7 @@ def test_each_member_is_inflated_once_as_long_as_it_can_be_kept():
         assert (members, opening.call_count) == ({"A.dtsx": b"a" * 8, "B.params": b"b" * 8}, inflations)
 
 
-def test_an_oversized_package_is_delivered_redacted_and_named_as_not_mined(spark, tmp_path, monkeypatch):
+def test_an_oversized_package_is_delivered_as_redacted_chunks_and_tables_of_findings(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(archives, "MAX_VALUE_BYTES", 10_000)
     large = f"<all>{PACKAGE * 200}</all>"
     source = write_snapshot(tmp_path / "source", etl_projects=[project(1, zipped({"L.dtsx": large.encode("utf-16")}))])
@@ -59,9 +60,25 @@ def test_an_oversized_package_is_delivered_redacted_and_named_as_not_mined(spark
     listing = collection.export_catalog_projects(spark, source, str(tmp_path / "output"), browsable=True)
     assert_rows(listing, [(1, 1)], "packages", "parsed_packages")
     problems = read_table(spark, str(tmp_path / "output/catalog_problems"))
-    assert_rows(problems, [("package too large to mine",)], "problem")
+    assert_rows(problems, [("package too large for documents",)], "problem")
     chunks = sorted(tuples(read_table(spark, str(tmp_path / "output/catalog_chunks")), "chunk_no", "text"))
     assert len(chunks) > 10 and "".join(text for _, text in chunks) == redact(large)
+    for name in FINDING_TABLES:
+        expected = list(getattr(Expected(source), name.replace("catalog", "package"))())
+        assert len(expected) >= 200
+        assert_rows(read_table(spark, str(tmp_path / "output" / name)), expected)
+
+
+def test_an_oversized_package_is_mined_and_found_by_the_job_that_calls_it(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(archives, "MAX_VALUE_BYTES", 10_000)
+    members = dict.fromkeys(["Called.dtsx", "Unused.dtsx"], f"<all>{PACKAGE * 400}</all>")
+    caller = job("nightly", ("SSIS", r'/ISSERVER "\"\SSISDB\Ops\P1\Called.dtsx\""'))
+    source = write_snapshot(tmp_path, etl_projects=[project(1, zipped(members))], agent_jobs=[caller])
+
+    for query in (packages.package_scripts, etl.job_package_links, etl.unused_packages):
+        expected = list(getattr(Expected(source), query.__name__)())
+        assert expected
+        assert_rows(query(spark, source), expected)
 
 
 @settings(max_examples=2000, deadline=None, derandomize=True)

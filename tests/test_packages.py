@@ -9,6 +9,8 @@ from cadastre.operators import secrets
 from cadastre.operators.packages import documents, kinship, lineage, mining
 from cadastre.sources.artifacts import all_artifacts, all_packages, parsed_packages
 from cadastre.sources.folders import Mount, read_folders
+from cadastre.sources.snapshot import Snapshot
+from cadastre.sources.streamed_files import package_fragments
 from tests.brute_force.estate import Expected
 from tests.brute_force.packages import parse
 from tests.samples import PACKAGE, file, instance, job, project
@@ -48,6 +50,14 @@ AWKWARD_PACKAGES = {
         <c ObjectName="d" CreationName="sqldest" OpenRowset="" TableOrViewName="e.U" ConnectionName="c"/>
         <c CreationName="SqlDest" OpenRowset="nameless"/><f DTS:CreationName="Pipeline">
         <c ObjectName="d" CreationName="SqlDest" OpenRowset="inner" ConnectionName="C"/></f></f></a>""",
+    "declared late": f"""<a {NAMESPACES}><ConnectionManager ObjectName="c"><ObjectData><y ServerName="hidden"/>
+        </ObjectData></ConnectionManager><f DTS:CreationName="Pipeline">
+        <c ObjectName="s" CreationName="XMLSource" OpenRowset="early" ConnectionName="c"/>
+        <c ObjectName="d" CreationName="SqlDest" OpenRowset="unconnected"/></f>
+        <DTS:ConnectionManager><ObjectData><y ServerName="nameless"/></ObjectData></DTS:ConnectionManager>
+        <DTS:ConnectionManager ObjectName="c"><ObjectData><y ServerName="first"/></ObjectData></DTS:ConnectionManager>
+        <DTS:ConnectionManager ObjectName="c"><ObjectData><y ServerName="second"/></ObjectData></DTS:ConnectionManager>
+        </a>""",
 }
 
 
@@ -111,6 +121,22 @@ def test_awkward_files_give_what_brute_force_gives(spark, awkward_estate, name):
     assert_rows(named_queries()[name](spark, awkward_estate), expected)
 
 
+@pytest.mark.parametrize(
+    "mine",
+    [
+        mining.package_connections,
+        mining.package_embedded_sql,
+        mining.package_cdata_sql,
+        mining.package_scripts,
+        mining.package_dataflows,
+        lineage.package_table_lineage,
+    ],
+)
+def test_packages_cut_at_every_chance_give_the_same_findings(spark, awkward_estate, mine):
+    fragments = package_fragments(Snapshot.open(spark, awkward_estate), fragment_chars=1)
+    assert_rows(mine(fragments), getattr(Expected(awkward_estate), mine.__name__)())
+
+
 def packages_of(spark, *texts):
     return snapshot(spark, package_files=[file(f"C:\\{number}.dtsx", text) for number, text in enumerate(texts)])
 

@@ -5,7 +5,10 @@ import re
 import pytest
 
 from cadastre.cli import named_queries
+from cadastre.operators.packages import documents
 from cadastre.queries import catalog, etl, packages, warehouse
+from cadastre.sources.artifacts import parsed_packages
+from cadastre.sources.snapshot import Snapshot
 from tests.support import settings, write_snapshot
 
 WITHOUT_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "10000"}
@@ -58,11 +61,24 @@ def test_the_history_is_cut_before_each_shuffle(spark, small_estate):
 
 
 @pytest.mark.parametrize(
-    "query",
-    [packages.package_dataflows, packages.package_connections, packages.package_scripts, packages.package_cdata_sql],
+    ("query", "shuffles"),
+    [
+        (packages.package_dataflows, 0),
+        (packages.package_embedded_sql, 0),
+        (packages.package_connections, 1),
+        (packages.package_scripts, 1),
+        (packages.package_cdata_sql, 1),
+        (packages.package_table_lineage, 2),
+    ],
 )
-def test_packages_are_unpacked_decoded_and_parsed_once(spark, small_estate, query):
+def test_mining_unpacks_decodes_and_parses_in_one_step(spark, small_estate, query, shuffles):
     text = plan(spark, query, small_estate)
+    assert [text.count(step) for step in ("MapInArrow", "ArrowEvalPython", "decode(CASE")] == [1, 0, 0]
+    assert text.partition("MapInArrow")[0].count("Exchange") == shuffles
+
+
+def test_whole_packages_are_unpacked_decoded_and_parsed_once(spark, small_estate):
+    text = plan(spark, lambda _: documents.package_documents(parsed_packages(Snapshot.open(spark, small_estate))))
     assert [text.count(step) for step in ("MapInArrow", "ArrowEvalPython")] == [1, 1]
     # Catalyst may leave the decoding above the union of single, repeated and unpacked files or move it into each.
     above, below = (part.count("decode(CASE") for part in text.split("- Union"))
