@@ -96,7 +96,8 @@ def unloaded_facts(facts: DataFrame, loaded: DataFrame) -> DataFrame:
 
     Facts are not compared with each other, so equal keys within one load all pass.
     """
-    keys = loaded.select(*(F.col(key).alias(f"loaded_{key}") for key in FACT_KEY)).distinct().hint("rebalance")
+    # A null-safe join has keys of its own making, so it is never fused with the distinct and can be split as it is.
+    keys = loaded.select(*(F.col(key).alias(f"loaded_{key}") for key in FACT_KEY)).distinct()
     return facts.join(keys, [F.col(key).eqNullSafe(F.col(f"loaded_{key}")) for key in FACT_KEY], "left_anti")
 
 

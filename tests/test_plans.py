@@ -6,6 +6,7 @@ import pytest
 
 from cadastre.cli import named_queries
 from cadastre.operators.packages import documents
+from cadastre.operators.warehouse import FACT_KEY, unloaded_facts
 from cadastre.queries import catalog, etl, packages, warehouse
 from cadastre.sources.artifacts import parsed_packages
 from cadastre.sources.snapshot import Snapshot
@@ -56,6 +57,20 @@ def test_filters_reach_the_scans(spark, small_estate):
     assert "In(l_orderkey, [1,2])" in plan(spark, warehouse.customer_order_lines, small_estate, None, "1,2")
 
 
+def test_a_hot_fact_key_is_split_without_a_shuffle_for_that_purpose(spark):
+    facts = spark.range(0, 60_000, 1, 8).selectExpr("id", *(f"nullif(id % 2 * id, 1) AS {key}" for key in FACT_KEY))
+    small_limits = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    with settings(spark, WITHOUT_BROADCASTS | small_limits):
+        fresh = unloaded_facts(facts, facts.where("id < 59990"))
+        assert len(fresh.collect()) == 5
+        text = fresh._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert "skew=true" in text and text.count("Exchange") == 3
+
+
 def test_the_history_is_cut_before_each_shuffle(spark, small_estate):
     assert len(re.findall("WindowGroupLimit .* Partial", plan(spark, etl.execution_history, small_estate))) == 2
 
