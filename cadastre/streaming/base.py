@@ -9,7 +9,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cadastre.sinks import filesystem
@@ -103,6 +103,11 @@ class MergingStream(Stream):
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.foreachBatch(self.take_in)
 
-    def unseen(self, rows: DataFrame, table: Table, key: Sequence[str]) -> DataFrame:
-        """The distinct rows whose key is not in a table yet. A repeat lies in the range of its original."""
-        return rows.distinct().join(self.store.read_near(table, rows), list(key), "left_anti")
+    def unseen(self, rows: DataFrame, table: Table, key: Sequence[str], within: Column | None = None) -> DataFrame:
+        """The distinct rows whose key is not in a table yet. A repeat lies in the range of its original.
+
+        Args:
+            within: a condition that all originals meet, by which the scan can pass over files.
+        """
+        stored = self.store.read_near(table, rows)
+        return rows.distinct().join(stored if within is None else stored.where(within), list(key), "left_anti")

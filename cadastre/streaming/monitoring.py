@@ -17,7 +17,9 @@ LINE_KEY_SCHEMA = "instance_id bigint, run_id bigint, line_no bigint"
 # The time that a collection allows one extract.
 EXTRACT_LIMIT_SECONDS = 600
 
-RUNS_PER_RANGE = 32
+# Run ids rise with time, but in steps of any size. Ranges of a fixed width could so give every run a folder
+# of its own; instead the runs are dealt to this many by hash.
+RUN_FOLDERS = 4
 
 
 class HourlyOutcomes(MergingStream):
@@ -64,7 +66,7 @@ class StalledExtracts(MergingStream):
     """
 
     EXTRACT = (*RUN_KEY, "label")
-    RUNS = f"run_id div {RUNS_PER_RANGE} * {RUNS_PER_RANGE}"
+    RUNS = f"pmod(xxhash64(run_id), {RUN_FOLDERS})"
     LINES = Table("lines", f"{LINE_KEY_SCHEMA}, label string, event string, logged_at timestamp_ntz", ranges=RUNS)
     ALERTS = Table(
         "alerts",
@@ -80,8 +82,10 @@ class StalledExtracts(MergingStream):
         return extract_lines(rows).select(*LINE_KEY, "label", "event", "logged_at")
 
     def merge(self, parsed: DataFrame, write: Writer) -> None:
-        fresh = write(self.LINES, self.unseen(parsed, self.LINES, LINE_KEY))
-        earlier = self.store.read(self.LINES, among=fresh.select(*self.EXTRACT))
+        # By their statistics, the scans pass over the files that hold only older or only newer runs.
+        same_period = F.col("run_id").between(*map(F.lit, parsed.agg(F.min("run_id"), F.max("run_id")).first()))
+        fresh = write(self.LINES, self.unseen(parsed, self.LINES, LINE_KEY, same_period))
+        earlier = self.store.read(self.LINES, among=fresh.select(*self.EXTRACT)).where(same_period)
         history = earlier.withColumn("is_earlier", F.lit(True)).union(fresh.withColumn("is_earlier", F.lit(False)))
 
         outcome = F.when(F.col("event") != START, F.struct("event", "logged_at"))

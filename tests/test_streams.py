@@ -128,6 +128,20 @@ def test_an_outcome_withdraws_or_revises_an_alert(spark, tmp_path):
     assert_rows(settled, [(3, "slow_failure", 601), (5, "lost", None)], "line_no", "state", "seconds")
 
 
+@pytest.mark.parametrize("step", [1, 10_000])
+def test_more_runs_take_no_more_files_however_far_apart_their_ids_are(spark, tmp_path, step):
+    run_ids = [20250101000000 + number * step for number in range(40)]
+    messages = logged("[Version] ejecutando..."), logged("[Version] ERROR: x", "10:10:01")
+    lines = [line for run_id in run_ids for line in log(*messages, run_id=run_id)]
+    results = take_in(StalledExtracts(spark, str(tmp_path)), lines[::2], [], lines[20:40])
+
+    assert_rows(next(results), [(run_id, "lost") for run_id in run_ids], "run_id", "state")
+    assert len(list(tmp_path.rglob("*.parquet"))) <= 8
+    *_, revised = results
+    states = [(run_id, "slow_failure" if run_id in run_ids[10:20] else "lost") for run_id in run_ids]
+    assert_rows(revised, states, "run_id", "state")
+
+
 def test_an_older_poll_never_wins_and_a_lost_checkpoint_is_noticed(spark, tmp_path):
     job = ExecutionStates(spark, str(tmp_path))
     *_, states = take_in(
