@@ -21,6 +21,7 @@ from cadastre.operators.catalog import database_reports, instance_reports, schem
 from cadastre.operators.catalog.scope import DISCOVER, FUNCTIONS, PROCEDURE, VIEW, Catalog, Scope, absent_databases
 from cadastre.operators.etl.jobs import job_step_schedules
 from cadastre.operators.runs import PLACE
+from cadastre.plans.snapshots import with_shared_lookups
 from cadastre.sinks import reports
 from cadastre.sinks.delivery import Delivery
 from cadastre.sinks.journal import EXTRACT, Journal, timed
@@ -277,13 +278,18 @@ def collect(snapshot: Snapshot, delivery: Delivery, scope: Scope = DISCOVER) ->
         wave = [report for report in unfinished if report.level in levels]
         if starting := labels.intersection(report.label for report in wave):
             journal.started(due.where(F.col("report").isin(starting)).select(*EXTRACT))
+        if any(report.level == Level.SCHEMA and not delivery.holds_report(report.name) for report in wave):
+            catalog = replace(catalog, snapshot=with_shared_lookups(catalog.snapshot, delivery.log))
         _Wave(catalog, delivery, journal, due).run(wave)
     if not journal.has_ended():
         journal.ended(snapshot.instances)
 
-    extracts = journal.outcomes()
+    outcomes, is_version = journal.outcomes(), F.col("report") == VERSION.label
     names = label_of("report", {report.label: report.name for report in REPORTS})
-    manifest = delivery.record("manifest", extracts.where(F.col("report") != VERSION.label).withColumn("report", names))
+    manifest = delivery.record("manifest", outcomes.where(~is_version).withColumn("report", names))
+    # Going back to the journal would shuffle all its outcomes again for each use of the extracts.
+    as_logged = label_of("report", {report.name: report.label for report in REPORTS})
+    extracts = manifest.withColumn("report", as_logged).unionByName(outcomes.where(is_version))
     return Collection(catalog, manifest, extracts, journal.lines(), due)
 
 

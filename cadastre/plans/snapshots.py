@@ -8,15 +8,21 @@ once: columns get the text of their default, and a narrow index gets the schema
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from cadastre.operators.catalog.scope import schema_names
-from cadastre.sinks.buckets import write_bucketed
+from cadastre.operators.catalog.scope import of_type, schema_names
+from cadastre.operators.skew import look_up_where
+from cadastre.sinks import scratch
+from cadastre.sinks.buckets import read_bucketed, write_bucketed
 from cadastre.sinks.delivery import Delivery
+from cadastre.sinks.steps import run_steps
 from cadastre.sources.schemas import CATALOG_TABLES, DATABASE_KEY, ETL_TABLES, OBJECT_KEY, SCHEMA_KEY
-from cadastre.sources.snapshot import NAME_INDEX, Snapshot, table_path
+from cadastre.sources.snapshot import DEFAULT, NAME_INDEX, Snapshot, table_path
 
 # The columns that name the object which a row describes.
 BUCKET_KEYS = {
@@ -27,6 +33,9 @@ BUCKET_KEYS = {
     NAME_INDEX: OBJECT_KEY,
 }
 
+# The size of a bucket of shared lookups. An estate that would not fill one is joined as it is.
+COLUMNS_PER_BUCKET = 1_000_000
+
 
 def save_snapshot(snapshot: Snapshot, delivery: Delivery, buckets: int = 0) -> None:
     """Write the catalog and ETL tables. A snapshot is not redacted.
@@ -49,3 +58,32 @@ def save_snapshot(snapshot: Snapshot, delivery: Delivery, buckets: int = 0) -> N
 
     tables = [*CATALOG_TABLES, *ETL_TABLES, *([NAME_INDEX] if buckets else [])]
     delivery.run({name: partial(save, name) for name in tables})
+
+
+def with_shared_lookups(snapshot: Snapshot, log: Callable[[int, str], None]) -> Snapshot:
+    """The same snapshot with its columns and object names in buckets in scratch space.
+
+    Most schema reports join one or both, and each would shuffle them again. A lookup that cannot be
+    made is logged and left out, so that an unreadable table fails only the reports that need it.
+    """
+    spark = snapshot.spark
+
+    def share(rows_of: Callable[[Snapshot], DataFrame]) -> DataFrame | None:
+        buckets = math.ceil(snapshot.columns.count() / COLUMNS_PER_BUCKET)
+        if buckets < 2:
+            return None
+        path = scratch.new_folder(spark, "table")
+        write_bucketed(rows_of(snapshot), path, OBJECT_KEY, max(buckets, spark.sparkContext.defaultParallelism))
+        return read_bucketed(spark, path)
+
+    lookups = {"db_columns": _columns_with_defaults, NAME_INDEX: lambda tables: tables.object_names}
+    steps = {name: partial(share, rows_of) for name, rows_of in lookups.items() if not snapshot.is_prepared(name)}
+    outcomes = run_steps(spark, steps, lambda level, message: log(level, f"Lookup of {message}"))
+    return snapshot.with_prepared(**{name: outcome.result for name, outcome in outcomes.items() if outcome.result})
+
+
+def _columns_with_defaults(snapshot: Snapshot) -> DataFrame:
+    """As the snapshot's own, but by a second scan that keeps the many columns without a default out of the join."""
+    key = [*DATABASE_KEY, "default_object_id"]
+    defaults = of_type(snapshot.objects, DEFAULT).select(*OBJECT_KEY, "definition").toDF(*key, "default_value")
+    return look_up_where(snapshot.columns, F.zeroifnull("default_object_id") != 0, defaults, key)

@@ -5,8 +5,12 @@ import re
 import pytest
 
 from cadastre import cli
+from cadastre.operators.catalog import schema_reports
 from cadastre.operators.catalog.database_reports import object_profiles
+from cadastre.operators.catalog.scope import Catalog
+from cadastre.plans import snapshots
 from cadastre.queries import catalog, collection
+from cadastre.sinks.delivery import Delivery
 from cadastre.sources.snapshot import Snapshot
 from tests.samples import ESTATE
 from tests.support import assert_rows, settings, sql_result, table, tuples, write_snapshot
@@ -90,3 +94,38 @@ def test_a_whole_collection_runs_on_a_snapshot_that_the_command_line_bucketed(sp
     assert cli.main(["snapshot", copy, "--copy-of", source, "--buckets", "3"]) == 0
     manifest = collection.collect_metadata_custom(spark, copy, databases="shop,ssisdb")
     assert_rows(manifest, tuples(sql_result(source, "collect_metadata")))
+
+
+def test_shared_lookups_give_the_same_reports_and_are_joined_in_place(spark, estate, monkeypatch):
+    plain = Snapshot.open(spark, estate)
+    monkeypatch.setattr(snapshots, "COLUMNS_PER_BUCKET", plain.columns.count() // 3)
+    shared = Catalog.of(snapshots.with_shared_lookups(plain, lambda *_: None)).pinned()
+
+    for name in ("data_dictionary", "primary_keys", "foreign_keys", "index_definitions", "object_dependencies"):
+        assert_rows(getattr(schema_reports, name)(shared), tuples(sql_result(estate, name)))
+    with settings(spark, WITHOUT_BROADCASTS):
+        plan = schema_reports.primary_keys(shared)._jdf.queryExecution().executedPlan().toString()
+    # Of the three tables that meet by object, only the key entries move.
+    assert len(re.findall("Exchange .*object_id", plan)) == 1
+
+
+def test_the_reports_of_a_large_collection_share_one_copy_of_the_columns(spark, tmp_path, monkeypatch):
+    source, report, read = write_snapshot(tmp_path / "source", **ESTATE), Delivery.report, []
+
+    def watched(delivery, name, rows, *arguments, **options):
+        read.extend(rows.inputFiles())
+        return report(delivery, name, rows, *arguments, **options)
+
+    monkeypatch.setattr(Delivery, "report", watched)
+    monkeypatch.setattr(snapshots, "COLUMNS_PER_BUCKET", 4)
+    assert_rows(collection.collect_metadata(spark, source), tuples(sql_result(source, "collect_metadata")))
+    assert read and not [path for path in read if "db_columns" in path]
+
+
+def test_a_lookup_that_cannot_be_made_is_logged_and_left_out(spark, tmp_path):
+    source, messages = write_snapshot(tmp_path, **ESTATE), []
+    (tmp_path / "db_columns.parquet").write_bytes(b"deliberately corrupted for the test")
+    shared = snapshots.with_shared_lookups(Snapshot.open(spark, source), lambda _, message: messages.append(message))
+
+    assert any(message.startswith("Lookup of db_columns: failed") for message in messages)
+    assert shared.object_names.count() == len(ESTATE["db_objects"])

@@ -68,6 +68,31 @@ def test_other_tools_read_the_csv_in_order(spark, tmp_path, report):
     assert read == sorted(tuples(short.where("schema_name = 'dbo'"), "name", "text"), reverse=True)
 
 
+@pytest.mark.parametrize("hot_files", [1, 4])
+def test_the_csv_of_a_stored_report_is_in_order_and_shuffles_only_divided_folders(
+    spark, tmp_path, monkeypatch, hot_files
+):
+    rows = spark.range(400).selectExpr("if(id < 300, 1L, 1000L) AS instance_id", "id AS name")
+    for folder, instance_id, files in ((0, 1, hot_files), (768, 1000, 1)):
+        part = rows.where(F.col("instance_id") == instance_id).repartition(files)
+        part.write.parquet(str(tmp_path / f"report/instances_from={folder}"))
+    shuffled, by_range = [], type(rows).repartitionByRange
+
+    def watched(table, *keys):
+        shuffled.append(table.count())
+        return by_range(table, *keys)
+
+    monkeypatch.setattr(type(rows), "repartitionByRange", watched)
+    file_by_file = {"spark.sql.files.maxPartitionBytes": "1m", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, file_by_file):
+        Delivery(spark, str(tmp_path), csv=True).report("report", rows, ["-name"])
+
+    assert shuffled == ([300] if hot_files > 1 else [])
+    files = sorted(tmp_path.glob("csv/report/*/*.csv"))
+    names = [int(row["name"]) for path in files for row in csv.DictReader(path.read_text().splitlines())]
+    assert names == [*range(299, -1, -1), *range(399, 299, -1)]
+
+
 def test_one_instance_is_read_from_one_folder(spark, tmp_path, report):
     path = str(tmp_path / "report")
     reports.write_table(report, path)
