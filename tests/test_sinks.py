@@ -120,6 +120,23 @@ def test_a_long_script_is_written_in_ordered_parts(spark, tmp_path, monkeypatch)
     assert "".join(part.read_text() for part in parts).split("\n\n")[1:-1] == [str(number) for number in range(1, 40)]
 
 
+def test_scripts_on_a_mounted_disk_take_one_file_each_and_equal_those_written_elsewhere(spark, tmp_path, monkeypatch):
+    blocks = spark.range(90).selectExpr(
+        "nullif(id % 30, 0) AS instance_id", "id div 30 + 1 AS position", "concat('año ', id) AS block"
+    )
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        reports.write_scripts(blocks, str(tmp_path / "on disk"))
+    monkeypatch.setattr(filesystem, "qualified", lambda _, path: f"hdfs:{path}")
+    reports.write_scripts(blocks, str(tmp_path / "elsewhere"))
+
+    def scripts(folder, pattern):
+        files = (path for path in (tmp_path / folder).rglob(pattern) if path.is_file())
+        return sorted((path.parent.name, path.read_bytes()) for path in files)
+
+    assert len(scripts("on disk", "*")) == 30
+    assert scripts("on disk", "*") == scripts("elsewhere", "*.txt")
+
+
 def test_loose_files_neither_escape_nor_replace_each_other(spark, tmp_path):
     paths = [
         "C:\\a\\x", "D:\\a\\x", "C_\\a\\x", "..\\..\\..\\x", "a/../../../../x", "\\\\a\\x", "\\a\\x", "é" * 300 + "\\x"
