@@ -139,11 +139,14 @@ def foreign_keys(catalog: Catalog) -> DataFrame:
 def index_definitions(catalog: Catalog) -> DataFrame:
     """Every named index with its key and its included columns as ordered, comma-separated lists."""
 
-    def column_list(condition: str) -> Column:
-        return F.expr(
-            f"listagg(CASE WHEN {condition} THEN column_name END, ', ') "
-            "WITHIN GROUP (ORDER BY key_ordinal, index_column_id)"
-        )
+    def column_list(kind: str) -> Column:
+        names = F.col("entries")[kind]
+        return F.when(F.isnotnull(F.array_max(names)), F.array_join(names, ", ")).alias(kind)
+
+    # Both lists come from one array. An ordered ``listagg`` for each would buffer and sort every entry twice.
+    kinds = {"key_columns": ~F.col("is_included_column"), "included_columns": F.col("is_included_column")}
+    listed = (F.when(condition, F.col("column_name")).alias(kind) for kind, condition in kinds.items())
+    entry = F.struct("key_ordinal", "index_column_id", *listed)
 
     details = ["index_id", "index_name", "type_desc", "is_unique", "is_primary_key", "filter_definition"]
     entries = (
@@ -154,12 +157,9 @@ def index_definitions(catalog: Catalog) -> DataFrame:
     indexes = (
         catalog.with_column_name(entries, how="left")
         .groupBy(*OBJECT_KEY, *details)
-        .agg(
-            column_list("NOT is_included_column").alias("key_columns"),
-            column_list("is_included_column").alias("included_columns"),
-        )
+        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
     )
-    return catalog.with_owner(indexes).select(*IN_TABLE, *details, "key_columns", "included_columns")
+    return catalog.with_owner(indexes).select(*IN_TABLE, *details, *map(column_list, kinds))
 
 
 def check_constraints(catalog: Catalog) -> DataFrame:

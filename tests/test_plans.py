@@ -111,6 +111,11 @@ def test_only_repeated_files_are_shuffled(spark, small_estate):
     assert "sieve_bits" in "".join(lines[shuffled : shuffled + 5])
 
 
+def test_the_columns_of_an_index_are_gathered_once_for_both_its_lists(spark, small_estate):
+    text = plan(spark, catalog.index_definitions, small_estate)
+    assert len(re.findall("partial_(?:listagg|collect_list)", text)) == 1
+
+
 def test_references_are_located_once(spark, small_estate):
     assert "db_dependencies" not in plan(spark, catalog.resolve_dependencies, small_estate)
 
