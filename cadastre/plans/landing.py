@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import logging
+import math
 from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadastre.operators.skew import attach
+from cadastre.operators.skew import attach, join_few
 from cadastre.sinks.scratch import materialize
 from cadastre.sinks.steps import run_steps
 from cadastre.sinks.store import BATCH, Store, Table, Writer
@@ -36,6 +37,16 @@ OWNERS = {
     "db_dependencies": Owner("db_objects", OBJECT_KEY, [*DATABASE_KEY, "referencing_id"]),
 }
 
+# Repeats are found in memory, so a task gets about this many rows however large the relation is.
+ROWS_PER_TASK = 250_000
+
+# The relations whose rows hold whole catalog views as lists, with their keys. Such a row counts as several.
+NESTED_KEYS = {"sql_instances": INSTANCE_KEY, "sql_databases": DATABASE_KEY, "agent_jobs": [*INSTANCE_KEY, "job_id"]}
+NESTED_ROW_WEIGHT = 10
+
+# Columns in which all copies of a row agree, and only few other rows.
+SPREAD_KEYS = {name: owner.held_in for name, owner in OWNERS.items()} | NESTED_KEYS | {"db_objects": OBJECT_KEY}
+
 RELATIONS = {
     name: Table(
         name,
@@ -115,18 +126,32 @@ def validated(extracts: Snapshot, relation: str) -> DataFrame:
     rows = extracts.table(relation)
     marked = rows.withColumn("quarantine_reason", F.lit(None).cast("string"))
     if owner := OWNERS.get(relation):
-        present = extracts.table(owner.relation).select(*owner.key).toDF(*owner.held_in).distinct()
-        reason = F.when(F.col("has_owner").isNull(), f"its owner is not in {owner.relation}")
-        marked = attach(rows, present.withColumn("has_owner", F.lit(True)), owner.held_in, "left")
-        marked = marked.withColumn("quarantine_reason", reason)
-    # Copies have the same owner, so this grouping can use the partitions of the join.
+        # Owners are compared by their keys alone, so the rows of a large database never meet in one task.
+        present = extracts.table(owner.relation).select(*owner.key).toDF(*owner.held_in)
+        lost = materialize(_lost_keys(rows.select(*owner.held_in), present))
+        is_orphan = F.greatest(F.isnotnull("is_lost"), *map(F.isnull, owner.held_in))
+        marked = join_few(rows, lost.withColumn("is_lost", F.lit(True)), owner.held_in, "left")
+        marked = marked.withColumn("quarantine_reason", F.when(is_orphan, f"its owner is not in {owner.relation}"))
+    load = rows.count() * (NESTED_ROW_WEIGHT if relation in NESTED_KEYS else 1)
+    tasks = max(math.ceil(load / ROWS_PER_TASK), extracts.spark.sparkContext.defaultParallelism)
     return (
-        marked.groupBy(*rows.columns, "quarantine_reason")
+        marked.repartition(tasks, *SPREAD_KEYS[relation])
+        .groupBy(*rows.columns, "quarantine_reason")
         .agg(F.count("*").alias("copies"))
         .withColumn("is_quarantined", F.col("quarantine_reason").isNotNull())
     )
 
 
+def _lost_keys(sought: DataFrame, present: DataFrame) -> DataFrame:
+    """The distinct keys that are sought but not present.
+
+    Catalyst would move an anti join below the grouping, and so shuffle a hot key once for each of its rows.
+    """
+    both = sought.withColumn("is_present", F.lit(False)).union(present.withColumn("is_present", F.lit(True)))
+    keys = both.groupBy(*sought.columns).agg(F.bool_or("is_present").alias("is_present"))
+    return keys.where(~F.col("is_present")).drop("is_present")
+
+
 def _count(relation: str, rows: DataFrame) -> DataFrame:
     quarantined = F.col("is_quarantined").cast("bigint")
     counts = (F.col("copies"), F.col("copies") - 1, quarantined, 1 - quarantined)

@@ -6,10 +6,11 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from cadastre import cli
 from cadastre.plans import metadata
-from cadastre.plans.landing import LandingZone
+from cadastre.plans.landing import LandingZone, validated
 from cadastre.queries import collection
 from cadastre.sinks.reports import read_table
 from cadastre.sources import logs
@@ -18,7 +19,7 @@ from cadastre.sources.snapshot import Snapshot
 from tests import samples
 from tests.brute_force.estate import Expected
 from tests.samples import ESTATE, log, logged
-from tests.support import assert_rows, snapshot, sql_result, tuples, write_snapshot
+from tests.support import assert_rows, settings, snapshot, sql_result, tuples, write_snapshot
 
 OK = "OK (1 filas, 0 MB, 0s)"
 
@@ -191,6 +192,19 @@ def test_landing_sets_orphans_aside_and_replaces_only_landed_instances(spark, tm
     assert_rows(zone.quarantine("agent_jobs"), [("Without instance",)], "name")
 
 
+def test_landing_spreads_a_large_database_over_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr("cadastre.plans.landing.ROWS_PER_TASK", 100)
+    objects = [samples.db_object(number, f"T{number}", "U") for number in range(3000)]
+    orphans = [samples.db_object(1, "Lost", "U", database_id=database_id) for database_id in (99, 99, None)]
+    extracts = snapshot(spark, sql_databases=ESTATE["sql_databases"], db_objects=[*objects, *objects[:5], *orphans])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        rows = validated(extracts, "db_objects").withColumn("task", F.spark_partition_id()).toArrow()
+
+    assert max(Counter(tuples(rows, "task")).values()) < 200
+    kinds = Counter(tuples(rows, "copies", "is_quarantined"))
+    assert kinds == {(1, False): 2995, (2, False): 5, (2, True): 1, (1, True): 1}
+
+
 def test_the_command_line_runs_any_query_and_redacts_its_result(spark, source, tmp_path, capsys):
     assert cli.main(["list"]) == 0
     assert "discover_scope [databases=...] [schemas=...]" in capsys.readouterr().out
